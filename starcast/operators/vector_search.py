@@ -1,0 +1,226 @@
+"""For each query vector, the item vectors with the highest inner product.
+
+Items are clustered into *cells*. A query first searches its most promising cell, which gives a score that its
+results must reach, and then only those other cells that could still reach it. The test uses the cone around each
+cell (Ram and Gray, *Maximum Inner-Product Search Using Cone Trees*, KDD 2012), so nothing is missed; narrowing the
+cones trades a few misses for fewer cells.
+
+Scores are computed in *tiles* of a bounded number of items and queries, and only each query's best few leave a tile.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcast.functions.matrices import positions, to_matrix
+from starcast.functions.vectors import dot
+from starcast.operators.ranking import SCORE_SCALE, rank_best
+from starcast.workspace import MAX_TASKS, store, task_count
+
+EXACT = 1.0
+
+# In many dimensions a cell's items lie far inside its cone as seen from any one query, so half of it loses little.
+APPROXIMATE = 0.5
+
+# Scores within this of each other may be equal after rounding, so none of them may be pruned.
+_TIE_MARGIN = 2 / SCORE_SCALE
+
+# Scores held at once by a task.
+_SCORES_PER_STEP = 500_000
+
+
+@dataclass(frozen=True)
+class SearchSizes:
+    """Sizes that decide how the work is cut up. They do not change the result of an exact search.
+
+    Attributes:
+        flat: up to this many items form a single cell, since clustering them would cost more than it saves.
+        cell: items per cell beyond that.
+        max_cells: bounds the table of cells, which every task holds.
+        shard: items per tile.
+        chunk: queries per tile.
+    """
+
+    flat: int = 20_000
+    cell: int = 500
+    max_cells: int = 8_192
+    shard: int = 8_000
+    chunk: int = 10_000
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Per cell: its centre, the largest angle between an item and the centre, and the largest item length."""
+
+    centers: np.ndarray
+    angles: np.ndarray
+    lengths: np.ndarray
+
+    def most_promising(self, queries: np.ndarray) -> np.ndarray:
+        return (queries @ self.centers.T).argmax(axis=1)
+
+    def best_possible(self, queries: np.ndarray, reach: float) -> np.ndarray:
+        """A queries-by-cells matrix of scores that no item exceeds, if ``reach`` is 1."""
+        query_lengths, center_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(self.centers, axis=1)
+        cosines = queries @ self.centers.T / np.maximum(np.outer(query_lengths, center_lengths), 1e-300)
+        gaps = np.arccos(np.clip(cosines, -1, 1)) - reach * self.angles - 1e-6
+        lengths = center_lengths + reach * (self.lengths - center_lengths)
+        return np.outer(query_lengths, lengths) * np.cos(np.clip(gaps, 0, np.pi / 2))
+
+
+class VectorIndex:
+    """Items (``id``, ``features``) arranged for search."""
+
+    def __init__(self, items: DataFrame, dim: int, sizes: SearchSizes = SearchSizes(), seed: int = 42):
+        self._dim, self._sizes = dim, sizes
+        items = items.select("id", "features")
+        n_items = items.count()
+        if n_items <= sizes.flat:
+            self._items, self._cell_sizes, self._cells = items.withColumn("cell", F.lit(0)), [n_items], None
+        else:
+            n_cells = min(sizes.max_cells, max(2, n_items // sizes.cell))
+            self._items, self._cell_sizes, self._cells = _cluster(items, dim, n_items, n_cells, seed)
+
+    def search(self, queries: DataFrame, k: int, excluded: DataFrame, reach: float = EXACT) -> DataFrame:
+        """``query``, ``item``, ``score`` and ``rank`` of the ``k`` best items of each query (``id``, ``features``).
+
+        Pairs in ``excluded`` (``query``, ``item``) are no candidates. Ties go to the lower item id.
+        """
+        queries = queries.selectExpr("id AS query", "features", "double('-inf') AS floor")
+        if self._cells is None:
+            found = self._score(queries.withColumn("cells", F.lit([0])), k, excluded)
+            return rank_best(found, ["query"], "score", "item", k)
+        found = store(self._score(self._choose_cells(queries, reach=None), k, excluded), "first-matches")
+        kth = rank_best(found, ["query"], "score", "item", k).where(f"rank = {k}")
+        floors = queries.join(kth, "query", "left").selectExpr(
+            "query", "features", f"nvl(score - {_TIE_MARGIN}, floor) AS floor"
+        )
+        found = found.union(self._score(self._choose_cells(floors, reach), k, excluded))
+        return rank_best(found, ["query"], "score", "item", k)
+
+    def _choose_cells(self, queries: DataFrame, reach: float | None) -> DataFrame:
+        """Add ``cells``: without ``reach`` the most promising one, with it the others that could reach ``floor``."""
+        cells, dim = self._cells, self._dim
+        step = max(1, _SCORES_PER_STEP // len(cells.centers))
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
+                vectors = to_matrix(batch["features"], dim)
+                chosen = np.arange(len(cells.centers)) == cells.most_promising(vectors)[:, None]
+                if reach is not None:
+                    chosen = ~chosen & (cells.best_possible(vectors, reach) >= np.asarray(batch["floor"])[:, None])
+                offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
+                yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32)))
+
+        schema = "query string, features array<double>, floor double, cells array<int>"
+        return store(queries.mapInArrow(choose, schema).where("size(cells) > 0"), "probes")
+
+    def _score(self, queries: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
+        """Each query's best ``k`` items in every tile of its ``cells``."""
+        probes = queries.select("query", "features", "floor", F.explode("cells").alias("cell"))
+        grid, n_tasks = self._tile_grid(probes)
+        items = self._items.join(grid, "cell").withColumn("shard", F.expr("pmod(xxhash64(id), n_shards)"))
+        skipped = (
+            excluded.distinct()
+            .join(items.selectExpr("id AS item", "cell", "shard"), "item")
+            .groupBy("query", "cell", "shard")
+            .agg(F.collect_list("item").alias("skipped"))
+        )
+        probes = (
+            probes.join(grid, "cell")
+            .selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard", "pmod(xxhash64(query), n_chunks) AS chunk")
+            .join(skipped, ["query", "cell", "shard"], "left")
+        )
+        items = items.selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS chunk")
+        dim = self._dim
+
+        def by_tile(rows: DataFrame, *columns: str):
+            tiled = rows.selectExpr(*columns, "first_tile + shard * n_chunks + chunk AS tile")
+            placed = tiled.selectExpr("*", f"int(tile % {n_tasks}) AS task").repartitionById(n_tasks, "task")
+            return placed.groupBy("task", "tile")
+
+        def score_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
+            return _best_in_tile(tile_queries, tile_items, dim, k)
+
+        tiles = by_tile(probes, "query", "features", "floor", "skipped").cogroup(by_tile(items, "id", "features"))
+        return tiles.applyInArrow(score_tile, "query string, item string, score double")
+
+    def _tile_grid(self, probes: DataFrame) -> tuple[DataFrame, int]:
+        """Cut each probed cell into shards of items and chunks of queries. There are at most ``max_cells`` rows."""
+        spark, sizes = probes.sparkSession, self._sizes
+        probed = {cell: n for cell, n in probes.groupBy("cell").count().collect() if self._cell_sizes[cell]}
+        shards = [math.ceil(self._cell_sizes[cell] / sizes.shard) for cell in probed]
+        n_probes = sum(n * n_shards for n, n_shards in zip(probed.values(), shards))
+        n_tasks = task_count(spark, n_probes, sizes.chunk)
+        chunks = [math.ceil(n / min(sizes.chunk, math.ceil(n_probes / n_tasks))) for n in probed.values()]
+        first_tiles = accumulate((a * b for a, b in zip(shards, chunks)), initial=0)
+        grid = {"cell": list(probed), "n_shards": shards, "n_chunks": chunks, "first_tile": list(first_tiles)[:-1]}
+        table = pa.table(grid, schema=pa.schema([(name, pa.int64()) for name in grid]))
+        return F.broadcast(spark.createDataFrame(table)), min(n_tasks, MAX_TASKS)
+
+
+def nearest_by_cosine(
+    vectors: DataFrame, dim: int, k: int, reach: float = EXACT, sizes: SearchSizes = SearchSizes()
+) -> DataFrame:
+    """Each vector's ``k`` nearest others: ``id``, ``rank``, ``neighbor_id`` and ``cosine``. Zero vectors have none."""
+    unit = (
+        vectors.withColumn("largest", F.expr("greatest(array_max(features), -array_min(features))"))
+        .where("largest > 0")
+        .withColumn("features", F.expr("transform(features, x -> x / largest)"))
+        .withColumn("length", F.sqrt(dot("features", "features", dim)))
+        .selectExpr("id", "transform(features, x -> x / length) AS features")
+    )
+    unit = store(unit, "unit-vectors")
+    itself = unit.selectExpr("id AS query", "id AS item")
+    nearest = VectorIndex(unit, dim, sizes).search(unit, k, itself, reach)
+    return nearest.selectExpr("query AS id", "rank", "item AS neighbor_id", "score AS cosine")
+
+
+def _cluster(items: DataFrame, dim: int, n_items: int, n_cells: int, seed: int) -> tuple[DataFrame, list[int], _Cells]:
+    """Give every item a ``cell``. A sample places the centres; all items are assigned and shape the cones."""
+    sample = items.sample(fraction=min(1.0, 200 * n_cells / n_items), seed=seed)
+    model = KMeans(k=n_cells, maxIter=8, seed=seed, predictionCol="cell").fit(sample)
+    assigned = store(model.transform(items), "cells")
+    centers = np.array(model.clusterCenters())
+    axes = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+    axis_table = items.sparkSession.createDataFrame(pa.table({"cell": range(len(axes)), "axis": axes.tolist()}))
+    shapes = (
+        assigned.join(F.broadcast(axis_table), "cell")
+        .withColumns({"length": F.sqrt(dot("features", "features", dim)), "along": dot("features", "axis", dim)})
+        .groupBy("cell")
+        .agg(F.count("*"), F.expr("nvl(min(try_divide(along, length)), 1)"), F.max("length"))
+    )
+    sizes, cosines, lengths = np.zeros((3, len(centers)))
+    for cell, *shape in shapes.collect():
+        sizes[cell], cosines[cell], lengths[cell] = shape
+    return assigned, sizes.astype(int).tolist(), _Cells(centers, np.arccos(np.clip(cosines, -1, 1)), lengths)
+
+
+def _best_in_tile(queries: pa.Table, items: pa.Table, dim: int, k: int) -> pa.Table:
+    schema = pa.schema({"query": pa.string(), "item": pa.string(), "score": pa.float64()})
+    if not len(queries) or not len(items):
+        return schema.empty_table()
+    items = items.sort_by("id")
+    item_vectors, kth = to_matrix(items["features"], dim), max(0, len(items) - k)
+    found = []
+    for batch in queries.to_batches(max(1, _SCORES_PER_STEP // len(items))):
+        scores = to_matrix(batch["features"], dim) @ item_vectors.T
+        skipping = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["skipped"]).fill_null(0))
+        scores[skipping, positions(pc.list_flatten(batch["skipped"]), items["id"])] = -np.inf
+        floors = np.maximum(np.partition(scores, kth, axis=1)[:, kth] - _TIE_MARGIN, batch["floor"])
+        rows, columns = (scores >= np.maximum(floors, np.finfo(float).min)[:, None]).nonzero()
+        best_first = np.lexsort((-np.rint(scores[rows, columns] * SCORE_SCALE), rows))
+        kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        rows, columns = rows[kept], columns[kept]
+        found.append(pa.table([batch["query"].take(rows), items["id"].take(columns), scores[rows, columns]], schema=schema))
+    return pa.concat_tables(found)
