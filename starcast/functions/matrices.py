@@ -15,6 +15,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pack_floats(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row as one binary value of 32-bit floats, which Spark moves and stores far faster than a list."""
+    data = pa.py_buffer(np.ascontiguousarray(matrix, dtype="<f4"))
+    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, data]).cast(pa.binary())
+
+
+def unpack_floats(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(np.asarray(column)), dtype="<f4").reshape(len(column), -1).astype(np.float64)
+
+
 def positions(values: pa.Array | pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The position of each value in ``among``, which must hold them all."""
     return np.asarray(pc.index_in(values, value_set=among))

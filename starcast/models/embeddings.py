@@ -5,8 +5,8 @@ NAACL 2010). Ratings are dealt out to blocks of bounded size, by user where poss
 copy of the vectors it needs and runs mini-batch Adam on them; the copies of a vector are then averaged, weighted
 by the ratings each has seen. A popular business is simply a vector with many copies.
 
-The training *state* has one row per ``side`` and ``id``: ``features``, Adam's moments ``m`` and ``v``, and the
-number of ``steps`` behind them.
+The training *state* has one row per ``side`` and ``id``, with its ``features`` and its ``optimizer``: Adam's two
+moments and step count as packed 32-bit floats, taken from the copy that has seen most.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.matrices import positions, to_lists, to_matrix
+from starcast.functions.matrices import pack_floats, positions, to_lists, to_matrix, unpack_floats
 from starcast.functions.stars import DEFAULT_STARS, MAX_STARS, MIN_STARS
 from starcast.functions.vectors import dot, seeded_uniform, vector_mean, vector_sum
 from starcast.models.factors import FactorModel, model_table
@@ -38,8 +38,7 @@ EPSILON = 1e-8
 # New vectors are uniform between minus and plus this.
 INIT_BOUND = 0.05
 
-_MOVING = ("features", "m", "v")
-_COPY_SCHEMA = "side string, id string, features array<double>, m array<double>, v array<double>, steps double, n double"
+_COPY_SCHEMA = "side string, id string, features array<double>, optimizer binary, n double, block int"
 
 
 @dataclass(frozen=True)
@@ -65,18 +64,16 @@ def init_embeddings(ids: DataFrame, dim: int = EmbeddingSettings.dim, seed: int
 
 
 def starting_state(vectors: DataFrame, dim: int) -> DataFrame:
-    """Vectors with the moments of an optimizer that has not yet taken a step."""
-    zeros = f"array_repeat(0D, {dim})"
-    return vectors.selectExpr(
-        "side", "id", "CAST(features AS array<double>) AS features", f"{zeros} AS m", f"{zeros} AS v", "0D AS steps"
-    )
+    """Vectors with an optimizer that has not yet taken a step."""
+    untouched = F.lit(np.zeros(2 * dim + 1, "<f4").tobytes())
+    return vectors.select("side", "id", F.col("features").cast("array<double>"), untouched.alias("optimizer"))
 
 
 class RatingBlocks:
     """Usable ratings dealt out to blocks. Equal ratings are kept once, with their number as ``copies``.
 
     Attributes:
-        rows: ``block``, both ids, ``stars`` and ``copies``.
+        rows: ``block``, a ``place`` in it that does not depend on the input order, both ids, ``stars`` and ``copies``.
         routes: ``side``, ``id`` and each ``block`` that needs its vector.
         fingerprint: tells these ratings from others, whatever their order.
         typical_stars: the mean of the stars, each limited to the rating scale.
@@ -101,7 +98,8 @@ class RatingBlocks:
         # A user with more ratings than a tenth of a block is cut into pieces that go to different blocks.
         piece = f"pmod(xxhash64(business_id, stars), ceil(10 * n / {settings.block_size}))"
         block = f"int(pmod(xxhash64(user_id, {piece}), {self.n_blocks})) AS block"
-        self.rows = store(rows.join(users, "user_id").selectExpr(block, *rows.columns), "rating-blocks")
+        place = "xxhash64(user_id, business_id, stars) AS place"
+        self.rows = store(rows.join(users, "user_id").selectExpr(block, place, *rows.columns), "rating-blocks")
         self.routes = store(both_sides(self.rows, "block").distinct(), "routes")
 
     def ids(self) -> DataFrame:
@@ -110,18 +108,20 @@ class RatingBlocks:
     def train(self, state: DataFrame, shuffle_seed: int, sweeps: int = 1) -> DataFrame:
         """The state of the ratings' ids after each block has gone through its ratings ``sweeps`` times."""
         settings = self._settings
-        order = f"xxhash64(user_id, business_id, stars, {settings.seed}, {shuffle_seed}) AS place"
         ratings, copies = (
             table.repartitionById(self.n_blocks, "block").groupBy("block")
-            for table in (self.rows.selectExpr("*", order), self.routes.join(state, ["side", "id"]))
+            for table in (self.rows, self.routes.join(state, ["side", "id"]))
         )
 
         def train_block(block_ratings: pa.Table, block_state: pa.Table) -> pa.Table:
-            return _run_adam(block_ratings.sort_by("place"), block_state, settings, sweeps)
+            order = np.random.default_rng([settings.seed, shuffle_seed]).permutation(len(block_ratings))
+            return _run_adam(block_ratings.sort_by("place").take(order), block_state, settings, sweeps)
 
         trained = ratings.cogroup(copies).applyInArrow(train_block, _COPY_SCHEMA)
-        averages = [vector_mean(name, settings.dim, weight="n").alias(name) for name in _MOVING]
-        return trained.groupBy("side", "id").agg(*averages, F.expr("sum(n * steps) / sum(n) AS steps"))
+        return trained.groupBy("side", "id").agg(
+            vector_mean("features", settings.dim, weight="n").alias("features"),
+            F.max_by("optimizer", F.struct("n", "block")).alias("optimizer"),
+        )
 
 
 @dataclass(frozen=True)
@@ -192,7 +192,9 @@ def fine_tune(model: FactorModel, ratings: DataFrame, steps: int = 10, learning_
     rows, total = store_measured(
         join_sides(usable(ratings).select(*PAIR, "stars"), model.vectors, how="left_semi"), "known-ratings", n="count(*)"
     )
-    state, loop = starting_state(model.vectors, dim), LoopState("fine-tune")
+    zeros = f"array_repeat(0D, {dim})"
+    state = model.vectors.selectExpr("side", "id", "features", f"{zeros} AS m", f"{zeros} AS v")
+    loop = LoopState("fine-tune")
     for step in range(1, steps + 1 if total["n"] else 1):
         pairs = join_sides(rows, state, "features", how="inner")
         pulls = pairs.withColumn("pull", F.sign(dot("user_features", "business_features", dim) - F.col("stars"))).selectExpr(
@@ -202,11 +204,11 @@ def fine_tune(model: FactorModel, ratings: DataFrame, steps: int = 10, learning_
         change = f"{learning_rate:e} * (m / {1 - BETA_1**step:.17e}) / (sqrt(v / {1 - BETA_2**step:.17e}) + {EPSILON})"
         state = loop.advance(
             state.join(gradients, ["side", "id"], "left")
-            .withColumn("g", F.expr(f"nvl(transform(sums, s -> s / {total['n']}), array_repeat(0D, {dim}))"))
+            .withColumn("g", F.expr(f"nvl(transform(sums, s -> s / {total['n']}), {zeros})"))
             .withColumn("m", F.expr(f"zip_with(m, g, (m, g) -> {BETA_1}D * m + (1 - {BETA_1}D) * g)"))
             .withColumn("v", F.expr(f"zip_with(v, g, (v, g) -> {BETA_2}D * v + (1 - {BETA_2}D) * g * g)"))
             .withColumn("features", F.expr(f"zip_with(features, zip_with(m, v, (m, v) -> {change}), (x, d) -> x - d)"))
-            .select("side", "id", *_MOVING)
+            .select("side", "id", "features", "m", "v")
         )
     return FactorModel(state.select("side", "id", "features"), dim)
 
@@ -224,8 +226,8 @@ def _run_adam(ratings: pa.Table, state: pa.Table, settings: EmbeddingSettings, s
     state = pa.concat_tables([users, businesses])
     ends = np.stack([positions(ratings["user_id"], users["id"]), positions(ratings["business_id"], businesses["id"]) + len(users)])
     stars, copies = np.asarray(ratings["stars"]), np.asarray(ratings["copies"])
-    features, m, v = (to_matrix(state[name], settings.dim) for name in _MOVING)
-    steps = np.array(state["steps"])
+    features, optimizer = to_matrix(state["features"], settings.dim), unpack_floats(state["optimizer"])
+    m, v, steps = np.hsplit(optimizer, [settings.dim, 2 * settings.dim])
 
     for start in list(range(0, len(ratings), settings.batch_size)) * sweeps:
         batch = slice(start, start + settings.batch_size)
@@ -237,9 +239,9 @@ def _run_adam(ratings: pa.Table, state: pa.Table, settings: EmbeddingSettings, s
         steps[touched] += 1
         m[touched] = new_m = BETA_1 * m[touched] + (1 - BETA_1) * gradient
         v[touched] = new_v = BETA_2 * v[touched] + (1 - BETA_2) * gradient**2
-        t = steps[touched, None]
+        t = steps[touched]
         features[touched] -= settings.learning_rate * new_m / (1 - BETA_1**t) / (np.sqrt(new_v / (1 - BETA_2**t)) + EPSILON)
 
     seen = np.bincount(ends.ravel(), weights=np.tile(copies, 2), minlength=len(state))
-    moving = dict(zip(_MOVING, map(to_lists, (features, m, v))))
-    return pa.table({"side": state["side"], "id": state["id"], **moving, "steps": steps, "n": seen})
+    moved = {"features": to_lists(features), "optimizer": pack_floats(optimizer), "n": seen}
+    return pa.table({"side": state["side"], "id": state["id"], **moved, "block": state["block"]})

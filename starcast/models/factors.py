@@ -68,12 +68,12 @@ class FactorModel:
         ratings: DataFrame,
         side: Side = Side.USER,
         n: int = 10,
-        reach: float = EXACT,
+        recall: float = EXACT,
         sizes: SearchSizes = SearchSizes(),
     ) -> DataFrame:
         """For each id on ``side``, the ``n`` highest-scoring ids of the other side that it has no rating with."""
         rated = usable(ratings).selectExpr(f"{side.id_column} AS query", f"{side.other.id_column} AS item")
-        best = VectorIndex(self.side(side.other), self.dim, sizes).search(self.side(side), n, rated, reach)
+        best = VectorIndex(self.side(side.other), self.dim, sizes).search(self.side(side), n, rated, recall)
         return best.selectExpr(f"query AS {side.id_column}", f"item AS {side.other.id_column}", "rank", "score")
 
 

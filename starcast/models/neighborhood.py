@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import ZERO_ESTIMATE, clamp, clamp_or_mean, cold_start, round_stars
+from starcast.operators.blocks import JoinSizes
 from starcast.operators.matrix import RatingMatrix, oriented
-from starcast.operators.overlap import Overlaps, OverlapSizes
+from starcast.operators.overlap import Overlaps
 from starcast.operators.ranking import rank_best
 from starcast.operators.similarity import MIN_COMMON_TO_RANK, NEIGHBOR_COUNT
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE, Weighting, any_overlap
@@ -28,7 +29,7 @@ WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 class NeighborhoodModel:
     """One method over one matrix; the weighting's side decides which. Requests come from ``RatingMatrix.locate``."""
 
-    def __init__(self, matrix: RatingMatrix, weighting: Weighting, sizes: OverlapSizes = OverlapSizes()):
+    def __init__(self, matrix: RatingMatrix, weighting: Weighting, sizes: JoinSizes = JoinSizes()):
         self.matrix = matrix
         self._side = weighting.side
         self._overlaps = Overlaps(matrix, weighting, sizes)
@@ -117,7 +118,7 @@ def predict_both(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: OverlapSizes = OverlapSizes()) -> DataFrame:
+def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:
     """For each requested pair and method: how many neighbours are possible, and how many have any overlap."""
     located = matrix.locate(requests)
     by_user, by_item = (
@@ -132,7 +133,7 @@ def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: OverlapSi
 
 
 def recommend_item_based(
-    matrix: RatingMatrix, n: int = 10, k: int = NEIGHBOR_COUNT, sizes: OverlapSizes = OverlapSizes()
+    matrix: RatingMatrix, n: int = 10, k: int = NEIGHBOR_COUNT, sizes: JoinSizes = JoinSizes()
 ) -> DataFrame:
     """Each user's ``n`` best unrated businesses among the ``k`` nearest neighbours of those they rated."""
     means = matrix.ids.where(f"side = '{Side.BUSINESS}'").selectExpr("code AS neighbor", "mean")

@@ -1,83 +1,37 @@
 """Weights between the ids on one side of the rating matrix: the core of both neighbourhood methods.
 
-Two ids *meet* on every *key* (an id of the other side) that both have a rating with. A plain self-join would emit
-the square of each key's size and shuffle all of it. Three measures keep the work in check, and all are exact.
+Two ids *meet* on every *key* (an id of the other side) that both have a rating with, and their weight comes from
+sums over those meetings. ``starcast.operators.blocks`` makes and sums the meetings without shuffling them.
 
-**Hubs.** Each id holds its busiest key out of the join if that key is a hub, and carries its rating there along
-as columns. Two ids that hold the same hub never meet on it. If they meet elsewhere, the hub's term is added from
-those columns. If they do not, they have one key in common, so their weight is just a sign, and all such
-neighbours enter an estimate as one pre-aggregated sum. A business that most users rated thus costs its number of
-raters, not the square of it. The ids of a key form two *lanes*: those that hold it and the open rest.
+That leaves their number, the square of each key's size, which is hopeless for a business that most users rated.
+So each id *holds* its busiest key out of the join, if that key is a *hub*, and carries its rating there along as
+columns. Two ids that hold the same hub never meet on it, and nothing is lost:
 
-**Blocks.** An id's meetings are all made in one block, where they are summed, matched with requests and ranked
-without being shuffled. Only packed lists of lane members travel, and long lanes travel in tiles.
+- If they meet elsewhere, the hub's term is added to their sums from the carried columns.
+- If they do not, they have one key in common, so their weight is just a sign. All such neighbours enter an
+  estimate as one sum, computed once per hub and sign.
 
-**Heavy ids.** An id with too many meetings for one block is spread over many and merged by partial aggregation.
+A hub thus costs its number of ratings. The ids of each key form two *lanes*, those that hold it and the open rest,
+and a rating probes the held lane only if it is not held itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.blocks import Blocks, JoinSizes, Lanes
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import rank_best
-from starcast.operators.weighting import TOLERANCE, Weighting
-from starcast.workspace import BROADCAST_ROWS, lookup_table, store, store_measured, task_count
-
-
-@dataclass(frozen=True)
-class OverlapSizes:
-    """Sizes that decide how the work is cut up. They never change a result.
-
-    Attributes:
-        hub: a key with more ids than this is a hub.
-        tile: lane members per packed list.
-        block: meetings per task.
-        heavy: an id with more meetings than this is spread over several tasks.
-        broadcast: a matrix with at most this many cells is broadcast instead of being shuffled as lists.
-    """
-
-    hub: int = 1_000
-    tile: int = 1_000
-    block: int = 500_000
-    heavy: int = 2_000_000
-    broadcast: int = BROADCAST_ROWS
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """How a set of ids is dealt out to blocks: each id ``whole`` to one block, or spread over all of them."""
-
-    ids: DataFrame
-    n_blocks: int
-    whole: bool
-
-    @property
-    def owner(self) -> list[str]:
-        """Columns that name an id. With ``block`` among them, Spark sees that its rows are already together."""
-        return ["block", "id"] if self.whole else ["id"]
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.ids, "id", "left_semi")
-
-    def place(self, rows: DataFrame, *spread_by: str) -> DataFrame:
-        hashed = ", ".join(["id"] if self.whole else ["id", *spread_by])
-        blocks = rows.withColumn("block", F.expr(f"int(pmod(xxhash64({hashed}), {self.n_blocks}))"))
-        placed = blocks.repartitionById(self.n_blocks, "block")
-        return placed if self.whole else placed.drop("block")
-
-    def join(self, rows: DataFrame, sums: DataFrame, on: str, how: str) -> DataFrame:
-        """Join within the blocks. Only those of whole ids are known to be small enough for a hash table."""
-        return rows.hint("shuffle_hash" if self.whole else "merge").join(sums, [*self.owner, on], how)
-
+from starcast.operators.weighting import Weighting
+from starcast.workspace import lookup_table, store
 
 # What is known of a rating: its value to its own id and to a neighbour, and what it brings to an estimate.
 _VALUES = ("x", "y", "stars", "deviation")
+_EVIDENCE = ("n_neighbors", "weight_sum", "deviation_sum")
 
 
 class Overlaps:
@@ -86,10 +40,8 @@ class Overlaps:
     ``hold_hubs`` must be off to list all pairs with a single key in common, since those are what hubs leave out.
     """
 
-    def __init__(
-        self, matrix: RatingMatrix, weighting: Weighting, sizes: OverlapSizes = OverlapSizes(), hold_hubs: bool = True
-    ):
-        self._matrix, self._weighting, self._sizes = matrix, weighting, sizes
+    def __init__(self, matrix: RatingMatrix, weighting: Weighting, sizes: JoinSizes = JoinSizes(), hold_hubs: bool = True):
+        self._weighting = weighting
         self._max_hubs = matrix.n_cells // sizes.hub
         self._hubs: DataFrame | None = None
         links = matrix.rows(weighting.side).selectExpr(
@@ -98,15 +50,24 @@ class Overlaps:
             "key_size",
             "n_distinct",
             "stars",
-            f"{_without_noise(weighting.own)} AS x",
-            f"{_without_noise(weighting.other)} AS y",
+            f"{weighting.own} AS x",
+            f"{weighting.other} AS y",
             f"stars - {weighting.center} AS deviation",
         )
+        theirs = ["y", "stars", "deviation"]
         if hold_hubs and matrix.longest[weighting.side.other] > sizes.hub:
             self._hubs = store(_busiest_keys(links.where(f"key_size > {sizes.hub}")), "hubs")
             self._links = store(self._with_hubs(links), "links")
+            theirs += ["hub", "hub_y", "hub_stars", "hub_deviation"]
         else:
             self._links = self._with_hubs(links)
+        members = self._links.selectExpr(
+            "2 * key + int(held) AS lane",
+            "if(held, n_held, n_open) AS lane_size",
+            "id AS neighbor",
+            *(f"{name} AS their_{name}" for name in theirs),
+        )
+        self._lanes = Lanes(members, matrix.n_cells, sizes)
 
     def pairs(self, min_common: int = 1, of: DataFrame | None = None) -> DataFrame:
         """``n_common`` and ``weight`` of the pairs of different ids with at least ``min_common`` keys in common.
@@ -115,15 +76,13 @@ class Overlaps:
         each of those ids is paired with all its neighbours instead.
         """
         once = self._weighting.symmetric and of is None
-        return _union([pairs.drop("block") for _, pairs in self._pairs(min_common, once, of)])
+        return _union(pairs.drop("block") for _, pairs in self._pairs(min_common, once, of))
 
     def strongest(self, k: int, min_common: int) -> DataFrame:
         """Each id's ``k`` neighbours of highest positive weight, with their ``rank``."""
         return _union(
-            [
-                rank_best(pairs.where("weight > 0"), layout.owner, "weight", "neighbor", k).drop("block")
-                for layout, pairs in self._pairs(min_common, once=False)
-            ]
+            rank_best(pairs.where("weight > 0"), blocks.owner, "weight", "neighbor", k).drop("block")
+            for blocks, pairs in self._pairs(min_common, once=False)
         )
 
     def neighbors(self, requests: DataFrame) -> DataFrame:
@@ -131,21 +90,20 @@ class Overlaps:
 
         Adds ``neighbor``, ``n_common``, ``weight``, and the neighbour's ``stars`` and ``deviation`` on the key.
         """
-        return self._listed_neighbors(self._with_hubs(requests), list_own_hub=True).drop("in_hub_sum")
+        return self._listed_neighbors(self._plan(requests, list_own_hub=True)).drop("in_hub_sum")
 
     def evidence(self, requests: DataFrame) -> DataFrame:
         """Per request, over its neighbours of positive weight: ``n_neighbors``, ``weight_sum``, ``deviation_sum``."""
-        requests = self._with_hubs(requests)
-        parts = self._listed_neighbors(requests, list_own_hub=False).selectExpr(
+        layouts = self._plan(requests, list_own_hub=False)
+        listed = self._listed_neighbors(layouts).selectExpr(
             "id",
             "key",
             "int(weight > 0) - int(in_hub_sum) AS n_neighbors",
             "greatest(weight, 0) - int(in_hub_sum) AS weight_sum",
             "(greatest(weight, 0) - int(in_hub_sum)) * deviation AS deviation_sum",
         )
-        if self._sums_hubs:
-            parts = parts.unionByName(self._hub_sums(requests))
-        return parts.groupBy("id", "key").agg(*(F.sum(name).alias(name) for name in parts.columns[2:]))
+        parts = [listed, *(self._hub_sums(blocks.probes) for blocks in layouts if self._sums_hubs)]
+        return _union(parts).groupBy("id", "key").agg(*(F.sum(name).alias(name) for name in _EVIDENCE))
 
     @property
     def _sums_hubs(self) -> bool:
@@ -155,111 +113,85 @@ class Overlaps:
     def _with_hubs(self, rows: DataFrame) -> DataFrame:
         """Add the hub of each row's id, whether it is the row's key (``held``), and the sizes of the key's lanes."""
         if self._hubs is None:
-            rows = rows.selectExpr("*", "bigint(NULL) AS hub", "0L AS n_held")
+            rows = rows.selectExpr("*", "bigint(NULL) AS hub", "double(NULL) AS hub_x", "0L AS n_held")
         else:
             holders = self._hubs.groupBy(F.col("hub").alias("key")).agg(F.count("*").alias("n_held"))
             holders = lookup_table(holders, "hub-holders", self._max_hubs)
             rows = rows.join(self._hubs, "id", "left").join(holders, "key", "left").fillna({"n_held": 0})
         return rows.selectExpr("*", "key <=> hub AS held", "key_size - n_held AS n_open")
 
-    def _pairs(self, min_common: int, once: bool, of: DataFrame | None = None) -> Iterator[tuple[_Layout, DataFrame]]:
+    def _pairs(self, min_common: int, once: bool, of: DataFrame | None = None) -> Iterator[tuple[Blocks, DataFrame]]:
         if min_common < 2 and self._hubs is not None:
             raise ValueError("pairs with a single key in common can only be listed with hold_hubs=False")
         links = self._links.where(f"n_distinct >= {min_common}")
-        probes = _probes(links if of is None else links.join(of, "id", "left_semi"), held_lane="NOT held")
-        for layout in self._layouts(probes):
-            sums = self._sums(probes, links, layout, where="id < neighbor" if once else "id != neighbor")
-            weights = self._weigh(sums).where(f"n_common >= {min_common}")
-            yield layout, weights.select(*layout.owner, "neighbor", "n_common", "weight")
+        for blocks in self._lanes.plan(_rating_probes(links if of is None else links.join(of, "id", "left_semi"))):
+            meetings = blocks.meet().where("id < neighbor" if once else "id != neighbor")
+            weights = self._weigh(self._sums(blocks, meetings)).where(f"n_common >= {min_common}")
+            yield blocks, weights.select(*blocks.owner, "neighbor", "n_common", "weight")
 
-    def _listed_neighbors(self, requests: DataFrame, list_own_hub: bool) -> DataFrame:
-        """Neighbours one by one; without ``list_own_hub``, not those that share only the requested hub.
+    def _plan(self, requests: DataFrame, list_own_hub: bool) -> list[Blocks]:
+        """Lay out three kinds of probes: the asking ids' ``rating``s, their ``request``s, and those for a ``hub``.
 
-        ``in_hub_sum`` marks the listed neighbours that ``_hub_sums`` counts too, with a weight of 1.
+        A request goes through the held lane only with ``list_own_hub``, and only if all its members are neighbours.
         """
-        listed_in_full = f"held AND {list_own_hub}"
-        asked = _probes(requests, held_lane=listed_in_full)
-        rated = _probes(self._links.join(requests, "id", "left_semi"), held_lane="NOT held")
-        parts = []
-        for layout in self._layouts(asked.select("id", "reach").union(rated.select("id", "reach"))):
-            parts.append(self._lane_neighbors(asked, rated, layout))
-            if self._hubs is not None:
-                hub_requests = requests.where(f"n_held > 0 AND NOT ({listed_in_full})")
-                parts.append(self._holding_neighbors(hub_requests, rated, layout))
+        asking = self._links.join(requests, "id", "left_semi")
+        requests, listed = self._with_hubs(requests).selectExpr("*", "double(NULL) AS x"), f"held AND {list_own_hub}"
+        request_probes = _probes(
+            requests,
+            "'request', 2 * key, n_open",
+            f"'request', 2 * key + 1, if({listed}, n_held, 0)",
+            f"'hub', 2 * key + 1, if({listed}, 0, least(n_held, 1))",
+        )
+        return self._lanes.plan(_rating_probes(asking).union(request_probes), "bool_or(kind = 'hub') AS asks_hub")
+
+    def _listed_neighbors(self, layouts: list[Blocks]) -> DataFrame:
+        """Neighbours one by one. ``in_hub_sum`` marks those that ``_hub_sums`` counts too, with a weight of 1."""
+        finders = [self._lane_neighbors] if self._hubs is None else [self._lane_neighbors, self._holding_neighbors]
         columns = ["id", "key", "neighbor", "n_common", "weight", "stars", "deviation", "in_hub_sum"]
-        return _union([part.select(columns) for part in parts])
+        return _union(find(blocks).select(columns) for blocks in layouts for find in finders)
 
-    def _lane_neighbors(self, asked: DataFrame, rated: DataFrame, layout: _Layout) -> DataFrame:
+    def _lane_neighbors(self, blocks: Blocks) -> DataFrame:
         """Go through the members of the requested lanes and look up the overlap with each."""
-        own, theirs = self._hub_columns
-        members = self._meet(asked, self._links, layout, ["key", *own], ["stars", "deviation", *theirs])
-        sums = self._sums(rated, self._links, layout, carry_hubs=False)
-        weights = self._weigh(layout.join(members, sums, "neighbor", "inner" if self._hubs is None else "left"))
+        candidates, meetings = blocks.meet("kind = 'request'"), blocks.meet("kind = 'rating'")
+        pair = [*blocks.owner, "neighbor"]
+        if blocks.whole:
+            meetings = meetings.join(candidates.hint("shuffle_hash"), pair, "left_semi")
+        sums = self._sums(blocks, meetings).select(*pair, *self._weighting.terms("x", "y"))
+        weights = self._weigh(blocks.join(candidates, sums, "neighbor", "inner" if self._hubs is None else "left"))
         return weights.where("n_common > 0").selectExpr(
             "*", "their_stars AS stars", "their_deviation AS deviation", "false AS in_hub_sum"
         )
 
-    def _holding_neighbors(self, hub_requests: DataFrame, rated: DataFrame, layout: _Layout) -> DataFrame:
+    def _holding_neighbors(self, blocks: Blocks) -> DataFrame:
         """Go through the ids that the asking id meets and keep those that hold the requested hub."""
-        probes = rated.join(hub_requests, "id", "left_semi")
-        sums = self._sums(probes, self._links, layout, "their_hub IS NOT NULL", carry=["hub_stars", "hub_deviation"])
-        wanted = layout.place(layout.select(hub_requests).selectExpr("id", "key AS their_hub"), "their_hub")
-        return self._weigh(layout.join(wanted, sums, "their_hub", "inner")).selectExpr(
+        sums = self._sums(blocks, blocks.meet("kind = 'rating' AND asks_hub").where("their_hub IS NOT NULL"))
+        wanted = blocks.placed_probes("kind = 'hub'").selectExpr(*blocks.owner, "key", "key AS their_hub")
+        return self._weigh(blocks.join(wanted, sums, "their_hub", "inner")).selectExpr(
             "*",
-            "their_hub AS key",
             "their_hub_stars AS stars",
             "their_hub_deviation AS deviation",
             f"{self._sums_hubs} AND hub <=> their_hub AND sign(hub_x) * sign(their_hub_y) > 0 AS in_hub_sum",
         )
 
-    def _hub_sums(self, requests: DataFrame) -> DataFrame:
+    def _hub_sums(self, probes: DataFrame) -> DataFrame:
         """For an id that asks about its own hub: the evidence of all holders, as if they shared nothing else."""
-        by_sign = self._hubs.where("hub_y != 0").groupBy("hub", F.sign("hub_y").alias("sign")).agg(
-            F.count("*").alias("n_neighbors"), F.sum("hub_deviation").alias("deviation_sum")
+        by_sign = (
+            self._hubs.where("hub_y != 0")
+            .groupBy("hub", F.sign("hub_y").alias("sign"))
+            .agg(F.count("*").alias("n_neighbors"), F.sum("hub_deviation").alias("deviation_sum"))
         )
         return (
-            requests.where("held")
+            probes.where("kind = 'hub' AND key = hub")
             .withColumn("sign", F.sign("hub_x"))
             .join(lookup_table(by_sign, "hub-sums", 2 * self._max_hubs), ["hub", "sign"])
             .selectExpr("id", "key", "n_neighbors", "double(n_neighbors) AS weight_sum", "deviation_sum")
         )
 
-    def _layouts(self, probes: DataFrame) -> list[_Layout]:
-        """Count each id's meetings before making any, and size the blocks for the light ids and the heavy ones."""
-        is_light = f"meetings <= {self._sizes.heavy}"
-        loads, total = store_measured(
-            probes.groupBy("id").agg(F.sum("reach").alias("meetings")),
-            "loads",
-            light=f"nvl(sum(if({is_light}, double(meetings), 0)), 0)",
-            heavy=f"nvl(sum(if({is_light}, 0, double(meetings))), 0)",
-        )
-        blocks = {kind: task_count(loads.sparkSession, total[kind], self._sizes.block) for kind in total}
-        layouts = [_Layout(loads.where(is_light), blocks["light"], whole=True)]
-        if total["heavy"]:
-            layouts.append(_Layout(loads.where(f"NOT {is_light}"), blocks["heavy"], whole=False))
-        return layouts
-
-    @property
-    def _hub_columns(self) -> tuple[list[str], list[str]]:
-        """The columns of an id and of its neighbour that give the term of a hub held by both."""
-        return ([], []) if self._hubs is None else (["hub", "hub_x"], ["hub", "hub_y"])
-
-    def _sums(
-        self,
-        probes: DataFrame,
-        links: DataFrame,
-        layout: _Layout,
-        where: str = "true",
-        carry_hubs: bool = True,
-        carry: Sequence[str] = (),
-    ) -> DataFrame:
-        """The weighting's sums over the meetings of each two ids, with the neighbour's ``carry`` columns."""
-        own, theirs = self._hub_columns if carry_hubs else ([], [])
-        theirs = [*theirs, *carry]
-        meetings = self._meet(probes, links, layout, ["x", *own], ["y", *theirs]).where(where)
+    def _sums(self, blocks: Blocks, meetings: DataFrame) -> DataFrame:
+        """The weighting's sums over the meetings of each two ids, with the hub columns of both."""
         sums = [f"sum({term}) AS {name}" for name, term in self._weighting.terms("x", "their_y").items()]
-        carried = [f"max({name}) AS {name}" for name in (*own, *(f"their_{name}" for name in theirs))]
-        return meetings.groupBy(*layout.owner, "neighbor").agg(*map(F.expr, sums + carried))
+        carried = [f"max({name}) AS {name}" for name in meetings.columns if name.startswith(("hub", "their_hub"))]
+        return meetings.groupBy(*blocks.owner, "neighbor").agg(*map(F.expr, sums + carried))
 
     def _weigh(self, sums: DataFrame) -> DataFrame:
         """Complete the sums with the term of a hub that both ids hold, and add ``weight``."""
@@ -270,44 +202,6 @@ class Overlaps:
             )
         return sums.withColumn("weight", self._weighting.weight())
 
-    def _meet(
-        self, probes: DataFrame, links: DataFrame, layout: _Layout, own: Sequence[str], theirs: Sequence[str]
-    ) -> DataFrame:
-        """One row per probe and member of its lane, made in the probe's block. The member's columns are ``their_*``."""
-        probes = layout.select(probes).select("id", "lane", "reach", "n_open", *own)
-        fields = ["id AS neighbor", *(f"{name} AS their_{name}" for name in theirs)]
-        if self._matrix.n_cells <= self._sizes.broadcast:
-            members = links.selectExpr("2 * key + int(held) AS lane", *fields)
-            return layout.place(probes, "lane").join(F.broadcast(members), "lane")
-        return layout.place(self._with_lists(probes, links, fields), "lane", "tile").selectExpr(
-            *layout.owner, *own, "inline(members)"
-        )
-
-    def _with_lists(self, probes: DataFrame, links: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Attach to each probe the ``members`` of its lane, one row per tile.
-
-        A long lane is also probed often. Each of its tiles is therefore copied, and a probe picks one copy, so
-        that a join key brings together about one tile of probes and one of members.
-        """
-        tile = self._sizes.tile
-        lists = (
-            links.selectExpr(
-                "2 * key + int(held) AS lane",
-                f"pmod(xxhash64(id), ceil(if(held, n_held, n_open) / {tile})) AS tile",
-                f"ceil((n_open + 1) / {tile}) AS n_copies",
-                f"struct({', '.join(fields)}) AS member",
-            )
-            .groupBy("lane", "tile", "n_copies")
-            .agg(F.collect_list("member").alias("members"))
-            .selectExpr("lane", "tile", "explode(sequence(0, n_copies - 1)) AS copy", "members")
-        )
-        tiled = probes.selectExpr(
-            "*",
-            f"explode(sequence(0, ceil(reach / {tile}) - 1)) AS tile",
-            f"pmod(xxhash64(id), ceil((n_open + 1) / {tile})) AS copy",
-        )
-        return tiled.join(lists.hint("merge"), ["lane", "tile", "copy"])
-
 
 def _busiest_keys(links: DataFrame) -> DataFrame:
     """Each id's busiest key as ``hub``, with the values of its rating there."""
@@ -315,19 +209,15 @@ def _busiest_keys(links: DataFrame) -> DataFrame:
     return busiest.selectExpr("id", "link.key AS hub", *(f"link.{name} AS hub_{name}" for name in _VALUES))
 
 
-def _probes(rows: DataFrame, held_lane: str) -> DataFrame:
-    """Send each row to the open lane of its key, and to the held lane where ``held_lane`` is true.
-
-    Adds ``lane`` and ``reach``, the number of ids in it. Empty lanes are left out.
-    """
-    lanes = f"stack(2, 2 * key, n_open, 2 * key + 1, if({held_lane}, n_held, 0)) AS (lane, reach)"
-    return rows.selectExpr("*", lanes).where("reach > 0")
+def _rating_probes(links: DataFrame) -> DataFrame:
+    return _probes(links, "'rating', 2 * key, n_open", "'rating', 2 * key + 1, if(held, 0, n_held)")
 
 
-def _without_noise(value: str) -> str:
-    """A deviation, or exactly 0 where only the rounding of ``total`` keeps it from that."""
-    return f"if(abs({value}) > {TOLERANCE} * abs(total), {value}, 0D)" if "total" in value else value
+def _probes(rows: DataFrame, *targets: str) -> DataFrame:
+    """One probe per row and target, which is SQL for ``kind``, ``lane`` and ``reach``. Empty lanes are left out."""
+    stacked = f"stack({len(targets)}, {', '.join(targets)}) AS (kind, lane, reach)"
+    return rows.selectExpr("id", "key", "key_size", "x", "hub", "hub_x", stacked).where("reach > 0")
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

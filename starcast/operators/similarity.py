@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from starcast.operators.blocks import JoinSizes
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.overlap import Overlaps, OverlapSizes
+from starcast.operators.overlap import Overlaps
 from starcast.operators.weighting import Weighting
 
 NEIGHBOR_COUNT = 15
@@ -13,7 +14,7 @@ MIN_COMMON_TO_RANK = 2
 
 
 def pair_weights(
-    matrix: RatingMatrix, weighting: Weighting, min_common: int = 1, sizes: OverlapSizes = OverlapSizes()
+    matrix: RatingMatrix, weighting: Weighting, min_common: int = 1, sizes: JoinSizes = JoinSizes()
 ) -> DataFrame:
     """``n_common`` and ``weight`` of every two ids with at least ``min_common`` ratings in common.
 
@@ -24,7 +25,7 @@ def pair_weights(
 
 
 def weights_involving(
-    matrix: RatingMatrix, weighting: Weighting, ids: DataFrame, sizes: OverlapSizes = OverlapSizes()
+    matrix: RatingMatrix, weighting: Weighting, ids: DataFrame, sizes: JoinSizes = JoinSizes()
 ) -> DataFrame:
     """The rows of ``pair_weights`` that involve one of ``ids``, at the cost of those ids' meetings alone."""
     if not weighting.symmetric:
@@ -37,7 +38,7 @@ def weights_involving(
 
 
 def most_similar(
-    matrix: RatingMatrix, weighting: Weighting, k: int = NEIGHBOR_COUNT, sizes: OverlapSizes = OverlapSizes()
+    matrix: RatingMatrix, weighting: Weighting, k: int = NEIGHBOR_COUNT, sizes: JoinSizes = JoinSizes()
 ) -> DataFrame:
     """Each id's ``k`` most similar others by ``rank``; ties go to the lower ``neighbor_id``."""
     strongest = Overlaps(matrix, weighting, sizes).strongest(k, MIN_COMMON_TO_RANK)

@@ -2,8 +2,8 @@
 
 Items are clustered into *cells*. A query first searches its most promising cell, which gives a score that its
 results must reach, and then only those other cells that could still reach it. The test uses the cone around each
-cell (Ram and Gray, *Maximum Inner-Product Search Using Cone Trees*, KDD 2012), so nothing is missed; narrowing the
-cones trades a few misses for fewer cells.
+cell (Ram and Gray, *Maximum Inner-Product Search Using Cone Trees*, KDD 2012), so nothing is missed. An
+approximate search narrows the cones as far as an exactly searched sample of the queries shows to be safe.
 
 Scores are computed in *tiles* of a bounded number of items and queries, and only each query's best few leave a tile.
 """
@@ -19,18 +19,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import positions, to_matrix
 from starcast.functions.vectors import dot
 from starcast.operators.ranking import SCORE_SCALE, rank_best
-from starcast.workspace import MAX_TASKS, store, task_count
+from starcast.workspace import store, task_count
 
+# The share of the true results that a search aims to find.
 EXACT = 1.0
+APPROXIMATE = 0.97
 
-# In many dimensions a cell's items lie far inside its cone as seen from any one query, so half of it loses little.
-APPROXIMATE = 0.5
+# Queries that are searched exactly to tune an approximate search.
+_CALIBRATION_QUERIES = 500
 
 # Scores within this of each other may be equal after rounding, so none of them may be pruned.
 _TIE_MARGIN = 2 / SCORE_SCALE
@@ -51,10 +54,10 @@ class SearchSizes:
         chunk: queries per tile.
     """
 
-    flat: int = 20_000
-    cell: int = 500
+    flat: int = 50_000
+    cell: int = 1_500
     max_cells: int = 8_192
-    shard: int = 8_000
+    shard: int = 20_000
     chunk: int = 10_000
 
 
@@ -70,7 +73,7 @@ class _Cells:
         return (queries @ self.centers.T).argmax(axis=1)
 
     def best_possible(self, queries: np.ndarray, reach: float) -> np.ndarray:
-        """A queries-by-cells matrix of scores that no item exceeds, if ``reach`` is 1."""
+        """A queries-by-cells matrix of scores that no item exceeds. A ``reach`` below 1 narrows the cones."""
         query_lengths, center_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(self.centers, axis=1)
         cosines = queries @ self.centers.T / np.maximum(np.outer(query_lengths, center_lengths), 1e-300)
         gaps = np.arccos(np.clip(cosines, -1, 1)) - reach * self.angles - 1e-6
@@ -83,7 +86,7 @@ class VectorIndex:
 
     def __init__(self, items: DataFrame, dim: int, sizes: SearchSizes = SearchSizes(), seed: int = 42):
         self._dim, self._sizes = dim, sizes
-        items = items.select("id", "features")
+        items = items.selectExpr("id AS item", "features AS vector")
         n_items = items.count()
         if n_items <= sizes.flat:
             self._items, self._cell_sizes, self._cells = items.withColumn("cell", F.lit(0)), [n_items], None
@@ -91,22 +94,41 @@ class VectorIndex:
             n_cells = min(sizes.max_cells, max(2, n_items // sizes.cell))
             self._items, self._cell_sizes, self._cells = _cluster(items, dim, n_items, n_cells, seed)
 
-    def search(self, queries: DataFrame, k: int, excluded: DataFrame, reach: float = EXACT) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, excluded: DataFrame, recall: float = EXACT) -> DataFrame:
         """``query``, ``item``, ``score`` and ``rank`` of the ``k`` best items of each query (``id``, ``features``).
 
         Pairs in ``excluded`` (``query``, ``item``) are no candidates. Ties go to the lower item id.
         """
         queries = queries.selectExpr("id AS query", "features", "double('-inf') AS floor")
+        excluded = excluded.distinct().join(self._items.drop("vector"), "item")
         if self._cells is None:
-            found = self._score(queries.withColumn("cells", F.lit([0])), k, excluded)
-            return rank_best(found, ["query"], "score", "item", k)
-        found = store(self._score(self._choose_cells(queries, reach=None), k, excluded), "first-matches")
-        kth = rank_best(found, ["query"], "score", "item", k).where(f"rank = {k}")
-        floors = queries.join(kth, "query", "left").selectExpr(
+            return _best(self._score(queries.withColumn("cells", F.lit([0])), k, excluded), k)
+        excluded = store(excluded, "excluded")
+        first = store(self._score(self._choose_cells(queries, reach=None), k, excluded), "first-matches")
+        queries = queries.join(_best(first, k).where(f"rank = {k}"), "query", "left").selectExpr(
             "query", "features", f"nvl(score - {_TIE_MARGIN}, floor) AS floor"
         )
-        found = found.union(self._score(self._choose_cells(floors, reach), k, excluded))
-        return rank_best(found, ["query"], "score", "item", k)
+
+        def finish(some: DataFrame, their_first: DataFrame, reach: float) -> DataFrame:
+            return _best(their_first.union(self._score(self._choose_cells(some, reach), k, excluded)), k)
+
+        if recall >= EXACT:
+            return finish(queries, first, reach=1.0)
+        sample = store(queries.orderBy(F.xxhash64("query")).limit(_CALIBRATION_QUERIES), "calibration")
+        truth = finish(sample, first.join(sample, "query", "left_semi"), reach=1.0).join(sample, "query")
+        return finish(queries, first, self._least_reach(truth, recall))
+
+    def _least_reach(self, truth: DataFrame, recall: float) -> float:
+        """The narrowest cones with which the sample's queries would have searched enough of their results' cells."""
+        results = truth.join(self._items, "item").select("features", "floor", "cell").toArrow()
+        vectors, cell = to_matrix(results["features"], self._dim), np.asarray(results["cell"])
+        distinct, query = np.unique(vectors, axis=0, return_inverse=True)
+        searched_first = self._cells.most_promising(distinct)[query] == cell
+        for reach in np.linspace(0, 1, 21):
+            searched_later = self._cells.best_possible(distinct, reach)[query, cell] >= results["floor"]
+            if (searched_first | searched_later).sum() >= recall * len(results):
+                break
+        return float(reach)
 
     def _choose_cells(self, queries: DataFrame, reach: float | None) -> DataFrame:
         """Add ``cells``: without ``reach`` the most promising one, with it the others that could reach ``floor``."""
@@ -120,57 +142,52 @@ class VectorIndex:
                 if reach is not None:
                     chosen = ~chosen & (cells.best_possible(vectors, reach) >= np.asarray(batch["floor"])[:, None])
                 offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
-                yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32)))
+                lists = pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
+                yield batch.append_column("cells", lists)
 
         schema = "query string, features array<double>, floor double, cells array<int>"
         return store(queries.mapInArrow(choose, schema).where("size(cells) > 0"), "probes")
 
     def _score(self, queries: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
         """Each query's best ``k`` items in every tile of its ``cells``."""
-        probes = queries.select("query", "features", "floor", F.explode("cells").alias("cell"))
+        probes, dim = queries.select("query", "features", "floor", F.explode("cells").alias("cell")), self._dim
         grid, n_tasks = self._tile_grid(probes)
-        items = self._items.join(grid, "cell").withColumn("shard", F.expr("pmod(xxhash64(id), n_shards)"))
-        skipped = (
-            excluded.distinct()
-            .join(items.selectExpr("id AS item", "cell", "shard"), "item")
-            .groupBy("query", "cell", "shard")
-            .agg(F.collect_list("item").alias("skipped"))
-        )
-        probes = (
-            probes.join(grid, "cell")
-            .selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard", "pmod(xxhash64(query), n_chunks) AS chunk")
-            .join(skipped, ["query", "cell", "shard"], "left")
-        )
-        items = items.selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS chunk")
-        dim = self._dim
+        own_shard, own_chunk = "pmod(xxhash64(item), n_shards) AS shard", "pmod(xxhash64(query), n_chunks) AS chunk"
+        all_shards, all_chunks = (f"explode(sequence(0, n_{part}s - 1)) AS {part}" for part in ("shard", "chunk"))
 
-        def by_tile(rows: DataFrame, *columns: str):
-            tiled = rows.selectExpr(*columns, "first_tile + shard * n_chunks + chunk AS tile")
-            placed = tiled.selectExpr("*", f"int(tile % {n_tasks}) AS task").repartitionById(n_tasks, "task")
+        def route(rows: DataFrame, shard: str, chunk: str) -> DataFrame:
+            routed = rows.withColumns(grid).selectExpr("*", shard, chunk)
+            return routed.selectExpr(*rows.drop("cell").columns, "first_tile + shard * n_chunks + chunk AS tile")
+
+        def by_tile(rows: DataFrame) -> GroupedData:
+            placed = rows.selectExpr("*", f"int(tile % {n_tasks}) AS task").repartitionById(n_tasks, "task")
             return placed.groupBy("task", "tile")
 
-        def score_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-            return _best_in_tile(tile_queries, tile_items, dim, k)
+        def score_tile(asking: pa.Table, items: pa.Table) -> pa.Table:
+            return _best_in_tile(asking, items, dim, k)
 
-        tiles = by_tile(probes, "query", "features", "floor", "skipped").cogroup(by_tile(items, "id", "features"))
+        skipped = excluded.join(queries, "query").where("array_contains(cells, cell)").select("query", "item", "cell")
+        skipped = route(skipped, own_shard, own_chunk).withColumnRenamed("item", "skipped")
+        asking = route(probes, all_shards, own_chunk).unionByName(skipped, allowMissingColumns=True)
+        items = route(self._items.where(grid["n_chunks"] > 0), own_shard, all_chunks)
+        tiles = by_tile(asking).cogroup(by_tile(items))
         return tiles.applyInArrow(score_tile, "query string, item string, score double")
 
-    def _tile_grid(self, probes: DataFrame) -> tuple[DataFrame, int]:
-        """Cut each probed cell into shards of items and chunks of queries. There are at most ``max_cells`` rows."""
-        spark, sizes = probes.sparkSession, self._sizes
-        probed = {cell: n for cell, n in probes.groupBy("cell").count().collect() if self._cell_sizes[cell]}
-        shards = [math.ceil(self._cell_sizes[cell] / sizes.shard) for cell in probed]
-        n_probes = sum(n * n_shards for n, n_shards in zip(probed.values(), shards))
-        n_tasks = task_count(spark, n_probes, sizes.chunk)
-        chunks = [math.ceil(n / min(sizes.chunk, math.ceil(n_probes / n_tasks))) for n in probed.values()]
+    def _tile_grid(self, probes: DataFrame) -> tuple[dict, int]:
+        """Cut each cell into shards of items and chunks of queries: columns that depend on ``cell``, and the tasks."""
+        sizes, counts = self._sizes, dict(probes.groupBy("cell").count().collect())
+        probed = [counts.get(cell, 0) for cell in range(len(self._cell_sizes))]
+        shards = [max(1, math.ceil(n_items / sizes.shard)) for n_items in self._cell_sizes]
+        n_probes = max(1, math.sumprod(probed, shards))
+        n_tasks = task_count(probes.sparkSession, n_probes, sizes.chunk)
+        chunks = [math.ceil(n / min(sizes.chunk, math.ceil(n_probes / n_tasks))) for n in probed]
         first_tiles = accumulate((a * b for a, b in zip(shards, chunks)), initial=0)
-        grid = {"cell": list(probed), "n_shards": shards, "n_chunks": chunks, "first_tile": list(first_tiles)[:-1]}
-        table = pa.table(grid, schema=pa.schema([(name, pa.int64()) for name in grid]))
-        return F.broadcast(spark.createDataFrame(table)), min(n_tasks, MAX_TASKS)
+        grid = {"n_shards": shards, "n_chunks": chunks, "first_tile": first_tiles}
+        return {name: F.expr(f"array({', '.join(map(str, row))})[cell]") for name, row in grid.items()}, n_tasks
 
 
 def nearest_by_cosine(
-    vectors: DataFrame, dim: int, k: int, reach: float = EXACT, sizes: SearchSizes = SearchSizes()
+    vectors: DataFrame, dim: int, k: int, recall: float = EXACT, sizes: SearchSizes = SearchSizes()
 ) -> DataFrame:
     """Each vector's ``k`` nearest others: ``id``, ``rank``, ``neighbor_id`` and ``cosine``. Zero vectors have none."""
     unit = (
@@ -178,25 +195,31 @@ def nearest_by_cosine(
         .where("largest > 0")
         .withColumn("features", F.expr("transform(features, x -> x / largest)"))
         .withColumn("length", F.sqrt(dot("features", "features", dim)))
-        .selectExpr("id", "transform(features, x -> x / length) AS features")
+        .selectExpr("id", "transform(features, x -> x / length) AS features", "largest", "length")
     )
+    # Both divisors stay in the table, or Spark would inline them and compute them again for every number.
     unit = store(unit, "unit-vectors")
     itself = unit.selectExpr("id AS query", "id AS item")
-    nearest = VectorIndex(unit, dim, sizes).search(unit, k, itself, reach)
+    nearest = VectorIndex(unit, dim, sizes).search(unit, k, itself, recall)
     return nearest.selectExpr("query AS id", "rank", "item AS neighbor_id", "score AS cosine")
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return rank_best(found, ["query"], "score", "item", k)
+
+
 def _cluster(items: DataFrame, dim: int, n_items: int, n_cells: int, seed: int) -> tuple[DataFrame, list[int], _Cells]:
     """Give every item a ``cell``. A sample places the centres; all items are assigned and shape the cones."""
-    sample = items.sample(fraction=min(1.0, 200 * n_cells / n_items), seed=seed)
-    model = KMeans(k=n_cells, maxIter=8, seed=seed, predictionCol="cell").fit(sample)
-    assigned = store(model.transform(items), "cells")
+    points = items.withColumn("point", array_to_vector(F.col("vector")))
+    sample = points.sample(fraction=min(1.0, 200 * n_cells / n_items), seed=seed)
+    model = KMeans(k=n_cells, maxIter=8, seed=seed, featuresCol="point", predictionCol="cell").fit(sample)
+    assigned = store(model.transform(points).drop("point"), "cells")
     centers = np.array(model.clusterCenters())
     axes = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
     axis_table = items.sparkSession.createDataFrame(pa.table({"cell": range(len(axes)), "axis": axes.tolist()}))
     shapes = (
         assigned.join(F.broadcast(axis_table), "cell")
-        .withColumns({"length": F.sqrt(dot("features", "features", dim)), "along": dot("features", "axis", dim)})
+        .withColumns({"length": F.sqrt(dot("vector", "vector", dim)), "along": dot("vector", "axis", dim)})
         .groupBy("cell")
         .agg(F.count("*"), F.expr("nvl(min(try_divide(along, length)), 1)"), F.max("length"))
     )
@@ -206,21 +229,33 @@ def _cluster(items: DataFrame, dim: int, n_items: int, n_cells: int, seed: int)
     return assigned, sizes.astype(int).tolist(), _Cells(centers, np.arccos(np.clip(cosines, -1, 1)), lengths)
 
 
-def _best_in_tile(queries: pa.Table, items: pa.Table, dim: int, k: int) -> pa.Table:
-    schema = pa.schema({"query": pa.string(), "item": pa.string(), "score": pa.float64()})
-    if not len(queries) or not len(items):
-        return schema.empty_table()
-    items = items.sort_by("id")
-    item_vectors, kth = to_matrix(items["features"], dim), max(0, len(items) - k)
-    found = []
-    for batch in queries.to_batches(max(1, _SCORES_PER_STEP // len(items))):
+def _best_in_tile(asking: pa.Table, items: pa.Table, dim: int, k: int) -> pa.Table:
+    """Score one tile. ``asking`` has a row for each query and one for each item that a query has ``skipped``."""
+    found = [pa.schema({"query": pa.string(), "item": pa.string(), "score": pa.float64()}).empty_table()]
+    if not len(asking) or not len(items):
+        return found[0]
+    items = items.sort_by("item")
+    queries, skips = asking.filter(pc.field("skipped").is_null()), asking.filter(pc.field("skipped").is_valid())
+    skipping = positions(skips["query"], queries["query"]).astype(np.int64)
+    skipped = np.sort(skipping * len(items) + positions(skips["skipped"], items["item"]))
+    item_vectors, step = to_matrix(items["vector"], dim), max(1, _SCORES_PER_STEP // len(items))
+    for start in range(0, len(queries), step):
+        batch = queries.slice(start, step)
         scores = to_matrix(batch["features"], dim) @ item_vectors.T
-        skipping = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["skipped"]).fill_null(0))
-        scores[skipping, positions(pc.list_flatten(batch["skipped"]), items["id"])] = -np.inf
-        floors = np.maximum(np.partition(scores, kth, axis=1)[:, kth] - _TIE_MARGIN, batch["floor"])
-        rows, columns = (scores >= np.maximum(floors, np.finfo(float).min)[:, None]).nonzero()
-        best_first = np.lexsort((-np.rint(scores[rows, columns] * SCORE_SCALE), rows))
-        kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        rows, columns = rows[kept], columns[kept]
-        found.append(pa.table([batch["query"].take(rows), items["id"].take(columns), scores[rows, columns]], schema=schema))
-    return pa.concat_tables(found)
+        since, until = np.searchsorted(skipped, [start * len(items), (start + step) * len(items)])
+        scores.flat[skipped[since:until] - start * len(items)] = -np.inf
+        rows, columns = _top_positions(scores, k, np.asarray(batch["floor"]))
+        best = [batch["query"].take(rows), items["item"].take(columns), scores[rows, columns]]
+        found.append(pa.table(best, schema=found[0].schema))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _top_positions(scores: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``k`` best finite scores that reach its floor. Ties go to the first column."""
+    # The k-th highest of some groups' maxima is no higher than the k-th best score, and far cheaper to find.
+    maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k))), axis=1)
+    floors = np.maximum(floors, np.sort(maxima, axis=1)[:, -k:][:, 0] - _TIE_MARGIN).clip(np.finfo(float).min)
+    rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
+    best_first = np.lexsort((-np.rint(scores[rows, columns] * SCORE_SCALE), rows))
+    kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[kept], columns[kept]

@@ -54,11 +54,16 @@ class Weighting:
         return F.expr(f"if({defined} AND {not_zero}, {cosine}, 0D)")
 
 
-_DEVIATION = "stars * n - total"
+def _scaled_deviation(count: str) -> str:
+    """``count`` times the distance from ``total / count``; exactly 0 where only the rounding of ``total`` is left."""
+    return f"if(abs(stars * {count} - total) > {TOLERANCE} * abs(total), stars * {count} - total, 0D)"
+
+
+_DEVIATION = _scaled_deviation("n")
 
 # The standard user weight is directed: the asking user's stars are not centred, and the neighbour's centre divides
 # the stars of all their ratings by the number of distinct businesses.
-USER_COSINE = Weighting(Side.USER, own="stars", other="stars * n_distinct - total", center="total / n_distinct")
+USER_COSINE = Weighting(Side.USER, own="stars", other=_scaled_deviation("n_distinct"), center="total / n_distinct")
 USER_CENTERED = Weighting(Side.USER, own=_DEVIATION, other=_DEVIATION)
 USER_PEARSON = Weighting(Side.USER, own="stars", other="stars", overlap_means=True)
 

@@ -81,7 +81,7 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
     for path in others:
         other = qualified(spark, path).rstrip("/") + "/"
         if folder.startswith(other) or other.startswith(folder):
-            raise ValueError(f"output {output} overlaps {path}")
+            raise FileExistsError(f"output {output} overlaps {path}")
 
 
 def require_replaceable(spark: SparkSession, output: str) -> None:

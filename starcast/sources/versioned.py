@@ -93,10 +93,9 @@ class VersionedTable:
         return newest.select("row.*")
 
     def _scan(self, commit: Commit, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return reduce(DataFrame.union, [reader.parquet(f"{self.path}/{folder}") for folder in folders]).select(
-            [field["name"] for field in commit.schema["fields"]]
-        )
+        schema = StructType.fromJson(commit.schema)
+        parts = [self.spark.read.schema(schema).parquet(f"{self.path}/{folder}") for folder in folders]
+        return reduce(DataFrame.unionByName, parts).select(schema.names)
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
