@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from starcast.operators.requests import distinct_pairs
 from starcast.operators.vector_search import EXACT, SearchSizes, VectorIndex
 from starcast.schema import PAIR, Side
 from starcast.sources.versioned import Commit, VersionedTable
+from starcast.workspace import store
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class FactorModel:
 
     def narrowed_to(self, pairs: DataFrame) -> FactorModel:
         """Only the vectors that ``pairs`` need. For a few pairs this spares a shuffle of the whole model."""
-        return replace(self, vectors=self.vectors.join(both_sides(pairs).distinct(), ["side", "id"], "left_semi"))
+        needed = self.vectors.join(both_sides(pairs).distinct(), ["side", "id"], "left_semi")
+        return FactorModel(store(needed, "needed-vectors"), self.dim)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the unclamped ``prediction`` to each row. Rows that lack a vector are ``cold`` and get the default."""

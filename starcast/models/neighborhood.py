@@ -9,19 +9,20 @@ Only positive weights count, and a pair that is in the training data is one of i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.stars import ZERO_ESTIMATE, clamp, clamp_or_mean, cold_start, round_stars
+from starcast.functions.stars import ZERO_ESTIMATE, clamp, clamp_and_round, clamp_or_mean, cold_start, round_stars
 from starcast.operators.blocks import JoinSizes
 from starcast.operators.matrix import RatingMatrix, oriented
-from starcast.operators.overlap import Overlaps
+from starcast.operators.overlap import NO_CAP, Overlaps
 from starcast.operators.ranking import rank_best
 from starcast.operators.similarity import MIN_COMMON_TO_RANK, NEIGHBOR_COUNT
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE, Weighting, any_overlap
 from starcast.schema import PAIR, Side
-from starcast.workspace import store
+from starcast.workspace import concurrently, store
 
 WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 
@@ -34,30 +35,42 @@ class NeighborhoodModel:
         self._side = weighting.side
         self._overlaps = Overlaps(matrix, weighting, sizes)
 
-    def predict(self, located: DataFrame, k: int | None = None) -> DataFrame:
-        """Predict each request from all its neighbours, or from the ``k`` strongest.
+    def predict(self, located: DataFrame, caps: Sequence[int] = (NO_CAP,)) -> DataFrame:
+        """Predict each request from all its neighbours, or once for each cap ``k`` from the ``k`` strongest.
 
-        Adds the evidence (``n_neighbors``, ``weight_sum``), the unclamped ``raw`` estimate, the ``estimate`` after
-        clamping or falling back to a mean, and the ``prediction``, which the user-based method rounds.
+        Adds the evidence (``n_neighbors``, ``weight_sum``, whether it was ``capped``), the unclamped ``raw``
+        estimate, the ``estimate`` after clamping or falling back to a mean, and the ``prediction``, to which the
+        user-based method gives two decimals.
         """
-        if k is None:
-            evidence = self._overlaps.evidence(self._warm(located))
+        evidence = self._overlaps.evidence(self._warm(located), caps)
+        requests = located.selectExpr("*", *oriented(self._side)).withColumn("k", F.explode(F.lit(list(caps))))
+        estimated = (
+            requests.where(WARM)
+            .join(evidence, ["id", "key", "k"], "left")
+            .unionByName(requests.where(f"NOT ({WARM})"), allowMissingColumns=True)
+            .selectExpr(
+                *located.columns,
+                "k",
+                "nvl(capped, false) AS capped",
+                "nvl(n_neighbors, 0) AS n_neighbors",
+                "if(n_neighbors > 0, weight_sum, 0) AS weight_sum",
+                f"{self._side}_mean + if(n_neighbors > 0 AND weight_sum > 0, deviation_sum / weight_sum, 0) AS raw",
+            )
+            .withColumn("raw", F.expr(f"if(abs(raw) <= {ZERO_ESTIMATE}, 0, raw)"))
+        )
+        warm, raw, fallback = F.expr(WARM), F.col("raw"), cold_start("user_mean", "business_mean")
+        if self._side is Side.USER:
+            estimate = F.when(warm, clamp(raw)).otherwise(fallback)
+            prediction = F.when(warm, clamp_and_round(raw)).otherwise(round_stars(fallback))
         else:
-            evidence = _sum_evidence(self._ranked(located, k), ["id", "key"])
-        return self._conclude(located, evidence)
-
-    def predict_by_cap(self, located: DataFrame, caps: Sequence[int]) -> DataFrame:
-        """``predict`` for each cap ``k`` (0 for none), from one pass. ``capped`` tells if neighbours were left out."""
-        each_cap = F.explode(F.lit(list(caps))).alias("k")
-        ranked = self._ranked(located).select("*", each_cap)
-        counted = ranked.withColumn("weight", F.expr("if(k = 0 OR rank <= k, weight, 0)"))
-        predictions = self._conclude(located.select("*", each_cap), _sum_evidence(counted, ["id", "key", "k"]), "k")
-        return predictions.withColumn("capped", F.expr("k > 0 AND n_neighbors > k"))
+            estimate = prediction = F.when(warm, clamp_or_mean(raw, F.col("business_mean"))).otherwise(fallback)
+        return estimated.withColumns({"estimate": estimate, "prediction": prediction})
 
     def top_neighbors(self, located: DataFrame, k: int = NEIGHBOR_COUNT) -> DataFrame:
         """The ``k`` neighbours that weigh most in each request's prediction, with their ``stars``."""
-        ranked = self.matrix.decode(self._ranked(located, k), self._side, neighbor="neighbor_id")
-        explained = located.selectExpr(*PAIR, *oriented(self._side)).join(ranked, ["id", "key"])
+        strongest = self._overlaps.strongest_neighbors(self._warm(located), k)
+        named = self.matrix.decode(strongest, self._side, neighbor="neighbor_id")
+        explained = located.selectExpr(*PAIR, *oriented(self._side)).join(named, ["id", "key"])
         return explained.select(*PAIR, "neighbor_id", "rank", "weight", "stars")
 
     def weights(self, located: DataFrame) -> DataFrame:
@@ -70,29 +83,6 @@ class NeighborhoodModel:
     def _warm(self, located: DataFrame) -> DataFrame:
         return located.where(WARM).selectExpr(*oriented(self._side))
 
-    def _ranked(self, located: DataFrame, k: int | None = None) -> DataFrame:
-        positive = self._overlaps.neighbors(self._warm(located)).where("weight > 0")
-        return rank_best(positive, ["id", "key"], "weight", "neighbor", k)
-
-    def _conclude(self, located: DataFrame, evidence: DataFrame, *keys: str) -> DataFrame:
-        requests = located.selectExpr("*", *oriented(self._side))
-        warm = requests.where(WARM).join(evidence, ["id", "key", *keys], "left")
-        estimated = (
-            warm.unionByName(requests.where(f"NOT ({WARM})"), allowMissingColumns=True)
-            .fillna({"n_neighbors": 0})
-            .selectExpr(
-                *located.columns,
-                "n_neighbors",
-                "if(n_neighbors > 0, weight_sum, 0) AS weight_sum",
-                f"{self._side}_mean + if(n_neighbors > 0 AND weight_sum > 0, deviation_sum / weight_sum, 0) AS raw",
-            )
-            .withColumn("raw", F.expr(f"if(abs(raw) <= {ZERO_ESTIMATE}, 0, raw)"))
-        )
-        user_based = self._side is Side.USER
-        final = clamp(F.col("raw")) if user_based else clamp_or_mean(F.col("raw"), F.col("business_mean"))
-        estimate = F.when(F.expr(WARM), final).otherwise(cold_start("user_mean", "business_mean"))
-        return estimated.withColumns({"estimate": estimate, "prediction": round_stars(estimate) if user_based else estimate})
-
 
 def predict_user_based(ratings: DataFrame, requests: DataFrame, weighting: Weighting = USER_COSINE) -> DataFrame:
     """For each distinct requested pair, the user-based ``estimate`` and, with two decimals, the ``prediction``."""
@@ -101,18 +91,17 @@ def predict_user_based(ratings: DataFrame, requests: DataFrame, weighting: Weigh
 
 
 def predict_item_based(
-    ratings: DataFrame, requests: DataFrame, weighting: Weighting = ITEM_COSINE, k: int | None = None
+    ratings: DataFrame, requests: DataFrame, weighting: Weighting = ITEM_COSINE, k: int = NO_CAP
 ) -> DataFrame:
     """The item-based ``prediction`` for each distinct requested pair, from all neighbours or the ``k`` strongest."""
     matrix = RatingMatrix.from_ratings(ratings)
-    return NeighborhoodModel(matrix, weighting).predict(matrix.locate(requests), k).select(*PAIR, "prediction")
+    return NeighborhoodModel(matrix, weighting).predict(matrix.locate(requests), [k]).select(*PAIR, "prediction")
 
 
 def predict_both(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """The unrounded ``user_based`` and ``item_based`` estimates side by side, with both means, from one matrix."""
     matrix = RatingMatrix.from_ratings(ratings)
-    located = matrix.locate(requests)
-    by_user, by_item = (NeighborhoodModel(matrix, weighting).predict(located) for weighting in (USER_COSINE, ITEM_COSINE))
+    by_user, by_item = _predict_each(matrix, requests, [USER_COSINE, ITEM_COSINE], JoinSizes())
     return by_user.selectExpr(*PAIR, "user_mean", "business_mean", "estimate AS user_based").join(
         by_item.selectExpr(*PAIR, "estimate AS item_based"), PAIR
     )
@@ -120,16 +109,10 @@ def predict_both(ratings: DataFrame, requests: DataFrame) -> DataFrame:
 
 def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:
     """For each requested pair and method: how many neighbours are possible, and how many have any overlap."""
-    located = matrix.locate(requests)
-    by_user, by_item = (
-        NeighborhoodModel(matrix, any_overlap(side), sizes)
-        .predict(located)
-        .selectExpr(
-            *PAIR, f"nvl({side.other}_n_distinct, 0) AS n_{label}_candidates", f"n_neighbors AS n_{label}_overlapping"
-        )
-        for side, label in ((Side.USER, "user"), (Side.BUSINESS, "item"))
-    )
-    return by_user.join(by_item, PAIR)
+    by_user, by_item = _predict_each(matrix, requests, [any_overlap(side) for side in Side], sizes)
+    users = ["nvl(business_n_distinct, 0) AS n_user_candidates", "n_neighbors AS n_user_overlapping"]
+    items = ["nvl(user_n_distinct, 0) AS n_item_candidates", "n_neighbors AS n_item_overlapping"]
+    return by_user.selectExpr(*PAIR, *users).join(by_item.selectExpr(*PAIR, *items), PAIR)
 
 
 def recommend_item_based(
@@ -151,9 +134,12 @@ def recommend_item_based(
     return named.select(*PAIR, "rank", "score")
 
 
-def _sum_evidence(neighbors: DataFrame, keys: list[str]) -> DataFrame:
-    return neighbors.groupBy(keys).agg(
-        F.count("*").alias("n_neighbors"),
-        F.sum("weight").alias("weight_sum"),
-        F.expr("sum(weight * deviation) AS deviation_sum"),
-    )
+def _predict_each(
+    matrix: RatingMatrix, requests: DataFrame, weightings: Sequence[Weighting], sizes: JoinSizes
+) -> list[DataFrame]:
+    located = matrix.locate(requests)
+
+    def predict(weighting: Weighting) -> DataFrame:
+        return NeighborhoodModel(matrix, weighting, sizes).predict(located)
+
+    return concurrently(requests.sparkSession, *(partial(predict, weighting) for weighting in weightings))

@@ -17,7 +17,7 @@ and a rating probes the held lane only if it is not held itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from starcast.operators.blocks import Blocks, JoinSizes, Lanes
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ranking import rank_best
+from starcast.operators.ranking import number_rows, rank_best
 from starcast.operators.weighting import Weighting
 from starcast.workspace import lookup_table, store
 
+NO_CAP = 0
+
 # What is known of a rating: its value to its own id and to a neighbour, and what it brings to an estimate.
 _VALUES = ("x", "y", "stars", "deviation")
-_EVIDENCE = ("n_neighbors", "weight_sum", "deviation_sum")
 
 
 class Overlaps:
@@ -92,18 +93,29 @@ class Overlaps:
         """
         return self._listed_neighbors(self._plan(requests, list_own_hub=True)).drop("in_hub_sum")
 
-    def evidence(self, requests: DataFrame) -> DataFrame:
-        """Per request, over its neighbours of positive weight: ``n_neighbors``, ``weight_sum``, ``deviation_sum``."""
+    def strongest_neighbors(self, requests: DataFrame, k: int) -> DataFrame:
+        """Those ``k`` of each request's ``neighbors`` that have the highest positive weight, with their ``rank``."""
         layouts = self._plan(requests, list_own_hub=False)
-        listed = self._listed_neighbors(layouts).selectExpr(
-            "id",
-            "key",
-            "int(weight > 0) - int(in_hub_sum) AS n_neighbors",
-            "greatest(weight, 0) - int(in_hub_sum) AS weight_sum",
-            "(greatest(weight, 0) - int(in_hub_sum)) * deviation AS deviation_sum",
-        )
-        parts = [listed, *(self._hub_sums(blocks.probes) for blocks in layouts if self._sums_hubs)]
-        return _union(parts).groupBy("id", "key").agg(*(F.sum(name).alias(name) for name in _EVIDENCE))
+        listed = self._counting_neighbors(layouts, reused=self._sums_hubs)
+        return self._rank(listed, layouts, k)
+
+    def evidence(self, requests: DataFrame, caps: Sequence[int] = (NO_CAP,)) -> DataFrame:
+        """Per request and cap ``k``, sums over its ``k`` strongest neighbours of positive weight, or over all.
+
+        They are ``n_neighbors``, ``weight_sum`` and ``deviation_sum``; ``capped`` tells if any were left out.
+        """
+        layouts, limits = self._plan(requests, list_own_hub=False), [k for k in caps if k != NO_CAP]
+        listed = self._counting_neighbors(layouts, reused=bool(limits) and (NO_CAP in caps or self._sums_hubs))
+        shares = []
+        if limits:
+            ranked = self._rank(listed, layouts, max(limits) + 1).withColumn("k", F.explode(F.lit(limits)))
+            shares.append(_shares(ranked, "int(rank <= k)", "if(rank <= k, weight, 0)", k="k", capped="rank > k"))
+        if NO_CAP in caps:
+            shares.append(_shares(listed, "int(weight > 0) - int(in_hub_sum)", "greatest(weight, 0) - int(in_hub_sum)"))
+            if self._sums_hubs:
+                shares.append(_shares(self._hub_sums(layouts), "n_holders", "n_holders"))
+        sums = [F.sum(name).alias(name) for name in ("n_neighbors", "weight_sum", "deviation_sum")]
+        return _union(shares).groupBy("id", "key", "k").agg(*sums, F.bool_or("capped").alias("capped"))
 
     @property
     def _sums_hubs(self) -> bool:
@@ -150,6 +162,17 @@ class Overlaps:
         columns = ["id", "key", "neighbor", "n_common", "weight", "stars", "deviation", "in_hub_sum"]
         return _union(find(blocks).select(columns) for blocks in layouts for find in finders)
 
+    def _counting_neighbors(self, layouts: list[Blocks], reused: bool) -> DataFrame:
+        """The listed neighbours that an estimate adds, or takes back out of a hub's sum."""
+        listed = self._listed_neighbors(layouts).where("weight > 0 OR in_hub_sum")
+        return store(listed, "neighbors") if reused else listed
+
+    def _rank(self, listed: DataFrame, layouts: list[Blocks], k: int) -> DataFrame:
+        neighbors = listed.where("weight > 0").drop("in_hub_sum")
+        if self._sums_hubs:
+            neighbors = neighbors.unionByName(self._first_unlisted(listed, layouts, k))
+        return rank_best(neighbors, ["id", "key"], "weight", "neighbor", k)
+
     def _lane_neighbors(self, blocks: Blocks) -> DataFrame:
         """Go through the members of the requested lanes and look up the overlap with each."""
         candidates, meetings = blocks.meet("kind = 'request'"), blocks.meet("kind = 'rating'")
@@ -173,18 +196,36 @@ class Overlaps:
             f"{self._sums_hubs} AND hub <=> their_hub AND sign(hub_x) * sign(their_hub_y) > 0 AS in_hub_sum",
         )
 
-    def _hub_sums(self, probes: DataFrame) -> DataFrame:
-        """For an id that asks about its own hub: the evidence of all holders, as if they shared nothing else."""
-        by_sign = (
-            self._hubs.where("hub_y != 0")
-            .groupBy("hub", F.sign("hub_y").alias("sign"))
-            .agg(F.count("*").alias("n_neighbors"), F.sum("hub_deviation").alias("deviation_sum"))
+    def _hub_sums(self, layouts: list[Blocks]) -> DataFrame:
+        """For an id that asks about its own hub: the ``n_holders`` of its sign and their mean ``deviation``."""
+        by_sign = self._holders.groupBy("hub", "sign").agg(
+            F.count("*").alias("n_holders"), F.avg("deviation").alias("deviation")
         )
-        return (
-            probes.where("kind = 'hub' AND key = hub")
-            .withColumn("sign", F.sign("hub_x"))
-            .join(lookup_table(by_sign, "hub-sums", 2 * self._max_hubs), ["hub", "sign"])
-            .selectExpr("id", "key", "n_neighbors", "double(n_neighbors) AS weight_sum", "deviation_sum")
+        return _own_hub_requests(layouts).join(lookup_table(by_sign, "hub-sums", 2 * self._max_hubs), ["hub", "sign"])
+
+    def _first_unlisted(self, listed: DataFrame, layouts: list[Blocks], k: int) -> DataFrame:
+        """For an id that asks about its own hub: at least the ``k`` lowest neighbours that share nothing else.
+
+        They all have weight 1, so no later one can be among the strongest. If the id has ``m`` listed neighbours
+        among the holders of its sign, they are found among the first ``m + k`` holders.
+        """
+        listed, step = listed.where("in_hub_sum"), self._lanes.sizes.tile
+        places = (
+            _own_hub_requests(layouts)
+            .join(listed.groupBy("id", "key").count(), ["id", "key"], "left")
+            .withColumn("last", F.expr(f"nvl(count, 0) + {k}"))
+            .withColumn("first", F.expr(f"explode(sequence(1, last, {step}))"))
+            .withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {step - 1})))"))
+        )
+        holders = store(number_rows(self._holders, ["hub", "sign"], ["neighbor"], "place"), "hub-order")
+        unlisted = places.join(holders, ["hub", "sign", "place"]).join(listed, ["id", "key", "neighbor"], "left_anti")
+        return unlisted.selectExpr("id", "key", "neighbor", "1L AS n_common", "1D AS weight", "stars", "deviation")
+
+    @property
+    def _holders(self) -> DataFrame:
+        """The ids that a hub alone makes a neighbour of every holder whose own value there has their ``sign``."""
+        return self._hubs.where("hub_y != 0").selectExpr(
+            "hub", "int(sign(hub_y)) AS sign", "id AS neighbor", "hub_stars AS stars", "hub_deviation AS deviation"
         )
 
     def _sums(self, blocks: Blocks, meetings: DataFrame) -> DataFrame:
@@ -209,6 +250,24 @@ def _busiest_keys(links: DataFrame) -> DataFrame:
     return busiest.selectExpr("id", "link.key AS hub", *(f"link.{name} AS hub_{name}" for name in _VALUES))
 
 
+def _own_hub_requests(layouts: list[Blocks]) -> DataFrame:
+    own = (blocks.probes.where("kind = 'hub' AND key = hub") for blocks in layouts)
+    return _union(probes.selectExpr("id", "key", "hub", "int(sign(hub_x)) AS sign") for probes in own)
+
+
+def _shares(rows: DataFrame, count: str, weight: str, k: int | str = NO_CAP, capped: str = "false") -> DataFrame:
+    """What each row, standing for ``count`` neighbours of total ``weight``, adds to its request's evidence."""
+    return rows.selectExpr(
+        "id",
+        "key",
+        f"{k} AS k",
+        f"{count} AS n_neighbors",
+        f"{weight} AS weight_sum",
+        f"({weight}) * deviation AS deviation_sum",
+        f"{capped} AS capped",
+    )
+
+
 def _rating_probes(links: DataFrame) -> DataFrame:
     return _probes(links, "'rating', 2 * key, n_open", "'rating', 2 * key + 1, if(held, 0, n_held)")
 

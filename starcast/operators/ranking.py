@@ -30,11 +30,10 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     return ordered.join(offsets, [*group, "run"]).select(*rows.columns, F.expr("row_id + offset").alias(name))
 
 
-def rank_best(rows: DataFrame, group: Sequence[str], score: str, tie_break: str, k: int | None = None) -> DataFrame:
-    """Add ``rank`` within each group, highest ``score`` first, and keep the first ``k`` if it is given.
+def rank_best(rows: DataFrame, group: Sequence[str], score: str, tie_break: str, k: int) -> DataFrame:
+    """Add ``rank`` within each group, highest ``score`` first, and keep the first ``k``.
 
     Spark applies the limit on each side of the shuffle, so a large group sends at most ``k`` rows per task.
     """
     best_first = Window.partitionBy(*group).orderBy(F.rint(F.col(score) * SCORE_SCALE).desc(), tie_break)
-    ranked = rows.withColumn("rank", F.row_number().over(best_first))
-    return ranked if k is None else ranked.where(f"rank <= {k}")
+    return rows.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {k}")

@@ -17,8 +17,8 @@ from starcast.operators.statistics import by_source
 from starcast.schema import PAIR
 from starcast.sources import files
 from starcast.sources.prediction_csv import write_predictions
-from starcast.sources.rating_csv import read_pairs, read_ratings, write_quarantine
-from starcast.workspace import store
+from starcast.sources.rating_csv import ParsedLines, read_pairs, read_ratings, write_quarantine
+from starcast.workspace import concurrently, store
 
 
 def predict_files(
@@ -35,7 +35,7 @@ def predict_files(
     """Train the method numbered ``case``, write one prediction per distinct requested pair, and return them."""
     method = Method(case)
     quarantine_path = _checked_paths(spark, [train_path, request_path], output_path, quarantine_path)
-    training, requests = read_ratings(spark, train_path, strict), read_pairs(spark, request_path, strict)
+    training, requests = _read_inputs(spark, train_path, request_path, strict)
     write_quarantine(by_source({"training": training.rejected, "requests": requests.rejected}), quarantine_path)
     predictions = store(predict(training.rows, requests.rows, method), "predictions")
     write_predictions(predictions, output_path, legacy_format)
@@ -67,9 +67,10 @@ def validate_files(spark: SparkSession, train_path: str, validation_path: str) -
     The methods see only the validation pairs, never their stars. ALS is measured against stars of one decimal.
     """
     files.require_inputs(spark, train_path, validation_path)
-    training, validation = read_ratings(spark, train_path).rows, read_pairs(spark, validation_path).rows
-    requests = validation.select(PAIR)
-    predictions = predict_both(training, requests).join(predict_als(training, requests), PAIR)
+    training, validation = (lines.rows for lines in _read_inputs(spark, train_path, validation_path, strict=False))
+    pairs = validation.select(PAIR)
+    by_neighbors, by_als = concurrently(spark, lambda: predict_both(training, pairs), lambda: predict_als(training, pairs))
+    predictions = by_neighbors.join(by_als, PAIR)
     scored = join_truth(predictions, validation).withColumns(
         {"user_based": round_stars(F.col("user_based")), "short_stars": F.bround("stars", 1)}
     )
@@ -81,6 +82,12 @@ def validate_files(spark: SparkSession, train_path: str, validation_path: str) -
     )
 
 
+def _read_inputs(spark: SparkSession, train_path: str, request_path: str, strict: bool) -> list[ParsedLines]:
+    return concurrently(
+        spark, lambda: read_ratings(spark, train_path, strict), lambda: read_pairs(spark, request_path, strict)
+    )
+
+
 def _checked_paths(spark: SparkSession, inputs: list[str], output_path: str, quarantine_path: str | None) -> str:
     """Check that the inputs exist and both outputs are safe to replace, and return the quarantine path."""
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}.rejected"

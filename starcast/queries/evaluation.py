@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.stars import DEFAULT_STARS
 from starcast.models.neighborhood import NeighborhoodModel, predict_both
 from starcast.operators.evaluation import compare_methods, error_metrics, fit_blend, join_truth, prediction_error
+from starcast.operators.overlap import NO_CAP
 from starcast.operators.ratings import usable
 from starcast.operators.requests import pair_status
 from starcast.operators.statistics import by_source
@@ -14,7 +15,7 @@ from starcast.queries import sql
 from starcast.queries.inputs import rating_matrix, ratings_and_holdout, saved_model
 from starcast.sources.dataset import read_table
 
-NEIGHBOR_CAPS = (5, 15, 50, 0)
+NEIGHBOR_CAPS = (5, 15, 50, NO_CAP)
 
 COMPARED_METHODS = {
     "user_based": "user_based",
@@ -83,7 +84,7 @@ METHOD_COMPARISON_SQL = f"WITH scored AS MATERIALIZED {_BOTH_METHODS_SQL} " + "
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based method's held-out error with 5, 15 and 50 neighbours per pair, and with all (``k`` = 0)."""
     matrix, truth = rating_matrix(spark, data_dir), usable(read_table(spark, data_dir, "holdout"))
-    predictions = NeighborhoodModel(matrix, ITEM_COSINE).predict_by_cap(matrix.locate(truth), NEIGHBOR_CAPS)
+    predictions = NeighborhoodModel(matrix, ITEM_COSINE).predict(matrix.locate(truth), NEIGHBOR_CAPS)
     rows = [
         F.struct(
             F.lit(k).alias("k"),

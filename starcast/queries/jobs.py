@@ -1,6 +1,6 @@
 """The file-to-file jobs, run on the folder's CSV files."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from starcast.queries import sql
 from starcast.queries.inputs import csv_files, saved_model
 from starcast.schema import PAIR
 from starcast.sources.prediction_csv import read_predictions
-from starcast.workspace import new_folder
+from starcast.workspace import concurrently, new_folder
 
 
 def als_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +41,13 @@ ITEM_BASED_PREDICTION_JOB_SQL = f"""
 def predict_by_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the prediction job for cases 1, 2 and 3, and return what the three output folders hold, side by side."""
     train_path, request_path = _input_paths(spark, data_dir)
-    outputs = []
-    for method in Method:
+
+    def run_case(method: Method) -> DataFrame:
         output_path = new_folder(spark, f"case-{method.value}")
         predict_files(spark, train_path, request_path, method.value, output_path)
-        outputs.append(read_predictions(spark, output_path).withColumnRenamed("prediction", method.name.lower()))
+        return read_predictions(spark, output_path).withColumnRenamed("prediction", method.name.lower())
+
+    outputs = concurrently(spark, *(partial(run_case, method) for method in Method))
     return reduce(lambda left, right: left.join(right, PAIR), outputs)
 
 
@@ -70,5 +72,6 @@ def embedding_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_from_files(spark, csv_files(spark, data_dir, "export_lines"), new_folder(spark, "embeddings")).vectors
 
 
-def _input_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return csv_files(spark, data_dir, "train_lines"), csv_files(spark, data_dir, "validation_lines")
+def _input_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    archives = ("train_lines", "validation_lines")
+    return concurrently(spark, *(partial(csv_files, spark, data_dir, archive) for archive in archives))

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # One job has more stages than the default cache holds, and code that is compiled again must warm up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,10 +12,12 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,13 @@ def task_count(spark: SparkSession, work: float, per_task: int) -> int:
     return min(MAX_TASKS, max(1, busy, math.ceil(work / per_task)))
 
 
+def concurrently(spark: SparkSession, *steps: Callable, at_once: int = 3) -> list:
+    """The results of independent steps, run side by side so that one's short stages fill the gaps of another's."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables stored inside the block when it ends. Results must be written out before then."""
