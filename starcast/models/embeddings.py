@@ -1,44 +1,29 @@
 """Embeddings whose dot products estimate stars, trained on mean absolute error with Adam.
 
 MLlib's factorizations minimize squared error, so training is done here by parameter mixing (McDonald et al.,
-NAACL 2010). Ratings are dealt out to blocks of bounded size, by user where possible. In each pass a block gets a
-copy of the vectors it needs and runs mini-batch Adam on them; the copies of a vector are then averaged, weighted
-by the ratings each has seen. A popular business is simply a vector with many copies.
+NAACL 2010). In each epoch every block of ratings trains its own copy of the vectors it needs. The copies of a
+vector are then averaged, weighted by the ratings each has seen.
 
-The training *state* has one row per ``side`` and ``id``, with its ``features`` and its ``optimizer``: Adam's two
-moments and step count as packed 32-bit floats, taken from the copy that has seen most.
+The training *state* has one row per ``side`` and ``id``, with its ``features`` and its ``optimizer``.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.matrices import pack_floats, positions, to_lists, to_matrix, unpack_floats
-from starcast.functions.stars import DEFAULT_STARS, MAX_STARS, MIN_STARS
-from starcast.functions.vectors import dot, seeded_uniform, vector_mean, vector_sum
+from starcast.functions.vectors import dot, seeded_uniform, vector_mean
+from starcast.models.adam import TRAINED_SCHEMA, new_optimizer, train_block
 from starcast.models.factors import FactorModel, model_table
 from starcast.operators.evaluation import mae
-from starcast.operators.ratings import both_sides, join_sides, usable
-from starcast.schema import PAIR, Side
-from starcast.workspace import LoopState, new_folder, store, store_measured
-
-# Adam's published defaults (Kingma and Ba, ICLR 2015).
-BETA_1 = 0.9
-BETA_2 = 0.999
-EPSILON = 1e-8
-
-# New vectors are uniform between minus and plus this.
-INIT_BOUND = 0.05
-
-_COPY_SCHEMA = "side string, id string, features array<double>, optimizer binary, n double, block int"
+from starcast.operators.rating_blocks import BLOCK_SIZE, RatingBlocks
+from starcast.sources.versioned import Commit, VersionedTable
+from starcast.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -53,164 +38,102 @@ class EmbeddingSettings:
     learning_rate: float = 0.01
     batch_size: int = 256
     seed: int = 42
-    block_size: int = 250_000
-    min_blocks: int = 8
+    block_size: int = BLOCK_SIZE
 
-
-def init_embeddings(ids: DataFrame, dim: int = EmbeddingSettings.dim, seed: int = EmbeddingSettings.seed) -> DataFrame:
-    """Small pseudo-random ``features`` for each ``side`` and ``id``, which depend only on those and the seed."""
-    keyed = ids.selectExpr("side", "id", f"xxhash64(side, id, {seed}) AS key")
-    return keyed.select("side", "id", seeded_uniform("key", dim, INIT_BOUND).alias("features"))
-
-
-def starting_state(vectors: DataFrame, dim: int) -> DataFrame:
-    """Vectors with an optimizer that has not yet taken a step."""
-    untouched = F.lit(np.zeros(2 * dim + 1, "<f4").tobytes())
-    return vectors.select("side", "id", F.col("features").cast("array<double>"), untouched.alias("optimizer"))
-
-
-class RatingBlocks:
-    """Usable ratings dealt out to blocks. Equal ratings are kept once, with their number as ``copies``.
-
-    Attributes:
-        rows: ``block``, a ``place`` in it that does not depend on the input order, both ids, ``stars`` and ``copies``.
-        routes: ``side``, ``id`` and each ``block`` that needs its vector.
-        fingerprint: tells these ratings from others, whatever their order.
-        typical_stars: the mean of the stars, each limited to the rating scale.
-    """
-
-    def __init__(self, ratings: DataFrame, settings: EmbeddingSettings):
-        self._settings = settings
-        rows = usable(ratings).groupBy(*PAIR, "stars").agg(F.count("*").alias("copies"))
-        users, total = store_measured(
-            rows.groupBy("user_id").agg(
-                F.count("*").alias("n"),
-                F.expr("bit_xor(xxhash64(user_id, business_id, stars, copies)) AS fingerprint"),
-                F.expr(f"sum(least({MAX_STARS}, greatest({MIN_STARS}, stars))) AS total"),
-            ),
-            "user-sizes",
-            n="nvl(sum(n), 0)",
-            fingerprint="bit_xor(fingerprint)",
-            typical_stars=f"nvl(sum(total) / sum(n), {DEFAULT_STARS})",
-        )
-        self.fingerprint, self.typical_stars = total["fingerprint"], round(total["typical_stars"], 6)
-        self.n_blocks = max(settings.min_blocks, math.ceil(total["n"] / settings.block_size))
-        # A user with more ratings than a tenth of a block is cut into pieces that go to different blocks.
-        piece = f"pmod(xxhash64(business_id, stars), ceil(10 * n / {settings.block_size}))"
-        block = f"int(pmod(xxhash64(user_id, {piece}), {self.n_blocks})) AS block"
-        place = "xxhash64(user_id, business_id, stars) AS place"
-        self.rows = store(rows.join(users, "user_id").selectExpr(block, place, *rows.columns), "rating-blocks")
-        self.routes = store(both_sides(self.rows, "block").distinct(), "routes")
-
-    def ids(self) -> DataFrame:
-        return self.routes.select("side", "id").distinct()
-
-    def train(self, state: DataFrame, shuffle_seed: int, sweeps: int = 1) -> DataFrame:
-        """The state of the ratings' ids after each block has gone through its ratings ``sweeps`` times."""
-        settings = self._settings
-        ratings, copies = (
-            table.repartitionById(self.n_blocks, "block").groupBy("block")
-            for table in (self.rows, self.routes.join(state, ["side", "id"]))
-        )
-
-        def train_block(block_ratings: pa.Table, block_state: pa.Table) -> pa.Table:
-            order = np.random.default_rng([settings.seed, shuffle_seed]).permutation(len(block_ratings))
-            return _run_adam(block_ratings.sort_by("place").take(order), block_state, settings, sweeps)
-
-        trained = ratings.cogroup(copies).applyInArrow(train_block, _COPY_SCHEMA)
-        return trained.groupBy("side", "id").agg(
-            vector_mean("features", settings.dim, weight="n").alias("features"),
-            F.max_by("optimizer", F.struct("n", "block")).alias("optimizer"),
-        )
+    def __post_init__(self):
+        if min(self.dim, self.epochs, self.learning_rate, self.batch_size, self.block_size) <= 0:
+            raise ValueError(f"sizes and the learning rate must be positive: {self}")
 
 
 @dataclass(frozen=True)
-class Epoch:
-    """The weights at the end of an epoch, and which run, counted from 1, trained it."""
-
-    number: int
-    run_no: int
-    model: FactorModel
+class Training:
+    """The epochs trained so far, each a saved version of ``table``."""
+
+    blocks: RatingBlocks
+    settings: EmbeddingSettings
+    table: VersionedTable
+    epochs: list[Commit]
+
+    @property
+    def model(self) -> FactorModel:
+        """The weights after the last epoch."""
+        return FactorModel(self.table.read(self.epochs[-1]).drop("optimizer"), self.settings.dim)
+
+    def errors(self, ratings: DataFrame | None = None) -> DataFrame:
+        """The error at the end of each ``epoch`` on the training ratings, or on other ``ratings``, in one pass.
+
+        ``n`` counts the usable rows whose ids both have a vector and ``mae`` is their mean absolute error.
+        ``run_no`` tells which run, counted from 1, trained the epoch.
+        """
+        blocks = self.blocks if ratings is None else RatingBlocks(ratings, self.settings.block_size)
+        errors = (
+            blocks.with_vectors([self.table.read(commit) for commit in self.epochs])
+            .withColumn("prediction", dot("user_features", "business_features", self.settings.dim))
+            .groupBy(F.expr("version + 1 AS epoch"))
+            .agg(F.sum("copies").alias("n"), mae(copies="copies").alias("mae"))
+        )
+        runs = {name: pa.array([commit.notes[name] for commit in self.epochs], "int32") for name in ("epoch", "run_no")}
+        return self.table.spark.createDataFrame(pa.table(runs)).join(errors, "epoch", "left").fillna({"n": 0})
 
 
 def train_embeddings(
     ratings: DataFrame, folder: str, settings: EmbeddingSettings = EmbeddingSettings(), stop_after: int | None = None
-) -> list[Epoch]:
-    """Train, saving the state in ``folder`` after each epoch, and return all epochs so far.
+) -> Training:
+    """Train on the usable ratings, saving the state in ``folder`` after each epoch.
 
     If the folder holds epochs of the same ratings and settings, training resumes after the last one that was fully
     saved and arrives at the same model as an unbroken run. Otherwise it starts afresh.
     """
-    blocks, table = RatingBlocks(ratings, settings), model_table(ratings.sparkSession, folder)
+    blocks, table = RatingBlocks(ratings, settings.block_size), model_table(ratings.sparkSession, folder)
     identity = asdict(settings) | {"epochs": None, "ratings": blocks.fingerprint}
-    last, commits = table.latest(), []
+    last, epochs = table.latest(), []
     if last and last.notes.get("identity") == identity:
-        commits = [table.commit(last.version - back) for back in reversed(range(last.notes["epoch"]))]
-    run_no = commits[-1].notes["run_no"] + 1 if commits else 1
+        epochs = [table.commit(last.version - back) for back in reversed(range(last.notes["epoch"]))]
+    run_no = epochs[-1].notes["run_no"] + 1 if epochs else 1
     final_epoch = settings.epochs if stop_after is None else min(stop_after, settings.epochs)
 
-    for epoch in range(len(commits) + 1, final_epoch + 1):
-        state = table.read(commits[-1]) if commits else _first_state(blocks, settings)
-        notes = {"dim": settings.dim, "identity": identity, "epoch": epoch, "run_no": run_no}
-        commits.append(table.replace(blocks.train(state, shuffle_seed=epoch), **notes))
-    return [
-        Epoch(number, commit.notes["run_no"], FactorModel(table.read(commit).select("side", "id", "features"), settings.dim))
-        for number, commit in enumerate(commits[:final_epoch], start=1)
-    ]
+    for epoch in range(len(epochs) + 1, final_epoch + 1):
+        state = table.read(epochs[-1]) if epochs else _first_state(blocks, settings)
+        trained = train_pass(blocks, state, settings, shuffle_seed=epoch)
+        epochs.append(table.replace(trained, dim=settings.dim, identity=identity, epoch=epoch, run_no=run_no))
+    return Training(blocks, settings, table, epochs[:final_epoch])
 
 
 def fit_embeddings(ratings: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> FactorModel:
-    """Train in the shared folder and return the final model."""
-    return train_embeddings(ratings, new_folder(ratings.sparkSession, "epochs"), settings)[-1].model
+    """Train in a scratch folder and return the final model."""
+    return train_embeddings(ratings, scratch_folder(ratings.sparkSession, "epochs"), settings).model
 
 
-def epoch_errors(epochs: list[Epoch], ratings: DataFrame, holdout: DataFrame | None = None) -> DataFrame:
-    """Per ``epoch`` and ``run_no``, in one pass: ``n`` training rows and their ``mae``.
+def train_pass(
+    blocks: RatingBlocks, state: DataFrame, settings: EmbeddingSettings, shuffle_seed: int, sweeps: int = 1
+) -> DataFrame:
+    """The state of the ratings' ids after each block has gone through its ratings ``sweeps`` times."""
+    seed, options = [settings.seed, shuffle_seed], (settings.dim, settings.learning_rate, settings.batch_size, sweeps)
 
-    With ``holdout``, also ``n_holdout`` and ``holdout_mae`` of its usable rows whose ids both have a vector.
-    """
-    rows = usable(ratings).selectExpr(*PAIR, "stars", "true AS training")
-    measures = [F.count_if("training").alias("n"), mae(copies="if(training, 1, NULL)").alias("mae")]
-    if holdout is not None:
-        rows = rows.union(usable(holdout).selectExpr(*PAIR, "stars", "false"))
-        measures += [F.expr("count_if(NOT training) AS n_holdout"), mae(copies="if(training, NULL, 1)").alias("holdout_mae")]
-    stacked = [epoch.model.vectors.selectExpr("*", f"{epoch.number} AS epoch", f"{epoch.run_no} AS run_no") for epoch in epochs]
-    users, businesses = (
-        reduce(DataFrame.union, stacked)
-        .where(f"side = '{side}'")
-        .selectExpr(f"id AS {side}_id", f"features AS {side}_features", "epoch", "run_no")
-        for side in Side
+    def train(ratings: pa.Table, copies: pa.Table) -> pa.Table:
+        order = np.random.default_rng(seed).permutation(len(ratings))
+        return train_block(ratings.sort_by("place").take(order), copies, *options)
+
+    return (
+        blocks.apply(state, train, TRAINED_SCHEMA)
+        .groupBy("side", "id")
+        .agg(
+            vector_mean("features", settings.dim, weight="n").alias("features"),
+            F.max_by("optimizer", F.struct("n", "block")).alias("optimizer"),
+        )
     )
-    scored = rows.join(users, "user_id").join(businesses, ["business_id", "epoch", "run_no"])
-    scored = scored.withColumn("prediction", dot("user_features", "business_features", epochs[0].model.dim))
-    return scored.groupBy("epoch", "run_no").agg(*measures)
 
 
-def fine_tune(model: FactorModel, ratings: DataFrame, steps: int = 10, learning_rate: float = 0.001) -> FactorModel:
-    """Take full-batch Adam steps on the ratings whose ids both have a vector. Nothing here is random."""
-    dim = model.dim
-    rows, total = store_measured(
-        join_sides(usable(ratings).select(*PAIR, "stars"), model.vectors, how="left_semi"), "known-ratings", n="count(*)"
-    )
-    zeros = f"array_repeat(0D, {dim})"
-    state = model.vectors.selectExpr("side", "id", "features", f"{zeros} AS m", f"{zeros} AS v")
-    loop = LoopState("fine-tune")
-    for step in range(1, steps + 1 if total["n"] else 1):
-        pairs = join_sides(rows, state, "features", how="inner")
-        pulls = pairs.withColumn("pull", F.sign(dot("user_features", "business_features", dim) - F.col("stars"))).selectExpr(
-            "pull", "stack(2, 'user', user_id, business_features, 'business', business_id, user_features) AS (side, id, partner)"
-        )
-        gradients = pulls.groupBy("side", "id").agg(vector_sum("partner", dim, weight="pull").alias("sums"))
-        change = f"{learning_rate:e} * (m / {1 - BETA_1**step:.17e}) / (sqrt(v / {1 - BETA_2**step:.17e}) + {EPSILON})"
-        state = loop.advance(
-            state.join(gradients, ["side", "id"], "left")
-            .withColumn("g", F.expr(f"nvl(transform(sums, s -> s / {total['n']}), {zeros})"))
-            .withColumn("m", F.expr(f"zip_with(m, g, (m, g) -> {BETA_1}D * m + (1 - {BETA_1}D) * g)"))
-            .withColumn("v", F.expr(f"zip_with(v, g, (v, g) -> {BETA_2}D * v + (1 - {BETA_2}D) * g * g)"))
-            .withColumn("features", F.expr(f"zip_with(features, zip_with(m, v, (m, v) -> {change}), (x, d) -> x - d)"))
-            .select("side", "id", "features", "m", "v")
-        )
-    return FactorModel(state.select("side", "id", "features"), dim)
+def init_embeddings(ids: DataFrame, dim: int = EmbeddingSettings.dim, seed: int = EmbeddingSettings.seed) -> DataFrame:
+    """Small pseudo-random ``features`` for each ``side`` and ``id``, which depend only on those and the seed."""
+    keyed = ids.selectExpr("side", "id", f"xxhash64(side, id, {seed}) AS key")
+    return keyed.select("side", "id", seeded_uniform("key", dim, bound=0.05).alias("features"))
+
+
+def starting_state(vectors: DataFrame, dim: int) -> DataFrame:
+    """Vectors with an optimizer that has not yet taken a step."""
+    optimizer = F.lit(new_optimizer(dim)).alias("optimizer")
+    return vectors.select("side", "id", F.col("features").cast("array<double>"), optimizer)
 
 
 def _first_state(blocks: RatingBlocks, settings: EmbeddingSettings) -> DataFrame:
@@ -218,30 +141,3 @@ def _first_state(blocks: RatingBlocks, settings: EmbeddingSettings) -> DataFrame
     shift = math.sqrt(blocks.typical_stars / settings.dim)
     vectors = init_embeddings(blocks.ids(), settings.dim, settings.seed)
     return starting_state(vectors.withColumn("features", F.transform("features", lambda x: x + shift)), settings.dim)
-
-
-def _run_adam(ratings: pa.Table, state: pa.Table, settings: EmbeddingSettings, sweeps: int) -> pa.Table:
-    """Mini-batch Adam over one block. A batch moves only the vectors that it touches."""
-    users, businesses = (state.filter(pc.field("side") == side) for side in ("user", "business"))
-    state = pa.concat_tables([users, businesses])
-    ends = np.stack([positions(ratings["user_id"], users["id"]), positions(ratings["business_id"], businesses["id"]) + len(users)])
-    stars, copies = np.asarray(ratings["stars"]), np.asarray(ratings["copies"])
-    features, optimizer = to_matrix(state["features"], settings.dim), unpack_floats(state["optimizer"])
-    m, v, steps = np.hsplit(optimizer, [settings.dim, 2 * settings.dim])
-
-    for start in list(range(0, len(ratings), settings.batch_size)) * sweeps:
-        batch = slice(start, start + settings.batch_size)
-        p, q = features[ends[:, batch]]
-        pull = (copies[batch] * np.sign(np.einsum("ij,ij->i", p, q) - stars[batch]))[:, None] / settings.batch_size
-        order = np.argsort(ends[:, batch], axis=None, kind="stable")
-        touched, firsts = np.unique(ends[:, batch].ravel()[order], return_index=True)
-        gradient = np.add.reduceat(np.concatenate([pull * q, pull * p])[order], firsts)
-        steps[touched] += 1
-        m[touched] = new_m = BETA_1 * m[touched] + (1 - BETA_1) * gradient
-        v[touched] = new_v = BETA_2 * v[touched] + (1 - BETA_2) * gradient**2
-        t = steps[touched]
-        features[touched] -= settings.learning_rate * new_m / (1 - BETA_1**t) / (np.sqrt(new_v / (1 - BETA_2**t)) + EPSILON)
-
-    seen = np.bincount(ends.ravel(), weights=np.tile(copies, 2), minlength=len(state))
-    moved = {"features": to_lists(features), "optimizer": pack_floats(optimizer), "n": seen}
-    return pa.table({"side": state["side"], "id": state["id"], **moved, "block": state["block"]})

@@ -9,20 +9,20 @@ Only positive weights count, and a pair that is in the training data is one of i
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import ZERO_ESTIMATE, clamp, clamp_and_round, clamp_or_mean, cold_start, round_stars
-from starcast.operators.blocks import JoinSizes
+from starcast.operators.blocks import JoinSizes, Lanes
 from starcast.operators.matrix import RatingMatrix, oriented
 from starcast.operators.overlap import NO_CAP, Overlaps
 from starcast.operators.ranking import rank_best
 from starcast.operators.similarity import MIN_COMMON_TO_RANK, NEIGHBOR_COUNT
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE, Weighting, any_overlap
 from starcast.schema import PAIR, Side
-from starcast.workspace import concurrently, store
+from starcast.workspace import concurrently, store_measured
 
 WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 
@@ -120,18 +120,29 @@ def recommend_item_based(
 ) -> DataFrame:
     """Each user's ``n`` best unrated businesses among the ``k`` nearest neighbours of those they rated."""
     means = matrix.ids.where(f"side = '{Side.BUSINESS}'").selectExpr("code AS neighbor", "mean")
-    lists = Overlaps(matrix, ITEM_COSINE, sizes).strongest(k, MIN_COMMON_TO_RANK).join(means, "neighbor")
-    lists = store(lists.selectExpr("id AS business_code", "neighbor", "mean", "weight"), "neighbor-lists")
-    rated = matrix.cells.selectExpr("user_code", "business_code", "stars - business_total / business_n AS deviation")
-    scores = (
-        rated.join(lists, "business_code")
-        .groupBy("user_code", "neighbor")
-        .agg(F.expr("max(mean) + sum(weight * deviation) / sum(weight) AS score"))
-        .join(rated.selectExpr("user_code", "business_code AS neighbor"), ["user_code", "neighbor"], "left_anti")
+    nearest = Overlaps(matrix, ITEM_COSINE, sizes).strongest(k, MIN_COMMON_TO_RANK).join(means, "neighbor")
+    # Every business also lists itself, without a weight, which marks it as rated.
+    lists = nearest.selectExpr("id AS lane", "neighbor", "mean", "weight").union(
+        means.selectExpr("neighbor AS lane", "neighbor", "mean", "NULL")
     )
-    best = rank_best(scores, ["user_code"], "score", "neighbor", n)
-    named = matrix.decode(matrix.decode(best, Side.USER, user_code="user_id"), Side.BUSINESS, neighbor="business_id")
-    return named.select(*PAIR, "rank", "score")
+    lists, total = store_measured(lists.withColumn("lane_size", F.lit(k + 1)), "neighbor-lists", n="count(*)")
+    rated = matrix.rows(Side.BUSINESS).selectExpr(
+        "key AS id", "id AS lane", f"{k + 1} AS reach", "n_distinct AS crowd", "stars - total / n AS deviation"
+    )
+    scores = [
+        blocks.meet()
+        .groupBy(*blocks.owner, "neighbor")
+        .agg(
+            F.expr("max(mean) + sum(weight * deviation) / sum(weight) AS score"),
+            F.expr("bool_or(weight IS NULL) AS rated"),
+        )
+        .where("NOT rated")
+        .transform(rank_best, blocks.owner, "score", "neighbor", n)
+        .select("id", "neighbor", "rank", "score")
+        for blocks in Lanes(lists, total["n"], sizes).plan(rated)
+    ]
+    named = matrix.decode(reduce(DataFrame.union, scores), Side.USER, id="user_id")
+    return matrix.decode(named, Side.BUSINESS, neighbor="business_id").select(*PAIR, "rank", "score")
 
 
 def _predict_each(

@@ -53,11 +53,12 @@ class Lanes:
     def plan(self, probes: DataFrame, *per_id: str) -> list[Blocks]:
         """Count each id's meetings before making any, and lay out blocks for the light ids and for the heavy ones.
 
+        A probe's ``crowd`` is about how many others probe its lane; a large one is not kept together.
         ``per_id`` are SQL aggregates over an id's probes, which are added to each of them.
         """
         n_buckets = max(1, math.ceil(self.n_members / _MEMBERS_PER_BUCKET))
         is_light = f"meetings <= {self.sizes.heavy}"
-        home = f"xxhash64(lane, pmod(xxhash64(id), ceil(key_size / {self.sizes.tile})))"
+        home = f"xxhash64(lane, pmod(xxhash64(id), ceil(crowd / {self.sizes.tile})))"
         in_order = Window.partitionBy("bucket").orderBy("home", "id")
         loads = (
             probes.groupBy("id")
@@ -71,7 +72,8 @@ class Lanes:
             light=f"nvl(sum(if({is_light}, double(reach), 0)), 0)",
             heavy=f"nvl(sum(if({is_light}, 0, double(reach))), 0)",
         )
-        n_light, n_heavy = (task_count(probes.sparkSession, total[kind], self.sizes.block) for kind in ("light", "heavy"))
+        n_light = task_count(probes.sparkSession, total["light"], self.sizes.block)
+        n_heavy = task_count(probes.sparkSession, total["heavy"], self.sizes.block)
         share_before = f"bucket / {n_buckets} + (so_far - meetings / 2) / {max(total['light'], 1):e}"
         light = probes.where(is_light).withColumn("block", F.expr(f"int(({share_before}) * {n_light} % {n_light})"))
         layouts = [Blocks(self, light, n_light, whole=True)]

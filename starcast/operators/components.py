@@ -54,10 +54,9 @@ def _follow(table: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _merge_within_blocks(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
-    ranked = edges.selectExpr(
-        "*", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank", f"pmod(hash(a, b), {n_blocks}) AS block"
-    )
-    found = ranked.groupBy("block").applyInArrow(_block_roots, "node bigint, root bigint, root_rank bigint")
+    ranks = [f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("a", "b")]
+    blocks = edges.selectExpr("*", *ranks, f"pmod(hash(a, b), {n_blocks}) AS block").repartitionById(n_blocks, "block")
+    found = blocks.groupBy("block").applyInArrow(_block_roots, "node bigint, root bigint, root_rank bigint")
     return found.groupBy("node").agg(F.min_by("root", "root_rank").alias("root"))
 
 

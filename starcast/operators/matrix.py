@@ -49,7 +49,8 @@ class RatingMatrix:
 
     def rows(self, side: Side) -> DataFrame:
         """The cells as seen from one side: ``id`` with its statistics, ``stars``, and the ``key`` on the other side."""
-        return self.cells.selectExpr(*oriented(side), "stars", *(f"{side}_{c} AS {c}" for c in ("n", "n_distinct", "total")))
+        own = [f"{side}_{name} AS {name}" for name in ("n", "n_distinct", "total")]
+        return self.cells.selectExpr(*oriented(side), "stars", *own)
 
     def locate(self, requests: DataFrame) -> DataFrame:
         """Each requested pair once, with ``code``, ``mean`` and ``n_distinct`` of both ids; null for an unknown id."""

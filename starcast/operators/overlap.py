@@ -18,6 +18,7 @@ and a rating probes the held lane only if it is not held itself.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,9 @@ class Overlaps:
     ``hold_hubs`` must be off to list all pairs with a single key in common, since those are what hubs leave out.
     """
 
-    def __init__(self, matrix: RatingMatrix, weighting: Weighting, sizes: JoinSizes = JoinSizes(), hold_hubs: bool = True):
+    def __init__(
+        self, matrix: RatingMatrix, weighting: Weighting, sizes: JoinSizes = JoinSizes(), hold_hubs: bool = True
+    ):
         self._weighting = weighting
         self._max_hubs = matrix.n_cells // sizes.hub
         self._hubs: DataFrame | None = None
@@ -70,20 +73,29 @@ class Overlaps:
         )
         self._lanes = Lanes(members, matrix.n_cells, sizes)
 
-    def pairs(self, min_common: int = 1, of: DataFrame | None = None) -> DataFrame:
+    def pairs(self, min_common: int = 1, involving: DataFrame | None = None) -> DataFrame:
         """``n_common`` and ``weight`` of the pairs of different ids with at least ``min_common`` keys in common.
 
-        A symmetric weighting gives each pair once, lower id first. With ``of``, a table with an ``id`` column,
-        each of those ids is paired with all its neighbours instead.
+        A symmetric weighting gives each pair once, lower id first. It also allows ``involving``, a table of
+        distinct ``id``s, to ask for only the pairs with one of them, at the cost of their meetings alone.
         """
-        once = self._weighting.symmetric and of is None
-        return _union(pairs.drop("block") for _, pairs in self._pairs(min_common, once, of))
+        lanes, links = self._lanes, self._links
+        wanted = "id < neighbor" if self._weighting.symmetric else "id != neighbor"
+        if involving is not None:
+            if not self._weighting.symmetric:
+                raise ValueError("only a symmetric weighting has one weight per pair")
+            involved = involving.selectExpr("id AS neighbor", "true AS involved")
+            lanes = replace(lanes, members=lanes.members.join(involved, "neighbor", "left"))
+            links, wanted = links.join(involving, "id", "left_semi"), "id < neighbor OR involved IS NULL"
+        pairs = _union(pairs.drop("block") for _, pairs in self._pairs(lanes, links, wanted, min_common))
+        in_order = {"id": F.least("id", "neighbor"), "neighbor": F.greatest("id", "neighbor")}
+        return pairs if involving is None else pairs.withColumns(in_order)
 
     def strongest(self, k: int, min_common: int) -> DataFrame:
         """Each id's ``k`` neighbours of highest positive weight, with their ``rank``."""
         return _union(
             rank_best(pairs.where("weight > 0"), blocks.owner, "weight", "neighbor", k).drop("block")
-            for blocks, pairs in self._pairs(min_common, once=False)
+            for blocks, pairs in self._pairs(self._lanes, self._links, "id != neighbor", min_common)
         )
 
     def neighbors(self, requests: DataFrame) -> DataFrame:
@@ -132,13 +144,13 @@ class Overlaps:
             rows = rows.join(self._hubs, "id", "left").join(holders, "key", "left").fillna({"n_held": 0})
         return rows.selectExpr("*", "key <=> hub AS held", "key_size - n_held AS n_open")
 
-    def _pairs(self, min_common: int, once: bool, of: DataFrame | None = None) -> Iterator[tuple[Blocks, DataFrame]]:
+    def _pairs(
+        self, lanes: Lanes, links: DataFrame, wanted: str, min_common: int
+    ) -> Iterator[tuple[Blocks, DataFrame]]:
         if min_common < 2 and self._hubs is not None:
             raise ValueError("pairs with a single key in common can only be listed with hold_hubs=False")
-        links = self._links.where(f"n_distinct >= {min_common}")
-        for blocks in self._lanes.plan(_rating_probes(links if of is None else links.join(of, "id", "left_semi"))):
-            meetings = blocks.meet().where("id < neighbor" if once else "id != neighbor")
-            weights = self._weigh(self._sums(blocks, meetings)).where(f"n_common >= {min_common}")
+        for blocks in lanes.plan(_rating_probes(links.where(f"n_distinct >= {min_common}"))):
+            weights = self._weigh(self._sums(blocks, blocks.meet().where(wanted))).where(f"n_common >= {min_common}")
             yield blocks, weights.select(*blocks.owner, "neighbor", "n_common", "weight")
 
     def _plan(self, requests: DataFrame, list_own_hub: bool) -> list[Blocks]:
@@ -275,7 +287,7 @@ def _rating_probes(links: DataFrame) -> DataFrame:
 def _probes(rows: DataFrame, *targets: str) -> DataFrame:
     """One probe per row and target, which is SQL for ``kind``, ``lane`` and ``reach``. Empty lanes are left out."""
     stacked = f"stack({len(targets)}, {', '.join(targets)}) AS (kind, lane, reach)"
-    return rows.selectExpr("id", "key", "key_size", "x", "hub", "hub_x", stacked).where("reach > 0")
+    return rows.selectExpr("id", "key", "key_size AS crowd", "x", "hub", "hub_x", stacked).where("reach > 0")
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

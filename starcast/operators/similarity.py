@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from starcast.operators.blocks import JoinSizes
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.overlap import Overlaps
+from starcast.operators.ratings import one_side
 from starcast.operators.weighting import Weighting
+from starcast.workspace import store
 
 NEIGHBOR_COUNT = 15
 
@@ -28,13 +30,11 @@ def weights_involving(
     matrix: RatingMatrix, weighting: Weighting, ids: DataFrame, sizes: JoinSizes = JoinSizes()
 ) -> DataFrame:
     """The rows of ``pair_weights`` that involve one of ``ids``, at the cost of those ids' meetings alone."""
-    if not weighting.symmetric:
-        raise ValueError("only a symmetric weighting has one weight per pair")
-    side, name = weighting.side, weighting.side.id_column
-    chosen = matrix.ids.where(f"side = '{side}'").join(ids.selectExpr(f"{name} AS id").distinct(), "id", "left_semi")
-    pairs = Overlaps(matrix, weighting, sizes, hold_hubs=False).pairs(of=chosen.selectExpr("code AS id"))
-    ordered = pairs.selectExpr("least(id, neighbor) AS id", "greatest(id, neighbor) AS neighbor", "n_common", "weight")
-    return _named(matrix, weighting, ordered.dropDuplicates(["id", "neighbor"]), "n_common", "weight")
+    side = weighting.side
+    chosen = one_side(matrix.ids, side, "code").join(ids.select(side.id_column).distinct(), side.id_column)
+    codes = store(chosen.selectExpr(f"{side}_code AS id"), "involved")
+    pairs = Overlaps(matrix, weighting, sizes, hold_hubs=False).pairs(involving=codes)
+    return _named(matrix, weighting, pairs, "n_common", "weight")
 
 
 def most_similar(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ratings import both_sides, is_usable, usable
@@ -58,14 +58,8 @@ def approx_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     The tables are scanned once, and only fixed-size sketches are shuffled.
     """
     counted = {"n_users": ["user_id"], "n_businesses": ["business_id"], "n_pairs": PAIR}
-    sketch_columns = [
-        F.expr(
-            f"theta_sketch_agg(xxhash64({', '.join(ids)}), {SKETCH_BITS}) "
-            f"FILTER (WHERE {' AND '.join(f'{column} IS NOT NULL' for column in ids)}) AS {name}"
-        )
-        for name, ids in counted.items()
-    ]
-    sketches = by_source({name: rows.agg(F.count("*").alias("n_rows"), *sketch_columns) for name, rows in sources.items()})
+    aggregates = [F.count("*").alias("n_rows"), *(_sketch(ids).alias(name) for name, ids in counted.items())]
+    sketches = by_source({name: rows.agg(*aggregates) for name, rows in sources.items()})
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in counted]
     return (
         sketches.withColumn("source", F.explode(F.array("source", F.lit("all"))))
@@ -108,3 +102,9 @@ def _profile(rows: DataFrame) -> DataFrame:
         F.count_distinct("business_id").alias("n_businesses"),
         F.count_distinct(*PAIR).alias("n_pairs"),
     )
+
+
+def _sketch(columns: Sequence[str]) -> Column:
+    """Aggregate: a sketch of the distinct combinations of ``columns`` in which none is null."""
+    filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    return F.theta_sketch_agg(F.when(filled, F.xxhash64(*columns)), SKETCH_BITS)

@@ -69,7 +69,9 @@ def validate_files(spark: SparkSession, train_path: str, validation_path: str) -
     files.require_inputs(spark, train_path, validation_path)
     training, validation = (lines.rows for lines in _read_inputs(spark, train_path, validation_path, strict=False))
     pairs = validation.select(PAIR)
-    by_neighbors, by_als = concurrently(spark, lambda: predict_both(training, pairs), lambda: predict_als(training, pairs))
+    by_neighbors, by_als = concurrently(
+        spark, lambda: predict_both(training, pairs), lambda: predict_als(training, pairs)
+    )
     predictions = by_neighbors.join(by_als, PAIR)
     scored = join_truth(predictions, validation).withColumns(
         {"user_based": round_stars(F.col("user_based")), "short_stars": F.bround("stars", 1)}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.embeddings import EmbeddingSettings, epoch_errors, train_embeddings
+from starcast.models.embeddings import EmbeddingSettings, train_embeddings
 from starcast.models.factors import FactorModel, load_factors, save_factors
 from starcast.operators.encoding import decode_ids, encode_ids, first_seen_dictionary
 from starcast.operators.ratings import usable
@@ -32,10 +32,10 @@ def train_from_files(
     lines = read_named_ratings(spark, train_path, strict)
     write_quarantine(lines.rejected, f"{output_path}/rejected")
     ratings = lines.rows
-    epochs = train_embeddings(ratings, f"{output_path}/epochs", settings)
-    VersionedTable(spark, f"{output_path}/history").replace(epoch_errors(epochs, ratings))
+    training = train_embeddings(ratings, f"{output_path}/epochs", settings)
+    VersionedTable(spark, f"{output_path}/history").replace(training.errors())
     ids = first_seen_dictionary(ratings).drop("first_seq").join(id_frequencies(ratings), ["side", "id"])
-    save_factors(FactorModel(ids.join(epochs[-1].model.vectors, ["side", "id"]), settings.dim), f"{output_path}/model")
+    save_factors(FactorModel(ids.join(training.model.vectors, ["side", "id"]), settings.dim), f"{output_path}/model")
     return load_factors(spark, f"{output_path}/model")
 
 

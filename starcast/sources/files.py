@@ -57,15 +57,20 @@ def create_text(spark: SparkSession, path: str, text: str, draft_path: str) -> N
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
     file_system, location = _resolve(spark, path)
-    file_system.cancelDeleteOnExit(location)
-    file_system.delete(location, True)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
 
 
-def remove_folder_on_exit(spark: SparkSession, path: str) -> None:
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``create_temporary_folder`` early. Any other path is left alone."""
     file_system, location = _resolve(spark, path)
-    file_system.deleteOnExit(location)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
 
 
 def require_inputs(spark: SparkSession, *paths: str) -> None:

@@ -21,10 +21,10 @@ def load_rating_files(spark: SparkSession, inbox: str, folder: str, interval: st
         "table": lines.where("verdict = 'accepted'").select("file_name", *PAIR, "stars"),
         "quarantine": lines.where(is_rejected()).selectExpr("file_name", "line", "verdict AS reason"),
     }
-    queries = [
-        start(spark, rows.writeStream.format("parquet").option("path", f"{folder}/{name}"), f"{folder}/checkpoint/{name}", interval)
-        for name, rows in outputs.items()
-    ]
+    queries = []
+    for name, rows in outputs.items():
+        sink = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+        queries.append(start(spark, sink, f"{folder}/checkpoint/{name}", interval))
     return StreamJob(queries, lambda: spark.read.schema(outputs["table"].schema).parquet(f"{folder}/table"))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import vector_mean
-from starcast.models.embeddings import EmbeddingSettings, RatingBlocks, init_embeddings, starting_state
+from starcast.models.embeddings import EmbeddingSettings, init_embeddings, starting_state, train_pass
 from starcast.models.factors import FactorModel, model_table
+from starcast.operators.rating_blocks import RatingBlocks
 from starcast.operators.ratings import usable
 from starcast.operators.statistics import id_frequencies
 from starcast.schema import Side
@@ -42,7 +43,9 @@ def update_embeddings(
     return StreamJob([query], lambda: table.read().select("side", "id", "is_new", "n", "features"))
 
 
-def _train_on(batch: DataFrame, batch_id: int, table: VersionedTable, settings: EmbeddingSettings, sweeps: int) -> DataFrame:
+def _train_on(
+    batch: DataFrame, batch_id: int, table: VersionedTable, settings: EmbeddingSettings, sweeps: int
+) -> DataFrame:
     """The rows of the batch's ids after training. A new id starts near the average first vector of its side."""
     commit, key = table.latest(), ["side", "id"]
     settings = replace(settings, dim=commit.notes["dim"])
@@ -55,5 +58,5 @@ def _train_on(batch: DataFrame, batch_id: int, table: VersionedTable, settings:
     seeded = seeded.withColumn("features", F.zip_with("features", side_average, lambda noise, mean: noise + mean))
     new = starting_state(seeded, settings.dim).selectExpr("*", "true AS is_new", "0L AS n")
     state = store(known.unionByName(new).join(counts, key), "batch-state")
-    trained = RatingBlocks(batch, settings).train(state, shuffle_seed=batch_id, sweeps=sweeps)
+    trained = train_pass(RatingBlocks(batch, settings.block_size), state, settings, batch_id, sweeps)
     return trained.join(state.selectExpr(*key, "is_new", "n + n_added AS n"), key)

@@ -12,20 +12,30 @@ from starcast.streaming.runner import StreamJob, start_batches, upsert_once
 
 OUTCOME_HOURS = 7 * 24
 
+# What one scored event adds to each of its day's running sums.
+_DAILY_SUMS = {
+    "n": "1L",
+    "n_cold": "bigint(cold)",
+    "squared_error": "pow(prediction - stars, 2)",
+    "absolute_error": "abs(prediction - stars)",
+}
+
 
 def track_daily_error(events: DataFrame, model: FactorModel, folder: str, interval: str | None = None) -> StreamJob:
     """Keep the model's error per UTC ``day`` of event time. A late event corrects its own day."""
     table = VersionedTable(events.sparkSession, f"{folder}/table", keys=["day"])
-    sums = ["n", "n_cold", "squared_error", "absolute_error"]
 
     def changed_days(batch: DataFrame) -> DataFrame:
         scored = model.narrowed_to(batch).score(batch).withColumn("day", utc_date(event_time()))
-        rows = scored.selectExpr("day", "true", "1L", "bigint(cold)", "pow(prediction - stars, 2)", "abs(prediction - stars)")
-        rows = rows.toDF("day", "changed", *sums)
+        rows = scored.selectExpr("day", "true AS changed", *(f"{term} AS {name}" for name, term in _DAILY_SUMS.items()))
         if table.latest():
-            rows = rows.union(table.read().selectExpr("day", "false", *sums))
-        days = rows.groupBy("day").agg(F.bool_or("changed").alias("changed"), *(F.sum(name).alias(name) for name in sums))
-        return days.where("changed").selectExpr("day", *sums, "sqrt(squared_error / n) AS rmse", "absolute_error / n AS mae")
+            rows = rows.union(table.read().selectExpr("day", "false", *_DAILY_SUMS))
+        return (
+            rows.groupBy("day")
+            .agg(F.bool_or("changed").alias("changed"), *(F.sum(name).alias(name) for name in _DAILY_SUMS))
+            .where("changed")
+            .selectExpr("day", *_DAILY_SUMS, "sqrt(squared_error / n) AS rmse", "absolute_error / n AS mae")
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_once(table, batch_id, lambda: changed_days(batch))
@@ -41,7 +51,7 @@ def match_outcomes(
     folder: str,
     interval: str | None = None,
     hours: int = OUTCOME_HOURS,
-    salts: int = 4,
+    salts: int = 2,
 ) -> StreamJob:
     """Pair each request with the ratings of its pair made up to ``hours`` later, and with the model's prediction.
 

@@ -47,13 +47,19 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/starcast/{name}-{uuid.uuid4().hex}"
 
 
-def store(table: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write a table and read it back, in its own session or in ``spark``.
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Create a folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    folder = new_folder(spark, name)
+    files.create_temporary_folder(spark, folder)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
+
 
-    It lasts until the enclosing ``scratch_scope`` or the application ends.
-    """
+def store(table: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write a table to a scratch folder and read it back, in its own session or in ``spark``."""
     spark = spark or table.sparkSession
-    return _write(table, new_folder(spark, name), spark)
+    return _write(table, scratch_folder(spark, name), spark)
 
 
 def store_measured(table: DataFrame, name: str, **aggregates: str) -> tuple[DataFrame, dict]:
@@ -91,7 +97,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
-            files.remove_folder(spark, folder)
+            files.remove_temporary_folder(spark, folder)
 
 
 class LoopState:
@@ -102,16 +108,13 @@ class LoopState:
         self._folder: str | None = None
 
     def advance(self, table: DataFrame) -> DataFrame:
-        previous, self._folder = self._folder, new_folder(table.sparkSession, self._name)
+        previous, self._folder = self._folder, scratch_folder(table.sparkSession, self._name)
         stored = _write(table, self._folder, table.sparkSession)
         if previous:
-            files.remove_folder(table.sparkSession, previous)
+            files.remove_temporary_folder(table.sparkSession, previous)
         return stored
 
 
 def _write(table: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    table.write.parquet(folder)
-    files.remove_folder_on_exit(spark, folder)
-    if (scoped := _scoped_folders.get()) is not None:
-        scoped.append(folder)
+    table.write.mode("append").parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)

@@ -35,6 +35,7 @@ def ratings_table(spark, rows):
 
 
 def pairs_table(spark, pairs):
+    """Requested pairs. A string of two letters stands for a one-letter user and a one-letter business."""
     return table(spark, pairs, "user_id string, business_id string")
 
 
@@ -121,7 +122,8 @@ def assert_matches_sql(frame, data_dir, sql):
     for name in actual.column_names:
         ours, theirs = actual[name].to_pylist(), expected[name].to_pylist()
         if name in floats:
-            np.testing.assert_allclose(np.array(ours, float), np.array(theirs, float), rtol=1e-9, atol=1e-9, err_msg=name)
+            numbers = np.array([ours, theirs], float)
+            np.testing.assert_allclose(*numbers, rtol=1e-9, atol=1e-9, err_msg=name)
             assert [(value is None, value == 0) for value in ours] == [(value is None, value == 0) for value in theirs]
         else:
             assert ours == theirs, name

@@ -31,6 +31,10 @@ LINES = [
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def numbered_lines(spark, folder):
+    return rows_of(number_lines(scan_lines(spark, folder)), "line_no", "file_name", "line")
+
+
 def test_positional_ratings_account_for_every_line(spark, tmp_path):
     parsed = read_ratings(spark, write_files(tmp_path, a=LINES))
     assert rows_of(parsed.rows) == [
@@ -66,7 +70,7 @@ def test_strict_mode_names_the_first_bad_line(spark, tmp_path):
 def test_lines_are_numbered_across_splits_and_files_in_name_order(spark, tmp_path):
     files = {name: [f"{name} line {i}" for i in range(size)] for name, size in (("a+b c", 40), ("b", 900), ("c", 300))}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = rows_of(number_lines(scan_lines(spark, write_files(tmp_path, **files))), "line_no", "file_name", "line")
+        numbered = numbered_lines(spark, write_files(tmp_path, **files))
     in_order = [(f"{name}.csv", line) for name, lines in files.items() for line in lines]
     assert numbered == [(number, *entry) for number, entry in enumerate(in_order, start=1)]
 
@@ -78,20 +82,22 @@ def test_an_unpacked_archive_reads_back_in_order(spark, tmp_path):
     with session_settings(spark, MANY_PARTS):
         folder = unpack_lines(table(spark, archive[::-1], LINE_SCHEMA), str(tmp_path))
     assert len(list(tmp_path.glob("*/part-*"))) > len(names)
-    assert [row[1:] for row in rows_of(number_lines(scan_lines(spark, folder)), "line_no", "file_name", "line")] == in_order
+    assert [row[1:] for row in numbered_lines(spark, folder)] == in_order
 
 
 def test_named_columns_are_found_per_file(spark, tmp_path):
+    header = "user_id, business_id, stars"
     long_remark = '"' + 'so ""good"", ' * 3000 + '"'
     folder = write_files(
         tmp_path,
-        a=["user_id, business_id, stars", "u1, b1 , 5.0", "", "user_id, business_id, stars", ' "u,2", " b""2", "4"', "u3,b3"],
-        b=['"stars",remark,"business_id",user_id', f"1,{long_remark},b4,u4", 'four,,b5,u5', '2,,"",u6'],
+        a=[header, "u1, b1 , 5.0", "", header, ' "u,2", " b""2", "4"', "u3,b3"],
+        b=['"stars",remark,"business_id",user_id', f"1,{long_remark},b4,u4", "four,,b5,u5", '2,,"",u6'],
         c=["user_id,stars", "u7,3"],
     )
     parsed = read_named_ratings(spark, folder)
     assert rows_of(parsed.rows) == [(2, "u1", "b1 ", 5.0), (5, "u,2", ' b"2', 4.0), (8, "u4", "b4", 1.0)]
-    assert rows_of(parsed.rejected, "line_no", "reason") == [(6, "short"), (9, "bad_stars"), (10, "empty_id"), (12, "empty_id")]
+    reasons = dict(rows_of(parsed.rejected, "line_no", "reason"))
+    assert reasons == {6: "short", 9: "bad_stars", 10: "empty_id", 12: "empty_id"}
 
 
 def test_named_files_agree_with_the_csv_module_when_cut_into_parts(spark, tmp_path):
@@ -99,7 +105,8 @@ def test_named_files_agree_with_the_csv_module_when_cut_into_parts(spark, tmp_pa
     ids = ["x" + "".join(rng.choices('a, "\\é', k=rng.randrange(6))) for _ in range(600)]
     expected, text = [(ids[i], ids[i + 300], float(i)) for i in range(300)], io.StringIO()
     csv.writer(text).writerows([("stars", "business_id", "user_id"), *(row[::-1] for row in expected)])
-    archive = table(spark, [(place, "a.csv", line) for place, line in enumerate(text.getvalue().splitlines())], LINE_SCHEMA)
+    lines = text.getvalue().splitlines()
+    archive = table(spark, [(place, "a.csv", line) for place, line in enumerate(lines)], LINE_SCHEMA)
     with session_settings(spark, MANY_PARTS):
         folder = unpack_lines(archive, str(tmp_path), repeat_header=True)
     assert len(list(tmp_path.glob("*/part-*"))) > 1

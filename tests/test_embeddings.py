@@ -3,15 +3,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from starcast.models.embeddings import (
-    EmbeddingSettings,
-    RatingBlocks,
-    epoch_errors,
-    fine_tune,
-    init_embeddings,
-    starting_state,
-    train_embeddings,
-)
+from starcast.models.embeddings import EmbeddingSettings, init_embeddings, starting_state, train_embeddings, train_pass
+from starcast.models.fine_tuning import fine_tune
+from starcast.operators.rating_blocks import RatingBlocks
 from tests.support import (
     UNUSABLE,
     assert_close,
@@ -36,33 +30,37 @@ def test_starting_vectors_depend_only_on_seed_side_and_id(spark):
     assert np.abs(numbers).max() <= 0.05
     assert (numbers.mean(), numbers.std()) == pytest.approx((0, 0.0289), abs=0.001)
     alone = table(spark, ids[7:8], "side string, id string")
-    assert list(users["id7"]) == init_embeddings(alone).first().features != init_embeddings(alone, seed=1).first().features
+    assert init_embeddings(alone).first().features == list(users["id7"])
+    assert init_embeddings(alone, seed=1).first().features != list(users["id7"])
 
 
 def test_one_adam_step_moves_each_number_by_the_learning_rate(spark):
-    model = factor_model(spark, {"same": [1, 2]}, {"same": [3, 0.5]})
-    blocks = RatingBlocks(ratings_table(spark, [("same", "same", 5.0)]), EmbeddingSettings(dim=2, learning_rate=0.001))
-    users, businesses = vectors_of(blocks.train(starting_state(model.vectors, dim=2), shuffle_seed=0))
+    state = starting_state(factor_model(spark, {"same": [1, 2]}, {"same": [3, 0.5]}).vectors, dim=2)
+    blocks = RatingBlocks(ratings_table(spark, [("same", "same", 5.0)]))
+    trained = train_pass(blocks, state, EmbeddingSettings(dim=2, learning_rate=0.001), shuffle_seed=0)
+    users, businesses = vectors_of(trained)
     assert [*users["same"], *businesses["same"]] == pytest.approx([1.001, 2.001, 3.001, 0.501], abs=1e-7)
 
 
 def test_busy_users_and_repeated_rows_do_not_fill_one_block(spark):
     rows = [("busy", f"b{i}", 4.0) for i in range(2000)] + [("u0", "b0", 5.0)] * 2000 + TRAINING[:2000]
-    blocks = RatingBlocks(ratings_table(spark, rows), EmbeddingSettings(block_size=500))
+    blocks = RatingBlocks(ratings_table(spark, rows), block_size=500)
+    assert blocks.n_ratings == 6000
     assert max(n for _, n in rows_of(blocks.rows.groupBy("block").count())) < 1000
 
 
 def test_training_learns_a_planted_matrix(spark, tmp_path):
-    ratings = ratings_table(spark, TRAINING + UNUSABLE)
-    epochs = train_embeddings(ratings, str(tmp_path))
-    errors = epoch_errors(epochs, ratings, ratings_table(spark, [*HELD_OUT, ("stranger", "b1", 1.0)])).orderBy("epoch").collect()
-    users, businesses = vectors_of(epochs[-1].model.vectors)
-    stars = np.array([row[2] for row in HELD_OUT])
-    held_out_mae = np.abs([users[user] @ businesses[business] for user, business, _ in HELD_OUT] - stars).mean()
-    assert [(row.epoch, row.n, row.n_holdout) for row in errors] == [(e, len(TRAINING), len(HELD_OUT)) for e in range(1, 11)]
-    assert errors[-1].mae < errors[0].mae
-    assert errors[-1].holdout_mae == pytest.approx(held_out_mae)
-    assert held_out_mae < 0.3 * np.abs(stars - np.median(stars)).mean()
+    training = train_embeddings(ratings_table(spark, TRAINING + UNUSABLE), str(tmp_path))
+    errors = rows_of(training.errors(), "epoch", "n", "mae")
+    assert [row[:2] for row in errors] == [(epoch, len(TRAINING)) for epoch in range(1, 11)]
+    assert errors[-1][2] < errors[0][2]
+
+    held_out = [*HELD_OUT, HELD_OUT[0]]
+    (users, businesses), stars = vectors_of(training.model.vectors), np.array([row[2] for row in held_out])
+    mae = np.abs([users[user] @ businesses[business] for user, business, _ in held_out] - stars).mean()
+    assert mae < 0.3 * np.abs(stars - np.median(stars)).mean()
+    reported = training.errors(ratings_table(spark, [*held_out, ("stranger", "b1", 1.0)]))
+    assert rows_of(reported)[-1] == pytest.approx((10, 1, len(held_out), mae))
 
 
 def test_a_resumed_run_reaches_the_unbroken_model(spark, tmp_path):
@@ -74,16 +72,16 @@ def test_a_resumed_run_reaches_the_unbroken_model(spark, tmp_path):
     (folder / "commits" / "unfinished.draft").write_text('{"version": 2, "sch')
     resumed = train_embeddings(ratings_table(spark, TRAINING[::-1]).repartition(3), str(folder), SHORT)
     unbroken = train_embeddings(ratings, str(tmp_path / "unbroken"), SHORT)
-    assert [(epoch.number, epoch.run_no) for epoch in resumed] == [(1, 1), (2, 2), (3, 2)]
-    for ours, theirs in zip(vectors_of(resumed[-1].model.vectors), vectors_of(unbroken[-1].model.vectors)):
+    assert rows_of(resumed.errors(), "epoch", "run_no") == [(1, 1), (2, 2), (3, 2)]
+    for ours, theirs in zip(vectors_of(resumed.model.vectors), vectors_of(unbroken.model.vectors)):
         assert_close(ours, theirs, tolerance=1e-7)
 
 
 def test_other_ratings_or_settings_start_afresh(spark, tmp_path):
     runs = [(TRAINING, SHORT), (TRAINING[1:], SHORT), (TRAINING[1:], replace(SHORT, seed=7))]
     for last_epoch, (rows, settings) in enumerate(runs, start=1):
-        epochs = train_embeddings(ratings_table(spark, rows), str(tmp_path), settings, stop_after=last_epoch)
-        assert [epoch.run_no for epoch in epochs] == [1] * last_epoch
+        training = train_embeddings(ratings_table(spark, rows), str(tmp_path), settings, stop_after=last_epoch)
+        assert [commit.notes["run_no"] for commit in training.epochs] == [1] * last_epoch
 
 
 def test_fine_tuning_matches_brute_force(spark):
@@ -103,7 +101,8 @@ def test_fine_tuning_matches_brute_force(spark):
             gradient[business] += pull * weights[user]
         for name in weights:
             m[name], v[name] = 0.9 * m[name] + 0.1 * gradient[name], 0.999 * v[name] + 0.001 * gradient[name] ** 2
-            weights[name] = weights[name] - 0.001 * m[name] / (1 - 0.9**step) / (np.sqrt(v[name] / (1 - 0.999**step)) + 1e-8)
+            first, second = m[name] / (1 - 0.9**step), v[name] / (1 - 0.999**step)
+            weights[name] = weights[name] - 0.001 * first / (np.sqrt(second) + 1e-8)
     tuned_users, tuned_businesses = vectors_of(tuned.vectors)
     assert_close(tuned_users | tuned_businesses, weights)
     assert (tuned_users["u99"] == users["u99"]).all()

@@ -43,7 +43,8 @@ def test_scored_and_unscored_pairs_make_up_all_requests(spark):
     model = factor_model(spark, {"a": [1, 2], "zero": [0, 0]}, {"x": [3, 2.5]})
     requests = pairs_table(spark, ["ax", "ax", ("zero", "x"), "ay", "bx", "by", (None, "x")])
     assert rows_of(model.score_pairs(requests)) == [("a", "x", 8), ("zero", "x", 0)]
-    assert rows_of(model.unscored_pairs(requests)) == [("a", "y", "business", 3), ("b", "x", "user", 3), ("b", "y", "both", 3)]
+    unscored = rows_of(model.unscored_pairs(requests))
+    assert unscored == [("a", "y", "business", 3), ("b", "x", "user", 3), ("b", "y", "both", 3)]
     expected = [(0, False), (3, True), (3, True), (3, True), (8, False)]
     assert rows_of(model.narrowed_to(requests).predict(requests), "prediction", "cold") == expected
 

@@ -11,7 +11,16 @@ from starcast.plans.training import read_decoded, write_encoded
 from starcast.schema import PAIR
 from starcast.sources.prediction_csv import read_predictions
 from tests.brute_force import BruteForce
-from tests.support import UNUSABLE, assert_close, by_key, ratings_table, rows_of, skewed_ratings, vectors_of, write_files
+from tests.support import (
+    UNUSABLE,
+    assert_close,
+    by_key,
+    ratings_table,
+    rows_of,
+    skewed_ratings,
+    vectors_of,
+    write_files,
+)
 
 RATINGS = skewed_ratings(seed=6, stars=(1, 2, 3, 4, 5))
 LINES = [f"{user},{business},{stars}" for user, business, stars in RATINGS]

@@ -51,7 +51,8 @@ def test_histories_keep_input_order_and_repeats(spark):
 def test_profiles_of_odd_and_empty_tables(spark):
     sources = {"odd": ratings_table(spark, REPEATS + UNUSABLE), "empty": ratings_table(spark, [])}
     assert rows_of(statistics.profile(sources)) == [("empty", 0, 0, 0, 0, 0), ("odd", 11, 5, 4, 5, 6)]
-    assert rows_of(statistics.approx_profile(sources)) == [("all", 11, 4, 5, 6), ("empty", 0, 0, 0, 0), ("odd", 11, 4, 5, 6)]
+    estimates = rows_of(statistics.approx_profile(sources))
+    assert estimates == [("all", 11, 4, 5, 6), ("empty", 0, 0, 0, 0), ("odd", 11, 4, 5, 6)]
 
 
 def test_estimated_profiles_are_close_and_ignore_repeats(spark):
@@ -62,7 +63,8 @@ def test_estimated_profiles_are_close_and_ignore_repeats(spark):
 
 
 def test_history_length_quantiles(spark):
-    ratings = ratings_table(spark, [(f"u{user}", "only", 3.0) for user in range(1, 101) for _ in range(user)] + UNUSABLE)
+    rows = [(f"u{user}", "only", 3.0) for user in range(1, 101) for _ in range(user)]
+    ratings = ratings_table(spark, rows + UNUSABLE)
     assert rows_of(statistics.history_length_quantiles(ratings, [25, 99])) == [
         ("business", 25, 5050, 1, 5050),
         ("business", 99, 5050, 1, 5050),
@@ -90,7 +92,8 @@ def test_requests_are_classified_by_usable_ratings_only(spark):
 
 
 def test_missing_predictions_are_filled(spark):
-    filled = requests.fill_missing(pairs_table(spark, ["ax", "ay", "ay"]), table(spark, [("a", "x", 0.0)], PREDICTION_SCHEMA))
+    predictions = table(spark, [("a", "x", 0.0)], PREDICTION_SCHEMA)
+    filled = requests.fill_missing(pairs_table(spark, ["ax", "ay", "ay"]), predictions)
     assert rows_of(filled) == [("a", "x", 0), ("a", "y", 3)]
 
 
@@ -111,14 +114,16 @@ def test_decoding_undoes_encoding(spark):
 def test_errors_count_repeated_truth_rows(spark):
     predictions = table(spark, [("a", "x", 3.0), ("a", "y", 5.0), ("u1", "b1", 9.0)], PREDICTION_SCHEMA)
     truth = ratings_table(spark, [("a", "x", 4.0), ("a", "x", 4.0), ("a", "y", 2.0), *UNUSABLE])
-    assert tuple(evaluation.prediction_error(predictions, truth).first()) == pytest.approx((3, math.sqrt(11 / 3), 5 / 3))
+    errors = evaluation.prediction_error(predictions, truth).first()
+    assert tuple(errors) == pytest.approx((3, math.sqrt(11 / 3), 5 / 3))
     nothing = evaluation.compare_methods(predictions, ratings_table(spark, UNUSABLE), {"constant": "3"})
     assert rows_of(nothing) == [("constant", 0, None, None)]
 
 
 def test_the_blend_is_the_least_squares_fit(spark):
     x, y, stars = np.random.default_rng(0).uniform(1, 5, (3, 50))
-    predictions = table(spark, [(str(i), "b", x[i], y[i]) for i in range(50)], "user_id string, business_id string, x double, y double")
+    schema = "user_id string, business_id string, x double, y double"
+    predictions = table(spark, [(str(i), "b", x[i], y[i]) for i in range(50)], schema)
     rows = [*range(50), 0, 0, 7]
     truth = ratings_table(spark, [(str(i), "b", stars[i]) for i in rows])
     weights, (squares,), *_ = np.linalg.lstsq(np.column_stack([np.ones(50), x, y])[rows], stars[rows])

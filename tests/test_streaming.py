@@ -38,9 +38,10 @@ def request(request_id, pair, hour=0):
     return request_id, *pair, at(hour), at(0)
 
 
+REPEATED = event(1, "ax", 4.0, 500)
 EVENTS = (
-    [event(1, "ax", 4.0, 500), event(2, "ay", 2.0, 23.5), event(2, "ay", 2.0, 23.5), event(3, (None, "x"), 1.0, 1)],
-    [event(1, "ax", 4.0, 500), event(4, "ax", 1.0, 1, 600), event(5, "ay", 5.0, None, 24), event(6, "ay", math.inf, 700)],
+    [REPEATED, event(2, "ay", 2.0, 23.5), event(2, "ay", 2.0, 23.5), event(3, (None, "x"), 1.0, 1)],
+    [REPEATED, event(4, "ax", 1.0, 1, 600), event(5, "ay", 5.0, None, 24), event(6, "ay", math.inf, 700)],
 )
 
 
@@ -52,7 +53,8 @@ def folder(tmp_path):
 @pytest.fixture
 def run(spark, tmp_path, folder):
     def deliver_and_run(start_job, requests=None, events=None):
-        feeds = [(rows, schema) for rows, schema in ((requests, REQUEST_EVENT_SCHEMA), (events, RATING_EVENT_SCHEMA)) if rows]
+        offered = (requests, REQUEST_EVENT_SCHEMA), (events, RATING_EVENT_SCHEMA)
+        feeds = [(rows, schema) for rows, schema in offered if rows]
         for delivery in range(2):
             forget_commits(folder)
             streams = []
@@ -111,9 +113,10 @@ def test_streamed_item_based_answers_match_brute_force(spark, run, folder):
     ratings, pairs = skewed_ratings(seed=8), [(f"u{i}", f"b{i % 26}") for i in [*range(43), 3]]
     model = NeighborhoodModel(RatingMatrix.from_ratings(ratings_table(spark, ratings)), ITEM_COSINE)
     asked = [request(place, pair) for place, pair in enumerate(pairs)]
-    answers = run(lambda stream: serving.serve_neighborhood(stream, model, str(folder)), requests=(asked[:25], asked[20:]))
+    answers = run(lambda stream: serving.serve_neighborhood(stream, model, str(folder)), (asked[:25], asked[20:]))
     slow = BruteForce(ratings, "business", "centered")
-    assert_close(by_key(answers, ["request_id"], "prediction"), {(i,): slow.estimate(*pair) for i, pair in enumerate(pairs)})
+    expected = {(place,): slow.estimate(*pair) for place, pair in enumerate(pairs)}
+    assert_close(by_key(answers, ["request_id"], "prediction"), expected)
 
 
 def test_live_answers_use_the_ratings_delivered_so_far(spark, run, folder):
@@ -134,19 +137,24 @@ def test_live_answers_use_the_ratings_delivered_so_far(spark, run, folder):
 
 
 def test_outcomes_match_within_a_week_in_any_arrival_order(run, folder, model):
-    requests = [request(1, "ax", 10), request(2, "ax", None)], [request(1, "ax", 10), request(3, "bx", 0), request(4, "ax", 178)]
+    requests = (
+        [request(1, "ax", 10), request(2, "ax", None)],
+        [request(1, "ax", 10), request(3, "bx", 0), request(4, "ax", 178)],
+    )
     events = (
         [event(1, "ax", 1.0, 10), event(2, "bx", 2.0, 100), event(3, "ax", 3.0, 9.999)],
         [event(1, "ax", 1.0, 10), event(4, "ax", 4.0, 178), event(5, "ax", 5.0, 178.001), event(6, "ax", None, 20)],
     )
     matches = run(lambda asked, rated: monitoring.match_outcomes(asked, rated, model, str(folder)), requests, events)
-    assert rows_of(matches, "request_id", "event_id", "prediction") == [(1, 1, 2), (1, 4, 2), (3, 2, 3), (4, 4, 2), (4, 5, 2)]
+    found = rows_of(matches, "request_id", "event_id", "prediction")
+    assert found == [(1, 1, 2), (1, 4, 2), (3, 2, 3), (4, 4, 2), (4, 5, 2)]
 
 
 def test_streamed_training_moves_only_the_vectors_it_sees(spark, run, folder, model):
     events = [event(1, "ax", 5.0, 1), event(2, "bx", 4.0, 2)], [event(1, "ax", 5.0, 1), event(3, "ax", 5.0, 0)]
     trained = run(lambda stream: learning.update_embeddings(stream, model, str(folder)), events=events)
-    assert rows_of(trained, "id", "is_new", "n") == [("a", False, 2), ("b", True, 1), ("idle", False, 0), ("x", False, 3)]
+    counts = rows_of(trained, "id", "is_new", "n")
+    assert counts == [("a", False, 2), ("b", True, 1), ("idle", False, 0), ("x", False, 3)]
     users, businesses = vectors_of(load_factors(spark, str(folder / "table")).vectors)
     assert list(users["idle"]) == [2, 0.1]
     assert users["a"] == pytest.approx(np.full(2, 1 + 2 * 4 * 0.01), abs=0.002)
