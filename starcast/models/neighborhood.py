@@ -99,12 +99,11 @@ def predict_item_based(
 
 
 def predict_both(ratings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The unrounded ``user_based`` and ``item_based`` estimates side by side, with both means, from one matrix."""
+    """The unrounded ``user_based`` and ``item_based`` estimates side by side, with the ids' statistics."""
     matrix = RatingMatrix.from_ratings(ratings)
     by_user, by_item = _predict_each(matrix, requests, [USER_COSINE, ITEM_COSINE], JoinSizes())
-    return by_user.selectExpr(*PAIR, "user_mean", "business_mean", "estimate AS user_based").join(
-        by_item.selectExpr(*PAIR, "estimate AS item_based"), PAIR
-    )
+    by_user = by_user.selectExpr(*PAIR, "user_mean", "business_mean", "user_n_distinct", "estimate AS user_based")
+    return by_user.join(by_item.selectExpr(*PAIR, "estimate AS item_based"), PAIR)
 
 
 def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:

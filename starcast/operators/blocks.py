@@ -58,11 +58,13 @@ class Lanes:
         """
         n_buckets = max(1, math.ceil(self.n_members / _MEMBERS_PER_BUCKET))
         is_light = f"meetings <= {self.sizes.heavy}"
-        home = f"xxhash64(lane, pmod(xxhash64(id), ceil(crowd / {self.sizes.tile})))"
+        # An id's home is a hash of its longest lane. It involves no ties, so a recomputed task finds the same one.
+        lane_hash = f"xxhash64(lane, pmod(xxhash64(id), ceil(crowd / {self.sizes.tile})))"
+        home = f"max(shiftleft(least(reach, {2**23 - 1}L), 40) + shiftrightunsigned({lane_hash}, 24)) AS home"
         in_order = Window.partitionBy("bucket").orderBy("home", "id")
         loads = (
             probes.groupBy("id")
-            .agg(*map(F.expr, ["sum(reach) AS meetings", f"max_by({home}, reach) AS home", *per_id]))
+            .agg(*map(F.expr, ["sum(reach) AS meetings", home, *per_id]))
             .withColumn("bucket", F.pmod("home", F.lit(n_buckets)))
             .withColumn("so_far", F.expr(f"sum(if({is_light}, meetings, 0))").over(in_order))
         )

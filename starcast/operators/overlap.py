@@ -18,7 +18,6 @@ and a rating probes the held lane only if it is not held itself.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,6 +33,7 @@ NO_CAP = 0
 
 # What is known of a rating: its value to its own id and to a neighbour, and what it brings to an estimate.
 _VALUES = ("x", "y", "stars", "deviation")
+_NEIGHBOR_COLUMNS = ("y", "stars", "deviation", "hub", "hub_y", "hub_stars", "hub_deviation", "involved")
 
 
 class Overlaps:
@@ -45,7 +45,7 @@ class Overlaps:
     def __init__(
         self, matrix: RatingMatrix, weighting: Weighting, sizes: JoinSizes = JoinSizes(), hold_hubs: bool = True
     ):
-        self._weighting = weighting
+        self._weighting, self._sizes, self._n_cells = weighting, sizes, matrix.n_cells
         self._max_hubs = matrix.n_cells // sizes.hub
         self._hubs: DataFrame | None = None
         links = matrix.rows(weighting.side).selectExpr(
@@ -58,44 +58,34 @@ class Overlaps:
             f"{weighting.other} AS y",
             f"stars - {weighting.center} AS deviation",
         )
-        theirs = ["y", "stars", "deviation"]
         if hold_hubs and matrix.longest[weighting.side.other] > sizes.hub:
             self._hubs = store(_busiest_keys(links.where(f"key_size > {sizes.hub}")), "hubs")
             self._links = store(self._with_hubs(links), "links")
-            theirs += ["hub", "hub_y", "hub_stars", "hub_deviation"]
         else:
             self._links = self._with_hubs(links)
-        members = self._links.selectExpr(
-            "2 * key + int(held) AS lane",
-            "if(held, n_held, n_open) AS lane_size",
-            "id AS neighbor",
-            *(f"{name} AS their_{name}" for name in theirs),
-        )
-        self._lanes = Lanes(members, matrix.n_cells, sizes)
 
-    def pairs(self, min_common: int = 1, involving: DataFrame | None = None) -> DataFrame:
+    def pairs(self, min_common: int = 1) -> DataFrame:
         """``n_common`` and ``weight`` of the pairs of different ids with at least ``min_common`` keys in common.
 
-        A symmetric weighting gives each pair once, lower id first. It also allows ``involving``, a table of
-        distinct ``id``s, to ask for only the pairs with one of them, at the cost of their meetings alone.
+        A symmetric weighting gives each pair once, lower id first.
         """
-        lanes, links = self._lanes, self._links
         wanted = "id < neighbor" if self._weighting.symmetric else "id != neighbor"
-        if involving is not None:
-            if not self._weighting.symmetric:
-                raise ValueError("only a symmetric weighting has one weight per pair")
-            involved = involving.selectExpr("id AS neighbor", "true AS involved")
-            lanes = replace(lanes, members=lanes.members.join(involved, "neighbor", "left"))
-            links, wanted = links.join(involving, "id", "left_semi"), "id < neighbor OR involved IS NULL"
-        pairs = _union(pairs.drop("block") for _, pairs in self._pairs(lanes, links, wanted, min_common))
+        return _union(pairs.drop("block") for _, pairs in self._pairs(self._links, self._links, wanted, min_common))
+
+    def pairs_involving(self, ids: DataFrame) -> DataFrame:
+        """The ``pairs`` that involve one of some distinct ``id``s, at the cost of their meetings alone."""
+        if not self._weighting.symmetric:
+            raise ValueError("only a symmetric weighting has one weight per pair")
+        links = self._links.join(ids.selectExpr("id", "true AS involved"), "id", "left")
+        found = self._pairs(links.where("involved"), links, "id < neighbor OR their_involved IS NULL", min_common=1)
         in_order = {"id": F.least("id", "neighbor"), "neighbor": F.greatest("id", "neighbor")}
-        return pairs if involving is None else pairs.withColumns(in_order)
+        return _union(pairs.drop("block") for _, pairs in found).withColumns(in_order)
 
     def strongest(self, k: int, min_common: int) -> DataFrame:
         """Each id's ``k`` neighbours of highest positive weight, with their ``rank``."""
         return _union(
             rank_best(pairs.where("weight > 0"), blocks.owner, "weight", "neighbor", k).drop("block")
-            for blocks, pairs in self._pairs(self._lanes, self._links, "id != neighbor", min_common)
+            for blocks, pairs in self._pairs(self._links, self._links, "id != neighbor", min_common)
         )
 
     def neighbors(self, requests: DataFrame) -> DataFrame:
@@ -144,12 +134,24 @@ class Overlaps:
             rows = rows.join(self._hubs, "id", "left").join(holders, "key", "left").fillna({"n_held": 0})
         return rows.selectExpr("*", "key <=> hub AS held", "key_size - n_held AS n_open")
 
+    def _lanes(self, links: DataFrame) -> Lanes:
+        """The links as members of their lanes. Their columns become ``their_*``; Spark ships only those in use."""
+        members = links.selectExpr(
+            "2 * key + int(held) AS lane",
+            "if(held, n_held, n_open) AS lane_size",
+            "id AS neighbor",
+            *(f"{name} AS their_{name}" for name in links.columns if name in _NEIGHBOR_COLUMNS),
+        )
+        return Lanes(members, self._n_cells, self._sizes)
+
     def _pairs(
-        self, lanes: Lanes, links: DataFrame, wanted: str, min_common: int
+        self, own: DataFrame, theirs: DataFrame, wanted: str, min_common: int
     ) -> Iterator[tuple[Blocks, DataFrame]]:
+        """The ``wanted`` pairs between two sets of links, for each layout of blocks."""
         if min_common < 2 and self._hubs is not None:
             raise ValueError("pairs with a single key in common can only be listed with hold_hubs=False")
-        for blocks in lanes.plan(_rating_probes(links.where(f"n_distinct >= {min_common}"))):
+        long_enough = f"n_distinct >= {min_common}"
+        for blocks in self._lanes(theirs.where(long_enough)).plan(_rating_probes(own.where(long_enough))):
             weights = self._weigh(self._sums(blocks, blocks.meet().where(wanted))).where(f"n_common >= {min_common}")
             yield blocks, weights.select(*blocks.owner, "neighbor", "n_common", "weight")
 
@@ -166,7 +168,8 @@ class Overlaps:
             f"'request', 2 * key + 1, if({listed}, n_held, 0)",
             f"'hub', 2 * key + 1, if({listed}, 0, least(n_held, 1))",
         )
-        return self._lanes.plan(_rating_probes(asking).union(request_probes), "bool_or(kind = 'hub') AS asks_hub")
+        probes = _rating_probes(asking).union(request_probes)
+        return self._lanes(self._links).plan(probes, "bool_or(kind = 'hub') AS asks_hub")
 
     def _listed_neighbors(self, layouts: list[Blocks]) -> DataFrame:
         """Neighbours one by one. ``in_hub_sum`` marks those that ``_hub_sums`` counts too, with a weight of 1."""
@@ -221,7 +224,7 @@ class Overlaps:
         They all have weight 1, so no later one can be among the strongest. If the id has ``m`` listed neighbours
         among the holders of its sign, they are found among the first ``m + k`` holders.
         """
-        listed, step = listed.where("in_hub_sum"), self._lanes.sizes.tile
+        listed, step = listed.where("in_hub_sum"), self._sizes.tile
         places = (
             _own_hub_requests(layouts)
             .join(listed.groupBy("id", "key").count(), ["id", "key"], "left")

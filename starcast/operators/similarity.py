@@ -33,7 +33,7 @@ def weights_involving(
     side = weighting.side
     chosen = one_side(matrix.ids, side, "code").join(ids.select(side.id_column).distinct(), side.id_column)
     codes = store(chosen.selectExpr(f"{side}_code AS id"), "involved")
-    pairs = Overlaps(matrix, weighting, sizes, hold_hubs=False).pairs(involving=codes)
+    pairs = Overlaps(matrix, weighting, sizes, hold_hubs=False).pairs_involving(codes)
     return _named(matrix, weighting, pairs, "n_common", "weight")
 
 

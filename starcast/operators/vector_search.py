@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import positions, to_matrix
@@ -99,18 +99,18 @@ class VectorIndex:
 
         Pairs in ``excluded`` (``query``, ``item``) are no candidates. Ties go to the lower item id.
         """
-        queries = queries.selectExpr("id AS query", "features", "double('-inf') AS floor")
+        queries = queries.selectExpr("id AS query", "features", "double('-inf') AS floor", "array(0) AS cells")
         excluded = excluded.distinct().join(self._items.drop("vector"), "item")
         if self._cells is None:
-            return _best(self._score(queries.withColumn("cells", F.lit([0])), k, excluded), k)
-        excluded = store(excluded, "excluded")
-        first = store(self._score(self._choose_cells(queries, reach=None), k, excluded), "first-matches")
+            return _best(self._score(queries, k, excluded), k)
+        queries, excluded = self._next_cells(queries, reach=None), store(excluded, "excluded")
+        first = store(self._score(queries, k, excluded), "first-matches")
         queries = queries.join(_best(first, k).where(f"rank = {k}"), "query", "left").selectExpr(
-            "query", "features", f"nvl(score - {_TIE_MARGIN}, floor) AS floor"
+            "query", "features", f"nvl(score - {_TIE_MARGIN}, floor) AS floor", "cells"
         )
 
         def finish(some: DataFrame, their_first: DataFrame, reach: float) -> DataFrame:
-            return _best(their_first.union(self._score(self._choose_cells(some, reach), k, excluded)), k)
+            return _best(their_first.union(self._score(self._next_cells(some, reach), k, excluded)), k)
 
         if recall >= EXACT:
             return finish(queries, first, reach=1.0)
@@ -120,30 +120,31 @@ class VectorIndex:
 
     def _least_reach(self, truth: DataFrame, recall: float) -> float:
         """The narrowest cones with which the sample's queries would have searched enough of their results' cells."""
-        results = truth.join(self._items, "item").select("features", "floor", "cell").toArrow()
-        vectors, cell = to_matrix(results["features"], self._dim), np.asarray(results["cell"])
-        distinct, query = np.unique(vectors, axis=0, return_inverse=True)
-        searched_first = self._cells.most_promising(distinct)[query] == cell
+        located = truth.join(self._items, "item")
+        results = located.selectExpr("features", "floor", "cell", "cell = cells[0] AS searched_first").toArrow()
+        vectors, query = np.unique(to_matrix(results["features"], self._dim), axis=0, return_inverse=True)
         for reach in np.linspace(0, 1, 21):
-            searched_later = self._cells.best_possible(distinct, reach)[query, cell] >= results["floor"]
-            if (searched_first | searched_later).sum() >= recall * len(results):
+            searched_later = self._cells.best_possible(vectors, reach)[query, results["cell"]] >= results["floor"]
+            if (searched_later | results["searched_first"]).sum() >= recall * len(results):
                 break
         return float(reach)
 
-    def _choose_cells(self, queries: DataFrame, reach: float | None) -> DataFrame:
-        """Add ``cells``: without ``reach`` the most promising one, with it the others that could reach ``floor``."""
+    def _next_cells(self, queries: DataFrame, reach: float | None) -> DataFrame:
+        """Replace ``cells`` by the most promising one or, with ``reach``, by the others that could reach ``floor``."""
         cells, dim = self._cells, self._dim
-        step = max(1, _SCORES_PER_STEP // len(cells.centers))
+        numbers, step = np.arange(len(cells.centers)), max(1, _SCORES_PER_STEP // len(cells.centers))
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
                 vectors = to_matrix(batch["features"], dim)
-                chosen = np.arange(len(cells.centers)) == cells.most_promising(vectors)[:, None]
-                if reach is not None:
-                    chosen = ~chosen & (cells.best_possible(vectors, reach) >= np.asarray(batch["floor"])[:, None])
+                if reach is None:
+                    chosen = numbers == cells.most_promising(vectors)[:, None]
+                else:
+                    promising = cells.best_possible(vectors, reach) >= np.asarray(batch["floor"])[:, None]
+                    chosen = promising & (numbers != to_matrix(batch["cells"], 1))
                 offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
-                yield batch.append_column("cells", lists)
+                yield batch.drop_columns("cells").append_column("cells", lists)
 
         schema = "query string, features array<double>, floor double, cells array<int>"
         return store(queries.mapInArrow(choose, schema).where("size(cells) > 0"), "probes")
@@ -173,7 +174,7 @@ class VectorIndex:
         tiles = by_tile(asking).cogroup(by_tile(items))
         return tiles.applyInArrow(score_tile, "query string, item string, score double")
 
-    def _tile_grid(self, probes: DataFrame) -> tuple[dict, int]:
+    def _tile_grid(self, probes: DataFrame) -> tuple[dict[str, Column], int]:
         """Cut each cell into shards of items and chunks of queries: columns that depend on ``cell``, and the tasks."""
         sizes, counts = self._sizes, dict(probes.groupBy("cell").count().collect())
         probed = [counts.get(cell, 0) for cell in range(len(self._cell_sizes))]

@@ -26,7 +26,7 @@ COMPARED_METHODS = {
 }
 
 _BOTH_METHODS_SQL = f"""(
-    SELECT stars, u.user_mean, u.business_mean, u.estimate AS user_based, i.estimate AS item_based
+    SELECT user_id, stars, u.user_mean, u.business_mean, u.estimate AS user_based, i.estimate AS item_based
     FROM {sql.TRUTH} JOIN {sql.USER_BASED.estimates()} u USING (user_id, business_id)
     JOIN {sql.ITEM_BASED.estimates()} i USING (user_id, business_id))"""
 
@@ -81,6 +81,24 @@ METHOD_COMPARISON_SQL = f"WITH scored AS MATERIALIZED {_BOTH_METHODS_SQL} " + "
 )
 
 
+def error_by_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both neighbourhood methods' held-out error by how many businesses the user rated, to choose one per user.
+
+    ``min_rated`` is 0 or a power of two; its group reaches up to the next one.
+    """
+    ratings, holdout = ratings_and_holdout(spark, data_dir)
+    min_rated = F.expr("nvl(shiftleft(1L, length(bin(user_n_distinct)) - 1), 0)")
+    predictions = predict_both(ratings, usable(holdout)).withColumn("min_rated", min_rated)
+    return compare_methods(predictions, holdout, {name: name for name in ("user_based", "item_based")}, "min_rated")
+
+
+ERROR_BY_HISTORY_LENGTH_SQL = f"""
+    SELECT coalesce(1::BIGINT << floor(log2(n_rated + 0.5))::INTEGER, 0) AS min_rated, method, {sql.ERRORS}
+    FROM (UNPIVOT {_BOTH_METHODS_SQL} ON user_based, item_based INTO NAME method VALUE prediction)
+    LEFT JOIN (SELECT user_id, count(DISTINCT business_id) AS n_rated FROM {sql.RATINGS} GROUP BY ALL) USING (user_id)
+    GROUP BY ALL"""
+
+
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based method's held-out error with 5, 15 and 50 neighbours per pair, and with all (``k`` = 0)."""
     matrix, truth = rating_matrix(spark, data_dir), usable(read_table(spark, data_dir, "holdout"))

@@ -136,6 +136,15 @@ def top_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_ITEM_NEIGHBORS_SQL = f"SELECT * EXCLUDE (deviation) FROM {sql.ITEM_BASED.neighbors()} WHERE rank <= 15"
 
 
+def top_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each held-out pair, the 15 raters of the business who weigh most in its user-based prediction."""
+    matrix = rating_matrix(spark, data_dir)
+    return NeighborhoodModel(matrix, USER_COSINE).top_neighbors(matrix.locate(read_table(spark, data_dir, "holdout")))
+
+
+TOP_USER_NEIGHBORS_SQL = f"SELECT * EXCLUDE (deviation) FROM {sql.USER_BASED.neighbors()} WHERE rank <= 15"
+
+
 def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated businesses for every user, drawn from the nearest neighbours of those they rated."""
     return neighborhood.recommend_item_based(rating_matrix(spark, data_dir))

@@ -94,16 +94,28 @@ USER_HISTORIES_SQL = f"""
     FROM {sql.RATINGS} GROUP BY ALL"""
 
 
+def _pages_sql(own: str, other: str) -> str:
+    return f"""
+        SELECT {own}, page, count(*) AS n, list(struct_pack({other}, stars) ORDER BY seq) AS history
+        FROM (SELECT *, ((row_number() OVER (PARTITION BY {own} ORDER BY seq) + 999) // 1000)::INTEGER AS page
+              FROM {sql.RATINGS})
+        GROUP BY ALL"""
+
+
 def business_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's ratings in input order, in pages of 1,000."""
     return ratings.history_pages(read_table(spark, data_dir, "ratings"), Side.BUSINESS)
 
 
-BUSINESS_HISTORIES_SQL = f"""
-    SELECT business_id, page, count(*) AS n, list(struct_pack(user_id, stars) ORDER BY seq) AS history
-    FROM (SELECT *, ((row_number() OVER (PARTITION BY business_id ORDER BY seq) + 999) // 1000)::INTEGER AS page
-          FROM {sql.RATINGS})
-    GROUP BY ALL"""
+BUSINESS_HISTORIES_SQL = _pages_sql("business_id", "user_id")
+
+
+def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ratings in input order, in pages of 1,000, for data in which a user may have millions."""
+    return ratings.history_pages(read_table(spark, data_dir, "ratings"), Side.USER)
+
+
+USER_HISTORY_PAGES_SQL = _pages_sql("user_id", "business_id")
 
 
 def classify_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ ITEM_SIMILARITY_SQL = f"SELECT * FROM {sql.ITEM_BASED.pairs(min_common=1)}"
 def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the strongly similar businesses: at least five common raters and a weight of 0.5 or more.
 
-    Businesses with fewer raters never enter the join, and weak pairs are dropped in the task that weighs them, so
-    this is much cheaper than the full table while still missing nothing.
+    Sampling cannot estimate a weight that rests on five raters, so this prunes instead and misses nothing.
+    Businesses with fewer raters never enter the join, an extremely active user is held out of it, and weak pairs
+    are dropped in the task that weighs them.
     """
     weights = pair_weights(rating_matrix(spark, data_dir), ITEM_COSINE, STRONG_MIN_COMMON)
     return weights.where(f"weight >= {STRONG_MIN_WEIGHT} - 1e-9").drop("n_common")
