@@ -12,6 +12,7 @@ partial results.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -50,39 +51,47 @@ class Lanes:
     n_members: int
     sizes: JoinSizes
 
-    def plan(self, probes: DataFrame, *per_id: str) -> list[Blocks]:
+    def plan(self, probes: DataFrame, per_id: Sequence[str] = (), load: str = "reach") -> list[Blocks]:
         """Count each id's meetings before making any, and lay out blocks for the light ids and for the heavy ones.
 
-        A probe's ``crowd`` is about how many others probe its lane; a large one is not kept together.
-        ``per_id`` are SQL aggregates over an id's probes, which are added to each of them.
+        Args:
+            probes: besides the usual columns, ``crowd`` tells about how many others probe the same lane.
+            per_id: SQL aggregates over an id's probes, which are added to each of them.
+            load: SQL for how many meetings a probe counts as.
         """
         n_buckets = max(1, math.ceil(self.n_members / _MEMBERS_PER_BUCKET))
-        is_light = f"meetings <= {self.sizes.heavy}"
-        # An id's home is a hash of its longest lane. It involves no ties, so a recomputed task finds the same one.
-        lane_hash = f"xxhash64(lane, pmod(xxhash64(id), ceil(crowd / {self.sizes.tile})))"
-        home = f"max(shiftleft(least(reach, {2**23 - 1}L), 40) + shiftrightunsigned({lane_hash}, 24)) AS home"
-        in_order = Window.partitionBy("bucket").orderBy("home", "id")
-        loads = (
-            probes.groupBy("id")
-            .agg(*map(F.expr, ["sum(reach) AS meetings", home, *per_id]))
-            .withColumn("bucket", F.pmod("home", F.lit(n_buckets)))
-            .withColumn("so_far", F.expr(f"sum(if({is_light}, meetings, 0))").over(in_order))
-        )
         probes, total = store_measured(
-            probes.join(loads.drop("home"), "id"),
+            probes.join(self._queue(probes, per_id, load, n_buckets), "id"),
             "probes",
-            light=f"nvl(sum(if({is_light}, double(reach), 0)), 0)",
-            heavy=f"nvl(sum(if({is_light}, 0, double(reach))), 0)",
+            light=f"nvl(sum(if(light, double({load}), 0)), 0)",
+            heavy=f"nvl(sum(if(light, 0, double({load}))), 0)",
         )
         n_light = task_count(probes.sparkSession, total["light"], self.sizes.block)
         n_heavy = task_count(probes.sparkSession, total["heavy"], self.sizes.block)
-        share_before = f"bucket / {n_buckets} + (so_far - meetings / 2) / {max(total['light'], 1):e}"
-        light = probes.where(is_light).withColumn("block", F.expr(f"int(({share_before}) * {n_light} % {n_light})"))
+        share_before = f"bucket / {n_buckets} + load_before / {max(total['light'], 1):e}"
+        light = probes.where("light").withColumn("block", F.expr(f"int(({share_before}) * {n_light} % {n_light})"))
         layouts = [Blocks(self, light, n_light, whole=True)]
         if total["heavy"]:
-            layouts.append(Blocks(self, probes.where(f"NOT {is_light}"), n_heavy, whole=False))
+            layouts.append(Blocks(self, probes.where("NOT light"), n_heavy, whole=False))
         return layouts
 
+    def _queue(self, probes: DataFrame, per_id: Sequence[str], load: str, n_buckets: int) -> DataFrame:
+        """Line the ids up in buckets, by *home*, and tell whether each is ``light`` and the ``load_before`` it.
+
+        An id's home is a hash of its longest lane; a large crowd is split into several homes. No tie is involved, so
+        a task that is computed again puts every id in the same place.
+        """
+        lane_hash = f"xxhash64(lane, pmod(xxhash64(id), ceil(crowd / {self.sizes.tile})))"
+        home = f"max(shiftleft(least(reach, {2**23 - 1}L), 40) + shiftrightunsigned({lane_hash}, 24)) AS home"
+        in_line = Window.partitionBy("bucket").orderBy("home", "id")
+        return (
+            probes.groupBy("id")
+            .agg(*map(F.expr, [f"sum({load}) AS load", home, *per_id]))
+            .selectExpr("*", f"home % {n_buckets} AS bucket", f"load <= {self.sizes.heavy} AS light")
+            .withColumn("load_before", F.expr("sum(if(light, load, 0))").over(in_line) - F.col("load"))
+            .drop("home", "load")
+        )
+
     @property
     def fields(self) -> list[str]:
         return self.members.drop("lane", "lane_size").columns

@@ -31,6 +31,9 @@ from starcast.workspace import lookup_table, store
 
 NO_CAP = 0
 
+# A block keeps its requests' candidates in hash tables that cannot spill, so each counts as this many meetings.
+_CANDIDATE_LOAD = 10
+
 # What is known of a rating: its value to its own id and to a neighbour, and what it brings to an estimate.
 _VALUES = ("x", "y", "stars", "deviation")
 _NEIGHBOR_COLUMNS = ("y", "stars", "deviation", "hub", "hub_y", "hub_stars", "hub_deviation", "involved")
@@ -169,7 +172,8 @@ class Overlaps:
             f"'hub', 2 * key + 1, if({listed}, 0, least(n_held, 1))",
         )
         probes = _rating_probes(asking).union(request_probes)
-        return self._lanes(self._links).plan(probes, "bool_or(kind = 'hub') AS asks_hub")
+        load = f"reach * if(kind = 'request', {_CANDIDATE_LOAD}, 1)"
+        return self._lanes(self._links).plan(probes, ["bool_or(kind = 'hub') AS asks_hub"], load)
 
     def _listed_neighbors(self, layouts: list[Blocks]) -> DataFrame:
         """Neighbours one by one. ``in_hub_sum`` marks those that ``_hub_sums`` counts too, with a weight of 1."""
