@@ -1,13 +1,20 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""Conversions between Arrow columns and NumPy arrays, for use inside tasks.
+
+*Packed* columns hold numbers as plain bytes. Spark moves and stores those far faster than lists, whose elements it
+converts one by one.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
+
+ArrowColumn = pa.Array | pa.ChunkedArray
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def to_matrix(column: ArrowColumn, width: int) -> np.ndarray:
     """A writable matrix with one row for each list in the column."""
-    return np.array(pc.list_flatten(column), dtype=np.float64).reshape(len(column), width)
+    return np.asarray(pc.list_flatten(column)).astype(np.float64).reshape(len(column), width)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -15,16 +22,38 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def pack_floats(matrix: np.ndarray) -> pa.BinaryArray:
-    """Each row as one binary value of 32-bit floats, which Spark moves and stores far faster than a list."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, dtype="<f4"))
-    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, data]).cast(pa.binary())
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """One packed value for each row of a matrix."""
+    return pack_runs(matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1])
+
+
+def unpack_rows(column: ArrowColumn, width: int, dtype: DTypeLike) -> np.ndarray:
+    return unpack(column, dtype).reshape(len(column), width)
+
 
+def pack_runs(values: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """One packed value for each run of ``values``, which may be records. ``starts`` tells where the runs begin."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
-def unpack_floats(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(np.asarray(column)), dtype="<f4").reshape(len(column), -1).astype(np.float64)
 
+def unpack(column: ArrowColumn, dtype: DTypeLike) -> np.ndarray:
+    """All the values of a packed column, end to end and read-only."""
+    return np.frombuffer(b"".join(np.asarray(column)), dtype)
 
-def positions(values: pa.Array | pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
+
+def run_bounds(column: ArrowColumn, dtype: DTypeLike) -> np.ndarray:
+    """Where each row of a packed column starts once it is unpacked, and where the last one ends."""
+    return np.append(0, np.cumsum(np.asarray(pc.binary_length(column)))) // np.dtype(dtype).itemsize
+
+
+def positions(values: ArrowColumn, among: ArrowColumn) -> np.ndarray:
     """The position of each value in ``among``, which must hold them all."""
     return np.asarray(pc.index_in(values, value_set=among))
+
+
+def sum_rows(groups: np.ndarray, matrix: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of the matrix's rows in each group, for group numbers from 0."""
+    width = matrix.shape[1]
+    cells = groups.astype(np.intp)[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), matrix.ravel(), n_groups * width).reshape(n_groups, width)

@@ -4,27 +4,33 @@ MLlib's factorizations minimize squared error, so training is done here by param
 NAACL 2010). In each epoch every block of ratings trains its own copy of the vectors it needs. The copies of a
 vector are then averaged, weighted by the ratings each has seen.
 
-The training *state* has one row per ``side`` and ``id``, with its ``features`` and its ``optimizer``.
+The state is saved after every epoch, so training can be stopped and resumed.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.vectors import dot, seeded_uniform, vector_mean
-from starcast.models.adam import TRAINED_SCHEMA, new_optimizer, train_block
-from starcast.models.factors import FactorModel, model_table
-from starcast.operators.evaluation import mae
-from starcast.operators.rating_blocks import BLOCK_SIZE, RatingBlocks
+from starcast.functions.matrices import to_matrix
+from starcast.functions.vectors import seeded_uniform
+from starcast.models.adam import MINI_BATCH_FLOAT, mini_batch_step, new_optimizer
+from starcast.models.factors import FactorModel
+from starcast.operators.rating_blocks import BLOCK_SIZE, Block, RatingBlocks
+from starcast.schema import SIDE_ID
 from starcast.sources.versioned import Commit, VersionedTable
 from starcast.workspace import scratch_folder
 
+# Starting vectors hold numbers between minus and plus this.
+START_BOUND = 0.05
+
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
@@ -57,7 +63,7 @@ class Training:
     @property
     def model(self) -> FactorModel:
         """The weights after the last epoch."""
-        return FactorModel(self.table.read(self.epochs[-1]).drop("optimizer"), self.settings.dim)
+        return FactorModel(self.table.read(self.epochs[-1]).select(*SIDE_ID, "features"), self.settings.dim)
 
     def errors(self, ratings: DataFrame | None = None) -> DataFrame:
         """The error at the end of each ``epoch`` on the training ratings, or on other ``ratings``, in one pass.
@@ -65,13 +71,16 @@ class Training:
         ``n`` counts the usable rows whose ids both have a vector and ``mae`` is their mean absolute error.
         ``run_no`` tells which run, counted from 1, trained the epoch.
         """
-        blocks = self.blocks if ratings is None else RatingBlocks(ratings, self.settings.block_size)
-        errors = (
-            blocks.with_vectors([self.table.read(commit) for commit in self.epochs])
-            .withColumn("prediction", dot("user_features", "business_features", self.settings.dim))
-            .groupBy(F.expr("version + 1 AS epoch"))
-            .agg(F.sum("copies").alias("n"), mae(copies="copies").alias("mae"))
-        )
+        blocks, states = self.blocks, [self.table.read(commit) for commit in self.epochs]
+        if ratings is not None:
+            blocks = RatingBlocks(self.model.known_ratings(ratings), self.settings.block_size)
+            states = [blocks.state_of(state) for state in states]
+        per_block = [
+            _absolute_errors(blocks, state, self.settings.dim).withColumn("epoch", F.lit(epoch))
+            for epoch, state in enumerate(states, start=1)
+        ]
+        totals = [F.expr("sum(n) AS n"), F.expr("sum(error) / sum(n) AS mae")]
+        errors = reduce(DataFrame.union, per_block).groupBy("epoch").agg(*totals)
         runs = {name: pa.array([commit.notes[name] for commit in self.epochs], "int32") for name in ("epoch", "run_no")}
         return self.table.spark.createDataFrame(pa.table(runs)).join(errors, "epoch", "left").fillna({"n": 0})
 
@@ -84,7 +93,7 @@ def train_embeddings(
     If the folder holds epochs of the same ratings and settings, training resumes after the last one that was fully
     saved and arrives at the same model as an unbroken run. Otherwise it starts afresh.
     """
-    blocks, table = RatingBlocks(ratings, settings.block_size), model_table(ratings.sparkSession, folder)
+    blocks, table = RatingBlocks(ratings, settings.block_size), VersionedTable(ratings.sparkSession, folder)
     identity = asdict(settings) | {"epochs": None, "ratings": blocks.fingerprint}
     last, epochs = table.latest(), []
     if last and last.notes.get("identity") == identity:
@@ -92,10 +101,11 @@ def train_embeddings(
     run_no = epochs[-1].notes["run_no"] + 1 if epochs else 1
     final_epoch = settings.epochs if stop_after is None else min(stop_after, settings.epochs)
 
+    state = blocks.state_of(table.read(epochs[-1])) if epochs else _first_state(blocks, settings)
     for epoch in range(len(epochs) + 1, final_epoch + 1):
-        state = table.read(epochs[-1]) if epochs else _first_state(blocks, settings)
         trained = train_pass(blocks, state, settings, shuffle_seed=epoch)
         epochs.append(table.replace(trained, dim=settings.dim, identity=identity, epoch=epoch, run_no=run_no))
+        state = table.read(epochs[-1])
     return Training(blocks, settings, table, epochs[:final_epoch])
 
 
@@ -107,37 +117,38 @@ def fit_embeddings(ratings: DataFrame, settings: EmbeddingSettings = EmbeddingSe
 def train_pass(
     blocks: RatingBlocks, state: DataFrame, settings: EmbeddingSettings, shuffle_seed: int, sweeps: int = 1
 ) -> DataFrame:
-    """The state of the ratings' ids after each block has gone through its ratings ``sweeps`` times."""
-    seed, options = [settings.seed, shuffle_seed], (settings.dim, settings.learning_rate, settings.batch_size, sweeps)
-
-    def train(ratings: pa.Table, copies: pa.Table) -> pa.Table:
-        order = np.random.default_rng(seed).permutation(len(ratings))
-        return train_block(ratings.sort_by("place").take(order), copies, *options)
-
-    return (
-        blocks.apply(state, train, TRAINED_SCHEMA)
-        .groupBy("side", "id")
-        .agg(
-            vector_mean("features", settings.dim, weight="n").alias("features"),
-            F.max_by("optimizer", F.struct("n", "block")).alias("optimizer"),
-        )
-    )
+    """The state after each block has gone through its ratings ``sweeps`` times."""
+    seed = [settings.seed, shuffle_seed]
+    step = mini_batch_step(settings.dim, settings.learning_rate, settings.batch_size, sweeps, seed)
+    return blocks.update(state, step)
 
 
 def init_embeddings(ids: DataFrame, dim: int = EmbeddingSettings.dim, seed: int = EmbeddingSettings.seed) -> DataFrame:
-    """Small pseudo-random ``features`` for each ``side`` and ``id``, which depend only on those and the seed."""
-    keyed = ids.selectExpr("side", "id", f"xxhash64(side, id, {seed}) AS key")
-    return keyed.select("side", "id", seeded_uniform("key", dim, bound=0.05).alias("features"))
+    """Add small pseudo-random ``features`` to each ``side`` and ``id``, which depend only on those and the seed."""
+    keyed = ids.withColumn("key", F.xxhash64("side", "id", F.lit(seed)))
+    return keyed.select(*ids.columns, seeded_uniform("key", dim, START_BOUND).alias("features"))
 
 
-def starting_state(vectors: DataFrame, dim: int) -> DataFrame:
-    """Vectors with an optimizer that has not yet taken a step."""
-    optimizer = F.lit(new_optimizer(dim)).alias("optimizer")
-    return vectors.select("side", "id", F.col("features").cast("array<double>"), optimizer)
+def with_optimizer(vectors: DataFrame, dim: int, dtype: DTypeLike = MINI_BATCH_FLOAT) -> DataFrame:
+    """Make vectors ready for training by adding an ``optimizer`` that has not yet taken a step."""
+    features = F.col("features").cast("array<double>")
+    return vectors.withColumns({"features": features, "optimizer": F.lit(new_optimizer(dim, dtype))})
 
 
 def _first_state(blocks: RatingBlocks, settings: EmbeddingSettings) -> DataFrame:
     """Seeded vectors, all shifted alike so that their dot products start near the typical stars and not at zero."""
     shift = math.sqrt(blocks.typical_stars / settings.dim)
-    vectors = init_embeddings(blocks.ids(), settings.dim, settings.seed)
-    return starting_state(vectors.withColumn("features", F.transform("features", lambda x: x + shift)), settings.dim)
+    vectors = init_embeddings(blocks.ids.drop("n"), settings.dim, settings.seed)
+    return with_optimizer(vectors.withColumn("features", F.transform("features", lambda x: x + shift)), settings.dim)
+
+
+def _absolute_errors(blocks: RatingBlocks, state: DataFrame, dim: int) -> DataFrame:
+    """Each block's ``n`` ratings and their summed absolute ``error``."""
+
+    def measure(block: Block) -> pa.Table:
+        features, ratings = to_matrix(block.state["features"], dim), block.ratings
+        predictions = np.vecdot(*features.take([ratings["user"], ratings["business"]], axis=0))
+        error = ratings["copies"] @ np.abs(predictions - ratings["stars"])
+        return pa.table({"n": [ratings["copies"].sum()], "error": [error]})
+
+    return blocks.map(state, ["features"], measure, "n bigint, error double")

@@ -41,6 +41,11 @@ class FactorModel:
         needed = self.vectors.join(both_sides(pairs).distinct(), ["side", "id"], "left_semi")
         return FactorModel(store(needed, "needed-vectors"), self.dim)
 
+    def known_ratings(self, ratings: DataFrame) -> DataFrame:
+        """The usable ratings whose ids both have a vector."""
+        known = join_sides(usable(ratings).select(*PAIR, "stars"), self.vectors, how="left_semi")
+        return store(known, "known-ratings")
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the unclamped ``prediction`` to each row. Rows that lack a vector are ``cold`` and get the default."""
         return join_sides(rows, self.vectors, "features").select(

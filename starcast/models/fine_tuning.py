@@ -1,52 +1,24 @@
 """Full-batch Adam on absolute error: small, exactly reproducible corrections to a factor model."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starcast.functions.vectors import dot, vector_sum
-from starcast.models.adam import BETA_1, BETA_2, EPSILON
+from starcast.models.adam import FULL_BATCH_FLOAT, full_batch_step
+from starcast.models.embeddings import with_optimizer
 from starcast.models.factors import FactorModel
-from starcast.operators.rating_blocks import RatingBlocks
-from starcast.operators.ratings import join_sides, usable
-from starcast.schema import PAIR
-from starcast.workspace import LoopState, store
+from starcast.operators.rating_blocks import BLOCK_SIZE, RatingBlocks
+from starcast.schema import SIDE_ID
+from starcast.workspace import LoopState
 
 
-def fine_tune(model: FactorModel, ratings: DataFrame, steps: int = 10, learning_rate: float = 0.001) -> FactorModel:
+def fine_tune(
+    model: FactorModel, ratings: DataFrame, steps: int = 10, learning_rate: float = 0.001, block_size: int = BLOCK_SIZE
+) -> FactorModel:
     """Train on the usable ratings whose ids both have a vector. Vectors without such a rating stay as they are."""
-    known = join_sides(usable(ratings).select(*PAIR, "stars"), model.vectors, how="left_semi")
-    blocks = RatingBlocks(store(known, "known-ratings"))
-    if not blocks.n_ratings:
-        return model
-    zeros, loop = F.array_repeat(F.lit(0.0), model.dim), LoopState("fine-tuning")
-    state = model.vectors.select("side", "id", "features").withColumns({"m": zeros, "v": zeros})
-    for step in range(1, steps + 1):
-        graded = state.join(_gradients(blocks, state, model.dim), ["side", "id"], "left")
-        state = loop.advance(_adam_step(graded.withColumn("g", F.coalesce("g", zeros)), step, learning_rate))
-    return FactorModel(state.select("side", "id", "features"), model.dim)
-
-
-def _gradients(blocks: RatingBlocks, vectors: DataFrame, dim: int) -> DataFrame:
-    """The gradient ``g`` of the mean absolute error, for each ``side`` and ``id`` that has a rating."""
-    error = dot("user_features", "business_features", dim) - F.col("stars")
-    both_ends = "stack(2, 'user', user_id, business_features, 'business', business_id, user_features)"
-    return (
-        blocks.with_vectors([vectors])
-        .withColumn("pull", F.sign(error) * F.col("copies") / blocks.n_ratings)
-        .selectExpr("pull", f"{both_ends} AS (side, id, partner)")
-        .groupBy("side", "id")
-        .agg(vector_sum("partner", dim, weight="pull").alias("g"))
-    )
-
-
-def _adam_step(state: DataFrame, step: int, learning_rate: float) -> DataFrame:
-    change = f"{learning_rate}D * (m / {1 - BETA_1**step}D) / (sqrt(v / {1 - BETA_2**step}D) + {EPSILON}D)"
-    moments = state.selectExpr(
-        "side",
-        "id",
-        "features",
-        f"zip_with(m, g, (m, g) -> {BETA_1}D * m + {1 - BETA_1}D * g) AS m",
-        f"zip_with(v, g, (v, g) -> {BETA_2}D * v + {1 - BETA_2}D * g * g) AS v",
-    )
-    moved = f"zip_with(features, zip_with(m, v, (m, v) -> {change}), (x, change) -> x - change)"
-    return moments.withColumn("features", F.expr(moved))
+    blocks = RatingBlocks(model.known_ratings(ratings), block_size)
+    step, loop = full_batch_step(model.dim, learning_rate, blocks.n_ratings), LoopState("fine-tuning")
+    vectors = model.vectors.select(*SIDE_ID, "features")
+    state = with_optimizer(blocks.state_of(vectors), model.dim, FULL_BATCH_FLOAT)
+    for _ in range(steps):
+        state = loop.advance(blocks.update(state, step))
+    tuned = state.select(vectors.columns)
+    return FactorModel(tuned.union(vectors.join(tuned, SIDE_ID, "left_anti")), model.dim)

@@ -9,20 +9,19 @@ Only positive weights count, and a pair that is in the training data is one of i
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import ZERO_ESTIMATE, clamp, clamp_and_round, clamp_or_mean, cold_start, round_stars
-from starcast.operators.blocks import JoinSizes, Lanes
 from starcast.operators.matrix import RatingMatrix, oriented
-from starcast.operators.overlap import NO_CAP, Overlaps
+from starcast.operators.overlap import NO_CAP, Overlaps, OverlapSizes
 from starcast.operators.ranking import rank_best
 from starcast.operators.similarity import MIN_COMMON_TO_RANK, NEIGHBOR_COUNT
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE, Weighting, any_overlap
 from starcast.schema import PAIR, Side
-from starcast.workspace import concurrently, store_measured
+from starcast.workspace import concurrently, store, task_count
 
 WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 
@@ -30,7 +29,7 @@ WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 class NeighborhoodModel:
     """One method over one matrix; the weighting's side decides which. Requests come from ``RatingMatrix.locate``."""
 
-    def __init__(self, matrix: RatingMatrix, weighting: Weighting, sizes: JoinSizes = JoinSizes()):
+    def __init__(self, matrix: RatingMatrix, weighting: Weighting, sizes: OverlapSizes = OverlapSizes()):
         self.matrix = matrix
         self._side = weighting.side
         self._overlaps = Overlaps(matrix, weighting, sizes)
@@ -76,7 +75,7 @@ class NeighborhoodModel:
     def weights(self, located: DataFrame) -> DataFrame:
         """Every weight that the requests call for, whatever its sign."""
         name = self._side.id_column
-        pairs = self._overlaps.neighbors(self._warm(located)).dropDuplicates(["id", "neighbor"])
+        pairs = self._overlaps.weights(self._warm(located))
         named = self.matrix.decode(pairs, self._side, id=name, neighbor="neighbor_id")
         return named.select(name, "neighbor_id", "n_common", "weight")
 
@@ -101,12 +100,12 @@ def predict_item_based(
 def predict_both(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """The unrounded ``user_based`` and ``item_based`` estimates side by side, with the ids' statistics."""
     matrix = RatingMatrix.from_ratings(ratings)
-    by_user, by_item = _predict_each(matrix, requests, [USER_COSINE, ITEM_COSINE], JoinSizes())
+    by_user, by_item = _predict_each(matrix, requests, [USER_COSINE, ITEM_COSINE], OverlapSizes())
     by_user = by_user.selectExpr(*PAIR, "user_mean", "business_mean", "user_n_distinct", "estimate AS user_based")
     return by_user.join(by_item.selectExpr(*PAIR, "estimate AS item_based"), PAIR)
 
 
-def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: JoinSizes = JoinSizes()) -> DataFrame:
+def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: OverlapSizes = OverlapSizes()) -> DataFrame:
     """For each requested pair and method: how many neighbours are possible, and how many have any overlap."""
     by_user, by_item = _predict_each(matrix, requests, [any_overlap(side) for side in Side], sizes)
     users = ["nvl(business_n_distinct, 0) AS n_user_candidates", "n_neighbors AS n_user_overlapping"]
@@ -115,37 +114,37 @@ def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: JoinSizes
 
 
 def recommend_item_based(
-    matrix: RatingMatrix, n: int = 10, k: int = NEIGHBOR_COUNT, sizes: JoinSizes = JoinSizes()
+    matrix: RatingMatrix, n: int = 10, k: int = NEIGHBOR_COUNT, sizes: OverlapSizes = OverlapSizes()
 ) -> DataFrame:
     """Each user's ``n`` best unrated businesses among the ``k`` nearest neighbours of those they rated."""
     means = matrix.ids.where(f"side = '{Side.BUSINESS}'").selectExpr("code AS neighbor", "mean")
     nearest = Overlaps(matrix, ITEM_COSINE, sizes).strongest(k, MIN_COMMON_TO_RANK).join(means, "neighbor")
     # Every business also lists itself, without a weight, which marks it as rated.
-    lists = nearest.selectExpr("id AS lane", "neighbor", "mean", "weight").union(
-        means.selectExpr("neighbor AS lane", "neighbor", "mean", "NULL")
-    )
-    lists, total = store_measured(lists.withColumn("lane_size", F.lit(k + 1)), "neighbor-lists", n="count(*)")
-    rated = matrix.rows(Side.BUSINESS).selectExpr(
-        "key AS id", "id AS lane", f"{k + 1} AS reach", "n_distinct AS crowd", "stars - total / n AS deviation"
-    )
-    scores = [
-        blocks.meet()
-        .groupBy(*blocks.owner, "neighbor")
-        .agg(
-            F.expr("max(mean) + sum(weight * deviation) / sum(weight) AS score"),
-            F.expr("bool_or(weight IS NULL) AS rated"),
-        )
-        .where("NOT rated")
-        .transform(rank_best, blocks.owner, "score", "neighbor", n)
-        .select("id", "neighbor", "rank", "score")
-        for blocks in Lanes(lists, total["n"], sizes).plan(rated)
-    ]
-    named = matrix.decode(reduce(DataFrame.union, scores), Side.USER, id="user_id")
+    entries = nearest.unionByName(means.withColumn("id", F.col("neighbor")), allowMissingColumns=True)
+    lists = entries.groupBy("id").agg(F.collect_list(F.struct("neighbor", "mean", "weight")).alias("entries"))
+    rated = matrix.rows(Side.BUSINESS).join(store(lists, "neighbor-lists"), "id")
+    rated = rated.selectExpr("key AS user", "key_size AS n_rated", "stars - total / n AS deviation", "entries")
+
+    # The lists travel to their users unopened, unless a user has too many of them for one task.
+    max_rated, n_tasks = sizes.heavy // k, task_count(rated.sparkSession, k * matrix.n_cells, sizes.heavy)
+    best = _best_unrated(rated.where(f"n_rated <= {max_rated}").repartition(n_tasks, "user"), n)
+    if matrix.longest[Side.USER] > max_rated:
+        best = best.union(_best_unrated(rated.where(f"n_rated > {max_rated}"), n))
+    named = matrix.decode(best, Side.USER, user="user_id")
     return matrix.decode(named, Side.BUSINESS, neighbor="business_id").select(*PAIR, "rank", "score")
 
 
+def _best_unrated(rated: DataFrame, n: int) -> DataFrame:
+    """Score the ``entries`` that each user's ratings bring along, and rank those the user has not rated."""
+    scores = rated.select("user", "deviation", F.inline("entries")).groupBy("user", "neighbor").agg(
+        F.expr("max(mean) + sum(weight * deviation) / sum(weight) AS score"),
+        F.expr("bool_or(weight IS NULL) AS is_rated"),
+    )
+    return rank_best(scores.where("NOT is_rated").drop("is_rated"), ["user"], "score", "neighbor", n)
+
+
 def _predict_each(
-    matrix: RatingMatrix, requests: DataFrame, weightings: Sequence[Weighting], sizes: JoinSizes
+    matrix: RatingMatrix, requests: DataFrame, weightings: Sequence[Weighting], sizes: OverlapSizes
 ) -> list[DataFrame]:
     located = matrix.locate(requests)
 

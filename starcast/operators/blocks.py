@@ -1,149 +1,86 @@
-"""A many-to-many join whose output is made where it is used, and never shuffled.
+"""Deal ids out to blocks of equal load, keeping together those that need the same data.
 
-*Probes* (``id``, ``lane``, ``reach``) meet every *member* of their lane; ``reach`` is the number of members. The
-meetings far outnumber both inputs, so the inputs travel instead. Ids are dealt out to *blocks* with equal numbers of
-meetings, ids that probe the same long lane together, and each block gets one copy of the lanes it needs. Whatever is
-then done per id (summing, matching, ranking) happens in the same task.
-
-An id with too many meetings for one block is *heavy*. Its probes are spread over many blocks, and Spark merges the
-partial results.
+Work on an id usually needs data about its *keys*, the ids on the other side of its ratings: a user needs the
+vectors, or the other raters, of the businesses they rated. That data is sent once to each block that needs it.
+People mostly rate near home, so users who share one well-known business share many others, and putting them in one
+block saves most of the traffic.
 """
 
-from __future__ import annotations
-
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from starcast.workspace import BROADCAST_ROWS, store_measured, task_count
-
-# Ids are put in order separately for about this many members each, which bounds the window that does it.
-_MEMBERS_PER_BUCKET = 500_000
+from starcast.workspace import MAX_TASKS, part_count, store_measured
 
+# Ids are lined up in separate queues of about this many rows each, which bounds the window that does it.
+_ROWS_PER_QUEUE = 500_000
 
-@dataclass(frozen=True)
-class JoinSizes:
-    """Sizes that decide how the work is cut up. They never change a result.
-
-    Attributes:
-        hub: an id with more partners than this is a hub; see ``starcast.operators.overlap``.
-        tile: members per packed list. Longer lanes travel in several.
-        block: meetings per task.
-        heavy: an id with more meetings than this is spread over several tasks.
-        broadcast: up to this many members are broadcast instead of being shuffled.
-    """
-
-    hub: int = 1_000
-    tile: int = 1_000
-    block: int = 1_000_000
-    heavy: int = 1_000_000
-    broadcast: int = BROADCAST_ROWS
-
-
-@dataclass(frozen=True)
-class Lanes:
-    """``members`` has ``lane``, ``lane_size``, ``neighbor`` and any other columns, in ``n_members`` rows."""
-
-    members: DataFrame
-    n_members: int
-    sizes: JoinSizes
-
-    def plan(self, probes: DataFrame, per_id: Sequence[str] = (), load: str = "reach") -> list[Blocks]:
-        """Count each id's meetings before making any, and lay out blocks for the light ids and for the heavy ones.
-
-        Args:
-            probes: besides the usual columns, ``crowd`` tells about how many others probe the same lane.
-            per_id: SQL aggregates over an id's probes, which are added to each of them.
-            load: SQL for how many meetings a probe counts as.
-        """
-        n_buckets = max(1, math.ceil(self.n_members / _MEMBERS_PER_BUCKET))
-        probes, total = store_measured(
-            probes.join(self._queue(probes, per_id, load, n_buckets), "id"),
-            "probes",
-            light=f"nvl(sum(if(light, double({load}), 0)), 0)",
-            heavy=f"nvl(sum(if(light, 0, double({load}))), 0)",
-        )
-        n_light = task_count(probes.sparkSession, total["light"], self.sizes.block)
-        n_heavy = task_count(probes.sparkSession, total["heavy"], self.sizes.block)
-        share_before = f"bucket / {n_buckets} + load_before / {max(total['light'], 1):e}"
-        light = probes.where("light").withColumn("block", F.expr(f"int(({share_before}) * {n_light} % {n_light})"))
-        layouts = [Blocks(self, light, n_light, whole=True)]
-        if total["heavy"]:
-            layouts.append(Blocks(self, probes.where("NOT light"), n_heavy, whole=False))
-        return layouts
-
-    def _queue(self, probes: DataFrame, per_id: Sequence[str], load: str, n_buckets: int) -> DataFrame:
-        """Line the ids up in buckets, by *home*, and tell whether each is ``light`` and the ``load_before`` it.
-
-        An id's home is a hash of its longest lane; a large crowd is split into several homes. No tie is involved, so
-        a task that is computed again puts every id in the same place.
-        """
-        lane_hash = f"xxhash64(lane, pmod(xxhash64(id), ceil(crowd / {self.sizes.tile})))"
-        home = f"max(shiftleft(least(reach, {2**23 - 1}L), 40) + shiftrightunsigned({lane_hash}, 24)) AS home"
-        in_line = Window.partitionBy("bucket").orderBy("home", "id")
-        return (
-            probes.groupBy("id")
-            .agg(*map(F.expr, [f"sum({load}) AS load", home, *per_id]))
-            .selectExpr("*", f"home % {n_buckets} AS bucket", f"load <= {self.sizes.heavy} AS light")
-            .withColumn("load_before", F.expr("sum(if(light, load, 0))").over(in_line) - F.col("load"))
-            .drop("home", "load")
-        )
-
-    @property
-    def fields(self) -> list[str]:
-        return self.members.drop("lane", "lane_size").columns
-
-    def packed(self) -> DataFrame:
-        """One row per ``lane`` and ``tile``, with an array for each field. Spark drops the arrays nobody reads."""
-        tile = F.expr(f"pmod(xxhash64(neighbor), ceil(lane_size / {self.sizes.tile})) AS tile")
-        lists = self.members.groupBy("lane", tile).agg(F.collect_list(F.struct(*self.fields)).alias("members"))
-        return lists.selectExpr("lane", "tile", *(f"members.{name} AS {name}_list" for name in self.fields))
+# The ids of a key that has more than this many are spread over several queues.
+_IDS_PER_HOME = 1_000
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """The probes of some ids: each id ``whole`` in one block, or spread over all of them."""
+    """Stored ``rows`` with their ``block``. It is null for the *heavy* ids, each of which would overfill a block."""
 
-    lanes: Lanes
-    probes: DataFrame
+    rows: DataFrame
     n_blocks: int
-    whole: bool
-
-    @property
-    def owner(self) -> list[str]:
-        """Columns that name an id. With ``block`` among them, Spark sees that its rows are already together."""
-        return ["block", "id"] if self.whole else ["id"]
-
-    def meet(self, where: str = "true") -> DataFrame:
-        """One row per chosen probe and member of its lane, with the columns of both."""
-        probes, lanes = self.probes.where(where), self.lanes
-        if lanes.n_members <= lanes.sizes.broadcast:
-            meetings = self._place(self._assign(probes, "lane")).join(F.broadcast(lanes.members), "lane")
-        else:
-            tiles = f"explode(sequence(0, ceil(reach / {lanes.sizes.tile}) - 1)) AS tile"
-            probes, route = self._assign(probes.selectExpr("*", tiles), "lane, tile"), ["block", "lane", "tile"]
-            shipped = self._place(probes.select(route).distinct().join(lanes.packed(), ["lane", "tile"]))
-            members = shipped.selectExpr("*", "posexplode(neighbor_list)").selectExpr(
-                *route, *(f"{name}_list[pos] AS {name}" for name in lanes.fields)
-            )
-            meetings = members.join(self._place(probes).hint("shuffle_hash"), route)
-        return meetings if self.whole else meetings.drop("block")
-
-    def placed_probes(self, where: str) -> DataFrame:
-        """Chosen probes, ready for ``join``."""
-        probes = self.probes.where(where)
-        return self._place(probes) if self.whole else probes
-
-    def join(self, rows: DataFrame, other: DataFrame, on: str, how: str) -> DataFrame:
-        """Join two results by id and ``on``. Only blocks of whole ids are known to fit a hash table of ``rows``."""
-        return rows.hint("shuffle_hash" if self.whole else "merge").join(other, [*self.owner, on], how)
-
-    def _assign(self, probes: DataFrame, spread_by: str) -> DataFrame:
-        block = F.expr(f"int(pmod(xxhash64(id, {spread_by}), {self.n_blocks}))")
-        return probes if self.whole else probes.withColumn("block", block)
-
-    def _place(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.n_blocks, "block")
+    n_light_rows: int
+    n_heavy_rows: int
+    heavy_load: float
+
+
+def assign_blocks(
+    rows: DataFrame, n_rows: int, block_load: int, max_load: int, cores: int, having: str = "true"
+) -> Blocks:
+    """Put all rows of an id in the same block.
+
+    Args:
+        rows: each has an ``id``, a ``key``, the ``key_size`` (how many ids have that key), the ``load`` it adds to
+            its block, and the ``saving`` from sharing that block with other rows of its key.
+        n_rows: about how many rows there are.
+        block_load: the load of a full block.
+        max_load: an id with more load than this is heavy.
+        cores: blocks are made smaller if that keeps this many cores busy.
+        having: an SQL aggregate that tells which ids to keep.
+    """
+    n_queues = max(1, math.ceil(n_rows / _ROWS_PER_QUEUE))
+    light_load = F.when(F.col("load") <= max_load, F.col("load"))
+    load_so_far = F.sum(light_load).over(Window.partitionBy("queue").orderBy("home", "id"))
+    places = (
+        rows.groupBy("id")
+        .agg(F.sum("load").alias("load"), _home().alias("home"), F.expr(having).alias("kept"))
+        .where("kept")
+        .withColumn("queue", F.pmod(F.hash("home"), F.lit(n_queues)))
+        .select("id", "queue", (load_so_far - light_load).alias("load_before"))
+    )
+    placed, total = store_measured(
+        rows.drop("key_size", "saving").join(places, "id"),
+        "blocks",
+        n_light_rows="count(load_before)",
+        n_heavy_rows="count(*) - count(load_before)",
+        light_load="nvl(sum(if(load_before IS NULL, 0, double(load))), 0)",
+        heavy_load="nvl(sum(if(load_before IS NULL, double(load), 0)), 0)",
+    )
+    total_load = total.pop("light_load")
+    n_blocks = part_count(total_load, block_load, cores)
+    even_load = max(1, math.ceil(total_load / n_blocks))
+    placed = placed.withColumn("block", F.expr(f"int(queue + {n_queues} * (load_before div {even_load}))"))
+    return Blocks(placed.drop("queue", "load", "load_before"), n_blocks, **total)
+
+
+def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Group rows by ``block``, one block per task. Hashing would give some tasks several blocks and others none."""
+    # Naming the columns anew lets Spark cogroup two tables that derive from the same one.
+    return rows.toDF(*rows.columns).repartitionById(min(n_blocks, MAX_TASKS), "block").groupBy("block")
+
+
+def _home() -> Column:
+    """Aggregate: a number that stands for the key with the highest saving.
+
+    Its fraction is a hash of the key. No tie is left to chance, so a task that runs again finds the same home.
+    """
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("key_size") / _IDS_PER_HOME))
+    return F.max(F.col("saving") + F.xxhash64("key", part) / 2.0**64)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,3 +38,13 @@ def rank_best(rows: DataFrame, group: Sequence[str], score: str, tie_break: str,
     """
     best_first = Window.partitionBy(*group).orderBy(F.rint(F.col(score) * SCORE_SCALE).desc(), tie_break)
     return rows.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {k}")
+
+
+def best_of_runs(groups: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """``rank_best`` for arrays in a task: the positions and ranks of the best. Ties go to the earlier position.
+
+    ``groups`` must be sorted.
+    """
+    best_first = np.lexsort((-np.rint(scores * SCORE_SCALE), groups))
+    ranks = np.arange(1, len(groups) + 1) - np.searchsorted(groups, groups)
+    return best_first[ranks <= k], ranks[ranks <= k].astype(np.int32)

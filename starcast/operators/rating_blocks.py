@@ -1,90 +1,213 @@
-"""Ratings dealt out to blocks of bounded size, for jobs that need both vectors of every rating again and again.
+"""Ratings in blocks of bounded size, for training that needs both vectors of every rating again and again.
 
-A plain join would ship a business's vector with each of its ratings and gather all ratings of a popular business in
-one task. Here a vector is sent once to each block that needs it, and a popular business is simply in every block.
+A plain join would ship a business's vector with each of its ratings, and gather all ratings of a popular business in
+one task. Here a pass over the ratings has two steps instead:
+
+1. Each block gets one copy of the vectors it needs, and works out what its ratings contribute to each of them.
+2. The contributions to each vector are summed and applied. Even the most popular business has only one per block.
+
+What is trained is a *state*: a table with one row per ``side`` and ``id``, its ``places`` and any other columns.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from starcast.functions.matrices import pack_rows, positions, sum_rows, unpack, unpack_rows
 from starcast.functions.stars import DEFAULT_STARS, clamp
-from starcast.operators.ratings import both_sides, usable
-from starcast.schema import PAIR, Side
-from starcast.workspace import store, store_measured
+from starcast.operators.blocks import assign_blocks, by_block
+from starcast.operators.ratings import usable
+from starcast.schema import PAIR, SIDE_ID, Side
+from starcast.workspace import lookup_table, store, store_measured
 
 BLOCK_SIZE = 250_000
 MIN_BLOCKS = 8
 
+# A business with more ratings than this draws users from everywhere, so it says nothing about their home.
+_MAX_LOCAL_RATINGS = 1_000
 
-class RatingBlocks:
-    """Usable ratings in blocks, by user where possible. Equal ratings are kept once, with their ``copies``.
+_RATING = np.dtype([("user", "<i4"), ("business", "<i4"), ("stars", "<f8"), ("copies", "<i8")])
+_PACKED_SCHEMA = "block int, ratings binary, ids array<struct<side: string, id: string, n: bigint>>"
 
-    The layout depends on the ratings alone, not on their order or on the size of the cluster.
+
+@dataclass(frozen=True)
+class Block:
+    """One block as a task sees it.
+
+    Attributes:
+        state: the block's copy of the state rows that it needs.
+        ratings: records of ``user`` and ``business`` (both row numbers in ``state``), ``stars`` and ``copies``.
+    """
+
+    state: pa.Table
+    ratings: np.ndarray
+
+
+class RatingBlocks:
+    """The usable ratings in blocks. The layout depends on them alone, not on their order or on the cluster.
 
     Attributes:
-        rows: ``block``, a ``place`` within it, both ids, ``stars`` and ``copies``.
-        routes: ``side``, ``id`` and each ``block`` that needs its vector.
-        n_ratings: the number of ratings, copies included.
+        ids: ``side``, ``id``, its ``n`` ratings, and its ``places``: a block and a row there, in one number each.
+        n_ratings: the number of ratings, repeats included.
+        users_whole: whether each user's ratings are all in one block. Those of a very busy user are not.
         fingerprint: tells these ratings from others.
         typical_stars: about the mean of the stars, each limited to the rating scale.
     """
 
     def __init__(self, ratings: DataFrame, block_size: int = BLOCK_SIZE):
-        rows = usable(ratings).groupBy(*PAIR, "stars").agg(F.count("*").alias("copies"))
-        users, total = store_measured(
-            rows.groupBy("user_id").agg(
-                F.count("*").alias("n_rows"),
-                F.sum("copies").alias("n_ratings"),
-                F.bit_xor(F.xxhash64(*rows.columns)).alias("fingerprint"),
-                F.sum(clamp(F.col("stars"))).alias("total"),
-            ),
-            "user-sizes",
-            n_rows="nvl(sum(n_rows), 0)",
-            n_ratings="nvl(sum(n_ratings), 0)",
-            fingerprint="bit_xor(fingerprint)",
-            typical_stars=f"round(nvl(sum(total) / sum(n_rows), {DEFAULT_STARS}), 3)",
-        )
-        self.n_ratings: int = total["n_ratings"]
-        self.fingerprint: int | None = total["fingerprint"]
+        rows = usable(ratings).select(*PAIR, F.col("stars").cast("double"))
+        users, total = _measure_users(rows)
+        max_per_user = math.ceil(block_size / 10)
+        self.n_ratings: int = total["n"]
+        self.users_whole: bool = total["busiest"] <= max_per_user
+        self.fingerprint = f"{total['n']}:{total['hash_xor']}:{total['hash_sum']}"
         self.typical_stars: float = total["typical_stars"]
-        self.n_blocks = max(MIN_BLOCKS, math.ceil(total["n_rows"] / block_size))
-        # A user with more ratings than a tenth of a block is cut into pieces that go to different blocks.
-        piece = f"pmod(xxhash64(business_id, stars), ceil(10 * n_rows / {block_size}))"
-        block = f"int(pmod(xxhash64(user_id, {piece}), {self.n_blocks})) AS block"
-        place = "xxhash64(user_id, business_id, stars) AS place"
-        self.rows = store(rows.join(users, "user_id").selectExpr(block, place, *rows.columns), "rating-blocks")
-        self.routes = store(both_sides(self.rows, "block").distinct(), "routes")
-
-    def ids(self) -> DataFrame:
-        return self.routes.select("side", "id").distinct()
-
-    def apply(self, state: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``function`` with the ratings of each block and its copy of the rows of a per-id ``state``."""
-        ratings, copies = (
-            table.repartitionById(self.n_blocks, "block").groupBy("block")
-            for table in (self.rows, self.routes.join(state, ["side", "id"]))
+        self.n_blocks = max(MIN_BLOCKS, math.ceil(self.n_ratings / block_size))
+
+        if self.users_whole:
+            placed = self._place_by_user(rows, block_size)
+        else:
+            busy = users.where(f"n > {max_per_user}").select("user_id")
+            busy = lookup_table(busy, "busy-users", max_rows=self.n_ratings // max_per_user)
+            placed = self._place_by_user(rows.join(busy, "user_id", "left_anti"), block_size)
+            placed = placed.unionByName(self._scatter(rows.join(busy, "user_id", "left_semi")))
+        packed = store(by_block(placed, self.n_blocks).applyInArrow(_pack_block, _PACKED_SCHEMA), "rating-blocks")
+
+        self._ratings = packed.select("block", "ratings")
+        places = F.sort_array(F.collect_list(F.expr("shiftleft(bigint(block), 32) + pos"))).alias("places")
+        entries = packed.select("block", F.posexplode("ids")).select("block", "pos", "col.*")
+        self.ids = entries.groupBy(SIDE_ID).agg(F.sum("n").alias("n"), places)
+
+    def state_of(self, vectors: DataFrame) -> DataFrame:
+        """Make a state of a per-id table that has a row for every id of the ratings. Other rows are left out."""
+        return self.ids.select(*SIDE_ID, "places").join(vectors.drop("places"), SIDE_ID)
+
+    def map(
+        self, state: DataFrame, reads: Sequence[str], function: Callable[[Block], pa.Table], schema: str
+    ) -> DataFrame:
+        """Call ``function`` with each block, which gets the columns of the state that it ``reads``."""
+
+        def run(ratings: pa.Table, copies: pa.Table) -> pa.Table:
+            return function(Block(copies.sort_by("place"), unpack(ratings["ratings"], _RATING)))
+
+        copies = (
+            _with_code(state)
+            .select(F.explode("places").alias("place"), "code", *reads)
+            .withColumn("block", F.expr("int(shiftright(place, 32))"))
+        )
+        return by_block(self._ratings, self.n_blocks).cogroup(by_block(copies, self.n_blocks)).applyInArrow(run, schema)
+
+    def update(self, state: DataFrame, step: Step) -> DataFrame:
+        """The state after one pass over the ratings."""
+
+        def contribute(block: Block) -> pa.Table:
+            values = step.contribute(block).astype(step.dtype, copy=False)
+            sent = np.flatnonzero(values.any(axis=1))
+            return block.state.select(["code", "place"]).take(sent).append_column("values", pack_rows(values[sent]))
+
+        def merge(rows: pa.Table, received: pa.Table) -> pa.Table:
+            # Adding in a fixed order makes the result the same to the last bit in every run.
+            received = received.sort_by("place")
+            values = unpack_rows(received["values"], step.width, step.dtype)
+            changed = step.apply(rows, sum_rows(positions(received["code"], rows["code"]), values, len(rows)))
+            return pa.table(dict(zip(rows.column_names, rows.columns)) | changed, arrow_schema)
+
+        schema = state.schema.toNullable()
+        arrow_schema = to_arrow_schema(schema)
+        contributions = self.map(state, step.reads, contribute, "code bigint, place bigint, values binary")
+        owner = F.pmod(F.hash("code"), F.lit(self.n_blocks))
+        rows, received = (
+            by_block(table.withColumn("block", owner), self.n_blocks)
+            for table in (_with_code(state).drop(*step.discards), contributions)
+        )
+        return rows.cogroup(received).applyInArrow(merge, schema)
+
+    def _place_by_user(self, rows: DataFrame, block_size: int) -> DataFrame:
+        """Keep each user's ratings together and, once there are many blocks, users from the same area too."""
+        if self.n_blocks == MIN_BLOCKS:
+            return rows.withColumns({"copies": F.lit(1), "block": F.pmod(F.hash("user_id"), F.lit(MIN_BLOCKS))})
+        sized = rows.join(store(rows.groupBy("business_id").count(), "business-sizes"), "business_id").selectExpr(
+            "user_id AS id",
+            "business_id AS key",
+            "stars",
+            "count AS key_size",
+            "1 AS load",
+            f"if(count <= {_MAX_LOCAL_RATINGS}, count, 0) AS saving",
         )
-        return ratings.cogroup(copies).applyInArrow(function, schema)
-
-    def with_vectors(self, versions: Sequence[DataFrame]) -> DataFrame:
-        """Each rating once per ``version`` (from 0) that has its ``user_features`` and ``business_features``."""
-        numbered = [table.selectExpr("side", "id", "features", f"{n} AS version") for n, table in enumerate(versions)]
-        copies = self.routes.join(reduce(DataFrame.union, numbered), ["side", "id"])
-
-        def place(rows: DataFrame, *columns: str) -> DataFrame:
-            tasks = rows.selectExpr(f"block * {len(versions)} + version AS task", *columns)
-            return tasks.repartitionById(self.n_blocks * len(versions), "task")
-
-        rows = self.rows.selectExpr("*", f"explode(sequence(0, {len(versions) - 1})) AS version")
-        joined = place(rows, "version", *PAIR, "stars", "copies")
-        for side in Side:
-            vectors = place(copies.where(f"side = '{side}'"), f"id AS {side}_id", f"features AS {side}_features")
-            joined = joined.join(vectors.hint("shuffle_hash"), ["task", side.id_column])
-        return joined.drop("task")
+        blocks = assign_blocks(sized, self.n_ratings, block_load=block_size, max_load=block_size, cores=MIN_BLOCKS)
+        return blocks.rows.selectExpr("id AS user_id", "key AS business_id", "stars", "1 AS copies", "block")
+
+    def _scatter(self, rows: DataFrame) -> DataFrame:
+        """Spread ratings over all blocks. Equal ones are kept once, with their number as ``copies``."""
+        block = F.pmod(F.hash(*PAIR, "stars"), F.lit(self.n_blocks))
+        return rows.groupBy(*PAIR, "stars").agg(F.count("*").alias("copies")).withColumn("block", block)
+
+
+@dataclass(frozen=True)
+class Step:
+    """What one pass over the ratings does to a state.
+
+    Attributes:
+        contribute: gives a matrix of ``width`` columns, with a row for each row of the block's state.
+        apply: given some rows of the state and the sum of the contributions to each, gives the columns that change.
+        reads: the columns of the state that ``contribute`` needs.
+        discards: the columns that ``apply`` replaces without reading them.
+        dtype: the precision in which contributions travel.
+    """
+
+    contribute: Callable[[Block], np.ndarray]
+    apply: Callable[[pa.Table, np.ndarray], dict[str, pa.Array]]
+    width: int
+    reads: Sequence[str] = ("features",)
+    discards: Sequence[str] = ()
+    dtype: DTypeLike = np.float64
+
+
+def _measure_users(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """Each user's ``n`` ratings, and totals over all ratings."""
+    row_hash = F.xxhash64(*rows.columns)
+    users = rows.groupBy("user_id").agg(
+        F.count("*").alias("n"),
+        F.sum(clamp(F.col("stars"))).alias("total"),
+        F.bit_xor(row_hash).alias("hash_xor"),
+        # Equal rows cancel in the xor. They do not in this sum, whose terms are small enough not to overflow.
+        F.sum(F.shiftright(row_hash, 48)).alias("hash_sum"),
+    )
+    return store_measured(
+        users,
+        "user-sizes",
+        n="nvl(sum(n), 0)",
+        busiest="nvl(max(n), 0)",
+        typical_stars=f"round(nvl(sum(total) / sum(n), {DEFAULT_STARS}), 3)",
+        hash_xor="bit_xor(hash_xor)",
+        hash_sum="sum(hash_sum)",
+    )
+
+
+def _with_code(state: DataFrame) -> DataFrame:
+    """An id's first place names it as well as its text does, in far fewer bytes."""
+    return state.withColumn("code", F.col("places")[0])
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    """One row for a whole block: its ``ids`` in a fixed order, and its ``ratings``, which refer to them by number."""
+    ratings, ids = np.empty(len(rows), _RATING), []
+    ratings["stars"], ratings["copies"] = rows["stars"], rows["copies"]
+    for side in Side:
+        distinct = rows[side.id_column].unique().sort()
+        numbers = positions(rows[side.id_column], distinct)
+        ratings[side.value] = numbers + sum(map(len, ids))
+        n = np.bincount(numbers, ratings["copies"]).astype(np.int64)
+        ids.append(pa.StructArray.from_arrays([pa.repeat(side.value, len(n)), distinct, n], ["side", "id", "n"]))
+    ratings, ids = ratings[np.lexsort([ratings[name] for name in ("stars", "business", "user")])], pa.concat_arrays(ids)
+    id_list = pa.ListArray.from_arrays([0, len(ids)], ids)
+    return pa.table({"block": rows["block"][:1], "ratings": [ratings.tobytes()], "ids": id_list})

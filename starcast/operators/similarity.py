@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from starcast.operators.blocks import JoinSizes
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.overlap import Overlaps
+from starcast.operators.overlap import Overlaps, OverlapSizes
 from starcast.operators.ratings import one_side
 from starcast.operators.weighting import Weighting
 from starcast.workspace import store
@@ -16,29 +15,29 @@ MIN_COMMON_TO_RANK = 2
 
 
 def pair_weights(
-    matrix: RatingMatrix, weighting: Weighting, min_common: int = 1, sizes: JoinSizes = JoinSizes()
+    matrix: RatingMatrix, weighting: Weighting, min_common: int = 1, sizes: OverlapSizes = OverlapSizes()
 ) -> DataFrame:
     """``n_common`` and ``weight`` of every two ids with at least ``min_common`` ratings in common.
 
     A symmetric weighting gives each pair once, with the lower id first and the higher as ``neighbor_id``.
     """
-    pairs = Overlaps(matrix, weighting, sizes, hold_hubs=min_common > 1).pairs(min_common)
+    pairs = Overlaps(matrix, weighting, sizes, skip_hubs=min_common > 1).pairs(min_common)
     return _named(matrix, weighting, pairs, "n_common", "weight")
 
 
 def weights_involving(
-    matrix: RatingMatrix, weighting: Weighting, ids: DataFrame, sizes: JoinSizes = JoinSizes()
+    matrix: RatingMatrix, weighting: Weighting, ids: DataFrame, sizes: OverlapSizes = OverlapSizes()
 ) -> DataFrame:
-    """The rows of ``pair_weights`` that involve one of ``ids``, at the cost of those ids' meetings alone."""
+    """The rows of ``pair_weights`` that involve one of ``ids``, at the cost of those ids' overlaps alone."""
     side = weighting.side
     chosen = one_side(matrix.ids, side, "code").join(ids.select(side.id_column).distinct(), side.id_column)
     codes = store(chosen.selectExpr(f"{side}_code AS id"), "involved")
-    pairs = Overlaps(matrix, weighting, sizes, hold_hubs=False).pairs_involving(codes)
+    pairs = Overlaps(matrix, weighting, sizes, skip_hubs=False).pairs_involving(codes)
     return _named(matrix, weighting, pairs, "n_common", "weight")
 
 
 def most_similar(
-    matrix: RatingMatrix, weighting: Weighting, k: int = NEIGHBOR_COUNT, sizes: JoinSizes = JoinSizes()
+    matrix: RatingMatrix, weighting: Weighting, k: int = NEIGHBOR_COUNT, sizes: OverlapSizes = OverlapSizes()
 ) -> DataFrame:
     """Each id's ``k`` most similar others by ``rank``; ties go to the lower ``neighbor_id``."""
     strongest = Overlaps(matrix, weighting, sizes).strongest(k, MIN_COMMON_TO_RANK)

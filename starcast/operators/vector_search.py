@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.matrices import positions, to_matrix
 from starcast.functions.vectors import dot
-from starcast.operators.ranking import SCORE_SCALE, rank_best
+from starcast.operators.ranking import SCORE_SCALE, best_of_runs, rank_best
 from starcast.workspace import store, task_count
 
 # The share of the true results that a search aims to find.
@@ -257,6 +257,5 @@ def _top_positions(scores: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.n
     maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k))), axis=1)
     floors = np.maximum(floors, np.sort(maxima, axis=1)[:, -k:][:, 0] - _TIE_MARGIN).clip(np.finfo(float).min)
     rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
-    best_first = np.lexsort((-np.rint(scores[rows, columns] * SCORE_SCALE), rows))
-    kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    kept, _ = best_of_runs(rows, scores[rows, columns], k)
     return rows[kept], columns[kept]

@@ -1,9 +1,9 @@
 """The ways to weigh two users, or two businesses, by the ratings they have in common."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
 
 from starcast.schema import Side
 
@@ -37,21 +37,27 @@ class Weighting:
     def symmetric(self) -> bool:
         return self.own == self.other
 
-    def terms(self, x: str, y: str) -> dict[str, str]:
-        """What one shared key, on which the two ids have the values ``x`` and ``y``, adds to each sum."""
-        terms = {"n_common": "1", "sum_xy": f"{x} * {y}", "sum_xx": f"{x} * {x}", "sum_yy": f"{y} * {y}"}
+    @property
+    def sums(self) -> list[str]:
+        """The names of the sums that a weight is made of."""
+        return list(self.terms(0, 0))
+
+    def terms(self, x, y) -> dict:
+        """What a shared key adds to each sum, given the two ids' values there as Spark columns or as arrays."""
+        terms = {"sum_xy": x * y, "sum_xx": x * x, "sum_yy": y * y}
         return terms | {"sum_x": x, "sum_y": y} if self.overlap_means else terms
 
-    def weight(self) -> Column:
-        """The weight, from -1 to 1, given the sums of ``terms``; 0 where it is undefined."""
-        xy, xx, yy, noise = "sum_xy", "sum_xx", "sum_yy", f"{TOLERANCE}"
+    def weight(self, n_common: np.ndarray, sums: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The weights, from -1 to 1, given the sums of ``terms`` over ``n_common`` keys; 0 where undefined."""
+        xy, xx, yy, noise = sums["sum_xy"], sums["sum_xx"], sums["sum_yy"], TOLERANCE
+        lengths = uncentered_lengths = np.sqrt(xx) * np.sqrt(yy)
         if self.overlap_means:
-            xy, xx, yy = (f"(n_common * sum_{a}{b} - sum_{a} * sum_{b})" for a, b in ("xy", "xx", "yy"))
-            noise = f"{TOLERANCE} * n_common"
-        defined = f"{xx} > {noise} * sum_xx AND {yy} > {noise} * sum_yy"
-        not_zero = f"abs({xy}) > {noise} * sqrt(sum_xx) * sqrt(sum_yy)"
-        cosine = f"greatest(-1D, least(1D, {xy} / (sqrt({xx}) * sqrt({yy}))))"
-        return F.expr(f"if({defined} AND {not_zero}, {cosine}, 0D)")
+            x, y, noise = sums["sum_x"], sums["sum_y"], TOLERANCE * n_common
+            xy, xx, yy = n_common * xy - x * y, n_common * xx - x * x, n_common * yy - y * y
+            lengths = np.sqrt(np.abs(xx)) * np.sqrt(np.abs(yy))
+        both_vary = (xx > noise * sums["sum_xx"]) & (yy > noise * sums["sum_yy"])
+        not_zero = np.abs(xy) > noise * uncentered_lengths
+        return np.divide(xy, lengths, out=np.zeros(len(xy)), where=both_vary & not_zero).clip(-1, 1)
 
 
 def _scaled_deviation(count: str) -> str:

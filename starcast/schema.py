@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from enum import StrEnum
 
+# The keys of a table with one row per user and business, and of a table with one row per user or business.
 PAIR = ["user_id", "business_id"]
+SIDE_ID = ["side", "id"]
 
 RATING_SCHEMA = "seq bigint, user_id string, business_id string, stars double"
 PREDICTION_SCHEMA = "user_id string, business_id string, prediction double"

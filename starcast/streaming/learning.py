@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import vector_mean
-from starcast.models.embeddings import EmbeddingSettings, init_embeddings, starting_state, train_pass
+from starcast.models.embeddings import EmbeddingSettings, init_embeddings, train_pass, with_optimizer
 from starcast.models.factors import FactorModel, model_table
 from starcast.operators.rating_blocks import RatingBlocks
 from starcast.operators.ratings import usable
-from starcast.operators.statistics import id_frequencies
-from starcast.schema import Side
+from starcast.schema import SIDE_ID, Side
 from starcast.sources.versioned import VersionedTable
 from starcast.streaming.runner import StreamJob, start_batches, upsert_once
 from starcast.workspace import store
@@ -33,7 +32,7 @@ def update_embeddings(
     table = model_table(events.sparkSession, f"{folder}/table")
     if table.latest() is None:
         averages = dict(start.vectors.groupBy("side").agg(vector_mean("features", start.dim)).collect())
-        state = starting_state(start.vectors, start.dim).selectExpr("*", "false AS is_new", "0L AS n")
+        state = with_optimizer(start.vectors.selectExpr(*SIDE_ID, "features", "false AS is_new", "0L AS n"), start.dim)
         table.replace(state, dim=start.dim, averages={side: averages.get(side, [0.0] * start.dim) for side in Side})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -47,16 +46,16 @@ def _train_on(
     batch: DataFrame, batch_id: int, table: VersionedTable, settings: EmbeddingSettings, sweeps: int
 ) -> DataFrame:
     """The rows of the batch's ids after training. A new id starts near the average first vector of its side."""
-    commit, key = table.latest(), ["side", "id"]
+    commit, blocks = table.latest(), RatingBlocks(batch, settings.block_size)
     settings = replace(settings, dim=commit.notes["dim"])
     average = {side: F.lit(vector) for side, vector in commit.notes["averages"].items()}
     side_average = F.when(F.col("side") == Side.USER.value, average[Side.USER]).otherwise(average[Side.BUSINESS])
 
-    counts = id_frequencies(batch).withColumnRenamed("n", "n_added")
-    known = table.read(commit).join(counts, key, "left_semi")
-    seeded = init_embeddings(counts.join(known, key, "left_anti"), settings.dim, settings.seed)
-    seeded = seeded.withColumn("features", F.zip_with("features", side_average, lambda noise, mean: noise + mean))
-    new = starting_state(seeded, settings.dim).selectExpr("*", "true AS is_new", "0L AS n")
-    state = store(known.unionByName(new).join(counts, key), "batch-state")
-    trained = train_pass(RatingBlocks(batch, settings.block_size), state, settings, batch_id, sweeps)
-    return trained.join(state.selectExpr(*key, "is_new", "n + n_added AS n"), key)
+    ids = store(blocks.ids.withColumnRenamed("n", "n_added"), "batch-ids")
+    known = table.read(commit).join(ids, SIDE_ID)
+    new = init_embeddings(ids.join(known, SIDE_ID, "left_anti"), settings.dim, settings.seed).withColumns(
+        {"features": F.zip_with("features", side_average, lambda x, y: x + y), "is_new": F.lit(True), "n": F.lit(0)}
+    )
+    state = known.unionByName(with_optimizer(new, settings.dim)).withColumn("n", F.expr("n + n_added"))
+    state = store(state.drop("n_added"), "batch-state")
+    return train_pass(blocks, state, settings, batch_id, sweeps).drop("places")

@@ -74,10 +74,14 @@ def lookup_table(table: DataFrame, name: str, max_rows: int) -> DataFrame:
     return F.broadcast(table) if max_rows <= BROADCAST_ROWS else store(table, name)
 
 
+def part_count(work: float, per_part: int, cores: int) -> int:
+    """Parts for ``work`` units at about ``per_part`` each, or down to a sixteenth of that to keep ``cores`` busy."""
+    return max(1, math.ceil(work / per_part), min(cores, math.ceil(16 * work / per_part)))
+
+
 def task_count(spark: SparkSession, work: float, per_task: int) -> int:
-    """Tasks for ``work`` units at about ``per_task`` each; smaller ones are made to keep all cores busy."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(16 * work / per_task))
-    return min(MAX_TASKS, max(1, busy, math.ceil(work / per_task)))
+    """The ``part_count`` for the session's cores."""
+    return min(MAX_TASKS, part_count(work, per_task, spark.sparkContext.defaultParallelism))
 
 
 def concurrently(spark: SparkSession, *steps: Callable, at_once: int = 3) -> list:

@@ -1,9 +1,10 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starcast.models.embeddings import EmbeddingSettings, init_embeddings, starting_state, train_embeddings, train_pass
+from starcast.models.embeddings import EmbeddingSettings, init_embeddings, train_embeddings, train_pass, with_optimizer
 from starcast.models.fine_tuning import fine_tune
 from starcast.operators.rating_blocks import RatingBlocks
 from tests.support import (
@@ -35,9 +36,10 @@ def test_starting_vectors_depend_only_on_seed_side_and_id(spark):
 
 
 def test_one_adam_step_moves_each_number_by_the_learning_rate(spark):
-    state = starting_state(factor_model(spark, {"same": [1, 2]}, {"same": [3, 0.5]}).vectors, dim=2)
+    vectors = with_optimizer(factor_model(spark, {"same": [1, 2]}, {"same": [3, 0.5]}).vectors, dim=2)
     blocks = RatingBlocks(ratings_table(spark, [("same", "same", 5.0)]))
-    trained = train_pass(blocks, state, EmbeddingSettings(dim=2, learning_rate=0.001), shuffle_seed=0)
+    settings = EmbeddingSettings(dim=2, learning_rate=0.001)
+    trained = train_pass(blocks, blocks.state_of(vectors), settings, shuffle_seed=0)
     users, businesses = vectors_of(trained)
     assert [*users["same"], *businesses["same"]] == pytest.approx([1.001, 2.001, 3.001, 0.501], abs=1e-7)
 
@@ -46,7 +48,22 @@ def test_busy_users_and_repeated_rows_do_not_fill_one_block(spark):
     rows = [("busy", f"b{i}", 4.0) for i in range(2000)] + [("u0", "b0", 5.0)] * 2000 + TRAINING[:2000]
     blocks = RatingBlocks(ratings_table(spark, rows), block_size=500)
     assert blocks.n_ratings == 6000
-    assert max(n for _, n in rows_of(blocks.rows.groupBy("block").count())) < 1000
+    sizes = blocks.map(
+        blocks.ids,
+        reads=[],
+        function=lambda block: pa.table({"size": [len(block.ratings)], "n": [block.ratings["copies"].sum()]}),
+        schema="size bigint, n bigint",
+    )
+    largest, n_ratings = sizes.selectExpr("max(size)", "sum(n)").first()
+    assert largest < 1000
+    assert n_ratings == 6000
+
+
+def test_users_of_one_town_share_few_blocks(spark):
+    rows = [(f"u{town}-{u}", f"b{town}-{b}", 4.0) for town in range(40) for u in range(20) for b in range(5)]
+    blocks = RatingBlocks(ratings_table(spark, rows), block_size=200)
+    assert blocks.n_blocks == 20
+    assert blocks.ids.selectExpr("max(size(places))").first()[0] <= 2
 
 
 def test_training_learns_a_planted_matrix(spark, tmp_path):
@@ -84,11 +101,13 @@ def test_other_ratings_or_settings_start_afresh(spark, tmp_path):
         assert [commit.notes["run_no"] for commit in training.epochs] == [1] * last_epoch
 
 
-def test_fine_tuning_matches_brute_force(spark):
+@pytest.mark.parametrize("block_size", [10_000, 15], ids=["whole-users", "split-users"])
+def test_fine_tuning_matches_brute_force(spark, block_size):
     ratings, rng = skewed_ratings(seed=5), np.random.default_rng(0)
     users = {f"u{i}": rng.normal(size=3) for i in [*range(30), 99]} | {"u2": np.zeros(3)}
     businesses = {f"b{i}": rng.normal(size=3) for i in range(20)}
-    tuned = fine_tune(factor_model(spark, users, businesses), ratings_table(spark, ratings + UNUSABLE), steps=4)
+    model = factor_model(spark, users, businesses)
+    tuned = fine_tune(model, ratings_table(spark, ratings + UNUSABLE), steps=4, block_size=block_size)
 
     weights = users | businesses
     used = [row for row in ratings if row[0] in users and row[1] in businesses]

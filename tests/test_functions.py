@@ -1,10 +1,9 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from starcast.functions.matrices import pack_floats, to_lists, to_matrix, unpack_floats
+from starcast.functions.matrices import pack_rows, pack_runs, run_bounds, sum_rows, to_lists, to_matrix, unpack_rows
 from starcast.functions.stars import clamp_and_round, clamp_or_mean, cold_start, is_finite, parse_stars, round_stars
 from starcast.functions.vectors import dot, vector_mean, vector_sum
 from tests.support import table
@@ -52,4 +51,10 @@ def test_vector_arithmetic(spark):
 def test_matrices_survive_arrow():
     matrix = np.random.default_rng(0).normal(size=(6, 3))
     assert (to_matrix(to_lists(matrix).slice(2), 3) == matrix[2:]).all()
-    assert unpack_floats(pack_floats(matrix).slice(2)) == pytest.approx(matrix[2:], rel=1e-6)
+    assert (unpack_rows(pack_rows(matrix).slice(2), 3, np.float64) == matrix[2:]).all()
+    assert list(run_bounds(pack_runs(matrix.ravel(), np.array([0, 1, 5])), np.float64)) == [0, 1, 5, 18]
+
+
+def test_rows_are_summed_by_group():
+    matrix = np.array([[1.0, 2.0], [10.0, 20.0], [100.0, 200.0]])
+    assert sum_rows(np.array([2, 0, 2]), matrix, 4).tolist() == [[10, 20], [0, 0], [101, 202], [0, 0]]
