@@ -2,31 +2,43 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from starcast.models.embeddings import EmbeddingSettings
+from starcast.models.factors import load_factors
 from starcast.models.methods import Method
-from starcast.plans.prediction import predict_files, score_files, validate_files
+from starcast.operators.vector_search import EXACT
+from starcast.plans.prediction import predict_files, recommend_files, score_files, validate_files
 from starcast.plans.training import train_from_files, training_history
+from starcast.queries.catalog import all_queries, summary
+from starcast.schema import REQUEST_EVENT_SCHEMA
 from starcast.session import build_session
+from starcast.sources.files import replace_table, require_apart, require_inputs
 from starcast.sources.rating_csv import BadLineError
 from starcast.streaming.ingest import load_rating_files
+from starcast.streaming.runner import arriving
+from starcast.streaming.serving import serve_factors
+
+_RATINGS = "a rating CSV file, folder or pattern"
+_REQUESTS = "a CSV file, folder or pattern of pairs to score"
+_MODEL = "the folder of a saved model"
+_OUTPUT = "the folder to write"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        options.run(build_session(f"starcast {options.command}"), options)
+        options.run(build_session(f"starcast {options.command}", dict(options.conf)), options)
     except (FileNotFoundError, FileExistsError, BadLineError) as error:
         parser.exit(1, f"starcast: {error}\n")
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a method on rating files and write a prediction for each requested pair."""
-    predict_files(spark, options.training, options.requests, options.case, options.output, **_output_options(options))
+    predict_files(spark, options.training, options.requests, options.case, options.output, **_csv_options(options))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -44,49 +56,104 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a saved model's prediction for each requested pair."""
-    score_files(spark, options.model, options.requests, options.output, **_output_options(options))
+    score_files(spark, options.model, options.requests, options.output, **_csv_options(options))
+
+
+def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each user's highest-scoring businesses under a saved model, leaving out those they have rated."""
+    recommend_files(spark, options.model, options.ratings, options.output, n=options.count, recall=options.recall)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each rating file that arrives in a folder into a table, exactly once."""
+    require_inputs(spark, options.inbox)
+    require_apart(spark, options.output, options.inbox)
     load_rating_files(spark, options.inbox, options.output, options.interval).wait()
 
 
-def _output_options(options: argparse.Namespace) -> dict:
+def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer each score request that arrives in a folder with a saved model, exactly once."""
+    require_inputs(spark, options.inbox)
+    require_apart(spark, options.output, options.inbox, options.model)
+    requests = arriving(spark, options.inbox, REQUEST_EVENT_SCHEMA)
+    serve_factors(requests, load_factors(spark, options.model), options.output, options.interval).wait()
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a data folder, and show its first rows or write them all."""
+    require_inputs(spark, options.data)
+    query = all_queries()[options.name]
+    if options.output:
+        require_apart(spark, options.output, options.data)
+        replace_table(query(spark, options.data), options.output)
+    else:
+        query(spark, options.data).show(truncate=40)
+
+
+def _csv_options(options: argparse.Namespace) -> dict:
     return {"quarantine_path": options.quarantine, "legacy_format": not options.plain_csv, "strict": options.strict}
 
 
 def _parser() -> argparse.ArgumentParser:
-    defaults = EmbeddingSettings()
-    arguments = {
-        "training": {"help": "a rating CSV file, folder or pattern"},
-        "requests": {"help": "a CSV file, folder or pattern of pairs to score"},
-        "validation": {"help": "a CSV file, folder or pattern of pairs with their true stars"},
-        "case": {"type": int, "choices": [m.value for m in Method], "help": "1 ALS, 2 user-based, 3 item-based"},
-        "model": {"help": "the folder of a saved model"},
-        "inbox": {"help": "the folder to watch"},
-        "output": {"help": "the folder to write"},
-        "--quarantine": {"help": "where bad lines go (default: OUTPUT.rejected)"},
-        "--plain-csv": {"action": "store_true", "help": "write no spaces in the header, and end lines in LF"},
-        "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
-        "--dim": {"type": int, "default": defaults.dim, "help": "numbers per vector"},
-        "--epochs": {"type": int, "default": defaults.epochs, "help": "passes over the ratings"},
-        "--learning-rate": {"type": float, "default": defaults.learning_rate, "help": "Adam's step size"},
-        "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
-    }
-    csv_output = ["--quarantine", "--plain-csv", "--strict"]
-    commands = {
-        "predict": (_predict, ["training", "requests", "case", "output", *csv_output]),
-        "validate": (_validate, ["training", "validation"]),
-        "train": (_train, ["training", "output", "--dim", "--epochs", "--learning-rate", "--strict"]),
-        "score": (_score, ["model", "requests", "output", *csv_output]),
-        "watch": (_watch, ["inbox", "output", "--interval"]),
-    }
     parser = argparse.ArgumentParser(prog="starcast", description="Predict the stars that users would give businesses.")
-    subparsers = parser.add_subparsers(dest="command", required=True)
-    for name, (run, names) in commands.items():
-        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for argument in names:
-            command.add_argument(argument, **arguments[argument])
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, **paths: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for path, meaning in paths.items():
+            added.add_argument(path, help=meaning)
+        added.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+        return added
+
+    predict = command("predict", _predict, training=_RATINGS, requests=_REQUESTS)
+    predict.add_argument("case", type=int, choices=[m.value for m in Method], help="1 ALS, 2 user-based, 3 item-based")
+    predict.add_argument("output", help=_OUTPUT)
+
+    command("validate", _validate, training=_RATINGS, validation=f"{_REQUESTS}, with their true stars")
+
+    train, defaults = command("train", _train, training=_RATINGS, output=_OUTPUT), EmbeddingSettings()
+    train.add_argument("--dim", type=_positive(int), default=defaults.dim, help="numbers per vector")
+    train.add_argument("--epochs", type=_positive(int), default=defaults.epochs, help="passes over the ratings")
+    train.add_argument("--learning-rate", type=_positive(float), default=defaults.learning_rate, help="the step size")
+
+    score = command("score", _score, model=_MODEL, requests=_REQUESTS, output=_OUTPUT)
+
+    recommend = command("recommend", _recommend, model=_MODEL, ratings=_RATINGS, output=_OUTPUT)
+    recommend.add_argument("--count", type=_positive(int), default=10, help="businesses per user")
+    recommend.add_argument("--recall", type=_positive(float), default=EXACT, help="below 1, trade accuracy for speed")
+
+    watch = command("watch", _watch, inbox="the folder to watch for rating CSV files", output=_OUTPUT)
+    serve = command("serve", _serve, model=_MODEL, inbox="the folder to watch for Parquet requests", output=_OUTPUT)
+
+    query, queries = command("query", _query), all_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("data", help="the data folder")
+    query.add_argument("--output", help="write the result to this folder as Parquet")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(["queries:", *(f"  {name}: {summary(found)}" for name, found in queries.items())])
+
+    for added in (predict, score):
+        added.add_argument("--quarantine", help="where bad lines go (default: OUTPUT.rejected)")
+        added.add_argument("--plain-csv", action="store_true", help="no spaces in the header, and LF line ends")
+    for added in (predict, train, score):
+        added.add_argument("--strict", action="store_true", help="fail on a bad line instead of setting it aside")
+    for added in (watch, serve):
+        added.add_argument("--interval", help="keep running and look for input this often, such as '1 minute'")
     return parser
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
+def _positive(kind: type) -> Callable[[str], float]:
+    def number(text: str) -> float:
+        if not kind(text) > 0:
+            raise argparse.ArgumentTypeError(f"{text} is not positive")
+        return kind(text)
+
+    return number

@@ -11,8 +11,8 @@ from starcast.functions.stars import DEFAULT_STARS
 from starcast.functions.vectors import dot
 from starcast.operators.ratings import both_sides, join_sides, usable
 from starcast.operators.requests import distinct_pairs
-from starcast.operators.vector_search import EXACT, SearchSizes, VectorIndex
-from starcast.schema import PAIR, Side
+from starcast.operators.vector_search import EXACT, SearchSizes, best_items
+from starcast.schema import PAIR, SIDE_ID, Side
 from starcast.sources.versioned import Commit, VersionedTable
 from starcast.workspace import store
 
@@ -38,7 +38,7 @@ class FactorModel:
 
     def narrowed_to(self, pairs: DataFrame) -> FactorModel:
         """Only the vectors that ``pairs`` need. For a few pairs this spares a shuffle of the whole model."""
-        needed = self.vectors.join(both_sides(pairs).distinct(), ["side", "id"], "left_semi")
+        needed = self.vectors.join(both_sides(pairs).distinct(), SIDE_ID, "left_semi")
         return FactorModel(store(needed, "needed-vectors"), self.dim)
 
     def known_ratings(self, ratings: DataFrame) -> DataFrame:
@@ -80,13 +80,13 @@ class FactorModel:
     ) -> DataFrame:
         """For each id on ``side``, the ``n`` highest-scoring ids of the other side that it has no rating with."""
         rated = usable(ratings).selectExpr(f"{side.id_column} AS query", f"{side.other.id_column} AS item")
-        best = VectorIndex(self.side(side.other), self.dim, sizes).search(self.side(side), n, rated, recall)
+        best = best_items(self.side(side), self.side(side.other), rated, self.dim, n, recall, sizes)
         return best.selectExpr(f"query AS {side.id_column}", f"item AS {side.other.id_column}", "rank", "score")
 
 
 def model_table(spark: SparkSession, path: str) -> VersionedTable:
     """The versions of the model at ``path``. Each holds a user table and a business table."""
-    return VersionedTable(spark, path, keys=["side", "id"], partition_by=["side"])
+    return VersionedTable(spark, path, keys=SIDE_ID, partition_by=["side"])
 
 
 def save_factors(model: FactorModel, path: str, **notes) -> Commit:

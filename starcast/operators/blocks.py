@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from starcast.workspace import MAX_TASKS, part_count, store_measured
+from starcast.workspace import MAX_TASKS, lookup_table, part_count, store_measured
 
-# Ids are lined up in separate queues of about this many rows each, which bounds the window that does it.
-_ROWS_PER_QUEUE = 500_000
+# Ids are lined up in separate queues of about this many each, which bounds the window that does it.
+_IDS_PER_QUEUE = 100_000
 
 # The ids of a key that has more than this many are spread over several queues.
 _IDS_PER_HOME = 1_000
@@ -33,20 +33,20 @@ class Blocks:
 
 
 def assign_blocks(
-    rows: DataFrame, n_rows: int, block_load: int, max_load: int, cores: int, having: str = "true"
+    rows: DataFrame, n_ids: int, block_load: int, max_load: int, cores: int, having: str = "true"
 ) -> Blocks:
     """Put all rows of an id in the same block.
 
     Args:
-        rows: each has an ``id``, a ``key``, the ``key_size`` (how many ids have that key), the ``load`` it adds to
-            its block, and the ``saving`` from sharing that block with other rows of its key.
-        n_rows: about how many rows there are.
+        rows: each has a numeric ``id``, a ``key``, the ``key_size`` (how many ids have that key), the ``load`` it
+            adds to its block, and the ``saving`` from sharing that block with other rows of its key.
+        n_ids: an upper bound on the number of ids.
         block_load: the load of a full block.
         max_load: an id with more load than this is heavy.
         cores: blocks are made smaller if that keeps this many cores busy.
         having: an SQL aggregate that tells which ids to keep.
     """
-    n_queues = max(1, math.ceil(n_rows / _ROWS_PER_QUEUE))
+    n_queues = max(1, math.ceil(n_ids / _IDS_PER_QUEUE))
     light_load = F.when(F.col("load") <= max_load, F.col("load"))
     load_so_far = F.sum(light_load).over(Window.partitionBy("queue").orderBy("home", "id"))
     places = (
@@ -57,7 +57,7 @@ def assign_blocks(
         .select("id", "queue", (load_so_far - light_load).alias("load_before"))
     )
     placed, total = store_measured(
-        rows.drop("key_size", "saving").join(places, "id"),
+        rows.drop("key_size", "saving").join(lookup_table(places, "places", n_ids), "id"),
         "blocks",
         n_light_rows="count(load_before)",
         n_heavy_rows="count(*) - count(load_before)",

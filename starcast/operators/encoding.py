@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ranking import number_rows
 from starcast.operators.ratings import both_sides, join_sides, one_side
-from starcast.schema import PAIR, Side
+from starcast.schema import PAIR, SIDE_ID, Side
 
 
 def assign_codes(ids: DataFrame, order: Sequence[str], first: int) -> DataFrame:
@@ -36,7 +36,7 @@ def first_seen_dictionary(ratings: DataFrame) -> DataFrame:
 def new_codes(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
     """Entries for the ids of ``rows`` that the dictionary lacks. They continue its codes in order of ``seq``."""
     ids = both_sides(rows, "seq").groupBy("side", "id").agg(F.min("seq").alias("first_seq"))
-    unseen = assign_codes(ids.join(dictionary, ["side", "id"], "left_anti"), ["first_seq"], first=1)
+    unseen = assign_codes(ids.join(dictionary, SIDE_ID, "left_anti"), ["first_seq"], first=1)
     highest = dictionary.groupBy("side").agg(F.max("idx").alias("highest"))
     return unseen.join(F.broadcast(highest), "side", "left").selectExpr("side", "id", "idx + nvl(highest, 0) AS idx")
 

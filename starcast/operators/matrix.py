@@ -25,12 +25,14 @@ class RatingMatrix:
         ids: ``side``, ``id``, ``code``, ``n``, ``n_distinct``, ``total`` and ``mean``.
         cells: ``stars``, and ``code``, ``n``, ``n_distinct`` and ``total`` of both ids, prefixed by their side.
         n_cells: the number of cells.
+        n_ids: the number of ids on each side.
         longest: the largest ``n_distinct`` on each side.
     """
 
     ids: DataFrame
     cells: DataFrame
     n_cells: int
+    n_ids: dict[Side, int]
     longest: dict[Side, int]
 
     @classmethod
@@ -40,12 +42,14 @@ class RatingMatrix:
             id_statistics(ratings).orderBy("side", "id").withColumn("code", F.monotonically_increasing_id()),
             "matrix-ids",
             n_cells="nvl(sum(n_distinct) div 2, 0)",
-            **{side.value: f"nvl(max(if(side = '{side}', n_distinct, 0)), 0)" for side in Side},
+            **{f"n_{side}": f"count_if(side = '{side}')" for side in Side},
+            **{f"longest_{side}": f"nvl(max(if(side = '{side}', n_distinct, 0)), 0)" for side in Side},
         )
         order = "seq" if "seq" in ratings.columns else "stars"
         latest = usable(ratings).groupBy(PAIR).agg(F.max_by("stars", order).alias("stars"))
         cells = join_sides(latest, ids, "code", "n", "n_distinct", "total", how="inner").drop(*PAIR)
-        return cls(ids, store(cells, "matrix-cells"), measured["n_cells"], {side: measured[side] for side in Side})
+        n_ids, longest = ({side: measured[f"{name}_{side}"] for side in Side} for name in ("n", "longest"))
+        return cls(ids, store(cells, "matrix-cells"), measured["n_cells"], n_ids, longest)
 
     def rows(self, side: Side) -> DataFrame:
         """The cells as seen from one side: ``id`` with its statistics, ``stars``, and the ``key`` on the other side."""

@@ -23,7 +23,7 @@ class OverlapSizes:
         tile: members per tile.
         block: matches of a lookup and a member per task.
         heavy: an id with more matches than this is spread over several tasks.
-        broadcast: up to this many lookups are broadcast, which spares a shuffle of all members.
+        broadcast: tables of up to this many rows are broadcast, which spares a shuffle of all cells.
     """
 
     hub: int = 1_000

@@ -29,12 +29,15 @@ class Overlaps:
     def __init__(
         self, matrix: RatingMatrix, weighting: Weighting, sizes: OverlapSizes = OverlapSizes(), skip_hubs: bool = True
     ):
-        self._weighting, self._sizes, self._n_cells = weighting, sizes, matrix.n_cells
+        self._weighting, self._sizes = weighting, sizes
+        self._n_cells, self._n_ids = matrix.n_cells, matrix.n_ids[weighting.side]
         values = {"x": F.expr(weighting.own), "y": F.expr(weighting.other), "center": F.expr(weighting.center)}
         cells = matrix.rows(weighting.side).withColumns(values).drop("n", "total")
         if skip_hubs and matrix.longest[weighting.side.other] > sizes.hub:
             self._hubs = Hubs(cells, matrix.n_cells, sizes.hub)
-            self._cells = store(self._hubs.annotate(cells), "cells-with-hubs")
+            cells = self._hubs.annotate(cells)
+            # The cells are read several times. Repeating the join is cheaper than storing it, unless it shuffles.
+            self._cells = cells if self._n_ids <= sizes.broadcast else store(cells, "cells-with-hubs")
         else:
             self._hubs = None
             self._cells = without_hubs(cells)
@@ -113,7 +116,7 @@ class Overlaps:
         sizes = self._sizes
         blocks = assign_blocks(
             lookups.selectExpr("*", "list_size + 1 AS load", "list_size AS saving"),
-            n_rows=self._n_cells,
+            n_ids=self._n_ids,
             block_load=sizes.block,
             max_load=sizes.heavy,
             cores=cells.sparkSession.sparkContext.defaultParallelism,

@@ -27,7 +27,7 @@ from starcast.functions.stars import DEFAULT_STARS, clamp
 from starcast.operators.blocks import assign_blocks, by_block
 from starcast.operators.ratings import usable
 from starcast.schema import PAIR, SIDE_ID, Side
-from starcast.workspace import lookup_table, store, store_measured
+from starcast.workspace import store, store_measured
 
 BLOCK_SIZE = 250_000
 MIN_BLOCKS = 8
@@ -74,11 +74,10 @@ class RatingBlocks:
         self.n_blocks = max(MIN_BLOCKS, math.ceil(self.n_ratings / block_size))
 
         if self.users_whole:
-            placed = self._place_by_user(rows, block_size)
+            placed = self._place_by_user(rows, total["n_users"], block_size)
         else:
-            busy = users.where(f"n > {max_per_user}").select("user_id")
-            busy = lookup_table(busy, "busy-users", max_rows=self.n_ratings // max_per_user)
-            placed = self._place_by_user(rows.join(busy, "user_id", "left_anti"), block_size)
+            busy = store(users.where(f"n > {max_per_user}").select("user_id"), "busy-users")
+            placed = self._place_by_user(rows.join(busy, "user_id", "left_anti"), total["n_users"], block_size)
             placed = placed.unionByName(self._scatter(rows.join(busy, "user_id", "left_semi")))
         packed = store(by_block(placed, self.n_blocks).applyInArrow(_pack_block, _PACKED_SCHEMA), "rating-blocks")
 
@@ -131,20 +130,20 @@ class RatingBlocks:
         )
         return rows.cogroup(received).applyInArrow(merge, schema)
 
-    def _place_by_user(self, rows: DataFrame, block_size: int) -> DataFrame:
+    def _place_by_user(self, rows: DataFrame, n_users: int, block_size: int) -> DataFrame:
         """Keep each user's ratings together and, once there are many blocks, users from the same area too."""
         if self.n_blocks == MIN_BLOCKS:
             return rows.withColumns({"copies": F.lit(1), "block": F.pmod(F.hash("user_id"), F.lit(MIN_BLOCKS))})
         sized = rows.join(store(rows.groupBy("business_id").count(), "business-sizes"), "business_id").selectExpr(
-            "user_id AS id",
-            "business_id AS key",
-            "stars",
+            *rows.columns,
+            "xxhash64(user_id) AS id",
+            "xxhash64(business_id) AS key",
             "count AS key_size",
             "1 AS load",
             f"if(count <= {_MAX_LOCAL_RATINGS}, count, 0) AS saving",
         )
-        blocks = assign_blocks(sized, self.n_ratings, block_load=block_size, max_load=block_size, cores=MIN_BLOCKS)
-        return blocks.rows.selectExpr("id AS user_id", "key AS business_id", "stars", "1 AS copies", "block")
+        blocks = assign_blocks(sized, n_users, block_load=block_size, max_load=block_size, cores=MIN_BLOCKS)
+        return blocks.rows.selectExpr(*rows.columns, "1 AS copies", "block")
 
     def _scatter(self, rows: DataFrame) -> DataFrame:
         """Spread ratings over all blocks. Equal ones are kept once, with their number as ``copies``."""
@@ -186,6 +185,7 @@ def _measure_users(rows: DataFrame) -> tuple[DataFrame, dict]:
         users,
         "user-sizes",
         n="nvl(sum(n), 0)",
+        n_users="count(*)",
         busiest="nvl(max(n), 0)",
         typical_stars=f"round(nvl(sum(total) / sum(n), {DEFAULT_STARS}), 3)",
         hash_xor="bit_xor(hash_xor)",

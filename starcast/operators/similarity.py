@@ -44,6 +44,35 @@ def most_similar(
     return _named(matrix, weighting, strongest, "rank", "n_common", "weight")
 
 
+def shared_ratings(
+    matrix: RatingMatrix, weighting: Weighting, k: int = NEIGHBOR_COUNT, sizes: OverlapSizes = OverlapSizes()
+) -> DataFrame:
+    """The evidence for ``most_similar``: each rating that a pair shares, as ``stars`` and ``neighbor_stars``.
+
+    Only the shorter of the two histories is gone through, so an id with very many ratings costs no more than any
+    other neighbour.
+    """
+    side = weighting.side
+    pairs = store(Overlaps(matrix, weighting, sizes).strongest(k, MIN_COMMON_TO_RANK), "most-similar")
+    for end in ("id", "neighbor"):
+        pairs = pairs.join(matrix.ids.selectExpr(f"code AS {end}", f"n_distinct AS {end}_length"), end)
+    pairs = pairs.selectExpr("id", "neighbor", "id_length <= neighbor_length AS own_is_shorter").selectExpr(
+        "*", "if(own_is_shorter, id, neighbor) AS shorter", "if(own_is_shorter, neighbor, id) AS longer"
+    )
+    shorter, longer = (
+        matrix.rows(side).selectExpr(f"id AS {end}", "key", f"stars AS {end}_stars") for end in ("shorter", "longer")
+    )
+    shared = pairs.join(shorter, "shorter").join(longer, ["longer", "key"]).selectExpr(
+        "id",
+        "neighbor",
+        "key",
+        "if(own_is_shorter, shorter_stars, longer_stars) AS stars",
+        "if(own_is_shorter, longer_stars, shorter_stars) AS neighbor_stars",
+    )
+    key = side.other.id_column
+    return _named(matrix, weighting, matrix.decode(shared, side.other, key=key), key, "stars", "neighbor_stars")
+
+
 def _named(matrix: RatingMatrix, weighting: Weighting, pairs: DataFrame, *columns: str) -> DataFrame:
     name = weighting.side.id_column
     return matrix.decode(pairs, weighting.side, id=name, neighbor="neighbor_id").select(name, "neighbor_id", *columns)

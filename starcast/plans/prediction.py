@@ -1,4 +1,4 @@
-"""From rating and request CSV files to prediction CSV files.
+"""From rating and request CSV files to files of predictions and recommendations.
 
 Paths are checked before anything is written. Lines that cannot be loaded go to a quarantine table, by default
 ``<output>.rejected``. Predictions are complete before the output of an earlier run is replaced.
@@ -14,10 +14,11 @@ from starcast.models.methods import Method, predict
 from starcast.models.neighborhood import predict_both
 from starcast.operators.evaluation import join_truth, rmse
 from starcast.operators.statistics import by_source
+from starcast.operators.vector_search import EXACT
 from starcast.schema import PAIR
 from starcast.sources import files
 from starcast.sources.prediction_csv import write_predictions
-from starcast.sources.rating_csv import ParsedLines, read_pairs, read_ratings, write_quarantine
+from starcast.sources.rating_csv import ParsedLines, read_pairs, read_ratings
 from starcast.workspace import concurrently, store
 
 
@@ -36,7 +37,7 @@ def predict_files(
     method = Method(case)
     quarantine_path = _checked_paths(spark, [train_path, request_path], output_path, quarantine_path)
     training, requests = _read_inputs(spark, train_path, request_path, strict)
-    write_quarantine(by_source({"training": training.rejected, "requests": requests.rejected}), quarantine_path)
+    files.replace_table(by_source({"training": training.rejected, "requests": requests.rejected}), quarantine_path)
     predictions = store(predict(training.rows, requests.rows, method), "predictions")
     write_predictions(predictions, output_path, legacy_format)
     return predictions
@@ -55,12 +56,24 @@ def score_files(
     """Score the requested pairs with a saved factor model, write the predictions, and return them."""
     quarantine_path = _checked_paths(spark, [model_path, request_path], output_path, quarantine_path)
     model, requests = load_factors(spark, model_path), read_pairs(spark, request_path, strict)
-    write_quarantine(by_source({"requests": requests.rejected}), quarantine_path)
+    files.replace_table(by_source({"requests": requests.rejected}), quarantine_path)
     predictions = store(model.predict(requests.rows), "predictions")
     write_predictions(predictions, output_path, legacy_format)
     return predictions
 
 
+def recommend_files(
+    spark: SparkSession, model_path: str, rating_path: str, output_path: str, *, n: int = 10, recall: float = EXACT
+) -> DataFrame:
+    """Write each user's ``n`` best businesses by a saved factor model, other than those they rated, as Parquet."""
+    quarantine_path = _checked_paths(spark, [model_path, rating_path], output_path, quarantine_path=None)
+    model, ratings = load_factors(spark, model_path), read_ratings(spark, rating_path)
+    files.replace_table(by_source({"ratings": ratings.rejected}), quarantine_path)
+    recommendations = store(model.recommend(ratings.rows, n=n, recall=recall), "recommendations")
+    files.replace_table(recommendations, output_path)
+    return recommendations
+
+
 def validate_files(spark: SparkSession, train_path: str, validation_path: str) -> DataFrame:
     """One row with each method's root mean squared error over the validation lines that have stars.
 

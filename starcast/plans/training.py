@@ -8,8 +8,9 @@ from starcast.operators.encoding import decode_ids, encode_ids, first_seen_dicti
 from starcast.operators.ratings import usable
 from starcast.operators.statistics import id_frequencies
 from starcast.plans.refresh import dictionary_table
+from starcast.schema import SIDE_ID
 from starcast.sources import files
-from starcast.sources.rating_csv import read_named_ratings, write_quarantine
+from starcast.sources.rating_csv import read_named_ratings
 from starcast.sources.versioned import VersionedTable
 
 
@@ -30,12 +31,12 @@ def train_from_files(
     files.require_inputs(spark, train_path)
     files.require_apart(spark, output_path, train_path)
     lines = read_named_ratings(spark, train_path, strict)
-    write_quarantine(lines.rejected, f"{output_path}/rejected")
+    files.replace_table(lines.rejected, f"{output_path}/rejected")
     ratings = lines.rows
     training = train_embeddings(ratings, f"{output_path}/epochs", settings)
     VersionedTable(spark, f"{output_path}/history").replace(training.errors())
-    ids = first_seen_dictionary(ratings).drop("first_seq").join(id_frequencies(ratings), ["side", "id"])
-    save_factors(FactorModel(ids.join(training.model.vectors, ["side", "id"]), settings.dim), f"{output_path}/model")
+    ids = first_seen_dictionary(ratings).drop("first_seq").join(id_frequencies(ratings), SIDE_ID)
+    save_factors(FactorModel(ids.join(training.model.vectors, SIDE_ID), settings.dim), f"{output_path}/model")
     return load_factors(spark, f"{output_path}/model")
 
 

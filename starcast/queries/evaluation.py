@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.stars import DEFAULT_STARS
-from starcast.models.neighborhood import NeighborhoodModel, predict_both
-from starcast.operators.evaluation import compare_methods, error_metrics, fit_blend, join_truth, prediction_error
+from starcast.models.neighborhood import NeighborhoodModel, predict_both, recommend_item_based
+from starcast.operators.evaluation import (
+    compare_methods,
+    error_metrics,
+    fit_blend,
+    join_truth,
+    prediction_error,
+    ranking_quality,
+)
 from starcast.operators.overlap import NO_CAP
 from starcast.operators.ratings import usable
 from starcast.operators.requests import pair_status
@@ -13,6 +20,8 @@ from starcast.operators.statistics import by_source
 from starcast.operators.weighting import ITEM_COSINE
 from starcast.queries import sql
 from starcast.queries.inputs import rating_matrix, ratings_and_holdout, saved_model
+from starcast.queries.neighborhood import ITEM_BASED_RECOMMENDATIONS_SQL
+from starcast.queries.scoring import TOP_BUSINESSES_PER_USER_SQL
 from starcast.sources.dataset import read_table
 
 NEIGHBOR_CAPS = (5, 15, 50, NO_CAP)
@@ -142,3 +151,24 @@ BLEND_WEIGHTS_SQL = f"""
     SELECT n, intercept, user_weight, item_weight,
            (SELECT sqrt(avg((intercept + user_weight * x + item_weight * y - s) ** 2)) FROM scored) AS rmse
     FROM fit"""
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the item-based and the saved model's top-ten lists hold a business that the user went on to like."""
+    ratings, holdout = ratings_and_holdout(spark, data_dir)
+    lists = {
+        "item_based": recommend_item_based(rating_matrix(spark, data_dir)),
+        "saved_model": saved_model(spark, data_dir).recommend(ratings),
+    }
+    return by_source({name: ranking_quality(ranked, ratings, holdout) for name, ranked in lists.items()})
+
+
+RECOMMENDATION_QUALITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS source, count(*) AS n_users, avg((n_hits > 0)::INTEGER) AS hit_rate,
+               avg(n_hits / n_liked) AS recall, avg(coalesce(1 / first_hit, 0)) AS mean_reciprocal_rank
+        FROM (SELECT count(*) AS n_liked, count(rank) AS n_hits, min(rank) AS first_hit
+              FROM {sql.pairs(f"(FROM {sql.TRUTH} WHERE stars >= 4)")}
+              ANTI JOIN {sql.RATINGS} USING (user_id, business_id) LEFT JOIN ({ranked}) USING (user_id, business_id)
+              GROUP BY user_id)"""
+    for name, ranked in (("item_based", ITEM_BASED_RECOMMENDATIONS_SQL), ("saved_model", TOP_BUSINESSES_PER_USER_SQL))
+)

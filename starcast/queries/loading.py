@@ -7,7 +7,8 @@ from starcast.queries import sql
 from starcast.queries.inputs import csv_files
 from starcast.sources import rating_csv
 from starcast.sources.dataset import read_table
-from starcast.sources.rating_csv import ParsedLines, write_quarantine
+from starcast.sources.files import replace_table
+from starcast.sources.rating_csv import ParsedLines
 from starcast.workspace import new_folder
 
 
@@ -49,7 +50,7 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the training lines: each line that cannot be loaded, its place and the reason."""
     rejected = ParsedLines(rating_csv.parse_ratings(read_table(spark, data_dir, "train_lines"))).rejected
     path = new_folder(spark, "quarantine")
-    write_quarantine(rejected, path)
+    replace_table(rejected, path)
     return spark.read.schema(rejected.schema).parquet(path)
 
 
@@ -86,5 +87,5 @@ LOAD_REPORT_SQL = f"""
 
 
 def _accepted(parsed: ParsedLines) -> DataFrame:
-    write_quarantine(parsed.rejected, new_folder(parsed.lines.sparkSession, "quarantine"))
+    replace_table(parsed.rejected, new_folder(parsed.lines.sparkSession, "quarantine"))
     return parsed.rows.drop("seq")

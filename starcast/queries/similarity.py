@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.neighborhood import NeighborhoodModel
-from starcast.operators.similarity import most_similar, pair_weights
+from starcast.operators.similarity import most_similar, pair_weights, shared_ratings
 from starcast.operators.weighting import ITEM_COSINE, ITEM_PEARSON, USER_COSINE, USER_PEARSON
 from starcast.queries import sql
 from starcast.queries.inputs import rating_matrix
@@ -79,3 +79,19 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SIMILAR_USERS_SQL = f"SELECT * FROM {sql.USER_BASED.most_similar()}"
+
+
+def corating_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why businesses are listed as similar: every user who rated both, with the stars they gave each."""
+    return shared_ratings(rating_matrix(spark, data_dir), ITEM_COSINE)
+
+
+CORATING_USERS_SQL = f"SELECT * FROM {sql.ITEM_BASED.shared_ratings()}"
+
+
+def corated_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why users are listed as similar: every business that both rated, with the stars each gave it."""
+    return shared_ratings(rating_matrix(spark, data_dir), USER_COSINE)
+
+
+CORATED_BUSINESSES_SQL = f"SELECT * FROM {sql.USER_BASED.shared_ratings()}"

@@ -98,6 +98,12 @@ class Neighborhood:
             SELECT id AS {self._id}, neighbor_id, {ranking("id", "weight", "neighbor_id")}, n_common, weight
             FROM {self.weights} WHERE id <> neighbor_id AND n_common >= 2 AND weight > 0 QUALIFY rank <= 15)"""
 
+    def shared_ratings(self) -> str:
+        return f"""(
+            SELECT s.{self._id}, neighbor_id, a.key AS {self._key}, a.stars, b.stars AS neighbor_stars
+            FROM {self.most_similar()} s JOIN {self.cells} a ON a.id = s.{self._id}
+            JOIN {self.cells} b ON b.id = neighbor_id AND b.key = a.key)"""
+
     def neighbors(self, requests: str = REQUESTS) -> str:
         """Each request's neighbours of positive weight, ranked."""
         return f"""(

@@ -1,20 +1,25 @@
 """The Spark session that the command line uses."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Lookups by id meet very popular businesses; split those partitions even where that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
     # One job has more stages than the default cache holds, and code that is compiled again must warm up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression slows down iterative jobs.
+    # Each of these adds a fixed cost to every step, and the iterative jobs have many short ones.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
 }
 
 
-def build_session(name: str = "starcast", overrides: dict[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "starcast", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings. Master, memory and shared folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (overrides or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()

@@ -1,6 +1,6 @@
 """Small file operations on whichever file system Spark uses for a path (HDFS, an object store, local disk)."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -97,3 +97,9 @@ def require_replaceable(spark: SparkSession, output: str) -> None:
     is_file = file_system.getFileStatus(location).isFile()
     if is_file or count_matches(spark, f"{output}/[^_.]*") > count_matches(spark, f"{output}/part-*"):
         raise FileExistsError(f"{output} exists and is not the output of an earlier run")
+
+
+def replace_table(table: DataFrame, path: str) -> None:
+    """Write a Parquet table in place of the output of an earlier run."""
+    require_replaceable(table.sparkSession, path)
+    table.write.mode("overwrite").parquet(path)

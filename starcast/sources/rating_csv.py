@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from starcast.functions.stars import parse_stars
 from starcast.schema import RATING_SCHEMA
-from starcast.sources.files import require_replaceable
 from starcast.sources.lines import first_lines, number_lines, scan_lines
 from starcast.workspace import store
 
@@ -92,12 +91,6 @@ def is_rejected() -> Column:
     return F.col("verdict").isin(*FAULTS)
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Set unusable input aside as a Parquet table, replacing that of an earlier run."""
-    require_replaceable(rejected.sparkSession, path)
-    rejected.write.mode("overwrite").parquet(path)
-
-
 def _parse_positional(lines: DataFrame, needs_stars: bool) -> DataFrame:
     fields = lines.withColumn("fields", F.split("line", ",", len(COLUMNS) + 1)).withColumns(
         {"user_id": F.get("fields", 0), "business_id": F.get("fields", 1), "stars": parse_stars(F.get("fields", 2))}

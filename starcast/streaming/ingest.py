@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.operators.feeds import event_time
 from starcast.operators.ratings import usable
 from starcast.operators.statistics import id_means
-from starcast.schema import PAIR
+from starcast.schema import PAIR, SIDE_ID
 from starcast.sources.lines import TEXT_SCHEMA, file_name
 from starcast.sources.rating_csv import is_rejected, parse_ratings
 from starcast.sources.versioned import VersionedTable
@@ -37,7 +37,7 @@ def track_latest_ratings(events: DataFrame, folder: str, interval: str | None =
 
 def track_means(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep ``n``, ``total`` and ``mean`` of every user and business, counting each event once."""
-    return _track(id_means(events.dropDuplicates(["event_id"])), ["side", "id"], folder, interval)
+    return _track(id_means(events.dropDuplicates(["event_id"])), SIDE_ID, folder, interval)
 
 
 def _track(aggregate: DataFrame, keys: list[str], folder: str, interval: str | None) -> StreamJob:

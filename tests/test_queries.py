@@ -1,25 +1,20 @@
 """The ready-made queries on a real data folder: against their SQL where they have any, else by held-out accuracy."""
 
-import importlib
 import inspect
-import pkgutil
 
 import numpy as np
 import pytest
 
-import starcast.queries
 from starcast.queries import jobs, loading, scoring, sql, streams, training
+from starcast.queries.catalog import all_queries
 from starcast.schema import PAIR
 from tests.support import assert_matches_sql, run_sql, vectors_of
 
 
 def queries_with_sql():
-    for found in pkgutil.iter_modules(starcast.queries.__path__, "starcast.queries."):
-        module = importlib.import_module(found.name)
-        for name, statement in inspect.getmembers(module):
-            if name.endswith("_SQL") and not name.startswith("_"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
+    for name, query in all_queries().items():
+        if statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, statement, id=name)
 
 
 def rows(data_dir, subquery):
