@@ -75,7 +75,7 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer each score request that arrives in a folder with a saved model, exactly once."""
     require_inputs(spark, options.inbox)
     require_apart(spark, options.output, options.inbox, options.model)
-    requests = arriving(spark, options.inbox, REQUEST_EVENT_SCHEMA)
+    requests = arriving(spark, options.inbox, REQUEST_EVENT_SCHEMA, options.horizon)
     serve_factors(requests, load_factors(spark, options.model), options.output, options.interval).wait()
 
 
@@ -125,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = command("watch", _watch, inbox="the folder to watch for rating CSV files", output=_OUTPUT)
     serve = command("serve", _serve, model=_MODEL, inbox="the folder to watch for Parquet requests", output=_OUTPUT)
+    serve.add_argument("--horizon", help="how far out of order requests arrive, such as '1 day'; bounds the state")
 
     query, queries = command("query", _query), all_queries()
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")

@@ -26,7 +26,7 @@ from starcast.models.factors import FactorModel
 from starcast.operators.rating_blocks import BLOCK_SIZE, Block, RatingBlocks
 from starcast.schema import SIDE_ID
 from starcast.sources.versioned import Commit, VersionedTable
-from starcast.workspace import scratch_folder
+from starcast.workspace import LoopState
 
 # Starting vectors hold numbers between minus and plus this.
 START_BOUND = 0.05
@@ -110,8 +110,12 @@ def train_embeddings(
 
 
 def fit_embeddings(ratings: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> FactorModel:
-    """Train in a scratch folder and return the final model."""
-    return train_embeddings(ratings, scratch_folder(ratings.sparkSession, "epochs"), settings).model
+    """The final model of ``train_embeddings``, without keeping the epochs on the way."""
+    blocks, loop = RatingBlocks(ratings, settings.block_size), LoopState("embeddings")
+    state = _first_state(blocks, settings)
+    for epoch in range(1, settings.epochs + 1):
+        state = loop.advance(train_pass(blocks, state, settings, shuffle_seed=epoch))
+    return FactorModel(state.select(*SIDE_ID, "features"), settings.dim)
 
 
 def train_pass(

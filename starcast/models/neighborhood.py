@@ -85,29 +85,29 @@ class NeighborhoodModel:
 
 def predict_user_based(ratings: DataFrame, requests: DataFrame, weighting: Weighting = USER_COSINE) -> DataFrame:
     """For each distinct requested pair, the user-based ``estimate`` and, with two decimals, the ``prediction``."""
-    matrix = RatingMatrix.from_ratings(ratings)
-    return NeighborhoodModel(matrix, weighting).predict(matrix.locate(requests)).select(*PAIR, "estimate", "prediction")
+    matrix, located = RatingMatrix.with_requests(ratings, requests)
+    return NeighborhoodModel(matrix, weighting).predict(located).select(*PAIR, "estimate", "prediction")
 
 
 def predict_item_based(
     ratings: DataFrame, requests: DataFrame, weighting: Weighting = ITEM_COSINE, k: int = NO_CAP
 ) -> DataFrame:
     """The item-based ``prediction`` for each distinct requested pair, from all neighbours or the ``k`` strongest."""
-    matrix = RatingMatrix.from_ratings(ratings)
-    return NeighborhoodModel(matrix, weighting).predict(matrix.locate(requests), [k]).select(*PAIR, "prediction")
+    matrix, located = RatingMatrix.with_requests(ratings, requests)
+    return NeighborhoodModel(matrix, weighting).predict(located, [k]).select(*PAIR, "prediction")
 
 
 def predict_both(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """The unrounded ``user_based`` and ``item_based`` estimates side by side, with the ids' statistics."""
-    matrix = RatingMatrix.from_ratings(ratings)
-    by_user, by_item = _predict_each(matrix, requests, [USER_COSINE, ITEM_COSINE], OverlapSizes())
+    matrix, located = RatingMatrix.with_requests(ratings, requests)
+    by_user, by_item = _predict_each(matrix, located, [USER_COSINE, ITEM_COSINE], OverlapSizes())
     by_user = by_user.selectExpr(*PAIR, "user_mean", "business_mean", "user_n_distinct", "estimate AS user_based")
     return by_user.join(by_item.selectExpr(*PAIR, "estimate AS item_based"), PAIR)
 
 
-def candidate_counts(matrix: RatingMatrix, requests: DataFrame, sizes: OverlapSizes = OverlapSizes()) -> DataFrame:
-    """For each requested pair and method: how many neighbours are possible, and how many have any overlap."""
-    by_user, by_item = _predict_each(matrix, requests, [any_overlap(side) for side in Side], sizes)
+def candidate_counts(matrix: RatingMatrix, located: DataFrame, sizes: OverlapSizes = OverlapSizes()) -> DataFrame:
+    """For each located request and method: how many neighbours are possible, and how many have any overlap."""
+    by_user, by_item = _predict_each(matrix, located, [any_overlap(side) for side in Side], sizes)
     users = ["nvl(business_n_distinct, 0) AS n_user_candidates", "n_neighbors AS n_user_overlapping"]
     items = ["nvl(user_n_distinct, 0) AS n_item_candidates", "n_neighbors AS n_item_overlapping"]
     return by_user.selectExpr(*PAIR, *users).join(by_item.selectExpr(*PAIR, *items), PAIR)
@@ -126,9 +126,9 @@ def recommend_item_based(
     rated = rated.selectExpr("key AS user", "key_size AS n_rated", "stars - total / n AS deviation", "entries")
 
     # The lists travel to their users unopened, unless a user has too many of them for one task.
-    max_rated, n_tasks = sizes.heavy // k, task_count(rated.sparkSession, k * matrix.n_cells, sizes.heavy)
+    max_rated, n_tasks = sizes.heavy // k, task_count(rated.sparkSession, k * matrix.shape.n_cells, sizes.heavy)
     best = _best_unrated(rated.where(f"n_rated <= {max_rated}").repartition(n_tasks, "user"), n)
-    if matrix.longest[Side.USER] > max_rated:
+    if matrix.shape.longest[Side.USER] > max_rated:
         best = best.union(_best_unrated(rated.where(f"n_rated > {max_rated}"), n))
     named = matrix.decode(best, Side.USER, user="user_id")
     return matrix.decode(named, Side.BUSINESS, neighbor="business_id").select(*PAIR, "rank", "score")
@@ -144,11 +144,9 @@ def _best_unrated(rated: DataFrame, n: int) -> DataFrame:
 
 
 def _predict_each(
-    matrix: RatingMatrix, requests: DataFrame, weightings: Sequence[Weighting], sizes: OverlapSizes
+    matrix: RatingMatrix, located: DataFrame, weightings: Sequence[Weighting], sizes: OverlapSizes
 ) -> list[DataFrame]:
-    located = matrix.locate(requests)
-
     def predict(weighting: Weighting) -> DataFrame:
         return NeighborhoodModel(matrix, weighting, sizes).predict(located)
 
-    return concurrently(requests.sparkSession, *(partial(predict, weighting) for weighting in weightings))
+    return concurrently(located.sparkSession, *(partial(predict, weighting) for weighting in weightings))

@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from starcast.operators.ratings import join_sides, usable
 from starcast.operators.requests import distinct_pairs
 from starcast.operators.statistics import id_statistics
-from starcast.schema import PAIR, Side
-from starcast.workspace import store, store_measured
+from starcast.schema import PAIR, SIDE_ID, Side
+from starcast.workspace import concurrently, store, store_measured
+
+
+@dataclass(frozen=True)
+class MatrixShape:
+    """The number of cells and, for each side, the number of ids and the most cells that one of them has."""
+
+    n_cells: int
+    n_ids: dict[Side, int]
+    longest: dict[Side, int]
 
 
 @dataclass(frozen=True)
@@ -24,32 +33,26 @@ class RatingMatrix:
     Attributes:
         ids: ``side``, ``id``, ``code``, ``n``, ``n_distinct``, ``total`` and ``mean``.
         cells: ``stars``, and ``code``, ``n``, ``n_distinct`` and ``total`` of both ids, prefixed by their side.
-        n_cells: the number of cells.
-        n_ids: the number of ids on each side.
-        longest: the largest ``n_distinct`` on each side.
     """
 
     ids: DataFrame
     cells: DataFrame
-    n_cells: int
-    n_ids: dict[Side, int]
-    longest: dict[Side, int]
+    shape: MatrixShape
 
     @classmethod
     def from_ratings(cls, ratings: DataFrame) -> RatingMatrix:
         """Build the matrix. ``seq`` may have any sortable type; without it a pair's highest rating is its last."""
-        ids, measured = store_measured(
-            id_statistics(ratings).orderBy("side", "id").withColumn("code", F.monotonically_increasing_id()),
-            "matrix-ids",
-            n_cells="nvl(sum(n_distinct) div 2, 0)",
-            **{f"n_{side}": f"count_if(side = '{side}')" for side in Side},
-            **{f"longest_{side}": f"nvl(max(if(side = '{side}', n_distinct, 0)), 0)" for side in Side},
+        ids, shape = _code_ids(ratings)
+        return cls(ids, _code_cells(ratings, ids), shape)
+
+    @classmethod
+    def with_requests(cls, ratings: DataFrame, requests: DataFrame) -> tuple[RatingMatrix, DataFrame]:
+        """Build the matrix and ``locate`` some requests at the same time."""
+        ids, shape = _code_ids(ratings)
+        cells, located = concurrently(
+            ratings.sparkSession, lambda: _code_cells(ratings, ids), lambda: _locate(requests, ids)
         )
-        order = "seq" if "seq" in ratings.columns else "stars"
-        latest = usable(ratings).groupBy(PAIR).agg(F.max_by("stars", order).alias("stars"))
-        cells = join_sides(latest, ids, "code", "n", "n_distinct", "total", how="inner").drop(*PAIR)
-        n_ids, longest = ({side: measured[f"{name}_{side}"] for side in Side} for name in ("n", "longest"))
-        return cls(ids, store(cells, "matrix-cells"), measured["n_cells"], n_ids, longest)
+        return cls(ids, cells, shape), located
 
     def rows(self, side: Side) -> DataFrame:
         """The cells as seen from one side: ``id`` with its statistics, ``stars``, and the ``key`` on the other side."""
@@ -58,7 +61,7 @@ class RatingMatrix:
 
     def locate(self, requests: DataFrame) -> DataFrame:
         """Each requested pair once, with ``code``, ``mean`` and ``n_distinct`` of both ids; null for an unknown id."""
-        return store(join_sides(distinct_pairs(requests), self.ids, "code", "mean", "n_distinct"), "requests")
+        return _locate(requests, self.ids)
 
     def decode(self, table: DataFrame, side: Side, **names: str) -> DataFrame:
         """Replace code columns of one side by ids. Each keyword maps a code column to the name of its id column."""
@@ -69,5 +72,27 @@ class RatingMatrix:
 
 
 def oriented(side: Side) -> list[str]:
-    """Expressions that name the code on ``side`` as ``id``, the other as ``key``, and count the key's partners."""
+    """Expressions that name the code on ``side`` as ``id``, the other as ``key``, and count the key's ids."""
     return [f"{side}_code AS id", f"{side.other}_code AS key", f"{side.other}_n_distinct AS key_size"]
+
+
+def _code_ids(ratings: DataFrame) -> tuple[DataFrame, MatrixShape]:
+    ids, measured = store_measured(
+        id_statistics(ratings).orderBy(SIDE_ID).withColumn("code", F.monotonically_increasing_id()),
+        "matrix-ids",
+        n_cells="nvl(sum(n_distinct) div 2, 0)",
+        **{f"n_{side}": f"count_if(side = '{side}')" for side in Side},
+        **{f"longest_{side}": f"nvl(max(if(side = '{side}', n_distinct, 0)), 0)" for side in Side},
+    )
+    n_ids, longest = ({side: measured[f"{name}_{side}"] for side in Side} for name in ("n", "longest"))
+    return ids, MatrixShape(measured["n_cells"], n_ids, longest)
+
+
+def _code_cells(ratings: DataFrame, ids: DataFrame) -> DataFrame:
+    order = "seq" if "seq" in ratings.columns else "stars"
+    latest = usable(ratings).groupBy(PAIR).agg(F.max_by("stars", order).cast("double").alias("stars"))
+    return store(join_sides(latest, ids, "code", "n", "n_distinct", "total", how="inner").drop(*PAIR), "matrix-cells")
+
+
+def _locate(requests: DataFrame, ids: DataFrame) -> DataFrame:
+    return store(join_sides(distinct_pairs(requests), ids, "code", "mean", "n_distinct"), "requests")

@@ -11,8 +11,9 @@ of the same hub are never joined on it, and nothing is lost:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.overlap.lists import OverlapSizes
 from starcast.operators.ranking import number_rows
-from starcast.workspace import lookup_table, store
+from starcast.workspace import lookup_table, store, store_measured, task_count
 
 NO_HUB = -1
 
@@ -21,12 +22,12 @@ _WITHOUT_HUB = {"hub": NO_HUB, "hub_x": 0.0, "hub_y": 0.0, "hub_stars": 0.0, "n_
 
 
 class Hubs:
-    """The followers of all keys with more than ``min_size`` ids, among ``n_cells`` cells."""
+    """The followers of all hubs among ``n_cells`` cells."""
 
-    def __init__(self, cells: DataFrame, n_cells: int, min_size: int):
-        self._max_hubs = n_cells // min_size
+    def __init__(self, cells: DataFrame, n_cells: int, sizes: OverlapSizes):
+        self._sizes, self._max_hubs = sizes, n_cells // sizes.hub
         busiest = F.max(F.struct("key_size", "key", "x", "y", "stars", "center")).alias("cell")
-        followers = cells.where(f"key_size > {min_size}").groupBy("id").agg(busiest).selectExpr(
+        followers = cells.where(f"key_size > {sizes.hub}").groupBy("id").agg(busiest).selectExpr(
             "id", "cell.key AS hub", "cell.x AS hub_x", "cell.y AS hub_y", "cell.stars AS hub_stars", "cell.center"
         )
         self._followers = store(followers, "followers")
@@ -47,19 +48,21 @@ class Hubs:
         )
         return self._about_own_hub(requests).join(lookup_table(sums, "hub-sums", 2 * self._max_hubs), ["key", "sign"])
 
-    def first_unlisted(self, requests: DataFrame, listed: DataFrame, k: int, tile_size: int) -> DataFrame:
+    def first_unlisted(self, requests: DataFrame, listed: DataFrame, k: int) -> DataFrame:
         """For each follower that asks about its hub: at least the ``k`` lowest neighbours that share nothing else.
 
         They all have weight 1, so no later one can be among the strongest. If ``m`` followers of the right sign
         are ``listed`` because they do share something else, the others are among the first ``m + k``.
         """
-        listed = listed.where("in_hub_sum")
+        listed, step = listed.where("in_hub_sum"), self._sizes.tile
+        counted = self._about_own_hub(requests).join(listed.groupBy("id", "key").count(), ["id", "key"], "left")
+        wanted, total = store_measured(
+            counted.selectExpr("id", "key", "sign", f"nvl(count, 0) + {k} AS last"), "wanted", n="nvl(sum(last), 0)"
+        )
         places = (
-            self._about_own_hub(requests)
-            .join(listed.groupBy("id", "key").count(), ["id", "key"], "left")
-            .withColumn("last", F.expr(f"nvl(count, 0) + {k}"))
-            .withColumn("first", F.expr(f"explode(sequence(1, last, {tile_size}))"))
-            .withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {tile_size - 1})))"))
+            wanted.withColumn("first", F.expr(f"explode(sequence(1, last, {step}))"))
+            .repartition(task_count(wanted.sparkSession, total["n"], self._sizes.block), "id", "first")
+            .withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {step - 1})))"))
         )
         in_order = store(number_rows(self._by_sign(), ["key", "sign"], ["neighbor"], "place"), "follower-order")
         return (

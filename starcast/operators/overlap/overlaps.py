@@ -30,11 +30,11 @@ class Overlaps:
         self, matrix: RatingMatrix, weighting: Weighting, sizes: OverlapSizes = OverlapSizes(), skip_hubs: bool = True
     ):
         self._weighting, self._sizes = weighting, sizes
-        self._n_cells, self._n_ids = matrix.n_cells, matrix.n_ids[weighting.side]
+        self._n_cells, self._n_ids = matrix.shape.n_cells, matrix.shape.n_ids[weighting.side]
         values = {"x": F.expr(weighting.own), "y": F.expr(weighting.other), "center": F.expr(weighting.center)}
         cells = matrix.rows(weighting.side).withColumns(values).drop("n", "total")
-        if skip_hubs and matrix.longest[weighting.side.other] > sizes.hub:
-            self._hubs = Hubs(cells, matrix.n_cells, sizes.hub)
+        if skip_hubs and matrix.shape.longest[weighting.side.other] > sizes.hub:
+            self._hubs = Hubs(cells, self._n_cells, sizes)
             cells = self._hubs.annotate(cells)
             # The cells are read several times. Repeating the join is cheaper than storing it, unless it shuffles.
             self._cells = cells if self._n_ids <= sizes.broadcast else store(cells, "cells-with-hubs")
@@ -101,7 +101,7 @@ class Overlaps:
     def _rank(self, requests: DataFrame, listed: DataFrame, k: int) -> DataFrame:
         neighbors = listed.where("weight > 0").drop("in_hub_sum")
         if self._uses_hub_sums:
-            neighbors = neighbors.unionByName(self._hubs.first_unlisted(requests, listed, k, self._sizes.tile))
+            neighbors = neighbors.unionByName(self._hubs.first_unlisted(requests, listed, k))
         return rank_best(neighbors, ["id", "key"], "weight", "neighbor", k)
 
     def _divide_requests(self, requests: DataFrame, list_own_hub: bool) -> list[InBlocks | ByJoin]:

@@ -84,7 +84,7 @@ class RatingBlocks:
         self._ratings = packed.select("block", "ratings")
         places = F.sort_array(F.collect_list(F.expr("shiftleft(bigint(block), 32) + pos"))).alias("places")
         entries = packed.select("block", F.posexplode("ids")).select("block", "pos", "col.*")
-        self.ids = entries.groupBy(SIDE_ID).agg(F.sum("n").alias("n"), places)
+        self.ids = store(entries.groupBy(SIDE_ID).agg(F.sum("n").alias("n"), places), "block-ids")
 
     def state_of(self, vectors: DataFrame) -> DataFrame:
         """Make a state of a per-id table that has a row for every id of the ratings. Other rows are left out."""
@@ -100,7 +100,7 @@ class RatingBlocks:
 
         copies = (
             _with_code(state)
-            .select(F.explode("places").alias("place"), "code", *reads)
+            .selectExpr("explode(places) AS place", "code", *reads)
             .withColumn("block", F.expr("int(shiftright(place, 32))"))
         )
         return by_block(self._ratings, self.n_blocks).cogroup(by_block(copies, self.n_blocks)).applyInArrow(run, schema)
@@ -158,7 +158,7 @@ class Step:
     Attributes:
         contribute: gives a matrix of ``width`` columns, with a row for each row of the block's state.
         apply: given some rows of the state and the sum of the contributions to each, gives the columns that change.
-        reads: the columns of the state that ``contribute`` needs.
+        reads: the columns of the state that ``contribute`` needs, as SQL expressions.
         discards: the columns that ``apply`` replaces without reading them.
         dtype: the precision in which contributions travel.
     """

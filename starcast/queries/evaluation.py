@@ -13,6 +13,7 @@ from starcast.operators.evaluation import (
     prediction_error,
     ranking_quality,
 )
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.overlap import NO_CAP
 from starcast.operators.ratings import usable
 from starcast.operators.requests import pair_status
@@ -66,8 +67,9 @@ SAVED_MODEL_ERROR_SQL = " UNION ALL ".join(
 
 def error_by_pair_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based method's held-out error for warm pairs and for each kind of cold pair."""
-    matrix, truth = rating_matrix(spark, data_dir), usable(read_table(spark, data_dir, "holdout"))
-    predictions = NeighborhoodModel(matrix, ITEM_COSINE).predict(matrix.locate(truth))
+    ratings, truth = ratings_and_holdout(spark, data_dir)
+    matrix, located = RatingMatrix.with_requests(ratings, usable(truth))
+    predictions = NeighborhoodModel(matrix, ITEM_COSINE).predict(located)
     return prediction_error(predictions.withColumn("status", pair_status()), truth, "status")
 
 
@@ -110,8 +112,9 @@ ERROR_BY_HISTORY_LENGTH_SQL = f"""
 
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based method's held-out error with 5, 15 and 50 neighbours per pair, and with all (``k`` = 0)."""
-    matrix, truth = rating_matrix(spark, data_dir), usable(read_table(spark, data_dir, "holdout"))
-    predictions = NeighborhoodModel(matrix, ITEM_COSINE).predict(matrix.locate(truth), NEIGHBOR_CAPS)
+    ratings, truth = ratings_and_holdout(spark, data_dir)
+    matrix, located = RatingMatrix.with_requests(ratings, usable(truth))
+    predictions = NeighborhoodModel(matrix, ITEM_COSINE).predict(located, NEIGHBOR_CAPS)
     rows = [
         F.struct(
             F.lit(k).alias("k"),

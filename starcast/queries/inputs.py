@@ -11,13 +11,20 @@ from starcast.workspace import new_folder
 
 
 def ratings_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training ratings, and the pairs to score with their true stars."""
     return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "holdout")
 
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
+    """The matrix of the training ratings."""
     return RatingMatrix.from_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def matrix_and_requests(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, DataFrame]:
+    """The matrix of the training ratings, and the held-out pairs located in it."""
+    return RatingMatrix.with_requests(*ratings_and_holdout(spark, data_dir))
+
+
 def saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The embeddings in the folder's two vector tables."""
     users, businesses = (read_table(spark, data_dir, name) for name in ("user_vectors", "business_vectors"))

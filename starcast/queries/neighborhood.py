@@ -8,9 +8,8 @@ from starcast.operators import requests
 from starcast.operators.similarity import NEIGHBOR_COUNT
 from starcast.operators.weighting import ITEM_COSINE, ITEM_PEARSON, USER_CENTERED, USER_COSINE, USER_PEARSON, Weighting
 from starcast.queries import sql
-from starcast.queries.inputs import rating_matrix, ratings_and_holdout
+from starcast.queries.inputs import matrix_and_requests, rating_matrix, ratings_and_holdout
 from starcast.schema import PAIR
-from starcast.sources.dataset import read_table
 
 
 def predict_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,8 @@ def approx_user_based_predictions(spark: SparkSession, data_dir: str) -> DataFra
     Raters who share nothing else with the asking user enter as one sum instead of one by one. That shortcut costs
     no accuracy, so none has to be given up.
     """
-    matrix = rating_matrix(spark, data_dir)
-    predictions = NeighborhoodModel(matrix, USER_COSINE).predict(matrix.locate(read_table(spark, data_dir, "holdout")))
+    matrix, located = matrix_and_requests(spark, data_dir)
+    predictions = NeighborhoodModel(matrix, USER_COSINE).predict(located)
     return predictions.selectExpr(*PAIR, "nvl(business_n_distinct, 0) AS n_raters", "estimate AS prediction")
 
 
@@ -112,7 +111,7 @@ COLD_START_PREDICTIONS_SQL = f"""
 
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out pair, how many neighbours each method could use, to see which one has evidence."""
-    return neighborhood.candidate_counts(rating_matrix(spark, data_dir), read_table(spark, data_dir, "holdout"))
+    return neighborhood.candidate_counts(*matrix_and_requests(spark, data_dir))
 
 
 def _candidates_sql(method: sql.Neighborhood, label: str, own: str, key: str) -> str:
@@ -129,8 +128,8 @@ CANDIDATE_COUNTS_SQL = f"""
 
 def top_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out pair, the 15 businesses the user rated that weigh most in its item-based prediction."""
-    matrix = rating_matrix(spark, data_dir)
-    return NeighborhoodModel(matrix, ITEM_COSINE).top_neighbors(matrix.locate(read_table(spark, data_dir, "holdout")))
+    matrix, located = matrix_and_requests(spark, data_dir)
+    return NeighborhoodModel(matrix, ITEM_COSINE).top_neighbors(located)
 
 
 TOP_ITEM_NEIGHBORS_SQL = f"SELECT * EXCLUDE (deviation) FROM {sql.ITEM_BASED.neighbors()} WHERE rank <= 15"
@@ -138,8 +137,8 @@ TOP_ITEM_NEIGHBORS_SQL = f"SELECT * EXCLUDE (deviation) FROM {sql.ITEM_BASED.nei
 
 def top_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out pair, the 15 raters of the business who weigh most in its user-based prediction."""
-    matrix = rating_matrix(spark, data_dir)
-    return NeighborhoodModel(matrix, USER_COSINE).top_neighbors(matrix.locate(read_table(spark, data_dir, "holdout")))
+    matrix, located = matrix_and_requests(spark, data_dir)
+    return NeighborhoodModel(matrix, USER_COSINE).top_neighbors(located)
 
 
 TOP_USER_NEIGHBORS_SQL = f"SELECT * EXCLUDE (deviation) FROM {sql.USER_BASED.neighbors()} WHERE rank <= 15"
@@ -161,6 +160,6 @@ ITEM_BASED_RECOMMENDATIONS_SQL = f"""
 
 
 def _warm_estimates(spark: SparkSession, data_dir: str, weighting: Weighting) -> DataFrame:
-    matrix = rating_matrix(spark, data_dir)
-    warm = matrix.locate(read_table(spark, data_dir, "holdout")).where(WARM)
+    matrix, located = matrix_and_requests(spark, data_dir)
+    warm = located.where(WARM)
     return NeighborhoodModel(matrix, weighting).predict(warm).select(*PAIR, "n_neighbors", "weight_sum", "raw")

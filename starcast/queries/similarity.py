@@ -6,8 +6,7 @@ from starcast.models.neighborhood import NeighborhoodModel
 from starcast.operators.similarity import most_similar, pair_weights, shared_ratings
 from starcast.operators.weighting import ITEM_COSINE, ITEM_PEARSON, USER_COSINE, USER_PEARSON
 from starcast.queries import sql
-from starcast.queries.inputs import rating_matrix
-from starcast.sources.dataset import read_table
+from starcast.queries.inputs import matrix_and_requests, rating_matrix
 
 STRONG_MIN_COMMON = 5
 STRONG_MIN_WEIGHT = 0.5
@@ -54,8 +53,8 @@ USER_CORATED_PEARSON_SQL = f"SELECT * FROM {sql.Neighborhood('user', 'pearson').
 
 def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directed weight from each asking user to the overlapping raters of the businesses they ask about."""
-    matrix = rating_matrix(spark, data_dir)
-    return NeighborhoodModel(matrix, USER_COSINE).weights(matrix.locate(read_table(spark, data_dir, "holdout")))
+    matrix, located = matrix_and_requests(spark, data_dir)
+    return NeighborhoodModel(matrix, USER_COSINE).weights(located)
 
 
 USER_SIMILARITY_SQL = f"""

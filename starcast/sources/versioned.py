@@ -42,10 +42,17 @@ class VersionedTable:
     max_changes: int = 16
 
     def latest(self) -> Commit | None:
+        """The current version, or None if nothing has been committed yet."""
         found = files.last_match(self.spark, f"{self.path}/commits/*.json")
         return self._read_commit(found) if found else None
 
+    def next_version(self) -> int:
+        """The version that the next write will create."""
+        latest = self.latest()
+        return latest.version + 1 if latest else 1
+
     def commit(self, version: int) -> Commit:
+        """An earlier version, to pass to ``read``."""
         return self._read_commit(self._commit_path(version))
 
     def read(self, commit: Commit | None = None) -> DataFrame:

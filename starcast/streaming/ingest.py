@@ -10,7 +10,7 @@ from starcast.schema import PAIR, SIDE_ID
 from starcast.sources.lines import TEXT_SCHEMA, file_name
 from starcast.sources.rating_csv import is_rejected, parse_ratings
 from starcast.sources.versioned import VersionedTable
-from starcast.streaming.runner import StreamJob, start, start_batches, upsert_once
+from starcast.streaming.runner import StreamJob, start, start_batches, upsert_once, without_repeats
 
 
 def load_rating_files(spark: SparkSession, inbox: str, folder: str, interval: str | None = None) -> StreamJob:
@@ -37,7 +37,7 @@ def track_latest_ratings(events: DataFrame, folder: str, interval: str | None =
 
 def track_means(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep ``n``, ``total`` and ``mean`` of every user and business, counting each event once."""
-    return _track(id_means(events.dropDuplicates(["event_id"])), SIDE_ID, folder, interval)
+    return _track(id_means(without_repeats(events, "event_id")), SIDE_ID, folder, interval)
 
 
 def _track(aggregate: DataFrame, keys: list[str], folder: str, interval: str | None) -> StreamJob:

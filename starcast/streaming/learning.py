@@ -12,7 +12,7 @@ from starcast.operators.rating_blocks import RatingBlocks
 from starcast.operators.ratings import usable
 from starcast.schema import SIDE_ID, Side
 from starcast.sources.versioned import VersionedTable
-from starcast.streaming.runner import StreamJob, start_batches, upsert_once
+from starcast.streaming.runner import StreamJob, start_batches, upsert_once, without_repeats
 from starcast.workspace import store
 
 
@@ -38,7 +38,7 @@ def update_embeddings(
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_once(table, batch_id, lambda: _train_on(batch, batch_id, table, settings, sweeps))
 
-    query = start_batches(usable(events).dropDuplicates(["event_id"]), folder, handle, interval)
+    query = start_batches(without_repeats(usable(events), "event_id"), folder, handle, interval)
     return StreamJob([query], lambda: table.read().select("side", "id", "is_new", "n", "features"))
 
 
@@ -51,7 +51,7 @@ def _train_on(
     average = {side: F.lit(vector) for side, vector in commit.notes["averages"].items()}
     side_average = F.when(F.col("side") == Side.USER.value, average[Side.USER]).otherwise(average[Side.BUSINESS])
 
-    ids = store(blocks.ids.withColumnRenamed("n", "n_added"), "batch-ids")
+    ids = blocks.ids.withColumnRenamed("n", "n_added")
     known = table.read(commit).join(ids, SIDE_ID)
     new = init_embeddings(ids.join(known, SIDE_ID, "left_anti"), settings.dim, settings.seed).withColumns(
         {"features": F.zip_with("features", side_average, lambda x, y: x + y), "is_new": F.lit(True), "n": F.lit(0)}

@@ -8,7 +8,7 @@ from starcast.operators.feeds import MICROS_PER_HOUR, event_time, period_number,
 from starcast.operators.ratings import has_ids, usable
 from starcast.schema import PAIR
 from starcast.sources.versioned import VersionedTable
-from starcast.streaming.runner import StreamJob, start_batches, upsert_once
+from starcast.streaming.runner import StreamJob, start_batches, upsert_once, without_repeats
 
 OUTCOME_HOURS = 7 * 24
 
@@ -40,7 +40,7 @@ def track_daily_error(events: DataFrame, model: FactorModel, folder: str, interv
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_once(table, batch_id, lambda: changed_days(batch))
 
-    query = start_batches(usable(events).dropDuplicates(["event_id"]), folder, handle, interval)
+    query = start_batches(without_repeats(usable(events), "event_id"), folder, handle, interval)
     return StreamJob([query], lambda: table.read().select("day", "n", "n_cold", "rmse", "mae"))
 
 
@@ -55,24 +55,25 @@ def match_outcomes(
 ) -> StreamJob:
     """Pair each request with the ratings of its pair made up to ``hours`` later, and with the model's prediction.
 
-    The streams are joined on the pair and the period of ``hours``, so a much-requested pair never builds one long
-    list of state. Its requests are also spread over ``salts`` keys, each of which gets a copy of its ratings.
+    Time is cut into periods of ``hours``, and a request waits in its own period and the next. The streams are joined
+    on the pair and the period, so a much-requested pair never builds one long list of state. Its requests are also
+    spread over ``salts`` keys, each of which gets a copy of its ratings.
     """
     table = VersionedTable(requests.sparkSession, f"{folder}/table")
-    asked = requests.where(has_ids()).where("asked_at IS NOT NULL").dropDuplicates(["request_id"]).select(
+    asked_in = period_number("asked_at", hours)
+    asked = without_repeats(requests.where(has_ids()).where("asked_at IS NOT NULL"), "request_id").select(
         "request_id",
         *PAIR,
         F.unix_micros("asked_at").alias("asked"),
-        period_number("asked_at", hours).alias("period"),
+        F.explode(F.array(asked_in, asked_in + 1)).alias("period"),
         F.expr(f"pmod(hash(request_id), {salts}) AS salt"),
     )
-    period = period_number("rated_at", hours)
-    rated = usable(events).where("rated_at IS NOT NULL").dropDuplicates(["event_id"]).select(
+    rated = without_repeats(usable(events).where("rated_at IS NOT NULL"), "event_id").select(
         "event_id",
         *PAIR,
         "stars",
         F.unix_micros("rated_at").alias("rated"),
-        F.explode(F.array(period - 1, period)).alias("period"),
+        period_number("rated_at", hours).alias("period"),
         F.explode(F.lit(list(range(salts)))).alias("salt"),
     )
     matches = (

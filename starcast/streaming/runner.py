@@ -4,8 +4,8 @@ A job owns one folder, with its ``checkpoint``, its ``table`` and, where it reje
 Starting the job again on that folder continues where it stopped. With an ``interval`` such as ``"1 minute"`` a
 job keeps running; without one it works through what has arrived and stops.
 
-Events may be any number of days late and still count, so the jobs set no watermark. Their state therefore grows
-with the feed, and is kept in RocksDB rather than on the heap.
+An event counts however long after its ``rated_at`` or ``asked_at`` it arrives, so those times carry no watermark.
+State is kept in RocksDB rather than on the heap.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -50,13 +52,24 @@ class StreamJob:
             query.stop()
 
 
-def arriving(spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, at most ``max_files`` files per batch."""
-    limits = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-    return spark.readStream.schema(schema).options(**limits).parquet(inbox)
+def arriving(spark: SparkSession, inbox: str, schema: StructType | str, horizon: str | None = None) -> DataFrame:
+    """The events in the Parquet files that appear in a folder.
+
+    To recognize repeated deliveries, jobs remember every event. Give a ``horizon`` such as ``"1 day"`` if events
+    first reach the folder in order of ``received_at``, give or take that much. Older events are then forgotten:
+    a repeat keeps the ``received_at`` of its first delivery, so anything that old can only be a repeat.
+    """
+    stream = spark.readStream.schema(schema).parquet(inbox)
+    return stream if horizon is None else stream.withWatermark("received_at", horizon)
+
+
+def without_repeats(stream: DataFrame, *ids: str) -> DataFrame:
+    """Only the first delivery of each event, which the ``ids`` columns name."""
+    return stream.dropDuplicates([*ids, "received_at"])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start a query, with one state partition per core unless the session sets the number of shuffle partitions."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with _session_defaults(spark, defaults):

@@ -4,7 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starcast.models.embeddings import EmbeddingSettings, init_embeddings, train_embeddings, train_pass, with_optimizer
+from starcast.models.embeddings import (
+    EmbeddingSettings,
+    fit_embeddings,
+    init_embeddings,
+    train_embeddings,
+    train_pass,
+    with_optimizer,
+)
 from starcast.models.fine_tuning import fine_tune
 from starcast.operators.rating_blocks import RatingBlocks
 from tests.support import (
@@ -94,6 +101,12 @@ def test_a_resumed_run_reaches_the_unbroken_model(spark, tmp_path):
         assert_close(ours, theirs, tolerance=1e-7)
 
 
+def test_saving_the_epochs_does_not_change_the_model(spark, tmp_path):
+    ratings = ratings_table(spark, TRAINING)
+    saved, unsaved = train_embeddings(ratings, str(tmp_path), SHORT).model, fit_embeddings(ratings, SHORT)
+    assert rows_of(saved.vectors) == rows_of(unsaved.vectors)
+
+
 def test_other_ratings_or_settings_start_afresh(spark, tmp_path):
     runs = [(TRAINING, SHORT), (TRAINING[1:], SHORT), (TRAINING[1:], replace(SHORT, seed=7))]
     for last_epoch, (rows, settings) in enumerate(runs, start=1):

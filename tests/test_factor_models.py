@@ -79,6 +79,11 @@ def test_users_for_each_business_match_brute_force(model, ratings):
     assert_close(by_key(model.recommend(ratings, Side.BUSINESS, n=4, sizes=CLUSTERED), PAIR, "rank", "score"), expected)
 
 
+def test_a_model_with_an_empty_side_recommends_nothing(spark, ratings):
+    for side in Side:
+        assert factor_model(spark, {"u1": [1, 2]}, {}).recommend(ratings, side).isEmpty()
+
+
 def test_approximate_lists_are_full_and_nearly_right(model, ratings):
     found = by_key(model.recommend(ratings, n=4, recall=APPROXIMATE, sizes=CLUSTERED), PAIR, "score")
     best = {user: best_first(vector, BUSINESSES, lambda b: (user, b) in RATED)[:4] for user, vector in USERS.items()}

@@ -5,19 +5,23 @@ import json
 import pytest
 
 from starcast.cli import main
-from starcast.models.factors import load_factors
+from starcast.models.factors import load_factors, save_factors
 from starcast.plans.prediction import predict_files
 from starcast.plans.training import read_decoded, write_encoded
-from starcast.schema import PAIR
+from starcast.schema import PAIR, REQUEST_EVENT_SCHEMA
 from starcast.sources.prediction_csv import read_predictions
+from starcast.sources.versioned import VersionedTable
 from tests.brute_force import BruteForce
 from tests.support import (
     UNUSABLE,
     assert_close,
+    at,
     by_key,
+    factor_model,
     ratings_table,
     rows_of,
     skewed_ratings,
+    table,
     vectors_of,
     write_files,
 )
@@ -37,6 +41,13 @@ def requests(tmp_path):
     return write_files(tmp_path / "requests", a=[*(f"{u},{b},4.25" for u, b in REQUESTS), "u0,b0", "user_id,x", ",b1"])
 
 
+@pytest.fixture
+def model(spark, tmp_path):
+    path = str(tmp_path / "model")
+    save_factors(factor_model(spark, {"a": [1, 0], "b": [0, 1]}, {"x": [5, 1], "y": [4, 2], "z": [3, 3]}), path)
+    return path
+
+
 def expected_predictions(case):
     if case == 2:
         slow = BruteForce(RATINGS, "user", "directed")
@@ -104,6 +115,32 @@ def test_trained_embeddings_can_be_scored_from_their_folder(spark, tmp_path, req
     assert_close(by_key(read_predictions(spark, output), PAIR, "prediction"), expected)
 
 
+def test_recommendations_leave_out_what_was_rated(spark, tmp_path, model):
+    output = str(tmp_path / "out")
+    main(["recommend", model, write_files(tmp_path / "rated", a=["a,x,5", "b,z,oops"]), output, "--count", "1"])
+    assert rows_of(spark.read.parquet(output)) == [("a", "y", 1, 4), ("b", "z", 1, 3)]
+    assert rows_of(spark.read.parquet(f"{output}.rejected"), "line") == [("b,z,oops",)]
+
+
+def test_serving_again_answers_only_new_requests(spark, tmp_path, model):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+    requests = [(1, "a", "x", None, at(0)), (2, "b", "new", None, at(1))]
+    for delivered in (requests[:1], requests):
+        table(spark, delivered, REQUEST_EVENT_SCHEMA).write.mode("append").parquet(inbox)
+        main(["serve", model, inbox, output])
+    assert rows_of(VersionedTable(spark, f"{output}/table").read(), "request_id", "prediction") == [(1, 5), (2, 3)]
+
+
+def test_a_query_runs_by_name(spark, tmp_path, capsys):
+    data, output = tmp_path / "data", str(tmp_path / "out")
+    ratings_table(spark, [("a", "x", 4.0), ("b", "x", 1.0), *UNUSABLE]).write.parquet(str(data / "ratings.parquet"))
+    main(["query", "business_means", str(data), "--output", output])
+    assert rows_of(spark.read.parquet(output)) == [("x", 2, 2, 5, 2.5)]
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    assert "business_means: Each business's rating count" in capsys.readouterr().out
+
+
 def test_encoded_ratings_decode_from_what_was_written(spark, tmp_path):
     write_encoded(ratings_table(spark, [*UNUSABLE, ("z", "y", 1.0), ("a", "y", 2.0), ("z", "x", 3.0)]), str(tmp_path))
     decoded = rows_of(read_decoded(spark, str(tmp_path)), "stars", "user_idx", "business_idx", *PAIR)

@@ -120,6 +120,15 @@ def test_errors_count_repeated_truth_rows(spark):
     assert rows_of(nothing) == [("constant", 0, None, None)]
 
 
+def test_lists_are_measured_against_newly_liked_businesses(spark):
+    ranked = [("a", "w", 1), ("a", "x", 2), ("b", "x", 1), ("idle", "x", 1)]
+    lists = table(spark, ranked, "user_id string, business_id string, rank int")
+    liked = [("a", "x", 5.0), ("a", "x", 4.0), ("a", "y", 4.0), ("a", "old", 5.0), ("no list", "x", 4.5)]
+    truth = ratings_table(spark, [*liked, ("a", "w", 3.5), ("b", "x", 1.0), *UNUSABLE])
+    quality = evaluation.ranking_quality(lists, ratings_table(spark, [("a", "old", 2.0)]), truth)
+    assert quality.first().asDict() == {"n_users": 2, "hit_rate": 0.5, "recall": 0.25, "mean_reciprocal_rank": 0.25}
+
+
 def test_the_blend_is_the_least_squares_fit(spark):
     x, y, stars = np.random.default_rng(0).uniform(1, 5, (3, 50))
     schema = "user_id string, business_id string, x double, y double"

@@ -5,9 +5,12 @@ import inspect
 import numpy as np
 import pytest
 
+from starcast.operators.vector_search import APPROXIMATE, SearchSizes
 from starcast.queries import jobs, loading, scoring, sql, streams, training
 from starcast.queries.catalog import all_queries
+from starcast.queries.inputs import saved_model
 from starcast.schema import PAIR
+from starcast.sources.dataset import read_table
 from tests.support import assert_matches_sql, run_sql, vectors_of
 
 
@@ -71,8 +74,15 @@ def test_streamed_training_improves_on_the_saved_model(spark, data_dir):
     assert np.abs(errors).mean() < 0.8 * (warm.prediction - warm.stars).abs().mean()
 
 
-def test_approximate_recommendations_reach_the_tenth_best_score(spark, data_dir):
+def approximately_in_small_cells(spark, data_dir):
+    """The approximate search as it runs on a model too large for a single cell."""
+    ratings, sizes = read_table(spark, data_dir, "ratings"), SearchSizes(flat=0, cell=20)
+    return saved_model(spark, data_dir).recommend(ratings, recall=APPROXIMATE, sizes=sizes)
+
+
+@pytest.mark.parametrize("query", [scoring.approx_top_businesses_per_user, approximately_in_small_cells])
+def test_approximate_recommendations_reach_the_tenth_best_score(spark, data_dir, query):
     exact = rows(data_dir, f"({scoring.TOP_BUSINESSES_PER_USER_SQL})")
-    found = scoring.approx_top_businesses_per_user(spark, data_dir).toPandas()
+    found = query(spark, data_dir).toPandas()
     assert len(found) == len(exact)
     assert (found.score >= found.user_id.map(exact.groupby("user_id").score.min()) - 1e-6).mean() >= 0.95

@@ -1,4 +1,4 @@
-"""Each job gets two deliveries. In between it is restarted and made to repeat its last batch, as after a crash."""
+"""Each job is restarted between deliveries. After the first it is made to repeat its batch, as after a crash."""
 
 import math
 from datetime import date
@@ -52,15 +52,16 @@ def folder(tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path, folder):
-    def deliver_and_run(start_job, requests=None, events=None):
+    def deliver_and_run(start_job, requests=None, events=None, horizon=None):
         offered = (requests, REQUEST_EVENT_SCHEMA), (events, RATING_EVENT_SCHEMA)
         feeds = [(rows, schema) for rows, schema in offered if rows]
-        for delivery in range(2):
-            forget_commits(folder)
+        for delivery in range(len(feeds[0][0])):
+            if delivery == 1:
+                forget_commits(folder)
             streams = []
             for place, (rows, schema) in enumerate(feeds):
                 table(spark, rows[delivery], schema).write.mode("append").parquet(str(tmp_path / f"inbox{place}"))
-                streams.append(arriving(spark, str(tmp_path / f"inbox{place}"), schema))
+                streams.append(arriving(spark, str(tmp_path / f"inbox{place}"), schema, horizon))
             job = start_job(*streams).wait()
         return job.read()
 
@@ -96,6 +97,13 @@ def test_running_means_count_each_event_once(run, folder):
     assert rows_of(means) == [("business", "x", 2, 5, 2.5), ("business", "y", 2, 7, 3.5), ("user", "a", 4, 12, 3)]
 
 
+def test_with_a_horizon_old_repeats_and_late_events_still_count_once(run, folder):
+    first, made_long_before = event(1, "ax", 4.0, 0, received=0), event(4, "ax", 1.0, -900, received=300)
+    deliveries = [[first], [event(2, "ax", 2.0, 100, 100)], [event(3, "ax", 3.0, 200, 200)], [first, made_long_before]]
+    means = run(lambda events: ingest.track_means(events, str(folder)), events=deliveries, horizon="1 day")
+    assert rows_of(means) == [("business", "x", 4, 10, 2.5), ("user", "a", 4, 10, 2.5)]
+
+
 def test_late_events_correct_their_utc_day(spark, run, folder, model):
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         days = rows_of(run(lambda events: monitoring.track_daily_error(events, model, str(folder)), events=EVENTS))
