@@ -28,6 +28,7 @@ _OUTPUT = "the folder to write"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A bad path, or a bad line in strict mode, ends it with a message and status 1."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:

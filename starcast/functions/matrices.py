@@ -4,6 +4,8 @@
 converts one by one.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,12 +14,19 @@ from numpy.typing import DTypeLike
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of at most ``max_rows`` rows, and at least one."""
+    step = max(1, max_rows)
+    return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
+
+
 def to_matrix(column: ArrowColumn, width: int) -> np.ndarray:
     """A writable matrix with one row for each list in the column."""
     return np.asarray(pc.list_flatten(column)).astype(np.float64).reshape(len(column), width)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One list for each row of a matrix."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
@@ -28,6 +37,7 @@ def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
 
 
 def unpack_rows(column: ArrowColumn, width: int, dtype: DTypeLike) -> np.ndarray:
+    """The read-only matrix that ``pack_rows`` packed."""
     return unpack(column, dtype).reshape(len(column), width)
 
 

@@ -13,11 +13,6 @@ def dot(left: str, right: str, dim: int) -> Column:
     return F.expr(_add([f"double({left}[{i}]) * {right}[{i}]" for i in range(dim)]))
 
 
-def vector_sum(vector: str, dim: int, weight: str = "1") -> Column:
-    """Aggregate: the position-wise sum of an array column, each row multiplied by the ``weight`` column."""
-    return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{i}])' for i in range(dim))})")
-
-
 def vector_mean(vector: str, dim: int, weight: str = "1") -> Column:
     """Aggregate: the position-wise weighted mean of an array column."""
     return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{i}]) / sum({weight})' for i in range(dim))})")

@@ -34,6 +34,7 @@ class FactorModel:
         return cls(user_rows.union(business_rows), dim)
 
     def side(self, side: Side) -> DataFrame:
+        """``id`` and ``features`` of one side, in double precision."""
         return self.vectors.where(f"side = '{side}'").selectExpr("id", "CAST(features AS array<double>) AS features")
 
     def narrowed_to(self, pairs: DataFrame) -> FactorModel:

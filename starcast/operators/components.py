@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.blocks import by_block
 from starcast.operators.matrix import RatingMatrix
 from starcast.workspace import store, store_measured
 
@@ -55,8 +56,8 @@ def _follow(table: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def _merge_within_blocks(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
     ranks = [f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("a", "b")]
-    blocks = edges.selectExpr("*", *ranks, f"pmod(hash(a, b), {n_blocks}) AS block").repartitionById(n_blocks, "block")
-    found = blocks.groupBy("block").applyInArrow(_block_roots, "node bigint, root bigint, root_rank bigint")
+    blocks = by_block(edges.selectExpr("*", *ranks, f"pmod(hash(a, b), {n_blocks}) AS block"), n_blocks)
+    found = blocks.applyInArrow(_block_roots, "node bigint, root bigint, root_rank bigint")
     return found.groupBy("node").agg(F.min_by("root", "root_rank").alias("root"))
 
 

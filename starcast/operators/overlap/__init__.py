@@ -1,7 +1,8 @@
 """Weights between the ids on one side of the rating matrix: the core of both neighbourhood methods.
 
 The code serves both sides. Where it says *id* and *key*, read user and business for the user-based method, and
-business and user for the item-based one.
+business and user for the item-based one. A *cell* is an id's rating of a key. The weighting gives it the value ``x``
+when its id looks for neighbours, and ``y`` when its id is the neighbour, whose columns also go by ``their_``.
 
 The weight of two ids comes from sums over the keys they have in common. In plain SQL that is a self-join of the
 ratings on the key, grouped by the two ids. It would shuffle the square of each key's size, which is far more than

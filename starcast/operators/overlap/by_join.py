@@ -32,17 +32,21 @@ class ByJoin:
     sizes: OverlapSizes
 
     def pairs(self, min_common: int) -> DataFrame:
+        """These ids' part of ``Overlaps.pairs``."""
         matches = self._match("NOT is_request")
         pairs = self._weigh(self._sum(matches.where(is_reported(matches)), *_HUB_COLUMNS), min_common)
         return pairs.select(*_PAIR, "n_common", "weight")
 
     def strongest(self, k: int, min_common: int) -> DataFrame:
+        """These ids' part of ``Overlaps.strongest``."""
         return rank_best(self.pairs(min_common).where("weight > 0"), ["id"], "weight", "neighbor", k)
 
     def weights(self) -> DataFrame:
+        """These ids' part of ``Overlaps.weights``."""
         return self._candidates().select(*_PAIR, "n_common", "weight").dropDuplicates(_PAIR)
 
     def neighbors(self, hub_sums: bool) -> DataFrame:
+        """Each request with its neighbours of positive weight and, given ``hub_sums``, those ``in_hub_sum``."""
         candidates = self._candidates()
         return (
             candidates.withColumn("in_hub_sum", in_hub_sum(candidates) & hub_sums)

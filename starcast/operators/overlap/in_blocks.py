@@ -36,15 +36,19 @@ class InBlocks:
     sizes: OverlapSizes
 
     def pairs(self, min_common: int) -> DataFrame:
+        """These ids' part of ``Overlaps.pairs``."""
         return self._run(lambda block: block.pairs(min_common), _PAIR_MEMBER, _PAIR_SCHEMA)
 
     def strongest(self, k: int, min_common: int) -> DataFrame:
+        """These ids' part of ``Overlaps.strongest``."""
         return self._run(lambda block: block.strongest(k, min_common), _PAIR_MEMBER, f"{_PAIR_SCHEMA}, rank int")
 
     def weights(self) -> DataFrame:
+        """These ids' part of ``Overlaps.weights``."""
         return self._run(lambda block: block.weights(), _PAIR_MEMBER, _PAIR_SCHEMA)
 
     def neighbors(self, hub_sums: bool) -> DataFrame:
+        """Each request with its neighbours of positive weight and, given ``hub_sums``, those ``in_hub_sum``."""
         return self._run(lambda block: block.neighbors(hub_sums), _NEIGHBOR_MEMBER, _NEIGHBOR_SCHEMA)
 
     def _run(self, compute: Callable[[BlockKernel], Iterator[Matches]], layout: np.dtype, schema: str) -> DataFrame:

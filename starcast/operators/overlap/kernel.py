@@ -32,9 +32,11 @@ class Matches(dict):
         return self._members[name].take(self["member"])
 
     def take(self, rows: np.ndarray) -> Matches:
+        """The entries at some positions."""
         return Matches(self._lookups, self._members, **{name: column.take(rows) for name, column in self.items()})
 
     def where(self, condition: np.ndarray) -> Matches:
+        """The entries that meet a condition."""
         return self.take(np.flatnonzero(condition))
 
     def id_with(self, number: str) -> np.ndarray:
@@ -54,18 +56,21 @@ class BlockKernel:
         self._starts, self._stops = (
             bounds[np.searchsorted(lists["list_id"], lookups["list_id"], side)] for side in ("left", "right")
         )
-        self._hubs = np.unique(self._members["their_hub"])
+        # Codes take 64 bits. Numbering them within the block lets two of them share one sortable integer.
+        hubs = np.unique(self._members["their_hub"])
         self._lookups["id_no"] = np.unique_inverse(self._lookups["id"]).inverse_indices
-        self._lookups["key_no"] = _find(self._hubs, self._lookups["key"])
+        self._lookups["key_no"] = _find(hubs, self._lookups["key"])
         self._members["neighbor_no"] = np.unique_inverse(self._members["neighbor"]).inverse_indices
-        self._members["their_hub_no"] = np.searchsorted(self._hubs, self._members["their_hub"])
+        self._members["their_hub_no"] = np.searchsorted(hubs, self._members["their_hub"])
 
     def pairs(self, min_common: int) -> Iterator[Matches]:
+        """``n_common`` and ``weight`` of the pairs that this block's ids report."""
         for lookups in self._steps():
             matches = self._match(lookups)
             yield self._weigh(self._sum(matches.where(is_reported(matches))), min_common)
 
     def strongest(self, k: int, min_common: int) -> Iterator[Matches]:
+        """Each id's ``k`` pairs of highest positive weight, with their ``rank``."""
         for pairs in self.pairs(min_common):
             positive = np.flatnonzero(pairs["weight"] > 0)
             places, ranks = best_of_runs(pairs["id_no"][positive], pairs["weight"][positive], k)
@@ -74,10 +79,12 @@ class BlockKernel:
             yield best
 
     def weights(self) -> Iterator[Matches]:
+        """Each asking id with each of its overlapping candidates, once however many requests they have in common."""
         for candidates in self._candidates():
             yield candidates.take(np.unique(candidates.id_with("neighbor_no"), return_index=True)[1])
 
     def neighbors(self, hub_sums: bool) -> Iterator[Matches]:
+        """Each request with its candidates of positive weight and, given ``hub_sums``, those ``in_hub_sum``."""
         for found in self._candidates():
             found["in_hub_sum"] = in_hub_sum(found) & hub_sums
             found = found.where((found["weight"] > 0) | found["in_hub_sum"])
@@ -126,6 +133,7 @@ class BlockKernel:
             for name in ("lookup", "member"):
                 found[name] = np.concatenate([found[name], followers[name]])
             places = _find(pairs.id_with("neighbor_no"), found.id_with("neighbor_no"))
+            # A candidate that the id never met has place -1, where it finds the appended zero.
             for name in ("n_common", *self._weighting.sums):
                 found[name] = np.append(pairs[name], 0)[places]
             yield self._weigh(found, min_common=1)

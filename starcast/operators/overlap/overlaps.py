@@ -86,6 +86,7 @@ class Overlaps:
             ranked = self._rank(requests, listed, max(limits) + 1).withColumn("k", F.explode(F.lit(limits)))
             shares.append(_shares(ranked, "int(rank <= k)", "if(rank <= k, weight, 0)", k="k", capped="rank > k"))
         if NO_CAP in caps:
+            # A hub sum counts its followers with weight 1, which is taken back for those whose true weight is known.
             shares.append(_shares(listed, "int(weight > 0) - int(in_hub_sum)", "greatest(weight, 0) - int(in_hub_sum)"))
             if self._uses_hub_sums:
                 shares.append(_shares(self._hubs.hub_sums(requests), count="n", weight="n"))

@@ -12,10 +12,12 @@ PAGE_SIZE = 1000
 
 
 def has_ids() -> Column:
+    """Whether a row names both a user and a business."""
     return F.expr("user_id IS NOT NULL AND business_id IS NOT NULL")
 
 
 def is_usable() -> Column:
+    """Whether a row is one that ``usable`` keeps; never null."""
     return has_ids() & is_finite("stars")
 
 

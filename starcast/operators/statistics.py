@@ -39,6 +39,7 @@ def user_means(ratings: DataFrame) -> DataFrame:
 
 
 def business_means(ratings: DataFrame) -> DataFrame:
+    """Each business's ``n`` usable ratings, ``n_distinct`` raters, ``total`` and ``mean``."""
     return _side_means(ratings, Side.BUSINESS)
 
 

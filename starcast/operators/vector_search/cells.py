@@ -1,5 +1,15 @@
-"""Clusters of item vectors, each inside a cone (Ram and Gray, *Maximum Inner-Product Search Using Cone Trees*)."""
+"""Clusters of item vectors, with a bound on the score that any item of a cluster can reach.
 
+No item scores more than its cell's centre plus the query's length times the cell's radius. Two things keep that
+bound tight enough to rule out most cells:
+
+- Items are *stretched* along the directions that queries tend to point in, and queries are shrunk to match. That
+  changes no score, but it makes cells thin in the directions that decide the scores.
+- The few items furthest from their centres go to a cell of their own, which every query searches. They would
+  otherwise set the radii, and being extreme they are also the most frequent winners.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,66 +19,87 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.matrices import to_lists
-from starcast.functions.vectors import dot
-from starcast.workspace import store, task_count
+from starcast.functions.matrices import in_slices, to_lists, to_matrix
+from starcast.operators.vector_search.tiles import SCORES_PER_STEP
+from starcast.workspace import store, store_measured, task_count
 
 # The centres are placed with about this many items per cell. They decide the speed of a search, not its result.
 _SAMPLE_PER_CELL = 100
 _DISTANCES_PER_TASK = 50_000_000
 
-# Cones are widened by this many radians, to cover the rounding of small angles.
-_ANGLE_MARGIN = 1e-6
+# No direction counts for less than this share of the main one, which keeps the stretch safe to invert.
+_MIN_EMPHASIS = 1e-6
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Per cell: its centre, its number of items, their largest angle to the centre and their largest length."""
+    """The centres and radii of the cells in the stretched space, and the matrix that takes queries there.
+
+    ``sizes`` has one more entry than the others, for the cell of the outliers.
+    """
 
+    shrink: np.ndarray
     centers: np.ndarray
+    radii: np.ndarray
     sizes: np.ndarray
-    angles: np.ndarray
-    lengths: np.ndarray
 
-    def most_promising(self, queries: np.ndarray) -> np.ndarray:
-        """For each query, the cell whose centre scores highest."""
-        return (queries @ self.centers.T).argmax(axis=1)
+    @property
+    def outlier_cell(self) -> int:
+        """The number of the cell that every query searches."""
+        return len(self.centers)
 
     def best_possible(self, queries: np.ndarray, spread: float) -> np.ndarray:
         """A queries-by-cells matrix of scores that no item exceeds.
 
-        A ``spread`` below 1 shrinks each cone towards its centre, so that its outermost items may exceed them.
+        A ``spread`` below 1 shrinks the radii, so that some items may exceed them. At 0 they are the centres' scores.
         """
-        cosines = np.clip(_unit(queries) @ _unit(self.centers).T, -1, 1)
-        gaps = np.clip(np.arccos(cosines) - spread * self.angles - _ANGLE_MARGIN, 0, np.pi / 2)
-        lengths = spread * self.lengths + (1 - spread) * np.linalg.norm(self.centers, axis=1)
-        return np.outer(np.linalg.norm(queries, axis=1), lengths) * np.cos(gaps)
+        queries = queries @ self.shrink
+        return queries @ self.centers.T + spread * np.outer(np.linalg.norm(queries, axis=1), self.radii)
+
+
+def cluster(items: DataFrame, n_items: int, queries: np.ndarray, n_cells: int, seed: int) -> tuple[DataFrame, Cells]:
+    """Give every item (``item``, ``vector``) a ``cell`` that suits the typical ``queries``, and describe the cells."""
+    stretch, dim = _stretch_for(queries), queries.shape[1]
+    centers = _place_centers(items, n_items, stretch, n_cells, seed)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, SCORES_PER_STEP // len(centers)):
+            points = to_matrix(batch["vector"], dim) @ stretch
+            nearest = (2 * points @ centers.T - np.vecdot(centers, centers)).argmax(axis=1).astype(np.int32)
+            distances = np.linalg.norm(points - centers[nearest], axis=1)
+            yield batch.append_column("cell", pa.array(nearest)).append_column("distance", pa.array(distances))
+
+    outlier_share = 0.5 / len(centers) ** 0.5
+    assigned, measured = store_measured(
+        items.mapInArrow(assign, "item string, vector array<double>, cell int, distance double"),
+        "cells",
+        limit=f"percentile_approx(distance, {1 - outlier_share}D)",
+    )
+    is_outlier = F.col("distance") > measured["limit"]
+    assigned = assigned.withColumn("cell", F.when(is_outlier, len(centers)).otherwise(F.col("cell")))
+    sizes, radii = np.zeros((2, len(centers) + 1))
+    for cell, size, radius in assigned.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+        sizes[cell], radii[cell] = size, radius
+    return assigned.drop("distance"), Cells(np.linalg.inv(stretch).T, centers, radii[:-1], sizes)
 
 
-def cluster(items: DataFrame, n_items: int, dim: int, n_cells: int, seed: int) -> tuple[DataFrame, Cells]:
-    """Give every item (``item``, ``vector``) a ``cell``, and describe the cells."""
-    spark, points = items.sparkSession, items.withColumn("point", array_to_vector(F.col("vector")))
-    n_sampled = min(n_items, _SAMPLE_PER_CELL * n_cells)
-    sample = points.sample(fraction=n_sampled / n_items, seed=seed)
-    sample = sample.repartition(task_count(spark, n_sampled * n_cells, _DISTANCES_PER_TASK), "item")
-    k_means = KMeans(k=n_cells, maxIter=8, initMode="random", seed=seed, featuresCol="point", predictionCol="cell")
-    model = k_means.fit(sample.sortWithinPartitions("item"))
-    assigned, centers = store(model.transform(points).drop("point"), "cells"), np.array(model.clusterCenters())
-
-    axes = spark.createDataFrame(pa.table({"cell": range(len(centers)), "axis": to_lists(_unit(centers))}))
-    shapes = (
-        assigned.join(F.broadcast(axes), "cell")
-        .withColumns({"length": F.sqrt(dot("vector", "vector", dim)), "along": dot("vector", "axis", dim)})
-        .groupBy("cell")
-        .agg(F.count("*"), F.expr("nvl(min(try_divide(along, length)), 1)"), F.max("length"))
-    )
-    sizes, cosines, lengths = np.zeros((3, len(centers)))
-    for cell, *shape in shapes.collect():
-        sizes[cell], cosines[cell], lengths[cell] = shape
-    return assigned, Cells(centers, sizes, np.arccos(np.clip(cosines, -1, 1)), lengths)
+def _stretch_for(queries: np.ndarray) -> np.ndarray:
+    """A matrix that scales each of the queries' principal directions by the fourth root of their weight in it."""
+    weights, directions = np.linalg.eigh(queries.T @ queries)
+    return directions * np.maximum(weights / (weights.max() or 1.0), _MIN_EMPHASIS) ** 0.25
+
 
+def _place_centers(items: DataFrame, n_items: int, stretch: np.ndarray, n_cells: int, seed: int) -> np.ndarray:
+    """Run k-means on a sample of the stretched items."""
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1. Zero rows stay zero."""
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)
+    @F.arrow_udf("array<double>")
+    def stretched(vectors: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(vectors, len(stretch)) @ stretch)
+
+    n_sampled = min(n_items, _SAMPLE_PER_CELL * n_cells)
+    sample = items.sample(fraction=n_sampled / n_items, seed=seed)
+    sample = store(sample.withColumn("vector", stretched("vector")), "cell-sample")
+    n_tasks = task_count(items.sparkSession, n_sampled * n_cells, _DISTANCES_PER_TASK)
+    points = sample.repartition(n_tasks, "item").sortWithinPartitions("item")
+    points = points.select(array_to_vector(F.col("vector")).alias("features"))
+    return np.array(KMeans(k=n_cells, maxIter=8, initMode="random", seed=seed).fit(points).clusterCenters())

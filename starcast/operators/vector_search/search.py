@@ -1,8 +1,8 @@
 """Exact and approximate top-k search.
 
-A query first searches its most promising cell. Its k-th best score there is a *floor* that its results must reach,
-so only the cells that could reach it are searched next, and nothing is missed. An approximate search narrows the
-cells' bounds as far as an exact search of some of the queries shows to be safe.
+A query first searches its most promising cell and the outliers. Its k-th best score there is a *floor* that its
+results must reach, so only the cells that could reach it are searched next, and nothing is missed. An approximate
+search narrows the cells' bounds as far as an exact search of some of the queries shows to be safe.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.matrices import to_matrix
+from starcast.functions.matrices import in_slices, to_matrix
 from starcast.functions.vectors import dot
 from starcast.operators.ranking import rank_best
 from starcast.operators.vector_search.cells import Cells, cluster
@@ -24,8 +24,8 @@ from starcast.workspace import store
 EXACT = 1.0
 APPROXIMATE = 0.97
 
-# Queries that are searched exactly to tune an approximate search, and the settings that are tried on them.
-_CALIBRATION_QUERIES = 500
+# This many queries shape the cells and, searched exactly, choose the spread of an approximate search.
+_TYPICAL_QUERIES = 500
 _SPREADS = np.linspace(0, 1, 21)
 
 
@@ -55,7 +55,7 @@ def best_items(
         items = items.withColumn("cell", F.lit(0))
         catalog = Catalog(items, np.array([n_items]), excluded.join(items.drop("vector"), "item"), dim, sizes)
         return _best(catalog.score(queries, k), k)
-    items, cells = cluster(items, n_items, dim, n_cells, seed)
+    items, cells = cluster(items, n_items, to_matrix(_typical(queries).toArrow()["features"], dim), n_cells, seed)
     catalog = Catalog(items, cells.sizes, store(excluded.join(items.drop("vector"), "item"), "excluded"), dim, sizes)
     return _CellSearch(catalog, cells, k).run(queries, recall)
 
@@ -80,17 +80,23 @@ def nearest_by_cosine(
 
 @dataclass(frozen=True)
 class _CellSearch:
+    """The two steps of a search through clustered items."""
+
     catalog: Catalog
     cells: Cells
     k: int
 
     def run(self, queries: DataFrame, recall: float) -> DataFrame:
+        """Find each query's floor in its first cells, and then complete its list."""
         cells = self.cells
-        queries = self._choose_cells(
-            queries, lambda vectors, _: np.arange(len(cells.centers)) == cells.most_promising(vectors)[:, None]
-        )
-        first = store(self.catalog.score(queries, self.k), "first-matches")
-        queries = queries.join(_best(first, self.k).where(f"rank = {self.k}"), "query", "left").selectExpr(
+
+        def most_promising(vectors: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+            return np.arange(len(cells.centers)) == cells.best_possible(vectors, spread=0).argmax(axis=1, keepdims=True)
+
+        queries = self._choose_cells(queries, most_promising)
+        queries = queries.withColumn("cells", F.array_append("cells", cells.outlier_cell))
+        first = store(_best(self.catalog.score(queries, self.k), self.k), "first-matches")
+        queries = queries.join(first.where(f"rank = {self.k}"), "query", "left").selectExpr(
             "query", "features", f"nvl(score - {TIE_MARGIN}, floor) AS floor", "cells"
         )
         return self._complete(queries, first, 1.0 if recall >= EXACT else self._least_spread(queries, first, recall))
@@ -100,25 +106,27 @@ class _CellSearch:
         cells = self.cells
 
         def could_improve(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-            not_yet_searched = np.arange(len(cells.centers)) != to_matrix(batch["cells"], 1)
+            not_yet_searched = np.arange(len(cells.centers)) != to_matrix(batch["cells"], 2)[:, :1]
             return not_yet_searched & (cells.best_possible(vectors, spread) >= np.asarray(batch["floor"])[:, None])
 
-        return _best(first.union(self.catalog.score(self._choose_cells(queries, could_improve), self.k)), self.k)
+        later = self.catalog.score(self._choose_cells(queries, could_improve), self.k)
+        return _best(first.drop("rank").union(later), self.k)
 
     def _least_spread(self, queries: DataFrame, first: DataFrame, recall: float) -> float:
         """The narrowest bounds with which some exactly searched queries would have found enough of their results."""
-        sample = store(queries.orderBy(F.xxhash64("query")).limit(_CALIBRATION_QUERIES), "calibration")
+        sample = store(_typical(queries), "calibration")
         results = (
             self._complete(sample, first.join(sample, "query", "left_semi"), spread=1.0)
             .join(sample, "query")
             .join(self.catalog.items, "item")
-            .selectExpr("features", "floor", "cell", "cell = cells[0] AS found_first")
+            .selectExpr("features", "floor", "cell", "NOT array_contains(cells, cell) AS found_later")
             .toArrow()
         )
-        vectors, query = np.unique(to_matrix(results["features"], self.catalog.dim), axis=0, return_inverse=True)
+        at_risk = results.filter(results["found_later"])
+        vectors, query = np.unique(to_matrix(at_risk["features"], self.catalog.dim), axis=0, return_inverse=True)
         for spread in _SPREADS:
-            found_later = self.cells.best_possible(vectors, spread)[query, results["cell"]] >= results["floor"]
-            if (found_later | results["found_first"]).sum() >= recall * len(results):
+            missed = self.cells.best_possible(vectors, spread)[query, at_risk["cell"]] < at_risk["floor"]
+            if missed.sum() <= (1 - recall) * len(results):
                 break
         return float(spread)
 
@@ -126,10 +134,11 @@ class _CellSearch:
         self, queries: DataFrame, choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
     ) -> DataFrame:
         """Replace each query's ``cells`` by those that ``choose`` marks in a queries-by-cells matrix."""
-        dim, step = self.catalog.dim, max(1, SCORES_PER_STEP // len(self.cells.centers))
+        dim, step = self.catalog.dim, SCORES_PER_STEP // len(self.cells.centers)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
+            """Find each query's floor in its first cells, and then complete its list."""
+            for batch in in_slices(batches, step):
                 chosen = choose(to_matrix(batch["features"], dim), batch)
                 offsets = np.append(0, chosen.sum(axis=1).cumsum()).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
@@ -139,5 +148,9 @@ class _CellSearch:
         return store(queries.mapInArrow(run, schema).where("size(cells) > 0"), "chosen-cells")
 
 
+def _typical(queries: DataFrame) -> DataFrame:
+    return queries.orderBy(F.xxhash64("query")).limit(_TYPICAL_QUERIES)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     return rank_best(found, ["query"], "score", "item", k)

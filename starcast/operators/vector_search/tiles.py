@@ -40,7 +40,7 @@ class SearchSizes:
     """
 
     flat: int = 5_000_000_000
-    cell: int = 2_000
+    cell: int = 1_500
     max_cells: int = 8_192
     shard: int = 20_000
     chunk: int = 10_000

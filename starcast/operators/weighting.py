@@ -35,6 +35,7 @@ class Weighting:
 
     @property
     def symmetric(self) -> bool:
+        """Whether two ids give each other the same weight."""
         return self.own == self.other
 
     @property

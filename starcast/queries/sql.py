@@ -9,14 +9,17 @@ STATUS = """CASE WHEN user_mean IS NOT NULL AND business_mean IS NOT NULL THEN '
 
 
 def usable(rows: str) -> str:
+    """The rows with both ids and finite stars."""
     return f"(SELECT * FROM {rows} WHERE {HAS_IDS} AND isfinite(stars))"
 
 
 def pairs(rows: str) -> str:
+    """The distinct pairs with both ids."""
     return f"(SELECT DISTINCT user_id, business_id FROM {rows} WHERE {HAS_IDS})"
 
 
 def sides(rows: str) -> str:
+    """Each row once per non-null id, as ``side`` and ``id``."""
     return f"""(SELECT 'user' AS side, user_id AS id, * FROM {rows} WHERE user_id IS NOT NULL
                 UNION ALL SELECT 'business', business_id, * FROM {rows} WHERE business_id IS NOT NULL)"""
 
@@ -50,10 +53,12 @@ HISTORY = f"""(
 
 
 def latest(ratings: str) -> str:
+    """Each pair's last stars."""
     return f"(SELECT user_id, business_id, arg_max(stars, seq) AS stars FROM {ratings} GROUP BY ALL)"
 
 
 def with_means(rows: str, ratings: str = RATINGS) -> str:
+    """The rows with ``user_mean`` and ``business_mean``, which are null for an unknown id."""
     return f"""(
         SELECT * FROM {rows}
         LEFT JOIN (SELECT user_id, avg(stars) AS user_mean FROM {ratings} GROUP BY ALL) USING (user_id)
@@ -90,15 +95,18 @@ class Neighborhood:
             FROM {self.cells} a JOIN {self.cells} b USING (key) GROUP BY a.id, b.id)"""
 
     def pairs(self, min_common: int) -> str:
+        """Each pair once, lower id first."""
         return f"""(SELECT id AS {self._id}, neighbor_id, n_common, weight FROM {self.weights}
                     WHERE id < neighbor_id AND n_common >= {min_common})"""
 
     def most_similar(self) -> str:
+        """Each id's 15 strongest neighbours with two or more keys in common."""
         return f"""(
             SELECT id AS {self._id}, neighbor_id, {ranking("id", "weight", "neighbor_id")}, n_common, weight
             FROM {self.weights} WHERE id <> neighbor_id AND n_common >= 2 AND weight > 0 QUALIFY rank <= 15)"""
 
     def shared_ratings(self) -> str:
+        """The stars of both ids on every key that a ``most_similar`` pair shares."""
         return f"""(
             SELECT s.{self._id}, neighbor_id, a.key AS {self._key}, a.stars, b.stars AS neighbor_stars
             FROM {self.most_similar()} s JOIN {self.cells} a ON a.id = s.{self._id}
@@ -129,6 +137,7 @@ class Neighborhood:
                         GROUP BY user_id, business_id, user_mean, business_mean)))"""
 
     def predictions(self, requests: str = REQUESTS, k: int = 0) -> str:
+        """Each request's final ``prediction``."""
         columns = "estimate, printf('%.2f', estimate)::DOUBLE" if self._side == "user" else "estimate"
         return f"(SELECT user_id, business_id, {columns} AS prediction FROM {self.estimates(requests, k)})"
 

@@ -27,8 +27,10 @@ class Side(StrEnum):
 
     @property
     def id_column(self) -> str:
+        """The column that holds this side's ids in a table of pairs."""
         return f"{self}_id"
 
     @property
     def other(self) -> Side:
+        """The opposite side."""
         return Side.BUSINESS if self is Side.USER else Side.USER

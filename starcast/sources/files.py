@@ -31,11 +31,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:

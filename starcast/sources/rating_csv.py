@@ -44,6 +44,7 @@ class ParsedLines:
 
     @property
     def rejected(self) -> DataFrame:
+        """The lines that cannot be loaded, with their place and the ``reason``."""
         return self.lines.where(is_rejected()).selectExpr("line_no", "file_name", "line", "verdict AS reason")
 
     def tally(self) -> DataFrame:
@@ -88,6 +89,7 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
 
 
 def is_rejected() -> Column:
+    """Whether a parsed line has one of the ``FAULTS``."""
     return F.col("verdict").isin(*FAULTS)
 
 

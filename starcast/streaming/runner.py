@@ -10,6 +10,7 @@ State is kept in RocksDB rather than on the heap.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Queries take their settings from the session, so they are started one at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,6 +52,7 @@ class StreamJob:
         return self
 
     def stop(self) -> None:
+        """Stop the job. Starting it again on the same folder continues from here."""
         for query in self.queries:
             query.stop()
 
@@ -72,7 +77,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
     """Start a query, with one state partition per core unless the session sets the number of shuffle partitions."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _session_defaults(spark, defaults):
+    with _starting, _session_defaults(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

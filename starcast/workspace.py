@@ -112,6 +112,7 @@ class LoopState:
         self._folder: str | None = None
 
     def advance(self, table: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the current one."""
         previous, self._folder = self._folder, scratch_folder(table.sparkSession, self._name)
         stored = _write(table, self._folder, table.sparkSession)
         if previous:

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from starcast.queries.catalog import all_queries
 from starcast.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -28,3 +30,24 @@ def spark():
 def data_dir():
     """The smallest data folder whose most popular business is a hub."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def queries():
+    return all_queries()
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir, queries):
+    """Start the queries that the module's selected tests need, a few at a time, since one leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["result"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running):
+    """The rows of the query that the test is parametrized with, as an Arrow table."""
+    return running[request.param].result()

@@ -111,9 +111,9 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame, data_dir, sql):
-    """Same columns and rows; numbers within 1e-9, and exactly zero in the same places."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(actual, data_dir, sql):
+    """The Arrow table has the same columns and rows; numbers within 1e-9, and exactly zero in the same places."""
+    expected = run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.matrices import pack_rows, pack_runs, run_bounds, sum_rows, to_lists, to_matrix, unpack_rows
 from starcast.functions.stars import clamp_and_round, clamp_or_mean, cold_start, is_finite, parse_stars, round_stars
-from starcast.functions.vectors import dot, vector_mean, vector_sum
+from starcast.functions.vectors import dot, vector_mean
 from tests.support import table
 
 
@@ -45,7 +45,7 @@ def test_cold_start_takes_whichever_mean_exists(spark):
 def test_vector_arithmetic(spark):
     rows = table(spark, [([1, 2], [3, 0.5], 1), ([5, 6], None, 3)], "p array<double>, q array<float>, w int")
     assert [row[0] for row in rows.orderBy("w").select(dot("p", "q", 2)).collect()] == [4, None]
-    assert tuple(rows.agg(vector_sum("p", 2), vector_mean("p", 2, weight="w")).first()) == ([6, 8], [4, 5])
+    assert tuple(rows.agg(vector_mean("p", 2), vector_mean("p", 2, weight="w")).first()) == ([3, 4], [4, 5])
 
 
 def test_matrices_survive_arrow():

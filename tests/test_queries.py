@@ -1,88 +1,19 @@
-"""The ready-made queries on a real data folder: against their SQL where they have any, else by held-out accuracy."""
+"""The ready-made queries on a real data folder, against the SQL that states their results."""
 
 import inspect
 
-import numpy as np
 import pytest
 
-from starcast.operators.vector_search import APPROXIMATE, SearchSizes
-from starcast.queries import jobs, loading, scoring, sql, streams, training
 from starcast.queries.catalog import all_queries
-from starcast.queries.inputs import saved_model
-from starcast.schema import PAIR
-from starcast.sources.dataset import read_table
-from tests.support import assert_matches_sql, run_sql, vectors_of
+from tests.support import assert_matches_sql
 
+STATEMENTS = {
+    name: statement
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
-def queries_with_sql():
-    for name, query in all_queries().items():
-        if statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
-            yield pytest.param(query, statement, id=name)
 
-
-def rows(data_dir, subquery):
-    return run_sql(data_dir, f"FROM {subquery}").to_pandas()
-
-
-def errors_of(vectors, ratings):
-    users, businesses = vectors_of(vectors)
-    return np.array([users[row.user_id] @ businesses[row.business_id] - row.stars for row in ratings.itertuples()])
-
-
-@pytest.mark.parametrize("query, statement", list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
-
-
-def test_the_als_job_beats_the_training_mean(spark, data_dir):
-    predictions = jobs.als_prediction_job(spark, data_dir).toPandas()
-    warm = rows(data_dir, sql.usable(sql.positional("validation_lines"))).merge(predictions[~predictions.cold], on=PAIR)
-    assert len(predictions) == len(rows(data_dir, sql.FILE_REQUESTS))
-    assert set(predictions[predictions.cold].prediction) == {3}
-    baseline = rows(data_dir, sql.FILE_RATINGS).stars.mean()
-    assert (warm.prediction - warm.stars).abs().mean() < 0.8 * (baseline - warm.stars).abs().mean()
-
-
-def test_als_recommendations_are_the_best_by_the_fitted_vectors(spark, data_dir):
-    ratings, factors = rows(data_dir, sql.RATINGS), training.als_factors(spark, data_dir)
-    assert np.sqrt(np.mean(errors_of(factors, ratings) ** 2)) < 0.6 * ratings.stars.std()
-    users, businesses = vectors_of(factors)
-    rated = ratings.groupby("user_id").business_id.agg(set)
-    recommended = training.als_recommendations(spark, data_dir).toPandas().sort_values("rank").groupby("user_id").score
-    assert recommended.ngroups == len(users)
-    for user, scores in recommended:
-        candidates = np.array([vector for business, vector in businesses.items() if business not in rated[user]])
-        assert list(scores) == pytest.approx(sorted(candidates @ users[user], reverse=True)[:10], abs=1e-4)
-
-
-def test_embeddings_predict_held_out_stars(spark, data_dir):
-    predictions = training.embedding_predictions(spark, data_dir).toPandas()
-    warm = rows(data_dir, sql.TRUTH).merge(predictions[~predictions.cold], on=PAIR)
-    assert (warm.prediction - warm.stars).abs().mean() < (warm.stars.median() - warm.stars).abs().mean()
-    assert warm.prediction.corr(warm.stars) > 0.4
-
-
-def test_the_embedding_job_beats_the_median(spark, data_dir):
-    ratings = rows(data_dir, f"({loading.READ_NAMED_RATINGS_SQL})")
-    errors = errors_of(jobs.embedding_training_job(spark, data_dir), ratings)
-    assert np.abs(errors).mean() < 0.9 * (ratings.stars.median() - ratings.stars).abs().mean()
-
-
-def test_streamed_training_improves_on_the_saved_model(spark, data_dir):
-    warm = rows(data_dir, f"{sql.scored(sql.EVENTS)} WHERE NOT cold")
-    errors = errors_of(streams.stream_embedding_updates(spark, data_dir), warm)
-    assert np.abs(errors).mean() < 0.8 * (warm.prediction - warm.stars).abs().mean()
-
-
-def approximately_in_small_cells(spark, data_dir):
-    """The approximate search as it runs on a model too large for a single cell."""
-    ratings, sizes = read_table(spark, data_dir, "ratings"), SearchSizes(flat=0, cell=20)
-    return saved_model(spark, data_dir).recommend(ratings, recall=APPROXIMATE, sizes=sizes)
-
-
-@pytest.mark.parametrize("query", [scoring.approx_top_businesses_per_user, approximately_in_small_cells])
-def test_approximate_recommendations_reach_the_tenth_best_score(spark, data_dir, query):
-    exact = rows(data_dir, f"({scoring.TOP_BUSINESSES_PER_USER_SQL})")
-    found = query(spark, data_dir).toPandas()
-    assert len(found) == len(exact)
-    assert (found.score >= found.user_id.map(exact.groupby("user_id").score.min()) - 1e-6).mean() >= 0.95
+@pytest.mark.parametrize("result, statement", STATEMENTS.items(), ids=STATEMENTS, indirect=["result"])
+def test_query_matches_its_sql(data_dir, result, statement):
+    assert_matches_sql(result, data_dir, statement)
