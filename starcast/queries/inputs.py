@@ -7,7 +7,7 @@ from starcast.models.factors import FactorModel, load_factors, save_factors
 from starcast.operators.matrix import RatingMatrix
 from starcast.sources.dataset import read_table
 from starcast.sources.lines import unpack_lines
-from starcast.workspace import new_folder
+from starcast.workspace import new_folder, scratch_folder
 
 
 def ratings_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -34,7 +34,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
 def csv_files(spark: SparkSession, data_dir: str, archive: str) -> str:
     """Unpack one of the folder's line archives, and return the path of its CSV files."""
     lines = read_table(spark, data_dir, archive)
-    return unpack_lines(lines, new_folder(spark, archive), repeat_header=archive == "export_lines")
+    return unpack_lines(lines, scratch_folder(spark, archive), repeat_header=archive == "export_lines")
 
 
 def saved_and_loaded(model: FactorModel) -> FactorModel:

@@ -67,13 +67,19 @@ TOP_USERS_PER_BUSINESS_SQL = _top_ten_sql("business_id", "user_id")
 
 
 def approx_top_businesses_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unrated businesses per user, found by searching fewer clusters. Scores are true; a few may be missed."""
+    """Ten unrated businesses per user, found by searching fewer clusters. Scores are true; a few may be missed.
+
+    A small model is searched in full, which is quicker than clustering it.
+    """
     best = saved_model(spark, data_dir).recommend(read_table(spark, data_dir, "ratings"), recall=APPROXIMATE)
     return best.select("user_id", "rank", "business_id", "score")
 
 
 def approx_nearest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's ten nearest others by the cosine of their vectors, found by searching nearby clusters."""
+    """Each business's ten nearest others by the cosine of their vectors, found by searching nearby clusters.
+
+    A small model is searched in full, which is quicker than clustering it.
+    """
     model = saved_model(spark, data_dir)
     nearest = nearest_by_cosine(model.side(Side.BUSINESS), model.dim, k=10, recall=APPROXIMATE)
     return nearest.withColumnRenamed("id", "business_id")

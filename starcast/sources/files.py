@@ -1,6 +1,9 @@
 """Small file operations on whichever file system Spark uses for a path (HDFS, an object store, local disk)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# An empty file that marks a folder as the output of one of these jobs. Spark's readers ignore it.
+_OUTPUT_MARKER = "_STARCAST"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -13,11 +16,6 @@ def _matches(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files and folders that a path or glob pattern names."""
-    return len(_matches(spark, pattern))
-
-
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that a glob pattern names."""
     matches = _matches(spark, pattern)
@@ -78,7 +76,7 @@ def remove_temporary_folder(spark: SparkSession, path: str) -> None:
 def require_inputs(spark: SparkSession, *paths: str) -> None:
     """Fail unless every path or pattern names something."""
     for path in paths:
-        if not count_matches(spark, path):
+        if not _matches(spark, path):
             raise FileNotFoundError(f"input {path} does not exist")
 
 
@@ -92,16 +90,24 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
 
 
 def require_replaceable(spark: SparkSession, output: str) -> None:
-    """Fail unless ``output`` is new or holds only part files, so that a mistyped path cannot wipe other data."""
+    """Fail unless ``output`` is new, empty or an earlier output, so that a mistyped path cannot wipe other data."""
     file_system, location = _resolve(spark, output)
-    if not file_system.exists(location):
+    _, marker = _resolve(spark, f"{output}/{_OUTPUT_MARKER}")
+    if not file_system.exists(location) or file_system.exists(marker):
         return
-    is_file = file_system.getFileStatus(location).isFile()
-    if is_file or count_matches(spark, f"{output}/[^_.]*") > count_matches(spark, f"{output}/part-*"):
+    # A write that was cut off leaves only Spark's working folder behind.
+    if any(entry.getPath().getName() != "_temporary" for entry in file_system.listStatus(location)):
         raise FileExistsError(f"{output} exists and is not the output of an earlier run")
 
 
+def replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save to ``path``, in place of the output of an earlier run if there is one."""
+    require_replaceable(spark, path)
+    writer.mode("overwrite").save(path)
+    file_system, marker = _resolve(spark, f"{path}/{_OUTPUT_MARKER}")
+    file_system.createNewFile(marker)
+
+
 def replace_table(table: DataFrame, path: str) -> None:
-    """Write a Parquet table in place of the output of an earlier run."""
-    require_replaceable(table.sparkSession, path)
-    table.write.mode("overwrite").parquet(path)
+    """``replace_output`` with a Parquet table."""
+    replace_output(table.sparkSession, table.write.format("parquet"), path)

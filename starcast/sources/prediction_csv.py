@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.schema import PAIR, PREDICTION_SCHEMA
-from starcast.sources.files import require_replaceable
+from starcast.sources.files import replace_output
 
 HEADER = "user_id,business_id,prediction"
 
@@ -17,10 +17,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 def write_predictions(predictions: DataFrame, path: str, legacy_format: bool = False) -> None:
     """Write one line per prediction, replacing the output of an earlier run."""
-    require_replaceable(predictions.sparkSession, path)
     header, line_end = (LEGACY_HEADER, LEGACY_LINE_END) if legacy_format else (HEADER, "\n")
     rows = predictions.select(*PAIR, "prediction").toDF(*header.split(","))
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep=line_end).csv(path)
+    replace_output(rows.sparkSession, rows.write.format("csv").options(**_DIALECT, lineSep=line_end), path)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:

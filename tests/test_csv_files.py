@@ -135,3 +135,17 @@ def test_other_data_is_never_overwritten(spark, tmp_path):
         with pytest.raises(FileExistsError):
             write_predictions(table(spark, [], PREDICTION_SCHEMA), str(path))
     assert (tmp_path / "precious.csv").read_text() == "keep\n"
+
+
+@pytest.mark.parametrize("name", ["part-00000.csv", ".hidden"])
+def test_a_folder_that_only_looks_like_an_output_is_left_alone(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_predictions(table(spark, [], PREDICTION_SCHEMA), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_a_write_that_was_cut_off_can_be_run_again(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    write_predictions(table(spark, [("a", "x", 1.0)], PREDICTION_SCHEMA), str(tmp_path))
+    assert rows_of(read_predictions(spark, str(tmp_path))) == [("a", "x", 1.0)]

@@ -4,7 +4,12 @@ import inspect
 
 import pytest
 
+from starcast.models.neighborhood import WARM, NeighborhoodModel
+from starcast.operators.overlap import OverlapSizes
+from starcast.operators.weighting import ITEM_COSINE, USER_COSINE
 from starcast.queries.catalog import all_queries
+from starcast.queries.inputs import matrix_and_requests
+from starcast.schema import PAIR
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -17,3 +22,13 @@ STATEMENTS = {
 @pytest.mark.parametrize("result, statement", STATEMENTS.items(), ids=STATEMENTS, indirect=["result"])
 def test_query_matches_its_sql(data_dir, result, statement):
     assert_matches_sql(result, data_dir, statement)
+
+
+@pytest.mark.parametrize("method, weighting", [("user_based", USER_COSINE), ("item_based", ITEM_COSINE)])
+def test_estimates_stay_the_same_when_cut_up_as_on_a_cluster(spark, data_dir, method, weighting):
+    """With these sizes the folder has dozens of hubs and blocks, some heavy ids, and too many rows to broadcast."""
+    matrix, located = matrix_and_requests(spark, data_dir)
+    sizes = OverlapSizes(hub=60, tile=40, block=40_000, heavy=3_000, broadcast=0)
+    estimates = NeighborhoodModel(matrix, weighting, sizes).predict(located.where(WARM))
+    found = estimates.select(*PAIR, "n_neighbors", "weight_sum", "raw").toArrow()
+    assert_matches_sql(found, data_dir, STATEMENTS[f"{method}_estimates"])
