@@ -109,19 +109,31 @@ class RatingBlocks:
         return self.ids.select(*SIDE_ID, "places").join(vectors.drop("places"), SIDE_ID)
 
     def map(
-        self, state: DataFrame, reads: Sequence[str], function: Callable[[Block], pa.Table], schema: str
+        self,
+        state: DataFrame,
+        reads: Sequence[str],
+        function: Callable[[Block], pa.Table],
+        schema: str,
+        n_versions: int = 1,
     ) -> DataFrame:
-        """Call ``function`` with each block, which gets the columns of the state that it ``reads``."""
+        """Call ``function`` with each block, which gets the columns of the state that it ``reads``.
+
+        A table may hold several states, told apart by a ``version`` from 0 that must be among the columns read.
+        Each block then sees them one by one.
+        """
 
         def run(ratings: pa.Table, copies: pa.Table) -> pa.Table:
             return function(Block(copies.sort_by("place"), unpack(ratings["ratings"], _RATING)))
 
+        call = F.expr(f"int(block * {n_versions} + version)" if n_versions > 1 else "int(block)")
+        ratings = self._ratings.withColumn("version", F.explode(F.lit(list(range(n_versions)))))
         copies = (
             _with_code(state)
             .selectExpr("explode(places) AS place", "code", *reads)
-            .withColumn("block", F.expr("int(shiftright(place, 32))"))
+            .withColumn("block", F.shiftright("place", 32))
         )
-        return by_block(self._ratings, self.n_blocks).cogroup(by_block(copies, self.n_blocks)).applyInArrow(run, schema)
+        ratings, copies = (by_block(table.withColumn("block", call), self.n_blocks) for table in (ratings, copies))
+        return ratings.cogroup(copies).applyInArrow(run, schema)
 
     def update(self, state: DataFrame, step: Step) -> DataFrame:
         """The state after one pass over the ratings."""

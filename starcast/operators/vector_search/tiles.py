@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import positions, to_matrix
@@ -68,7 +68,8 @@ class Catalog:
         grid, n_tasks = self._grid(visits)
 
         def to_tiles(rows: DataFrame, shard: str, chunk: str) -> DataFrame:
-            placed = rows.join(F.broadcast(grid), "cell").selectExpr("*", f"{shard} AS shard", f"{chunk} AS chunk")
+            visited = rows.withColumns(grid).where("n_chunks > 0")
+            placed = visited.selectExpr("*", f"{shard} AS shard", f"{chunk} AS chunk")
             return placed.selectExpr(*rows.drop("cell").columns, "int(first_tile + shard * n_chunks + chunk) AS block")
 
         def score_tile(asking: pa.Table, items: pa.Table) -> pa.Table:
@@ -81,17 +82,17 @@ class Catalog:
         tiles = by_block(asking, n_tasks).cogroup(by_block(to_tiles(self.items, _OWN_SHARD, _EVERY_CHUNK), n_tasks))
         return tiles.applyInArrow(score_tile, "query string, item string, score double")
 
-    def _grid(self, visits: DataFrame) -> tuple[DataFrame, int]:
-        """The ``n_shards``, ``n_chunks`` and ``first_tile`` of each visited ``cell``, and the number of tasks."""
-        spark, counted = visits.sparkSession, visits.groupBy("cell").count().toArrow().sort_by("cell")
-        cells, n_queries = np.asarray(counted["cell"]), np.asarray(counted["count"])
-        shards = np.ceil(self.cell_sizes[cells] / self.sizes.shard).clip(1).astype(int)
+    def _grid(self, visits: DataFrame) -> tuple[dict[str, Column], int]:
+        """Columns for the ``n_shards``, ``n_chunks`` and ``first_tile`` of a ``cell``, and the number of tasks."""
+        n_queries = np.zeros(len(self.cell_sizes))
+        for cell, count in visits.groupBy("cell").count().collect():
+            n_queries[cell] = count
+        shards = np.ceil(self.cell_sizes / self.sizes.shard).clip(1).astype(int)
         work = int(n_queries @ shards)
-        n_tasks = task_count(spark, work, self.sizes.chunk)
+        n_tasks = task_count(visits.sparkSession, work, self.sizes.chunk)
         chunks = np.ceil(n_queries / min(self.sizes.chunk, work // n_tasks + 1)).astype(int)
-        first_tiles = np.cumsum(shards * chunks) - shards * chunks
-        grid = pa.table({"cell": cells, "n_shards": shards, "n_chunks": chunks, "first_tile": first_tiles})
-        return spark.createDataFrame(grid), n_tasks
+        grid = {"n_shards": shards, "n_chunks": chunks, "first_tile": np.cumsum(shards * chunks) - shards * chunks}
+        return {name: F.expr(f"array({', '.join(map(str, row))})[cell]") for name, row in grid.items()}, n_tasks
 
 
 def _best_in_tile(asking: pa.Table, items: pa.Table, dim: int, k: int) -> pa.Table:
