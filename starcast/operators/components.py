@@ -1,4 +1,4 @@
-"""Connected components of the graph whose edges are ratings."""
+"""Connected components of large graphs, such as the one whose edges are ratings."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,29 @@ BLOCK_EDGES = 500_000
 def connected_components(matrix: RatingMatrix, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each user and business with its ``component``, named by its lowest business id, and the component's size.
 
-    Every user is first merged into their busiest business, which leaves a far smaller graph of businesses. That
-    graph is then contracted until no edge is left: its edges are dealt out to blocks, and each node is merged into
-    the first-ranked node it can reach within a block. Ranks are random, so the number of passes grows with the
-    logarithm of the graph's size rather than with its longest path.
+    Every user is first merged into their busiest business, which leaves a far smaller graph of businesses.
     """
     busiest = F.max(F.struct("business_n_distinct", "business_code"))["business_code"]
     anchors = store(matrix.cells.groupBy(F.col("user_code").alias("node")).agg(busiest.alias("root")), "anchors")
-    merges = [anchors]
     edges = matrix.cells.selectExpr("user_code AS node", "business_code AS b").join(anchors, "node")
-    edges = edges.selectExpr("root AS a", "b")
+    roots = _chain(anchors, component_roots(edges.selectExpr("root AS a", "b"), block_edges))
+    nodes = follow(matrix.ids.selectExpr("side", "id", "code AS island"), "island", roots)
+    islands = nodes.groupBy("island").agg(
+        F.expr("min(id) FILTER (WHERE side = 'business') AS component"),
+        F.expr("count_if(side = 'user') AS n_users"),
+        F.expr("count_if(side = 'business') AS n_businesses"),
+    )
+    return nodes.join(store(islands, "islands"), "island").drop("island")
+
+
+def component_roots(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """For edges between numbers ``a`` and ``b``, each ``node`` with one ``root`` per component. Roots may be left out.
+
+    The graph is contracted until no edge is left: its edges are dealt out to blocks, and each node is merged into
+    the first-ranked node it can reach within a block. Ranks are random, so the number of passes grows with the
+    logarithm of the graph's size rather than with its longest path.
+    """
+    merges = []
     while True:
         distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, measured = store_measured(distinct, "edges", n="count(*)")
@@ -34,21 +47,20 @@ def connected_components(matrix: RatingMatrix, block_edges: int = BLOCK_EDGES) -
         merges.append(store(_merge_within_blocks(edges, n_blocks, seed=len(merges)), "merges"))
         if n_blocks == 1:
             break
-        edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+        edges = follow(follow(edges, "a", merges[-1]), "b", merges[-1])
 
-    roots = merges.pop()
+    roots = merges.pop() if merges else edges.toDF("node", "root")
     for earlier in reversed(merges):
-        roots = store(_follow(earlier, "root", roots).union(roots.join(earlier, "node", "left_anti")), "roots")
-    nodes = _follow(matrix.ids.selectExpr("side", "id", "code AS island"), "island", roots)
-    islands = nodes.groupBy("island").agg(
-        F.expr("min(id) FILTER (WHERE side = 'business') AS component"),
-        F.expr("count_if(side = 'user') AS n_users"),
-        F.expr("count_if(side = 'business') AS n_businesses"),
-    )
-    return nodes.join(store(islands, "islands"), "island").drop("island")
+        roots = _chain(earlier, roots)
+    return roots
+
+
+def _chain(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The merges that result from one set of merges and then another."""
+    return store(follow(earlier, "root", later).union(later.join(earlier, "node", "left_anti")), "roots")
 
 
-def _follow(table: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def follow(table: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into, if anything."""
     joined = table.join(merges.selectExpr(f"node AS {column}", "root AS merged_into"), column, "left")
     return joined.withColumn(column, F.coalesce("merged_into", column)).select(table.columns)
