@@ -113,9 +113,10 @@ class Codec:
             losses = [(others[0][0] - score, len(own_ids), other) for score, other in others if other != own_ids]
             detours[kind] = losses[: n - 1]
 
-        n_best = []
-        for score, places in zip(np.diff(offsets_of(best[kinds])[offsets]).tolist(), contested):
-            choices = [(int(first_piece[place]), detours[kinds[place]]) for place in places if place >= 0]
+        n_best, scores = [], np.diff(offsets_of(best[kinds])[offsets])
+        all_starts = first_piece[contested] - first_piece[offsets[:-1], None]
+        for score, places, starts in zip(scores.tolist(), contested, all_starts.tolist()):
+            choices = [(start, detours[kinds[place]]) for place, start in zip(places, starts) if place >= 0]
             n_best.append([((score - loss) * SCORE_UNIT, edits) for loss, edits in _combine(choices, n)])
         lossless = pc.equal(self.decode(ids), texts.cast(pa.binary()).fill_null(b""))
         return pa.StructArray.from_arrays([ids, pa.array(n_best, _N_BEST), lossless], type=_ENCODED)
