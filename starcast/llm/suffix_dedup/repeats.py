@@ -77,9 +77,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, sizes: RepeatSizes = Repea
     found = find_repeats(rows, length, whole_characters=True, sizes=sizes)
     untouched = F.size("removed_spans") == 0
     text = F.when(untouched, F.col("text")).otherwise(F.col("remaining").cast("string"))
-    # Spark would move a filter below the cut and then cut every text twice; it does not move a generator.
-    survivor = F.when(untouched | (F.length("remaining") > 0), F.array(F.col("document").withField("text", text)))
-    return found.select(F.inline(survivor))
+    survivors = found.where(untouched | (F.length("remaining") > 0))
+    return survivors.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
 def _borders(excerpts: DataFrame, length: int, sizes: RepeatSizes) -> DataFrame:
@@ -168,7 +167,8 @@ def _cut(content: Column, borders: Column, length: int, whole_characters: bool)
             for part in slices(texts):
                 yield pa.array(list(map(cut_one, part.to_pylist(), next_borders)), _CUT)
 
-    return F.arrow_udf(cut_batches, from_arrow_type(_CUT))(content, borders)
+    # Marked as nondeterministic so that Spark does not cut each text once more for a filter on the result.
+    return F.arrow_udf(cut_batches, from_arrow_type(_CUT)).asNondeterministic()(content, borders)
 
 
 def _repeated_runs(borders: list[int]) -> Iterator[tuple[int, int]]:
