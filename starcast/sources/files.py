@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # An empty file that marks a folder as the output of one of these jobs. Spark's readers ignore it.
 _OUTPUT_MARKER = "_STARCAST"
 
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -22,6 +24,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _resolve(spark, path)
@@ -73,6 +81,20 @@ def remove_temporary_folder(spark: SparkSession, path: str) -> None:
         file_system.delete(location, True)
 
 
+def write_own_folder(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Write Parquet to a folder that must be new, and that ``remove_own_folder`` may therefore remove."""
+    writer.mode("errorifexists").parquet(path)
+    _own_folders.add(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``write_own_folder`` made in this run. Any other path is left alone."""
+    if path in _own_folders:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        _own_folders.remove(path)
+
+
 def require_inputs(spark: SparkSession, *paths: str) -> None:
     """Fail unless every path or pattern names something."""
     for path in paths:

@@ -2,13 +2,14 @@
 
 Every write goes to a new folder and is published by a small commit file that lists the live folders. A job that
 stops halfway leaves the previous version readable, and an upsert writes only the rows it changes. Superseded
-folders stay in place, since readers may still use them. A table has one writer at a time.
+folders stay in place until ``remove_superseded``, since readers may still use them. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict, deque
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -19,6 +20,10 @@ from pyspark.sql.types import StructType
 
 from starcast.sources import files
 
+# For each table, the last version that this run published, and the folders that it superseded with each version.
+_published: dict[str, int] = {}
+_superseded: dict[str, deque[tuple[int, str]]] = defaultdict(deque)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -43,6 +48,10 @@ class VersionedTable:
 
     def latest(self) -> Commit | None:
         """The current version, or None if nothing has been committed yet."""
+        if known := _published.get(self.path):
+            is_there, is_followed = (files.exists(self.spark, self._commit_path(known + ahead)) for ahead in (0, 1))
+            if is_there and not is_followed:
+                return self.commit(known)
         found = files.last_match(self.spark, f"{self.path}/commits/*.json")
         return self._read_commit(found) if found else None
 
@@ -83,6 +92,12 @@ class VersionedTable:
         added = self._write(rows.to(StructType.fromJson(previous.schema).toNullable()))
         return self._publish(previous, previous.schema, base, [*changes, added], previous.notes | notes)
 
+    def remove_superseded(self, keep_versions: int = 1) -> None:
+        """Remove the folders that this run wrote and that none of the newest ``keep_versions`` versions reads."""
+        waiting = _superseded[self.path]
+        while waiting and waiting[0][0] <= _published[self.path] - keep_versions + 1:
+            files.remove_own_folder(self.spark, f"{self.path}/{waiting.popleft()[1]}")
+
     def _compact(self, commit: Commit) -> tuple[str, list[str]]:
         """Merge the changes with each other, and with the base only once they are a sizeable part of it."""
         if 4 * sum(map(self._size, commit.changes)) > self._size(commit.base):
@@ -106,13 +121,16 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        files.write_own_folder(self.spark, rows.write.partitionBy(*self.partition_by), f"{self.path}/{folder}")
         return folder
 
     def _publish(self, previous: Commit | None, schema: dict, base: str, changes: list[str], notes: dict) -> Commit:
         commit = Commit(previous.version + 1 if previous else 1, schema, base, changes, notes)
         draft_path = f"{self.path}/commits/{uuid.uuid4().hex}.draft"
         files.create_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)), draft_path)
+        _published[self.path] = commit.version
+        dropped = {previous.base, *previous.changes} - {base, *changes} if previous else ()
+        _superseded[self.path].extend((commit.version, folder) for folder in dropped)
         return commit
 
     def _size(self, folder: str) -> int:

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -81,3 +82,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(stored.read()) == [("a", 1)]
     stored.replace(entries(spark, b=2))
     assert rows_of(stored.read()) == [("b", 2)]
+
+
+def test_only_this_runs_superseded_versions_are_removed(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path / "earlier")).replace(entries(spark, a=0))
+    shutil.copytree(tmp_path / "earlier", tmp_path / "table")
+    versions = VersionedTable(spark, str(tmp_path / "table"), keys=["key"])
+    commits = [versions.latest(), *(versions.replace(entries(spark, a=value)) for value in (1, 2, 3))]
+    versions.upsert(entries(spark, b=4))
+    for keep_versions, expected in ((3, [True, False, True, True]), (1, [True, False, False, True])):
+        versions.remove_superseded(keep_versions)
+        assert [(tmp_path / "table" / commit.base).exists() for commit in commits] == expected
+    assert rows_of(versions.read()) == [("a", 3), ("b", 4)]
