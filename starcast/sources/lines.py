@@ -62,7 +62,8 @@ def unpack_lines(lines: DataFrame, folder: str, repeat_header: bool = False) ->
     Each file becomes a folder of consecutive parts, so a very large file is written by many tasks. With
     ``repeat_header`` every part starts with the first line of its file.
     """
-    text = "line"
+    # At the start of a part, U+FEFF would be read as a byte order mark. A blank line before it keeps it in its id.
+    text = r"if(startswith(line, '\uFEFF'), concat(chr(10), line), line)"
     if repeat_header:
         headers = lines.groupBy("file_name").agg(
             F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")

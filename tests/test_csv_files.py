@@ -85,6 +85,13 @@ def test_an_unpacked_archive_reads_back_in_order(spark, tmp_path):
     assert [row[1:] for row in numbered_lines(spark, folder)] == in_order
 
 
+def test_an_id_that_starts_like_a_byte_order_mark_is_the_same_in_every_part(spark, tmp_path):
+    archive = table(spark, [(place, "a.csv", "\ufeffu,b,4") for place in range(60)], LINE_SCHEMA)
+    with session_settings(spark, MANY_PARTS):
+        folder = unpack_lines(archive, str(tmp_path))
+    assert rows_of(read_ratings(spark, folder, strict=True).rows, "user_id") == [("\ufeffu",)] * 60
+
+
 def test_named_columns_are_found_per_file(spark, tmp_path):
     header = "user_id, business_id, stars"
     long_remark = '"' + 'so ""good"", ' * 3000 + '"'
