@@ -6,6 +6,8 @@ one task. Here a pass over the ratings has two steps instead:
 1. Each block gets one copy of the vectors it needs, and works out what its ratings contribute to each of them.
 2. The contributions to each vector are summed and applied. Even the most popular business has only one per block.
 
+An id that is in very many blocks is *widespread*. Its copies go out, and its contributions come back, through relays.
+
 What is trained is a *state*: a table with one row per ``side`` and ``id``, its ``places`` and any other columns.
 """
 
@@ -22,19 +24,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starcast.functions.matrices import pack_rows, positions, sum_rows, unpack, unpack_rows
 from starcast.functions.stars import DEFAULT_STARS, clamp
-from starcast.operators.blocks import assign_blocks, by_block
+from starcast.operators.blocks import Blocks, assign_blocks, by_block
 from starcast.operators.ratings import usable
 from starcast.schema import PAIR, SIDE_ID, Side
-from starcast.workspace import store, store_measured
+from starcast.workspace import lookup_table, store, store_measured
 
 BLOCK_SIZE = 250_000
-MIN_BLOCKS = 8
+FAN_OUT = 4_096
+
+# Blocks shrink, to a sixteenth at most, if there would be fewer than this. It is fixed so that the cluster's size
+# has no say in the layout.
+_PARALLEL_BLOCKS = 8
 
 # A business with more ratings than this draws users from everywhere, so it says nothing about their home.
 _MAX_LOCAL_RATINGS = 1_000
 
 _RATING = np.dtype([("user", "<i4"), ("business", "<i4"), ("stars", "<f8"), ("copies", "<i8")])
 _PACKED_SCHEMA = "block int, ratings binary, ids array<struct<side: string, id: string, n: bigint>>"
+_CONTRIBUTION = "code bigint, place bigint, values binary"
 
 
 @dataclass(frozen=True)
@@ -73,6 +80,9 @@ class Step:
 class RatingBlocks:
     """The usable ratings in blocks. The layout depends on them alone, not on their order or on the cluster.
 
+    Equal ratings are kept once, with their number as ``copies``. A user's ratings stay together, and so do users from
+    one area. The ratings of a user who would fill a tenth of a block are spread over all blocks.
+
     Attributes:
         ids: ``side``, ``id``, its ``n`` ratings, and its ``places``: a block and a row there, in one number each.
         n_ratings: the number of ratings, repeats included.
@@ -81,22 +91,18 @@ class RatingBlocks:
         typical_stars: about the mean of the stars, each limited to the rating scale.
     """
 
-    def __init__(self, ratings: DataFrame, block_size: int = BLOCK_SIZE):
-        rows = usable(ratings).select(*PAIR, F.col("stars").cast("double"))
-        users, total = _measure_users(rows)
-        max_per_user = math.ceil(block_size / 10)
+    def __init__(self, ratings: DataFrame, block_size: int = BLOCK_SIZE, fan_out: int = FAN_OUT):
+        rows, total = _distinct_ratings(ratings)
         self.n_ratings: int = total["n"]
-        self.users_whole: bool = total["busiest"] <= max_per_user
-        self.fingerprint = f"{total['n']}:{total['hash_xor']}:{total['hash_sum']}"
+        self.fingerprint = f"{total['n']}:{total['hash']}"
         self.typical_stars: float = total["typical_stars"]
-        self.n_blocks = max(MIN_BLOCKS, math.ceil(self.n_ratings / block_size))
-
-        if self.users_whole:
-            placed = self._place_by_user(rows, total["n_users"], block_size)
-        else:
-            busy = store(users.where(f"n > {max_per_user}").select("user_id"), "busy-users")
-            placed = self._place_by_user(rows.join(busy, "user_id", "left_anti"), total["n_users"], block_size)
-            placed = placed.unionByName(self._scatter(rows.join(busy, "user_id", "left_semi")))
+
+        blocks = _place_by_user(rows, total["n_users"], block_size)
+        self.users_whole = not blocks.n_heavy_rows
+        self.n_blocks = max(blocks.n_blocks, math.ceil(total["n_distinct"] / block_size))
+        self._fan_out = fan_out
+        scattered = F.pmod(F.hash(*PAIR, "stars"), F.lit(self.n_blocks))
+        placed = blocks.rows.select(*rows.columns, F.coalesce("block", scattered).alias("block"))
         packed = store(by_block(placed, self.n_blocks).applyInArrow(_pack_block, _PACKED_SCHEMA), "rating-blocks")
 
         self._ratings = packed.select("block", "ratings")
@@ -127,16 +133,12 @@ class RatingBlocks:
 
         call = F.expr(f"int(block * {n_versions} + version)" if n_versions > 1 else "int(block)")
         ratings = self._ratings.withColumn("version", F.explode(F.lit(list(range(n_versions)))))
-        copies = (
-            _with_code(state)
-            .selectExpr("explode(places) AS place", "code", *reads)
-            .withColumn("block", F.shiftright("place", 32))
-        )
+        copies = self._copies(_with_code(state).selectExpr("places", "code", *reads))
         ratings, copies = (by_block(table.withColumn("block", call), self.n_blocks) for table in (ratings, copies))
         return ratings.cogroup(copies).applyInArrow(run, schema)
 
-    def update(self, state: DataFrame, step: Step) -> DataFrame:
-        """The state after one pass over the ratings."""
+    def update(self, state: DataFrame, step: Step, onto: DataFrame | None = None) -> DataFrame:
+        """The state after one pass over the ratings. The contributions may be applied ``onto`` another state."""
 
         def contribute(block: Block) -> pa.Table:
             values = step.contribute(block).astype(step.dtype, copy=False)
@@ -152,55 +154,68 @@ class RatingBlocks:
 
         schema = state.schema.toNullable()
         arrow_schema = to_arrow_schema(schema)
-        contributions = self.map(state, step.reads, contribute, "code bigint, place bigint, values binary")
+        contributions = self.map(state, step.reads, contribute, _CONTRIBUTION)
+        if self.n_blocks > self._fan_out:
+            contributions = self._relayed(contributions, step)
         owner = F.pmod(F.hash("code"), F.lit(self.n_blocks))
         rows, received = (
             by_block(table.withColumn("block", owner), self.n_blocks)
-            for table in (_with_code(state).drop(*step.discards), contributions)
+            for table in (_with_code(state if onto is None else onto).drop(*step.discards), contributions)
         )
         return rows.cogroup(received).applyInArrow(merge, schema)
 
-    def _place_by_user(self, rows: DataFrame, n_users: int, block_size: int) -> DataFrame:
-        """Keep each user's ratings together and, once there are many blocks, users from the same area too."""
-        if self.n_blocks == MIN_BLOCKS:
-            return rows.withColumns({"copies": F.lit(1), "block": F.pmod(F.hash("user_id"), F.lit(MIN_BLOCKS))})
-        sized = rows.join(store(rows.groupBy("business_id").count(), "business-sizes"), "business_id").selectExpr(
-            *rows.columns,
-            "xxhash64(user_id) AS id",
-            "xxhash64(business_id) AS key",
-            "count AS key_size",
-            "1 AS load",
-            f"if(count <= {_MAX_LOCAL_RATINGS}, count, 0) AS saving",
-        )
-        blocks = assign_blocks(sized, n_users, block_load=block_size, max_load=block_size, cores=MIN_BLOCKS)
-        return blocks.rows.selectExpr(*rows.columns, "1 AS copies", "block")
-
-    def _scatter(self, rows: DataFrame) -> DataFrame:
-        """Spread ratings over all blocks. Equal ones are kept once, with their number as ``copies``."""
-        block = F.pmod(F.hash(*PAIR, "stars"), F.lit(self.n_blocks))
-        return rows.groupBy(*PAIR, "stars").agg(F.count("*").alias("copies")).withColumn("block", block)
-
-
-def _measure_users(rows: DataFrame) -> tuple[DataFrame, dict]:
-    """Each user's ``n`` ratings, and totals over all ratings."""
-    row_hash = F.xxhash64(*rows.columns)
-    users = rows.groupBy("user_id").agg(
-        F.count("*").alias("n"),
-        F.sum(clamp(F.col("stars"))).alias("total"),
-        F.bit_xor(row_hash).alias("hash_xor"),
-        # Equal rows cancel in the xor. They do not in this sum, whose terms are small enough not to overflow.
-        F.sum(F.shiftright(row_hash, 48)).alias("hash_sum"),
+    def _copies(self, state: DataFrame) -> DataFrame:
+        """A row for each ``place`` of each id, with its ``block``."""
+        if self.n_blocks > (step := self._fan_out):
+            shares = f"transform(sequence(1, size(places), {step}), first -> slice(places, first, {step}))"
+            relays = state.where(f"size(places) > {step}").withColumn("places", F.explode(F.expr(shares)))
+            state = state.where(f"size(places) <= {step}").union(relays.repartition(step, F.col("places")[0]))
+        copies = state.withColumn("place", F.explode("places")).drop("places")
+        return copies.withColumn("block", F.shiftright("place", 32))
+
+    def _relayed(self, contributions: DataFrame, step: Step) -> DataFrame:
+        """The contributions, with those to a widespread id summed over each run of blocks."""
+
+        def add_up(received: pa.Table) -> pa.Table:
+            received = received.sort_by("place")
+            total = unpack_rows(received["values"], step.width, step.dtype).sum(axis=0, dtype=float, keepdims=True)
+            return received[:1].select(["code", "place"]).append_column("values", pack_rows(total.astype(step.dtype)))
+
+        widespread = _with_code(self.ids).where(f"size(places) > {self._fan_out}").select("code")
+        widespread = lookup_table(widespread, "widespread", 2 * self.n_ratings // self._fan_out)
+        contributions = store(contributions, "contributions")
+        relay = F.expr(f"shiftright(place, 32) div {self._fan_out}")
+        relays = contributions.join(widespread, "code", "left_semi").withColumn("relay", relay).groupBy("code", "relay")
+        return contributions.join(widespread, "code", "left_anti").union(relays.applyInArrow(add_up, _CONTRIBUTION))
+
+
+def _distinct_ratings(ratings: DataFrame) -> tuple[DataFrame, dict]:
+    """The usable ratings with their ``copies``, and totals over them."""
+    rows = usable(ratings).groupBy(*PAIR, F.col("stars").cast("double")).agg(F.count("*").alias("copies"))
+    rows = rows.toDF(*PAIR, "stars", "copies").withColumn("clamped", clamp(F.col("stars")))
+    stored, total = store_measured(
+        rows,
+        "distinct-ratings",
+        n="nvl(sum(copies), 0)",
+        n_distinct="count(*)",
+        n_users="approx_count_distinct(user_id)",
+        typical_stars=f"round(nvl(sum(copies * clamped) / sum(copies), {DEFAULT_STARS}), 3)",
+        hash="bit_xor(xxhash64(user_id, business_id, stars, copies))",
     )
-    return store_measured(
-        users,
-        "user-sizes",
-        n="nvl(sum(n), 0)",
-        n_users="count(*)",
-        busiest="nvl(max(n), 0)",
-        typical_stars=f"round(nvl(sum(total) / sum(n), {DEFAULT_STARS}), 3)",
-        hash_xor="bit_xor(hash_xor)",
-        hash_sum="sum(hash_sum)",
+    return stored.drop("clamped"), total
+
+
+def _place_by_user(rows: DataFrame, n_users: int, block_size: int) -> Blocks:
+    sized = rows.join(store(rows.groupBy("business_id").count(), "business-sizes"), "business_id").selectExpr(
+        *rows.columns,
+        "xxhash64(user_id) AS id",
+        "xxhash64(business_id) AS key",
+        "count AS key_size",
+        "1 AS load",
+        f"if(count <= {_MAX_LOCAL_RATINGS}, count, 0) AS saving",
     )
+    # The count of users is an estimate, and twice as many is a safe bound.
+    return assign_blocks(sized, 2 * n_users, block_size, math.ceil(block_size / 10), _PARALLEL_BLOCKS)
 
 
 def _with_code(state: DataFrame) -> DataFrame:

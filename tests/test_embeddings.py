@@ -73,6 +73,18 @@ def test_users_of_one_town_share_few_blocks(spark):
     assert blocks.ids.selectExpr("max(size(places))").first()[0] <= 2
 
 
+def test_a_widespread_id_gets_the_same_update_through_relays(spark):
+    ratings = ratings_table(spark, [(f"u{i}", b, 1.0 + i % 5) for i in range(200) for b in ("everywhere", f"b{i // 9}")])
+
+    def trained(fan_out):
+        blocks = RatingBlocks(ratings, block_size=40, fan_out=fan_out)
+        state = with_optimizer(init_embeddings(blocks.ids, dim=4), dim=4)
+        return vectors_of(train_pass(blocks, state, EmbeddingSettings(dim=4), shuffle_seed=1))
+
+    for relayed, direct in zip(trained(fan_out=3), trained(fan_out=100)):
+        assert_close(relayed, direct, tolerance=1e-7)
+
+
 def test_training_learns_a_planted_matrix(spark, tmp_path):
     training = train_embeddings(ratings_table(spark, TRAINING + UNUSABLE), str(tmp_path))
     errors = rows_of(training.errors(), "epoch", "n", "mae")
