@@ -5,27 +5,27 @@ bound tight enough to rule out most cells:
 
 - Items are *stretched* along the directions that queries tend to point in, and queries are shrunk to match. That
   changes no score, but it makes cells thin in the directions that decide the scores.
-- The few items furthest from their centres go to a cell of their own, which every query searches. They would
+- The items furthest from their centres fill one more cell of ordinary size, which every query searches. They would
   otherwise set the radii, and being extreme they are also the most frequent winners.
 """
 
+import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import in_slices, to_lists, to_matrix
 from starcast.operators.vector_search.tiles import SCORES_PER_STEP
-from starcast.workspace import store, store_measured, task_count
+from starcast.workspace import store_measured
 
 # The centres are placed with about this many items per cell. They decide the speed of a search, not its result.
-_SAMPLE_PER_CELL = 100
-_DISTANCES_PER_TASK = 50_000_000
+_SAMPLE_PER_CELL = 40
+_SPLIT_ROUNDS = 4
 
 # No direction counts for less than this share of the main one, which keeps the stretch safe to invert.
 _MIN_EMPHASIS = 1e-6
@@ -57,10 +57,12 @@ class Cells:
         return queries @ self.centers.T + spread * np.outer(np.linalg.norm(queries, axis=1), self.radii)
 
 
-def cluster(items: DataFrame, n_items: int, queries: np.ndarray, n_cells: int, seed: int) -> tuple[DataFrame, Cells]:
+def cluster(items: DataFrame, queries: np.ndarray, cell_ratio: float, seed: int) -> tuple[DataFrame, Cells]:
     """Give every item (``item``, ``vector``) a ``cell`` that suits the typical ``queries``, and describe the cells."""
     stretch, dim = _stretch_for(queries), queries.shape[1]
-    centers = _place_centers(items, n_items, stretch, n_cells, seed)
+    n_cells = max(1, round(math.sqrt(items.count() / cell_ratio)))
+    sample = items.orderBy(F.xxhash64("item", F.lit(seed))).limit(_SAMPLE_PER_CELL * n_cells).toArrow()
+    centers = _place_centers(to_matrix(sample["vector"], dim) @ stretch if len(sample) else np.zeros((1, dim)), n_cells)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, SCORES_PER_STEP // len(centers)):
@@ -69,11 +71,10 @@ def cluster(items: DataFrame, n_items: int, queries: np.ndarray, n_cells: int, s
             distances = np.linalg.norm(points - centers[nearest], axis=1)
             yield batch.append_column("cell", pa.array(nearest)).append_column("distance", pa.array(distances))
 
-    outlier_share = 0.5 / len(centers) ** 0.5
     assigned, measured = store_measured(
         items.mapInArrow(assign, "item string, vector array<double>, cell int, distance double"),
         "cells",
-        limit=f"percentile_approx(distance, {1 - outlier_share}D)",
+        limit=f"nvl(percentile_approx(distance, {n_cells / (n_cells + 1)}D, {10_000 + 10 * n_cells}), 0)",
     )
     is_outlier = F.col("distance") > measured["limit"]
     assigned = assigned.withColumn("cell", F.when(is_outlier, len(centers)).otherwise(F.col("cell")))
@@ -89,17 +90,28 @@ def _stretch_for(queries: np.ndarray) -> np.ndarray:
     return directions * np.maximum(weights / (weights.max() or 1.0), _MIN_EMPHASIS) ** 0.25
 
 
-def _place_centers(items: DataFrame, n_items: int, stretch: np.ndarray, n_cells: int, seed: int) -> np.ndarray:
-    """Run k-means on a sample of the stretched items."""
-
-    @F.arrow_udf("array<double>")
-    def stretched(vectors: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(vectors, len(stretch)) @ stretch)
-
-    n_sampled = min(n_items, _SAMPLE_PER_CELL * n_cells)
-    sample = items.sample(fraction=n_sampled / n_items, seed=seed)
-    sample = store(sample.withColumn("vector", stretched("vector")), "cell-sample")
-    n_tasks = task_count(items.sparkSession, n_sampled * n_cells, _DISTANCES_PER_TASK)
-    points = sample.repartition(n_tasks, "item").sortWithinPartitions("item")
-    points = points.select(array_to_vector(F.col("vector")).alias("features"))
-    return np.array(KMeans(k=n_cells, maxIter=8, initMode="random", seed=seed).fit(points).clusterCenters())
+def _place_centers(points: np.ndarray, n_cells: int) -> np.ndarray:
+    """Bisecting k-means: split the group with the greatest scatter until there are enough, or only equal points."""
+    groups = [(-points.var(axis=0).sum() * len(points), 0, points)]
+    while len(groups) < n_cells and groups[0][0] < 0:
+        _, number, group = heapq.heappop(groups)
+        if len(halves := _halves(group)) == 1:
+            heapq.heappush(groups, (0, number, group))
+            continue
+        for number, half in zip((number, len(groups) + 1), halves):
+            heapq.heappush(groups, (-half.var(axis=0).sum() * len(half), number, half))
+    return np.array([group.mean(axis=0) for *_, group in groups])
+
+
+def _halves(points: np.ndarray) -> list[np.ndarray]:
+    """Cut some points across their main direction, and move the cut as two-means does. Equal points stay whole."""
+    halves, middle = [points], points.mean(axis=0)
+    direction = np.linalg.eigh((points - middle).T @ (points - middle)).eigenvectors[:, -1]
+    for _ in range(_SPLIT_ROUNDS):
+        beyond = (points - middle) @ direction > 0
+        if beyond.all() or not beyond.any():
+            break
+        halves = [points[beyond], points[~beyond]]
+        first, second = (half.mean(axis=0) for half in halves)
+        middle, direction = (first + second) / 2, first - second
+    return halves

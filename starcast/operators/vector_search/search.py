@@ -47,15 +47,9 @@ def best_items(
         excluded: pairs of ``query`` and ``item`` that are no candidates.
         recall: the share of the true results to aim for. Lists are full and scores are true either way.
     """
-    queries = queries.selectExpr("id AS query", "features", "double('-inf') AS floor", "array(0) AS cells")
+    queries = queries.selectExpr("id AS query", "features", "double('-inf') AS floor")
     items, excluded = items.selectExpr("id AS item", "features AS vector"), excluded.distinct()
-    n_items = items.count()
-    n_cells = min(sizes.max_cells, n_items // sizes.cell)
-    if n_cells < 2 or n_items * queries.count() <= sizes.flat:
-        items = items.withColumn("cell", F.lit(0))
-        catalog = Catalog(items, np.array([n_items]), excluded.join(items.drop("vector"), "item"), dim, sizes)
-        return _best(catalog.score(queries, k), k)
-    items, cells = cluster(items, n_items, to_matrix(_typical(queries).toArrow()["features"], dim), n_cells, seed)
+    items, cells = cluster(items, to_matrix(_typical(queries).toArrow()["features"], dim), sizes.cell_ratio, seed)
     catalog = Catalog(items, cells.sizes, store(excluded.join(items.drop("vector"), "item"), "excluded"), dim, sizes)
     return _CellSearch(catalog, cells, k).run(queries, recall)
 
@@ -137,12 +131,11 @@ class _CellSearch:
         dim, step = self.catalog.dim, SCORES_PER_STEP // len(self.cells.centers)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Find each query's floor in its first cells, and then complete its list."""
             for batch in in_slices(batches, step):
                 chosen = choose(to_matrix(batch["features"], dim), batch)
                 offsets = np.append(0, chosen.sum(axis=1).cumsum()).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
-                yield batch.drop_columns("cells").append_column("cells", lists)
+                yield batch.select(["query", "features", "floor"]).append_column("cells", lists)
 
         schema = "query string, features array<double>, floor double, cells array<int>"
         return store(queries.mapInArrow(run, schema).where("size(cells) > 0"), "chosen-cells")

@@ -32,16 +32,13 @@ class SearchSizes:
     """Sizes that decide how the work is cut up. They do not change the result of an exact search.
 
     Attributes:
-        flat: with up to this many queries times items there is one cell, since clustering costs more than it saves.
-        cell: items per cell beyond that.
-        max_cells: bounds the description of the cells, which every task holds.
+        cell_ratio: a cell has about this many items for each cell that there is. Both the number of cells, which every
+            task holds, and their size therefore grow with the square root of the number of items.
         shard: items per tile.
         chunk: queries per tile.
     """
 
-    flat: int = 5_000_000_000
-    cell: int = 1_500
-    max_cells: int = 8_192
+    cell_ratio: float = 16.0
     shard: int = 20_000
     chunk: int = 10_000
 

@@ -3,12 +3,13 @@ import pytest
 
 from starcast.models.factors import load_factors, save_factors
 from starcast.operators.vector_search import APPROXIMATE, EXACT, SearchSizes, nearest_by_cosine
+from starcast.operators.vector_search.tiles import Catalog
 from starcast.schema import PAIR, Side
 from tests.support import ODD_IDS, assert_close, by_key, factor_model, pairs_table, ratings_table, rows_of
 
 # With these sizes a few hundred vectors fill many cells, shards and chunks.
-CLUSTERED = SearchSizes(flat=0, cell=20, shard=15, chunk=60)
-SIZES = {"flat": SearchSizes(), "sharded": SearchSizes(shard=50, chunk=100), "clustered": CLUSTERED}
+CLUSTERED = SearchSizes(cell_ratio=1.5, shard=15, chunk=60)
+SIZES = {"default": SearchSizes(), "one cell": SearchSizes(1000, shard=50, chunk=100), "many cells": CLUSTERED}
 
 
 def clustered_vectors(prefix, count, seed, dim=16):
@@ -93,6 +94,23 @@ def test_approximate_lists_are_full_and_nearly_right(model, ratings):
     assert np.mean([score >= best[user][-1][1] - 1e-6 for (user, _), score in found.items()]) >= 0.95
 
 
+def test_the_scores_per_query_grow_far_slower_than_the_catalogue(spark, monkeypatch):
+    n_scores, score = [], Catalog.score
+
+    def counting(catalog, queries, k):
+        n_scores[-1] += sum(catalog.cell_sizes[row.cells].sum() for row in queries.select("cells").collect())
+        return score(catalog, queries, k)
+
+    monkeypatch.setattr(Catalog, "score", counting)
+    rng = np.random.default_rng(0)
+    users = {f"u{i}": vector for i, vector in enumerate(rng.normal(size=(200, 3)))}
+    for n_businesses in (400, 40_000):
+        n_scores.append(0)
+        businesses = {f"b{i}": vector for i, vector in enumerate(rng.normal(size=(n_businesses, 3)))}
+        factor_model(spark, users, businesses).recommend(ratings_table(spark, []))
+    assert n_scores[1] < 20 * n_scores[0]
+
+
 @pytest.mark.parametrize("recall, min_hits", [(EXACT, 1.0), (APPROXIMATE, 0.95)])
 def test_nearest_by_cosine(model, recall, min_hits):
     unit = {name: vector / np.linalg.norm(vector) for name, vector in BUSINESSES.items() if vector.any()}
