@@ -18,7 +18,7 @@ from starcast.session import build_session
 from starcast.sources.files import replace_table, require_apart, require_inputs
 from starcast.sources.rating_csv import BadLineError
 from starcast.streaming.ingest import load_rating_files
-from starcast.streaming.runner import arriving
+from starcast.streaming.runner import BATCH_BYTES, arriving
 from starcast.streaming.serving import serve_factors
 
 _RATINGS = "a rating CSV file, folder or pattern"
@@ -76,7 +76,7 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer each score request that arrives in a folder with a saved model, exactly once."""
     require_inputs(spark, options.inbox)
     require_apart(spark, options.output, options.inbox, options.model)
-    requests = arriving(spark, options.inbox, REQUEST_EVENT_SCHEMA, options.horizon)
+    requests = arriving(spark, options.inbox, REQUEST_EVENT_SCHEMA, options.batch_bytes)
     serve_factors(requests, load_factors(spark, options.model), options.output, options.interval).wait()
 
 
@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = command("watch", _watch, inbox="the folder to watch for rating CSV files", output=_OUTPUT)
     serve = command("serve", _serve, model=_MODEL, inbox="the folder to watch for Parquet requests", output=_OUTPUT)
-    serve.add_argument("--horizon", help="how far out of order requests arrive, such as '1 day'; bounds the state")
+    serve.add_argument("--batch-bytes", type=_positive(int), default=BATCH_BYTES, help="the most input per batch")
 
     query, queries = command("query", _query), all_queries()
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")

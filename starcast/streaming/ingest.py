@@ -10,12 +10,13 @@ from starcast.schema import PAIR, SIDE_ID
 from starcast.sources.lines import TEXT_SCHEMA, file_name
 from starcast.sources.rating_csv import is_rejected, parse_ratings
 from starcast.sources.versioned import VersionedTable
-from starcast.streaming.runner import StreamJob, start, start_batches, upsert_once, without_repeats
+from starcast.streaming.runner import BATCH_BYTES, StreamJob, start, start_batches, upsert_once, without_repeats
 
 
 def load_rating_files(spark: SparkSession, inbox: str, folder: str, interval: str | None = None) -> StreamJob:
     """Load each positional rating file that appears in ``inbox`` exactly once; bad lines go to the quarantine."""
-    text = spark.readStream.schema(TEXT_SCHEMA).text(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(TEXT_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES)
+    text = reader.text(inbox, recursiveFileLookup=True)
     lines = parse_ratings(text.select(file_name(F.col("_metadata.file_path")).alias("file_name"), "line"))
     outputs = {
         "table": lines.where("verdict = 'accepted'").select("file_name", *PAIR, "stars"),

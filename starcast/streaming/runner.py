@@ -4,8 +4,9 @@ A job owns one folder, with its ``checkpoint``, its ``table`` and, where it reje
 Starting the job again on that folder continues where it stopped. With an ``interval`` such as ``"1 minute"`` a
 job keeps running; without one it works through what has arrived and stops.
 
-An event counts however long after its ``rated_at`` or ``asked_at`` it arrives, so those times carry no watermark.
-State is kept in RocksDB rather than on the heap.
+An event counts however late it arrives and whatever its times say, so there is no watermark. Jobs remember the id of
+every event, in RocksDB rather than on the heap. The number of state partitions is fixed at a job's first start, so
+set ``spark.sql.shuffle.partitions`` then for the traffic that is expected.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A backlog is worked off in batches of about this many bytes of files per source.
+BATCH_BYTES = 1 << 30
+
+# A reader of a job's table has this many batches to finish before the version that it reads may be removed.
+KEPT_VERSIONS = 500
+
 # Queries take their settings from the session, so they are started one at a time.
 _starting = threading.Lock()
 
@@ -57,20 +64,14 @@ class StreamJob:
             query.stop()
 
 
-def arriving(spark: SparkSession, inbox: str, schema: StructType | str, horizon: str | None = None) -> DataFrame:
-    """The events in the Parquet files that appear in a folder.
-
-    To recognize repeated deliveries, jobs remember every event. Give a ``horizon`` such as ``"1 day"`` if events
-    first reach the folder in order of ``received_at``, give or take that much. Older events are then forgotten:
-    a repeat keeps the ``received_at`` of its first delivery, so anything that old can only be a repeat.
-    """
-    stream = spark.readStream.schema(schema).parquet(inbox)
-    return stream if horizon is None else stream.withWatermark("received_at", horizon)
+def arriving(spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The events in the Parquet files that appear in a folder. What exceeds ``batch_bytes`` waits for the next batch."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
 def without_repeats(stream: DataFrame, *ids: str) -> DataFrame:
     """Only the first delivery of each event, which the ``ids`` columns name."""
-    return stream.dropDuplicates([*ids, "received_at"])
+    return stream.dropDuplicates(list(ids))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -107,6 +108,7 @@ def upsert_once(table: VersionedTable, batch_id: int, rows: Callable[[], DataFra
     latest = table.latest()
     if latest is None or latest.notes.get("batch_id", -1) < batch_id:
         table.upsert(rows(), batch_id=batch_id)
+        table.remove_superseded(KEPT_VERSIONS)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from starcast.operators.vector_search import APPROXIMATE, SearchSizes
-from starcast.queries import jobs, loading, scoring, sql
+from starcast.queries import jobs, loading, scoring, sql, streams
 from starcast.queries.inputs import saved_model
 from starcast.schema import PAIR, SIDE_ID
 from starcast.sources.dataset import read_table
@@ -248,11 +248,12 @@ def test_streamed_training_clearly_improves_on_the_saved_model(found, rows):
 
 
 @checks("stream_live_item_predictions")
-def test_the_last_live_answers_know_the_whole_feed(found, rows):
-    assert sorted(found.request_id) == sorted(rows(sql.REQUEST_EVENTS).request_id)
-    informed = rows(sql.Neighborhood("business", "centered", sql.HISTORY).predictions(sql.pairs("request_feed")))
-    last = found[found.batch_id == found.batch_id.max()].merge(informed, on=PAIR, how="left")
-    np.testing.assert_allclose(last.prediction_x, last.prediction_y, rtol=0, atol=1e-9)
+def test_live_answers_start_from_the_stored_ratings_and_then_follow_the_feed(found, rows):
+    unchanging = rows(f"({streams.STREAM_ITEM_BASED_REQUESTS_SQL})")
+    assert sorted(found.request_id) == sorted(unchanging.request_id)
+    both = found.merge(unchanging, on="request_id")
+    moved = ((both.prediction_x - both.prediction_y).abs() > 1e-9).groupby(both.batch_id).mean()
+    assert len(moved) > 4 and moved.iloc[0] == 0 and (moved.iloc[1:] > 0.3).all()
 
 
 def assert_reaches_the_tenth_best_score(found, exact):
@@ -265,8 +266,8 @@ def test_approximate_recommendations_reach_the_tenth_best_score(found, rows):
     assert_reaches_the_tenth_best_score(found, rows(f"({scoring.TOP_BUSINESSES_PER_USER_SQL})"))
 
 
-def test_they_also_do_for_a_model_too_large_for_one_cell(spark, data_dir, rows):
-    ratings, sizes = read_table(spark, data_dir, "ratings"), SearchSizes(flat=0, cell=20)
+def test_they_also_do_with_many_small_cells(spark, data_dir, rows):
+    ratings, sizes = read_table(spark, data_dir, "ratings"), SearchSizes(cell_ratio=1)
     found = saved_model(spark, data_dir).recommend(ratings, recall=APPROXIMATE, sizes=sizes).toPandas()
     assert_reaches_the_tenth_best_score(found, rows(f"({scoring.TOP_BUSINESSES_PER_USER_SQL})"))
 

@@ -13,6 +13,7 @@ from starcast.operators.weighting import ITEM_COSINE
 from starcast.schema import RATING_EVENT_SCHEMA, REQUEST_EVENT_SCHEMA
 from starcast.sources.versioned import VersionedTable
 from starcast.streaming import ingest, learning, monitoring, serving
+from starcast.streaming.replay import replay
 from starcast.streaming.runner import arriving
 from tests.brute_force import BruteForce
 from tests.support import (
@@ -30,12 +31,14 @@ from tests.support import (
 )
 
 
-def event(event_id, pair, stars, hour, received=0):
-    return event_id, *pair, stars, at(hour), at(received)
+def event(event_id, pair, stars, hour, received=None):
+    """By default each claims to have been received ten days before the one with the id before it."""
+    return event_id, *pair, stars, at(hour), at(-240 * event_id if received is None else received)
 
 
 def request(request_id, pair, hour=0):
-    return request_id, *pair, at(hour), at(0)
+    """Each claims to have been received ten days before the one with the id before it."""
+    return request_id, *pair, at(hour), at(-240 * request_id)
 
 
 REPEATED = event(1, "ax", 4.0, 500)
@@ -52,7 +55,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path, folder):
-    def deliver_and_run(start_job, requests=None, events=None, horizon=None):
+    def deliver_and_run(start_job, requests=None, events=None, **options):
         offered = (requests, REQUEST_EVENT_SCHEMA), (events, RATING_EVENT_SCHEMA)
         feeds = [(rows, schema) for rows, schema in offered if rows]
         for delivery in range(len(feeds[0][0])):
@@ -61,7 +64,7 @@ def run(spark, tmp_path, folder):
             streams = []
             for place, (rows, schema) in enumerate(feeds):
                 table(spark, rows[delivery], schema).write.mode("append").parquet(str(tmp_path / f"inbox{place}"))
-                streams.append(arriving(spark, str(tmp_path / f"inbox{place}"), schema, horizon))
+                streams.append(arriving(spark, str(tmp_path / f"inbox{place}"), schema, **options))
             job = start_job(*streams).wait()
         return job.read()
 
@@ -97,11 +100,18 @@ def test_running_means_count_each_event_once(run, folder):
     assert rows_of(means) == [("business", "x", 2, 5, 2.5), ("business", "y", 2, 7, 3.5), ("user", "a", 4, 12, 3)]
 
 
-def test_with_a_horizon_old_repeats_and_late_events_still_count_once(run, folder):
-    first, made_long_before = event(1, "ax", 4.0, 0, received=0), event(4, "ax", 1.0, -900, received=300)
-    deliveries = [[first], [event(2, "ax", 2.0, 100, 100)], [event(3, "ax", 3.0, 200, 200)], [first, made_long_before]]
-    means = run(lambda events: ingest.track_means(events, str(folder)), events=deliveries, horizon="1 day")
-    assert rows_of(means) == [("business", "x", 4, 10, 2.5), ("user", "a", 4, 10, 2.5)]
+def test_a_bounded_batch_delays_input_and_drops_none(spark, run, folder):
+    deliveries = [[event(n, "ax", float(n), 0) for n in (1, 2, 3)]]
+    means = run(lambda events: ingest.track_means(events, str(folder)), events=deliveries, batch_bytes=1)
+    assert rows_of(means) == [("business", "x", 3, 6, 2), ("user", "a", 3, 6, 2)]
+    assert VersionedTable(spark, str(folder / "table")).latest().notes["batch_id"] > 0
+
+
+def test_a_replay_keeps_an_event_received_at_the_epoch(spark, folder):
+    epoch = -at(0).timestamp() / 3600
+    feed = table(spark, [event(1, "ax", 4.0, 0, 0), event(2, "ax", 1.0, 0, epoch)], RATING_EVENT_SCHEMA)
+    means = replay([feed], lambda events: ingest.track_means(events, str(folder)))
+    assert rows_of(means) == [("business", "x", 2, 5, 2.5), ("user", "a", 2, 5, 2.5)]
 
 
 def test_late_events_correct_their_utc_day(spark, run, folder, model):
@@ -127,7 +137,7 @@ def test_streamed_item_based_answers_match_brute_force(spark, run, folder):
     assert_close(by_key(answers, ["request_id"], "prediction"), expected)
 
 
-def test_live_answers_use_the_ratings_delivered_so_far(spark, run, folder):
+def test_live_answers_use_earlier_ratings_and_no_later_one(spark, run, folder):
     history, pairs = skewed_ratings(seed=9), [(f"u{i}", f"b{i % 26}") for i in range(3, 43, 4)]
     ratings = ratings_table(spark, history[:100])
     events = [event(place, row[:2], row[2], hour=place) for place, row in enumerate(history)]
@@ -138,7 +148,7 @@ def test_live_answers_use_the_ratings_delivered_so_far(spark, run, folder):
     )
     expected = {
         (first + place,): BruteForce(known, "business", "centered").estimate(*pair)
-        for first, known in ((0, history[:130]), (100, history))
+        for first, known in ((0, history[:100]), (100, history[:130]))
         for place, pair in enumerate(pairs)
     }
     assert_close(by_key(answers, ["request_id"], "prediction"), expected)
