@@ -32,9 +32,7 @@ class Blocks:
     heavy_load: float
 
 
-def assign_blocks(
-    rows: DataFrame, n_ids: int, block_load: int, max_load: int, cores: int, having: str = "true"
-) -> Blocks:
+def assign_blocks(rows: DataFrame, n_ids: int, block_load: int, max_load: int, cores: int) -> Blocks:
     """Put all rows of an id in the same block.
 
     Args:
@@ -44,15 +42,13 @@ def assign_blocks(
         block_load: the load of a full block.
         max_load: an id with more load than this is heavy.
         cores: blocks are made smaller if that keeps this many cores busy.
-        having: an SQL aggregate that tells which ids to keep.
     """
     n_queues = max(1, math.ceil(n_ids / _IDS_PER_QUEUE))
     light_load = F.when(F.col("load") <= max_load, F.col("load"))
     load_so_far = F.sum(light_load).over(Window.partitionBy("queue").orderBy("home", "id"))
     places = (
         rows.groupBy("id")
-        .agg(F.sum("load").alias("load"), _home().alias("home"), F.expr(having).alias("kept"))
-        .where("kept")
+        .agg(F.sum("load").alias("load"), _home().alias("home"))
         .withColumn("queue", F.pmod(F.hash("home"), F.lit(n_queues)))
         .select("id", "queue", (load_so_far - light_load).alias("load_before"))
     )

@@ -8,8 +8,8 @@ The weight of two ids comes from sums over the keys they have in common. In plai
 ratings on the key, grouped by the two ids. It would shuffle the square of each key's size, which is far more than
 the ratings and hopeless for a business that most users rated. The same result is computed as follows:
 
-``hubs``
-    takes the very popular keys out of the join and accounts for them exactly, at the cost of their ratings alone.
+``hubs`` and ``slots``
+    take the very popular keys out of the join and account for them exactly, at the cost of their ratings alone.
 ``lists``
     states what is left of the join: each rating or request looks up one list of ids.
 ``in_blocks`` and ``kernel``

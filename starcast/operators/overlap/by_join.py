@@ -5,20 +5,18 @@ Their matches are made tile by tile all over the cluster, and Spark merges the p
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.blocks import Blocks
-from starcast.operators.overlap.hubs import NO_HUB, in_hub_sum, same_hub
 from starcast.operators.overlap.lists import TILE, OverlapSizes, each_tile, is_reported
+from starcast.operators.overlap.slots import NO_HUB, Slots
 from starcast.operators.ranking import rank_best
 from starcast.operators.weighting import Weighting
 from starcast.workspace import task_count
 
 _PAIR = ["id", "neighbor"]
-_HUB_COLUMNS = ["hub", "hub_x", "their_hub", "their_hub_y"]
+_TO_WEIGH_HUBS = ["hub", "hub_x", "their_hub", "their_hub_y"]
 
 
 @dataclass(frozen=True)
@@ -29,13 +27,14 @@ class ByJoin:
     members: DataFrame
     n_members: int
     weighting: Weighting
+    slots: Slots
     sizes: OverlapSizes
 
     def pairs(self, min_common: int) -> DataFrame:
         """These ids' part of ``Overlaps.pairs``."""
         matches = self._match("NOT is_request")
-        pairs = self._weigh(self._sum(matches.where(is_reported(matches)), *_HUB_COLUMNS), min_common)
-        return pairs.select(*_PAIR, "n_common", "weight")
+        pairs = self._sum(matches.where(is_reported(matches)), *self.slots.columns(*_TO_WEIGH_HUBS))
+        return self._weigh(pairs, min_common).select(*_PAIR, "n_common", "weight")
 
     def strongest(self, k: int, min_common: int) -> DataFrame:
         """These ids' part of ``Overlaps.strongest``."""
@@ -45,13 +44,16 @@ class ByJoin:
         """These ids' part of ``Overlaps.weights``."""
         return self._candidates().select(*_PAIR, "n_common", "weight").dropDuplicates(_PAIR)
 
-    def neighbors(self, hub_sums: bool) -> DataFrame:
-        """Each request with its neighbours of positive weight and, given ``hub_sums``, those ``in_hub_sum``."""
-        candidates = self._candidates()
+    def neighbors(self) -> DataFrame:
+        """Each request with its candidates that have a positive ``weight``, or a ``hub_weight`` in its hub sum."""
+        candidates, hub_weight = self._candidates(), F.lit(0.0)
+        if self.slots.n:
+            over_hubs = self.weighting.weight_column(self.slots.common_sums(candidates, self.weighting))
+            hub_weight = F.greatest(hub_weight, over_hubs * self.slots.neighbor_follows_key(candidates))
         return (
-            candidates.withColumn("in_hub_sum", in_hub_sum(candidates) & hub_sums)
-            .where("weight > 0 OR in_hub_sum")
-            .selectExpr("id", "key", "neighbor", "weight", "stars", "stars - center AS deviation", "in_hub_sum")
+            candidates.withColumn("hub_weight", hub_weight)
+            .where("weight > 0 OR hub_weight > 0")
+            .selectExpr("id", "key", "neighbor", "weight", "stars", "stars - center AS deviation", "hub_weight")
         )
 
     def _lookups(self, condition: str) -> DataFrame:
@@ -71,28 +73,20 @@ class ByJoin:
         return matches.groupBy(*_PAIR, *carried).agg(F.count("*").alias("n_common"), *sums)
 
     def _weigh(self, pairs: DataFrame, min_common: int) -> DataFrame:
-        """Add the term of a hub that both ids follow, and the ``weight`` of those with enough in common."""
-        weighting = self.weighting
-
-        @F.arrow_udf("double")
-        def weight(n_common: pa.Array, *sums: pa.Array) -> pa.Array:
-            return pa.array(weighting.weight(np.asarray(n_common), dict(zip(weighting.sums, map(np.asarray, sums)))))
-
-        hub_terms = {"n_common": 1} | weighting.terms(F.col("hub_x"), F.col("their_hub_y"))
-        sums = {name: F.zeroifnull(name) + same_hub(pairs).cast("int") * term for name, term in hub_terms.items()}
+        """Add the terms of the hubs that both ids follow, and the ``weight`` of those with enough in common."""
+        sums = {name: F.zeroifnull(name) + term for name, term in self.slots.common_sums(pairs, self.weighting).items()}
         pairs = pairs.withColumns(sums).where(f"n_common >= {min_common}")
-        # Marked as nondeterministic so that Spark does not run it once more for each filter on the weight.
-        return pairs.withColumn("weight", weight.asNondeterministic()("n_common", *weighting.sums))
+        return pairs.withColumn("weight", self.weighting.weight_column({name: F.col(name) for name in sums}))
 
     def _candidates(self) -> DataFrame:
         """Each request with the ids of its key that overlap with the asking id, weighed."""
-        met = self._match("NOT is_request")
-        listed = self._match("is_request").select(*_PAIR, "key", "stars", "center", *_HUB_COLUMNS)
-        met_followers = met.where(f"their_hub != {NO_HUB}").withColumns(
-            {"key": F.col("their_hub"), "stars": F.col("their_hub_stars")}
-        )
-        followers_asked_about = self._sum(met_followers, "key", "stars", "center", *_HUB_COLUMNS).join(
-            self._lookups("is_request AND short").select("id", "key"), ["id", "key"], "left_semi"
-        )
-        candidates = listed.join(self._sum(met), _PAIR, "left").unionByName(followers_asked_about)
+        met, carried = self._match("NOT is_request"), ["center", *self.slots.columns(*_TO_WEIGH_HUBS)]
+        listed = self._match("is_request").select(*_PAIR, "key", "stars", *carried)
+        candidates = listed.join(self._sum(met), _PAIR, "left")
+        if self.slots.n:
+            followers = self._sum(met.where(f"their_hub_0 != {NO_HUB}"), *carried, *self.slots.columns("their_hub_stars"))
+            asked_about = followers.select("*", self.slots.each(key="their_hub", stars="their_hub_stars")).join(
+                self._lookups("is_request AND short").select("id", "key"), ["id", "key"], "left_semi"
+            )
+            candidates = candidates.union(asked_about.select(candidates.columns))
         return self._weigh(candidates, min_common=1)

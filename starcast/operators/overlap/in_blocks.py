@@ -12,16 +12,12 @@ from starcast.functions.matrices import pack_runs
 from starcast.operators.blocks import Blocks, by_block
 from starcast.operators.overlap.kernel import BlockKernel, Matches
 from starcast.operators.overlap.lists import TILE, OverlapSizes, each_tile
+from starcast.operators.overlap.slots import Slots
 from starcast.operators.weighting import Weighting
 
-# What is sent of each member: to weigh it, and then to report a pair or to enter an estimate.
-_TO_WEIGH = [("neighbor", "<i8"), ("y", "<f8"), ("their_hub", "<i8"), ("their_hub_y", "<f8")]
-_PAIR_MEMBER = np.dtype([*_TO_WEIGH, ("mirrored", "?")])
-_NEIGHBOR_MEMBER = np.dtype([*_TO_WEIGH, ("their_hub_stars", "<f8"), ("center", "<f8"), ("stars", "<f8")])
-
 _PAIR_SCHEMA = "id bigint, neighbor bigint, n_common bigint, weight double"
 _NEIGHBOR_SCHEMA = (
-    "id bigint, key bigint, neighbor bigint, weight double, stars double, deviation double, in_hub_sum boolean"
+    "id bigint, key bigint, neighbor bigint, weight double, stars double, deviation double, hub_weight double"
 )
 
 
@@ -33,29 +29,33 @@ class InBlocks:
     members: DataFrame
     n_members: int
     weighting: Weighting
+    slots: Slots
     sizes: OverlapSizes
 
     def pairs(self, min_common: int) -> DataFrame:
         """These ids' part of ``Overlaps.pairs``."""
-        return self._run(lambda block: block.pairs(min_common), _PAIR_MEMBER, _PAIR_SCHEMA)
+        return self._run(lambda block: block.pairs(min_common), _PAIR_SCHEMA)
 
     def strongest(self, k: int, min_common: int) -> DataFrame:
         """These ids' part of ``Overlaps.strongest``."""
-        return self._run(lambda block: block.strongest(k, min_common), _PAIR_MEMBER, f"{_PAIR_SCHEMA}, rank int")
+        return self._run(lambda block: block.strongest(k, min_common), f"{_PAIR_SCHEMA}, rank int")
 
     def weights(self) -> DataFrame:
         """These ids' part of ``Overlaps.weights``."""
-        return self._run(lambda block: block.weights(), _PAIR_MEMBER, _PAIR_SCHEMA)
+        return self._run(BlockKernel.weights, _PAIR_SCHEMA)
 
-    def neighbors(self, hub_sums: bool) -> DataFrame:
-        """Each request with its neighbours of positive weight and, given ``hub_sums``, those ``in_hub_sum``."""
-        return self._run(lambda block: block.neighbors(hub_sums), _NEIGHBOR_MEMBER, _NEIGHBOR_SCHEMA)
+    def neighbors(self) -> DataFrame:
+        """Each request with its candidates that have a positive ``weight``, or a ``hub_weight`` in its hub sum."""
+        return self._run(BlockKernel.neighbors, _NEIGHBOR_SCHEMA, "center", "stars", *self.slots.columns("their_hub_stars"))
 
-    def _run(self, compute: Callable[[BlockKernel], Iterator[Matches]], layout: np.dtype, schema: str) -> DataFrame:
-        weighting, names = self.weighting, [column.split()[0] for column in schema.split(",")]
+    def _run(self, compute: Callable[[BlockKernel], Iterator[Matches]], schema: str, *values: str) -> DataFrame:
+        """Send each block the members that it needs, with what it takes to weigh them and with some more ``values``."""
+        weighting, slots, names = self.weighting, self.slots, [column.split()[0] for column in schema.split(",")]
+        codes, values = ["neighbor", *slots.columns("their_hub")], ["y", *slots.columns("their_hub_y"), *values]
+        layout = np.dtype([*((name, "<i8") for name in codes), *((name, "<f8") for name in values), ("mirrored", "?")])
 
         def run_block(lookups: pa.Table, lists: pa.Table) -> pa.Table:
-            steps = compute(BlockKernel(lookups, lists, layout, weighting))
+            steps = compute(BlockKernel(lookups, lists, layout, weighting, slots))
             return pa.concat_tables(pa.table({name: rows[name] for name in names}) for rows in steps)
 
         lookups, n_blocks = self.blocks.rows.where("block IS NOT NULL"), self.blocks.n_blocks

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 from starcast.functions.matrices import run_bounds, unpack
-from starcast.operators.overlap.hubs import in_hub_sum, same_hub
 from starcast.operators.overlap.lists import is_reported
+from starcast.operators.overlap.slots import Slots
 from starcast.operators.ranking import best_of_runs
 from starcast.operators.weighting import Weighting
 
@@ -47,21 +47,21 @@ class Matches(dict):
 class BlockKernel:
     """One block's ``lookups``, and the ``lists`` they name, whose ``members`` are packed records of ``layout``."""
 
-    def __init__(self, lookups: pa.Table, lists: pa.Table, layout: np.dtype, weighting: Weighting):
+    def __init__(self, lookups: pa.Table, lists: pa.Table, layout: np.dtype, weighting: Weighting, slots: Slots):
         lookups, lists = lookups.sort_by([("id", "ascending"), ("key", "ascending")]), lists.sort_by("list_id")
         members, bounds = unpack(lists["members"], layout), run_bounds(lists["members"], layout)
-        self._weighting = weighting
+        self._weighting, self._slots = weighting, slots
         self._lookups = {name: np.asarray(lookups[name]) for name in lookups.column_names}
         self._members = {name: members[name].copy() for name in layout.names}
         self._starts, self._stops = (
             bounds[np.searchsorted(lists["list_id"], lookups["list_id"], side)] for side in ("left", "right")
         )
         # Codes take 64 bits. Numbering them within the block lets two of them share one sortable integer.
-        hubs = np.unique(self._members["their_hub"])
+        keys, self._lookups["key_no"] = np.unique_inverse(self._lookups["key"])
         self._lookups["id_no"] = np.unique_inverse(self._lookups["id"]).inverse_indices
-        self._lookups["key_no"] = _find(hubs, self._lookups["key"])
         self._members["neighbor_no"] = np.unique_inverse(self._members["neighbor"]).inverse_indices
-        self._members["their_hub_no"] = np.searchsorted(hubs, self._members["their_hub"])
+        for hub, hub_no in zip(slots.columns("their_hub"), slots.columns("their_hub_no")):
+            self._members[hub_no] = _find(keys, self._members[hub])
 
     def pairs(self, min_common: int) -> Iterator[Matches]:
         """``n_common`` and ``weight`` of the pairs that this block's ids report."""
@@ -83,12 +83,16 @@ class BlockKernel:
         for candidates in self._candidates():
             yield candidates.take(np.unique(candidates.id_with("neighbor_no"), return_index=True)[1])
 
-    def neighbors(self, hub_sums: bool) -> Iterator[Matches]:
-        """Each request with its candidates of positive weight and, given ``hub_sums``, those ``in_hub_sum``."""
+    def neighbors(self) -> Iterator[Matches]:
+        """Each request with its candidates that have a positive ``weight``, or a ``hub_weight`` in its hub sum."""
         for found in self._candidates():
-            found["in_hub_sum"] = in_hub_sum(found) & hub_sums
-            found = found.where((found["weight"] > 0) | found["in_hub_sum"])
-            found["stars"] = np.where(found["key"] == found["their_hub"], found["their_hub_stars"], found["stars"])
+            found["hub_weight"] = np.zeros(len(found["weight"]))
+            if len(followers := np.flatnonzero(self._slots.neighbor_follows_key(found))):
+                hub_sums = self._slots.common_sums(found.take(followers), self._weighting)
+                found["hub_weight"][followers] = self._weighting.weight(hub_sums).clip(0)
+            found = found.where((found["weight"] > 0) | (found["hub_weight"] > 0))
+            for hub, stars in zip(self._slots.columns("their_hub"), self._slots.columns("their_hub_stars")):
+                found["stars"] = np.where(found["key"] == found[hub], found[stars], found["stars"])
             found["deviation"] = found["stars"] - found["center"]
             yield found
 
@@ -115,13 +119,11 @@ class BlockKernel:
         return pairs
 
     def _weigh(self, pairs: Matches, min_common: int) -> Matches:
-        """Add the term of a hub that both ids follow, and the ``weight`` of those with enough in common."""
-        pairs["shared"] = same_hub(pairs)
-        pairs["n_common"] += pairs["shared"]
-        pairs = pairs.where(pairs["n_common"] >= min_common)
-        hub_terms = self._weighting.terms(pairs["hub_x"] * pairs["shared"], pairs["their_hub_y"] * pairs["shared"])
-        sums = {name: pairs.pop(name) + term for name, term in hub_terms.items()}
-        pairs["weight"] = self._weighting.weight(pairs["n_common"], sums)
+        """Add the terms of the hubs that both ids follow, and the ``weight`` of those with enough in common."""
+        sums = {name: pairs.pop(name) + term for name, term in self._slots.common_sums(pairs, self._weighting).items()}
+        enough = np.flatnonzero(sums["n_common"] >= min_common)
+        pairs, sums = pairs.take(enough), {name: total.take(enough) for name, total in sums.items()}
+        pairs["n_common"], pairs["weight"] = sums["n_common"], self._weighting.weight(sums)
         return pairs
 
     def _candidates(self) -> Iterator[Matches]:
@@ -129,20 +131,20 @@ class BlockKernel:
         for lookups in self._steps():
             is_request = self._lookups["is_request"][lookups]
             pairs, found = self._sum(self._match(lookups[~is_request])), self._match(lookups[is_request])
-            followers = self._followers_asked_about(pairs, lookups[is_request])
-            for name in ("lookup", "member"):
-                found[name] = np.concatenate([found[name], followers[name]])
+            for followers in self._followers_asked_about(pairs, lookups[is_request]):
+                found |= {name: np.concatenate([found[name], column]) for name, column in followers.items()}
             places = _find(pairs.id_with("neighbor_no"), found.id_with("neighbor_no"))
             # A candidate that the id never met has place -1, where it finds the appended zero.
             for name in ("n_common", *self._weighting.sums):
                 found[name] = np.append(pairs[name], 0)[places]
             yield self._weigh(found, min_common=1)
 
-    def _followers_asked_about(self, pairs: Matches, requests: np.ndarray) -> dict[str, np.ndarray]:
+    def _followers_asked_about(self, pairs: Matches, requests: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
         """Match each request about a hub with those of the hub's followers that the asking id has met."""
-        about_hubs = Matches(self._lookups, self._members, lookup=requests[self._lookups["key_no"][requests] >= 0])
-        places = _find(about_hubs.id_with("key_no"), pairs.id_with("their_hub_no"))
-        return {"lookup": about_hubs["lookup"][places[places >= 0]], "member": pairs["member"][places >= 0]}
+        asked = Matches(self._lookups, self._members, lookup=requests).id_with("key_no")
+        for hub_no in self._slots.columns("their_hub_no"):
+            places = _find(asked, pairs.id_with(hub_no))
+            yield {"lookup": requests[places[places >= 0]], "member": pairs["member"][places >= 0]}
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:

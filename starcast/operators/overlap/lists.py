@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.overlap.slots import NO_HUB, Slots
 from starcast.workspace import BROADCAST_ROWS
 
 TILE = ["list_id", "tile"]
@@ -20,6 +21,7 @@ class OverlapSizes:
 
     Attributes:
         hub: a key with more ids than this is a hub.
+        hubs_per_id: an id skips this many of its hubs, the busiest first, and is joined on any others.
         tile: members per tile.
         block: matches of a lookup and a member per task.
         heavy: an id with more matches than this is spread over several tasks.
@@ -27,15 +29,16 @@ class OverlapSizes:
     """
 
     hub: int = 1_000
+    hubs_per_id: int = 6
     tile: int = 1_000
     block: int = 5_000_000
     heavy: int = 1_000_000
     broadcast: int = BROADCAST_ROWS
 
 
-def list_members(cells: DataFrame, tile_size: int, mirrored: Column) -> DataFrame:
+def list_members(cells: DataFrame, slots: Slots, tile_size: int, mirrored: Column) -> DataFrame:
     """Each cell as a member of its key's lists. A ``mirrored`` member will find the same pairs from its own side."""
-    on_short_list = "n_followers > 0 AND key != hub"
+    on_short_list = "n_followers > 0 AND NOT follows"
     members = _name_list(cells, short=F.expr(f"explode(if({on_short_list}, array(false, true), array(false)))"))
     return members.withColumn("mirrored", mirrored).selectExpr(
         "list_id",
@@ -46,25 +49,24 @@ def list_members(cells: DataFrame, tile_size: int, mirrored: Column) -> DataFram
         "y",
         "stars",
         "center",
-        "hub AS their_hub",
-        "hub_y AS their_hub_y",
-        "hub_stars AS their_hub_stars",
+        *(f"{name} AS their_{name}" for name in slots.columns("hub", "hub_y", "hub_stars")),
     )
 
 
-def rating_lookups(cells: DataFrame) -> DataFrame:
-    """A rating looks up the ids that share its key. A follower's rating of its hub skips the other followers."""
-    return _lookups(cells, is_request=False, short=F.expr("key = hub"))
+def rating_lookups(cells: DataFrame, slots: Slots) -> DataFrame:
+    """A rating looks up the ids that share its key. A follower's rating of a hub skips the other followers."""
+    return _lookups(cells, slots, is_request=False, short=F.col("follows"))
 
 
-def request_lookups(requests: DataFrame, list_own_hub: bool) -> DataFrame:
+def request_lookups(requests: DataFrame, slots: Slots, list_followers: bool) -> DataFrame:
     """A request looks up the candidate neighbours, which are the ids of its key.
 
     It skips a hub's followers, since those that matter are found through the asking id's ratings. With
-    ``list_own_hub``, an id that asks about the hub it follows gets the whole list after all.
+    ``list_followers``, an id that may follow a hub together with them gets the whole list after all.
     """
-    short = F.expr(f"n_followers > 0 AND NOT ({list_own_hub} AND key = hub)")
-    return _lookups(requests.withColumn("x", F.lit(0.0)), is_request=True, short=short)
+    may_share_hub = "follows" if slots.n < 2 else f"hub_0 != {NO_HUB}"
+    short = F.expr(f"n_followers > 0 AND NOT ({list_followers} AND {may_share_hub})")
+    return _lookups(requests.withColumn("x", F.lit(0.0)), slots, is_request=True, short=short)
 
 
 def each_tile(lookups: DataFrame, tile_size: int) -> DataFrame:
@@ -82,8 +84,8 @@ def is_reported(matches):
     return (own < other) | ((own > other) & ~matches["mirrored"])
 
 
-def _lookups(rows: DataFrame, is_request: bool, short: Column) -> DataFrame:
-    columns = ["id", "key", "key_size", "x", "hub", "hub_x", "short", "list_id", "list_size"]
+def _lookups(rows: DataFrame, slots: Slots, is_request: bool, short: Column) -> DataFrame:
+    columns = ["id", "key", "key_size", "x", *slots.columns("hub", "hub_x"), "short", "list_id", "list_size"]
     return _name_list(rows, short).select(*columns, F.lit(is_request).alias("is_request"))
 
 

@@ -12,6 +12,7 @@ from starcast.operators.overlap.by_join import ByJoin
 from starcast.operators.overlap.hubs import Hubs, without_hubs
 from starcast.operators.overlap.in_blocks import InBlocks
 from starcast.operators.overlap.lists import OverlapSizes, list_members, rating_lookups, request_lookups
+from starcast.operators.overlap.slots import Slots
 from starcast.operators.ranking import rank_best
 from starcast.operators.weighting import Weighting
 from starcast.workspace import store
@@ -22,8 +23,9 @@ NO_CAP = 0
 class Overlaps:
     """Weights under one weighting. Results name ids by their matrix codes, as ``id`` and ``neighbor``.
 
-    Requests are distinct rows of ``id``, ``key`` and ``key_size``. ``skip_hubs`` must be off to list all pairs with
-    a single key in common, since those are the pairs that skipping a hub leaves out.
+    Requests are distinct rows of ``id``, ``key`` and ``key_size``. Skipping hubs leaves out the pairs that share
+    nothing else. So to list all pairs with a single key in common ``skip_hubs`` must be off, and to list those with
+    more, ids must skip fewer hubs than that.
     """
 
     def __init__(
@@ -34,15 +36,16 @@ class Overlaps:
         values = {"x": F.expr(weighting.own), "y": F.expr(weighting.other), "center": F.expr(weighting.center)}
         cells = matrix.rows(weighting.side).withColumns(values).drop("n", "total")
         if skip_hubs and matrix.shape.longest[weighting.side.other] > sizes.hub:
-            self._hubs = Hubs(cells, self._n_cells, sizes)
+            self._hubs = Hubs(cells, self._n_cells, weighting, sizes)
             cells = self._hubs.annotate(cells)
             # The cells are read several times. Repeating the join is cheaper than storing it, unless it shuffles.
             self._cells = cells if self._n_ids <= sizes.broadcast else store(cells, "cells-with-hubs")
         else:
             self._hubs = None
             self._cells = without_hubs(cells)
-        # A correlation over a single key is undefined, so under one a hub alone makes no neighbour.
-        self._uses_hub_sums = self._hubs is not None and not weighting.overlap_means
+        self._slots = self._hubs.slots if self._hubs else Slots(0)
+        # A correlation over a single key is undefined, so under one it takes two hubs to make a neighbour.
+        self._uses_hub_sums = self._slots.n >= (2 if weighting.overlap_means else 1)
 
     def pairs(self, min_common: int = 1) -> DataFrame:
         """``n_common`` and ``weight`` of the pairs of different ids with at least ``min_common`` keys in common.
@@ -50,7 +53,7 @@ class Overlaps:
         A symmetric weighting gives each pair once, lower id first.
         """
         cells = self._cells_for_pairs(min_common)
-        parts = self._divide(rating_lookups(cells), cells, mirrored=f"{self._weighting.symmetric}")
+        parts = self._divide(rating_lookups(cells, self._slots), cells, mirrored=f"{self._weighting.symmetric}")
         return _union(part.pairs(min_common) for part in parts)
 
     def pairs_involving(self, ids: DataFrame) -> DataFrame:
@@ -58,18 +61,24 @@ class Overlaps:
         if not self._weighting.symmetric:
             raise ValueError("only a symmetric weighting has one weight per pair")
         cells = self._cells_for_pairs(min_common=1).join(ids.selectExpr("id", "true AS involved"), "id", "left")
-        parts = self._divide(rating_lookups(cells.where("involved")), cells, mirrored="involved IS NOT NULL")
+        lookups = rating_lookups(cells.where("involved"), self._slots)
+        parts = self._divide(lookups, cells, mirrored="involved IS NOT NULL")
         lower_first = {"id": F.least("id", "neighbor"), "neighbor": F.greatest("id", "neighbor")}
         return _union(part.pairs(min_common=1) for part in parts).withColumns(lower_first)
 
     def strongest(self, k: int, min_common: int) -> DataFrame:
         """Each id's ``k`` neighbours of highest positive weight, with their ``rank``."""
-        cells = self._cells_for_pairs(min_common)
-        return _union(part.strongest(k, min_common) for part in self._divide(rating_lookups(cells), cells))
+        cells = self._cells.where(f"n_distinct >= {min_common}")
+        parts = self._divide(rating_lookups(cells, self._slots), cells)
+        if self._slots.n < min_common:
+            return _union(part.strongest(k, min_common) for part in parts)
+        met = store(_union(part.pairs(min_common) for part in parts), "met-pairs")
+        pairs = met.where("weight > 0").union(self._hubs.first_unmet(met, k, min_common))
+        return rank_best(pairs, ["id"], "weight", "neighbor", k)
 
     def weights(self, requests: DataFrame) -> DataFrame:
         """``n_common`` and ``weight`` from each asking id to the overlapping ids of the keys it asks about."""
-        return _union(part.weights() for part in self._divide_requests(requests, list_own_hub=True))
+        return _union(part.weights() for part in self._divide_requests(requests, list_followers=True))
 
     def strongest_neighbors(self, requests: DataFrame, k: int) -> DataFrame:
         """The ``k`` ids of each request's key with the highest positive ``weight``, their ``rank`` and ``stars``."""
@@ -86,33 +95,32 @@ class Overlaps:
             ranked = self._rank(requests, listed, max(limits) + 1).withColumn("k", F.explode(F.lit(limits)))
             shares.append(_shares(ranked, "int(rank <= k)", "if(rank <= k, weight, 0)", k="k", capped="rank > k"))
         if NO_CAP in caps:
-            # A hub sum counts its followers with weight 1, which is taken back for those whose true weight is known.
-            shares.append(_shares(listed, "int(weight > 0) - int(in_hub_sum)", "greatest(weight, 0) - int(in_hub_sum)"))
+            # A hub sum counts followers by their hub weight, which is taken back where the true weight is known.
+            shares.append(_shares(listed, "int(weight > 0) - int(hub_weight > 0)", "greatest(weight, 0) - hub_weight"))
             if self._uses_hub_sums:
-                shares.append(_shares(self._hubs.hub_sums(requests), count="n", weight="n"))
+                shares.append(_shares(self._hubs.hub_sums(requests), count="n", weight="weight"))
         sums = [F.sum(name).alias(name) for name in ("n_neighbors", "weight_sum", "deviation_sum")]
         return _union(shares).groupBy("id", "key", "k").agg(*sums, F.bool_or("capped").alias("capped"))
 
     def _listed_neighbors(self, requests: DataFrame, reused: bool) -> DataFrame:
         """The neighbours that an estimate adds one by one, and those it takes back out of a hub sum."""
-        parts = self._divide_requests(requests, list_own_hub=False)
-        listed = _union(part.neighbors(self._uses_hub_sums) for part in parts)
+        parts = self._divide_requests(requests, list_followers=False)
+        listed = _union(part.neighbors() for part in parts)
         return store(listed, "neighbors") if reused else listed
 
     def _rank(self, requests: DataFrame, listed: DataFrame, k: int) -> DataFrame:
-        neighbors = listed.where("weight > 0").drop("in_hub_sum")
+        neighbors = listed.where("weight > 0").drop("hub_weight")
         if self._uses_hub_sums:
-            neighbors = neighbors.unionByName(self._hubs.first_unlisted(requests, listed, k))
+            neighbors = neighbors.unionByName(self._hubs.first_unlisted(requests, listed.where("hub_weight > 0"), k))
         return rank_best(neighbors, ["id", "key"], "weight", "neighbor", k)
 
-    def _divide_requests(self, requests: DataFrame, list_own_hub: bool) -> list[InBlocks | ByJoin]:
+    def _divide_requests(self, requests: DataFrame, list_followers: bool) -> list[InBlocks | ByJoin]:
+        own_cells = self._cells.join(requests, "id", "left_semi")
         requests = self._hubs.annotate(requests) if self._hubs else without_hubs(requests)
-        lookups = rating_lookups(self._cells).union(request_lookups(requests, list_own_hub))
-        return self._divide(lookups, self._cells, having="bool_or(is_request)")
+        lookups = rating_lookups(own_cells, self._slots).union(request_lookups(requests, self._slots, list_followers))
+        return self._divide(lookups, self._cells)
 
-    def _divide(
-        self, lookups: DataFrame, cells: DataFrame, mirrored: str = "false", having: str = "true"
-    ) -> list[InBlocks | ByJoin]:
+    def _divide(self, lookups: DataFrame, cells: DataFrame, mirrored: str = "false") -> list[InBlocks | ByJoin]:
         """Count each id's matches before making any, and divide the ids between blocks and plain joins."""
         sizes = self._sizes
         blocks = assign_blocks(
@@ -121,16 +129,15 @@ class Overlaps:
             block_load=sizes.block,
             max_load=sizes.heavy,
             cores=cells.sparkSession.sparkContext.defaultParallelism,
-            having=having,
         )
-        members = list_members(cells, sizes.tile, F.expr(mirrored))
+        members = list_members(cells, self._slots, sizes.tile, F.expr(mirrored))
         ways = [InBlocks, ByJoin] if blocks.n_heavy_rows else [InBlocks]
-        return [way(blocks, members, self._n_cells, self._weighting, sizes) for way in ways]
+        return [way(blocks, members, self._n_cells, self._weighting, self._slots, sizes) for way in ways]
 
     def _cells_for_pairs(self, min_common: int) -> DataFrame:
         """The cells of the ids that have enough keys to share ``min_common`` of them."""
-        if min_common < 2 and self._hubs is not None:
-            raise ValueError("pairs with a single key in common can only be listed with skip_hubs=False")
+        if min_common <= self._slots.n:
+            raise ValueError("to list pairs with so little in common, lower hubs_per_id or set skip_hubs=False")
         return self._cells.where(f"n_distinct >= {min_common}")
 
 

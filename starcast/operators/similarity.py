@@ -1,5 +1,7 @@
 """Similarity tables between users or between businesses, under their own ids."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from starcast.operators.matrix import RatingMatrix
@@ -21,6 +23,7 @@ def pair_weights(
 
     A symmetric weighting gives each pair once, with the lower id first and the higher as ``neighbor_id``.
     """
+    sizes = replace(sizes, hubs_per_id=min(sizes.hubs_per_id, min_common - 1))
     pairs = Overlaps(matrix, weighting, sizes, skip_hubs=min_common > 1).pairs(min_common)
     return _named(matrix, weighting, pairs, "n_common", "weight")
 

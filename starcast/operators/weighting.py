@@ -4,6 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from starcast.schema import Side
 
@@ -48,9 +51,9 @@ class Weighting:
         terms = {"sum_xy": x * y, "sum_xx": x * x, "sum_yy": y * y}
         return terms | {"sum_x": x, "sum_y": y} if self.overlap_means else terms
 
-    def weight(self, n_common: np.ndarray, sums: Mapping[str, np.ndarray]) -> np.ndarray:
-        """The weights, from -1 to 1, given the sums of ``terms`` over ``n_common`` keys; 0 where undefined."""
-        xy, xx, yy, noise = sums["sum_xy"], sums["sum_xx"], sums["sum_yy"], TOLERANCE
+    def weight(self, sums: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The weights, from -1 to 1, given ``n_common`` and the sums of ``terms`` over those keys; 0 where undefined."""
+        n_common, xy, xx, yy, noise = sums["n_common"], sums["sum_xy"], sums["sum_xx"], sums["sum_yy"], TOLERANCE
         lengths = uncentered_lengths = np.sqrt(xx) * np.sqrt(yy)
         if self.overlap_means:
             x, y, noise = sums["sum_x"], sums["sum_y"], TOLERANCE * n_common
@@ -60,6 +63,17 @@ class Weighting:
         not_zero = np.abs(xy) > noise * uncentered_lengths
         return np.divide(xy, lengths, out=np.zeros(len(xy)), where=both_vary & not_zero).clip(-1, 1)
 
+    def weight_column(self, sums: Mapping[str, Column]) -> Column:
+        """``weight`` for Spark columns."""
+        names = list(sums)
+
+        @F.arrow_udf("double")
+        def weight(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.weight(dict(zip(names, map(np.asarray, columns)))))
+
+        # Marked as nondeterministic so that Spark does not run it once more for each filter on the weight.
+        return weight.asNondeterministic()(*sums.values())
+
 
 def _scaled_deviation(count: str) -> str:
     """``count`` times the distance from ``total / count``; exactly 0 where only the rounding of ``total`` is left."""
