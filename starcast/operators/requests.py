@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.stars import DEFAULT_STARS, cold_start
+from starcast.functions.stars import cold_start
 from starcast.operators.ratings import has_ids, join_sides, usable
 from starcast.operators.statistics import id_means
 from starcast.schema import PAIR
@@ -53,10 +53,5 @@ def cold_start_predictions(ratings: DataFrame, requests: DataFrame) -> DataFrame
     return cold.select(*PAIR, cold_start("user_mean", "business_mean").alias("prediction"), F.expr(basis))
 
 
-def fill_missing(requests: DataFrame, predictions: DataFrame, default: float = DEFAULT_STARS) -> DataFrame:
-    """One prediction per requested pair, with ``default`` where ``predictions`` has none."""
-    return distinct_pairs(requests).join(predictions, PAIR, "left").fillna({"prediction": default})
-
-
 def _with_means(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     return join_sides(pairs, store(id_means(ratings).select("side", "id", "mean"), "means"), "mean")

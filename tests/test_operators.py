@@ -91,12 +91,6 @@ def test_requests_are_classified_by_usable_ratings_only(spark):
     ]
 
 
-def test_missing_predictions_are_filled(spark):
-    predictions = table(spark, [("a", "x", 0.0)], PREDICTION_SCHEMA)
-    filled = requests.fill_missing(pairs_table(spark, ["ax", "ay", "ay"]), predictions)
-    assert rows_of(filled) == [("a", "x", 0), ("a", "y", 3)]
-
-
 def test_dictionaries_follow_byte_order_or_first_appearance(spark):
     ratings = ratings_table(spark, [(name, None, None) for name in [*ODD_IDS[::-1], "a", "a"]])
     by_id = rows_of(encoding.id_dictionary(ratings, pairs_table(spark, [("new", None)])), "idx", "id", "in_training")
