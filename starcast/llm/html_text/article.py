@@ -19,22 +19,24 @@ _FURNITURE_WORDS = frozenset(
 # Words that tell an article's own header from the site's.
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 _BOXES = frozenset({"div", "ol", "section", "ul"})
+_LABELS = frozenset({"b", "h2", "h3", "h4", "h5", "h6", "small", "span", "strong"})
 
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*|\d\w*")
+_FURNITURE_LABEL = re.compile(r"\b(?:advertisement|comments|newsletter|related|replies|sponsored)\b", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _UNUSUAL_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 
 _MAX_LINKED_PART = 0.5
 _MIN_ARTICLE_PART = 0.3
+_MAX_LABEL_CHARS = 24
 
 
 def main_text(elements: list[Element], removed: Collection[Element] = ()) -> str:
     """The article's blocks of text, one per line, without the ``removed`` subtrees."""
     skipped = set(removed)
-    sizes, _ = _sizes(elements, skipped)
-    wrappers = _wrappers(elements, sizes)
-    skipped.update(element for element in elements if _is_furniture(element) and element not in wrappers)
+    wrappers = _wrappers(elements, skipped)
+    skipped.update(element for element in elements if element not in wrappers and _is_furniture(element))
     skipped.update(_link_lists(elements, skipped) - wrappers)
     for element in elements:
         if element.parent in skipped:
@@ -55,26 +57,44 @@ def _sizes(elements: list[Element], skipped: Collection[Element] = ()) -> tuple[
     return sizes, linked
 
 
-def _wrappers(elements: list[Element], sizes: Counter) -> set[Element]:
-    """The elements around the headline or main part that hold most of the page. They stay, whatever their names."""
-    around = set()
+def _wrappers(elements: list[Element], skipped: set[Element]) -> set[Element]:
+    """The elements that stay whatever their names.
+
+    They lie around the main part or an article's headline, or around any headline and most of the page.
+    """
+    sure, likely = set(), set()
     for element in reversed(elements):
-        if element.tag in ("h1", "main") or element in around:
-            around.update((element, element.parent))
-    return {element for element in around if 2 * sizes[element] > sizes[elements[0]]}
+        if element in sure or element.tag == "main" or (element.tag == "h1" and element.in_article):
+            sure.update((element, element.parent))
+        elif element in likely or element.tag == "h1":
+            likely.update((element, element.parent))
+    sizes, _ = _sizes(elements if likely else [], skipped)
+    return sure | {element for element in likely if 2 * sizes[element] > sizes[elements[0]]}
 
 
 def _is_furniture(element: Element) -> bool:
-    words = {"header"} if element.tag == "header" else set()
+    if element.tag in _FURNITURE_TAGS or (element.tag in _BOXES and _has_furniture_label(element)):
+        return True
+    names = ["header"] if element.tag == "header" else []
     for name, value in _ATTRIBUTE.findall(element.attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words.update(word.lower() for word in _NAME_WORD.findall(value))
+            names.append(value)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             return True
+    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     if "header" in words and not element.in_article and words.isdisjoint(_ARTICLE_WORDS):
         return True
-    return element.tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+    return not words.isdisjoint(_FURNITURE_WORDS)
+
+
+def _has_furniture_label(box: Element) -> bool:
+    """Whether a box opens with a short heading such as "3 comments" or "Advertisement"."""
+    first = next((child for child in box.children if not isinstance(child, str) or child.strip()), "")
+    if isinstance(first, str) or first.tag not in _LABELS:
+        return False
+    label = "".join(child for child in first.children if isinstance(child, str)).strip()
+    return len(label) <= _MAX_LABEL_CHARS and bool(_FURNITURE_LABEL.search(label))
 
 
 def _link_lists(elements: list[Element], skipped: set[Element]) -> set[Element]:

@@ -36,8 +36,10 @@ def plain_page(story):
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", "a\nb\nc\nd\ne\nf"),
         ("<header>site</header><nav>menu</nav><p>story</p><aside>more</aside><form>go</form><footer>c", "story"),
         ("<div class='cookieNotice'>ok</div><p hidden>x</p><p class=shadow>story</p><div id=comments>hi", "story"),
-        ("<p>teaser<article><header><h1>Title</h1></header><div class='ad'>buy</div><p>story</article>", "Title\nstory"),
-        ("<form><div class='with-sidebar'><h1>Title</h1><p>a long story</p><div class=sidebar>x", "Title\na long story"),
+        ("<p>teaser<article><header><h1>Title</h1></header><div class='ad'>buy</div><p>story", "Title\nstory"),
+        ("<form><div class='with-sidebar'><h1>Title</h1><p>story</p><div class=sidebar>x", "Title\nstory"),
+        ("<nav>a menu longer than the rest</nav><div class=no-ads><article><h1>Title</h1><p>story", "Title\nstory"),
+        ("<h1>Title</h1><div><h2>History</h2><p>story</div><div> <h2>2 Comments</h2><p>nice", "Title\nHistory\nstory"),
         ("<div><a href=/a>Home</a> | <a href=/b>News</a></div><div><p>see <a href=/c>it</a> there", "see it there"),
         ("<div><p>a word from us</div><div><h1>Title</h1><p>the story, at length</div>", "Title\nthe story, at length"),
         ("<article>one</article><article>two</article>", "one"),
