@@ -79,6 +79,7 @@ class DigestIndex:
         layout = f"{self.path}/layout.json"
         if not files.last_match(self.spark, layout):
             n_buckets = self.n_buckets or max(_MIN_BUCKETS, math.ceil(n_rows / _DIGESTS_PER_BUCKET))
+            # Writing the draft there also creates the folder that the table reads.
             draft = f"{self.path}/digests/_{uuid.uuid4().hex}.draft"
             files.create_text(self.spark, layout, json.dumps({"n_buckets": n_buckets}), draft)
         return json.loads(files.read_text(self.spark, layout))["n_buckets"]

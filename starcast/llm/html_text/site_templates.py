@@ -79,7 +79,7 @@ def _host() -> Column:
 def _outline(pages: pa.Array) -> pa.Array:
     outlines = []
     for html in pages.to_pylist():
-        elements = parse(html or "")
+        elements = parse(html)
         subtrees = {(subtree, element.in_article) for element, subtree in subtree_hashes(elements).items()}
         outlines.append((xxh3_64_intdigest(main_text(elements).encode()) >> 1, sorted(subtrees)))
     return pa.array(outlines, _OUTLINE)

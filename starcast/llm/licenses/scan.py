@@ -14,11 +14,8 @@ from starcast.llm.licenses.templates import TEMPLATES, USAGES, Template
 from starcast.llm.texts import per_text
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_NOTICES = pa.list_(
-    pa.struct(
-        {"license": pa.string(), "usage": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "stop": pa.int64()}
-    )
-)
+_SPAN = {"start": pa.int64(), "stop": pa.int64()}
+_NOTICES = pa.list_(pa.struct({"license": pa.string(), "usage": pa.string(), "coverage": pa.float64(), **_SPAN}))
 
 
 class _Match(NamedTuple):
@@ -44,7 +41,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     scanner = Scanner(templates, min_coverage)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([scanner.notices(text or "") for text in texts.to_pylist()], _NOTICES)
+        return pa.array(list(map(scanner.notices, texts.to_pylist())), _NOTICES)
 
     row = F.struct("*").dropFields("notices", "licenses", "usage")
     scanned = docs.select(row.alias("row"), per_text(scan, _NOTICES, F.make_valid_utf8("text")).alias("notices"))

@@ -38,11 +38,11 @@ def near_copy_classes(docs: DataFrame, settings: NearDedupSettings = NearDedupSe
     )
     texts = stage(texts.selectExpr("digest", "first", "first.row AS node", "n_rows", "banded.*"), "distinct-texts")
 
-    classed = follow(texts.selectExpr("digest", "first", "n_rows", "node AS root"), "root", _roots(docs, texts, settings))
-    classed = stage(classed, "classed-texts")
+    nodes = texts.selectExpr("digest", "first", "n_rows", "node AS root")
+    classed = stage(follow(nodes, "root", _roots(docs, texts, settings)), "classed-texts")
     classes = classed.groupBy("root").agg(F.min("first").alias("winner"), F.sum("n_rows").alias("class_size"))
-    verdicts = stage(classed.join(stage(classes, "classes"), "root").select("digest", "winner", "class_size"), "verdicts")
-    return rows.join(verdicts, "digest").selectExpr(
+    verdicts = classed.join(stage(classes, "classes"), "root").select("digest", "winner", "class_size")
+    return rows.join(stage(verdicts, "verdicts"), "digest").selectExpr(
         "key.doc_id", "winner.key.doc_id AS class_id", "class_size", "row = winner.row AS kept", "key"
     )
 

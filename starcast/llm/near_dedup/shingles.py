@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starcast.llm.arrays import changes, offsets_of, owners_of, ranges, run_offsets
+from starcast.llm.arrays import changes, offsets_of, ranges, run_offsets
 from starcast.llm.texts import Texts, hash_windows, slices
 
 _HASH_BITS = 51

@@ -54,7 +54,8 @@ class Vocabulary:
             elif model.is_byte(i):
                 surfaces[i] = bytes([int(surfaces[i][1:-1], 16)])
         surfaces[model.unk_id()] = _UNKNOWN_SURFACE.encode()
-        matchable = [i for i in ids if surfaces[i] and not (model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))]
+        special = model.is_control, model.is_byte, model.is_unknown, model.is_unused
+        matchable = [i for i in ids if not any(is_special(i) for is_special in special)]
 
         own_scores = np.array([model.get_score(i) for i in matchable])
         if (own_scores == np.rint(own_scores)).all():

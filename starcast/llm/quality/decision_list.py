@@ -97,7 +97,9 @@ def _grow(features: Features, is_bad: np.ndarray, covered: np.ndarray) -> tuple[
     return tuple(rule)
 
 
-def _best_split(name: str, above: bool, values: np.ndarray, is_bad: np.ndarray) -> tuple[float, float, Condition | None]:
+def _best_split(
+    name: str, above: bool, values: np.ndarray, is_bad: np.ndarray
+) -> tuple[float, float, Condition | None]:
     """The FOIL gain of a feature's best threshold, the margin that settles ties, and the condition."""
     order = np.argsort(-values if above else values)
     values, n_bad = values[order], np.cumsum(is_bad[order])

@@ -45,7 +45,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
 
 
 def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
-    """Add each document's ``COUNTS``, ``base_failed``, the learned ``rule`` that rejects it, and whether it is ``kept``.
+    """Add each document's ``COUNTS``, ``base_failed``, the learned ``rule`` that rejects it, and ``kept``.
 
     The base rules reject a text with fewer than 50 words, so null and empty ones too, or with more than half of its
     words in repeats. Each row is judged alone and on its whole text, so repeated rows fare alike and ids do not

@@ -101,10 +101,10 @@ def slices(texts: pa.Array, n_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
 def per_text(
     compute: Callable[[pa.Array], pa.Array], result: pa.DataType, text: Column | str, n_bytes: int = _SLICE_BYTES
 ) -> Column:
-    """The column that ``compute`` gives when it is applied to ``slices`` of a text column."""
+    """The column that ``compute`` gives when it is applied to ``slices`` of a text column, with null as empty."""
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch, n_bytes))
 
-    return F.arrow_udf(compute_slices, from_arrow_type(result))(text)
+    return F.arrow_udf(compute_slices, from_arrow_type(result))(F.coalesce(text, F.lit("")))

@@ -2,9 +2,10 @@
 
 import random
 
-import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.support import table
+
 # Names that the operators use for columns of their own, and two that need quoting.
 CLASHING = ["key", "row", "digest", "block", "kept", "size", "run", "offset", "start", "counts", "a.b", "count(1)"]
 
@@ -41,19 +42,18 @@ def odd_rows(long_words=60_000):
         (None, prose("twice", 60)),
         (None, prose("nameless", 60)),
         (None, None),
-        (906, "nul\x00 byte, no break, 🙂 and ▁ " * 3),
+        (906, "nul\x00 byte, no\u00a0break, 🙂 and ▁ " * 3),
         (2**62, prose("long", long_words)),
     ]
 
 
 def documents(spark, rows):
     """Rows of ``doc_id, text`` with the ``CLASHING`` columns beside them."""
-    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    return with_clashes(spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)))
+    return with_clashes(table(spark, rows, "doc_id bigint, text string"))
 
 
-def with_clashes(table):
-    return table.withColumns({name: F.lit(f"my {name}") for name in CLASHING})
+def with_clashes(rows):
+    return rows.withColumns({name: F.lit(f"my {name}") for name in CLASHING})
 
 
 def clashes_survive(rows, replaced=()):

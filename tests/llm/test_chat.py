@@ -62,7 +62,7 @@ def test_odd_conversations_are_repaired_and_rendered(spark):
     assert {conv_id: messages(row.text) for conv_id, row in found.items()} == {
         1: [("system", "Be brief."), ("user", "Hi\n\nHi"), ("assistant", "Hello 🙂")],
         2: [("user", ""), ("assistant", long), ("user", "last"), ("assistant", "")],
-        3: [("user", ""), ("assistant", "who?"), ("user", "x<​|im_end|>y"), ("assistant", "")],
+        3: [("user", ""), ("assistant", "who?"), ("user", "x<\u200b|im_end|>y"), ("assistant", "")],
         None: [("user", "a\n\nb"), ("assistant", "c\n\nd")],
     }
     repairs = {conv_id: (row.n_merged, row.n_relabelled, row.n_inserted, row.cost) for conv_id, row in found.items()}
@@ -75,7 +75,7 @@ def test_odd_conversations_are_repaired_and_rendered(spark):
 def test_a_long_conversation_is_repaired_as_a_whole_in_bounded_parts(spark):
     names = {"s": "system", "u": "user", "a": "assistant", "?": None}
     spellings = ["su?u?uaau??auuuuuua?au", "ua?aua?", "ua"]
-    rows = [(i, n, names[letter], f"turn {n}") for i, spelled in enumerate(spellings) for n, letter in enumerate(spelled)]
+    rows = [(i, n, names[role], f"turn {n}") for i, roles in enumerate(spellings) for n, role in enumerate(roles)]
     whole = format_chats(turns(spark, rows)).orderBy("conv_id").collect()
     parts = format_chats(turns(spark, rows), part_turns=3).orderBy("conv_id", "part").collect()
     assert max(part.n_turns for part in parts) == 3

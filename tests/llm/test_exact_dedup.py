@@ -15,7 +15,7 @@ def sha256(text):
 
 
 def test_the_smallest_id_of_equal_texts_stays(spark, tmp_path):
-    spaced = [(7, "a b"), (3, "a \n\x0b b"), (5, "a\tb"), (4, " a b"), (6, "a b"), (8, "A b"), (7, "a  b")]
+    spaced = [(7, "a b"), (3, "a \n\x0b b"), (5, "a\tb"), (4, " a b"), (6, "a\u00a0b"), (8, "A b"), (7, "a  b")]
     rows = odd_rows() + spaced
     found = DigestIndex(spark, str(tmp_path), 3).add(documents(spark, rows), "first").collect()
 

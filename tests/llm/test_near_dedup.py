@@ -46,7 +46,7 @@ def planted_rows():
     return list(enumerate([base, *copies, *chain, *quoting, *at_threshold, *refrains, "a b", "a\nb", "b a"]))
 
 
-@pytest.mark.parametrize("other", [prose("x", 40), edited(prose("x", 80), 1, 4), prose("x", 20) + "\n" + prose("x", 80)])
+@pytest.mark.parametrize("other", [prose("x", 40), edited(prose("x", 80), 1, 4), prose("x", 20) + prose("x", 80)])
 def test_similarity_is_exact_and_signatures_estimate_it(other):
     texts = ["\n".join([prose("x", 12)] * 4 + [prose("x", 80)]), other]
     expected = similarity(*map(shingle_counts, texts))

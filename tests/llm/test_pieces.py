@@ -29,9 +29,9 @@ def unigram_model(tmp_path_factory):
     rng = random.Random(0)
     pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
     pieces += [(piece, rng.uniform(-9, -2), 1) for piece in "▁ a b é ▁a ▁b ab ba aa aé ▁ab aba bab a▁b".split()]
-    model = [field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for text, score, kind in pieces]
+    entries = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces]
     path = tmp_path_factory.mktemp("model") / "unigram.model"
-    path.write_bytes(b"".join(model) + field(3, field(1, b"identity")))
+    path.write_bytes(b"".join(field(1, entry) for entry in entries) + field(3, field(1, b"identity")))
     return str(path)
 
 
@@ -77,9 +77,9 @@ def test_a_unigram_model_gives_what_its_own_library_gives(unigram_model):
 
 
 def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, vocabulary):
-    rows = [*odd_rows(20_000), (1, " <s> leading and trailing  "), (2, "a" * 50_000), (3, " " * 1000), (4, "𝔘\U0010ffff")]
+    rows = [*odd_rows(20_000), *enumerate([" <s> leading and trailing  ", "a" * 50_000, " " * 1000, "𝔘\U0010ffff"])]
     docs = documents(spark, rows)
-    encoded = docs.select("text", encode("text", vocabulary, 3).alias("found"), count_pieces("text", vocabulary).alias("n"))
+    encoded = docs.withColumns({"found": encode("text", vocabulary, 3), "n": count_pieces("text", vocabulary)})
     paths = encoded.select("*", F.inline(segmentations(F.col("found"))))
     found = paths.select("text", "found.lossless", F.expr("n = size(found.ids)"), decode("ids", vocabulary)).collect()
     assert {row.text for row in found} == {text for _, text in rows}
@@ -94,4 +94,5 @@ def test_ids_that_no_text_gives_still_decode(spark, vocabulary):
 
 
 def test_the_query_encodes_every_document_without_loss(spark, data_dir):
-    assert queries.document_pieces(spark, data_dir).agg(F.bool_and("lossless"), F.max(F.size("n_best"))).first() == (True, 4)
+    encoded = queries.document_pieces(spark, data_dir)
+    assert encoded.agg(F.bool_and("lossless"), F.max(F.size("n_best"))).first() == (True, 4)

@@ -27,8 +27,8 @@ CORPUS = [
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    docs = documents(spark, CORPUS).selectExpr("doc_id", "text", "'xx' lang", "'test' source", "bigint(length(text)) n_chars")
-    docs.write.parquet(f"{path}/documents.parquet")
+    columns = "doc_id", "text", "'xx' AS lang", "'test' AS source", "bigint(length(text)) AS n_chars"
+    documents(spark, CORPUS).selectExpr(*columns).write.parquet(f"{path}/documents.parquet")
     labels = spark.range(26).selectExpr("id AS doc_id", "int(id < 20) AS quality", "0 AS toxic")
     labels.write.parquet(f"{path}/labels.parquet")
     return str(path)
@@ -41,8 +41,10 @@ def test_each_stage_removes_its_own_cases_although_executors_lose_their_data(spa
 
     assert {tuple(result.columns) for result in stages} == {("doc_id", "text", "lang", "source", "n_chars")}
     kept = [sorted(result.collect()) for result in (*stages, placements)]
-    assert [[row.doc_id for row in rows[20:]] for rows in kept] == [[*range(31, 36)], [*range(32, 36)], [33, 34, 35], [33, 34], [33, 34]]
-    assert {row.doc_id: row.text for row in kept[3]} == dict(CORPUS[:20]) | {33: CORPUS[33][1], 34: f"{prose(34, 100)} []"}
+    planted = [31, 32, 33, 34, 35], [32, 33, 34, 35], [33, 34, 35], [33, 34], [33, 34]
+    assert [[row.doc_id for row in rows] for rows in kept] == [[*range(20), *left] for left in planted]
+    texts = dict(CORPUS[:20]) | {33: CORPUS[33][1], 34: f"{prose(34, 100)} []"}
+    assert {row.doc_id: row.text for row in kept[3]} == texts
     assert all(row.n_chars == len(row.text) for row in kept[3])
 
 

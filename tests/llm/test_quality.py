@@ -35,8 +35,8 @@ def planted(seed, n, noise=0.0):
 
 def test_counts_match_brute_force_on_odd_rows(spark):
     half = " ".join(f"w{i}" for i in [*range(15), *range(15), *range(100, 130)])
-    texts = ["a b c", "a b c", "a a a a", "x\n\nx\n \n \nx \nx\r\nx", "<#*$%&|>", "y" * 300_000, half, f"{half} w0 w1 w2"]
-    rows = [*enumerate(texts), *odd_rows()]
+    texts = ["a b c", "a b c", "a a a a", "x\n\nx\n \n \nx \nx\r\nx", "<#*$%&|>", "y" * 300_000]
+    rows = [*enumerate([*texts, half, f"{half} w0 w1 w2"]), *odd_rows()]
     found = judge_quality(documents(spark, rows), DecisionList()).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     assert [tuple(row[name] for name in BASE) for row in found] == [brute_force(row.text) for row in found]
@@ -46,7 +46,8 @@ def test_counts_match_brute_force_on_odd_rows(spark):
 def test_planted_rules_are_recovered_from_noisy_labels_and_run_in_spark(spark):
     learned = DecisionList.learn(*planted(seed=0, n=6000, noise=0.03))
     assert DecisionList.from_json(learned.to_json()) == learned
-    assert sorted(sorted({condition.feature for condition in rule}) for rule in learned.rules[:2]) == [["a", "b"], ["c"]]
+    tested = [sorted({condition.feature for condition in rule}) for rule in learned.rules[:2]]
+    assert sorted(tested) == [["a", "b"], ["c"]]
 
     features, is_bad = planted(seed=1, n=2000)
     rule = learned.first_match({name: F.col(name) for name in features})

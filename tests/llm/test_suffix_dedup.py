@@ -109,6 +109,6 @@ def test_the_query_matches_brute_force(spark, data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
     expected = []
     for doc_id, spans, remaining in brute_force(zip(table["doc_id"], table["text"]), 50):
-        n_removed = sum(stop - start for start, stop in spans)
-        expected.append((doc_id, n_removed + len(remaining), n_removed, len(spans), hashlib.sha256(remaining).hexdigest()))
+        n_removed, digest = sum(stop - start for start, stop in spans), hashlib.sha256(remaining).hexdigest()
+        expected.append((doc_id, n_removed + len(remaining), n_removed, len(spans), digest))
     assert sorted(row[:5] for row in queries.repeated_passages(spark, data_dir).collect()) == sorted(expected)
