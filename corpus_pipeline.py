@@ -41,7 +41,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id, nulls last, of each class of near copies. Texts without words are one class."""
+    """Keep one row of each class of near copies, compared on their whole texts. Texts without words are one class.
+
+    That is the row with the smallest id, nulls last, and just one if it is repeated.
+    """
     return drop_near_copies(docs)
 
 
