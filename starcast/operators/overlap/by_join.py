@@ -84,7 +84,8 @@ class ByJoin:
         listed = self._match("is_request").select(*_PAIR, "key", "stars", *carried)
         candidates = listed.join(self._sum(met), _PAIR, "left")
         if self.slots.n:
-            followers = self._sum(met.where(f"their_hub_0 != {NO_HUB}"), *carried, *self.slots.columns("their_hub_stars"))
+            carried += self.slots.columns("their_hub_stars")
+            followers = self._sum(met.where(f"their_hub_0 != {NO_HUB}"), *carried)
             asked_about = followers.select("*", self.slots.each(key="their_hub", stars="their_hub_stars")).join(
                 self._lookups("is_request AND short").select("id", "key"), ["id", "key"], "left_semi"
             )

@@ -69,7 +69,7 @@ class Hubs:
         return self._first_unlisted(self._kinds(requests), listed, k, min_common=1).drop("n_common")
 
     def first_unmet(self, met: DataFrame, k: int, min_common: int) -> DataFrame:
-        """Per follower, at least the ``k`` strongest others that share ``min_common`` hubs and that it has not ``met``."""
+        """Per follower, at least the ``k`` strongest others with ``min_common`` hubs that it has not ``met``."""
         asked = self._askers().select("*", self.slots.each(key="hub")).where(f"key != {NO_HUB}")
         known = met.select("id", "neighbor").union(self._followers.selectExpr("id", "id AS neighbor"))
         found = self._first_unlisted(asked, asked.select("id", "key").join(known, "id"), k, min_common)
@@ -82,7 +82,8 @@ class Hubs:
         ``listed`` because they do share something else, the ``k`` strongest others are among the first ``m + k``.
         """
         groups = store(self._weigh_groups(asked).where(f"n_common >= {min_common}"), "weighed-groups")
-        counted = asked.join(groups, _ASKED, "left_semi").join(listed.groupBy("id", "key").count(), ["id", "key"], "left")
+        n_listed = listed.groupBy("id", "key").count()
+        counted = asked.join(groups, _ASKED, "left_semi").join(n_listed, ["id", "key"], "left")
         wanted = self._places(counted.selectExpr("id", *_ASKED, f"nvl(count, 0) + {k} AS last"))
 
         stronger = Window.partitionBy(_ASKED).orderBy("weakness").rangeBetween(Window.unboundedPreceding, -1)
@@ -109,7 +110,8 @@ class Hubs:
 
     def _askers(self) -> DataFrame:
         profile = self.slots.columns("hub", "hub_x")
-        return self._followers.withColumns(self._scaled("hub_x")).select("id", *profile, F.xxhash64(*profile).alias("kind"))
+        askers = self._followers.withColumns(self._scaled("hub_x"))
+        return askers.select("id", *profile, F.xxhash64(*profile).alias("kind"))
 
     def _members(self) -> DataFrame:
         """Each follower as a ``neighbor`` on each ``key`` that it follows, with its ``group``."""

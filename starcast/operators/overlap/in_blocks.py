@@ -46,7 +46,8 @@ class InBlocks:
 
     def neighbors(self) -> DataFrame:
         """Each request with its candidates that have a positive ``weight``, or a ``hub_weight`` in its hub sum."""
-        return self._run(BlockKernel.neighbors, _NEIGHBOR_SCHEMA, "center", "stars", *self.slots.columns("their_hub_stars"))
+        to_estimate = ["center", "stars", *self.slots.columns("their_hub_stars")]
+        return self._run(BlockKernel.neighbors, _NEIGHBOR_SCHEMA, *to_estimate)
 
     def _run(self, compute: Callable[[BlockKernel], Iterator[Matches]], schema: str, *values: str) -> DataFrame:
         """Send each block the members that it needs, with what it takes to weigh them and with some more ``values``."""

@@ -52,7 +52,7 @@ class Weighting:
         return terms | {"sum_x": x, "sum_y": y} if self.overlap_means else terms
 
     def weight(self, sums: Mapping[str, np.ndarray]) -> np.ndarray:
-        """The weights, from -1 to 1, given ``n_common`` and the sums of ``terms`` over those keys; 0 where undefined."""
+        """The weights, from -1 to 1, given ``n_common`` and the sums of ``terms``; 0 where undefined."""
         n_common, xy, xx, yy, noise = sums["n_common"], sums["sum_xy"], sums["sum_xx"], sums["sum_yy"], TOLERANCE
         lengths = uncentered_lengths = np.sqrt(xx) * np.sqrt(yy)
         if self.overlap_means:

@@ -65,7 +65,7 @@ class StreamJob:
 
 
 def arriving(spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The events in the Parquet files that appear in a folder. What exceeds ``batch_bytes`` waits for the next batch."""
+    """The events in the Parquet files that appear in a folder. What exceeds ``batch_bytes`` waits its turn."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 

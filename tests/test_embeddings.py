@@ -74,7 +74,7 @@ def test_users_of_one_town_share_few_blocks(spark):
 
 
 def test_a_widespread_id_gets_the_same_update_through_relays(spark):
-    ratings = ratings_table(spark, [(f"u{i}", b, 1.0 + i % 5) for i in range(200) for b in ("everywhere", f"b{i // 9}")])
+    ratings = ratings_table(spark, [(f"u{i}", b, 1.0 + i % 5) for i in range(200) for b in ("hub", f"b{i // 9}")])
 
     def trained(fan_out):
         blocks = RatingBlocks(ratings, block_size=40, fan_out=fan_out)

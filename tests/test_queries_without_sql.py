@@ -119,7 +119,7 @@ def test_als_factors_solve_their_equations(found, rows):
     ratings = rows(sql.RATINGS)
     matrix, (user, business) = features(found), ends(found, ratings)
     assert root_mean_square(errors(found, ratings)) < 0.6 * ratings.stars.std(ddof=0)
-    assert np.abs(half_step(matrix, user, business, ratings.stars) - matrix).max() < 0.001
+    assert np.abs(half_step(matrix, business, user, ratings.stars) - matrix).max() < 0.001
     assert list(found.n) == list(np.bincount([*user, *business]))
 
 
