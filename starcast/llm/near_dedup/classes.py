@@ -5,21 +5,22 @@ form its *circle*. Every pair that shares a bucket lies in a circle, and a circl
 connect it. A circle too large for one task is *crowded* and is split into tiles.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.arrays import owners_of
 from starcast.llm.near_dedup.shingles import TOLERANCE, Shingles, spanning_links
 from starcast.llm.near_dedup.signatures import NearDedupSettings, banded
 from starcast.llm.staging import document_key, keep_documents, stage, stage_lookup, stage_measured
-from starcast.llm.texts import per_text
 from starcast.operators.components import component_roots, follow
 from starcast.workspace import task_count
 
 # What handling one text costs beyond its shingles.
 _TEXT_LOAD = 200
-_WEIGHTED = pa.list_(pa.struct({"shingle": pa.int64(), "share": pa.float64()}))
 
 
 def near_copy_classes(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
@@ -63,7 +64,7 @@ def _roots(docs: DataFrame, texts: DataFrame, settings: NearDedupSettings) -> Da
     if not n_crowded:
         return roots
     crowded = stage(follow(members.where("n_tiles > 1").withColumn("root", F.col("node")), "root", roots), "crowded")
-    more_links = _links(_stray_tiles(crowded, settings), settings, n_tasks)
+    more_links = _links(_stray_tiles(_hopeful(crowded, settings, n_tasks), settings), settings, n_tasks)
     return component_roots(roots.toDF("a", "b").union(more_links))
 
 
@@ -86,19 +87,28 @@ def _circles(docs: DataFrame, texts: DataFrame, settings: NearDedupSettings) ->
     return members, measured["n_crowded"], task_count(docs.sparkSession, measured["load"], 8 * settings.tile_shingles)
 
 
-def _stray_tiles(crowded: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Tiles in which the *strays* of each crowded circle, those outside its largest class, meet all its members.
+def _hopeful(crowded: DataFrame, settings: NearDedupSettings, n_tasks: int) -> DataFrame:
+    """The members of crowded circles, without those that have too many shingles of their own for any link in theirs.
 
-    A circle is often crowded by texts that merely share a passage. Those with too many shingles of their own can
-    have no link in it, and are set aside first.
+    A circle is often crowded by texts that merely share a passage, and this sets nearly all of them aside.
     """
-    weighted = crowded.select("pivot", "node", F.inline(_weighted_shingles("text", settings.shingle_words)))
-    holders = weighted.groupBy("pivot", "shingle").agg(F.count("*"), F.min("node"), F.min("share"))
-    own = holders.toDF("pivot", "shingle", "n_holders", "node", "share").where("n_holders = 1")
-    too_different = own.groupBy("pivot", "node").agg(F.sum("share").alias("own_part"))
-    too_different = too_different.where(F.col("own_part") > 1 - settings.threshold + TOLERANCE)
-    hopeful = stage(crowded.drop("n_tiles").join(too_different, ["pivot", "node"], "left_anti"), "hopeful")
 
+    def count_holders(tile: pa.Table, shingles: Shingles) -> pa.Table:
+        hashes, first, n_holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
+        nodes = tile["node"].take(owners_of(shingles.offsets)[first])
+        return pa.table([tile["pivot"].take(0 * first), hashes, n_holders, nodes, shingles.shares[first]], names)
+
+    names = ["pivot", "shingle", "n_holders", "node", "share"]
+    schema = "pivot bigint, shingle bigint, n_holders bigint, node bigint, share double"
+    counted = _per_tile(crowded.withColumn("tile", _part("n_tiles")), count_holders, schema, settings, n_tasks)
+    holders = counted.groupBy("pivot", "shingle").agg(F.sum("n_holders"), F.min("node"), F.min("share")).toDF(*names)
+    own_parts = holders.where("n_holders = 1").groupBy("pivot", "node").agg(F.sum("share").alias("own_part"))
+    too_different = own_parts.where(F.col("own_part") > 1 - settings.threshold + TOLERANCE)
+    return stage(crowded.drop("n_tiles").join(too_different, ["pivot", "node"], "left_anti"), "hopeful")
+
+
+def _stray_tiles(hopeful: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Tiles in which the *strays* of each crowded circle, those outside its largest class, meet all its members."""
     sizes = hopeful.groupBy("pivot", "root").count()
     largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     strays = hopeful.join(stage_lookup(largest, "largest-classes"), ["pivot", "root"], "left_anti")
@@ -125,20 +135,26 @@ def _every_part(n_parts: str) -> Column:
 def _links(tiles: DataFrame, settings: NearDedupSettings, n_tasks: int) -> DataFrame:
     """The ``spanning_links`` of each tile, as edges between the ``root`` of either text."""
 
-    def link(tile: pa.Table) -> pa.Table:
+    def link(tile: pa.Table, shingles: Shingles) -> pa.Table:
         roots = tile["root"].to_numpy()
-        shingles = Shingles.of(tile["text"].combine_chunks(), settings.shingle_words)
         a, b = np.array(list(spanning_links(shingles, roots, settings.threshold)), np.int64).reshape(-1, 2).T
         return pa.table({"a": roots[a], "b": roots[b]})
 
-    tiles = tiles.select("pivot", "tile", "root", "text").repartition(n_tasks, "pivot", "tile")
-    return tiles.groupBy("pivot", "tile").applyInArrow(link, "a bigint, b bigint")
+    return _per_tile(tiles, link, "a bigint, b bigint", settings, n_tasks)
+
 
+def _per_tile(
+    tiles: DataFrame,
+    compute: Callable[[pa.Table, Shingles], pa.Table],
+    schema: str,
+    settings: NearDedupSettings,
+    n_tasks: int,
+) -> DataFrame:
+    """Call ``compute`` with the rows and shingles of each tile. The tiles of one circle go to different tasks."""
 
-def _weighted_shingles(text: str, size: int) -> Column:
-    def weigh(texts: pa.Array) -> pa.Array:
-        shingles = Shingles.of(texts, size)
-        entries = pa.StructArray.from_arrays([shingles.hashes, shingles.shares], type=_WEIGHTED.value_type)
-        return pa.ListArray.from_arrays(shingles.offsets, entries)
+    def compute_tile(tile: pa.Table) -> pa.Table:
+        return compute(tile, Shingles.of(tile["text"].combine_chunks(), settings.shingle_words))
 
-    return per_text(weigh, _WEIGHTED, text)
+    task = F.pmod(F.hash("pivot") + F.col("tile"), F.lit(n_tasks)).cast("int").alias("task")
+    tiles = tiles.select(task, "pivot", "tile", "node", "root", "text").repartitionById(n_tasks, "task")
+    return tiles.groupBy("task", "pivot", "tile").applyInArrow(compute_tile, schema)
