@@ -59,7 +59,7 @@ class DiskQueue:
         if priority not in self._spilled:
             self._spilled[priority] = deque()
             heapq.heappush(self._priorities, priority)
-        self._held[priority] += records.view(f"V{records.itemsize}").tobytes()
+        self._held[priority] += records.view(np.uint8).data
         self._held_bytes += records.nbytes
         if self._held_bytes > self._disk.queue_bytes:
             self._spill()
@@ -83,7 +83,7 @@ class DiskQueue:
 
     def _pop(self) -> np.ndarray:
         priority, wanted = self._priorities[0], self._disk.block * self._dtype.itemsize
-        spilled, held, taken = self._spilled[priority], self._held[priority], bytearray()
+        spilled, held, taken = self._spilled[priority], self._held.pop(priority, b""), bytearray()
         while spilled and len(taken) < wanted:
             extent = spilled.popleft()
             size = min(len(extent), wanted - len(taken))
@@ -91,15 +91,13 @@ class DiskQueue:
             taken += self._file.read(size)
             if extent[size:]:
                 spilled.appendleft(extent[size:])
-        size = min(len(held), wanted - len(taken))
-        taken += memoryview(held)[:size]
-        del held[:size]
-        self._held_bytes -= size
-        if not held:
-            del self._held[priority]
-            if not spilled:
-                del self._spilled[heapq.heappop(self._priorities)]
-        return np.frombuffer(taken, self._dtype)
+        if len(held) > (room := wanted - len(taken)):
+            self._held[priority], held = held, held[:room]
+            del self._held[priority][:room]
+        elif not spilled:
+            del self._spilled[heapq.heappop(self._priorities)]
+        self._held_bytes -= len(held)
+        return np.frombuffer(taken + held if taken else held, self._dtype)
 
     def _spill(self) -> None:
         self._file = self._file or self._disk.new_file()

@@ -37,12 +37,14 @@ class Text:
             raise ValueError(f"blocks of {disk.block} suffixes are too large to rank")
         self.bands, self.disk, self.depth = bands, disk, depth
         symbol = np.min_scalar_type(max(bands[-1] - 1, 0))
-        self._n_carried = 12 if symbol.itemsize == 1 else 7
+        self._n_carried = 12 if symbol.itemsize == 1 else 5
+        self._all_but_one = f"V{(self._n_carried - 1) * symbol.itemsize}"
         padded = disk.array(chain([np.zeros(self._n_carried - 1)], blocks, [np.zeros(depth + 1)]), symbol)
         self.symbols = padded[self._n_carried - 1 : -depth - 1]
         self._tails = sliding_window_view(padded, self._n_carried)
         self.heads = sliding_window_view(padded[self._n_carried - 1 :], depth)
-        numbers = [("position", np.int64), ("name", np.int64), ("symbols", symbol, self._n_carried)]
+        index = np.int32 if len(padded) < 1 << 31 else np.int64
+        numbers = [("position", index), ("name", index), ("symbols", symbol, self._n_carried)]
         self.tuple = np.dtype([*numbers, ("common", np.uint16), ("n_symbols", np.uint8), ("seed", bool)], align=True)
 
     @classmethod
@@ -64,7 +66,8 @@ class Text:
         """The suffixes that start one symbol before the chosen ones, under the same names."""
         earlier = suffixes.take(chosen)
         earlier["position"] -= 1
-        earlier["symbols"][:, 1:] = earlier["symbols"][:, :-1]
+        symbols = earlier["symbols"]
+        symbols[:, 1:].view(self._all_but_one)[:] = symbols[:, :-1].view(self._all_but_one).copy()
         earlier["n_symbols"] -= 1
         earlier["seed"] = False
         if len(spent := np.flatnonzero(earlier["n_symbols"] < 2)):
@@ -189,7 +192,8 @@ class _Pass:
             yield suffixes
 
     def _bands(self, suffixes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._text.bands, suffixes["symbols"][:, -1].astype(np.int64), "right") - 1
+        symbols = suffixes["symbols"][:, -1].astype(np.int64)
+        return symbols if self._is_one_symbol.all() else np.searchsorted(self._text.bands, symbols, "right") - 1
 
     def _priorities(self, bands: np.ndarray) -> np.ndarray:
         return bands * (-2 if self._descending else 2)
@@ -242,12 +246,14 @@ class _Pass:
         turn, name = np.ones(len(suffixes), np.int64), np.zeros(len(suffixes), np.int64)
         turn[: len(arrived)], name[: len(arrived)] = 2 * arrived["seed"], np.cumsum(changes(arrived["name"]))
         order, is_new = _sort_pairs(3 * symbol + turn, name)
+        name[order] = np.maximum.accumulate(is_new * np.arange(len(order)))
+        places = np.flatnonzero(order >= len(arrived))
         for _ in range((len(generations) - 1).bit_length()):
-            if is_new.all():
-                break
-            name[order] = np.cumsum(is_new)
-            order, is_new = _sort_pairs(name, name[parent])
-            parent = parent[parent]
+            added = order[places]
+            among_added, is_new[places] = _sort_pairs(name[added], name[parent[added]])
+            order[places] = added[among_added]
+            name[order[places]] = np.maximum.accumulate(is_new[places] * places)
+            parent[added] = parent[parent[added]]
         return suffixes.take(order), is_new
 
 

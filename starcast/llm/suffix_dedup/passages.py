@@ -25,7 +25,8 @@ from starcast.operators.blocks import by_block
 _PASSAGE_SCHEMA = "doc_id bigint, text_hash bigint, start bigint, bytes binary, route bigint, n_salts bigint"
 _SIGHTING = np.dtype([("anchor", "u8"), ("route", "u4"), ("count", "u4"), ("source", "u4"), ("target", "u4")])
 
-_PASSAGE_WINDOWS = 2048
+_PASSAGE_WINDOWS = 1024
+_ROUTE_WINDOWS = 2048
 _SCAN_WINDOWS = 1 << 15
 
 
@@ -77,7 +78,7 @@ class Router:
         owners, starts, _, anchors = self._runs(texts)
         homes = mix(rows["doc_id"].to_numpy()) % np.uint64(self.n_bytes // 128 + 1024)
         places = (rows["start"].to_numpy() - texts.offsets[:-1])[owners] + starts
-        routes = homes.astype(np.uint32)[owners] + (places // _PASSAGE_WINDOWS).astype(np.uint32)
+        routes = homes.astype(np.uint32)[owners] + (places // _ROUTE_WINDOWS).astype(np.uint32)
         order = np.argsort(anchors)
         anchors, owners, routes = anchors[order], owners[order], routes[order]
         runs = run_offsets(changes(anchors))

@@ -12,7 +12,7 @@ from starcast.llm.texts import SEPARATOR, Texts
 
 ORIGINALS_SCHEMA = "passage bigint, doc_id bigint, skip bigint, n_windows bigint"
 
-_WINDOW = np.dtype([("position", np.int64), ("passage", np.int64)])
+_WINDOW = np.dtype([("position", np.int64)])
 
 
 def original_windows(passages: Iterator[pa.RecordBatch], length: int, disk: Disk) -> Iterator[pa.RecordBatch]:
@@ -36,32 +36,30 @@ def original_windows(passages: Iterator[pa.RecordBatch], length: int, disk: Disk
         numbers, doc_ids = mapped(label_file, np.int64).reshape(-1, 2).T
         offsets = mapped(stop_file, np.int64)
 
-    originals = DiskSorter(_WINDOW, "position", disk)
-    for windows in _earliest_of_equal_windows(text, offsets, doc_ids):
-        originals.add(windows)
+    def whole_windows(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some positions start a window that ends within its passage, and those passages."""
+        passages = np.searchsorted(offsets, positions, "right") - 1
+        whole = np.flatnonzero(positions + length < offsets[passages + 1])
+        return whole, passages[whole]
+
+    # Equal windows are neighbours in the suffix array. Of each such group, those of the smallest document are
+    # original. A group may go on in the next block, so its leaders so far, all from one document, are held back.
+    originals, leaders = DiskSorter(_WINDOW, "position", disk), np.empty(0, np.int64)
+    for suffixes in sorted_suffixes(text):
+        positions = np.concatenate([leaders, suffixes["position"]])
+        starts_group = np.concatenate([np.zeros(len(leaders), bool), suffixes["common"] < length, [False]])
+        is_alone, groups = starts_group[:-1] & starts_group[1:], np.cumsum(starts_group[:-1])
+        whole, owners = whole_windows(positions[grouped := np.flatnonzero(~is_alone)])
+        grouped, owners = grouped[whole], doc_ids[owners]
+        runs = run_offsets(changes(groups[grouped]))
+        earliest = grouped[owners == np.repeat(np.minimum.reduceat(owners, runs[:-1]), np.diff(runs))]
+        settled, leaders = np.split(positions[earliest], [np.searchsorted(groups[earliest], groups[-1])])
+        originals.add(np.concatenate([positions[is_alone], settled]).view(_WINDOW))
+    originals.add(leaders.view(_WINDOW))
+
     for windows in originals.drain():
-        runs = run_offsets(changes(windows["position"] - np.arange(len(windows))))
-        position, passage = windows["position"][runs[:-1]], windows["passage"][runs[:-1]]
+        whole, passage = whole_windows(windows["position"])
+        runs = run_offsets(changes(windows["position"][whole] - np.arange(len(whole))))
+        position, passage = windows["position"][whole[runs[:-1]]], passage[runs[:-1]]
         columns = numbers[passage], doc_ids[passage], position - offsets[passage], np.diff(runs)
         yield pa.record_batch(list(columns), names=["passage", "doc_id", "skip", "n_windows"])
-
-
-def _earliest_of_equal_windows(text: Text, offsets: np.ndarray, doc_ids: np.ndarray) -> Iterator[np.ndarray]:
-    """Equal windows are neighbours in the suffix array. Of each such group, keep those of the smallest document.
-
-    A group may go on in the next block, so its leaders so far are held back. They all lie in one document.
-    """
-    leaders = np.empty(0, _WINDOW)
-    for suffixes in sorted_suffixes(text):
-        positions = np.concatenate([leaders["position"], suffixes["position"]])
-        groups = np.cumsum(np.concatenate([np.zeros(len(leaders), bool), suffixes["common"] < text.depth]))
-        open_group = groups[-1]
-        passages = np.searchsorted(offsets, positions, "right") - 1
-        whole = np.flatnonzero(positions + text.depth < offsets[passages + 1])
-        runs, owners = run_offsets(changes(groups[whole])), doc_ids[passages[whole]]
-        earliest = whole[owners == np.repeat(np.minimum.reduceat(owners, runs[:-1]), np.diff(runs))]
-        windows = np.empty(len(earliest), _WINDOW)
-        windows["position"], windows["passage"] = positions[earliest], passages[earliest]
-        settled, leaders = np.split(windows, [np.searchsorted(groups[earliest], open_group)])
-        yield settled
-    yield leaders
