@@ -50,12 +50,17 @@ class Block:
 
     Attributes:
         state: the block's copy of the state rows that it needs.
-        ratings: records of ``user`` and ``business`` (both row numbers in ``state``), ``stars`` and ``copies``.
+        ratings: records of ``user`` and ``business`` (both row numbers in a full state), ``stars`` and ``copies``.
     """
 
     state: pa.Table
     ratings: np.ndarray
 
+    @property
+    def n_left_out(self) -> int:
+        """The rows that a state of businesses alone lacks. Users come first."""
+        return self.state["place"][0].as_py() & 0xFFFFFFFF
+
 
 @dataclass(frozen=True)
 class Step:
