@@ -12,6 +12,7 @@ from starcast.schema import SIDE_ID
 from starcast.sources import files
 from starcast.sources.rating_csv import read_named_ratings
 from starcast.sources.versioned import VersionedTable
+from starcast.workspace import concurrently
 
 
 def train_from_files(
@@ -30,13 +31,20 @@ def train_from_files(
     """
     files.require_inputs(spark, train_path)
     files.require_apart(spark, output_path, train_path)
+    files.require_replaceable(spark, f"{output_path}/rejected")
     lines = read_named_ratings(spark, train_path, strict)
-    files.replace_table(lines.rejected, f"{output_path}/rejected")
-    ratings = lines.rows
-    training = train_embeddings(ratings, f"{output_path}/epochs", settings)
-    VersionedTable(spark, f"{output_path}/history").replace(training.errors())
-    ids = first_seen_dictionary(ratings).drop("first_seq").join(id_frequencies(ratings), SIDE_ID)
-    save_factors(FactorModel(ids.join(training.model.vectors, SIDE_ID), settings.dim), f"{output_path}/model")
+    training, codes, _ = concurrently(
+        spark,
+        lambda: train_embeddings(lines.rows, f"{output_path}/epochs", settings),
+        lambda: first_seen_dictionary(lines.rows).drop("first_seq"),
+        lambda: files.replace_table(lines.rejected, f"{output_path}/rejected"),
+    )
+    vectors = codes.join(id_frequencies(lines.rows), SIDE_ID).join(training.model.vectors, SIDE_ID)
+    concurrently(
+        spark,
+        lambda: VersionedTable(spark, f"{output_path}/history").replace(training.errors()),
+        lambda: save_factors(FactorModel(vectors, settings.dim), f"{output_path}/model"),
+    )
     return load_factors(spark, f"{output_path}/model")
 
 
