@@ -5,6 +5,7 @@ import random
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -14,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from starcast.models.factors import FactorModel
 from starcast.schema import RATING_SCHEMA
-from starcast.sources.dataset import TABLES
 
 UNUSABLE = [(None, "b1", 4.0), ("u1", None, 4.0), ("u1", "b1", None), ("u1", "b1", math.nan), ("gone", "b2", math.inf)]
 ODD_IDS = ["", " ", "a", "A", "a ", '"a"', "a,b", "é", "é", "Ａ", "\U0001f35c", "user_id", "x" * 1300]
@@ -106,8 +106,8 @@ def assert_close(actual, expected, tolerance=1e-9):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
