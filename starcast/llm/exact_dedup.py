@@ -77,7 +77,7 @@ class DigestIndex:
 
     def _bucket_count(self, n_rows: int) -> int:
         layout = f"{self.path}/layout.json"
-        if not files.last_match(self.spark, layout):
+        if not files.exists(self.spark, layout):
             n_buckets = self.n_buckets or max(_MIN_BUCKETS, math.ceil(n_rows / _DIGESTS_PER_BUCKET))
             # Writing the draft there also creates the folder that the table reads.
             draft = f"{self.path}/digests/_{uuid.uuid4().hex}.draft"

@@ -2,12 +2,12 @@ import hashlib
 import re
 from collections import Counter
 
-import duckdb
 import pyarrow.parquet as pq
 
 from starcast.llm import queries
 from starcast.llm.exact_dedup import DigestIndex, text_digest, unseen
 from tests.llm.support import clashes_survive, documents, id_order, odd_rows
+from tests.support import assert_matches_sql
 
 
 def sha256(text):
@@ -53,7 +53,4 @@ def test_the_anti_join_merges_without_shuffling_the_index_or_calling_python(spar
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-        expected = connection.sql(queries.EXACT_COPIES_SQL).fetchall()
-    assert sorted(map(tuple, queries.exact_copies(spark, data_dir).collect())) == sorted(expected)
+    assert_matches_sql(queries.exact_copies(spark, data_dir).toArrow(), data_dir, queries.EXACT_COPIES_SQL)
