@@ -43,6 +43,9 @@ _RATING = np.dtype([("user", "<i4"), ("business", "<i4"), ("stars", "<f8"), ("co
 _PACKED_SCHEMA = "block int, ratings binary, ids array<struct<side: string, id: string, n: bigint>>"
 _CONTRIBUTION = "code bigint, place bigint, values binary"
 
+# An id's first place names it as well as its text does, in far fewer bytes.
+_CODE = "places[0] AS code"
+
 
 @dataclass(frozen=True)
 class Block:
@@ -111,6 +114,7 @@ class RatingBlocks:
         packed = store(by_block(placed, self.n_blocks).applyInArrow(_pack_block, _PACKED_SCHEMA), "rating-blocks")
 
         self._ratings = packed.select("block", "ratings")
+        self._ratings_by_block = by_block(self._ratings, self.n_blocks)
         places = F.sort_array(F.collect_list(F.expr("shiftleft(bigint(block), 32) + pos"))).alias("places")
         entries = packed.select("block", F.posexplode("ids")).select("block", "pos", "col.*")
         self.ids = store(entries.groupBy(SIDE_ID).agg(F.sum("n").alias("n"), places), "block-ids")
@@ -136,11 +140,13 @@ class RatingBlocks:
         def run(ratings: pa.Table, copies: pa.Table) -> pa.Table:
             return function(Block(copies.sort_by("place"), unpack(ratings["ratings"], _RATING)))
 
-        call = F.expr(f"int(block * {n_versions} + version)" if n_versions > 1 else "int(block)")
-        ratings = self._ratings.withColumn("version", F.explode(F.lit(list(range(n_versions)))))
-        copies = self._copies(_with_code(state).selectExpr("places", "code", *reads))
-        ratings, copies = (by_block(table.withColumn("block", call), self.n_blocks) for table in (ratings, copies))
-        return ratings.cogroup(copies).applyInArrow(run, schema)
+        ratings, copies = self._ratings_by_block, self._copies(state.selectExpr("places", _CODE, *reads))
+        if n_versions > 1:
+            call = F.expr(f"block * {n_versions} + version")
+            versions = self._ratings.withColumn("version", F.explode(F.lit(list(range(n_versions)))))
+            ratings = by_block(versions.withColumn("block", call), self.n_blocks)
+            copies = copies.withColumn("block", call)
+        return ratings.cogroup(by_block(copies, self.n_blocks)).applyInArrow(run, schema)
 
     def update(self, state: DataFrame, step: Step, onto: DataFrame | None = None) -> DataFrame:
         """The state after one pass over the ratings. The contributions may be applied ``onto`` another state."""
@@ -162,21 +168,19 @@ class RatingBlocks:
         contributions = self.map(state, step.reads, contribute, _CONTRIBUTION)
         if self.n_blocks > self._fan_out:
             contributions = self._relayed(contributions, step)
-        owner = F.pmod(F.hash("code"), F.lit(self.n_blocks))
-        rows, received = (
-            by_block(table.withColumn("block", owner), self.n_blocks)
-            for table in (_with_code(state if onto is None else onto).drop(*step.discards), contributions)
-        )
+        rows = (state if onto is None else onto).selectExpr("*", _CODE).drop(*step.discards)
+        owner = f"pmod(hash(code), {self.n_blocks}) AS block"
+        rows, received = (by_block(table.selectExpr("*", owner), self.n_blocks) for table in (rows, contributions))
         return rows.cogroup(received).applyInArrow(merge, schema)
 
     def _copies(self, state: DataFrame) -> DataFrame:
-        """A row for each ``place`` of each id, with its ``block``."""
+        """A row for each ``place`` in the first column, ``places``, with its ``block`` and the other columns."""
         if self.n_blocks > (step := self._fan_out):
             shares = f"transform(sequence(1, size(places), {step}), first -> slice(places, first, {step}))"
             relays = state.where(f"size(places) > {step}").withColumn("places", F.explode(F.expr(shares)))
             state = state.where(f"size(places) <= {step}").union(relays.repartition(step, F.col("places")[0]))
-        copies = state.withColumn("place", F.explode("places")).drop("places")
-        return copies.withColumn("block", F.shiftright("place", 32))
+        copies = state.selectExpr("explode(places) AS place", *state.columns[1:])
+        return copies.selectExpr("*", "int(shiftright(place, 32)) AS block")
 
     def _relayed(self, contributions: DataFrame, step: Step) -> DataFrame:
         """The contributions, with those to a widespread id summed over each run of blocks."""
@@ -186,7 +190,7 @@ class RatingBlocks:
             total = unpack_rows(received["values"], step.width, step.dtype).sum(axis=0, dtype=float, keepdims=True)
             return received[:1].select(["code", "place"]).append_column("values", pack_rows(total.astype(step.dtype)))
 
-        widespread = _with_code(self.ids).where(f"size(places) > {self._fan_out}").select("code")
+        widespread = self.ids.where(f"size(places) > {self._fan_out}").selectExpr(_CODE)
         widespread = lookup_table(widespread, "widespread", 2 * self.n_ratings // self._fan_out)
         contributions = store(contributions, "contributions")
         relay = F.expr(f"shiftright(place, 32) div {self._fan_out}")
@@ -223,11 +227,6 @@ def _place_by_user(rows: DataFrame, n_users: int, block_size: int) -> Blocks:
     return assign_blocks(sized, 2 * n_users, block_size, math.ceil(block_size / 10), _PARALLEL_BLOCKS)
 
 
-def _with_code(state: DataFrame) -> DataFrame:
-    """An id's first place names it as well as its text does, in far fewer bytes."""
-    return state.withColumn("code", F.col("places")[0])
-
-
 def _pack_block(rows: pa.Table) -> pa.Table:
     """One row for a whole block: its ``ids`` in a fixed order, and its ``ratings``, which refer to them by number."""
     ratings, ids = np.empty(len(rows), _RATING), []
