@@ -40,9 +40,9 @@ def stage_lookup(table: DataFrame, name: str) -> DataFrame:
 
 def document_key() -> Column:
     """``key``: tells apart documents whose ids repeat, matches null ids in joins, and sorts by id with nulls last."""
-    doc_id = F.col("doc_id").cast("bigint")
-    fields = doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(*fields).alias("key")
+    # This is the type that the key has once stored. Any other would be cast in a join, at the price of a shuffle.
+    stored_type = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(stored_type).alias("key")
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
