@@ -75,16 +75,17 @@ class Weighting:
         return weight.asNondeterministic()(*sums.values())
 
 
-def _scaled_deviation(count: str) -> str:
+def scaled_deviation(count: str, stars: str = "stars", total: str = "total") -> str:
     """``count`` times the distance from ``total / count``; exactly 0 where only the rounding of ``total`` is left."""
-    return f"if(abs(stars * {count} - total) > {TOLERANCE} * abs(total), stars * {count} - total, 0D)"
+    deviation = f"{stars} * {count} - {total}"
+    return f"if(abs({deviation}) > {TOLERANCE} * abs({total}), {deviation}, 0D)"
 
 
-_DEVIATION = _scaled_deviation("n")
+_DEVIATION = scaled_deviation("n")
 
 # The standard user weight is directed: the asking user's stars are not centred, and the neighbour's centre divides
 # the stars of all their ratings by the number of distinct businesses.
-USER_COSINE = Weighting(Side.USER, own="stars", other=_scaled_deviation("n_distinct"), center="total / n_distinct")
+USER_COSINE = Weighting(Side.USER, own="stars", other=scaled_deviation("n_distinct"), center="total / n_distinct")
 USER_CENTERED = Weighting(Side.USER, own=_DEVIATION, other=_DEVIATION)
 USER_PEARSON = Weighting(Side.USER, own="stars", other="stars", overlap_means=True)
 

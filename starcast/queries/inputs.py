@@ -15,6 +15,11 @@ def ratings_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "holdout")
 
 
+def ratings_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training ratings, and the rating events that came after them."""
+    return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_feed")
+
+
 def rating_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
     """The matrix of the training ratings."""
     return RatingMatrix.from_ratings(read_table(spark, data_dir, "ratings"))

@@ -312,5 +312,21 @@ def test_islands_match_plain_label_spreading(found, rows):
         assert list(counts) == list(np.bincount(lowest, nodes.side == side)[lowest])
 
 
+@checks("model_promotion_job")
+def test_the_retrained_model_is_served_if_it_is_better(found, rows):
+    truth = rows(sql.scored(sql.with_means(sql.TRUTH, sql.HISTORY))).sort_values("seq", ignore_index=True)
+    found = found.sort_values("seq", ignore_index=True)
+    assert found[["seq", "stars"]].equals(truth[["seq", "stars"]])
+    np.testing.assert_allclose(found.old_prediction, truth.prediction, atol=1e-9)
+    assert found.cold.equals(truth.user_mean.isna() | truth.business_mean.isna())
+    assert set(found.new_prediction[found.cold]) == {3}
+
+    warm = found[~found.cold]
+    assert (warm.new_prediction - warm.stars).abs().mean() < 1.25 and warm.new_prediction.corr(warm.stars) > 0.2
+    old_error, new_error = ((found[f"{model}_prediction"] - found.stars).abs().mean() for model in ("old", "new"))
+    assert set(found.promoted) == {new_error < old_error}
+    assert found.prediction.equals(found.new_prediction if new_error < old_error else found.old_prediction)
+
+
 def test_every_query_is_checked_one_way_or_the_other(queries):
     assert queries.keys() == STATEMENTS.keys() | CHECKED
