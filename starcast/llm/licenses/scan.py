@@ -14,6 +14,9 @@ from starcast.llm.licenses.templates import TEMPLATES, USAGES, Template
 from starcast.llm.texts import per_text
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_DENIAL = re.compile(r"\b(?:not|never|no longer) (?:\w+ )?\Z", re.IGNORECASE)
+_DENIAL_CHARS = 40
+_FREE_USAGES = ("public-domain", "permissive")
 _SPAN = {"start": pa.int64(), "stop": pa.int64()}
 _NOTICES = pa.list_(pa.struct({"license": pa.string(), "usage": pa.string(), "coverage": pa.float64(), **_SPAN}))
 
@@ -32,6 +35,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     A notice has a ``license`` and ``usage``, the ``coverage`` of its template's words, and the code points from
     ``start`` to ``stop``. Case, punctuation, line breaks and a few inserted or changed words do not matter. Where
     notices overlap, the one with more matching words stays, then the better covered, then the earlier template.
+    A free license does not count right after "not", "never" or "no longer". A restrictive one does, to be safe.
 
     Each row is scanned alone and to its end, so repeated rows fare alike and ids do not matter. A null or empty text
     has no notices and a null usage. An empty table stays empty.
@@ -60,18 +64,18 @@ class Scanner:
 
     def notices(self, text: str) -> list[tuple[str, str, float, int, int]]:
         """The license, usage, coverage, start and stop of each notice, in text order."""
-        lowered = text.casefold()
+        lowered = _fold(text)
         present = {word for word in self._key_words if word in lowered}
         candidates = [entry for entry in self._templates if present.issuperset(entry[2])]
         if not candidates:
             return []
         found = list(_WORD.finditer(text))
-        words = [word[0].casefold() for word in found]
+        words = [_fold(word[0]) for word in found]
         matches = [match for candidate in candidates for match in self._matches(words, *candidate)]
 
         taken, notices = bytearray(len(words)), []
         for _, coverage, first, last, template in sorted(matches, key=lambda match: match[:2], reverse=True):
-            if not any(taken[first : last + 1]):
+            if not any(taken[first : last + 1]) and not _is_denied(template, text, found[first].start()):
                 taken[first : last + 1] = [True] * (last + 1 - first)
                 notices.append((template.license, template.usage, coverage, found[first].start(), found[last].end()))
         return sorted(notices, key=lambda notice: notice[3])
@@ -98,7 +102,15 @@ class Scanner:
 
 
 def _words(text: str) -> list[str]:
-    return [word.casefold() for word in _WORD.findall(text)]
+    return list(map(_fold, _WORD.findall(text)))
+
+
+def _fold(text: str) -> str:
+    return text.casefold().replace("licence", "license")
+
+
+def _is_denied(template: Template, text: str, start: int) -> bool:
+    return template.usage in _FREE_USAGES and bool(_DENIAL.search(text, max(0, start - _DENIAL_CHARS), start))
 
 
 def _densest_run(pairs: list[Pair], slack: int) -> list[Pair]:

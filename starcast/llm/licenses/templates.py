@@ -37,6 +37,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "non-commercial"),
     "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "non-commercial"),
 }
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # The grant and the first two conditions of the BSD licenses.
 _BSD = (
@@ -48,7 +49,7 @@ _BSD = (
 )
 
 # Short notices and the granting sentences of the licenses themselves, under their SPDX identifiers.
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "permissive", "mit license", "Released under the MIT License"),
     Template(
         "MIT",
@@ -96,8 +97,18 @@ TEMPLATES = (
         for words in _GNU_WORDINGS
     ),
     *(
-        Template(f"CC-{code}-4.0", usage, f"{label} 4.0", f"Licensed under {label} 4.0")
+        Template(f"CC-{code}-{version}", usage, f"{label} {version}", f"Licensed under {label} {version}")
         for code, (name, usage) in _CREATIVE_COMMONS.items()
         for label in (f"CC {code}", f"Creative Commons {name}")
+        for version in _CREATIVE_COMMONS_VERSIONS
     ),
 )
+
+# The tag by which source files name each of those licenses.
+_TAGS = dict.fromkeys(
+    Template(notice.license, notice.usage, f"spdx {notice.license}", f"SPDX-License-Identifier: {notice.license}")
+    for notice in _NOTICES
+    if notice.usage != "proprietary"
+)
+
+TEMPLATES = (*_NOTICES, *_TAGS)

@@ -59,6 +59,24 @@ def test_small_changes_are_tolerated_but_not_other_licenses_or_scattered_words()
     assert licenses("All of them know their rights to a table that is reserved") == []
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("SPDX-License-Identifier: Foo-2.0", []),
+        ("It is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("Licenced under the MIT licence", ["MIT"]),
+        ("This file is not released under the MIT License.", []),
+        ("It is no longer distributed under the MIT License.", []),
+        ("Like it or not.\nReleased under the MIT License.", ["MIT"]),
+        ("Do not copy All rights reserved", ["All-Rights-Reserved"]),
+    ],
+)
+def test_tags_older_versions_spellings_and_denials(text, expected):
+    assert licenses(text) == expected
+
+
 def test_odd_rows_are_scanned_to_their_end(spark):
     dual = "Released under the MIT License. Images: licensed under CC BY-NC 4.0."
     rows = [*odd_rows(), (1, dual), (1, dual), (2, prose(0, 100_000) + "\nAll rights reserved.")]
