@@ -4,6 +4,8 @@ The index is Parquet, bucketed and sorted by digest. A new batch is merged again
 large the index grows it is never shuffled, and only the digests that it lacks are appended.
 """
 
+from __future__ import annotations
+
 import json
 import math
 import uuid
@@ -55,8 +57,7 @@ class DigestIndex:
         n_buckets = self._bucket_count(measured["n"])
         with self._table(n_buckets) as table:
             entries = groups.select("digest", F.col("first.key.doc_id").alias("keep_id"), F.lit(batch).alias("batch"))
-            bucket = F.pmod(F.hash("digest"), F.lit(n_buckets))
-            unseen(entries, self.spark.table(table)).repartitionById(n_buckets, bucket).write.insertInto(table)
+            _append(unseen(entries, self.spark.table(table)), table, n_buckets)
             owners = stage(groups.join(self.spark.table(table).hint("merge"), "digest"), "digest-owners")
 
         is_owner = (F.col("batch") == batch) & F.col("keep_id").eqNullSafe(F.col("key.doc_id"))
@@ -69,6 +70,23 @@ class DigestIndex:
         """``add`` a batch and return its kept rows, with all their columns."""
         return keep_documents(docs, stage(self.add(docs, batch).where("kept").select("key"), "kept"))
 
+    def compacted(self, path: str, n_buckets: int | None = None) -> DigestIndex:
+        """A copy at a new ``path`` with one sorted file per bucket, in ``n_buckets`` or as many as suit it now.
+
+        Every batch adds a file to each bucket, and a bucket is read by one task, so an index that has grown far beyond
+        its first batch should be replaced in this way. This index stays as it is. Use the copy only if this returns.
+        """
+        files.require_inputs(self.spark, f"{self.path}/layout.json")
+        files.require_apart(self.spark, path, self.path)
+        if files.exists(self.spark, path):
+            raise FileExistsError(f"{path} exists already")
+        copy = DigestIndex(self.spark, path, n_buckets)
+        with self.entries() as entries:
+            n_buckets = copy._bucket_count(entries.count())
+            with copy._table(n_buckets) as table:
+                _append(entries, table, n_buckets)
+        return copy
+
     @contextmanager
     def entries(self) -> Iterator[DataFrame]:
         """The bucketed rows ``digest, keep_id, batch``, for use inside the block."""
@@ -102,3 +120,8 @@ class DigestIndex:
 def unseen(rows: DataFrame, index: DataFrame) -> DataFrame:
     """The rows whose ``digest`` the index lacks, by a sort-merge anti-join."""
     return rows.join(index.hint("merge"), "digest", "left_anti")
+
+
+def _append(entries: DataFrame, table: str, n_buckets: int) -> None:
+    """Write each bucket from one task, so that it gets one new file and not one from every task."""
+    entries.repartitionById(n_buckets, F.pmod(F.hash("digest"), F.lit(n_buckets))).write.insertInto(table)

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from starcast.llm import queries
 from starcast.llm.exact_dedup import DigestIndex, text_digest, unseen
@@ -42,6 +43,19 @@ def test_the_index_lasts_and_a_batch_can_be_added_again(spark, tmp_path):
     assert all(part == sorted(part) for part in parts)
 
 
+def test_a_compacted_index_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path):
+    rows, index = [(i, f"text {i}") for i in range(61)], DigestIndex(spark, str(tmp_path / "old"), 2)
+    for first in (0, 30):
+        index.add(documents(spark, rows[first : first + 30]), f"from {first}")
+    compacted = index.compacted(str(tmp_path / "new"), 3)
+
+    parts = [pq.read_table(part)["digest"].to_pylist() for part in tmp_path.glob("new/digests/*.parquet")]
+    assert len(parts) == 3 and sum(map(len, parts)) == 60 and all(part == sorted(part) for part in parts)
+    assert [row.doc_id for row in compacted.new_documents(documents(spark, rows), "all").collect()] == [60]
+    with pytest.raises(FileExistsError):
+        index.compacted(compacted.path)
+
+
 def test_the_anti_join_merges_without_shuffling_the_index_or_calling_python(spark, tmp_path):
     docs, index = documents(spark, [(i, f"text {i}") for i in range(20)]), DigestIndex(spark, str(tmp_path), 4)
     index.add(docs, "first")
