@@ -2,7 +2,8 @@
 
 Pairs are never listed. The first text of a bucket is its *pivot*, and all texts that share a bucket with one pivot
 form its *circle*. Every pair that shares a bucket lies in a circle, and a circle is searched for just enough links to
-connect it. A circle too large for one task is *crowded* and is split into tiles.
+connect it. A circle too large for one task is *crowded* and is split into tiles. The links that this misses are found
+in a second step, among the members that exact bounds do not rule out.
 """
 
 from collections.abc import Callable
@@ -13,15 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import owners_of
-from starcast.llm.near_dedup.shingles import TOLERANCE, Shingles, spanning_links
+from starcast.llm.near_dedup.shingles import TOLERANCE, Shingles, may_reach, spanning_links
 from starcast.llm.near_dedup.signatures import NearDedupSettings, banded
-from starcast.llm.staging import document_key, keep_documents, stage, stage_lookup, stage_measured
+from starcast.llm.staging import as_lookup, document_key, keep_documents, stage, stage_lookup, stage_measured
 from starcast.operators.components import component_roots, follow
 from starcast.workspace import task_count
 
 # What handling one text costs beyond its shingles.
 _TEXT_LOAD = 200
 
+_CLASS = ["pivot", "root"]
+_TILE = ["pivot", "tile"]
+
 
 def near_copy_classes(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """For each row, its ``doc_id``, ``class_id``, ``class_size``, whether it is ``kept``, and its ``key``.
@@ -64,7 +68,8 @@ def _roots(docs: DataFrame, texts: DataFrame, settings: NearDedupSettings) -> Da
     if not n_crowded:
         return roots
     crowded = stage(follow(members.where("n_tiles > 1").withColumn("root", F.col("node")), "root", roots), "crowded")
-    more_links = _links(_stray_tiles(_hopeful(crowded, settings, n_tasks), settings), settings, n_tasks)
+    hopeful = _hopeful(crowded, settings, n_tasks)
+    more_links = _links(_stray_tiles(_strays(hopeful, settings, n_tasks), hopeful, settings), settings, n_tasks)
     return component_roots(roots.toDF("a", "b").union(more_links))
 
 
@@ -87,31 +92,66 @@ def _circles(docs: DataFrame, texts: DataFrame, settings: NearDedupSettings) ->
     return members, measured["n_crowded"], task_count(docs.sparkSession, measured["load"], 8 * settings.tile_shingles)
 
 
-def _hopeful(crowded: DataFrame, settings: NearDedupSettings, n_tasks: int) -> DataFrame:
-    """The members of crowded circles, without those that have too many shingles of their own for any link in theirs.
+def _hopeful(members: DataFrame, settings: NearDedupSettings, n_tasks: int) -> DataFrame:
+    """The members that have enough in common with other classes of their circle for a link to one of them.
 
-    A circle is often crowded by texts that merely share a passage, and this sets nearly all of them aside.
+    A circle is often crowded by texts that merely share a passage, and this sets nearly all of them aside, however
+    many near copies each has.
     """
+    divided = members.groupBy("pivot").agg(F.expr("min(root) < max(root) AS is_divided")).where("is_divided")
+    divided, measured = stage_measured(divided.select("pivot"), "divided-circles")
+    if not measured["n"]:
+        return members.where(F.lit(False))
+    tiles = members.join(as_lookup(divided, measured["n"]), "pivot").withColumn("tile", _part("n_tiles"))
+    parts = stage(_contested_parts(tiles, settings, n_tasks), "contested-parts")
+    best = stage_lookup(parts.groupBy("pivot").agg(F.max("part").alias("best")), "best-parts")
+    hopeful = parts.join(best, "pivot").where(may_reach(F.col("part"), F.col("best"), settings.threshold - TOLERANCE))
+    return stage(members.join(hopeful, ["pivot", "node"], "left_semi"), "hopeful")
+
+
+def _contested_parts(tiles: DataFrame, settings: NearDedupSettings, n_tasks: int) -> DataFrame:
+    """The ``part`` of each member that is *contested*: made of shingles that several classes of its circle hold.
+
+    A tile reports each of its shingles once and is told which of them are contested, so near copies add little.
+    """
+
+    def list_holders(tile: pa.Table, shingles: Shingles) -> pa.Table:
+        hashes, first, columns = np.unique(shingles.hashes, return_index=True, return_inverse=True)
+        roots = tile["root"].to_numpy()[owners_of(shingles.offsets)]
+        mixed = np.bincount(columns, roots != roots[first][columns]) > 0
+        place = tile.select(_TILE).take(np.zeros_like(first))
+        return pa.table([*place.columns, hashes, roots[first], mixed], [*_TILE, "shingle", "root", "mixed"])
+
+    def add_up(tile: pa.Table, contested: pa.Table) -> pa.Table:
+        shingles = Shingles.of(tile["text"].combine_chunks(), settings.shingle_words)
+        shares = shingles.shares * np.isin(shingles.hashes, contested["shingle"].to_numpy())
+        return tile.select(["pivot", "node"]).append_column("part", [np.add.reduceat(shares, shingles.offsets[:-1])])
+
+    schema = "pivot bigint, tile bigint, shingle bigint, root bigint, mixed boolean"
+    held = _per_tile(tiles, list_holders, schema, settings, n_tasks)
+    contested = held.groupBy("pivot", "shingle").agg(F.expr("bool_or(mixed) OR min(root) < max(root) AS is_contested"))
+    contested = stage_lookup(contested.where("is_contested").drop("is_contested"), "contested-shingles")
+    told = held.select(*_TILE, "shingle").join(contested, ["pivot", "shingle"], "left_semi")
+    both = tiles.select(*_TILE, "node", "text").groupBy(_TILE).cogroup(told.groupBy(_TILE))
+    return both.applyInArrow(add_up, "pivot bigint, node bigint, part double")
+
+
+def _strays(hopeful: DataFrame, settings: NearDedupSettings, n_tasks: int) -> DataFrame:
+    """A few members among which every missing link has an end.
+
+    They are those of classes smaller than a tile, and those that might link two larger classes. A few loose variants
+    keep all of a large class hopeful, so the large classes are judged once more on their own.
+    """
+    loads = hopeful.groupBy(_CLASS).agg(F.sum("load").alias("load"))
+    large = stage_lookup(loads.where(F.col("load") > settings.tile_shingles).drop("load"), "large-classes")
+    rivals = _hopeful(hopeful.join(large, _CLASS, "left_semi"), settings, n_tasks)
+    largest = rivals.groupBy(_CLASS).count().groupBy("pivot").agg(F.expr("max(struct(count, root)).root AS root"))
+    smaller_rivals = rivals.join(stage_lookup(largest, "largest-rivals"), _CLASS, "left_anti")
+    return hopeful.join(large, _CLASS, "left_anti").unionByName(smaller_rivals)
+
 
-    def count_holders(tile: pa.Table, shingles: Shingles) -> pa.Table:
-        hashes, first, n_holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
-        nodes = tile["node"].take(owners_of(shingles.offsets)[first])
-        return pa.table([tile["pivot"].take(0 * first), hashes, n_holders, nodes, shingles.shares[first]], names)
-
-    names = ["pivot", "shingle", "n_holders", "node", "share"]
-    schema = "pivot bigint, shingle bigint, n_holders bigint, node bigint, share double"
-    counted = _per_tile(crowded.withColumn("tile", _part("n_tiles")), count_holders, schema, settings, n_tasks)
-    holders = counted.groupBy("pivot", "shingle").agg(F.sum("n_holders"), F.min("node"), F.min("share")).toDF(*names)
-    own_parts = holders.where("n_holders = 1").groupBy("pivot", "node").agg(F.sum("share").alias("own_part"))
-    too_different = own_parts.where(F.col("own_part") > 1 - settings.threshold + TOLERANCE)
-    return stage(crowded.drop("n_tiles").join(too_different, ["pivot", "node"], "left_anti"), "hopeful")
-
-
-def _stray_tiles(hopeful: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Tiles in which the *strays* of each crowded circle, those outside its largest class, meet all its members."""
-    sizes = hopeful.groupBy("pivot", "root").count()
-    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    strays = hopeful.join(stage_lookup(largest, "largest-classes"), ["pivot", "root"], "left_anti")
+def _stray_tiles(strays: DataFrame, hopeful: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Tiles in which the strays of each crowded circle meet all its hopeful members."""
     grids = _tile_counts(strays, "n_rows", settings).join(_tile_counts(hopeful, "n_columns", settings), "pivot")
     grids = stage_lookup(grids, "grids")
     across = strays.join(grids, "pivot").withColumns({"row": _part("n_rows"), "column": _every_part("n_columns")})

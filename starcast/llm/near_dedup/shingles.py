@@ -60,6 +60,14 @@ def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
     return float(np.sum(1 / ((1 - np.cumsum(x)) / x + (1 - y.sum() + np.cumsum(y)) / y)))
 
 
+def may_reach(a, b, threshold: float):
+    """Whether two texts can exceed a similarity if their common shingles make up at most parts ``a`` and ``b`` of them.
+
+    The similarity is at most ``ab / (a + b - ab)``. The parts may be arrays or Spark columns.
+    """
+    return a * b * (1 + threshold) > threshold * (a + b)
+
+
 def spanning_links(shingles: Shingles, classes: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
     """Just enough pairs of texts at ``threshold`` or above to connect all that such pairs connect.
 
@@ -91,9 +99,8 @@ def spanning_links(shingles: Shingles, classes: np.ndarray, threshold: float) ->
         spread[columns[own]] = shingles.shares[own]
         x = spread[their_columns]
         spread[columns[own]] = 0
-        # If the common shingles make up parts a and b of two texts, their similarity is at most ab / (a + b - ab).
         a, b = np.add.reduceat(x, offsets[:-1]), np.add.reduceat(y * (x > 0), offsets[:-1])
-        for other in np.flatnonzero(a * b * (1 + threshold) > threshold * (a + b)):
+        for other in np.flatnonzero(may_reach(a, b, threshold)):
             common = offsets[other] + np.flatnonzero(x[offsets[other] : offsets[other + 1]])
             if probability_jaccard(x[common], y[common]) >= threshold:
                 reach(laid_out[other])

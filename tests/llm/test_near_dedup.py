@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 
 from starcast.llm.near_dedup import NearDedupSettings, drop_near_copies, near_copy_classes
+from starcast.llm.near_dedup import classes as job
 from starcast.llm.near_dedup.shingles import Shingles, probability_jaccard, spanning_links
 from starcast.llm.near_dedup.signatures import signatures
 from tests.llm.support import clashes_survive, documents, edited, id_order, odd_rows, prose
+from tests.support import table
 
 
 def shingle_counts(text):
@@ -78,6 +80,29 @@ def test_classes_match_brute_force_however_circles_are_tiled(spark, tile_shingle
     assert all(row.doc_id == row.class_id for row in found if row.kept)
 
 
+def stray_classes(spark, families):
+    """How many strays each family has, if each is one class and all lie in one crowded circle."""
+    rows = [(root, text) for root, family in enumerate(families) for text in family]
+    schema = "pivot bigint, node bigint, root bigint, text string, load bigint, n_tiles bigint"
+    members = table(spark, [(0, node, *row, 500, 7) for node, row in enumerate(rows)], schema)
+    settings = NearDedupSettings(tile_shingles=5_000)
+    strays = job._strays(job._hopeful(members, settings, n_tasks=2), settings, n_tasks=2)
+    return Counter(row.root for row in strays.collect())
+
+
+def test_near_copies_that_only_share_a_passage_with_others_are_not_compared_with_them(spark):
+    texts = [f"{prose('passage', 150)} {prose(seed, 100)}" for seed in range(40)]
+    assert stray_classes(spark, [[text, edited(text, seed, 1)] for seed, text in enumerate(texts)]) == {}
+
+
+def test_large_classes_are_compared_only_where_they_might_link(spark):
+    first, second = (f"{prose('common', 250)} {prose(seed, 50)}" for seed in range(2))
+    crowds = [[f"{text} {seed}" for seed in range(n)] for text, n in ((first, 60), (second, 40))]
+    loose = [[edited(text, 0, 10)] for text in (first, second)]
+    assert stray_classes(spark, crowds + loose) == {2: 1, 3: 1}
+    assert stray_classes(spark, [crowds[0], [*crowds[1], first]])[1] > 0
+
+
 def test_one_row_of_each_class_stays_and_long_texts_are_compared_whole(spark):
     long = prose("long", 80_000)
     rows = [(3, long), (2, edited(long, 0, 50)), (4, long[:200_000] + prose("other", 50_000)), (5, "x"), (5, "x")]
