@@ -64,15 +64,19 @@ class VersionedTable:
         """An earlier version, to pass to ``read``."""
         return self._read_commit(self._commit_path(version))
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later writes do not change the result."""
+    def read(self, commit: Commit | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later writes do not change the result.
+
+        With ``matching``, which holds some of the key columns, only rows that agree with one of its rows are read. They
+        are picked before the changes are merged in, which spares a small lookup a shuffle of the whole table.
+        """
         commit = commit or self.latest()
         if commit is None:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        base = self._scan(commit, commit.base)
+        base = _narrowed(self._scan(commit, commit.base), matching)
         if not commit.changes:
             return base
-        changes = self._merged_changes(commit)
+        changes = _narrowed(self._merged_changes(commit), matching)
         if self.keys:
             base = base.join(changes, list(self.keys), "left_anti").select(base.columns)
         return base.unionByName(changes)
@@ -141,3 +145,9 @@ class VersionedTable:
 
     def _read_commit(self, path: str) -> Commit:
         return Commit(**json.loads(files.read_text(self.spark, path)))
+
+
+def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    if matching is None:
+        return rows
+    return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)

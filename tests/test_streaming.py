@@ -13,6 +13,7 @@ from starcast.operators.weighting import ITEM_COSINE
 from starcast.schema import RATING_EVENT_SCHEMA, REQUEST_EVENT_SCHEMA
 from starcast.sources.versioned import VersionedTable
 from starcast.streaming import ingest, learning, monitoring, serving
+from starcast.streaming.live_ratings import LiveRatings
 from starcast.streaming.replay import replay
 from starcast.streaming.runner import arriving
 from tests.brute_force import BruteForce
@@ -21,6 +22,7 @@ from tests.support import (
     at,
     by_key,
     factor_model,
+    pairs_table,
     ratings_table,
     rows_of,
     session_settings,
@@ -154,6 +156,18 @@ def test_live_answers_use_earlier_ratings_and_no_later_one(spark, run, folder):
     assert_close(by_key(answers, ["request_id"], "prediction"), expected)
 
 
+def test_live_ratings_take_each_batch_once_and_keep_the_newest_stars(spark, folder):
+    batches = [event(1, "ax", 4.0, 10), event(2, "bx", 1.0, 10)], [event(3, "ax", 5.0, 2), event(4, "cz", 3.0, 2)]
+    LiveRatings(ratings_table(spark, [("a", "x", 2.0), ("a", "y", 3.0)]), str(folder))
+    restarted = LiveRatings(ratings_table(spark, []), str(folder))
+    for batch_id in (0, 0, 1, 1):
+        restarted.add(table(spark, batches[batch_id], RATING_EVENT_SCHEMA), batch_id)
+
+    state = restarted.around(pairs_table(spark, ["ay"]))
+    assert rows_of(state.cells, "user_code", "business_code", "stars") == [("a", "x", 4), ("a", "y", 3), ("b", "x", 1)]
+    assert rows_of(state.ids, "id", "n", "total") == [("a", 4, 14), ("x", 4, 12), ("y", 1, 3)]
+
+
 def test_outcomes_match_within_a_week_in_any_arrival_order(run, folder, model):
     requests = (
         [request(1, "ax", 10), request(2, "ax", None)],
