@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder, and the vocabulary that the ready-made jobs use."""
+"""The corpus tables of a data folder, and the tokenizers that the ready-made jobs use."""
 
 import os
 
@@ -9,10 +9,12 @@ from starcast.llm.pieces import Vocabulary
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
-VOCABULARY_FILE = "piece_bpe_32k.model"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_BPE_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,8 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The vocabulary in a folder, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+def tokenizer_path(file_name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer's file in a folder, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
     if not (tokenizer_dir := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
-        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
-    return Vocabulary.load(os.path.join(tokenizer_dir, VOCABULARY_FILE))
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {file_name}")
+    return os.path.join(tokenizer_dir, file_name)
+
+
+def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The SentencePiece vocabulary at its ``tokenizer_path``."""
+    return Vocabulary.load(tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))

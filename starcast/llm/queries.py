@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm.alignment import ByteLevelBpe, LinkCensus, SentencePiece
 from starcast.llm.chat import format_chats
-from starcast.llm.dataset import read_table, read_vocabulary
+from starcast.llm.dataset import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_table, read_vocabulary, tokenizer_path
 from starcast.llm.exact_dedup import DigestIndex
 from starcast.llm.html_text import extract_main_text
+from starcast.llm.language import identify_language, learn_languages
 from starcast.llm.licenses import scan_licenses
 from starcast.llm.near_dedup import near_copy_classes
 from starcast.llm.packing import pack
 from starcast.llm.pieces import count_pieces, encode
 from starcast.llm.quality import judge_quality, learn_quality_rules
+from starcast.llm.search import SignatureIndex
 from starcast.llm.sharding import assign_shards
 from starcast.llm.suffix_dedup import find_repeats
 from starcast.workspace import scratch_folder
 
 N_SHARDS = 16
 N_SEGMENTATIONS = 4
+N_MATCHES = 50
 
 EXACT_COPIES_SQL = r"""
 WITH digests AS (
@@ -30,6 +34,29 @@ FROM digests
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark
+), terms AS (
+    SELECT kind, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS n, sum(count(*)) OVER () AS total_length,
+           count(DISTINCT id) OVER () AS n_documents
+    FROM terms WHERE kind = 'document' GROUP BY id, term
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // total_length))))::BIGINT AS score
+    FROM postings JOIN (SELECT DISTINCT id AS item_id, term FROM terms WHERE kind = 'item') USING (term) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, the size of that class, and whether the document is the one to keep."""
@@ -104,3 +131,23 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document, or of each chunk of a long one, in training sequences of 512 to 8,192 pieces."""
     return pack(read_table(spark, data_dir, "documents"), count_pieces("text", read_vocabulary())).drop("key")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25, to find where it leaked into the corpus."""
+    index = SignatureIndex.build(read_table(spark, data_dir, "documents"), scratch_folder(spark, "signature-index"))
+    items = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return index.search(items, N_MATCHES).withColumnRenamed("query_id", "item_id")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual its links are."""
+    tokenizers = ByteLevelBpe(tokenizer_path(BYTE_BPE_FILE)), SentencePiece(tokenizer_path(PIECE_MODEL_FILE))
+    return LinkCensus(read_table(spark, data_dir, "documents"), *tokenizers).documents()
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them, by a checksum of the id, is ``held_out`` from learning."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
+    labelled = identify_language(docs, learn_languages(docs.where("NOT held_out")))
+    return labelled.select("doc_id", "held_out", "lang_pred", "score")

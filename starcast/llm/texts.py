@@ -52,6 +52,33 @@ class Texts:
         starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
         return Words(starts, hash_spans(self.data, starts, stops), np.searchsorted(starts, self.offsets))
 
+    def cut(self, borders: np.ndarray) -> Parts:
+        """The parts between some rising byte positions, which must include the ``offsets``."""
+        return Parts.of(self.data, borders, np.searchsorted(borders, self.offsets))
+
+    def runs(self, spelling: np.ndarray) -> Parts:
+        """The runs of non-zero bytes after ``spelling`` has replaced each byte. It must give the texts' ending zero."""
+        spelled = spelling.take(self.data)
+        in_run = spelled != 0
+        starts, stops = np.flatnonzero(np.diff(in_run, prepend=False)).reshape(-1, 2).T
+        return Parts.of(spelled[in_run], offsets_of(stops - starts), np.searchsorted(starts, self.offsets))
+
+
+@dataclass(frozen=True)
+class Parts:
+    """Parts of texts, as ``codes`` into the ``distinct`` ones. Those of text ``i`` start at ``offsets[i]``."""
+
+    distinct: pa.LargeBinaryArray
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, borders: np.ndarray, offsets: np.ndarray) -> Parts:
+        """Number the stretches of ``data`` between the ``borders`` by their bytes."""
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers).dictionary_encode()
+        return cls(parts.dictionary, parts.indices.to_numpy(), offsets)
+
 
 @dataclass(frozen=True)
 class Words:
