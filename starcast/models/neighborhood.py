@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stars import ZERO_ESTIMATE, clamp, clamp_and_round, clamp_or_mean, cold_start, round_stars
 from starcast.operators.matrix import RatingMatrix, oriented
-from starcast.operators.overlap import NO_CAP, Overlaps, OverlapSizes
+from starcast.operators.overlap import NO_CAP, Overlaps, OverlapSizes, Panels
 from starcast.operators.ranking import rank_best
 from starcast.operators.similarity import MIN_COMMON_TO_RANK, NEIGHBOR_COUNT
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE, Weighting, any_overlap
@@ -25,6 +25,9 @@ from starcast.workspace import concurrently, store, task_count
 
 WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 
+# Exact hub sums go through the subsets of a user's hubs. Panels do not, so with them a user can follow many more.
+PANEL_SIZES = OverlapSizes(hubs_per_id=16)
+
 
 class NeighborhoodModel:
     """One method over one matrix; the weighting's side decides which. Requests come from ``RatingMatrix.locate``."""
@@ -34,14 +37,14 @@ class NeighborhoodModel:
         self._side = weighting.side
         self._overlaps = Overlaps(matrix, weighting, sizes)
 
-    def predict(self, located: DataFrame, caps: Sequence[int] = (NO_CAP,)) -> DataFrame:
+    def predict(self, located: DataFrame, caps: Sequence[int] = (NO_CAP,), panels: Panels | None = None) -> DataFrame:
         """Predict each request from all its neighbours, or once for each cap ``k`` from the ``k`` strongest.
 
         Adds the evidence (``n_neighbors``, ``weight_sum``, whether it was ``capped``), the unclamped ``raw``
         estimate, the ``estimate`` after clamping or falling back to a mean, and the ``prediction``, to which the
-        user-based method gives two decimals.
+        user-based method gives two decimals. With ``panels`` the uncapped results for very popular keys are estimates.
         """
-        evidence = self._overlaps.evidence(self._warm(located), caps)
+        evidence = self._overlaps.evidence(self._warm(located), caps, panels)
         requests = located.selectExpr("*", *oriented(self._side)).withColumn("k", F.explode(F.lit(list(caps))))
         estimated = (
             requests.where(WARM)
@@ -89,6 +92,19 @@ def predict_user_based(ratings: DataFrame, requests: DataFrame, weighting: Weigh
     return NeighborhoodModel(matrix, weighting).predict(located).select(*PAIR, "estimate", "prediction")
 
 
+def approximate_user_based(
+    ratings: DataFrame, requests: DataFrame, weighting: Weighting = USER_COSINE, panels: Panels = Panels()
+) -> DataFrame:
+    """``predict_user_based`` at a bounded cost per request, with the business's ``n_raters``.
+
+    Up to a thousand raters the result is exact. Beyond that, those who share a less popular business with the asking
+    user still count exactly, and the others through the business's ``panels``. Equal ratings give equal results.
+    """
+    matrix, located = RatingMatrix.with_requests(ratings, requests)
+    predictions = NeighborhoodModel(matrix, weighting, PANEL_SIZES).predict(located, panels=panels)
+    return predictions.selectExpr(*PAIR, "nvl(business_n_distinct, 0) AS n_raters", "estimate", "prediction")
+
+
 def predict_item_based(
     ratings: DataFrame, requests: DataFrame, weighting: Weighting = ITEM_COSINE, k: int = NO_CAP
 ) -> DataFrame:

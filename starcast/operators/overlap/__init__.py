@@ -9,7 +9,11 @@ ratings on the key, grouped by the two ids. It would shuffle the square of each
 the ratings and hopeless for a business that most users rated. The same result is computed as follows:
 
 ``hubs`` and ``slots``
-    take the very popular keys out of the join and account for them exactly, at the cost of their ratings alone.
+    take the very popular keys out of the join.
+``subsets`` and ``strongest``
+    account for them exactly, by the subset of them that two ids share: in the sums of estimates, and in top-k lists.
+``panels``
+    accounts for them approximately, from a summary of bounded size of each one's raters.
 ``lists``
     states what is left of the join: each rating or request looks up one list of ids.
 ``in_blocks`` and ``kernel``
@@ -22,5 +26,6 @@ the ratings and hopeless for a business that most users rated. The same result i
 
 from starcast.operators.overlap.lists import OverlapSizes
 from starcast.operators.overlap.overlaps import NO_CAP, Overlaps
+from starcast.operators.overlap.panels import Panels
 
-__all__ = ["NO_CAP", "OverlapSizes", "Overlaps"]
+__all__ = ["NO_CAP", "OverlapSizes", "Overlaps", "Panels"]

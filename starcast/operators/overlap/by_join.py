@@ -48,8 +48,8 @@ class ByJoin:
         """Each request with its candidates that have a positive ``weight``, or a ``hub_weight`` in its hub sum."""
         candidates, hub_weight = self._candidates(), F.lit(0.0)
         if self.slots.n:
-            over_hubs = self.weighting.weight_column(self.slots.common_sums(candidates, self.weighting))
-            hub_weight = F.greatest(hub_weight, over_hubs * self.slots.neighbor_follows_key(candidates))
+            over_hubs = self.weighting.weight_column(self.slots.lined_up_sums(self.weighting))
+            hub_weight = F.greatest(hub_weight, F.when(self.slots.neighbor_follows_key(candidates), over_hubs))
         return (
             candidates.withColumn("hub_weight", hub_weight)
             .where("weight > 0 OR hub_weight > 0")
@@ -74,8 +74,8 @@ class ByJoin:
 
     def _weigh(self, pairs: DataFrame, min_common: int) -> DataFrame:
         """Add the terms of the hubs that both ids follow, and the ``weight`` of those with enough in common."""
-        sums = {name: F.zeroifnull(name) + term for name, term in self.slots.common_sums(pairs, self.weighting).items()}
-        pairs = pairs.withColumns(sums).where(f"n_common >= {min_common}")
+        sums = {name: F.zeroifnull(name) + term for name, term in self.slots.lined_up_sums(self.weighting).items()}
+        pairs = self.slots.line_up(pairs).withColumns(sums).where(f"n_common >= {min_common}")
         return pairs.withColumn("weight", self.weighting.weight_column({name: F.col(name) for name in sums}))
 
     def _candidates(self) -> DataFrame:

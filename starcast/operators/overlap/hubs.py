@@ -1,174 +1,81 @@
-"""Exact weights around *hubs*, the keys with too many ids to be joined with themselves.
+"""*Hubs*, the keys with too many ids to be joined with themselves.
 
 An id *follows* its busiest hubs, and carries its ratings there along in ``Slots``. Two followers of a hub are never
 joined on it, and nothing is lost:
 
 - If they share another key, they are found there, and the hubs' terms are added from the slots.
-- If they do not, their weight is their *hub weight*, which depends only on their values on the hubs up to a factor.
-  Askers with the same such values form a *kind*, and neighbours a *group*. Each kind is weighed against each group
-  once, and the result enters every estimate of that kind as a *hub sum*. With one hub there are only three of each.
+- If they do not, their weight is their *hub weight*, which depends only on their values on the hubs that both follow.
+  All of a hub's followers enter an estimate by that weight at once, as a *hub sum*. It is corrected for those who
+  are found elsewhere.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.overlap.lists import OverlapSizes
 from starcast.operators.overlap.slots import NO_HUB, Slots
-from starcast.operators.ranking import SCORE_SCALE, number_rows
+from starcast.operators.tiled_join import tiled_join
 from starcast.operators.weighting import Weighting
-from starcast.workspace import lookup_table, store, store_measured, task_count
+from starcast.workspace import lookup_table, store_measured
+
+REQUEST = ["id", "key"]
+
+# The number of a request's neighbours of positive weight, their total weight, and that of their deviations.
+EVIDENCE = ["n_neighbors", "weight_sum", "deviation_sum"]
 
-_ASKED = ["key", "kind"]
 _SLOT_FIELDS = {"hub": ("key", NO_HUB), "hub_x": ("x", 0), "hub_y": ("y", 0), "hub_stars": ("stars", 0)}
 
 
 class Hubs:
-    """The followers of all hubs among ``n_cells`` cells."""
+    """The followers of all hubs among ``n_cells`` cells.
+
+    Attributes:
+        followers: each ``id`` with its ``center`` and its ``cells`` at the hubs that it follows, the busiest first.
+        max_hubs: a bound on the number of hubs.
+    """
 
     def __init__(self, cells: DataFrame, n_cells: int, weighting: Weighting, sizes: OverlapSizes):
-        self._weighting, self._sizes, self._max_hubs = weighting, sizes, n_cells // sizes.hub
+        self.weighting, self.sizes, self.max_hubs = weighting, sizes, n_cells // sizes.hub
         busiest_first = Window.partitionBy("id").orderBy(F.desc("key_size"), F.desc("key"))
         followed = cells.where(f"key_size > {sizes.hub}").withColumn("place", F.row_number().over(busiest_first))
         followers = followed.where(f"place <= {sizes.hubs_per_id}").groupBy("id", "center")
         followers = followers.agg(F.expr("sort_array(collect_list(struct(place, key, x, y, stars))) AS cells"))
-        followers, measured = store_measured(followers, "followers", n_slots="max(size(cells))")
+        self.followers, measured = store_measured(followers, "followers", n_slots="max(size(cells))")
         self.slots = Slots(measured["n_slots"])
-        columns = {
-            f"{name}_{slot}": F.expr(f"nvl(get(cells, {slot}).{field}, {unused})")
-            for slot in range(self.slots.n)
-            for name, (field, unused) in _SLOT_FIELDS.items()
-        }
-        self._followers = followers.withColumns(columns).drop("cells")
 
     def annotate(self, rows: DataFrame) -> DataFrame:
         """Add the slots of each row's id, whether it ``follows`` the row's key, and that key's ``n_followers``."""
-        counts = self._followers.select(self.slots.each(key="hub")).groupBy("key").agg(F.expr("count(*) n_followers"))
+        counts = self.followers.select(F.inline("cells")).groupBy("key").agg(F.expr("count(*) AS n_followers"))
         unused = {column: value for name, (_, value) in _SLOT_FIELDS.items() for column in self.slots.columns(name)}
         return (
-            rows.join(self._followers.drop("center"), "id", "left")
-            .join(lookup_table(counts, "follower-counts", self._max_hubs + 1), "key", "left")
+            rows.join(self.in_slots(*_SLOT_FIELDS), "id", "left")
+            .join(lookup_table(counts, "follower-counts", self.max_hubs), "key", "left")
             .fillna(unused | {"n_followers": 0})
             .withColumn("follows", F.col("key").isin(*map(F.col, self.slots.columns("hub"))))
         )
 
-    def hub_sums(self, requests: DataFrame) -> DataFrame:
-        """Per request, the ``n`` followers of its key with a positive hub weight, their ``weight`` and ``deviation``.
+    def in_slots(self, *names: str) -> DataFrame:
+        """Each follower's ``id``, and its slots for some names."""
+        fields = [(name, slot, *_SLOT_FIELDS[name]) for slot in range(self.slots.n) for name in names]
+        columns = [f"nvl(get(cells, {slot}).{field}, {empty}) AS {name}_{slot}" for name, slot, field, empty in fields]
+        return self.followers.selectExpr("id", *columns)
 
-        The weight is their sum, and the deviation their weighted mean.
-        """
-        asked = self._kinds(requests)
-        sums = self._weigh_groups(asked).groupBy(_ASKED).agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(n * weight) AS weight"),
-            F.expr("sum(n * weight * deviation) / sum(n * weight) AS deviation"),
-        )
-        return asked.join(self._per_hub_lookup(sums, "hub-sums"), _ASKED)
-
-    def first_unlisted(self, requests: DataFrame, listed: DataFrame, k: int) -> DataFrame:
-        """Per request, at least the ``k`` strongest followers of its key that are not ``listed`` for it."""
-        return self._first_unlisted(self._kinds(requests), listed, k, min_common=1).drop("n_common")
-
-    def first_unmet(self, met: DataFrame, k: int, min_common: int) -> DataFrame:
-        """Per follower, at least the ``k`` strongest others with ``min_common`` hubs that it has not ``met``."""
-        asked = self._askers().select("*", self.slots.each(key="hub")).where(f"key != {NO_HUB}")
-        known = met.select("id", "neighbor").union(self._followers.selectExpr("id", "id AS neighbor"))
-        found = self._first_unlisted(asked, asked.select("id", "key").join(known, "id"), k, min_common)
-        return found.select(met.columns).distinct()
-
-    def _first_unlisted(self, asked: DataFrame, listed: DataFrame, k: int, min_common: int) -> DataFrame:
-        """The strongest followers of each asked key among those whose hub weight is their true weight.
-
-        All askers of a kind see the followers in the same order, by hub weight and id. If ``m`` of them are
-        ``listed`` because they do share something else, the ``k`` strongest others are among the first ``m + k``.
-        """
-        groups = store(self._weigh_groups(asked).where(f"n_common >= {min_common}"), "weighed-groups")
-        n_listed = listed.groupBy("id", "key").count()
-        counted = asked.join(groups, _ASKED, "left_semi").join(n_listed, ["id", "key"], "left")
-        wanted = self._places(counted.selectExpr("id", *_ASKED, f"nvl(count, 0) + {k} AS last"))
-
-        stronger = Window.partitionBy(_ASKED).orderBy("weakness").rangeBetween(Window.unboundedPreceding, -1)
-        needed = (
-            groups.join(wanted.groupBy(_ASKED).agg(F.max("place").alias("last")), _ASKED)
-            .withColumn("weakness", -F.rint(F.col("weight") * SCORE_SCALE).cast("bigint"))
-            .withColumn("last", F.least("n", F.col("last") - F.zeroifnull(F.sum("n").over(stronger))))
-            .where("last > 0")
-            .select(*_ASKED, "group", "weakness", "weight", "n_common", "last")
-        )
-        members = self._members().select("key", "group", "neighbor", "stars", "deviation")
-        members = store(number_rows(members, ["key", "group"], ["neighbor"], "place"), "group-order")
-        strongest = store(self._places(needed).join(members, ["key", "group", "place"]).drop("place"), "strongest")
-        in_order = store(number_rows(strongest, _ASKED, ["weakness", "neighbor"], "place"), "follower-order")
-        return (
-            wanted.join(in_order, [*_ASKED, "place"])
-            .join(listed, ["id", "key", "neighbor"], "left_anti")
-            .select("id", "key", "neighbor", "n_common", "weight", "stars", "deviation")
-        )
+    def asked_about(self, requests: DataFrame) -> DataFrame:
+        """The requests whose key is a hub."""
+        return requests.where(f"key_size > {self.sizes.hub}").select(REQUEST)
 
-    def _kinds(self, requests: DataFrame) -> DataFrame:
-        """The requests by followers about hubs, with the asker's ``kind``."""
-        return requests.where(f"key_size > {self._sizes.hub}").select("id", "key").join(self._askers(), "id")
+    def pair_up(self, askers: DataFrame, neighbors: DataFrame, *on: str) -> DataFrame:
+        """The join in which hub weights are computed. Its size is what they cost."""
+        return tiled_join(askers, neighbors, on, self.sizes.tile, self.sizes.block)
 
-    def _askers(self) -> DataFrame:
-        profile = self.slots.columns("hub", "hub_x")
-        askers = self._followers.withColumns(self._scaled("hub_x"))
-        return askers.select("id", *profile, F.xxhash64(*profile).alias("kind"))
 
-    def _members(self) -> DataFrame:
-        """Each follower as a ``neighbor`` on each ``key`` that it follows, with its ``group``."""
-        profile = self.slots.columns("hub", "hub_y")
-        members = self._followers.withColumns(self._scaled("hub_y")).select(
-            "*", self.slots.each(key="hub", stars="hub_stars"), F.xxhash64(*profile).alias("group")
-        )
-        theirs = [f"{name} AS their_{name}" for name in profile]
-        return members.where(f"key != {NO_HUB}").selectExpr(
-            "key", "group", "id AS neighbor", "stars", "stars - center AS deviation", *theirs
-        )
-
-    def _scaled(self, value: str) -> dict[str, Column]:
-        """A follower's values divided by the largest, which changes no weight."""
-        names = self.slots.columns(value)
-        largest = F.array_max(F.array([F.abs(name) for name in names]))
-        return {name: F.zeroifnull(F.try_divide(name, largest)) for name in names}
-
-    def _weigh_groups(self, asked: DataFrame) -> DataFrame:
-        """For each kind that asks about a key, the groups of its followers that have a positive hub ``weight``."""
-        kinds = asked.drop("id").distinct()
-        groups = self._members().groupBy("key", "group", *self.slots.columns("their_hub", "their_hub_y"))
-        groups = groups.agg(F.count("*").alias("n"), F.avg("deviation").alias("deviation"))
-        groups = self._per_hub_lookup(groups, "hub-groups")
-        pairs = kinds.join(groups, "key") if self.slots.n == 1 else self._in_tiles(kinds, groups)
-        sums = self.slots.common_sums(pairs, self._weighting)
-        weighed = pairs.withColumns({"n_common": sums["n_common"], "weight": self._weighting.weight_column(sums)})
-        return weighed.where("weight > 0").select(*_ASKED, "group", "n", "n_common", "weight", "deviation")
-
-    def _in_tiles(self, kinds: DataFrame, groups: DataFrame) -> DataFrame:
-        """Join on the key, with a key's groups spread over as many tasks as they need."""
-        n_tiles = groups.groupBy("key").agg(F.expr(f"ceil(count(*) / {self._sizes.tile}) AS n_tiles"))
-        n_tiles = lookup_table(n_tiles, "group-tiles", self._max_hubs)
-        kinds, total = store_measured(kinds.join(n_tiles, "key"), "hub-kinds", n_tiles="nvl(sum(n_tiles), 0)")
-        n_tasks = task_count(kinds.sparkSession, total["n_tiles"] * self._sizes.tile, self._sizes.block)
-        kinds, groups = (
-            rows.withColumn("tile", F.expr(tile)).drop("n_tiles").repartition(n_tasks, "key", "tile")
-            for rows, tile in (
-                (kinds, "explode(sequence(0, n_tiles - 1))"),
-                (groups.join(n_tiles, "key"), "pmod(group, n_tiles)"),
-            )
-        )
-        return kinds.join(groups, ["key", "tile"])
-
-    def _per_hub_lookup(self, table: DataFrame, name: str) -> DataFrame:
-        """Prepare a table with a row per hub and kind or group for a join. With one slot those are three signs."""
-        return lookup_table(table, name, 3 * self._max_hubs) if self.slots.n == 1 else store(table, name)
-
-    def _places(self, rows: DataFrame) -> DataFrame:
-        """Each row once for each ``place`` from 1 to its ``last``, which may be large."""
-        step, (rows, total) = self._sizes.tile, store_measured(rows, "wanted", n="nvl(sum(last), 0)")
-        return (
-            rows.withColumn("first", F.expr(f"explode(sequence(1, last, {step}))"))
-            .repartition(task_count(rows.sparkSession, total["n"], self._sizes.block), *rows.columns, "first")
-            .withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {step - 1})))"))
-            .drop("first", "last")
-        )
+def hub_sums_by(weighed: DataFrame, *group: str) -> DataFrame:
+    """The ``EVIDENCE`` of rows that each stand for ``n`` followers of one ``weight`` and their ``deviations``."""
+    return weighed.groupBy(*group).agg(
+        F.expr("sum(if(weight > 0, n, 0)) AS n_neighbors"),
+        F.expr("sum(greatest(weight, 0) * n) AS weight_sum"),
+        F.expr("sum(greatest(weight, 0) * deviations) AS deviation_sum"),
+    )
 
 
 def without_hubs(rows: DataFrame) -> DataFrame:

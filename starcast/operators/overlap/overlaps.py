@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from starcast.operators.blocks import assign_blocks
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.overlap.by_join import ByJoin
-from starcast.operators.overlap.hubs import Hubs, without_hubs
+from starcast.operators.overlap.hubs import EVIDENCE, REQUEST, Hubs, without_hubs
 from starcast.operators.overlap.in_blocks import InBlocks
 from starcast.operators.overlap.lists import OverlapSizes, list_members, rating_lookups, request_lookups
+from starcast.operators.overlap.panels import Panels
 from starcast.operators.overlap.slots import Slots
+from starcast.operators.overlap.strongest import strongest_with_followers
+from starcast.operators.overlap.subsets import ANY_KEY, Subsets, exact_hub_sums
 from starcast.operators.ranking import rank_best
 from starcast.operators.weighting import Weighting
 from starcast.workspace import store
@@ -44,8 +47,7 @@ class Overlaps:
             self._hubs = None
             self._cells = without_hubs(cells)
         self._slots = self._hubs.slots if self._hubs else Slots(0)
-        # A correlation over a single key is undefined, so under one it takes two hubs to make a neighbour.
-        self._uses_hub_sums = self._slots.n >= (2 if weighting.overlap_means else 1)
+        self._uses_hub_sums = self._slots.n >= weighting.min_common
 
     def pairs(self, min_common: int = 1) -> DataFrame:
         """``n_common`` and ``weight`` of the pairs of different ids with at least ``min_common`` keys in common.
@@ -70,11 +72,13 @@ class Overlaps:
         """Each id's ``k`` neighbours of highest positive weight, with their ``rank``."""
         cells = self._cells.where(f"n_distinct >= {min_common}")
         parts = self._divide(rating_lookups(cells, self._slots), cells)
-        if self._slots.n < min_common:
+        if self._slots.n < max(min_common, self._weighting.min_common):
             return _union(part.strongest(k, min_common) for part in parts)
-        met = store(_union(part.pairs(min_common) for part in parts), "met-pairs")
-        pairs = met.where("weight > 0").union(self._hubs.first_unmet(met, k, min_common))
-        return rank_best(pairs, ["id"], "weight", "neighbor", k)
+        met = store(_union(part.pairs(min_common) for part in parts), "met-pairs").withColumn("key", F.expr(ANY_KEY))
+        themselves = self._hubs.followers.selectExpr("id", f"{ANY_KEY} AS key", "id AS neighbor")
+        listed = met.select(themselves.columns).union(themselves)
+        subsets = Subsets(self._hubs, themselves.select(REQUEST), min_common)
+        return strongest_with_followers(subsets, met.where("weight > 0"), listed, k).drop("key")
 
     def weights(self, requests: DataFrame) -> DataFrame:
         """``n_common`` and ``weight`` from each asking id to the overlapping ids of the keys it asks about."""
@@ -84,10 +88,11 @@ class Overlaps:
         """The ``k`` ids of each request's key with the highest positive ``weight``, their ``rank`` and ``stars``."""
         return self._rank(requests, self._listed_neighbors(requests, reused=self._uses_hub_sums), k)
 
-    def evidence(self, requests: DataFrame, caps: Sequence[int] = (NO_CAP,)) -> DataFrame:
+    def evidence(self, requests: DataFrame, caps: Sequence[int] = (NO_CAP,), panels: Panels | None = None) -> DataFrame:
         """Per request and cap ``k``, sums over its ``k`` strongest neighbours of positive weight, or over all.
 
         They are ``n_neighbors``, ``weight_sum`` and ``deviation_sum``; ``capped`` tells if any were left out.
+        With ``panels``, the sums over all neighbours are estimates where the request's key is a hub.
         """
         limits, shares = [k for k in caps if k != NO_CAP], []
         listed = self._listed_neighbors(requests, reused=bool(limits) and (NO_CAP in caps or self._uses_hub_sums))
@@ -98,8 +103,9 @@ class Overlaps:
             # A hub sum counts followers by their hub weight, which is taken back where the true weight is known.
             shares.append(_shares(listed, "int(weight > 0) - int(hub_weight > 0)", "greatest(weight, 0) - hub_weight"))
             if self._uses_hub_sums:
-                shares.append(_shares(self._hubs.hub_sums(requests), count="n", weight="weight"))
-        sums = [F.sum(name).alias(name) for name in ("n_neighbors", "weight_sum", "deviation_sum")]
+                hub_sums = (panels.hub_sums if panels else exact_hub_sums)(self._hubs, self._hubs.asked_about(requests))
+                shares.append(hub_sums.selectExpr(*REQUEST, f"{NO_CAP} AS k", *EVIDENCE, "false AS capped"))
+        sums = [F.sum(name).alias(name) for name in EVIDENCE]
         return _union(shares).groupBy("id", "key", "k").agg(*sums, F.bool_or("capped").alias("capped"))
 
     def _listed_neighbors(self, requests: DataFrame, reused: bool) -> DataFrame:
@@ -110,9 +116,10 @@ class Overlaps:
 
     def _rank(self, requests: DataFrame, listed: DataFrame, k: int) -> DataFrame:
         neighbors = listed.where("weight > 0").drop("hub_weight")
-        if self._uses_hub_sums:
-            neighbors = neighbors.unionByName(self._hubs.first_unlisted(requests, listed.where("hub_weight > 0"), k))
-        return rank_best(neighbors, ["id", "key"], "weight", "neighbor", k)
+        if not self._uses_hub_sums:
+            return rank_best(neighbors, REQUEST, "weight", "neighbor", k)
+        subsets = Subsets(self._hubs, self._hubs.asked_about(requests))
+        return strongest_with_followers(subsets, neighbors, listed.where("hub_weight > 0"), k)
 
     def _divide_requests(self, requests: DataFrame, list_followers: bool) -> list[InBlocks | ByJoin]:
         own_cells = self._cells.join(requests, "id", "left_semi")

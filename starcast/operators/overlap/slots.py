@@ -1,12 +1,16 @@
 """The columns in which an id carries its ratings of hubs along, one *slot* of them per hub.
 
 An id has ``hub_0``, ``hub_x_0``, ``hub_y_0`` and ``hub_stars_0`` for its busiest hub, and so on. As a neighbour it has
-them under ``their_``. The methods work on DataFrames and on mappings of arrays alike.
+them under ``their_``.
 """
 
+import operator
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.weighting import Weighting
@@ -29,22 +33,41 @@ class Slots:
         rows = [[F.col(f"{name}_{slot}").alias(alias) for alias, name in names.items()] for slot in range(self.n)]
         return F.inline(F.array([F.struct(row) for row in rows]))
 
-    def common_sums(self, pairs, weighting: Weighting) -> dict:
+    def neighbor_follows_key(self, pairs):
+        """Whether the neighbour follows the key that is asked about, for a DataFrame or a mapping of arrays."""
+        return reduce(operator.or_, (pairs["key"] == pairs[name] for name in self.columns("their_hub")), False)
+
+    def common_sums(self, pairs: Mapping[str, np.ndarray], weighting: Weighting) -> dict[str, np.ndarray]:
         """What the hubs that both ids follow add to ``n_common`` and to each of a weighting's sums."""
-        sums = dict.fromkeys(["n_common", *weighting.sums], 0)
         theirs = [(pairs[f"their_hub_{slot}"], pairs[f"their_hub_y_{slot}"]) for slot in range(self.n)]
-        for slot in range(self.n):
+
+        def shared(slot: int) -> tuple[np.ndarray, ...]:
             hub = pairs[f"hub_{slot}"]
-            matches = [(_as_number((hub == their_hub) & (hub != NO_HUB)), y) for their_hub, y in theirs]
-            is_common, y = sum(match for match, _ in matches), sum(match * y for match, y in matches)
-            terms = {"n_common": is_common} | weighting.terms(is_common * pairs[f"hub_x_{slot}"], y)
-            sums = {name: total + terms[name] for name, total in sums.items()}
-        return sums
+            is_common, y = np.zeros(len(hub), bool), np.zeros(len(hub))
+            for their_hub, their_y in theirs:
+                np.copyto(y, their_y, where=(matches := hub == their_hub))
+                is_common |= matches
+            return is_common & (hub != NO_HUB), is_common * pairs[f"hub_x_{slot}"], y
 
-    def neighbor_follows_key(self, pairs):
-        """Whether the neighbour follows the key that is asked about, as 1 or 0."""
-        return sum(_as_number(pairs["key"] == pairs[name]) for name in self.columns("their_hub"))
+        return add_terms(map(shared, range(self.n)), weighting)
+
+    def line_up(self, pairs: DataFrame) -> DataFrame:
+        """Add ``common_y`` to each of the id's slots: the neighbour's value at that hub, or null without one."""
+        cases = " ".join(f"WHEN their_hub_{slot} THEN their_hub_y_{slot}" for slot in range(self.n))
+        values = [f"CASE hub_{slot} WHEN {NO_HUB} THEN NULL {cases} END AS common_y_{slot}" for slot in range(self.n)]
+        # Spark would copy a plain column into every filter and sum that uses it, but not what a generator gives.
+        return pairs.selectExpr("*", f"inline(array(struct({', '.join(values)})))") if self.n else pairs
+
+    def lined_up_sums(self, weighting: Weighting) -> dict[str, Column]:
+        """``common_sums`` for the rows of ``line_up``."""
+        parts = "int(common_y_{0} IS NOT NULL)", "nvl2(common_y_{0}, hub_x_{0}, 0)", "nvl(common_y_{0}, 0)"
+        return add_terms(([F.expr(part.format(slot)) for part in parts] for slot in range(self.n)), weighting)
 
 
-def _as_number(flags):
-    return flags.cast("int") if isinstance(flags, Column) else flags
+def add_terms(values: Iterable, weighting: Weighting) -> dict:
+    """``n_common`` and a weighting's sums, from triples of 1 and both values at a shared key, or of zeros."""
+    sums = dict.fromkeys(["n_common", *weighting.sums], 0)
+    for is_common, x, y in values:
+        terms = {"n_common": is_common} | weighting.terms(x, y)
+        sums = {name: total + terms[name] for name, total in sums.items()}
+    return sums

@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from types import ModuleType
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +41,11 @@ class Weighting:
         """Whether two ids give each other the same weight."""
         return self.own == self.other
 
+    @property
+    def min_common(self) -> int:
+        """The keys that two ids must share to have a weight. A correlation over a single one is undefined."""
+        return 2 if self.overlap_means else 1
+
     @property
     def sums(self) -> list[str]:
         """The names of the sums that a weight is made of."""
@@ -53,26 +58,25 @@ class Weighting:
 
     def weight(self, sums: Mapping[str, np.ndarray]) -> np.ndarray:
         """The weights, from -1 to 1, given ``n_common`` and the sums of ``terms``; 0 where undefined."""
+        xy, lengths, counts = self._fraction(sums, np)
+        return np.divide(xy, lengths, out=np.zeros(len(xy)), where=counts).clip(-1, 1)
+
+    def weight_column(self, sums: Mapping[str, Column]) -> Column:
+        """``weight`` for Spark columns."""
+        xy, lengths, counts = self._fraction(sums, F)
+        cosine = F.nanvl(F.try_divide(xy, lengths), F.lit(0.0))
+        return F.when(counts, F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))).otherwise(0.0)
+
+    def _fraction(self, sums: Mapping, functions: ModuleType) -> tuple:
+        """A weight's numerator and denominator, and whether both are more than rounding errors."""
         n_common, xy, xx, yy, noise = sums["n_common"], sums["sum_xy"], sums["sum_xx"], sums["sum_yy"], TOLERANCE
-        lengths = uncentered_lengths = np.sqrt(xx) * np.sqrt(yy)
+        lengths = uncentered_lengths = functions.sqrt(xx) * functions.sqrt(yy)
         if self.overlap_means:
             x, y, noise = sums["sum_x"], sums["sum_y"], TOLERANCE * n_common
             xy, xx, yy = n_common * xy - x * y, n_common * xx - x * x, n_common * yy - y * y
-            lengths = np.sqrt(np.abs(xx)) * np.sqrt(np.abs(yy))
+            lengths = functions.sqrt(functions.abs(xx)) * functions.sqrt(functions.abs(yy))
         both_vary = (xx > noise * sums["sum_xx"]) & (yy > noise * sums["sum_yy"])
-        not_zero = np.abs(xy) > noise * uncentered_lengths
-        return np.divide(xy, lengths, out=np.zeros(len(xy)), where=both_vary & not_zero).clip(-1, 1)
-
-    def weight_column(self, sums: Mapping[str, Column]) -> Column:
-        """``weight`` for Spark columns."""
-        names = list(sums)
-
-        @F.arrow_udf("double")
-        def weight(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.weight(dict(zip(names, map(np.asarray, columns)))))
-
-        # Marked as nondeterministic so that Spark does not run it once more for each filter on the weight.
-        return weight.asNondeterministic()(*sums.values())
+        return xy, lengths, both_vary & (functions.abs(xy) > noise * uncentered_lengths)
 
 
 def scaled_deviation(count: str, stars: str = "stars", total: str = "total") -> str:

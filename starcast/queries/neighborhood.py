@@ -63,15 +63,15 @@ PREDICT_USER_BASED_PEARSON_SQL = f"SELECT * FROM {sql.Neighborhood('user', 'pear
 def approx_user_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded user-based estimates that stay affordable however many raters (``n_raters``) a business has.
 
-    Raters who share nothing else with the asking user enter as one sum instead of one by one. That shortcut costs
-    no accuracy, so none has to be given up.
+    They are exact up to a thousand raters. Beyond that a panel of some hundred stands for those raters who share only
+    popular businesses with the asking user, which moves an estimate by a few hundredths of a star on average.
     """
-    matrix, located = matrix_and_requests(spark, data_dir)
-    predictions = NeighborhoodModel(matrix, USER_COSINE).predict(located)
-    return predictions.selectExpr(*PAIR, "nvl(business_n_distinct, 0) AS n_raters", "estimate AS prediction")
+    predictions = neighborhood.approximate_user_based(*ratings_and_holdout(spark, data_dir))
+    return predictions.selectExpr(*PAIR, "n_raters", "estimate AS prediction")
 
 
-APPROX_USER_BASED_PREDICTIONS_SQL = f"""
+# What the approximation is measured against.
+EXACT_ESTIMATES_WITH_RATER_COUNTS_SQL = f"""
     SELECT user_id, business_id, coalesce(n, 0) AS n_raters, estimate AS prediction
     FROM {sql.USER_BASED.estimates()}
     LEFT JOIN (SELECT business_id, count(DISTINCT user_id) AS n FROM {sql.RATINGS} GROUP BY ALL) USING (business_id)"""
