@@ -39,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a method on rating files and write a prediction for each requested pair."""
-    predict_files(spark, options.training, options.requests, options.case, options.output, **_csv_options(options))
+    settings = _csv_options(options) | {"approximate": options.approximate}
+    predict_files(spark, options.training, options.requests, options.case, options.output, **settings)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     predict = command("predict", _predict, training=_RATINGS, requests=_REQUESTS)
+    predict.add_argument("--approximate", action="store_true", help="in case 2, summarize more than 1,000 raters")
     predict.add_argument("case", type=int, choices=[m.value for m in Method], help="1 ALS, 2 user-based, 3 item-based")
     predict.add_argument("output", help=_OUTPUT)
 

@@ -5,7 +5,7 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 
 from starcast.models.als import predict_als
-from starcast.models.neighborhood import predict_item_based, predict_user_based
+from starcast.models.neighborhood import approximate_user_based, predict_item_based, predict_user_based
 
 
 class Method(IntEnum):
@@ -23,6 +23,12 @@ class Method(IntEnum):
 _PREDICTORS = {Method.ALS: predict_als, Method.USER_BASED: predict_user_based, Method.ITEM_BASED: predict_item_based}
 
 
-def predict(ratings: DataFrame, requests: DataFrame, method: Method | int) -> DataFrame:
-    """One ``prediction`` per distinct requested pair, with any further columns that the method gives."""
+def predict(ratings: DataFrame, requests: DataFrame, method: Method | int, approximate: bool = False) -> DataFrame:
+    """One ``prediction`` per distinct requested pair, with any further columns that the method gives.
+
+    ``approximate`` lets the user-based method summarize the raters of very popular businesses. The other methods do
+    not go through those raters one by one, and stay exact.
+    """
+    if approximate and Method(method) is Method.USER_BASED:
+        return approximate_user_based(ratings, requests).drop("n_raters")
     return _PREDICTORS[Method(method)](ratings, requests)

@@ -32,13 +32,14 @@ def predict_files(
     quarantine_path: str | None = None,
     legacy_format: bool = True,
     strict: bool = False,
+    approximate: bool = False,
 ) -> DataFrame:
     """Train the method numbered ``case``, write one prediction per distinct requested pair, and return them."""
     method = Method(case)
     quarantine_path = _checked_paths(spark, [train_path, request_path], output_path, quarantine_path)
     training, requests = _read_inputs(spark, train_path, request_path, strict)
     files.replace_table(by_source({"training": training.rejected, "requests": requests.rejected}), quarantine_path)
-    predictions = store(predict(training.rows, requests.rows, method), "predictions")
+    predictions = store(predict(training.rows, requests.rows, method, approximate), "predictions")
     write_predictions(predictions, output_path, legacy_format)
     return predictions
 
