@@ -66,21 +66,18 @@ class Training:
         return FactorModel(self.table.read(self.epochs[-1]).select(*SIDE_ID, "features"), self.settings.dim)
 
     def errors(self, ratings: DataFrame | None = None) -> DataFrame:
-        """The error at the end of each ``epoch`` on the training ratings, or on other ``ratings``, in one pass.
+        """The error at the end of each ``epoch`` on the training ratings, or on other ``ratings``, in one job.
 
         ``n`` counts the usable rows whose ids both have a vector and ``mae`` is their mean absolute error.
         ``run_no`` tells which run, counted from 1, trained the epoch.
         """
-        versions = [self.table.read(commit).withColumn("version", F.lit(n)) for n, commit in enumerate(self.epochs)]
-        blocks, states = self.blocks, reduce(DataFrame.unionByName, versions)
+        blocks, states = self.blocks, map(self.table.read, self.epochs)
         if ratings is not None:
             blocks = RatingBlocks(self.model.known_ratings(ratings), self.settings.block_size)
-            states = blocks.state_of(states)
-        errors = (
-            _absolute_errors(blocks, states, len(versions), self.settings.dim)
-            .groupBy(F.expr("version + 1 AS epoch"))
-            .agg(F.expr("sum(n) AS n"), F.expr("sum(error) / sum(n) AS mae"))
-        )
+            states = map(blocks.state_of, states)
+        per_block = [_absolute_errors(blocks, state, self.settings.dim, epoch) for epoch, state in enumerate(states, 1)]
+        totals = F.expr("sum(n) AS n"), F.expr("sum(error) / sum(n) AS mae")
+        errors = reduce(DataFrame.union, per_block).groupBy("epoch").agg(*totals)
         runs = {name: pa.array([commit.notes[name] for commit in self.epochs], "int32") for name in ("epoch", "run_no")}
         return self.table.spark.createDataFrame(pa.table(runs)).join(errors, "epoch", "left").fillna({"n": 0})
 
@@ -146,13 +143,13 @@ def _first_state(blocks: RatingBlocks, settings: EmbeddingSettings) -> DataFrame
     return with_optimizer(vectors.withColumn("features", F.transform("features", lambda x: x + shift)), settings.dim)
 
 
-def _absolute_errors(blocks: RatingBlocks, states: DataFrame, n_versions: int, dim: int) -> DataFrame:
-    """Each block's ``n`` ratings and their summed absolute ``error`` under each ``version`` of the state."""
+def _absolute_errors(blocks: RatingBlocks, state: DataFrame, dim: int, epoch: int) -> DataFrame:
+    """Each block's ``n`` ratings and their summed absolute ``error`` under the state of an ``epoch``."""
 
     def measure(block: Block) -> pa.Table:
         features, ratings = to_matrix(block.state["features"], dim), block.ratings
         predictions = np.vecdot(*features.take([ratings["user"], ratings["business"]], axis=0))
         error = ratings["copies"] @ np.abs(predictions - ratings["stars"])
-        return pa.table({"version": block.state["version"][:1], "n": [ratings["copies"].sum()], "error": [error]})
+        return pa.table({"n": [ratings["copies"].sum()], "error": [error]})
 
-    return blocks.map(states, ["version", "features"], measure, "version int, n bigint, error double", n_versions)
+    return blocks.map(state, ["features"], measure, "n bigint, error double").withColumn("epoch", F.lit(epoch))

@@ -23,10 +23,14 @@ _IDS_PER_HOME = 1_000
 
 @dataclass(frozen=True)
 class Blocks:
-    """Stored ``rows`` with their ``block``. It is null for the *heavy* ids, each of which would overfill a block."""
+    """Stored ``rows`` with their ``block``. It is null for the *heavy* ids, each of which would overfill a block.
+
+    The load would fill ``n_blocks``. Some are partly filled and their numbers have gaps, up to ``last_block``.
+    """
 
     rows: DataFrame
     n_blocks: int
+    last_block: int
     n_light_rows: int
     n_heavy_rows: int
     heavy_load: float
@@ -55,6 +59,7 @@ def assign_blocks(rows: DataFrame, n_ids: int, block_load: int, max_load: int, c
     placed, total = store_measured(
         rows.drop("key_size", "saving").join(lookup_table(places, "places", n_ids), "id"),
         "blocks",
+        longest_queue="nvl(max(load_before), 0)",
         n_light_rows="count(load_before)",
         n_heavy_rows="count(*) - count(load_before)",
         light_load="nvl(sum(if(load_before IS NULL, 0, double(load))), 0)",
@@ -64,7 +69,8 @@ def assign_blocks(rows: DataFrame, n_ids: int, block_load: int, max_load: int, c
     n_blocks = part_count(total_load, block_load, cores)
     even_load = max(1, math.ceil(total_load / n_blocks))
     placed = placed.withColumn("block", F.expr(f"int(queue + {n_queues} * (load_before div {even_load}))"))
-    return Blocks(placed.drop("queue", "load", "load_before"), n_blocks, **total)
+    last_block = n_queues * (total.pop("longest_queue") // even_load + 1) - 1
+    return Blocks(placed.drop("queue", "load", "load_before"), n_blocks, last_block, **total)
 
 
 def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:

@@ -6,6 +6,8 @@ one task. Here a pass over the ratings has two steps instead:
 1. Each block gets one copy of the vectors it needs, and works out what its ratings contribute to each of them.
 2. The contributions to each vector are summed and applied. Even the most popular business has only one per block.
 
+The ratings are stored once, bucketed by block, and no pass shuffles them: only vectors and contributions travel.
+
 An id that is in very many blocks is *widespread*. Its copies go out, and its contributions come back, through relays.
 
 What is trained is a *state*: a table with one row per ``side`` and ``id``, its ``places`` and any other columns.
@@ -25,9 +27,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starcast.functions.matrices import pack_rows, positions, sum_rows, unpack, unpack_rows
 from starcast.functions.stars import DEFAULT_STARS, clamp
 from starcast.operators.blocks import Blocks, assign_blocks, by_block
-from starcast.operators.ratings import usable
+from starcast.operators.ratings import both_sides, one_side, usable
 from starcast.schema import PAIR, SIDE_ID, Side
-from starcast.workspace import lookup_table, store, store_measured
+from starcast.workspace import lookup_table, spread_over_buckets, store, store_bucketed, store_measured
 
 BLOCK_SIZE = 250_000
 FAN_OUT = 4_096
@@ -36,6 +38,12 @@ FAN_OUT = 4_096
 # has no say in the layout.
 _PARALLEL_BLOCKS = 8
 
+# A user's ratings are cut into as many parts as it takes for this many of them to fit a block.
+_PARTS_PER_BLOCK = 10
+
+# The most buckets that Spark allows a table by default. Beyond that, blocks share them.
+_MAX_BUCKETS = 100_000
+
 # A business with more ratings than this draws users from everywhere, so it says nothing about their home.
 _MAX_LOCAL_RATINGS = 1_000
 
@@ -88,13 +96,13 @@ class Step:
 class RatingBlocks:
     """The usable ratings in blocks. The layout depends on them alone, not on their order or on the cluster.
 
-    Equal ratings are kept once, with their number as ``copies``. A user's ratings stay together, and so do users from
-    one area. The ratings of a user who would fill a tenth of a block are spread over all blocks.
+    Equal ratings are kept once, with their number as ``copies``. A user with ``n`` of them has
+    ``ceil(10 * n / block_size)`` parts, so nearly all have one. A part stays together, and so do users from one area.
 
     Attributes:
         ids: ``side``, ``id``, its ``n`` ratings, and its ``places``: a block and a row there, in one number each.
         n_ratings: the number of ratings, repeats included.
-        users_whole: whether each user's ratings are all in one block. Those of a very busy user are not.
+        users_whole: whether each user has one part, and thus all their ratings in one block.
         fingerprint: tells these ratings from others.
         typical_stars: about the mean of the stars, each limited to the rating scale.
     """
@@ -105,16 +113,14 @@ class RatingBlocks:
         self.fingerprint = f"{total['n']}:{total['hash']}"
         self.typical_stars: float = total["typical_stars"]
 
-        blocks = _place_by_user(rows, total["n_users"], block_size)
-        self.users_whole = not blocks.n_heavy_rows
-        self.n_blocks = max(blocks.n_blocks, math.ceil(total["n_distinct"] / block_size))
-        self._fan_out = fan_out
-        scattered = F.pmod(F.hash(*PAIR, "stars"), F.lit(self.n_blocks))
-        placed = blocks.rows.select(*rows.columns, F.coalesce("block", scattered).alias("block"))
-        packed = store(by_block(placed, self.n_blocks).applyInArrow(_pack_block, _PACKED_SCHEMA), "rating-blocks")
+        blocks, self.users_whole = _place_by_user(rows, total["n_distinct"], total["n_users"], block_size)
+        self.n_blocks, self._n_buckets, self._fan_out = blocks.n_blocks, min(blocks.n_blocks, _MAX_BUCKETS), fan_out
+        placed = blocks.rows.select(*rows.columns, "block")
+        placed = spread_over_buckets(placed, "block", blocks.last_block + 1, self._n_buckets)
+        packed = placed.repartition(self._n_buckets, "block").groupBy("block").applyInArrow(_pack_block, _PACKED_SCHEMA)
+        packed = store_bucketed(packed, "rating-blocks", "block", self._n_buckets)
 
         self._ratings = packed.select("block", "ratings")
-        self._ratings_by_block = by_block(self._ratings, self.n_blocks)
         places = F.sort_array(F.collect_list(F.expr("shiftleft(bigint(block), 32) + pos"))).alias("places")
         entries = packed.select("block", F.posexplode("ids")).select("block", "pos", "col.*")
         self.ids = store(entries.groupBy(SIDE_ID).agg(F.sum("n").alias("n"), places), "block-ids")
@@ -124,29 +130,15 @@ class RatingBlocks:
         return self.ids.select(*SIDE_ID, "places").join(vectors.drop("places"), SIDE_ID)
 
     def map(
-        self,
-        state: DataFrame,
-        reads: Sequence[str],
-        function: Callable[[Block], pa.Table],
-        schema: str,
-        n_versions: int = 1,
+        self, state: DataFrame, reads: Sequence[str], function: Callable[[Block], pa.Table], schema: str
     ) -> DataFrame:
-        """Call ``function`` with each block, which gets the columns of the state that it ``reads``.
-
-        A table may hold several states, told apart by a ``version`` from 0 that must be among the columns read.
-        Each block then sees them one by one.
-        """
+        """Call ``function`` with each block, which gets the columns of the state that it ``reads``."""
 
         def run(ratings: pa.Table, copies: pa.Table) -> pa.Table:
             return function(Block(copies.sort_by("place"), unpack(ratings["ratings"], _RATING)))
 
-        ratings, copies = self._ratings_by_block, self._copies(state.selectExpr("places", _CODE, *reads))
-        if n_versions > 1:
-            call = F.expr(f"block * {n_versions} + version")
-            versions = self._ratings.withColumn("version", F.explode(F.lit(list(range(n_versions)))))
-            ratings = by_block(versions.withColumn("block", call), self.n_blocks)
-            copies = copies.withColumn("block", call)
-        return ratings.cogroup(by_block(copies, self.n_blocks)).applyInArrow(run, schema)
+        copies = self._copies(state.selectExpr("places", _CODE, *reads)).repartition(self._n_buckets, "block")
+        return self._ratings.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(run, schema)
 
     def update(self, state: DataFrame, step: Step, onto: DataFrame | None = None) -> DataFrame:
         """The state after one pass over the ratings. The contributions may be applied ``onto`` another state."""
@@ -214,17 +206,27 @@ def _distinct_ratings(ratings: DataFrame) -> tuple[DataFrame, dict]:
     return stored.drop("clamped"), total
 
 
-def _place_by_user(rows: DataFrame, n_users: int, block_size: int) -> Blocks:
-    sized = rows.join(store(rows.groupBy("business_id").count(), "business-sizes"), "business_id").selectExpr(
+def _place_by_user(rows: DataFrame, n_rows: int, n_users: int, block_size: int) -> tuple[Blocks, bool]:
+    """Deal out the parts of all users, and tell whether each has just one."""
+    part_size = math.ceil(block_size / _PARTS_PER_BLOCK)
+    sizes = both_sides(rows).groupBy(SIDE_ID).count().where(f"side = '{Side.BUSINESS}' OR count > {part_size}")
+    sizes, total = store_measured(sizes, "id-sizes", n_split=f"count_if(side = '{Side.USER}')")
+    sized, part = rows.join(one_side(sizes, Side.BUSINESS, "count"), "business_id"), "0"
+    if total["n_split"]:
+        split = lookup_table(one_side(sizes, Side.USER, "count"), "split-users", total["n_split"])
+        sized = sized.join(split, "user_id", "left")
+        part = f"pmod(hash(business_id, stars), nvl(ceil(user_count / {part_size}), 1))"
+    sized = sized.selectExpr(
         *rows.columns,
-        "xxhash64(user_id) AS id",
+        f"xxhash64(user_id) ^ {part} AS id",
         "xxhash64(business_id) AS key",
-        "count AS key_size",
+        "business_count AS key_size",
         "1 AS load",
-        f"if(count <= {_MAX_LOCAL_RATINGS}, count, 0) AS saving",
+        f"if(business_count <= {_MAX_LOCAL_RATINGS}, business_count, 0) AS saving",
     )
     # The count of users is an estimate, and twice as many is a safe bound.
-    return assign_blocks(sized, 2 * n_users, block_size, math.ceil(block_size / 10), _PARALLEL_BLOCKS)
+    n_parts = 2 * n_users + n_rows // part_size
+    return assign_blocks(sized, n_parts, block_size, max_load=n_rows, cores=_PARALLEL_BLOCKS), not total["n_split"]
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:

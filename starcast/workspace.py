@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.sources import files
@@ -69,6 +69,29 @@ def store_measured(table: DataFrame, name: str, **aggregates: str) -> tuple[Data
     return store(table.observe(observation, *measures), name), observation.get
 
 
+def store_bucketed(table: DataFrame, name: str, key: str, n_buckets: int) -> DataFrame:
+    """Like ``store``, but the result meets a table that is repartitioned likewise without being shuffled itself."""
+    spark, table_name = table.sparkSession, f"starcast_{uuid.uuid4().hex}"
+    table.write.bucketBy(n_buckets, key).saveAsTable(table_name, "parquet", path=scratch_folder(spark, name))
+    stored = spark.table(table_name)
+    # Spark learns of buckets only through its catalog. The table is external, so its files and this plan outlast it.
+    spark.sql(f"DROP TABLE {table_name}")
+    return stored
+
+
+def spread_over_buckets(rows: DataFrame, column: str, n_values: int, n_buckets: int) -> DataFrame:
+    """Replace the numbers below ``n_values`` in a column by others that Spark hashes to one bucket after another.
+
+    The numbers themselves would leave a third of the buckets empty and put several into others.
+    """
+    keys = rows.sparkSession.range(2 * n_values + 30 * n_buckets, numPartitions=1).selectExpr("int(id) AS bucket_key")
+    bucket = F.pmod(F.hash("bucket_key"), F.lit(n_buckets))
+    turn = F.row_number().over(Window.partitionBy(bucket).orderBy("bucket_key")) - 1
+    keys = keys.withColumn(column, bucket + n_buckets * turn).where(F.col(column) < n_values)
+    keyed = rows.join(lookup_table(keys, "bucket-keys", n_values), column, "left")
+    return keyed.withColumn(column, F.coalesce("bucket_key", -1 - F.col(column))).select(rows.columns)
+
+
 def lookup_table(table: DataFrame, name: str, max_rows: int) -> DataFrame:
     """Prepare a table of at most ``max_rows`` fixed-width rows for a join against hot keys."""
     return F.broadcast(table) if max_rows <= BROADCAST_ROWS else store(table, name)

@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from starcast.models.embeddings import (
     EmbeddingSettings,
@@ -66,6 +67,27 @@ def test_busy_users_and_repeated_rows_do_not_fill_one_block(spark):
     assert n_ratings == 6000
 
 
+def test_a_user_is_in_no_more_blocks_than_their_ratings_need(spark):
+    lengths = {"whole": 50, "just over": 51, "thrice": 150}
+    rows = [(user, f"b{i}", 4.0) for user, n in lengths.items() for i in range(n)] + TRAINING
+    blocks = RatingBlocks(ratings_table(spark, rows), block_size=500)
+    n_blocks = {row.id: len(row.places) for row in blocks.ids.collect()}
+    assert blocks.n_blocks > 10 and not blocks.users_whole
+    assert n_blocks["whole"] == 1 and n_blocks["just over"] <= 2 and n_blocks["thrice"] <= 3
+
+
+def test_a_pass_reads_each_block_in_its_own_task_and_shuffles_no_rating(spark):
+    blocks = RatingBlocks(ratings_table(spark, TRAINING), block_size=500)
+    tasks = blocks.map(blocks.ids, [], lambda _: pa.table({"task": [TaskContext.get().partitionId()]}), "task bigint")
+    assert rows_of(tasks) == [(task,) for task in range(blocks.n_blocks)]
+
+    state = with_optimizer(init_embeddings(blocks.ids, dim=4), dim=4)
+    plan = str(train_pass(blocks, state, SHORT, shuffle_seed=1)._jdf.queryExecution().executedPlan())
+    above_the_ratings = plan[: plan.index("Bucketed: true")].rpartition("FlatMapCoGroupsInArrow")[2]
+    assert "Exchange" not in above_the_ratings
+    assert not spark.catalog.listTables(pattern="starcast_*")
+
+
 def test_users_of_one_town_share_few_blocks(spark):
     rows = [(f"u{town}-{u}", f"b{town}-{b}", 4.0) for town in range(40) for u in range(20) for b in range(5)]
     blocks = RatingBlocks(ratings_table(spark, rows), block_size=200)
