@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 
 from starcast.operators.vector_search import APPROXIMATE, SearchSizes
-from starcast.queries import jobs, loading, scoring, sql, streams
+from starcast.queries import jobs, loading, neighborhood, scoring, sql, streams
 from starcast.queries.inputs import saved_model
 from starcast.schema import PAIR, SIDE_ID
 from starcast.sources.dataset import read_table
+from tests.brute_force import BruteForce
 from tests.support import run_sql
 from tests.test_queries import STATEMENTS
 
@@ -253,7 +254,24 @@ def test_live_answers_start_from_the_stored_ratings_and_then_follow_the_feed(fou
     assert sorted(found.request_id) == sorted(unchanging.request_id)
     both = found.merge(unchanging, on="request_id")
     moved = ((both.prediction_x - both.prediction_y).abs() > 1e-9).groupby(both.batch_id).mean()
-    assert len(moved) > 4 and moved.iloc[0] == 0 and (moved.iloc[1:] > 0.3).all()
+    assert len(moved) > 4 and (moved.iloc[1:] > 0.3).all()
+
+    columns, hour = [*PAIR, "stars"], "epoch_us(received_at) // 3600000000 AS hour"
+    history = rows(f"{sql.RATINGS} ORDER BY seq")[columns].values.tolist()
+    events = rows(f"{sql.EVENTS} SELECT *, {hour} ORDER BY event_time, event_id")
+    for answer in found.merge(rows(f"request_feed SELECT request_id, {hour}")).sample(12, random_state=0).itertuples():
+        slow = BruteForce(history + events[events.hour < answer.hour][columns].values.tolist(), "business", "centered")
+        assert answer.prediction == pytest.approx(slow.estimate(answer.user_id, answer.business_id), abs=1e-9)
+
+
+@checks("approx_user_based_predictions")
+def test_approximate_predictions_are_exact_up_to_a_thousand_raters_and_close_beyond(found, rows):
+    exact = rows(f"({neighborhood.EXACT_ESTIMATES_WITH_RATER_COUNTS_SQL})")
+    both = found.merge(exact, on=[*PAIR, "n_raters"])
+    assert len(found) == len(exact) == len(both)
+    error, is_popular = (both.prediction_x - both.prediction_y).abs(), both.n_raters > 1000
+    assert error[~is_popular].max() < 1e-9
+    assert error[is_popular].sum() <= 0.01 * is_popular.sum()
 
 
 def assert_reaches_the_tenth_best_score(found, exact):

@@ -140,22 +140,37 @@ def test_streamed_item_based_answers_match_brute_force(spark, run, folder):
 
 
 def test_live_answers_use_earlier_ratings_and_no_later_one(spark, run, folder):
+    """The last requests were received early but are delivered late, after ratings that they must not see."""
     history, pairs = skewed_ratings(seed=9), [(f"u{i}", f"b{i % 26}") for i in range(3, 43, 4)]
     ratings = ratings_table(spark, history[:100])
-    events = [event(place, row[:2], row[2], hour=place) for place, row in enumerate(history)]
+    events = [event(place, row[:2], row[2], hour=place, received=place) for place, row in enumerate(history)]
+    hours = 0, 110, 120, 140
+    asked = {hour: [(100 * hour + n, *pair, None, at(hour + 0.5)) for n, pair in enumerate(pairs)] for hour in hours}
     answers = run(
-        lambda asked, rated: serving.serve_live_item_based(asked, rated, ratings, str(folder)),
-        requests=[[request(first + place, pair) for place, pair in enumerate(pairs)] for first in (0, 100)],
+        lambda *both: serving.serve_live_item_based(both[0].unionByName(both[1], True), ratings, str(folder)),
+        requests=[asked[120], asked[140] + asked[110] + asked[0]],
         events=(events[100:130], events[120:]),
     )
-    expected = {
-        (first + place,): BruteForce(known, "business", "centered").estimate(*pair)
-        for first, known in ((0, history[:100]), (100, history[:130]))
-        for place, pair in enumerate(pairs)
-    }
+    slow = {hour: BruteForce(history[: max(hour, 100)], "business", "centered") for hour in hours}
+    expected = {row[:1]: slow[hour].estimate(*row[1:3]) for hour in hours for row in asked[hour]}
     assert_close(by_key(answers, ["request_id"], "prediction"), expected)
 
 
+def test_live_answers_do_not_depend_on_the_size_of_the_batches(spark, tmp_path):
+    arrivals = [
+        table(spark, [event(1, "bx", 1.0, 0, received=0.5)], RATING_EVENT_SCHEMA),
+        table(spark, [event(2, "cx", 5.0, 0, received=1.2)], RATING_EVENT_SCHEMA),
+        table(spark, [(1, "a", "x", None, at(1.5)), (2, "a", "x", None, at(2))], REQUEST_EVENT_SCHEMA),
+    ]
+    inbox, schema = str(tmp_path / "inbox"), arrivals[0].unionByName(arrivals[-1], allowMissingColumns=True).schema
+    for rows in arrivals:
+        rows.coalesce(1).write.mode("append").parquet(inbox)
+    for batch_bytes, last_batch in ((1, 2), (1 << 30, 0)):
+        traffic, folder = arriving(spark, inbox, schema, batch_bytes), str(tmp_path / f"job-{batch_bytes}")
+        answers = serving.serve_live_item_based(traffic, ratings_table(spark, []), folder).wait().read()
+        assert rows_of(answers, "request_id", "prediction", "batch_id") == [(1, 1, last_batch), (2, 3, last_batch)]
+
+
 def test_live_ratings_take_each_batch_once_and_keep_the_newest_stars(spark, folder):
     batches = [event(1, "ax", 4.0, 10), event(2, "bx", 1.0, 10)], [event(3, "ax", 5.0, 2), event(4, "cz", 3.0, 2)]
     LiveRatings(ratings_table(spark, [("a", "x", 2.0), ("a", "y", 3.0)]), str(folder))
@@ -163,7 +178,7 @@ def test_live_ratings_take_each_batch_once_and_keep_the_newest_stars(spark, fold
     for batch_id in (0, 0, 1, 1):
         restarted.add(table(spark, batches[batch_id], RATING_EVENT_SCHEMA), batch_id)
 
-    state = restarted.around(pairs_table(spark, ["ay"]))
+    state = restarted.around(pairs_table(spark, ["ay"]).selectExpr("*", "1000000 AS step"))
     assert rows_of(state.cells, "user_code", "business_code", "stars") == [("a", "x", 4), ("a", "y", 3), ("b", "x", 1)]
     assert rows_of(state.ids, "id", "n", "total") == [("a", 4, 14), ("x", 4, 12), ("y", 1, 3)]
 
