@@ -18,7 +18,7 @@ BLOCK_SCHEMA = pa.schema(
         "lengths": pa.list_(pa.int64()),
         "slices": pa.list_(pa.struct({"packed": pa.binary(), "n_documents": pa.int32()})),
         "terms": pa.list_(pa.binary()),
-        "n_holding": pa.list_(pa.int64()),
+        "n_holding": pa.list_(pa.int32()),
         "n_terms": pa.list_(pa.int64()),
         "codes": pa.binary(),
         "counts": pa.binary(),
@@ -44,7 +44,7 @@ def build_block(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     order = stable_order(n_bits)
     documents, n_terms, n_bits = postings[offsets[order]] >> 32, np.diff(offsets)[order], n_bits[order]
     moved, offsets = ranges(offsets[order], n_terms), offsets_of(n_terms)
-    codes, counts, n_levels = postings[moved].astype(np.uint32), counts[moved].astype(np.uint32), n_levels[moved]
+    codes, counts, n_levels = postings[moved].astype(np.uint32), counts[moved], n_levels[moved]
 
     hashes, slices = hash_terms(terms.distinct), []
     for first, stop in pairwise(run_offsets(changes(n_bits))):
@@ -59,7 +59,8 @@ def build_block(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         "n_terms": n_terms,
     }
     row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-    return pa.record_batch(row | {"slices": [slices], "codes": [codes.data], "counts": [counts.data]}, BLOCK_SCHEMA)
+    row |= {"slices": [slices], "codes": [_pack(codes)], "counts": [_pack(counts)]}
+    return pa.record_batch(row, BLOCK_SCHEMA)
 
 
 class Block:
@@ -70,8 +71,9 @@ class Block:
         self.lengths: np.ndarray = row["lengths"].values.to_numpy()
         self._slices = [Slices.read(**stored) for stored in row["slices"].as_py()]
         self._terms = row["terms"].values
-        codes, self._counts = (np.frombuffer(row[name].as_buffer(), np.uint32) for name in ("codes", "counts"))
-        self._postings = owners_of(offsets_of(row["n_terms"].values.to_numpy())) << 32 | codes
+        holders = owners_of(offsets_of(row["n_terms"].values.to_numpy()))
+        codes, self._counts = (_unpack(row[name].as_buffer(), len(holders)) for name in ("codes", "counts"))
+        self._postings = holders << 32 | codes
 
     def levels(self, term_hashes: np.ndarray) -> np.ndarray:
         """``Slices.levels`` for all documents."""
@@ -86,3 +88,12 @@ class Block:
         wanted = documents << 32 | codes
         places = np.searchsorted(self._postings, wanted).clip(max=len(self._postings) - 1)
         return np.where(self._postings[places] == wanted, self._counts[places], 0).astype(np.int64)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs, which is mostly one or two."""
+    return numbers.astype(np.min_scalar_type(numbers.max())).tobytes()
+
+
+def _unpack(packed: pa.Buffer, n: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // n}")

@@ -22,7 +22,7 @@ from starcast.llm.search.scoring import Bm25, terms_of
 from starcast.llm.staging import stage, stage_measured
 from starcast.llm.texts import per_text, slices
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # The terms of the queries that one pass over the index answers. They are all that travels to every task.
 BATCH_TERMS = 200_000
