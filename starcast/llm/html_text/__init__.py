@@ -1,5 +1,5 @@
 """Extract the main text of web pages, after removing what each site repeats on its pages."""
 
-from starcast.llm.html_text.site_templates import Recurrence, extract_main_text, find_templates
+from starcast.llm.html_text.site_templates import Recurrence, count_subtrees, extract_main_text, find_templates
 
-__all__ = ["Recurrence", "extract_main_text", "find_templates"]
+__all__ = ["Recurrence", "count_subtrees", "extract_main_text", "find_templates"]

@@ -1,140 +1,167 @@
-"""Pick the article out of a page. This handles the furniture that changes from page to page, such as adverts."""
+"""Remove what a page's own markup shows to be furniture, where no site template has. Everything else stays."""
 
 import re
 from collections import Counter
 from collections.abc import Collection
+from itertools import pairwise
 
-from starcast.llm.html_text.tree import BLOCKS, Element
+from starcast.llm.html_text.tree import HEADINGS, Element, enclosing, text_of, with_descendants
 
 # Elements, and words in a class, id or role, that mark something other than the article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer head menu nav noscript object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo replies reply share sharing sidebar social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
-# Words that tell an article's own header from the site's.
+# Words that do so only outside an article, and words that tell an article's own header from the site's.
+_OUTER_WORDS = frozenset({"discussion", "header", "related"})
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+# A name that starts with one of these says what an element has or is about, not what it is.
+_QUALIFIERS = frozenset({"category", "has", "no", "tag", "topic", "with", "without"})
+
 _BOXES = frozenset({"div", "ol", "section", "ul"})
 _LABELS = frozenset({"b", "h2", "h3", "h4", "h5", "h6", "small", "span", "strong"})
 
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*|\d\w*")
-_FURNITURE_LABEL = re.compile(r"\b(?:advertisement|comments|newsletter|related|replies|sponsored)\b", re.IGNORECASE)
+_FURNITURE_LABEL = re.compile(
+    r"\W*(?:(?:\d+ |no |reader |user )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)|advertisements?"
+    r"|sponsored(?: content| links)?|newsletter|related(?: articles| links| posts| stories)?)\W*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_UNUSUAL_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
-
-_MAX_LINKED_PART = 0.5
-_MIN_ARTICLE_PART = 0.3
-_MAX_LABEL_CHARS = 24
 
 
 def main_text(elements: list[Element], removed: Collection[Element] = ()) -> str:
     """The article's blocks of text, one per line, without the ``removed`` subtrees."""
-    skipped = set(removed)
-    wrappers = _wrappers(elements, skipped)
-    skipped.update(element for element in elements if element not in wrappers and _is_furniture(element))
-    skipped.update(_link_lists(elements, skipped) - wrappers)
-    for element in elements:
-        if element.parent in skipped:
-            skipped.add(element)
-    return _blocks_of(_article([element for element in elements if element not in skipped]), skipped)
+    skipped = with_descendants(elements, {*removed, *filter(_is_furniture, elements)})
+    left = [element for element in elements if element not in skipped]
+    if named := set(filter(_is_named_as_furniture, left)):
+        skipped = with_descendants(elements, skipped | named - _wrappers(left, named))
+        left = [element for element in left if element not in skipped]
+    if any(element.in_link for element in left):
+        skipped = with_descendants(elements, skipped | _menus(left))
+        left = [element for element in left if element not in skipped]
+    return text_of(_article_parts(left), skipped)
+
+
+def _is_furniture(element: Element) -> bool:
+    """Whether an element's tag says so, or it is a box that opens with a label such as "3 comments"."""
+    if element.tag in _BOXES:
+        return bool(_FURNITURE_LABEL.fullmatch(_label_of(element)))
+    return element.tag in _FURNITURE_TAGS
+
+
+def _is_named_as_furniture(element: Element) -> bool:
+    if element.tag in ("html", "body", "main"):
+        return False
+    words = {"header"} if element.tag == "header" else set()
+    for attribute, value in _ATTRIBUTE.findall(element.attributes):
+        attribute = attribute.lower()
+        if attribute == "hidden" or (attribute == "style" and _INVISIBLE.search(value)):
+            return True
+        if attribute in ("class", "role") or (attribute == "id" and not _is_anchor(element, value)):
+            words.update(*(name for name in map(_words_of, value.split()) if _QUALIFIERS.isdisjoint(name[:1])))
+    if not element.in_article and words & _OUTER_WORDS and words.isdisjoint(_ARTICLE_WORDS):
+        return True
+    return element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+
+
+def _is_anchor(element: Element, name: str) -> bool:
+    """Whether an id only spells a heading, so that a link can lead there."""
+    return element.tag in HEADINGS or _words_of(name) == _words_of(_label_of(element))
+
+
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _label_of(box: Element) -> str:
+    """The words of the heading that a box opens with, if any."""
+    first = next((child for child in box.children if not isinstance(child, str) or child.strip()), "")
+    if isinstance(first, str) or first.tag not in _LABELS:
+        return ""
+    return " ".join("".join(child for child in first.children if isinstance(child, str)).split())
 
 
-def _sizes(elements: list[Element], skipped: Collection[Element] = ()) -> tuple[Counter, Counter]:
+def _sizes(elements: list[Element]) -> tuple[Counter, Counter]:
     """The characters in each subtree, and those of them that lie in links."""
     sizes, linked = Counter(), Counter()
     for element in reversed(elements):
-        if element not in skipped:
-            own = sum([len(child.strip()) for child in element.children if isinstance(child, str)])
-            size = sizes[element] = sizes.get(element, 0) + own
-            sizes[element.parent] = sizes.get(element.parent, 0) + size
-            if in_links := size if element.tag == "a" and "href" in element.attributes else linked.get(element):
-                linked[element.parent] += in_links
+        sizes[element] += element.n_own_chars()
+        sizes[element.parent] += sizes[element]
+        linked[element.parent] += sizes[element] if element.in_link else linked[element]
     return sizes, linked
 
 
-def _wrappers(elements: list[Element], skipped: set[Element]) -> set[Element]:
-    """The elements that stay whatever their names.
+def _wrappers(elements: list[Element], named: set[Element]) -> set[Element]:
+    """The elements that stay whatever their names, because the article lies in them.
 
-    They lie around the main part or an article's headline, or around any headline and most of the page.
+    They are around the main part or an article's headline, or else around all of the highest headings and most of the
+    page, or else around all of its text.
     """
-    sure, likely = set(), set()
+    sizes, _ = _sizes(elements)
+    total, highest = sizes[elements[0]], _highest_headings(elements)
+    wrappers = {element for element in named if sizes[element] == total and element.tag != "form"}
+    if highest:
+        around = enclosing(highest)
+        wrappers.update(element for element in (around, *around.ancestors()) if 2 * sizes[element] > total)
     for element in reversed(elements):
-        if element in sure or element.tag == "main" or (element.tag == "h1" and element.in_article):
-            sure.update((element, element.parent))
-        elif element in likely or element.tag == "h1":
-            likely.update((element, element.parent))
-    sizes, _ = _sizes(elements if likely else [], skipped)
-    return sure | {element for element in likely if 2 * sizes[element] > sizes[elements[0]]}
-
+        if element in wrappers or element.tag == "main" or (element.tag == "h1" and element.in_article):
+            wrappers.update((element, element.parent))
+    return wrappers
 
-def _is_furniture(element: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS or (element.tag in _BOXES and _has_furniture_label(element)):
-        return True
-    names = ["header"] if element.tag == "header" else []
-    for name, value in _ATTRIBUTE.findall(element.attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            names.append(value)
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
-            return True
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    if "header" in words and not element.in_article and words.isdisjoint(_ARTICLE_WORDS):
-        return True
-    return not words.isdisjoint(_FURNITURE_WORDS)
 
+def _menus(elements: list[Element]) -> set[Element]:
+    """The innermost boxes that consist mostly of links, unless they belong to the article as its references do."""
+    sizes, linked = _sizes(elements)
+    menus, n_gone, n_linked_gone, landmarks = set(), Counter(), Counter(), _landmarks(elements)
+    for element in reversed(elements):
+        is_list = 2 * (linked[element] - n_linked_gone[element]) > sizes[element] - n_gone[element]
+        if is_list and (element.tag in _BOXES or element.tag == "td") and not element.in_article:
+            menus.add(element)
+            n_gone[element], n_linked_gone[element] = sizes[element], linked[element]
+        n_gone[element.parent] += n_gone[element]
+        n_linked_gone[element.parent] += n_linked_gone[element]
+    if not landmarks:
+        return menus
+    story = with_descendants(elements, {enclosing(landmarks)})
+    headed = {after for before, after in pairwise(elements) if before.block.tag in HEADINGS}
+    references = {menu for menu in menus & story & headed if menu.number > landmarks[-1].number}
+    return menus.difference(references, *(landmark.ancestors() for landmark in landmarks))
+
+
+def _highest_headings(elements: list[Element]) -> list[Element]:
+    headings = [element for element in elements if element.tag in HEADINGS]
+    highest = min((heading.tag for heading in headings), default=None)
+    return [heading for heading in headings if heading.tag == highest]
+
+
+def _landmarks(elements: list[Element]) -> list[Element]:
+    """What surely belongs to the article: the longest block outside links, and the last highest heading before it."""
+    sizes = Counter()
+    for element in elements:
+        if not element.in_link and (size := element.n_own_chars()):
+            sizes[element.block] += size
+    if not sizes:
+        return []
+    longest = max(sizes, key=sizes.get)
+    return [longest, *_highest_headings([element for element in elements if element.number < longest.number])[-1:]]
 
-def _has_furniture_label(box: Element) -> bool:
-    """Whether a box opens with a short heading such as "3 comments" or "Advertisement"."""
-    first = next((child for child in box.children if not isinstance(child, str) or child.strip()), "")
-    if isinstance(first, str) or first.tag not in _LABELS:
-        return False
-    label = "".join(child for child in first.children if isinstance(child, str)).strip()
-    return len(label) <= _MAX_LABEL_CHARS and bool(_FURNITURE_LABEL.search(label))
 
+def _article_parts(elements: list[Element]) -> list[Element]:
+    """The declared main part, or else all declared articles, or else the whole page.
 
-def _link_lists(elements: list[Element], skipped: set[Element]) -> set[Element]:
-    """The innermost boxes and lists that consist mostly of links."""
-    sizes, linked = _sizes(elements, skipped)
-    lists, n_gone, n_linked_gone = set(), Counter(), Counter()
-    for element in reversed(elements):
-        if n_linked := linked.get(element):
-            is_list = n_linked - n_linked_gone[element] > _MAX_LINKED_PART * (sizes[element] - n_gone[element])
-            if is_list and (element.tag in _BOXES or element.tag == "td" and not element.in_article):
-                lists.add(element)
-                n_gone[element], n_linked_gone[element] = sizes[element], n_linked
-            n_gone[element.parent] += n_gone[element]
-            n_linked_gone[element.parent] += n_linked_gone[element]
-    return lists
-
-
-def _article(elements: list[Element]) -> Element:
-    """The longest declared article or main part, or else the smallest box with the headline and its text."""
-    sizes, _ = _sizes(elements)
-    for tag in ("article", "main"):
-        if declared := [element for element in elements if element.tag == tag and sizes[element]]:
-            return max(declared, key=sizes.get)
-    root = elements[0]
-    box = headline = max((element for element in elements if element.tag == "h1"), key=sizes.get, default=root)
-    while box is not root and sizes[box] - sizes[headline] <= _MIN_ARTICLE_PART * (sizes[root] - sizes[headline]):
-        box = box.parent
-    return box
-
-
-def _blocks_of(article: Element, skipped: set[Element]) -> str:
-    blocks, waiting = [[]], [article]
-    while waiting:
-        node = waiting.pop()
-        if isinstance(node, str):
-            blocks[-1].append(node)
-        elif node is None:
-            blocks.append([])
-        else:
-            border = [None] if node.tag in BLOCKS else []
-            waiting += border if node in skipped else [*border, *reversed(node.children), *border]
-    lines = (_UNUSUAL_SPACE.sub(" ", "".join(block)).strip(" ") for block in blocks if block)
-    return "\n".join(line for line in lines if line and not line.isspace())
+    What is declared without the headline may be a mere teaser, and is widened to take in the landmarks.
+    """
+    for tag in ("main", "article"):
+        if declared := [element for element in elements if element.tag == tag]:
+            inside, landmarks = with_descendants(elements, declared), _landmarks(elements)
+            if inside.issuperset(landmarks) or any(element.tag == "h1" for element in inside):
+                return [element for element in declared if element.parent not in inside]
+            return [enclosing(declared + landmarks)]
+    return elements[:1]

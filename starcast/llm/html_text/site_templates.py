@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,90 +11,154 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from starcast.llm.html_text.article import main_text
-from starcast.llm.html_text.tree import parse, subtree_hashes
-from starcast.llm.staging import as_lookup, stage, stage_lookup, stage_measured
+from starcast.llm.html_text.subtrees import Subtree, Template, subtrees_of, template_parts
+from starcast.llm.html_text.tree import parse, text_of
+from starcast.llm.staging import as_lookup, stage, stage_measured
 from starcast.llm.texts import per_text, slices
+from starcast.workspace import BROADCAST_ROWS
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]{1,255})"
 
-_SUBTREE = pa.struct({"subtree": pa.int64(), "in_article": pa.bool_()})
-_OUTLINE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
+_SUBTREE = pa.struct(dict.fromkeys(Subtree._fields, pa.int64()))
+_OUTLINE = pa.struct({"story": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
 _EXTRACT = pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()})
 
+# Where pages have to be shuffled to their templates, a host's pages go in lots of about this many.
+_PAGES_PER_LOT = 2_000
+
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's pages, and on what share of them, a subtree must stand to be part of its template.
-
-    Inside an ``<article>`` the bar is higher, since articles may well quote the same sentence. Pages with the same
-    main text count as one, so an article does not become a template by being served under many addresses.
+    """What it takes to be part of a host's template. Pages with the same main text count as one.
+
+    Attributes:
+        min_pages: on how many of the host's pages a subtree must stand.
+        min_share: and on what share of them.
+        min_pages_in_article: the same inside an ``<article>``, where several may well quote one sentence.
+        min_share_in_article: likewise.
+        content_share: a place that has this share of the host's varying text holds content, and is never deleted.
     """
 
     min_pages: int = 3
     min_share: float = 0.5
     min_pages_in_article: int = 5
     min_share_in_article: float = 0.8
+    content_share: float = 0.1
 
 
-def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """For each ``host`` that has any, the hashes of its ``template`` subtrees. Only hashes are shuffled."""
+def count_subtrees(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Count the stories of each ``host``, where one page stands for all with its main text. Only hashes are shuffled.
+
+    Returns three tables with ``n_pages``: of the hosts, which also have their ``n_rows``; of each ``shape``; and of
+    each ``wording``, which also has its ``place`` and ``n_chars``.
+    """
     outline = per_text(_outline, _OUTLINE, F.make_valid_utf8("html"))
-    outlines = pages.select(_host(), outline.alias("outline")).where("host != ''")
-    outlines = stage(outlines.select("host", "outline.*"), "page-outlines")
-    hosts = outlines.groupBy("host").agg(F.count_distinct("content").alias("n_host_pages"))
-    subtrees = outlines.select("host", "content", F.inline("subtrees")).groupBy("host", "subtree", "in_article")
-    counted = subtrees.agg(F.count_distinct("content").alias("n_pages")).where("n_pages > 1")
+    outlines = pages.select(_host(), outline.alias("outline")).where("host IS NOT NULL").select("host", "outline.*")
+    stories = outlines.groupBy("host", "story").agg(F.expr("min(subtrees) AS subtrees"), F.expr("count(*) AS n_rows"))
+    stories, n_pages = stage(stories, "page-outlines"), F.count("*").alias("n_pages")
+    shapes = stories.selectExpr("host", "explode(array_distinct(subtrees.shape)) AS shape")
+    return (
+        stories.groupBy("host").agg(n_pages, F.sum("n_rows").alias("n_rows")),
+        shapes.groupBy("host", "shape").agg(n_pages),
+        stories.select("host", "story", F.inline("subtrees"))
+        .groupBy("host", "wording")
+        .agg(F.expr("count(DISTINCT story) AS n_pages"), F.expr("min(place) AS place"), F.expr("max(n_chars) n_chars")),
+    )
 
-    def reaches(n_pages: int, share: float) -> Column:
-        return F.col("n_pages") >= F.greatest(F.lit(n_pages), share * F.col("n_host_pages"))
 
-    in_article = reaches(recurrence.min_pages_in_article, recurrence.min_share_in_article)
-    recurs = F.when(F.col("in_article"), in_article).otherwise(reaches(recurrence.min_pages, recurrence.min_share))
-    recurring = counted.join(stage_lookup(hosts, "hosts"), "host").where(recurs)
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """For the hash of each ``host`` with enough pages, its ``n_rows`` and its ``template``.
+
+    What stands on half of a host's pages is at most twice the size of an average one, which bounds a template.
+    """
+    hosts, shapes, wordings = count_subtrees(pages)
+    hosts = hosts.where(f"n_pages >= {recurrence.min_pages}").withColumnRenamed("n_pages", "n_host_pages")
+    hosts, measured = stage_measured(hosts, "hosts")
+
+    def with_host(counts: DataFrame, per_host: DataFrame = hosts) -> DataFrame:
+        return counts.join(as_lookup(per_host, 3 * measured["n"]), "host")
 
+    def reaches(n_pages: int, share: float) -> Column:
+        return F.col("n_pages") >= F.greatest(F.lit(n_pages), share * F.col("n_host_pages"))
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    recurs = reaches(recurrence.min_pages, recurrence.min_share)
+    is_constant = reaches(recurrence.min_pages_in_article, recurrence.min_share_in_article)
+    # Each recurring wording stays a row of its own, and all others are summed by their place.
+    wordings = with_host(wordings).withColumns({name: F.when(recurs, F.col(name)) for name in ("wording", "n_pages")})
+    wordings = wordings.groupBy("host", "place", "wording", "n_pages", "n_host_pages").agg(F.expr("sum(n_chars) size"))
+    wordings = stage(wordings, "wordings")
+    places = wordings.where("wording IS NULL AND size > 0")
+    places = with_host(places, stage(places.groupBy("host").agg(F.expr("sum(size) AS total")), "host-sizes"))
+
+    chosen = Template(
+        wordings=wordings.where(recurs).select("host", "wording"),
+        constant_wordings=wordings.where(is_constant).select("host", "wording"),
+        shapes=with_host(shapes).where(recurs).select("host", "shape"),
+        places=places.where(F.col("size") >= recurrence.content_share * F.col("total")).select("host", "place"),
+    )
+    hashes = [rows.toDF("host", "hash").withColumn("part", F.lit(part)) for part, rows in chosen._asdict().items()]
+    parts = [F.expr(f"collect_list(hash) FILTER (WHERE part = '{part}') AS {part}") for part in Template._fields]
+    templates = reduce(DataFrame.union, hashes).groupBy("host").agg(F.struct(*parts).alias("template"))
+    return with_host(templates).select("host", "n_rows", "template")
+
+
+def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, markup_rules: bool = True) -> DataFrame:
     """Add to each page (``url``, ``html``) its main ``text``, and how many ``n_template_blocks`` were removed.
 
-    The templates are those that ``find_templates`` finds in these pages, unless others are given. What varies from
-    page to page is then recognized by its markup: menus, headers, footers, sidebars, notices, adverts, forms, scripts
-    and reader comments. The text has one line per block, with character references decoded and white space collapsed.
+    The templates are those that ``find_templates`` finds in these pages, unless others are given. A host with few pages
+    has none, and reader comments look like content. So ``markup_rules`` then remove what tags and names show to be
+    menus, headers, footers, sidebars, notices, adverts, forms or comments. Everything else stays. The text has one line
+    per block, with character references decoded and white space collapsed.
 
-    Every row is returned. Null or empty html gives an empty text, and html of any length or depth is read whole. A
-    page without a host has no template. Repeated rows count once and fare alike, and of equally long articles the
-    first is taken. An empty table stays empty.
+    Every row is returned. Null or empty html gives an empty text, and html of any length or depth is read whole. A page
+    without a host has no template. Repeated rows count once and fare alike. Columns with the two names are replaced,
+    and all others stay. An empty table stays empty.
     """
+
+    def extract_page(html: str | None, hashes: pa.StructScalar) -> tuple[str, int]:
+        elements, removed = parse(html or ""), set()
+        if hashes.is_valid:
+            removed = template_parts(elements, Template(*(set(part.values.tolist()) for part in hashes.values())))
+        text = main_text(elements, removed) if markup_rules else text_of(elements[:1], removed)
+        return text, sum(element.parent not in removed for element in removed)
+
+    @F.arrow_udf(from_arrow_type(_EXTRACT))
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for htmls, their_templates in batches:
+            next_templates = iter(their_templates)
+            for part in slices(htmls):
+                yield pa.array(list(map(extract_page, part.to_pylist(), next_templates)), _EXTRACT)
+
     templates = find_templates(pages) if templates is None else templates
-    templates, size = stage_measured(templates, "templates", n_values="nvl(sum(size(template) + length(host)), 0)")
-    rows = pages.select(F.struct("*").dropFields(*_EXTRACT.names).alias("row"), _host())
-    rows = rows.join(as_lookup(templates, size["n_values"]), "host", "left")
-    extract = F.arrow_udf(_extract, from_arrow_type(_EXTRACT))(F.make_valid_utf8("row.html"), "template")
-    return rows.select("row", extract.alias("extract")).select("row.*", "extract.*")
+    rows = _beside_templates(pages.select(F.struct("*").dropFields(*_EXTRACT.names).alias("row"), _host()), templates)
+    extracted = rows.select("row", extract(F.make_valid_utf8("row.html"), "template").alias("extract"))
+    return extracted.select("row.*", "extract.*")
+
+
+def _beside_templates(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add each page's ``template``. If there are too many to broadcast, a large host's goes out once per lot."""
+    n_values = " + ".join(f"size(template.{part})" for part in Template._fields)
+    templates = templates.withColumn("n_lots", F.ceil(F.col("n_rows") / _PAGES_PER_LOT))
+    templates, size = stage_measured(
+        templates, "templates", n_values=f"nvl(sum({n_values} + 8), 0)", n_large="count_if(n_lots > 1)"
+    )
+    if size["n_values"] <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(templates), "host", "left")
+    large = as_lookup(templates.where("n_lots > 1").select("host", "n_lots"), 2 * size["n_large"])
+    # Pages without a host meet no template, so any lot will do for them.
+    lot = F.expr("if(host IS NULL, hash(row.html), pmod(hash(row.url, row.html), nvl(n_lots, 1))) AS lot")
+    copies = templates.selectExpr("host", "explode(sequence(0, n_lots - 1)) AS lot", "template")
+    return rows.join(large, "host", "left").select("row", "host", lot).join(copies, ["host", "lot"], "left")
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract("url", _HOST, 1)).alias("host")
+    name = F.lower(F.regexp_extract("url", _HOST, 1))
+    return F.when(name != "", F.xxhash64(name)).alias("host")
 
 
 def _outline(pages: pa.Array) -> pa.Array:
     outlines = []
-    for html in pages.to_pylist():
-        elements = parse(html)
-        subtrees = {(subtree, element.in_article) for element, subtree in subtree_hashes(elements).items()}
-        outlines.append((xxh3_64_intdigest(main_text(elements).encode()) >> 1, sorted(subtrees)))
+    for elements in map(parse, pages.to_pylist()):
+        story = xxh3_64_intdigest(main_text(elements).encode()) >> 1
+        outlines.append((story, list(map(tuple, subtrees_of(elements).values()))))
     return pa.array(outlines, _OUTLINE)
-
-
-def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for pages, templates in batches:
-        next_templates = iter(templates)
-        for part in slices(pages):
-            yield pa.array(list(map(_extract_page, part.to_pylist(), next_templates)), _EXTRACT)
-
-
-def _extract_page(html: str | None, template: pa.ListScalar) -> tuple[str, int]:
-    elements = parse(html or "")
-    recurring = set(template.values.to_numpy().tolist()) if template.is_valid else set()
-    removed = {element for element, subtree in subtree_hashes(elements).items() if subtree in recurring}
-    return main_text(elements, removed), sum(element.parent.block not in removed for element in removed)

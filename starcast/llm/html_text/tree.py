@@ -1,19 +1,19 @@
-"""The elements of a page, however sloppy its markup, with a hash of each subtree."""
+"""The elements of a page, however sloppy its markup, and the text in them."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from html import unescape
 
-from xxhash import xxh3_64_hexdigest
-
-# The elements that start a new block of text, and those that never have content.
+# The elements that start a new block of text, the headings among them, and those that never have content.
 BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Any block ends an open paragraph or head. These end further elements whose end tags may be left out.
@@ -34,72 +34,95 @@ _MARKUP = re.compile(
         |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_UNUSUAL_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 
 
 class Element:
-    """An element whose ``children`` are elements and texts. ``block`` is the nearest block at or above it."""
+    """The ``number``-th element of a page. Its ``children`` are elements and texts, and ``block`` is at or above it."""
 
-    __slots__ = ("attributes", "block", "children", "digest", "in_article", "parent", "path", "tag")
+    __slots__ = ("attributes", "block", "children", "in_article", "in_link", "number", "parent", "tag")
 
-    def __init__(self, tag: str, attributes: str, parent: Element | None):
-        self.tag, self.attributes, self.parent = tag, attributes, parent
+    def __init__(self, number: int, tag: str, attributes: str, parent: Element | None):
+        self.number, self.tag, self.attributes, self.parent = number, tag, attributes, parent
         self.children: list[Element | str] = []
         self.block = self if parent is None or tag in BLOCKS else parent.block
         self.in_article = tag == "article" or (parent is not None and parent.in_article)
-        self.path = self.digest = ""
+        self.in_link = (tag == "a" and "href" in attributes) or (parent is not None and parent.in_link)
+
+    def ancestors(self) -> Iterator[Element]:
+        """The elements above this one, the nearest first."""
+        element = self
+        while element := element.parent:
+            yield element
+
+    def n_own_chars(self) -> int:
+        """The length of the texts that lie directly in this element."""
+        return sum([len(child.strip()) for child in self.children if isinstance(child, str)])
 
 
 def parse(html: str) -> list[Element]:
-    """All elements in page order, after a root without a tag."""
-    root = current = Element("", "", None)
-    elements, n_open, parts = [root], Counter(), _MARKUP.split(html)
+    """All elements in page order, after a root without a tag. It takes linear time."""
+    root = current = Element(0, "", "", None)
+    elements, still_open, parts = [root], defaultdict(list), _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))
 
     def close(tag: str) -> None:
         nonlocal current
-        while True:
-            closed, current = current.tag, current.parent
-            n_open[closed] -= 1
-            if closed == tag:
-                return
+        while still_open[current.tag].pop().tag != tag:
+            current = current.parent
+        current = current.parent
 
     root.children.append(unescape(parts[0].removeprefix("\ufeff")))
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         tag = tag and tag.lower()
         if slash:
-            if n_open[tag] and (tag in BLOCKS or _is_open_in_block(current, tag)):
+            # A stray end tag of bold or linked text must not end the paragraph that it stands in.
+            alike = still_open[tag]
+            if alike and (tag in BLOCKS or current.block.tag != "p" or alike[-1].block is current.block):
                 close(tag)
         elif tag:
             if tag in BLOCKS and tag != "br":
                 while current.block.tag in ("p", "head") or current.block.tag in _ALSO_ENDS.get(tag, ()):
                     close(current.block.tag)
-            elements.append(Element(tag, attributes, current))
+            elements.append(Element(len(elements), tag, attributes, current))
             current.children.append(elements[-1])
             if tag not in _VOID and not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
                 current = elements[-1]
-                n_open[tag] += 1
+                still_open[tag].append(current)
         if text:
             current.children.append(unescape(text))
     return elements
 
 
-def _is_open_in_block(current: Element, tag: str) -> bool:
-    """A stray end tag of bold or linked text must not end the paragraph that it stands in."""
-    if current.block.tag != "p":
-        return True
-    while current.tag not in (tag, "p"):
-        current = current.parent
-    return current.tag == tag
-
-
-def subtree_hashes(elements: list[Element]) -> dict[Element, int]:
-    """For each block with text, a hash of its tags, its words and the path that leads to it.
-
-    Attributes are left out, as they often vary from page to page within a template.
-    """
-    for element in elements[1:]:
-        element.path = xxh3_64_hexdigest(f"{element.parent.path}/{element.tag}".encode())
-    for element in reversed(elements):
-        parts = [child.strip() if isinstance(child, str) else child.digest for child in element.children]
-        if any(parts):
-            element.digest = xxh3_64_hexdigest("<".join([element.path, *filter(None, parts)]).encode())
-    return {element: int(element.digest, 16) >> 1 for element in elements if element.digest and element.tag in BLOCKS}
+def with_descendants(elements: list[Element], some: Iterable[Element]) -> set[Element]:
+    """Some of a page's elements and all that lie below them."""
+    found = set(some)
+    for element in elements if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def enclosing(some: list[Element]) -> Element:
+    """The smallest element that is or holds each of some."""
+    first, around = min(element.number for element in some), max(some, key=lambda element: element.number)
+    while around.number > first:
+        around = around.parent
+    return around
+
+
+def text_of(parts: list[Element], skipped: Collection[Element]) -> str:
+    """The blocks of text in some subtrees, one per line, without those that are ``skipped``."""
+    blocks, waiting = [[]], [node for part in reversed(parts) for node in (part, None)]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, str):
+            blocks[-1].append(node)
+        elif node is None:
+            blocks.append([])
+        else:
+            border = [None] if node.tag in BLOCKS else []
+            waiting += border if node in skipped else [*border, *reversed(node.children), *border]
+    lines = (_UNUSUAL_SPACE.sub(" ", "".join(block)).strip(" ") for block in blocks if block)
+    return "\n".join(line for line in lines if line and not line.isspace())

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.support import table
@@ -47,13 +48,18 @@ def odd_rows(long_words=60_000):
     ]
 
 
-def documents(spark, rows):
-    """Rows of ``doc_id, text`` with the ``CLASHING`` columns beside them."""
-    return with_clashes(table(spark, rows, "doc_id bigint, text string"))
+def stored_rows(data_dir, name="documents", columns=("doc_id", "text")):
+    """The rows of a table of a data folder, as tuples."""
+    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def with_clashes(rows):
-    return rows.withColumns({name: F.lit(f"my {name}") for name in CLASHING})
+def documents(spark, rows, *more_names):
+    """Rows of ``doc_id, text`` with the ``CLASHING`` columns, and any more, beside them."""
+    return with_clashes(table(spark, rows, "doc_id bigint, text string"), *more_names)
+
+
+def with_clashes(rows, *more_names):
+    return rows.withColumns({name: F.lit(f"my {name}") for name in (*CLASHING, *more_names)})
 
 
 def clashes_survive(rows, replaced=()):

@@ -2,17 +2,18 @@
 
 import html
 import re
+import time
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import queries
-from starcast.llm.html_text import extract_main_text
+from starcast.llm.dataset import read_table
+from starcast.llm.html_text import count_subtrees, extract_main_text, site_templates
 from starcast.llm.html_text.article import main_text
-from starcast.llm.html_text.tree import parse
-from tests.llm.support import clashes_survive, prose, with_clashes
+from starcast.llm.html_text.tree import BLOCKS, parse
+from tests.llm.support import clashes_survive, prose, stored_rows, with_clashes
 
 
 def pages(spark, rows):
@@ -41,20 +42,49 @@ def plain_page(story):
         ("<nav>a menu longer than the rest</nav><div class=no-ads><article><h1>Title</h1><p>story", "Title\nstory"),
         ("<h1>Title</h1><div><h2>History</h2><p>story</div><div> <h2>2 Comments</h2><p>nice", "Title\nHistory\nstory"),
         ("<div><a href=/a>Home</a> | <a href=/b>News</a></div><div><p>see <a href=/c>it</a> there", "see it there"),
-        ("<div><p>a word from us</div><div><h1>Title</h1><p>the story, at length</div>", "Title\nthe story, at length"),
-        ("<article>one</article><article>two</article>", "one"),
+        ("<div><p>a kicker</div><div><h1>Title</h1><p>the story</div>", "a kicker\nTitle\nthe story"),
+        ("<article>part one</article><p>tip</p><article>part two</article>", "part one\npart two"),
+        ("<body class=has-sidebar><h2>Title</h2><p>story<div class=sidebar><h2>More</h2>x", "Title\nstory"),
+        ("<body class=sidebar-left><div class='page sidebar'><h2>Title</h2><p>story</div>x", "Title\nstory\nx"),
+        ("<article class='post tag-cookies'><h2>Title</h2><p>story</article><article class=comment>x", "Title\nstory"),
+        ("<article><p>story<section><h2>Related work</h2><p>others", "story\nRelated work\nothers"),
+        ("<article><p>story<section id=discussion><p>thus", "story\nthus"),
+        ("<p>story<div id=cookies><h2>Cookies</h2><p>bake</div><div id=cookies>accept", "story\nCookies\nbake"),
+        ("<article><p>story<ol><li><a href=/a>A paper</a><li><a href=/b>A book</a>", "story\nA paper\nA book"),
+        ("<h1>Title</h1><p>the whole story<h2>Sources</h2><ul><li><a href=/a>A", "Title\nthe whole story\nSources\nA"),
+        ("<p>hello<main><h1>Title</h1><article><p>the story", "Title\nthe story"),
+        ("<div><h1>Title</h1><p>the story</div><article>teaser</article>", "Title\nthe story\nteaser"),
     ],
 )
 def test_the_article_is_picked_out_of_sloppy_markup(markup, text):
     assert main_text(parse(markup)) == text
 
 
+@pytest.mark.parametrize("lead", [5, 25, 35, 60, 95])
+def test_the_length_of_the_lead_has_no_say_in_what_is_kept(lead):
+    markup = f"<div><h1>Title</h1><p>{'a' * lead}</p></div><div><p>{'b' * (100 - lead)}</p></div>"
+    assert main_text(parse(markup)) == f"Title\n{'a' * lead}\n{'b' * (100 - lead)}"
+
+
+def test_character_references_of_any_length_are_decoded():
+    assert main_text(parse(f"<p>&#{'0' * 5000}65; &#{'7' * 5000}; &#x{'f' * 5000};")) == "A \ufffd \ufffd"
+
+
+def test_stray_end_tags_under_deep_nesting_take_linear_time():
+    started = time.process_time()
+    assert main_text(parse("<b><p>" + "<i>" * 100_000 + "x" + "</b>" * 100_000)) == "x"
+    assert time.process_time() - started < 20
+
+
 def test_deep_and_broken_markup_is_read_whole():
     assert main_text(parse("<div><span>" * 20_000 + "deep" + "</i>" * 20_000)) == "deep"
     assert main_text(parse("<p>text" + "<a b='" * 50_001)) == "text"
 
 
-def test_only_what_recurs_across_a_hosts_own_stories_is_removed(spark):
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0], ids=["broadcast", "shuffled in lots"])
+def test_only_what_recurs_across_a_hosts_own_stories_is_removed(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(site_templates, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(site_templates, "_PAGES_PER_LOT", 2)
     whole = "Welcome to our site\n{}\nTell your friends!".format
     long = prose(0, 100_000).replace("\n", " ")
     cases = [
@@ -73,14 +103,87 @@ def test_only_what_recurs_across_a_hosts_own_stories_is_removed(spark):
     assert clashes_survive(found) and {row.host for row in found} == {"mine"}
 
 
+def words(seed, n):
+    return prose(seed, n).replace("\n", " ")
+
+
+def changing_page(number):
+    """A story, and its page on a site whose furniture has other words each time and no telling tag or name."""
+    story = [words(f"title {number}", 4), words(f"lead {number}", 15), *(words(f"{number} {n}", 80) for n in range(3))]
+    menu = "".join(f"<li>{words(f'menu {number} {n}', 1)}" for n in range(3 + number % 4))
+    body = "".join(f"<p>{paragraph}" for paragraph in story[2:])
+    return "\n".join(story), (
+        f"<body class=page-{number}><div class=a><ul>{menu}</ul></div><div class=b>{words(f'ad {number}', 9)}</div>"
+        f"<div class=c><div class=d><h2>{story[0]}</h2><p>{story[1]}</div><div class=e>{body}</div></div>"
+        f"<div class=f><h3>{words(f'side {number}', 2)}</h3><p>{words(f'tip {number}', 12)}</div>"
+    )
+
+
+def test_furniture_whose_words_change_is_removed_by_its_shape(spark):
+    stories = {f"http://news.example/{number}": changing_page(number) for number in range(8)}
+    stories["http://news.example/other-layout"] = "a note\nand its end", "<body><div class=b>a note</div>and its end"
+    found = extract_main_text(pages(spark, [(url, page) for url, (_, page) in stories.items()]), markup_rules=False)
+    assert {row.url: row.text for row in found.collect()} == {url: story for url, (story, _) in stories.items()}
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_what_all_recipes_of_a_host_have_in_common_stays(spark, tag):
+    recipes = [[f"Dish {n}", "Ingredients", "salt", words(n, 5), "Method", "Heat it.", words(-n, 40)] for n in range(6)]
+    page = f"<{tag}>" + "<h1>{}</h1><h2>{}</h2><ul><li>{}<li>{}</ul><div><h2>{}</h2></div><p>{}<div>Buy pans</div><p>{}"
+    found = extract_main_text(pages(spark, [("http://food.example", page.format(*recipe)) for recipe in recipes]))
+    assert sorted(row.text.split("\n") for row in found.collect()) == sorted(recipes)
+
+
+def spelled_out(element, path=(), place=()):
+    """The wording and the shape of an element as nested values, and those of all blocks in it, or None without text."""
+    name = re.search(r"class=[\"']?([a-z]+)", element.attributes) if element.tag != "body" else None
+    path, place = (*path, element.tag), (*place, element.tag, name and name[1])
+    parts = [child.strip() if isinstance(child, str) else spelled_out(child, path, place) for child in element.children]
+    if not (parts := list(filter(None, parts))):
+        return None
+    inner = [part for part in parts if not isinstance(part, str)]
+    wording = path, tuple(part if isinstance(part, str) else part[0] for part in parts)
+    shape = place, frozenset(part[1] for part in inner)
+    own = [(wording, shape)] * (element.tag in BLOCKS or not element.tag)
+    return wording, shape, own + [block for part in inner for block in part[2]]
+
+
+def test_subtree_counts_match_those_of_the_spelled_out_subtrees(spark, data_dir):
+    rows = stored_rows(data_dir, "pages", ["url", "html"])
+    rows += [(f"http://news.example/{number}", changing_page(number % 6)[1]) for number in range(9)]
+    stories = {(url.split("/")[2].lower(), main_text(parse(page))): (url, page) for url, page in rows if url and page}
+    wordings, shapes = Counter(), Counter()
+    for (host, _), (_, page) in stories.items():
+        own_wordings, own_shapes = zip(*spelled_out(parse(page)[0])[2])
+        wordings.update({(host, wording) for wording in own_wordings})
+        shapes.update({(host, shape) for shape in own_shapes})
+    counted = count_subtrees(pages(spark, 2 * list(stories.values())))
+    for found, expected in zip(counted, (Counter(host for host, _ in stories), shapes, wordings)):
+        assert Counter(row.n_pages for row in found.collect()) == Counter(expected.values())
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
-def test_the_query_returns_the_article_of_every_page(spark, data_dir):
+def declared_articles(data_dir):
     expected = {}
-    for page in pq.read_table(f"{data_dir}/pages.parquet").to_pylist():
-        blocks = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page["html"], re.DOTALL)[1])
+    for page_id, url, page in stored_rows(data_dir, "pages", ["page_id", "url", "html"]):
+        blocks = re.split(r"<[^>]*>", "".join(re.findall(r"<article>(.*)</article>", page or "", re.DOTALL)))
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        expected[page["page_id"]] = page["url"], text, len(text)
-    assert {row.page_id: row[1:4] for row in queries.page_texts(spark, data_dir).collect()} == expected
+        expected[page_id] = url, text, len(text)
+    return expected
+
+
+def test_the_query_returns_the_article_of_every_page(spark, data_dir):
+    found = {row.page_id: row[1:4] for row in queries.page_texts(spark, data_dir).collect()}
+    assert found == declared_articles(data_dir)
+
+
+def test_templates_alone_leave_the_article_on_every_host_with_ten_pages(spark, data_dir):
+    found = extract_main_text(read_table(spark, data_dir, "pages"), markup_rules=False).collect()
+    expected, n_pages = declared_articles(data_dir), Counter(row.url.split("/")[2].lower() for row in found)
+    on_large_hosts = [row for row in found if n_pages[row.url.split("/")[2].lower()] >= 10]
+    assert on_large_hosts
+    assert all((row.text, row.n_template_blocks) == (expected[row.page_id][1], 3) for row in on_large_hosts)
+    assert all(expected[row.page_id][1] in row.text for row in found)
