@@ -1,7 +1,8 @@
 """Exact deduplication against a lasting index of text digests, with DataFrame functions only.
 
-The index is Parquet, bucketed and sorted by digest. A new batch is merged against it bucket by bucket, so however
-large the index grows it is never shuffled, and only the digests that it lacks are appended.
+The index is a few Parquet *segments*, all bucketed alike, each with one file per bucket that is sorted by digest. New
+digests are merged against these files in their stored order, so however large the index grows it is read once and
+neither shuffled nor sorted. Those that it lacks become a new segment.
 """
 
 from __future__ import annotations
@@ -9,21 +10,22 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.staging import document_key, keep_documents, stage, stage_measured
+from starcast.llm.staging import document_key, keep_documents, prefer_setting, stage, stage_measured
 from starcast.sources import files
 
 # The runs of white space that are not a single space already.
 _UNUSUAL_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
+_ENTRY = "digest binary, keep_id bigint, batch string"
 _MIN_BUCKETS = 16
 _DIGESTS_PER_BUCKET = 2_000_000
+_MAX_SEGMENTS = 8
 
 
 def text_digest(text: Column | str) -> Column:
@@ -31,97 +33,132 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), _UNUSUAL_SPACE, " "), 256))
 
 
+@dataclass(frozen=True)
+class Layout:
+    """One ``version`` of an index: its ``n_buckets``, and the number of entries in each of its ``segments``."""
+
+    version: int
+    n_buckets: int
+    segments: dict[str, int]
+
+
 @dataclass(frozen=True)
 class DigestIndex:
-    """The index at ``path``. Its first batch creates it, with ``n_buckets`` or as many as suit that batch.
+    """The index at ``path``, with at least ``min_buckets``. It takes more as it grows, and merges its small segments.
 
-    Each entry names the batch and the document that brought a text first. Adding a batch again, say after a failure
-    that left it half appended, therefore gives the same answers. An index has one writer at a time.
+    Each entry names the batch and the document that brought a text first, and a segment appears whole or not at all.
+    Adding a batch again after a failure therefore gives the same answers. An index has one writer at a time.
     """
 
     spark: SparkSession
     path: str
-    n_buckets: int | None = None
+    min_buckets: int = _MIN_BUCKETS
 
-    def add(self, docs: DataFrame, batch: str) -> DataFrame:
+    def add(self, docs: DataFrame, batch: str, n_parts: int = 1) -> DataFrame:
         """Index a batch of documents. Returns ``doc_id, keep_id, group_size, kept, digest, key`` for each row.
 
+        The batch goes in as ``n_parts`` of rising ``doc_id``, each merged against all before it. That bounds the work
+        which a failure undoes, and does not change the result.
+
         Of texts with the same ``text_digest`` one row stays: that of an earlier batch if there is one, or else the
         one with the smallest id, nulls last. Of repeated rows exactly one is ``kept``. ``group_size`` counts the
         batch's rows with that text. Texts are hashed whole, other columns are ignored, and an empty batch adds nothing.
         """
         rows = docs.select(document_key(), text_digest("text").alias("digest"))
-        rows, measured = stage_measured(rows.withColumn("row", F.monotonically_increasing_id()), "digests")
-        groups = rows.groupBy("digest").agg(F.min(F.struct("key", "row")).alias("first"), F.count("*").alias("size"))
-
-        n_buckets = self._bucket_count(measured["n"])
-        with self._table(n_buckets) as table:
-            entries = groups.select("digest", F.col("first.key.doc_id").alias("keep_id"), F.lit(batch).alias("batch"))
-            _append(unseen(entries, self.spark.table(table)), table, n_buckets)
-            owners = stage(groups.join(self.spark.table(table).hint("merge"), "digest"), "digest-owners")
+        quantiles = ", ".join(f"{(part + 1) / n_parts}D" for part in range(n_parts))
+        rows, measured = stage_measured(
+            rows.withColumn("row", F.monotonically_increasing_id()),
+            "digests",
+            last_ids=f"nvl(percentile_approx(key.doc_id, array({quantiles})), array())",
+        )
+        part = sum((F.expr(f"int(nvl(key.doc_id > {last}, true))") for last in measured["last_ids"][:-1]), F.lit(0))
+        self._make_room(measured["n"])
+        for number in range(n_parts):
+            self._append(self.unseen(rows.where(part == number).select("digest", "key.doc_id"), batch))
 
-        is_owner = (F.col("batch") == batch) & F.col("keep_id").eqNullSafe(F.col("key.doc_id"))
+        groups = rows.groupBy("digest").agg(F.min(F.struct("key", "row")).alias("first"), F.count("*").alias("size"))
+        owners = stage(self._with_owners(groups), "digest-owners")
+        is_owner = (F.col("owner.batch") == batch) & F.col("owner.keep_id").eqNullSafe(F.col("key.doc_id"))
         kept = is_owner & (F.col("row") == F.col("first.row"))
         return rows.join(owners, "digest").select(
-            "key.doc_id", "keep_id", F.col("size").alias("group_size"), kept.alias("kept"), "digest", "key"
+            "key.doc_id", "owner.keep_id", F.col("size").alias("group_size"), kept.alias("kept"), "digest", "key"
         )
 
-    def new_documents(self, docs: DataFrame, batch: str) -> DataFrame:
+    def new_documents(self, docs: DataFrame, batch: str, n_parts: int = 1) -> DataFrame:
         """``add`` a batch and return its kept rows, with all their columns."""
-        return keep_documents(docs, stage(self.add(docs, batch).where("kept").select("key"), "kept"))
-
-    def compacted(self, path: str, n_buckets: int | None = None) -> DigestIndex:
-        """A copy at a new ``path`` with one sorted file per bucket, in ``n_buckets`` or as many as suit it now.
-
-        Every batch adds a file to each bucket, and a bucket is read by one task, so an index that has grown far beyond
-        its first batch should be replaced in this way. This index stays as it is. Use the copy only if this returns.
-        """
-        files.require_inputs(self.spark, f"{self.path}/layout.json")
-        files.require_apart(self.spark, path, self.path)
-        if files.exists(self.spark, path):
-            raise FileExistsError(f"{path} exists already")
-        copy = DigestIndex(self.spark, path, n_buckets)
-        with self.entries() as entries:
-            n_buckets = copy._bucket_count(entries.count())
-            with copy._table(n_buckets) as table:
-                _append(entries, table, n_buckets)
-        return copy
-
-    @contextmanager
-    def entries(self) -> Iterator[DataFrame]:
-        """The bucketed rows ``digest, keep_id, batch``, for use inside the block."""
-        with self._table(self._bucket_count(0)) as table:
-            yield self.spark.table(table)
-
-    def _bucket_count(self, n_rows: int) -> int:
-        layout = f"{self.path}/layout.json"
-        if not files.exists(self.spark, layout):
-            n_buckets = self.n_buckets or max(_MIN_BUCKETS, math.ceil(n_rows / _DIGESTS_PER_BUCKET))
-            # Writing the draft there also creates the folder that the table reads.
-            draft = f"{self.path}/digests/_{uuid.uuid4().hex}.draft"
-            files.create_text(self.spark, layout, json.dumps({"n_buckets": n_buckets}), draft)
-        return json.loads(files.read_text(self.spark, layout))["n_buckets"]
-
-    @contextmanager
-    def _table(self, n_buckets: int) -> Iterator[str]:
-        """Spark knows of buckets only through its catalog. The table is external: dropping it keeps the files."""
-        name = f"starcast_digests_{uuid.uuid4().hex}"
-        location = files.qualified(self.spark, f"{self.path}/digests").replace("\\", "\\\\").replace("'", "\\'")
+        return keep_documents(docs, self.add(docs, batch, n_parts))
+
+    def unseen(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The entries for those rows of ``digest, doc_id`` that the index lacks, by sort-merge anti-joins."""
+        entries = rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.lit(batch).alias("batch"))
+        entries = entries.repartition(self.layout().n_buckets, "digest")
+        return reduce(lambda left, segment: left.join(segment, "digest", "left_anti"), self.segments(), entries)
+
+    def compact(self, n_buckets: int | None = None) -> None:
+        """Merge all segments into one, with the present number of buckets or another. The old files stay on disk."""
+        layout = self.layout()
+        self._merge(list(layout.segments), n_buckets or layout.n_buckets)
+
+    def layout(self) -> Layout:
+        """The present version. A folder under ``segments`` that it does not name is no longer read."""
+        if latest := files.last_match(self.spark, f"{self.path}/layouts/*.json"):
+            return Layout(**json.loads(files.read_text(self.spark, latest)))
+        return Layout(0, self.min_buckets, {})
+
+    def segments(self, names: list[str] | None = None) -> list[DataFrame]:
+        """The rows ``digest, keep_id, batch`` of each segment, or of some, ready to be merged against."""
+        prefer_setting(self.spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+        layout = self.layout()
+        return [self._read(name, layout.n_buckets) for name in (layout.segments if names is None else names)]
+
+    def _with_owners(self, groups: DataFrame) -> DataFrame:
+        """Add each digest's entry as ``owner``, from whichever segment has it."""
+        owned = groups.repartition(self.layout().n_buckets, "digest")
+        owned = owned.withColumn("owner", F.expr("CAST(NULL AS struct<keep_id: bigint, batch: string>)"))
+        for segment in self.segments():
+            found = owned.join(segment.selectExpr("digest", "struct(keep_id, batch) AS entry"), "digest", "left")
+            owned = found.withColumn("owner", F.coalesce("owner", "entry")).drop("entry")
+        return owned
+
+    def _make_room(self, n_rows: int) -> None:
+        """Once the buckets would be overfull, rewrite the index with room for twice its entries."""
+        layout = self.layout()
+        needed = math.ceil((n_rows + sum(layout.segments.values())) / _DIGESTS_PER_BUCKET)
+        if needed > layout.n_buckets:
+            self.compact(2 * needed)
+
+    def _append(self, entries: DataFrame) -> None:
+        layout = self._publish(entries, self.layout().n_buckets, replaced=[])
+        if len(layout.segments) > _MAX_SEGMENTS:
+            self._merge(sorted(layout.segments, key=layout.segments.get)[: _MAX_SEGMENTS // 2], layout.n_buckets)
+
+    def _merge(self, names: list[str], n_buckets: int) -> None:
+        entries = self.spark.read.schema(_ENTRY).parquet(*map(self._folder, names))
+        self._publish(entries.repartition(n_buckets, "digest"), n_buckets, replaced=names)
+
+    def _publish(self, entries: DataFrame, n_buckets: int, replaced: list[str]) -> Layout:
+        """Write entries that are partitioned by bucket as a new segment, in place of some others."""
+        name, written, before = uuid.uuid4().hex, Observation(), self.layout()
+        writer = entries.observe(written, F.count("*").alias("n")).write.bucketBy(n_buckets, "digest").sortBy("digest")
+        writer.saveAsTable(f"starcast_{name}", "parquet", path=self._folder(name))
+        self.spark.sql(f"DROP TABLE starcast_{name}")
+
+        sizes = before.segments | {name: written.get["n"]} | dict.fromkeys(replaced, 0)
+        layout = Layout(before.version + 1, n_buckets, {segment: n for segment, n in sizes.items() if n})
+        path = f"{self.path}/layouts/{layout.version:012d}.json"
+        files.create_text(self.spark, path, json.dumps(asdict(layout)), f"{self.path}/layouts/{name}.draft")
+        return layout
+
+    def _read(self, name: str, n_buckets: int) -> DataFrame:
+        """Spark knows of buckets only through its catalog. The table is external, so its files and plan outlast it."""
+        table, location = f"starcast_{uuid.uuid4().hex}", self._folder(name).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE {name} (digest binary, keep_id bigint, batch string) USING parquet "
+            f"CREATE TABLE {table} ({_ENTRY}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {n_buckets} BUCKETS LOCATION '{location}'"
         )
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE {name}")
-
-
-def unseen(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """The rows whose ``digest`` the index lacks, by a sort-merge anti-join."""
-    return rows.join(index.hint("merge"), "digest", "left_anti")
-
+        segment = self.spark.table(table).hint("merge")
+        self.spark.sql(f"DROP TABLE {table}")
+        return segment
 
-def _append(entries: DataFrame, table: str, n_buckets: int) -> None:
-    """Write each bucket from one task, so that it gets one new file and not one from every task."""
-    entries.repartitionById(n_buckets, F.pmod(F.hash("digest"), F.lit(n_buckets))).write.insertInto(table)
+    def _folder(self, name: str) -> str:
+        return files.qualified(self.spark, f"{self.path}/segments/{name}")

@@ -19,6 +19,7 @@ from starcast.llm.sharding import assign_shards
 from starcast.llm.suffix_dedup import find_repeats
 from starcast.workspace import scratch_folder
 
+N_INDEX_PARTS = 2
 N_SHARDS = 16
 N_SEGMENTATIONS = 4
 N_MATCHES = 50
@@ -64,9 +65,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the documents by their text, white space aside, and tell for each which of its copies stays."""
+    """Index the documents by their text, white space aside, in halves of rising id, and tell which copies stay."""
     index = DigestIndex(spark, scratch_folder(spark, "digest-index"))
-    verdicts = index.add(read_table(spark, data_dir, "documents"), batch="documents")
+    verdicts = index.add(read_table(spark, data_dir, "documents"), batch="documents", n_parts=N_INDEX_PARTS)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -1,6 +1,6 @@
 """Intermediate tables of the corpus operators, and the key that leads from them back to the documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.workspace import BROADCAST_ROWS, store_measured
@@ -8,18 +8,19 @@ from starcast.workspace import BROADCAST_ROWS, store_measured
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def prefer_setting(spark: SparkSession, key: str, value: str) -> None:
+    """Apply a setting that the session leaves open. It is not taken back, which would race with concurrent jobs."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def stage_measured(table: DataFrame, name: str, **aggregates: str) -> tuple[DataFrame, dict]:
     """Write a table to the shared folder, and return it with its number of rows ``n`` and any other aggregates.
 
     The shuffles behind it are freed at once. They can be as large as the corpus, and would otherwise pile up.
     """
-    settings = table.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return store_measured(table, name, n="count(*)", **aggregates)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    prefer_setting(table.sparkSession, _FREE_SHUFFLES, "true")
+    return store_measured(table, name, n="count(*)", **aggregates)
 
 
 def stage(table: DataFrame, name: str) -> DataFrame:
@@ -45,7 +46,16 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(stored_type).alias("key")
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``key``. Rows with the same id and text count as one."""
-    distinct = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return distinct.join(keys.select("key"), "key", "left_semi").select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are ``kept`` according to one verdict per row and its ``key``.
+
+    Most rows stay, so only the keys that lose one are joined, and only repeated rows are grouped to keep one of them.
+    """
+    losing = verdicts.groupBy("key").agg(F.expr("bool_and(kept) AS all_kept"), F.expr("bool_or(kept) AS one_kept"))
+    losing, total = stage_measured(losing.where("NOT all_kept"), "dropped", n_repeated="count_if(one_kept)")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    kept = rows.join(as_lookup(losing, 3 * total["n"]), "key", "left_anti")
+    if total["n_repeated"]:
+        repeated = rows.join(as_lookup(losing.where("one_kept"), 3 * total["n_repeated"]), "key", "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["key"]))
+    return kept.select("row.*")

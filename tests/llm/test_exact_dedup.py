@@ -1,13 +1,14 @@
 import hashlib
 import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from starcast.llm import queries
-from starcast.llm.exact_dedup import DigestIndex, text_digest, unseen
-from tests.llm.support import clashes_survive, documents, id_order, odd_rows
+from starcast.llm.exact_dedup import DigestIndex, text_digest
+from tests.llm.support import clashes_survive, documents, id_order, odd_rows, stored_rows
 from tests.support import assert_matches_sql
 
 
@@ -15,16 +16,29 @@ def sha256(text):
     return hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()).digest()
 
 
-def test_the_smallest_id_of_equal_texts_stays(spark, tmp_path):
-    spaced = [(7, "a b"), (3, "a \n\x0b b"), (5, "a\tb"), (4, " a b"), (6, "a\u00a0b"), (8, "A b"), (7, "a  b")]
-    rows = odd_rows() + spaced
-    found = DigestIndex(spark, str(tmp_path), 3).add(documents(spark, rows), "first").collect()
+def assert_matches_brute_force(found, rows):
+    """``found`` has tuples of the id, the id that stays, the size of the group, whether it is kept, and the digest."""
+    digests = [sha256(text) for _, text in rows]
+    sizes, first = Counter(digests), {}
+    for (doc_id, _), digest in sorted(zip(rows, digests), key=lambda entry: id_order(entry[0][0])):
+        first.setdefault(digest, doc_id)
+    expected = [(doc_id, first[digest], sizes[digest], digest) for (doc_id, _), digest in zip(rows, digests)]
+    assert Counter((*row[:3], row[4]) for row in found) == Counter(expected)
+    assert Counter((row[4], row[0]) for row in found if row[3]) == Counter(first.items())
+
+
+def stored_digests(index):
+    """The digests in each file of the segments that are in use."""
+    files = [file for name in index.layout().segments for file in Path(index.path, "segments", name).glob("*.parquet")]
+    return [pq.read_table(file)["digest"].to_pylist() for file in files]
 
-    sizes = Counter(sha256(text) for _, text in rows)
-    first = {digest: min((i for i, text in rows if sha256(text) == digest), key=id_order) for digest in sizes}
-    expected = [(i, first[sha256(text)], sizes[sha256(text)], sha256(text)) for i, text in rows]
-    assert Counter((row.doc_id, row.keep_id, row.group_size, row.digest) for row in found) == Counter(expected)
-    assert Counter((row.digest, row.doc_id) for row in found if row.kept) == Counter(first.items())
+
+@pytest.mark.parametrize("n_parts", [1, 3])
+def test_the_smallest_id_of_equal_texts_stays(spark, tmp_path, n_parts):
+    spaced = [(7, "a b"), (3, "a \n\x0b b"), (5, "a\tb"), (4, " a b"), (6, "a\u00a0b"), (8, "A b"), (7, "a  b")]
+    rows = [*odd_rows(), *spaced, (2000, "a b")]
+    found = DigestIndex(spark, str(tmp_path), 3).add(documents(spark, rows, "owner", "first"), "first", n_parts)
+    assert_matches_brute_force(found.collect(), rows)
 
 
 def test_the_index_lasts_and_a_batch_can_be_added_again(spark, tmp_path):
@@ -38,33 +52,47 @@ def test_the_index_lasts_and_a_batch_can_be_added_again(spark, tmp_path):
     assert add([(10, "old news"), (11, "other")], "monday") == [10, 11]
     assert add(tuesday, "tuesday") == add(tuesday, "tuesday") == [12]
 
-    parts = [pq.read_table(part)["digest"].to_pylist() for part in tmp_path.glob("digests/*.parquet")]
+    parts = stored_digests(DigestIndex(spark, str(tmp_path)))
     assert sum(map(len, parts)) == 3
     assert all(part == sorted(part) for part in parts)
 
 
-def test_a_compacted_index_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path):
-    rows, index = [(i, f"text {i}") for i in range(61)], DigestIndex(spark, str(tmp_path / "old"), 2)
-    for first in (0, 30):
-        index.add(documents(spark, rows[first : first + 30]), f"from {first}")
-    compacted = index.compacted(str(tmp_path / "new"), 3)
+def test_a_growing_index_merges_its_segments_takes_more_buckets_and_knows_the_same_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starcast.llm.exact_dedup._MAX_SEGMENTS", 4)
+    monkeypatch.setattr("starcast.llm.exact_dedup._DIGESTS_PER_BUCKET", 30)
+    rows, index = [(i, f"text {i}") for i in range(61)], DigestIndex(spark, str(tmp_path), 2)
+    index.add(documents(spark, rows[:60]), "first", n_parts=5)
+    assert (index.layout().n_buckets, sorted(index.layout().segments.values())) == (2, [12, 12, 12, 24])
+    assert [row.doc_id for row in index.new_documents(documents(spark, rows), "all").collect()] == [60]
+    assert (index.layout().n_buckets, list(index.layout().segments.values())) == (10, [60, 1])
 
-    parts = [pq.read_table(part)["digest"].to_pylist() for part in tmp_path.glob("new/digests/*.parquet")]
-    assert len(parts) == 3 and sum(map(len, parts)) == 60 and all(part == sorted(part) for part in parts)
-    assert [row.doc_id for row in compacted.new_documents(documents(spark, rows), "all").collect()] == [60]
-    with pytest.raises(FileExistsError):
-        index.compacted(compacted.path)
+    index.compact(3)
+    parts = stored_digests(index)
+    assert len(parts) == 3 and sum(map(len, parts)) == 61 and all(part == sorted(part) for part in parts)
 
 
-def test_the_anti_join_merges_without_shuffling_the_index_or_calling_python(spark, tmp_path):
+def test_the_anti_join_reads_each_segment_once_in_its_stored_order_and_calls_no_python(spark, tmp_path):
     docs, index = documents(spark, [(i, f"text {i}") for i in range(20)]), DigestIndex(spark, str(tmp_path), 4)
-    index.add(docs, "first")
-    with index.entries() as entries:
-        plan = unseen(docs.select(text_digest("text").alias("digest")), entries)._jdf.queryExecution().executedPlan()
-    assert re.search(r"SortMergeJoin .*LeftAnti", str(plan))
-    assert str(plan).count("Exchange") == 1 and "Bucketed: true" in str(plan)
-    assert "Python" not in str(plan)
+    index.add(docs, "first", n_parts=2)
+    unseen = index.unseen(docs.select(text_digest("text").alias("digest"), "doc_id"), "second")
+    plan = str(unseen._jdf.queryExecution().executedPlan())
+    assert len(re.findall(r"SortMergeJoin .*LeftAnti", plan)) == plan.count("Bucketed: true") == 2
+    assert not re.search(r"Exchange|Sort ", plan[plan.index("LocalTableScan") :])
+    assert "Python" not in plan
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
     assert_matches_sql(queries.exact_copies(spark, data_dir).toArrow(), data_dir, queries.EXACT_COPIES_SQL)
+
+
+def test_the_query_matches_brute_force_and_its_index_rejects_texts(spark, data_dir, monkeypatch):
+    n_rejected, unseen = [], DigestIndex.unseen
+
+    def counting(index, rows, batch):
+        n_rejected.append(rows.select("digest").distinct().count() - unseen(index, rows, batch).count())
+        return unseen(index, rows, batch)
+
+    monkeypatch.setattr(DigestIndex, "unseen", counting)
+    found = [(*row[:4], bytes.fromhex(row.text_sha256)) for row in queries.exact_copies(spark, data_dir).collect()]
+    assert_matches_brute_force(found, stored_rows(data_dir))
+    assert n_rejected[0] == 0 < n_rejected[1]
