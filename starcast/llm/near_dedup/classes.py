@@ -3,7 +3,8 @@
 Pairs are never listed. The first text of a bucket is its *pivot*, and all texts that share a bucket with one pivot
 form its *circle*. Every pair that shares a bucket lies in a circle, and a circle is searched for just enough links to
 connect it. A circle too large for one task is *crowded* and is split into tiles. The links that this misses are found
-in a second step, among the members that exact bounds do not rule out.
+in a second step, among the members that exact bounds do not rule out. Where those are many, they are first regrouped
+by their rarest shingles.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import owners_of
+from starcast.llm.near_dedup.prefixes import prefix_groups
 from starcast.llm.near_dedup.shingles import TOLERANCE, Shingles, may_reach, spanning_links
 from starcast.llm.near_dedup.signatures import NearDedupSettings, banded
 from starcast.llm.staging import as_lookup, document_key, keep_documents, stage, stage_lookup, stage_measured
@@ -25,6 +27,7 @@ _TEXT_LOAD = 200
 
 _CLASS = ["pivot", "root"]
 _TILE = ["pivot", "tile"]
+_MEMBER = ["node", "root", "text", "load", "is_stray"]
 
 
 def near_copy_classes(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
@@ -54,7 +57,7 @@ def near_copy_classes(docs: DataFrame, settings: NearDedupSettings = NearDedupSe
 
 def drop_near_copies(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """The kept row of each of the ``near_copy_classes``, with all its columns."""
-    return keep_documents(docs, stage(near_copy_classes(docs, settings).where("kept").select("key"), "kept"))
+    return keep_documents(docs, near_copy_classes(docs, settings))
 
 
 def _roots(docs: DataFrame, texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
@@ -151,12 +154,43 @@ def _strays(hopeful: DataFrame, settings: NearDedupSettings, n_tasks: int) -> Da
 
 
 def _stray_tiles(strays: DataFrame, hopeful: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Tiles in which the strays of each crowded circle meet all its hopeful members."""
-    grids = _tile_counts(strays, "n_rows", settings).join(_tile_counts(hopeful, "n_columns", settings), "pivot")
-    grids = stage_lookup(grids, "grids")
-    across = strays.join(grids, "pivot").withColumns({"row": _part("n_rows"), "column": _every_part("n_columns")})
-    down = hopeful.join(grids, "pivot").withColumns({"row": _every_part("n_rows"), "column": _part("n_columns")})
-    return across.unionByName(down).withColumn("tile", F.expr("row * n_columns + `column`"))
+    """Tiles in which each stray meets all the hopeful members that can be its near copies.
+
+    A circle's members are copied once for each tile that its strays fill. If that is more than once anywhere, the
+    ``prefix_groups`` of such circles take their place, provided that they need fewer copies.
+    """
+    flags = strays.select("pivot", "node", F.lit(True).alias("is_stray"))
+    members = stage(hopeful.join(flags, ["pivot", "node"], "left").fillna({"is_stray": False}), "strays")
+    members, n_copies = _in_grids(members.select("pivot", *_MEMBER), settings)
+    if n_copies["several_times"]:
+        firsts = [F.first(name).alias(name) for name in ("root", "text", "load")]
+        texts = members.where("n_rows > 1").groupBy("node").agg(*firsts, F.bool_or("is_stray").alias("is_stray"))
+        texts = stage(texts, "alike-texts")
+        groups = stage(prefix_groups(texts, settings), "regrouped")
+        groups, n_regrouped = _in_grids(groups.join(texts, "node"), settings)
+        if n_regrouped["in_all"] < n_copies["several_times"]:
+            members = members.where("n_rows = 1").unionByName(groups)
+    column, every_row = _part("n_columns"), F.sequence(F.lit(0), F.col("n_rows") - 1)
+    down = F.transform(every_row, lambda row: row * F.col("n_columns") + column)
+    first_of_row = _part("n_rows", deal=1) * F.col("n_columns")
+    across = F.sequence(first_of_row, first_of_row + F.col("n_columns") - 1)
+    return members.withColumn("tile", F.explode(F.when(F.col("is_stray"), F.array_union(down, across)).otherwise(down)))
+
+
+def _in_grids(members: DataFrame, settings: NearDedupSettings) -> tuple[DataFrame, dict]:
+    """Add the ``n_rows`` of tiles that a circle's strays fill and the ``n_columns`` that all do; count the copies."""
+
+    def n_tiles(condition: str) -> str:
+        return f"least(ceil(sum(if({condition}, load, 0)) / {settings.tile_shingles}), count_if({condition}))"
+
+    sizes = map(F.expr, [f"{n_tiles('is_stray')} AS n_rows", f"{n_tiles('true')} AS n_columns", "count(*) AS size"])
+    grids, total = stage_measured(
+        members.groupBy("pivot").agg(*sizes).where("n_rows > 0 AND size > 1"),
+        "grids",
+        in_all="nvl(sum(n_rows * size), 0)",
+        several_times="nvl(sum(if(n_rows > 1, n_rows * size, 0)), 0)",
+    )
+    return members.join(as_lookup(grids.drop("size"), 3 * total["n"]), "pivot"), total
 
 
 def _tile_counts(members: DataFrame, name: str, settings: NearDedupSettings) -> DataFrame:
@@ -168,10 +202,6 @@ def _part(n_parts: str, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(deal)), n_parts)
 
 
-def _every_part(n_parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
-
-
 def _links(tiles: DataFrame, settings: NearDedupSettings, n_tasks: int) -> DataFrame:
     """The ``spanning_links`` of each tile, as edges between the ``root`` of either text."""
 

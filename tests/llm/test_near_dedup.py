@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -6,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starcast.llm import queries
 from starcast.llm.near_dedup import NearDedupSettings, drop_near_copies, near_copy_classes
 from starcast.llm.near_dedup import classes as job
 from starcast.llm.near_dedup.shingles import Shingles, probability_jaccard, spanning_links
 from starcast.llm.near_dedup.signatures import signatures
-from tests.llm.support import clashes_survive, documents, edited, id_order, odd_rows, prose
+from tests.llm.support import clashes_survive, documents, edited, id_order, odd_rows, prose, stored_rows
 from tests.support import table
 
 
@@ -103,6 +105,40 @@ def test_large_classes_are_compared_only_where_they_might_link(spark):
     assert stray_classes(spark, [crowds[0], [*crowds[1], first]])[1] > 0
 
 
+def form_letters(n_letters, n_values):
+    """Letters of 300 words that differ only in twelve fields, each with one of a few values."""
+    form, rng = prose("form", 300).split(), random.Random(n_values)
+    fields = range(12, 300, 25)
+    letters = ({place: f"field{place}x{rng.randrange(n_values)}" for place in fields} for _ in range(n_letters))
+    return [" ".join(filled.get(place, word) for place, word in enumerate(form)) for filled in letters]
+
+
+def classes_of_letters(letters):
+    """No shingle repeats in a letter and each field has five, so near copies are those that agree in six fields."""
+    fields = np.array([letter.split()[12::25] for letter in letters])
+    linked, classes = (fields[:, None] == fields).sum(axis=2) >= 6, np.arange(len(letters))
+    while ((lowest := np.where(linked, classes, len(letters)).min(axis=1)) < classes).any():
+        classes = lowest
+    return classes.tolist()
+
+
+def test_twice_the_form_letters_take_about_twice_the_copies_and_keep_their_classes(spark, monkeypatch):
+    tiles, stray_tiles = [], job._stray_tiles
+    monkeypatch.setattr(job, "_stray_tiles", lambda *given: tiles.append(stray_tiles(*given)) or tiles[-1])
+    for n_letters in (400, 800):
+        letters = form_letters(n_letters, n_values=10)
+        docs, settings = documents(spark, list(enumerate(letters))), NearDedupSettings(tile_shingles=50_000)
+        found = [row.class_id for row in near_copy_classes(docs, settings).orderBy("doc_id").collect()]
+        assert found == classes_of_letters(letters)
+        assert n_letters / 2 < len(set(found)) < n_letters
+    assert tiles[1].count() <= min(2.5 * tiles[0].count(), 12 * 800)
+
+
+def test_the_query_matches_brute_force(spark, data_dir):
+    found = [(row.doc_id, row.class_id, row.class_size) for row in queries.near_copies(spark, data_dir).collect()]
+    assert Counter(found) == Counter(brute_force_classes(stored_rows(data_dir)))
+
+
 def test_one_row_of_each_class_stays_and_long_texts_are_compared_whole(spark):
     long = prose("long", 80_000)
     rows = [(3, long), (2, edited(long, 0, 50)), (4, long[:200_000] + prose("other", 50_000)), (5, "x"), (5, "x")]
