@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,18 +10,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.licenses import spdx
 from starcast.llm.licenses.patience import Pair, align
 from starcast.llm.licenses.templates import TEMPLATES, USAGES, Template
 from starcast.llm.texts import per_text
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_DENIAL = re.compile(r"\b(?:not|never|no longer) (?:\w+ )?\Z", re.IGNORECASE)
-_DENIAL_CHARS = 40
+_DENIAL = re.compile(r"(?:\b(?:cannot|never|no longer|nor|not)|n['’]t)(?:[ \t]+\w+){0,4}\s+\Z", re.IGNORECASE)
+_DENIAL_CHARS = 60
+_COPYRIGHT = re.compile(r"copyright|\(c\)|©", re.IGNORECASE)
+
+# A copyright line and a grant with at most this many characters between them belong to one header.
+_HEADER_CHARS = 200
 _FREE_USAGES = ("public-domain", "permissive")
 _SPAN = {"start": pa.int64(), "stop": pa.int64()}
 _NOTICES = pa.list_(pa.struct({"license": pa.string(), "usage": pa.string(), "coverage": pa.float64(), **_SPAN}))
 
 
+class Notice(NamedTuple):
+    """A statement of a license in a text."""
+
+    license: str
+    usage: str
+    coverage: float
+    start: int
+    stop: int
+
+
 class _Match(NamedTuple):
     n_words: int
     coverage: float
@@ -35,10 +51,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     A notice has a ``license`` and ``usage``, the ``coverage`` of its template's words, and the code points from
     ``start`` to ``stop``. Case, punctuation, line breaks and a few inserted or changed words do not matter. Where
     notices overlap, the one with more matching words stays, then the better covered, then the earlier template.
-    A free license does not count right after "not", "never" or "no longer". A restrictive one does, to be safe.
+    A free license does not count just after a denial such as "not" or "isn't". A restrictive one does, to be safe.
+    "All rights reserved" in the copyright line beside a grant yields to that grant. The licenses of an SPDX expression
+    all get the usage of the whole, in which an unknown license counts as proprietary.
 
     Each row is scanned alone and to its end, so repeated rows fare alike and ids do not matter. A null or empty text
-    has no notices and a null usage. An empty table stays empty.
+    has no notices and a null usage. Columns with the three names are replaced. An empty table stays empty.
     """
     if unknown := {template.usage for template in templates} - set(USAGES):
         raise ValueError(f"unknown usages: {sorted(unknown)}")
@@ -62,8 +80,28 @@ class Scanner:
         self._templates = [(template, _words(template.wording), _words(template.key_words)) for template in templates]
         self._key_words = {word for *_, key_words in self._templates for word in key_words}
 
-    def notices(self, text: str) -> list[tuple[str, str, float, int, int]]:
-        """The license, usage, coverage, start and stop of each notice, in text order."""
+    def notices(self, text: str) -> list[Notice]:
+        """The notices in text order."""
+        notices = self._aligned(text)
+        if "SPDX" in text:
+            notices = self._with_expressions(text, notices)
+        notices.sort(key=lambda notice: notice.start)
+        beside = zip(notices, [None, *notices], [*notices[1:], None])
+        return [notice for notice, *others in beside if not any(_yields(notice, other, text) for other in others)]
+
+    def _with_expressions(self, text: str, notices: list[Notice]) -> list[Notice]:
+        """Replace what was found in compound SPDX expressions by a notice for each license that they name."""
+        named, covered = cache(lambda name: self._aligned(f"{spdx.TAG} {name}")[:1]), bytearray(len(text) + 1)
+        added = []
+        for tokens in spdx.compound_expressions(text):
+            usage = spdx.usage_of(tokens, lambda name: named(name)[0].usage if named(name) else USAGES[-1])
+            for token in tokens:
+                added += [Notice(known.license, usage, known.coverage, *token.span()) for known in named(token[0])]
+                covered[token.start() : token.end()] = [True] * len(token[0])
+        return [notice for notice in notices if not covered[notice.stop - 1]] + added
+
+    def _aligned(self, text: str) -> list[Notice]:
+        """The stretches that align with a template."""
         lowered = _fold(text)
         present = {word for word in self._key_words if word in lowered}
         candidates = [entry for entry in self._templates if present.issuperset(entry[2])]
@@ -77,8 +115,9 @@ class Scanner:
         for _, coverage, first, last, template in sorted(matches, key=lambda match: match[:2], reverse=True):
             if not any(taken[first : last + 1]) and not _is_denied(template, text, found[first].start()):
                 taken[first : last + 1] = [True] * (last + 1 - first)
-                notices.append((template.license, template.usage, coverage, found[first].start(), found[last].end()))
-        return sorted(notices, key=lambda notice: notice[3])
+                span = found[first].start(), found[last].end()
+                notices.append(Notice(template.license, template.usage, coverage, *span))
+        return notices
 
     def _matches(
         self, words: list[str], template: Template, wording: list[str], key_words: list[str]
@@ -113,6 +152,14 @@ def _is_denied(template: Template, text: str, start: int) -> bool:
     return template.usage in _FREE_USAGES and bool(_DENIAL.search(text, max(0, start - _DENIAL_CHARS), start))
 
 
+def _yields(notice: Notice, other: Notice | None, text: str) -> bool:
+    """Whether a notice is the reservation of rights in the copyright line of the grant beside it."""
+    if notice.usage != "proprietary" or other is None or other.usage == "proprietary":
+        return False
+    in_copyright_line = _COPYRIGHT.search(text, max(0, notice.start - _HEADER_CHARS), notice.start)
+    return bool(in_copyright_line) and max(other.start - notice.stop, notice.start - other.stop) <= _HEADER_CHARS
+
+
 def _densest_run(pairs: list[Pair], slack: int) -> list[Pair]:
     """The longest part of an alignment in which the text inserts at most ``slack`` words at any one place."""
     runs = [pairs[:1]]

@@ -16,18 +16,32 @@ class Template:
     wording: str
 
 
-# The name, telling word and versions of each GNU license, and the notices that they have in common.
-_GNU = {
-    "GPL": ("General Public License", "general", (2, 3)),
-    "LGPL": ("Lesser General Public License", "lesser", (2.1, 3)),
-    "AGPL": ("Affero General Public License", "affero", (3,)),
-}
+# The code, name, telling word and versions of each GNU license, and the notices that they have in common.
+_GNU = (
+    ("GPL", "General Public License", "general", (2, 3)),
+    ("LGPL", "Library General Public License", "library", (2,)),
+    ("LGPL", "Lesser General Public License", "lesser", (2.1, 3)),
+    ("AGPL", "Affero General Public License", "affero", (3,)),
+)
 _GNU_WORDINGS = (
     "licensed under the GNU {name}, version {version}",
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
     "the Free Software Foundation, either version {version} of the License",
 )
 
+# The title and date over the full text of each GNU license.
+_GNU_TITLES = {
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+}
+
 # The Creative Commons licenses by their codes, with their long names and usage.
 _CREATIVE_COMMONS = {
     "BY": ("Attribution", "permissive"),
@@ -48,7 +62,8 @@ _BSD = (
     "materials provided with the distribution."
 )
 
-# Short notices and the granting sentences of the licenses themselves, under their SPDX identifiers.
+# Short notices and the granting sentences of the licenses themselves, under their SPDX identifiers. The
+# names and addresses that a notice has blanks for are left out.
 _NOTICES = (
     Template("MIT", "permissive", "mit license", "Released under the MIT License"),
     Template(
@@ -88,16 +103,56 @@ _NOTICES = (
         "unencumbered domain",
         "This is free and unencumbered software released into the public domain",
     ),
+    Template("MPL-1.1", "copyleft", "mozilla 1.1", "Mozilla Public License Version 1.1"),
+    Template(
+        "MPL-1.1",
+        "copyleft",
+        "mozilla 1.1 developer",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License. You may obtain a copy of the License at Software "
+        'distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND, either '
+        "express or implied. See the License for the specific language governing rights and limitations under the "
+        "License. The Original Code is The Initial Developer of the Original Code is Portions created by are "
+        "Copyright (C) All Rights Reserved.",
+    ),
+    Template(
+        "Artistic-1.0",
+        "copyleft",
+        "artistic semblance",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package, while "
+        "giving the users of the package the right to use and distribute the Package in a more-or-less customary "
+        "fashion, plus the right to make reasonable modifications.",
+    ),
+    Template(
+        "Zlib",
+        "permissive",
+        "alter misrepresented",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions: The origin of this software "
+        "must not be misrepresented; you must not claim that you wrote the original software.",
+    ),
+    *(
+        Template(
+            f"GFDL-{version}",
+            "copyleft",
+            f"documentation {version}",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            f"Documentation License, Version {version} or any later version published by the Free Software Foundation",
+        )
+        for version in ("1.2", "1.3")
+    ),
+    *(Template(code, "copyleft", title, title) for code, title in _GNU_TITLES.items()),
     Template("CC0-1.0", "public-domain", "cc0 1.0", "CC0 1.0"),
     Template("All-Rights-Reserved", "proprietary", "rights reserved", "All rights reserved"),
     *(
         Template(f"{code}-{version:.1f}", "copyleft", f"gnu {key} {version}", words.format(name=name, version=version))
-        for code, (name, key, versions) in _GNU.items()
+        for code, name, key, versions in _GNU
         for version in versions
         for words in _GNU_WORDINGS
     ),
     *(
-        Template(f"CC-{code}-{version}", usage, f"{label} {version}", f"Licensed under {label} {version}")
+        Template(f"CC-{code}-{version}", usage, f"{label} {version}", f"{label} {version}")
         for code, (name, usage) in _CREATIVE_COMMONS.items()
         for label in (f"CC {code}", f"Creative Commons {name}")
         for version in _CREATIVE_COMMONS_VERSIONS

@@ -3,14 +3,13 @@
 import random
 from itertools import combinations, pairwise
 
-import pyarrow.parquet as pq
 import pytest
 
 from starcast.llm import queries
-from starcast.llm.licenses import TEMPLATES, scan_licenses
+from starcast.llm.licenses import TEMPLATES, Template, scan_licenses
 from starcast.llm.licenses.patience import align, longest_increasing
 from starcast.llm.licenses.scan import Scanner
-from tests.llm.support import clashes_survive, documents, odd_rows, prose
+from tests.llm.support import clashes_survive, documents, edited, odd_rows, prose, stored_rows
 
 SCANNER = Scanner(TEMPLATES, 0.8)
 
@@ -38,6 +37,70 @@ def test_alignments_pair_equal_words_in_order():
         assert align(template, template) == [(i, i) for i in range(len(template))]
 
 
+def plain_alignment(left, right, after_match=False, before_match=False):
+    """Patience alignment of two lists of positions and words, by recursion and by trying every run of anchors."""
+    pairs = [(i, j) for i, (_, word) in enumerate(left) for j, (_, other) in enumerate(right) if word == other]
+    if not pairs:
+        return []
+    n_alike = {pair: sum(left[other[0]][1] == left[pair[0]][1] for other in pairs) for pair in pairs}
+    unique, ends = [pair for pair in pairs if n_alike[pair] == 1], (len(left) - 1, len(right) - 1)
+    runs = [run for size in range(len(unique)) for run in combinations(unique, size + 1)]
+    rising = [run for run in runs if all(a[1] < b[1] for a, b in pairwise(run))]
+    if after_match and (0, 0) in pairs:
+        anchors = [(0, 0)]
+    elif before_match and ends in pairs:
+        anchors = [ends]
+    else:
+        rarest = [min(pairs, key=n_alike.get)]
+        anchors = min(rising, key=lambda run: (-len(run), [j for _, j in reversed(run)]), default=rarest)
+    found, fence = [(left[i][0], right[j][0]) for i, j in anchors], [(-1, -1), *anchors, (len(left), len(right))]
+    for (a, b), (c, d) in pairwise(fence):
+        bounded = after_match or a >= 0, before_match or c < len(left)
+        found += plain_alignment(left[a + 1 : c], right[b + 1 : d], *bounded)
+    return sorted(found)
+
+
+def test_alignments_match_a_plain_recursion():
+    rng = random.Random(1)
+    for _ in range(500):
+        template, text = (rng.choices("abcdefghijkl", k=rng.randint(0, 16)) for _ in range(2))
+        assert align(template, text) == plain_alignment(list(enumerate(template)), list(enumerate(text)))
+
+
+def test_a_template_of_thousands_of_words_is_found_despite_edits():
+    wording = f"Imaginary Public License {prose('terms', 3000)}"
+    scanner = Scanner([Template("Imaginary-1.0", "copyleft", "imaginary", wording)], 0.8)
+    [notice] = scanner.notices(f"{prose(0, 500)} {wording[:40]}{edited(wording[40:], 0, 200)} {prose(1, 500)}")
+    assert 0.92 < notice.coverage < 0.94
+
+
+BSD = next(template.wording for template in TEMPLATES if template.license == "BSD-3-Clause")
+TAG = "SPDX-License-Identifier:"
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (f"Copyright (c) 2020 Jo Doe.\nAll rights reserved.\n\n{BSD}", {"BSD-3-Clause": "permissive"}),
+        (
+            f"© Jo Doe. All rights reserved. {prose(0, 80)} One figure is CC0 1.0",
+            {"All-Rights-Reserved": "proprietary", "CC0-1.0": "public-domain"},
+        ),
+        (f"{TAG} MIT AND GPL-3.0-only", {"MIT": "copyleft", "GPL-3.0": "copyleft"}),
+        (f"/* {TAG} GPL-2.0 WITH Linux-syscall-note OR MIT */", {"GPL-2.0": "permissive", "MIT": "permissive"}),
+        (f"{TAG} (CC0-1.0 OR GPL-3.0+) AND MIT", dict.fromkeys(["CC0-1.0", "GPL-3.0", "MIT"], "permissive")),
+        (f"{TAG} MIT AND (Foo-1.0", {"MIT": "proprietary"}),
+        ("This isn't released under the MIT License", {}),
+        ("This work is not licensed under CC BY 4.0", {}),
+        ("This work is CC BY-NC 4.0", {"CC-BY-NC-4.0": "non-commercial"}),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", {"LGPL-3.0": "copyleft"}),
+        ("GNU Free Documentation License\n Version 1.3, 3 November 2008", {"GFDL-1.3": "copyleft"}),
+    ],
+)
+def test_headers_expressions_and_titles_get_their_usage(text, expected):
+    assert [notice[:2] for notice in SCANNER.notices(text)] == list(expected.items())
+
+
 def test_words_that_repeat_are_aligned_within_the_gaps():
     pairs = align("a the b the c".split(), "the a x the y b z the z c the".split())
     assert pairs == [(0, 1), (1, 3), (2, 5), (3, 7), (4, 9)]
@@ -80,7 +143,7 @@ def test_tags_older_versions_spellings_and_denials(text, expected):
 def test_odd_rows_are_scanned_to_their_end(spark):
     dual = "Released under the MIT License. Images: licensed under CC BY-NC 4.0."
     rows = [*odd_rows(), (1, dual), (1, dual), (2, prose(0, 100_000) + "\nAll rights reserved.")]
-    found = scan_licenses(documents(spark, rows)).collect()
+    found = scan_licenses(documents(spark, rows, "usage", "notices")).collect()
     assert len(found) == len(rows) and clashes_survive(found)
     assert sorted((row.doc_id, row.licenses, row.usage) for row in found if row.notices or row.usage) == [
         *[(1, ["CC-BY-NC-4.0", "MIT"], "non-commercial")] * 2,
@@ -98,5 +161,5 @@ def test_the_query_finds_the_notices_of_the_corpus(spark, data_dir):
         "MIT": "under the MIT License",
     }
     found = {row.doc_id: row.licenses for row in queries.document_licenses(spark, data_dir).collect()}
-    docs = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
-    assert found == {doc["doc_id"]: [name for name, mark in marks.items() if mark in doc["text"]] for doc in docs}
+    docs = stored_rows(data_dir)
+    assert found == {doc_id: [name for name, mark in marks.items() if mark in (text or "")] for doc_id, text in docs}
