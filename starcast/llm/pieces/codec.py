@@ -34,9 +34,10 @@ def encode(text: Column | str, vocabulary: Vocabulary, n_best: int = 1) -> Colum
     """A struct of a text's best ``ids``, its ``n_best`` segmentations, and whether ``decode`` gives it back.
 
     Each segmentation has its ``score`` and the ``edits`` that turn ``ids`` into it; ``segmentations`` applies them.
-    They come best first, and there are fewer only if no more exist. Ties are settled the same way for equal texts.
+    They come best first, and there are fewer only if no more exist. A tie for ``ids`` goes to longer last pieces.
     Texts are encoded whole and as they are, without normalization, so with a vocabulary that has byte pieces all
-    valid UTF-8 is ``lossless``. A null text counts as empty, which has one segmentation without ids.
+    valid UTF-8 is ``lossless``. A null text counts as empty, which has one segmentation without ids. Only the text
+    is read, so repeated rows agree, other columns do not matter, and an empty table stays empty.
     """
     if n_best < 1:
         raise ValueError(f"n_best must be positive, not {n_best}")

@@ -3,6 +3,8 @@
 The search is that of Soong and Huang (ICASSP 1991) and Nagata (COLING 1994). A forward Viterbi pass finds the best
 score up to each position. A* then extends paths backwards from the end, with those scores as its estimate of what is
 left. The estimate is exact, so whole paths come out best first and no dead end is explored.
+
+Of equally good paths the best is the one with the longer last piece, then the longer piece before that, and so on.
 """
 
 import heapq
@@ -60,7 +62,7 @@ class Lattice:
             start, stop, score = starts[low:high], stops[low:high], self._vocabulary.scores[pieces[low:high]]
             new, old = best[start] + score, best[stop]
             second[stop] = np.maximum(np.maximum(second[stop], second[start] + score), np.minimum(new, old))
-            better = np.flatnonzero(new > old)
+            better = np.flatnonzero(new >= old)
             best[stop[better]], arriving_edge[stop[better]] = new[better], low + better
 
         on_path, is_first = np.zeros((2, len(texts.data)), bool)
@@ -105,7 +107,10 @@ class Lattice:
             yield list(islice(search(first, stop - 1), n))
 
     def _edges(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, stop and id of every piece in the texts, and of what stands in for characters without one."""
+        """The start, stop and id of every piece in the texts, and of what stands in for characters without one.
+
+        The edges that share a stop come shortest first.
+        """
         data, edges = texts.data, []
         widths = _CHARACTER_BYTES[data]
         starts = np.flatnonzero(widths)
@@ -123,10 +128,10 @@ class Lattice:
         starts = np.flatnonzero(lacks_piece)
         if len(self._vocabulary.byte_ids):
             starts = ranges(starts, widths[starts])
-            edges.append((starts, starts + 1, self._vocabulary.byte_ids[data[starts]]))
+            stand_ins = starts, starts + 1, self._vocabulary.byte_ids[data[starts]]
         else:
-            edges.append((starts, starts + widths[starts], np.full(len(starts), self._vocabulary.unknown_id, np.int32)))
-        return tuple(map(np.concatenate, zip(*edges)))
+            stand_ins = starts, starts + widths[starts], np.full(len(starts), self._vocabulary.unknown_id, np.int32)
+        return tuple(map(np.concatenate, zip(stand_ins, *edges)))
 
 
 def _unlink(linked: tuple | None) -> Iterator[int]:

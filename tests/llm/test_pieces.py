@@ -11,7 +11,7 @@ from starcast.llm.dataset import read_vocabulary
 from starcast.llm.pieces import Vocabulary, count_pieces, decode, encode, segmentations
 from starcast.llm.pieces.codec import Codec
 from starcast.llm.pieces.vocabulary import SCORE_UNIT
-from tests.llm.support import documents, odd_rows
+from tests.llm.support import documents, odd_rows, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,15 @@ def test_the_n_best_match_an_enumeration_of_all_segmentations(vocabulary, n):
         assert len(set(found)) == len(found) and all(scores[ids] == score for score, ids in found)
 
 
+def test_both_searches_settle_ties_alike(vocabulary, monkeypatch):
+    codec, found = Codec(vocabulary), []
+    texts = pa.array([character * n for character in "a=-. o" for n in range(1, 300, 7)])
+    for short_unit in (0, 10_000):
+        monkeypatch.setattr("starcast.llm.pieces.codec._SHORT_UNIT", short_unit)
+        found.append(codec.encode(texts, 3).to_pylist())
+    assert found[0] == found[1]
+
+
 def test_a_unigram_model_gives_what_its_own_library_gives(unigram_model):
     rng, library = random.Random(1), SentencePieceProcessor(model_file=unigram_model)
     texts = [" ".join("".join(rng.choices("aabbé", k=rng.randint(1, 7))) for _ in range(5)) for _ in range(40)]
@@ -96,3 +105,17 @@ def test_ids_that_no_text_gives_still_decode(spark, vocabulary):
 def test_the_query_encodes_every_document_without_loss(spark, data_dir):
     encoded = queries.document_pieces(spark, data_dir)
     assert encoded.agg(F.bool_and("lossless"), F.max(F.size("n_best"))).first() == (True, 4)
+
+
+def test_the_query_finds_the_best_score_of_a_plain_search_over_each_whole_text(spark, data_dir, vocabulary):
+    scores = {vocabulary.surfaces[i].decode(): int(vocabulary.scores[i]) for i in vocabulary.matchable}
+    longest, byte_score = max(map(len, scores)), int(vocabulary.scores[vocabulary.byte_ids[0]])
+    found = {row.doc_id: row.ids for row in queries.document_pieces(spark, data_dir).select("doc_id", "ids").collect()}
+    for doc_id, text in stored_rows(data_dir):
+        text, best = f" {text}" if text else "", [0]
+        for stop, last in enumerate(text, start=1):
+            starts = range(max(0, stop - longest), stop)
+            ways = [best[start] + scores[text[start:stop]] for start in starts if text[start:stop] in scores]
+            best.append(max(ways + [best[-1] + byte_score * len(last.encode())]))
+        assert b"".join(vocabulary.surfaces[i] for i in found[doc_id]) == text.encode()
+        assert vocabulary.scores[found[doc_id]].sum() == best[-1]
