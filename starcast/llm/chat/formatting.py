@@ -17,14 +17,17 @@ from starcast.operators.ranking import number_rows
 _COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _RENDERED = pa.struct({"text": pa.string(), "trained_spans": _SPANS, **dict.fromkeys(_COUNTS, pa.int64())})
-_CROSSINGS = pa.list_(pa.struct({"entry": pa.string(), "exit": pa.string(), "cost": pa.int64()}))
-_ENDS = pa.list_(pa.struct({"part": pa.int64(), "entry": pa.string(), "exit": pa.string(), "is_last": pa.bool_()}))
+_CROSSING = {"entry": pa.string(), "role": pa.string(), "cost": pa.int64(), "first_opening": pa.int64()}
+_CROSSINGS = pa.list_(pa.struct(_CROSSING))
+_END = {"entry": pa.string(), "exit": pa.string(), "stays_open": pa.bool_(), "is_last": pa.bool_()}
+_ENDS = pa.list_(pa.struct({"part": pa.int64(), "n_moved": pa.int64(), **_END}))
 
 
 class _Crossing(NamedTuple):
     entry: str
     role: str
     cost: int
+    first_opening: int | None
 
 
 def format_chats(
@@ -35,7 +38,7 @@ def format_chats(
     A row also has the ``trained_spans`` of that text, ``n_turns``, the repairs ``n_merged``, ``n_relabelled`` and
     ``n_inserted``, and their ``cost``, which is the least possible. No turn is dropped and no text is cut. A
     conversation of more than ``part_turns`` turns comes as several rows, whose texts join up in the order of ``part``;
-    it is still repaired as a whole.
+    they are those of the whole at any ``part_turns``. Rows end with a message, unless it merges more turns than that.
 
     Turns go by ``turn``, nulls last, and ties by role and text. A repeated row is a turn of its own, so it is merged.
     A null text is empty, a null or unknown role is relabelled, and the rows without a ``conv_id`` form one
@@ -48,27 +51,27 @@ def format_chats(
     long = as_lookup(long, 2 * measured["n"])
 
     short = turns.join(long, "chat", "left_anti").withColumn("part", F.lit(0).cast("bigint"))
-    whole = {"entry": F.lit(START), "exit": F.lit(None).cast("string"), "is_last": F.lit(True)}
-    parts = _gather(short).withColumns(whole)
+    whole = F.lit(START), F.lit(None).cast("string"), F.lit(False), F.lit(True)
+    parts = _gather(short).withColumns(dict(zip(_END, whole)))
     if measured["n"]:
-        parts = parts.unionByName(_linked_parts(turns.join(long, "chat", "left_semi"), repairer, part_turns))
+        linked = _linked_parts(turns.join(long, "chat", "left_semi"), repairer, part_turns)
+        parts = parts.unionByName(linked.drop("n_moved"))
 
     def render(part: dict) -> tuple:
         plans = repairer.plans(part["roles"], part["entry"])
         state = part["exit"] or repairer.best_ending(plans)
         cost, steps = plans[state]
-        closing = rules.closing(state) if part["is_last"] else None
-        n_closing = len(closing or ())
+        closing = rules.closing(state) if part["is_last"] else ()
         return (
-            *template.render(part["texts"], steps, part["entry"], closing),
+            *template.render(part["texts"], steps, None if part["stays_open"] else closing),
             len(steps),
             sum(step.merged for step in steps),
             sum(step.relabelled for step in steps),
-            sum(len(step.inserted) for step in steps) + n_closing,
-            cost + rules.insert_cost * n_closing,
+            sum(len(step.inserted) for step in steps) + len(closing),
+            cost + rules.insert_cost * len(closing),
         )
 
-    rendered = _per_row(render, _RENDERED, F.struct("roles", "texts", *whole))
+    rendered = _per_row(render, _RENDERED, F.struct("roles", "texts", *_END))
     return parts.select("chat.conv_id", "part", rendered.alias("rendered")).select("conv_id", "part", "rendered.*")
 
 
@@ -80,27 +83,41 @@ def _gather(turns: DataFrame) -> DataFrame:
 def _linked_parts(turns: DataFrame, repairer: Repairer, part_turns: int) -> DataFrame:
     """The parts of long conversations, with the states in which the cheapest repair enters and leaves each.
 
-    Each part reports what crossing it costs between any two states. Only those few numbers meet in one place.
+    Each part reports what crossing it costs between any two states. Only those few numbers meet in one place. The turns
+    that finish a message of the part before are then moved there.
     """
     numbered = number_rows(turns, ["chat"], ["turn"], "nth")
-    parts = stage(_gather(numbered.withColumn("part", F.expr(f"(nth - 1) div {part_turns}"))), "chat-parts")
+    numbered = stage(numbered.withColumn("part", F.expr(f"(nth - 1) div {part_turns}")), "long-turns")
 
     def crossings(roles: list) -> list:
-        by_entry = {entry: repairer.plans(roles, entry) for entry in repairer.rules.followers}
-        return [(entry, state, cost) for entry, plans in by_entry.items() for state, (cost, _) in plans.items()]
+        return [
+            _Crossing(entry, state, cost, next((n for n, step in enumerate(steps) if not step.merged), None))
+            for entry in repairer.rules.followers
+            for state, (cost, steps) in repairer.plans(roles, entry).items()
+        ]
 
     def link(reports: list) -> list:
         stages = [defaultdict(list) for _ in reports]
         for report in reports:
             for crossing in report["crossings"]:
-                stages[report["part"]][crossing["entry"]].append(_Crossing(*crossing.values()))
+                stages[report["part"]][crossing["entry"]].append(_Crossing(**crossing))
         paths = cheapest_paths(START, stages)
         _, path = paths[repairer.best_ending(paths)]
-        return [(part, entry, state, part == len(path) - 1) for part, (entry, state, _) in enumerate(path)]
-
-    reports = parts.select("chat", "part", _per_row(crossings, _CROSSINGS, F.col("roles")).alias("crossings"))
+        # A part in which no message opens stays where it is, unless it is the last.
+        n_moved = [crossing.first_opening for crossing in path]
+        last = len(path) - 1 - (n_moved[-1] is None)
+        n_moved[last + 1 :] = [part_turns]
+        return [
+            (part, n_moved[part] or 0, entry, state, part < last and n_moved[part + 1] is None, part == last)
+            for part, (entry, state, *_) in enumerate(path)
+        ]
+
+    roles = _gather(numbered.withColumn("turn", F.expr("struct(nth, turn.role, '' AS text)")))
+    reports = roles.select("chat", "part", _per_row(crossings, _CROSSINGS, F.col("roles")).alias("crossings"))
     reports = reports.groupBy("chat").agg(F.collect_list(F.struct("part", "crossings")).alias("reports"))
-    return parts.join(reports.select("chat", F.inline(_per_row(link, _ENDS, F.col("reports")))), ["chat", "part"])
+    ends = stage(reports.select("chat", F.inline(_per_row(link, _ENDS, F.col("reports")))), "part-ends")
+    moved = F.expr(f"part - int((nth - 1) % {part_turns} < n_moved)")
+    return _gather(numbered.join(ends, ["chat", "part"]).withColumn("part", moved)).join(ends, ["chat", "part"])
 
 
 def _per_row(compute: Callable, result: pa.DataType, column: Column) -> Column:

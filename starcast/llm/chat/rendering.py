@@ -27,17 +27,17 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
     def render(
-        self, texts: Sequence[str | None], steps: Sequence[Step], entry: str, closing: Sequence[str] | None
+        self, texts: Sequence[str | None], steps: Sequence[Step], closing: Sequence[str] | None
     ) -> tuple[str, list[tuple[int, int]]]:
         """The string for some turns, and the spans of code points in it to train on. Inserted turns are in none.
 
-        A message of the role ``entry`` is still open at the start. The last message stays open if ``closing`` is
+        If the first turn is merged, its message is open already. The last message stays open if ``closing`` is
         None, and is otherwise followed by those empty turns.
         """
-        pieces, role = [], entry
+        pieces, role = [], START
         for text, step in zip(texts, steps):
             if step.merged:
-                pieces.append((self.joiner, role))
+                pieces.append((self.joiner, step.role))
             else:
                 pieces += [*self._between(role, step.inserted), (self.opening.format(role=step.role), None)]
             role = step.role

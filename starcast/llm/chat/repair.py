@@ -88,7 +88,7 @@ class TurnRules:
 
 
 class Repairer:
-    """Plans repairs under some rules. Of equally cheap ones it takes the first in the order of ``followers``."""
+    """Plans repairs under some rules. A tie goes by the first turn that differs, in the order of ``followers``."""
 
     def __init__(self, rules: TurnRules):
         self.rules = rules
@@ -108,6 +108,8 @@ def cheapest_paths(entry: str, stages: Sequence[Mapping[str, Sequence]]) -> dict
     """The cost and moves of the cheapest path to each state that the last stage reaches.
 
     A stage lists the moves from each state. A move has a ``cost``, and leads to the state that is its ``role``.
+    Paths are ordered by the place in its list of the first move in which they differ. That order settles ties, and the
+    result comes in it. So the cheapest paths through runs of stages, taken as moves, lead to the same choice.
     """
     costs, choices = {entry: 0}, []
     for moves in stages:
@@ -115,6 +117,8 @@ def cheapest_paths(entry: str, stages: Sequence[Mapping[str, Sequence]]) -> dict
         for state, cost in costs.items():
             for move in moves.get(state, ()):
                 if move.role not in reached or cost + move.cost < reached[move.role]:
+                    # Entering the state anew keeps the states in the order of their paths.
+                    reached.pop(move.role, None)
                     reached[move.role], chosen[move.role] = cost + move.cost, (state, move)
         costs = reached
         choices.append(chosen)

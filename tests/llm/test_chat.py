@@ -1,6 +1,9 @@
 """All chat turns here are made up."""
 
+import random
 import re
+from collections import defaultdict
+from functools import cache
 from itertools import product
 
 import pytest
@@ -8,8 +11,7 @@ import pytest
 from starcast.llm import queries
 from starcast.llm.chat import TurnRules, format_chats
 from starcast.llm.chat.repair import Repairer
-from starcast.llm.dataset import read_table
-from tests.llm.support import prose, with_clashes
+from tests.llm.support import prose, stored_rows, with_clashes
 
 RULES, ROLES = TurnRules(), ("system", "user", "assistant")
 LEGAL = re.compile(r"s?(ua)+")
@@ -26,6 +28,7 @@ def messages(text):
     return found
 
 
+@cache
 def least_cost(roles, spelled=""):
     """Try every role for every turn, merged or after up to two empty turns, and keep what spells a legal order."""
     fillers = ["".join(letters) for n in range(3) for letters in product("sua", repeat=n)]
@@ -36,12 +39,12 @@ def least_cost(roles, spelled=""):
         ways = [(RULES.insert_cost * len(filler), spelled + filler + role[0]) for filler in fillers]
         ways += [(RULES.merge_cost, spelled)] * spelled.endswith(role[0])
         for cost, longer in ways:
-            if re.fullmatch(r"s?(ua)*u?", longer):
+            if re.fullmatch(r"s?(ua)*u?", longer := longer.replace("uaua", "ua")):
                 costs.append(cost + RULES.relabel_costs[role] * (role != roles[0]) + least_cost(roles[1:], longer))
     return min(costs)
 
 
-@pytest.mark.parametrize("n_turns", [1, 2, 3])
+@pytest.mark.parametrize("n_turns", [1, 2, 3, 5])
 def test_repairs_cost_the_least_possible(n_turns):
     repairer = Repairer(RULES)
     for roles in product([*ROLES, "narrator"], repeat=n_turns):
@@ -74,20 +77,33 @@ def test_odd_conversations_are_repaired_and_rendered(spark):
 
 def test_a_long_conversation_is_repaired_as_a_whole_in_bounded_parts(spark):
     names = {"s": "system", "u": "user", "a": "assistant", "?": None}
-    spellings = ["su?u?uaau??auuuuuua?au", "ua?aua?", "ua"]
+    spellings = ["su?u?uaau??auuuuuua?au", "ua?aua?", "ua", "u" * 10, "uaaaa", "uauu"]
+    spellings += ["".join(random.Random(seed).choices("suuuaaa??", k=4 + seed % 20)) for seed in range(400)]
     rows = [(i, n, names[role], f"turn {n}") for i, roles in enumerate(spellings) for n, role in enumerate(roles)]
     whole = format_chats(turns(spark, rows)).orderBy("conv_id").collect()
     parts = format_chats(turns(spark, rows), part_turns=3).orderBy("conv_id", "part").collect()
-    assert max(part.n_turns for part in parts) == 3
+    assert max(part.n_turns for part in parts) <= 2 * 3
     assert "".join(part.text for part in parts) == "".join(row.text for row in whole)
     assert sum(part.cost for part in parts) == sum(row.cost for row in whole)
+    trained = ["".join(row.text[a:b] for row in own for a, b in row.trained_spans) for own in (parts, whole)]
+    assert trained[0] == trained[1]
+    with_long_message = {row.conv_id for row in whole if any(body.count("turn") > 3 for _, body in messages(row.text))}
+    assert {part.conv_id for part in parts if not part.text.endswith("<|im_end|>\n")} <= with_long_message
 
 
 def test_an_empty_table_has_no_conversations(spark):
     assert format_chats(turns(spark, [])).collect() == []
 
 
-def test_the_query_keeps_every_turn_in_order(spark, data_dir):
-    rendered = queries.formatted_chats(spark, data_dir).orderBy("conv_id").collect()
-    expected = read_table(spark, data_dir, "conversations").orderBy("conv_id", "turn").select("role", "text").collect()
-    assert [message for row in rendered for message in messages(row.text) if message[1]] == expected
+def test_the_query_keeps_every_turn_in_order_at_the_least_cost(spark, data_dir):
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in stored_rows(data_dir, "conversations", ["conv_id", "turn", "role", "text"]):
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    rendered = queries.formatted_chats(spark, data_dir).collect()
+    assert sorted(row.conv_id for row in rendered) == sorted(conversations)
+    for row in rendered:
+        *_, roles, texts = zip(*sorted(conversations[row.conv_id]))
+        assert row.cost == least_cost(roles)
+        assert " ".join(body for _, body in messages(row.text)).split() == " ".join(texts).split()
+        if not row.n_merged and not row.n_relabelled:
+            assert [said for said in messages(row.text) if said[1]] == [said for said in zip(roles, texts) if said[1]]
