@@ -19,7 +19,7 @@ from starcast.llm.packing import pack
 from starcast.llm.pieces import count_pieces
 from starcast.llm.quality import keep_good, learn_quality_rules
 from starcast.llm.staging import stage
-from starcast.llm.suffix_dedup import remove_repeats
+from starcast.llm.suffix_dedup import remove_repeats, spill_folder
 from starcast.session import build_session
 from starcast.workspace import scratch_folder
 
@@ -28,6 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop what the base rules reject, null and empty texts among it, and what rules learned from the labels reject.
 
     Rows are judged one by one on their whole text, so repeated rows stay or go together, whatever else they hold.
+    All columns stay as they are, whatever their names, and an empty table stays empty.
     """
     return keep_good(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
@@ -35,15 +36,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of all whose whole texts are equal but for white space, with null as empty.
 
-    That is the row with the smallest id, nulls last, and just one if it is repeated.
+    That is the row with the smallest id, nulls last, and just one if it is repeated. All columns stay as they are,
+    whatever their names, and an empty table stays empty.
     """
-    return DigestIndex(spark, scratch_folder(spark, "digest-index")).new_documents(docs, batch="corpus")
+    return DigestIndex(spark, scratch_folder(spark, "digest-index")).new_documents(docs, batch="corpus", n_parts=2)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near copies, compared on their whole texts. Texts without words are one class.
 
-    That is the row with the smallest id, nulls last, and just one if it is repeated.
+    That is the row with the smallest id, nulls last, and just one if it is repeated. All columns stay as they are,
+    whatever their names, and an empty table stays empty.
     """
     return drop_near_copies(docs)
 
@@ -51,17 +54,23 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every 50 bytes that a document with a smaller id holds too, and count ``n_chars`` anew.
 
-    A document that loses all its text goes. Null and empty texts, and rows without an id, stay as they are.
+    A document that loses all its text goes. Null and empty texts, and rows without an id, stay as they are. Rows with
+    the same id, repeated ones among them, take nothing from each other. Texts of any length are searched whole. Other
+    columns stay, whatever their names, and an empty table stays empty.
     """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in a training sequence, a very long one in several chunks. A null text is its end mark alone."""
+    """Place every row in a training sequence, a very long one in several chunks. A null text is its end mark alone.
+
+    Repeated rows and rows without an id are each placed, and ties go by a hash. Other columns are ignored, and an empty
+    table gives no rows.
+    """
     return pack(docs, count_pieces("text", read_vocabulary())).drop("key")
 
 
-# All but the last stage return the columns that they are given. An empty table passes through each.
+# All but the last stage return the columns that they are given.
 STAGES = [
     ("quality_rules", filter_quality),
     ("exact_dedup", drop_exact_copies),
@@ -73,6 +82,8 @@ STAGES = [
 
 def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
     """The written result of each stage in turn, starting from the folder's documents."""
+    # This fails if the suffix sort has nowhere to spill, which is better learned before the first stage.
+    spill_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)

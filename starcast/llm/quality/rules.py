@@ -49,7 +49,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     The base rules reject a text with fewer than 50 words, so null and empty ones too, or with more than half of its
     words in repeats. Each row is judged alone and on its whole text, so repeated rows fare alike and ids do not
-    matter. A value equal to a threshold is not above it. An empty table stays empty.
+    matter. A value equal to a threshold is not above it. An empty table stays empty. Columns with the names of
+    the added ones are replaced.
     """
     row = F.struct("*").dropFields(*COUNTS, "base_failed", "rule", "kept")
     counted = docs.select(row.alias("row"), text_counts("text").alias("counts"))

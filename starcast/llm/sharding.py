@@ -59,7 +59,7 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0, order_by: str =
 
     Shards differ by at most one row, and the places depend only on the rows and the seed, not on how they are
     partitioned. Nulls come first and ties are ordered by a hash of the whole row. Repeated rows get a place each, the
-    length of a text does not matter, and an empty table stays empty.
+    length of a text does not matter, and an empty table stays empty. Columns with the three names are replaced.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")

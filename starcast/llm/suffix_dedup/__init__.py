@@ -1,5 +1,5 @@
 """Remove the passages that an earlier document holds too, found with suffix arrays."""
 
-from starcast.llm.suffix_dedup.repeats import RepeatSizes, find_repeats, remove_repeats
+from starcast.llm.suffix_dedup.repeats import RepeatSizes, find_repeats, remove_repeats, spill_folder
 
-__all__ = ["RepeatSizes", "find_repeats", "remove_repeats"]
+__all__ = ["RepeatSizes", "find_repeats", "remove_repeats", "spill_folder"]

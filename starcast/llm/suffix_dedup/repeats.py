@@ -56,6 +56,7 @@ def find_repeats(
 
     Every row is returned. A null text counts as empty, and texts of any length are searched whole. Rows with the same
     id, repeated rows among them, take nothing from each other. A row without an id neither loses nor takes anything.
+    Columns with the two names are replaced, and an empty table stays empty.
     """
     if not 1 <= length <= _MAX_LENGTH:
         raise ValueError(f"length must be from 1 to {_MAX_LENGTH}, not {length}")
@@ -90,7 +91,7 @@ def _borders(excerpts: DataFrame, length: int, sizes: RepeatSizes) -> DataFrame:
     copies = excerpts.groupBy(_DOCUMENT).agg(F.count("*").alias("n"), F.max(F.octet_length("bytes")).alias("size"))
     n_bytes, has_copies = copies.selectExpr("nvl(sum(size), 0)", "max(n) > 1").first()
     excerpts = excerpts.distinct() if has_copies else excerpts
-    disk = Disk(_spill_folder(excerpts.sparkSession))
+    disk = Disk(spill_folder(excerpts.sparkSession))
 
     router = Router(length, max(1, 2 * length // 3 - 1), n_bytes, sizes.crowd)
     routed, original, n_unsettled = _sort_passages(excerpts, router, sizes, disk)
@@ -138,7 +139,7 @@ def _edges(runs: DataFrame, rising: bool) -> DataFrame:
     return runs.selectExpr(*_DOCUMENT, f"explode({ends}) AS border")
 
 
-def _spill_folder(spark: SparkSession) -> str:
+def spill_folder(spark: SparkSession) -> str:
     """The folder for the shards' queues: the one that is set, or else one in the shared folder."""
     if folder := spark.conf.get(SPILL_SETTING, None):
         return folder

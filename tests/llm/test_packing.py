@@ -11,16 +11,23 @@ from tests.llm.support import documents, odd_rows
 LENGTHS = SequenceLengths((16, 64, 256, 1000), overhead=8, attention_parity=500)
 
 
-def plain_best_fit(sizes):
-    """The fills that result from looking at every open sequence for every chunk."""
-    rooms, capacities = [], []
+def plain_fit(sizes, lengths=LENGTHS, choose=min):
+    """The sizes in each sequence, from looking at every open one for every chunk. Ties go to the one used last."""
+    sequences = []
     for n_placed, size in enumerate(sizes):
-        if fitting := [room for room in rooms if room >= size]:
-            rooms[rooms.index(min(fitting))] -= size
+        if fitting := [room for room, _ in sequences if room >= size]:
+            room, held = sequences.pop([room for room, _ in sequences].index(choose(fitting)))
         else:
-            capacities.append(LENGTHS.to_open(size, sum(sizes[n_placed:])))
-            rooms.append(capacities[-1] - size)
-    return [capacity - room for capacity, room in zip(capacities, rooms)]
+            room, held = lengths.to_open(size, sum(sizes[n_placed:])), []
+        sequences.insert(0, (room - size, [*held, size]))
+    return sorted(held for _, held in sequences)
+
+
+def contents(sequence_ids, sizes):
+    held = defaultdict(list)
+    for sequence_id, size in zip(sequence_ids, sizes):
+        held[sequence_id].append(size)
+    return sorted(sorted(own, reverse=True) for own in held.values())
 
 
 def assert_sequences_are_gapless_and_snug(placed, capacities):
@@ -46,12 +53,15 @@ def test_the_cheapest_length_is_opened_and_then_shrunk_to_its_contents():
         SequenceLengths(())
 
 
-def test_best_fit_opens_as_many_sequences_as_a_plain_search():
-    rng = random.Random(0)
+def test_best_fit_fills_the_sequences_as_a_plain_search_does_and_first_fit_does_not():
+    rng, n_unlike_first_fit = random.Random(0), 0
     for _ in range(30):
         sizes = sorted((min(1000, int(rng.lognormvariate(4, 1)) + 1) for _ in range(100)), reverse=True)
-        fills = best_fit(sizes, LENGTHS)[3]
-        assert (len(fills), sum(fills)) == (len(plain_best_fit(sizes)), sum(sizes))
+        found = contents(best_fit(sizes, LENGTHS)[0], sizes)
+        assert found == plain_fit(sizes)
+        n_unlike_first_fit += found != plain_fit(sizes, choose=lambda rooms: rooms[-1])
+    assert n_unlike_first_fit > 20
+    assert contents(best_fit([70, 45, 45, 10], SequenceLengths([100]))[0], [70, 45, 45, 10]) == [[45, 45, 10], [70]]
 
 
 def test_every_token_of_odd_rows_lands_once_under_any_partitioning(spark):
@@ -79,3 +89,9 @@ def test_the_query_wastes_little_and_uses_several_lengths(spark, data_dir):
     assert_sequences_are_gapless_and_snug(placed, SequenceLengths().capacities)
     capacities = [row.capacity for row in placed if row.offset == 0]
     assert sum(row.n_tokens for row in placed) > 0.98 * sum(capacities) and len(set(capacities)) > 2
+
+    sizes, per_document = [row.n_tokens for row in placed], Counter()
+    assert contents([row.sequence_id for row in placed], sizes) == plain_fit(sorted(sizes)[::-1], SequenceLengths())
+    for row in placed:
+        per_document[row.doc_id] += row.n_tokens
+    assert per_document == dict(queries.document_pieces(spark, data_dir).selectExpr("doc_id", "n_pieces + 1").collect())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import queries
 from starcast.llm.sharding import Shuffle, assign_shards, write_shards
-from tests.llm.support import clashes_survive, documents, odd_rows
+from tests.llm.support import clashes_survive, documents, odd_rows, stored_rows
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 3, 16, 17, 1000, 4097])
@@ -53,8 +53,25 @@ def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
 
 
-def test_the_query_lists_every_document_once(spark, data_dir):
+def plain_place(number, n_rows, seed=0):
+    """Six Feistel rounds over SplitMix64 in Python's own integers, repeated until the number is that of a row."""
+
+    def scramble(bits):
+        bits = (bits + 0x9E3779B97F4A7C15) % 2**64
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            bits = (bits ^ bits >> shift) * multiplier % 2**64
+        return bits
+
+    half = next(2**bits for bits in range(64) if 4**bits >= n_rows)
+    left, right = divmod(number, half)
+    for turn in range(6):
+        left, right = right, left ^ scramble(right ^ scramble(scramble(seed) + turn)) % half
+    return right * half + left if right * half + left < n_rows else plain_place(right * half + left, n_rows, seed)
+
+
+def test_the_query_gives_every_document_the_place_of_its_rank(spark, data_dir):
+    texts = sorted((doc_id, (text or "").encode()) for doc_id, text in stored_rows(data_dir))
+    expected = [(i, len(text) + 1, zlib.crc32(text), plain_place(n, len(texts))) for n, (i, text) in enumerate(texts)]
     found = queries.document_shards(spark, data_dir).collect()
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
-    assert sorted(row[:3] for row in found) == sorted((i, len(text) + 1, zlib.crc32(text)) for i, text in texts.items())
+    assert sorted((*row[:3], row.slot * 16 + row.shard) for row in found) == expected
     assert sorted(row.slot * 16 + row.shard for row in found) == list(range(len(texts)))

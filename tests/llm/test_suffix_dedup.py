@@ -86,7 +86,7 @@ def test_memory_does_not_grow_with_the_shard(tmp_path):
 )
 def test_repeats_match_brute_force_however_the_work_is_divided(spark, length, sizes, long_words):
     rows = [*planted_rows(), *odd_rows(long_words), (800, prose("long", long_words)[-3000:])]
-    found = find_repeats(documents(spark, rows), length, sizes=sizes).collect()
+    found = find_repeats(documents(spark, rows, "remaining", "removed_spans"), length, sizes=sizes).collect()
     results = Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), row.remaining) for row in found)
     assert results == Counter(brute_force(rows, length))
     assert clashes_survive(found)
