@@ -9,14 +9,16 @@ joined on it, and nothing is lost:
   are found elsewhere.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.overlap.lists import OverlapSizes
 from starcast.operators.overlap.slots import NO_HUB, Slots
-from starcast.operators.tiled_join import tiled_join
+from starcast.operators.tiled_join import TiledJoin
 from starcast.operators.weighting import Weighting
-from starcast.workspace import lookup_table, store_measured
+from starcast.workspace import lookup_table, store_measured, task_count
 
 REQUEST = ["id", "key"]
 
@@ -40,42 +42,40 @@ class Hubs:
         followed = cells.where(f"key_size > {sizes.hub}").withColumn("place", F.row_number().over(busiest_first))
         followers = followed.where(f"place <= {sizes.hubs_per_id}").groupBy("id", "center")
         followers = followers.agg(F.expr("sort_array(collect_list(struct(place, key, x, y, stars))) AS cells"))
-        self.followers, measured = store_measured(followers, "followers", n_slots="max(size(cells))")
-        self.slots = Slots(measured["n_slots"])
+        self.followers, self._totals = store_measured(
+            followers,
+            "followers",
+            n_slots="max(size(cells))",
+            pairs="sum(size(cells) * size(cells))",
+            subsets="sum(size(cells) * pow(2, size(cells)))",
+        )
+        self.slots = Slots(self._totals["n_slots"])
+
+    def spread_for(self, combinations: Literal["pairs", "subsets"]) -> DataFrame:
+        """The followers, in enough tasks to list each under all those combinations of its hubs."""
+        n_tasks = task_count(self.followers.sparkSession, self._totals[combinations], self.sizes.block)
+        return self.followers.repartition(n_tasks, "id")
 
     def annotate(self, rows: DataFrame) -> DataFrame:
         """Add the slots of each row's id, whether it ``follows`` the row's key, and that key's ``n_followers``."""
         counts = self.followers.select(F.inline("cells")).groupBy("key").agg(F.expr("count(*) AS n_followers"))
-        unused = {column: value for name, (_, value) in _SLOT_FIELDS.items() for column in self.slots.columns(name)}
+        slots = [(f"{name}_{n}", n, *source) for n in range(self.slots.n) for name, source in _SLOT_FIELDS.items()]
+        filled = [f"get(cells, {slot}).{field} AS {column}" for column, slot, field, _ in slots]
+        unused = {column: value for column, *_, value in slots}
         return (
-            rows.join(self.in_slots(*_SLOT_FIELDS), "id", "left")
+            rows.join(self.followers.selectExpr("id", *filled), "id", "left")
             .join(lookup_table(counts, "follower-counts", self.max_hubs), "key", "left")
             .fillna(unused | {"n_followers": 0})
             .withColumn("follows", F.col("key").isin(*map(F.col, self.slots.columns("hub"))))
         )
 
-    def in_slots(self, *names: str) -> DataFrame:
-        """Each follower's ``id``, and its slots for some names."""
-        fields = [(name, slot, *_SLOT_FIELDS[name]) for slot in range(self.slots.n) for name in names]
-        columns = [f"nvl(get(cells, {slot}).{field}, {empty}) AS {name}_{slot}" for name, slot, field, empty in fields]
-        return self.followers.selectExpr("id", *columns)
-
     def asked_about(self, requests: DataFrame) -> DataFrame:
         """The requests whose key is a hub."""
         return requests.where(f"key_size > {self.sizes.hub}").select(REQUEST)
 
-    def pair_up(self, askers: DataFrame, neighbors: DataFrame, *on: str) -> DataFrame:
+    def pair_up(self, askers: DataFrame, neighbors: DataFrame, *on: str) -> TiledJoin:
         """The join in which hub weights are computed. Its size is what they cost."""
-        return tiled_join(askers, neighbors, on, self.sizes.tile, self.sizes.block)
-
-
-def hub_sums_by(weighed: DataFrame, *group: str) -> DataFrame:
-    """The ``EVIDENCE`` of rows that each stand for ``n`` followers of one ``weight`` and their ``deviations``."""
-    return weighed.groupBy(*group).agg(
-        F.expr("sum(if(weight > 0, n, 0)) AS n_neighbors"),
-        F.expr("sum(greatest(weight, 0) * n) AS weight_sum"),
-        F.expr("sum(greatest(weight, 0) * deviations) AS deviation_sum"),
-    )
+        return TiledJoin(askers, neighbors, on, self.sizes.tile, self.sizes.block)
 
 
 def without_hubs(rows: DataFrame) -> DataFrame:

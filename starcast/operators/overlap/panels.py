@@ -9,12 +9,18 @@ of the key's followers do. A follower who shares several hubs with the asker sit
 counts by that fraction in each. A seat whose followers share no second hub with the asker is weighed without error.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.overlap.hubs import REQUEST, Hubs, hub_sums_by
+from starcast.operators.overlap.hubs import EVIDENCE, REQUEST, Hubs
+from starcast.operators.overlap.slots import add_terms
+from starcast.operators.weighting import Weighting
 from starcast.workspace import lookup_table, store
 
 _PANEL = ["key", "hub"]
@@ -35,7 +41,7 @@ class Panels:
 
     def seats(self, hubs: Hubs, keys: DataFrame) -> DataFrame:
         """The seats of some distinct keys' panels: ``n`` followers, their ``deviations``, and the ``id`` of one."""
-        ratings = hubs.followers.selectExpr("id", "center", "cells", "explode(cells) AS rating")
+        ratings = hubs.spread_for("pairs").selectExpr("id", "center", "cells", "explode(cells) AS rating")
         ratings = ratings.selectExpr("id", "cells", "rating.key", "rating.stars - center AS deviation")
         return (
             ratings.join(lookup_table(keys, "asked-hubs", hubs.max_hubs), "key", "left_semi")
@@ -48,17 +54,38 @@ class Panels:
 
     def hub_sums(self, hubs: Hubs, requests: DataFrame) -> DataFrame:
         """An estimate of each request's ``EVIDENCE`` from its key's followers under their hub weights."""
-        slots, weighting, profile = hubs.slots, hubs.weighting, hubs.slots.columns("hub", "hub_x")
-        askers = requests.join(hubs.in_slots("hub", "hub_x"), "id").withColumn("kind", F.xxhash64("key", *profile))
-        kinds = askers.drop("id").distinct().select("*", slots.each(hub="hub"))
-        seats = self.seats(hubs, requests.select("key").distinct()).join(hubs.in_slots("hub", "hub_y"), "id")
-        seats = seats.drop("id").withColumnsRenamed({name: f"their_{name}" for name in slots.columns("hub", "hub_y")})
-
-        sums = slots.lined_up_sums(weighting)
-        weighed = slots.line_up(hubs.pair_up(kinds, seats, *_PANEL)).withColumns(sums).select(
-            "kind",
-            weighting.weight_column({name: F.col(name) for name in sums}).alias("weight"),
-            *((F.col(name) / F.col("n_common")).alias(name) for name in ("n", "deviations")),
-        )
-        estimates = hub_sums_by(weighed, "kind").withColumn("n_neighbors", F.expr("bigint(round(n_neighbors))"))
-        return askers.select(*REQUEST, "kind").join(store(estimates, "hub-sums"), "kind")
+        followers = hubs.followers.selectExpr("id", "cells.key AS club", "cells.x AS xs", "cells.y AS ys")
+        askers = requests.join(followers, "id").withColumn("kind", F.xxhash64("key", "club", "xs"))
+        kinds = askers.select("key", "kind", "club", "xs").distinct().withColumn("hub", F.explode("club"))
+        seats = self.seats(hubs, requests.select("key").distinct()).join(followers, "id").drop("id", "xs")
+
+        schema = ", ".join(["kind bigint", *(f"{name} double" for name in EVIDENCE)])
+        per_panel = hubs.pair_up(kinds, seats, *_PANEL).map_squares(_consult(hubs.weighting), schema)
+        estimates = per_panel.groupBy("kind").agg(*(F.sum(name).alias(name) for name in EVIDENCE))
+        estimates = store(estimates.withColumn("n_neighbors", F.expr("bigint(round(n_neighbors))")), "hub-sums")
+        return askers.select(*REQUEST, "kind").join(estimates, "kind")
+
+
+def _consult(weighting: Weighting) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that sums what some seats of one panel add to the evidence of some kinds of askers."""
+
+    def consult(kinds: pa.Table, seats: pa.Table) -> pa.Table:
+        clubs = [pc.list_flatten(rows["club"]).to_numpy() for rows in (kinds, seats)]
+        askers, sitters = (pc.list_parent_indices(rows["club"]).to_numpy() for rows in (kinds, seats))
+        # One row per hub that both sides have, after a row of zeros for all others.
+        common = np.intersect1d(*clubs)
+        own_rows, their_rows = (np.searchsorted(common, hubs, "right") * np.isin(hubs, common) for hubs in clubs)
+        follows, ys = np.zeros((2, len(common) + 1, len(seats)))
+        follows[their_rows, sitters], ys[their_rows, sitters] = 1, pc.list_flatten(seats["ys"]).to_numpy()
+        follows[0] = ys[0] = 0
+
+        slots = np.arange(len(askers)) - np.searchsorted(askers, askers)
+        rows, xs = (np.zeros((slots.max(initial=0) + 1, len(kinds)), kind) for kind in (int, float))
+        rows[slots, askers], xs[slots, askers] = own_rows, pc.list_flatten(kinds["xs"]).to_numpy()
+        sums = add_terms(((both := follows[row], both * x[:, None], ys[row]) for row, x in zip(rows, xs)), weighting)
+
+        shares, n = weighting.weight(sums).clip(0) / sums["n_common"], seats["n"].to_numpy()
+        evidence = (shares > 0) / sums["n_common"] * n, shares * n, shares * seats["deviations"].to_numpy()
+        return pa.table([kinds["kind"], *(terms.sum(axis=1) for terms in evidence)], ["kind", *EVIDENCE])
+
+    return consult

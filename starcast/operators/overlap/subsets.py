@@ -16,7 +16,7 @@ work therefore grows with the followers and not with their pairs.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.overlap.hubs import EVIDENCE, REQUEST, Hubs, hub_sums_by
+from starcast.operators.overlap.hubs import EVIDENCE, REQUEST, Hubs
 from starcast.operators.overlap.slots import NO_HUB, add_terms
 from starcast.workspace import lookup_table, store
 
@@ -62,7 +62,8 @@ class Subsets:
         ``stars`` and ``deviation`` are those of its rating of the pool's key.
         """
         stars = "get(cells, int(array_position(club, key)) - 1).stars"
-        return self._in_pools(self._followers, f"{_pick('cells.y', 'outer')} AS ys").selectExpr(
+        followers = self.hubs.spread_for("subsets").withColumn("club", F.col("cells.key"))
+        return self._in_pools(followers, f"{_pick('cells.y', 'outer')} AS ys").selectExpr(
             "pool", "id AS neighbor", "club", "subset", "ys", f"{stars} AS stars", f"{stars} - center AS deviation"
         )
 
@@ -70,7 +71,7 @@ class Subsets:
         """Each kind with each group that agrees ``on`` a column, and the ``weight`` of its ``xs`` and their ``ys``."""
         parts, weighting = ("int({0} < size(xs))", "nvl(get(xs, {0}), 0)", "nvl(get(ys, {0}), 0)"), self.hubs.weighting
         sums = add_terms(([F.expr(part.format(n)) for part in parts] for n in range(self.hubs.slots.n)), weighting)
-        pairs = self.hubs.pair_up(kinds, groups, on).withColumns(sums)
+        pairs = self.hubs.pair_up(kinds, groups, on).rows().withColumns(sums)
         return pairs.withColumn("weight", weighting.weight_column({name: F.col(name) for name in sums}))
 
     def _in_pools(self, clubs: DataFrame, *columns: str) -> DataFrame:
@@ -122,7 +123,7 @@ def exact_hub_sums(hubs: Hubs, requests: DataFrame) -> DataFrame:
     )
     terms = subsets.terms.withColumn("term", term).withColumn("kind", F.xxhash64("term", "xs"))
     weighed = subsets.weigh(terms.select("term", "kind", "xs").distinct(), groups, on="term")
-    sums = store(hub_sums_by(weighed, "kind").where("n_neighbors > 0"), "hub-sums")
+    sums = store(_evidence_by(weighed, "kind").where("n_neighbors > 0"), "hub-sums")
     return terms.join(sums, "kind").selectExpr(*REQUEST, *(f"sign * {name} AS {name}" for name in EVIDENCE))
 
 
@@ -136,9 +137,18 @@ def _pick(array: str, mask: str) -> str:
     return f"filter({array}, (element, place) -> getbit({mask}, place) = 1)"
 
 
+def _evidence_by(weighed: DataFrame, *group: str) -> DataFrame:
+    """The ``EVIDENCE`` of rows that each stand for ``n`` followers of one ``weight`` and their ``deviations``."""
+    return weighed.groupBy(*group).agg(
+        F.expr("sum(if(weight > 0, n, 0)) AS n_neighbors"),
+        F.expr("sum(greatest(weight, 0) * n) AS weight_sum"),
+        F.expr("sum(greatest(weight, 0) * deviations) AS deviation_sum"),
+    )
+
+
 def _sums_by_sign(hubs: Hubs, requests: DataFrame) -> DataFrame:
     """Where no id follows two hubs, the only positive hub weight is 1, between values of the same sign."""
     cells = hubs.followers.selectExpr("id", "center", "inline(cells)")
     followers = cells.where("y != 0").selectExpr("key", "sign(y) sign", "1D weight", "1 n", "stars - center deviations")
-    sums = lookup_table(hub_sums_by(followers, "key", "sign"), "hub-sums", 2 * hubs.max_hubs)
+    sums = lookup_table(_evidence_by(followers, "key", "sign"), "hub-sums", 2 * hubs.max_hubs)
     return requests.join(cells.selectExpr(*REQUEST, "sign(x) AS sign"), REQUEST).join(sums, ["key", "sign"])

@@ -1,30 +1,45 @@
 """An inner equi-join whose output, not its input, is spread evenly over the cluster."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.workspace import concurrently, store, store_measured, task_count
 
+_TILE = ["left_tile", "right_tile"]
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int, pairs_per_task: int) -> DataFrame:
-    """Join in squares of about ``tile`` rows a side, in as many tasks as the counted pairs need.
+
+class TiledJoin:
+    """Two tables laid out in squares of about ``tile`` rows a side, in as many tasks as their ``n_pairs`` need.
 
     Spark sizes a join's tasks by the rows that enter, so a key with many on both sides would stay in a single one.
     """
-    spark, on, tiles = left.sparkSession, list(on), ["left_tile", "right_tile"]
-    left, right = concurrently(spark, lambda: store(left, "left-rows"), lambda: store(right, "right-rows"))
-    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
-    counts = sides.groupBy(on).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-    counts, total = store_measured(
-        counts.where("n_left > 0 AND n_right > 0"), "tile-counts", n_pairs="nvl(sum(double(n_left) * n_right), 0)"
-    )
-
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(f"n_{own}") / tile)).alias(f"{own}_tile")
-        other_tile = F.expr(f"explode(sequence(0, (n_{other} - 1) div {tile})) AS {other}_tile")
-        placed = rows.join(counts, on).select(*rows.columns, own_tile, other_tile)
-        return placed.repartition(task_count(spark, total["n_pairs"], pairs_per_task), *on, *tiles)
-
-    return in_tiles(left, "left", "right").join(in_tiles(right, "right", "left").hint("merge"), on + tiles).drop(*tiles)
+
+    def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str], tile: int, pairs_per_task: int):
+        spark, on = left.sparkSession, list(on)
+        left, right = concurrently(spark, lambda: store(left, "left-rows"), lambda: store(right, "right-rows"))
+        sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+        counts = sides.groupBy(on).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) n_right"))
+        counts, total = store_measured(
+            counts.where("n_left > 0 AND n_right > 0"), "tile-counts", n_pairs="nvl(sum(double(n_left) * n_right), 0)"
+        )
+        self.n_pairs, self._square = int(total["n_pairs"]), on + _TILE
+        n_tasks = task_count(spark, self.n_pairs, pairs_per_task)
+
+        def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+            own_tile = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(f"n_{own}") / tile)).alias(f"{own}_tile")
+            other_tile = F.expr(f"explode(sequence(0, (n_{other} - 1) div {tile})) AS {other}_tile")
+            return rows.join(counts, on).select(*rows.columns, own_tile, other_tile).repartition(n_tasks, *self._square)
+
+        self._left, self._right = in_tiles(left, "left", "right"), in_tiles(right, "right", "left")
+
+    def rows(self) -> DataFrame:
+        """One row per pair."""
+        return self._left.join(self._right.hint("merge"), self._square).drop(*_TILE)
+
+    def map_squares(self, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``function`` with both sides of each square, for work on its pairs that suits a matrix."""
+        left, right = self._left.groupBy(self._square), self._right.groupBy(self._square)
+        return left.cogroup(right).applyInArrow(function, schema)

@@ -59,7 +59,7 @@ class Weighting:
     def weight(self, sums: Mapping[str, np.ndarray]) -> np.ndarray:
         """The weights, from -1 to 1, given ``n_common`` and the sums of ``terms``; 0 where undefined."""
         xy, lengths, counts = self._fraction(sums, np)
-        return np.divide(xy, lengths, out=np.zeros(len(xy)), where=counts).clip(-1, 1)
+        return np.divide(xy, lengths, out=np.zeros(xy.shape), where=counts).clip(-1, 1)
 
     def weight_column(self, sums: Mapping[str, Column]) -> Column:
         """``weight`` for Spark columns."""

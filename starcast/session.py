@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One job has more stages than the default cache holds, and code that is compiled again must warm up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and weights over many slots make such ones. Spark then splits them up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Shuffle files are removed after a garbage collection, and training leaves new ones in every pass.
     "spark.cleaner.periodicGC.interval": "2min",
     # Each of these adds a fixed cost to every step, and the iterative jobs have many short ones.

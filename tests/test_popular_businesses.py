@@ -5,15 +5,17 @@ import random
 import numpy as np
 import pytest
 
+from starcast.cli import main
 from starcast.models.neighborhood import NeighborhoodModel, approximate_user_based, predict_user_based
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.overlap import OverlapSizes, Panels, strongest
 from starcast.operators.similarity import most_similar, shared_ratings
-from starcast.operators.tiled_join import tiled_join
+from starcast.operators.tiled_join import TiledJoin
 from starcast.operators.weighting import USER_CENTERED, USER_COSINE, USER_PEARSON
 from starcast.schema import PAIR
+from starcast.sources.prediction_csv import read_predictions
 from tests.brute_force import BruteForce, strongest_first
-from tests.support import assert_close, by_key, pairs_table, ratings_table, rows_of
+from tests.support import assert_close, by_key, pairs_table, ratings_table, rows_of, write_files
 
 KINDS = {USER_COSINE: "directed", USER_CENTERED: "centered", USER_PEARSON: "pearson"}
 SMALL = OverlapSizes(hub=8, tile=20, block=20_000)
@@ -61,11 +63,11 @@ def pairs_weighed(monkeypatch):
     sizes = []
 
     def counting(*arguments):
-        joined = tiled_join(*arguments)
-        sizes.append(joined.count())
+        joined = TiledJoin(*arguments)
+        sizes.append(joined.n_pairs)
         return joined
 
-    monkeypatch.setattr("starcast.operators.overlap.hubs.tiled_join", counting)
+    monkeypatch.setattr("starcast.operators.overlap.hubs.TiledJoin", counting)
     return sizes
 
 
@@ -89,9 +91,10 @@ def dense_estimates(ratings, requests):
 def test_a_tiled_join_gives_every_pair_once_and_splits_a_large_key(spark):
     left = spark.range(300).selectExpr("least(id, 50) AS key", "id AS a")
     right = spark.range(40, 400).selectExpr("least(id, 50) AS key", "id AS b")
-    joined = tiled_join(left, right, ["key"], tile=25, pairs_per_task=10_000)
-    assert rows_of(joined) == rows_of(left.join(right, "key"))
-    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    joined = TiledJoin(left, right, ["key"], tile=25, pairs_per_task=10_000)
+    assert rows_of(joined.rows()) == rows_of(left.join(right, "key"))
+    assert joined.n_pairs == 10 + 250 * 350
+    per_task = joined.rows().selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert per_task.selectExpr("max(count)").first()[0] < 20_000
 
 
@@ -155,6 +158,18 @@ def test_the_approximation_does_not_depend_on_how_the_ratings_are_stored(spark,
     assert_close(first, second)
 
 
+def test_the_command_line_gives_case_two_exactly_or_approximately(spark, tmp_path):
+    ratings, requests = popular_ratings(2_000, 5, [3]), requests_for(2_000, 5)
+    exact, mean_errors = dense_estimates(ratings, requests), []
+    inputs = {"ratings": ratings, "requests": requests}
+    paths = [write_files(tmp_path / name, part=[",".join(map(str, row)) for row in inputs[name]]) for name in inputs]
+    for options in ([], ["--approximate"]):
+        main(["predict", *paths, "2", str(tmp_path / "out"), *options])
+        found = by_key(read_predictions(spark, str(tmp_path / "out")), PAIR, "prediction")
+        mean_errors.append(np.mean([abs(found[pair] - exact[pair]) for pair in requests]))
+    assert mean_errors[0] < 0.005 < mean_errors[1] < 0.05
+
+
 JOBS = {
     "exact": predict_user_based,
     "approximate": approximate_user_based,

@@ -5,12 +5,13 @@ import inspect
 import pytest
 
 from starcast.models.neighborhood import WARM, NeighborhoodModel
-from starcast.operators.overlap import OverlapSizes
+from starcast.operators.overlap import OverlapSizes, Panels
+from starcast.operators.similarity import most_similar
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE
 from starcast.queries.catalog import all_queries
-from starcast.queries.inputs import matrix_and_requests
+from starcast.queries.inputs import matrix_and_requests, rating_matrix
 from starcast.schema import PAIR
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 STATEMENTS = {
     name: statement
@@ -32,3 +33,23 @@ def test_estimates_stay_the_same_when_cut_up_as_on_a_cluster(spark, data_dir, me
     estimates = NeighborhoodModel(matrix, weighting, sizes).predict(located.where(WARM))
     found = estimates.select(*PAIR, "n_neighbors", "weight_sum", "raw").toArrow()
     assert_matches_sql(found, data_dir, STATEMENTS[f"{method}_estimates"])
+
+
+def test_top_user_neighbors_stay_the_same_with_dozens_of_hubs(spark, data_dir):
+    matrix, located = matrix_and_requests(spark, data_dir)
+    found = NeighborhoodModel(matrix, USER_COSINE, OverlapSizes(hub=60)).top_neighbors(located)
+    assert_matches_sql(found.toArrow(), data_dir, STATEMENTS["top_user_neighbors"])
+
+
+def test_similar_users_stay_the_same_with_dozens_of_hubs(spark, data_dir):
+    found = most_similar(rating_matrix(spark, data_dir), USER_COSINE, sizes=OverlapSizes(hub=60))
+    assert_matches_sql(found.toArrow(), data_dir, STATEMENTS["similar_users"])
+
+
+def test_small_panels_of_dozens_of_hubs_keep_estimates_within_a_tenth_of_a_star(spark, data_dir):
+    matrix, located = matrix_and_requests(spark, data_dir)
+    model = NeighborhoodModel(matrix, USER_COSINE, OverlapSizes(hub=60, hubs_per_id=16))
+    found = model.predict(located.where(f"{WARM} AND business_n_distinct > 1000"), panels=Panels(n_lots=4)).toPandas()
+    both = found.merge(run_sql(data_dir, STATEMENTS["user_based_estimates"]).to_pandas(), on=PAIR)
+    assert len(both) == len(found)
+    assert 0 < (both.raw_x - both.raw_y).abs().mean() < 0.1
