@@ -3,11 +3,13 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.overlap import Overlaps, OverlapSizes
 from starcast.operators.ratings import one_side
 from starcast.operators.weighting import Weighting
+from starcast.schema import Side
 from starcast.workspace import store
 
 NEIGHBOR_COUNT = 15
@@ -28,6 +30,27 @@ def pair_weights(
     return _named(matrix, weighting, pairs, "n_common", "weight")
 
 
+def forecast_pair_counts(matrix: RatingMatrix, side: Side) -> DataFrame:
+    """One row that tells, without making a pair, how large the full similarity table of a side would be.
+
+    The pairs of ids with a rating in common number from ``min_pairs`` to ``max_pairs``: an id has at least as many
+    neighbours as it has at its most crowded key, and at most those of all its keys. ``n_matches`` counts a pair once
+    for each key that it shares, which is the work. ``largest_crowd`` is the most ids that share one key, and
+    ``longest_history`` the most ratings that one id has.
+    """
+    others = F.col("key_size") - 1
+    per_id = matrix.rows(side).groupBy("id", "n").agg(F.max(others).alias("fewest"), F.sum(others).alias("most"))
+    return per_id.selectExpr(
+        f"'{side}' AS side",
+        "count(*) AS n_ids",
+        "nvl(max(n), 0) AS longest_history",
+        "nvl(max(fewest) + 1, 0) AS largest_crowd",
+        "nvl(sum(double(fewest)), 0) / 2 AS min_pairs",
+        f"nvl(sum(double(least(most, {matrix.shape.n_ids[side]} - 1))), 0) / 2 AS max_pairs",
+        "nvl(sum(double(most)), 0) / 2 AS n_matches",
+    )
+
+
 def weights_involving(
     matrix: RatingMatrix, weighting: Weighting, ids: DataFrame, sizes: OverlapSizes = OverlapSizes()
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.neighborhood import NeighborhoodModel
-from starcast.operators.similarity import most_similar, pair_weights, shared_ratings
+from starcast.operators.similarity import forecast_pair_counts, most_similar, pair_weights, shared_ratings
 from starcast.operators.weighting import ITEM_COSINE, ITEM_PEARSON, USER_COSINE, USER_PEARSON
 from starcast.queries import sql
 from starcast.queries.inputs import matrix_and_requests, rating_matrix
+from starcast.schema import Side
 
 STRONG_MIN_COMMON = 5
 STRONG_MIN_WEIGHT = 0.5
@@ -94,3 +95,22 @@ def corated_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CORATED_BUSINESSES_SQL = f"SELECT * FROM {sql.USER_BASED.shared_ratings()}"
+
+
+def similarity_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds on the rows of the full user and business similarity tables, to judge their cost before building them."""
+    matrix = rating_matrix(spark, data_dir)
+    return forecast_pair_counts(matrix, Side.USER).union(forecast_pair_counts(matrix, Side.BUSINESS))
+
+
+def _forecast_sql(side: Side) -> str:
+    return f"""
+    SELECT '{side}' AS side, count(*) AS n_ids, max(n)::BIGINT AS longest_history, max(fewest) + 1 AS largest_crowd,
+           sum(fewest) / 2 AS min_pairs, sum(least(most, n_others)) / 2 AS max_pairs, sum(most) / 2 AS n_matches
+    FROM (SELECT sum(n) AS n, max(others) AS fewest, sum(others) AS most, count(*) OVER () - 1 AS n_others
+          FROM (SELECT {side}_id AS id, count(*) AS n, count(*) OVER (PARTITION BY {side.other}_id) - 1 AS others
+                FROM {sql.RATINGS} GROUP BY user_id, business_id)
+          GROUP BY id)"""
+
+
+SIMILARITY_SIZE_FORECAST_SQL = " UNION ALL ".join(map(_forecast_sql, Side))
