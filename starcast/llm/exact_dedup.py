@@ -69,7 +69,7 @@ class DigestIndex:
         rows, measured = stage_measured(
             rows.withColumn("row", F.monotonically_increasing_id()),
             "digests",
-            last_ids=f"nvl(percentile_approx(key.doc_id, array({quantiles})), array())",
+            last_ids=f"nvl(percentile_approx(key.doc_id, array({quantiles}), 100), array())",
         )
         part = sum((F.expr(f"int(nvl(key.doc_id > {last}, true))") for last in measured["last_ids"][:-1]), F.lit(0))
         self._make_room(measured["n"])
