@@ -71,6 +71,13 @@ def test_a_growing_index_merges_its_segments_takes_more_buckets_and_knows_the_sa
     assert len(parts) == 3 and sum(map(len, parts)) == 61 and all(part == sorted(part) for part in parts)
 
 
+def test_a_large_first_batch_gets_the_buckets_that_it_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starcast.llm.exact_dedup._DIGESTS_PER_BUCKET", 5)
+    index = DigestIndex(spark, str(tmp_path), 2)
+    assert index.new_documents(documents(spark, [(i, f"text {i % 12}") for i in range(15)]), "first").count() == 12
+    assert index.layout().n_buckets == 6
+
+
 def test_the_anti_join_reads_each_segment_once_in_its_stored_order_and_calls_no_python(spark, tmp_path):
     docs, index = documents(spark, [(i, f"text {i}") for i in range(20)]), DigestIndex(spark, str(tmp_path), 4)
     index.add(docs, "first", n_parts=2)
