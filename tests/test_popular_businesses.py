@@ -131,6 +131,15 @@ def test_similar_users_and_their_shared_ratings_with_twenty_hubs_match_brute_for
     assert by_key(shared, ["user_id", "neighbor_id", "business_id"], "neighbor_stars") == expected
 
 
+def test_requests_that_name_no_hub_need_no_subset_or_panel(spark, matrix):
+    slow, pairs = BruteForce(RATINGS, "user", "directed"), [("u0", "local3"), ("u7", "local1")]
+    model, located = NeighborhoodModel(matrix, USER_COSINE, SMALL), matrix.locate(pairs_table(spark, pairs))
+    for panels in (None, Panels()):
+        estimates = by_key(model.predict(located, panels=panels), PAIR, "estimate")
+        assert_close(estimates, {pair: slow.estimate(*pair) for pair in pairs})
+    assert model.top_neighbors(located).count() == sum(len(slow.neighbors(*pair)) for pair in pairs)
+
+
 def test_panels_with_a_seat_for_everyone_are_exact(matrix, located):
     slow = BruteForce(RATINGS, "user", "directed")
     predictions = NeighborhoodModel(matrix, USER_COSINE, SMALL).predict(located, panels=Panels(n_lots=2**30))
