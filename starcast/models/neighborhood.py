@@ -26,7 +26,7 @@ from starcast.workspace import concurrently, store, task_count
 WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 
 # Exact hub sums go through the subsets of a user's hubs. Panels do not, so with them a user can follow many more.
-PANEL_SIZES = OverlapSizes(hubs_per_id=16)
+PANEL_SIZES = OverlapSizes(hubs_per_id=256)
 
 
 class NeighborhoodModel:

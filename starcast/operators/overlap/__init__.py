@@ -8,16 +8,16 @@ The weight of two ids comes from sums over the keys they have in common. In plai
 ratings on the key, grouped by the two ids. It would shuffle the square of each key's size, which is far more than
 the ratings and hopeless for a business that most users rated. The same result is computed as follows:
 
-``hubs`` and ``slots``
-    take the very popular keys out of the join.
+``hubs``, with ``slots`` or ``clubs``
+    takes the very popular keys out of the join.
 ``subsets`` and ``strongest``
     account for them exactly, by the subset of them that two ids share: in the sums of estimates, and in top-k lists.
 ``panels``
     accounts for them approximately, from a summary of bounded size of each one's raters.
 ``lists``
     states what is left of the join: each rating or request looks up one list of ids.
-``in_blocks`` and ``kernel``
-    send each list once to every block of ids that needs it. Pairs are made, summed and filtered inside that task.
+``in_blocks``, with ``kernel`` or ``club_kernel``
+    sends each list once to every block of ids that needs it. Pairs are made, summed and filtered inside that task.
 ``by_join``
     serves the few ids that are too heavy for a block, with ordinary joins that spread them over many tasks.
 ``overlaps``

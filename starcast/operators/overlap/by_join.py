@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.blocks import Blocks
+from starcast.operators.overlap.clubs import Clubs
 from starcast.operators.overlap.lists import TILE, OverlapSizes, each_tile, is_reported
-from starcast.operators.overlap.slots import NO_HUB, Slots
+from starcast.operators.overlap.slots import Slots
 from starcast.operators.ranking import rank_best
 from starcast.operators.weighting import Weighting
 from starcast.workspace import task_count
@@ -27,7 +28,7 @@ class ByJoin:
     members: DataFrame
     n_members: int
     weighting: Weighting
-    slots: Slots
+    slots: Slots | Clubs
     sizes: OverlapSizes
 
     def pairs(self, min_common: int) -> DataFrame:
@@ -85,7 +86,7 @@ class ByJoin:
         candidates = listed.join(self._sum(met), _PAIR, "left")
         if self.slots.n:
             carried += self.slots.columns("their_hub_stars")
-            followers = self._sum(met.where(f"their_hub_0 != {NO_HUB}"), *carried)
+            followers = self._sum(met.where(self.slots.any_in("their_hub")), *carried)
             asked_about = followers.select("*", self.slots.each(key="their_hub", stars="their_hub_stars")).join(
                 self._lookups("is_request AND short").select("id", "key"), ["id", "key"], "left_semi"
             )

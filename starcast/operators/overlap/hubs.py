@@ -1,9 +1,9 @@
 """*Hubs*, the keys with too many ids to be joined with themselves.
 
-An id *follows* its busiest hubs, and carries its ratings there along in ``Slots``. Two followers of a hub are never
-joined on it, and nothing is lost:
+An id *follows* its busiest hubs, and carries its ratings there along in ``Slots`` or ``Clubs``. Two followers of a
+hub are never joined on it, and nothing is lost:
 
-- If they share another key, they are found there, and the hubs' terms are added from the slots.
+- If they share another key, they are found there, and the hubs' terms are added from what they carry.
 - If they do not, their weight is their *hub weight*, which depends only on their values on the hubs that both follow.
   All of a hub's followers enter an estimate by that weight at once, as a *hub sum*. It is corrected for those who
   are found elsewhere.
@@ -14,8 +14,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.overlap.clubs import Clubs
 from starcast.operators.overlap.lists import OverlapSizes
-from starcast.operators.overlap.slots import NO_HUB, Slots
+from starcast.operators.overlap.slots import Slots
 from starcast.operators.tiled_join import TiledJoin
 from starcast.operators.weighting import Weighting
 from starcast.workspace import lookup_table, store_measured, task_count
@@ -25,8 +26,6 @@ REQUEST = ["id", "key"]
 # The number of a request's neighbours of positive weight, their total weight, and that of their deviations.
 EVIDENCE = ["n_neighbors", "weight_sum", "deviation_sum"]
 
-_SLOT_FIELDS = {"hub": ("key", NO_HUB), "hub_x": ("x", 0), "hub_y": ("y", 0), "hub_stars": ("stars", 0)}
-
 
 class Hubs:
     """The followers of all hubs among ``n_cells`` cells.
@@ -49,7 +48,8 @@ class Hubs:
             pairs="sum(size(cells) * size(cells))",
             subsets="sum(size(cells) * pow(2, size(cells)))",
         )
-        self.slots = Slots(self._totals["n_slots"])
+        n_slots = self._totals["n_slots"]
+        self.slots = Slots(n_slots) if n_slots <= sizes.slots else Clubs(n_slots)
 
     def spread_for(self, combinations: Literal["pairs", "subsets"]) -> DataFrame:
         """The followers, in enough tasks to list each under all those combinations of its hubs."""
@@ -59,15 +59,8 @@ class Hubs:
     def annotate(self, rows: DataFrame) -> DataFrame:
         """Add the slots of each row's id, whether it ``follows`` the row's key, and that key's ``n_followers``."""
         counts = self.followers.select(F.inline("cells")).groupBy("key").agg(F.expr("count(*) AS n_followers"))
-        slots = [(f"{name}_{n}", n, *source) for n in range(self.slots.n) for name, source in _SLOT_FIELDS.items()]
-        filled = [f"get(cells, {slot}).{field} AS {column}" for column, slot, field, _ in slots]
-        unused = {column: value for column, *_, value in slots}
-        return (
-            rows.join(self.followers.selectExpr("id", *filled), "id", "left")
-            .join(lookup_table(counts, "follower-counts", self.max_hubs), "key", "left")
-            .fillna(unused | {"n_followers": 0})
-            .withColumn("follows", F.col("key").isin(*map(F.col, self.slots.columns("hub"))))
-        )
+        counted = rows.join(lookup_table(counts, "follower-counts", self.max_hubs), "key", "left")
+        return self.slots.fill(counted.fillna({"n_followers": 0}), self.followers)
 
     def asked_about(self, requests: DataFrame) -> DataFrame:
         """The requests whose key is a hub."""

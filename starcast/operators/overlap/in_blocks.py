@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.matrices import pack_runs
 from starcast.operators.blocks import Blocks, by_block
+from starcast.operators.overlap.club_kernel import ClubKernel, pack_clubs
+from starcast.operators.overlap.clubs import Clubs
 from starcast.operators.overlap.kernel import BlockKernel, Matches
 from starcast.operators.overlap.lists import TILE, OverlapSizes, each_tile
 from starcast.operators.overlap.slots import Slots
@@ -29,7 +31,7 @@ class InBlocks:
     members: DataFrame
     n_members: int
     weighting: Weighting
-    slots: Slots
+    slots: Slots | Clubs
     sizes: OverlapSizes
 
     def pairs(self, min_common: int) -> DataFrame:
@@ -46,22 +48,29 @@ class InBlocks:
 
     def neighbors(self) -> DataFrame:
         """Each request with its candidates that have a positive ``weight``, or a ``hub_weight`` in its hub sum."""
-        to_estimate = ["center", "stars", *self.slots.columns("their_hub_stars")]
+        to_estimate = ["center", "stars", *self._record_slots.columns("their_hub_stars")]
         return self._run(BlockKernel.neighbors, _NEIGHBOR_SCHEMA, *to_estimate)
 
+    @property
+    def _record_slots(self) -> Slots:
+        """The slots in each member's record. Clubs differ in length, so they travel beside the records."""
+        return Slots(0) if isinstance(self.slots, Clubs) else self.slots
+
     def _run(self, compute: Callable[[BlockKernel], Iterator[Matches]], schema: str, *values: str) -> DataFrame:
         """Send each block the members that it needs, with what it takes to weigh them and with some more ``values``."""
-        weighting, slots, names = self.weighting, self.slots, [column.split()[0] for column in schema.split(",")]
+        weighting, slots, with_clubs = self.weighting, self._record_slots, isinstance(self.slots, Clubs)
+        names = [column.split()[0] for column in schema.split(",")]
         codes, values = ["neighbor", *slots.columns("their_hub")], ["y", *slots.columns("their_hub_y"), *values]
         layout = np.dtype([*((name, "<i8") for name in codes), *((name, "<f8") for name in values), ("mirrored", "?")])
 
         def run_block(lookups: pa.Table, lists: pa.Table) -> pa.Table:
-            steps = compute(BlockKernel(lookups, lists, layout, weighting, slots))
+            block = lookups, lists, layout, weighting
+            steps = compute(ClubKernel(*block) if with_clubs else BlockKernel(*block, slots))
             return pa.concat_tables(pa.table({name: rows[name] for name in names}) for rows in steps)
 
         lookups, n_blocks = self.blocks.rows.where("block IS NOT NULL"), self.blocks.n_blocks
         routes = each_tile(lookups.select("block", "list_id", "list_size").distinct(), self.sizes.tile)
-        lists = routes.join(_pack(self._members_for(lookups), layout), TILE).drop("tile")
+        lists = routes.join(_pack(self._members_for(lookups), layout, with_clubs), TILE).drop("tile")
         lookups = lookups.drop("short", "list_size")
         return by_block(lookups, n_blocks).cogroup(by_block(lists, n_blocks)).applyInArrow(run_block, schema)
 
@@ -73,14 +82,17 @@ class InBlocks:
         return members
 
 
-def _pack(members: DataFrame, layout: np.dtype) -> DataFrame:
+def _pack(members: DataFrame, layout: np.dtype, with_clubs: bool) -> DataFrame:
     """The ``members`` of each tile as one packed value, or as two where the tile straddles two Arrow batches."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = np.rec.fromarrays([batch[name] for name in layout.names], dtype=layout)
             starts = np.flatnonzero(np.diff(batch["list_id"], prepend=-1) | np.diff(batch["tile"], prepend=-1))
-            yield batch.select(TILE).take(starts).append_column("members", pack_runs(records, starts))
+            tiles = batch.select(TILE).take(starts).append_column("members", pack_runs(records, starts))
+            yield tiles.append_column("clubs", pack_clubs(batch, starts)) if with_clubs else tiles
 
-    in_order = members.select(*TILE, *layout.names).repartition(*TILE).sortWithinPartitions(*TILE, "neighbor")
-    return in_order.mapInArrow(pack, "list_id bigint, tile bigint, members binary")
+    columns, schema = [*TILE, *layout.names], "list_id bigint, tile bigint, members binary"
+    if with_clubs:
+        columns, schema = [*columns, "their_hub", "their_hub_y", "their_hub_stars"], f"{schema}, clubs binary"
+    return members.select(columns).repartition(*TILE).sortWithinPartitions(*TILE, "neighbor").mapInArrow(pack, schema)

@@ -61,7 +61,7 @@ class BlockKernel:
         self._lookups["id_no"] = np.unique_inverse(self._lookups["id"]).inverse_indices
         self._members["neighbor_no"] = np.unique_inverse(self._members["neighbor"]).inverse_indices
         for hub, hub_no in zip(slots.columns("their_hub"), slots.columns("their_hub_no")):
-            self._members[hub_no] = _find(keys, self._members[hub])
+            self._members[hub_no] = find(keys, self._members[hub])
 
     def pairs(self, min_common: int) -> Iterator[Matches]:
         """``n_common`` and ``weight`` of the pairs that this block's ids report."""
@@ -87,27 +87,42 @@ class BlockKernel:
         """Each request with its candidates that have a positive ``weight``, or a ``hub_weight`` in its hub sum."""
         for found in self._candidates():
             found["hub_weight"] = np.zeros(len(found["weight"]))
-            if len(followers := np.flatnonzero(self._slots.neighbor_follows_key(found))):
-                hub_sums = self._slots.common_sums(found.take(followers), self._weighting)
-                found["hub_weight"][followers] = self._weighting.weight(hub_sums).clip(0)
+            if len(followers := np.flatnonzero(self._follows_key(found))):
+                found["hub_weight"][followers] = self._weighting.weight(self._hub_sums(found.take(followers))).clip(0)
             found = found.where((found["weight"] > 0) | (found["hub_weight"] > 0))
-            for hub, stars in zip(self._slots.columns("their_hub"), self._slots.columns("their_hub_stars")):
-                found["stars"] = np.where(found["key"] == found[hub], found[stars], found["stars"])
+            found["stars"] = self._stars_at_key(found)
             found["deviation"] = found["stars"] - found["center"]
             yield found
 
+    def _hub_sums(self, pairs: Matches) -> dict[str, np.ndarray]:
+        """What the hubs that both ids follow add to ``n_common`` and to each sum."""
+        return self._slots.common_sums(pairs, self._weighting)
+
+    def _follows_key(self, candidates: Matches) -> np.ndarray:
+        """Whether each candidate follows the key that is asked about."""
+        return self._slots.neighbor_follows_key(candidates)
+
+    def _stars_at_key(self, candidates: Matches) -> np.ndarray:
+        """Each candidate's rating of the key that is asked about. A follower was found in another key's list."""
+        stars = candidates["stars"]
+        for hub, given in zip(self._slots.columns("their_hub"), self._slots.columns("their_hub_stars")):
+            stars = np.where(candidates["key"] == candidates[hub], candidates[given], stars)
+        return stars
+
+    def _loads(self) -> np.ndarray:
+        """The entries that each lookup makes."""
+        return self._stops - self._starts
+
     def _steps(self) -> list[np.ndarray]:
         """The positions of the lookups, in runs of whole ids."""
-        sizes, ids = self._stops - self._starts, self._lookups["id"]
+        sizes, ids = self._loads(), self._lookups["id"]
         steps = (sizes.cumsum() - sizes)[np.searchsorted(ids, ids)] // _MATCHES_PER_STEP
         return np.split(np.arange(len(ids)), np.flatnonzero(np.diff(steps)) + 1)
 
     def _match(self, lookups: np.ndarray) -> Matches:
         """Each lookup with every member of its list."""
-        stops = self._stops[lookups]
-        sizes = stops - self._starts[lookups]
-        members = np.arange(sizes.sum()) + np.repeat(stops - sizes.cumsum(), sizes)
-        return Matches(self._lookups, self._members, lookup=np.repeat(lookups, sizes), member=members)
+        owners, members = spans(self._starts[lookups], self._stops[lookups])
+        return Matches(self._lookups, self._members, lookup=lookups.take(owners), member=members)
 
     def _sum(self, matches: Matches) -> Matches:
         """One entry for each id and neighbour, in that order, with the sums over their matches."""
@@ -120,7 +135,7 @@ class BlockKernel:
 
     def _weigh(self, pairs: Matches, min_common: int) -> Matches:
         """Add the terms of the hubs that both ids follow, and the ``weight`` of those with enough in common."""
-        sums = {name: pairs.pop(name) + term for name, term in self._slots.common_sums(pairs, self._weighting).items()}
+        sums = {name: pairs.pop(name) + term for name, term in self._hub_sums(pairs).items()}
         enough = np.flatnonzero(sums["n_common"] >= min_common)
         pairs, sums = pairs.take(enough), {name: total.take(enough) for name, total in sums.items()}
         pairs["n_common"], pairs["weight"] = sums["n_common"], self._weighting.weight(sums)
@@ -133,7 +148,7 @@ class BlockKernel:
             pairs, found = self._sum(self._match(lookups[~is_request])), self._match(lookups[is_request])
             for followers in self._followers_asked_about(pairs, lookups[is_request]):
                 found |= {name: np.concatenate([found[name], column]) for name, column in followers.items()}
-            places = _find(pairs.id_with("neighbor_no"), found.id_with("neighbor_no"))
+            places = find(pairs.id_with("neighbor_no"), found.id_with("neighbor_no"))
             # A candidate that the id never met has place -1, where it finds the appended zero.
             for name in ("n_common", *self._weighting.sums):
                 found[name] = np.append(pairs[name], 0)[places]
@@ -143,11 +158,17 @@ class BlockKernel:
         """Match each request about a hub with those of the hub's followers that the asking id has met."""
         asked = Matches(self._lookups, self._members, lookup=requests).id_with("key_no")
         for hub_no in self._slots.columns("their_hub_no"):
-            places = _find(asked, pairs.id_with(hub_no))
+            places = find(asked, pairs.id_with(hub_no))
             yield {"lookup": requests[places[places >= 0]], "member": pairs["member"][places >= 0]}
 
 
-def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+def spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position from a start up to its stop, the number of that span and the position."""
+    sizes = stops - starts
+    return np.repeat(np.arange(len(sizes)), sizes), np.arange(sizes.sum()) + np.repeat(stops - sizes.cumsum(), sizes)
+
+
+def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The position of each value in a sorted array, or -1."""
     if not len(ordered):
         return np.full(len(values), -1)

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.overlap.slots import NO_HUB, Slots
+from starcast.operators.overlap.clubs import Clubs
+from starcast.operators.overlap.slots import Slots
 from starcast.workspace import BROADCAST_ROWS
 
 TILE = ["list_id", "tile"]
@@ -22,6 +23,7 @@ class OverlapSizes:
     Attributes:
         hub: a key with more ids than this is a hub.
         hubs_per_id: an id skips this many of its hubs, the busiest first, and is joined on any others.
+        slots: ids carry their hubs in columns if none follows more than this many, and otherwise in arrays.
         tile: members per tile.
         block: matches of a lookup and a member per task.
         heavy: an id with more matches than this is spread over several tasks.
@@ -30,13 +32,14 @@ class OverlapSizes:
 
     hub: int = 1_000
     hubs_per_id: int = 6
+    slots: int = 6
     tile: int = 1_000
     block: int = 5_000_000
     heavy: int = 1_000_000
     broadcast: int = BROADCAST_ROWS
 
 
-def list_members(cells: DataFrame, slots: Slots, tile_size: int, mirrored: Column) -> DataFrame:
+def list_members(cells: DataFrame, slots: Slots | Clubs, tile_size: int, mirrored: Column) -> DataFrame:
     """Each cell as a member of its key's lists. A ``mirrored`` member will find the same pairs from its own side."""
     on_short_list = "n_followers > 0 AND NOT follows"
     members = _name_list(cells, short=F.expr(f"explode(if({on_short_list}, array(false, true), array(false)))"))
@@ -53,18 +56,18 @@ def list_members(cells: DataFrame, slots: Slots, tile_size: int, mirrored: Colum
     )
 
 
-def rating_lookups(cells: DataFrame, slots: Slots) -> DataFrame:
+def rating_lookups(cells: DataFrame, slots: Slots | Clubs) -> DataFrame:
     """A rating looks up the ids that share its key. A follower's rating of a hub skips the other followers."""
     return _lookups(cells, slots, is_request=False, short=F.col("follows"))
 
 
-def request_lookups(requests: DataFrame, slots: Slots, list_followers: bool) -> DataFrame:
+def request_lookups(requests: DataFrame, slots: Slots | Clubs, list_followers: bool) -> DataFrame:
     """A request looks up the candidate neighbours, which are the ids of its key.
 
     It skips a hub's followers, since those that matter are found through the asking id's ratings. With
     ``list_followers``, an id that may follow a hub together with them gets the whole list after all.
     """
-    may_share_hub = "follows" if slots.n < 2 else f"hub_0 != {NO_HUB}"
+    may_share_hub = "follows" if slots.n < 2 else slots.any_in("hub")
     short = F.expr(f"n_followers > 0 AND NOT ({list_followers} AND {may_share_hub})")
     return _lookups(requests.withColumn("x", F.lit(0.0)), slots, is_request=True, short=short)
 
@@ -84,7 +87,7 @@ def is_reported(matches):
     return (own < other) | ((own > other) & ~matches["mirrored"])
 
 
-def _lookups(rows: DataFrame, slots: Slots, is_request: bool, short: Column) -> DataFrame:
+def _lookups(rows: DataFrame, slots: Slots | Clubs, is_request: bool, short: Column) -> DataFrame:
     columns = ["id", "key", "key_size", "x", *slots.columns("hub", "hub_x"), "short", "list_id", "list_size"]
     return _name_list(rows, short).select(*columns, F.lit(is_request).alias("is_request"))
 

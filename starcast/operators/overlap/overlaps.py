@@ -42,7 +42,9 @@ class Overlaps:
             self._hubs = Hubs(cells, self._n_cells, weighting, sizes)
             cells = self._hubs.annotate(cells)
             # The cells are read several times. Repeating the join is cheaper than storing it, unless it shuffles.
-            self._cells = cells if self._n_ids <= sizes.broadcast else store(cells, "cells-with-hubs")
+            # A club is never stored with each of its cells, which would take the square of its length.
+            shuffles = self._n_ids > sizes.broadcast and isinstance(self._hubs.slots, Slots)
+            self._cells = store(cells, "cells-with-hubs") if shuffles else cells
         else:
             self._hubs = None
             self._cells = without_hubs(cells)
@@ -122,22 +124,24 @@ class Overlaps:
         return strongest_with_followers(subsets, neighbors, listed.where("hub_weight > 0"), k)
 
     def _divide_requests(self, requests: DataFrame, list_followers: bool) -> list[InBlocks | ByJoin]:
-        own_cells = self._cells.join(requests, "id", "left_semi")
+        # Where all of a hub's ids follow it, its short list is empty and no rating looks up the other one.
+        cells = self._cells if list_followers else self._cells.where("n_followers < key_size")
+        own_cells = cells.join(requests, "id", "left_semi")
         requests = self._hubs.annotate(requests) if self._hubs else without_hubs(requests)
         lookups = rating_lookups(own_cells, self._slots).union(request_lookups(requests, self._slots, list_followers))
-        return self._divide(lookups, self._cells)
+        return self._divide(lookups, cells)
 
     def _divide(self, lookups: DataFrame, cells: DataFrame, mirrored: str = "false") -> list[InBlocks | ByJoin]:
         """Count each id's matches before making any, and divide the ids between blocks and plain joins."""
         sizes = self._sizes
+        members = list_members(cells, self._slots, sizes.tile, F.expr(mirrored))
         blocks = assign_blocks(
-            lookups.selectExpr("*", "list_size + 1 AS load", "list_size AS saving"),
+            self._slots.with_load(lookups, members).selectExpr("*", "list_size AS saving"),
             n_ids=self._n_ids,
             block_load=sizes.block,
             max_load=sizes.heavy,
             cores=cells.sparkSession.sparkContext.defaultParallelism,
         )
-        members = list_members(cells, self._slots, sizes.tile, F.expr(mirrored))
         ways = [InBlocks, ByJoin] if blocks.n_heavy_rows else [InBlocks]
         return [way(blocks, members, self._n_cells, self._weighting, self._slots, sizes) for way in ways]
 

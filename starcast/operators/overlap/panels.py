@@ -14,12 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.overlap.hubs import EVIDENCE, REQUEST, Hubs
-from starcast.operators.overlap.slots import add_terms
+from starcast.operators.overlap.products import common_sums
 from starcast.operators.weighting import Weighting
 from starcast.workspace import lookup_table, store
 
@@ -70,22 +69,10 @@ def _consult(weighting: Weighting) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The function that sums what some seats of one panel add to the evidence of some kinds of askers."""
 
     def consult(kinds: pa.Table, seats: pa.Table) -> pa.Table:
-        clubs = [pc.list_flatten(rows["club"]).to_numpy() for rows in (kinds, seats)]
-        askers, sitters = (pc.list_parent_indices(rows["club"]).to_numpy() for rows in (kinds, seats))
-        # One row per hub that both sides have, after a row of zeros for all others.
-        common = np.intersect1d(*clubs)
-        own_rows, their_rows = (np.searchsorted(common, hubs, "right") * np.isin(hubs, common) for hubs in clubs)
-        follows, ys = np.zeros((2, len(common) + 1, len(seats)))
-        follows[their_rows, sitters], ys[their_rows, sitters] = 1, pc.list_flatten(seats["ys"]).to_numpy()
-        follows[0] = ys[0] = 0
-
-        slots = np.arange(len(askers)) - np.searchsorted(askers, askers)
-        rows, xs = (np.zeros((slots.max(initial=0) + 1, len(kinds)), kind) for kind in (int, float))
-        rows[slots, askers], xs[slots, askers] = own_rows, pc.list_flatten(kinds["xs"]).to_numpy()
-        sums = add_terms(((both := follows[row], both * x[:, None], ys[row]) for row, x in zip(rows, xs)), weighting)
-
-        shares, n = weighting.weight(sums).clip(0) / sums["n_common"], seats["n"].to_numpy()
-        evidence = (shares > 0) / sums["n_common"] * n, shares * n, shares * seats["deviations"].to_numpy()
-        return pa.table([kinds["kind"], *(terms.sum(axis=1) for terms in evidence)], ["kind", *EVIDENCE])
+        n, deviations, parts = seats["n"].to_numpy(), seats["deviations"].to_numpy(), [np.zeros((len(EVIDENCE), 0))]
+        for sums in common_sums(kinds, seats, weighting):
+            shares = weighting.weight(sums).clip(0) / sums["n_common"]
+            parts.append([(shares > 0) / sums["n_common"] @ n, shares @ n, shares @ deviations])
+        return pa.table([kinds["kind"], *np.hstack(parts)], ["kind", *EVIDENCE])
 
     return consult

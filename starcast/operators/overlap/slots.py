@@ -17,6 +17,9 @@ from starcast.operators.weighting import Weighting
 
 NO_HUB = -1
 
+# What an id carries of each hub, and the field of its cell there that holds it.
+CARRIED = {"hub": "key", "hub_x": "x", "hub_y": "y", "hub_stars": "stars"}
+
 
 @dataclass(frozen=True)
 class Slots:
@@ -28,6 +31,21 @@ class Slots:
         """The columns of all slots for some names."""
         return [f"{name}_{slot}" for slot in range(self.n) for name in names]
 
+    def fill(self, rows: DataFrame, followers: DataFrame) -> DataFrame:
+        """Add the slots of each row's id, and whether it ``follows`` the row's key."""
+        filled = [f"get(cells, {n}).{field} AS {name}_{n}" for n in range(self.n) for name, field in CARRIED.items()]
+        unused = dict.fromkeys(self.columns(*CARRIED), 0) | dict.fromkeys(self.columns("hub"), NO_HUB)
+        rows = rows.join(followers.selectExpr("id", *filled), "id", "left").fillna(unused)
+        return rows.withColumn("follows", F.col("key").isin(*map(F.col, self.columns("hub"))))
+
+    def with_load(self, lookups: DataFrame, members: DataFrame) -> DataFrame:
+        """Add each lookup's ``load``. All members are equally large, so their number tells it."""
+        return lookups.selectExpr("*", "list_size + 1 AS load")
+
+    def any_in(self, name: str) -> str:
+        """In SQL, whether ``hub`` or ``their_hub`` names any hub."""
+        return f"{name}_0 != {NO_HUB}"
+
     def each(self, **names: str) -> Column:
         """A generator of one row per slot, in which each keyword is the column for the name given to it."""
         rows = [[F.col(f"{name}_{slot}").alias(alias) for alias, name in names.items()] for slot in range(self.n)]
