@@ -35,6 +35,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, n_best: int = 1) -> Colum
 
     Each segmentation has its ``score`` and the ``edits`` that turn ``ids`` into it; ``segmentations`` applies them.
     They come best first, and there are fewer only if no more exist. A tie for ``ids`` goes to longer last pieces.
+    Under a BPE model the ``ids`` are those of its merges and score 0, except that U+2581 is not taken for a space.
     Texts are encoded whole and as they are, without normalization, so with a vocabulary that has byte pieces all
     valid UTF-8 is ``lossless``. A null text counts as empty, which has one segmentation without ids. Only the text
     is read, so repeated rows agree, other columns do not matter, and an empty table stays empty.
@@ -95,8 +96,11 @@ class Codec:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of pieces in each text's best path."""
         units, kinds, offsets = self._split(texts)
-        paths, *_ = self._best_paths(units)
-        return pa.array(np.diff(offsets_of(paths.value_lengths().to_numpy()[kinds])[offsets]))
+        if self._vocabulary.merge_ranks:
+            lengths = self._lattice.merged_lengths(units)
+        else:
+            lengths = self._best_paths(units)[0].value_lengths().to_numpy()
+        return pa.array(np.diff(offsets_of(lengths[kinds])[offsets]))
 
     def encode(self, texts: pa.Array, n: int) -> pa.Array:
         """The structs that the column function ``encode`` describes."""

@@ -4,6 +4,9 @@ The search is that of Soong and Huang (ICASSP 1991) and Nagata (COLING 1994). A
 score up to each position. A* then extends paths backwards from the end, with those scores as its estimate of what is
 left. The estimate is exact, so whole paths come out best first and no dead end is explored.
 
+An edge scores its piece's log-probability. Under a BPE model it scores 0 where the merges make that very piece, so
+the best path is the model's own and the others follow by how likely the pieces are that they put in.
+
 Of equally good paths the best is the one with the longer last piece, then the longer piece before that, and so on.
 """
 
@@ -16,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 
 from starcast.llm.arrays import changes, offsets_of, owners_of, ranges, run_offsets, stable_order
+from starcast.llm.pieces.merges import Merges
 from starcast.llm.pieces.vocabulary import Vocabulary
 from starcast.llm.texts import SEPARATOR, Texts
 
@@ -32,6 +36,7 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+        self._merges = Merges(vocabulary.merge_ranks) if vocabulary.merge_ranks else None
         nodes, pieces, steps = {b"": -1}, [], []
         for piece in vocabulary.matchable:
             surface = vocabulary.surfaces[piece]
@@ -55,11 +60,12 @@ class Lattice:
         depth = (np.arange(len(texts.data)) - firsts[owners_of(texts.offsets)])[stops]
         order = stable_order(depth)
         starts, stops, pieces = starts[order], stops[order], pieces[order]
+        scores = self._scores(texts, starts, stops, pieces)
 
         best, second = np.full((2, len(texts.data)), UNREACHED)
         best[firsts], arriving_edge = 0, np.zeros(len(texts.data), np.int64)
         for low, high in pairwise(run_offsets(changes(depth[order]) | changes(stops - starts))):
-            start, stop, score = starts[low:high], stops[low:high], self._vocabulary.scores[pieces[low:high]]
+            start, stop, score = starts[low:high], stops[low:high], scores[low:high]
             new, old = best[start] + score, best[stop]
             second[stop] = np.maximum(np.maximum(second[stop], second[start] + score), np.minimum(new, old))
             better = np.flatnonzero(new >= old)
@@ -80,7 +86,7 @@ class Lattice:
         starts, stops, pieces = self._edges(texts)
         order = stable_order(stops)
         arriving = memoryview(offsets_of(np.bincount(stops, minlength=len(texts.data))))
-        scores = memoryview(self._vocabulary.scores[pieces[order]])
+        scores = memoryview(self._scores(texts, starts, stops, pieces)[order])
         starts, pieces = memoryview(starts[order]), memoryview(pieces[order])
         forward = np.full(len(texts.data), UNREACHED)
         forward[texts.offsets[:-1]] = 0
@@ -106,6 +112,23 @@ class Lattice:
         for first, stop in pairwise(texts.offsets.tolist()):
             yield list(islice(search(first, stop - 1), n))
 
+    def merged_lengths(self, strings: pa.Array) -> np.ndarray:
+        """The length of each string's best path under a BPE model, whose merges tell it without a search."""
+        texts = Texts.of(strings, SEPARATOR)
+        borders, is_piece = self._merges.cut(texts)
+        n_stand_ins = np.diff(borders, append=len(texts.data)) if len(self._vocabulary.byte_ids) else 1
+        return np.diff(offsets_of(np.where(is_piece, 1, n_stand_ins))[np.searchsorted(borders, texts.offsets)]) - 1
+
+    def _scores(self, texts: Texts, starts: np.ndarray, stops: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The score of each edge."""
+        scores = self._vocabulary.scores[pieces]
+        if self._merges:
+            (borders, _), merged_stop = self._merges.cut(texts), np.zeros(len(texts.data), np.int64)
+            merged_stop[borders[:-1]] = borders[1:]
+            stand_ins = [self._vocabulary.unknown_id, *self._vocabulary.byte_ids]
+            scores[(merged_stop[starts] == stops) | np.isin(pieces, stand_ins)] = 0
+        return scores
+
     def _edges(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, stop and id of every piece in the texts, and of what stands in for characters without one.
 

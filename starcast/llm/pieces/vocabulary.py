@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ class Vocabulary:
         matchable: the ids that are looked for in texts.
         byte_ids: the id of each byte, for characters without a piece, or none if these are ``unknown_id``.
         leading_space: whether a space is put before each text, so that its first word is spelled like the others.
+        merge_ranks: for a BPE model, the turn in which each piece's text is merged. Several may share one.
     """
 
     surfaces: Sequence[bytes]
@@ -34,13 +35,15 @@ class Vocabulary:
     byte_ids: np.ndarray
     unknown_id: int
     leading_space: bool
+    merge_ranks: Mapping[str, int] | None = None
 
     @classmethod
     def load(cls, model_path: str) -> Vocabulary:
         """Read a model file. Only the process that plans the job needs the file and the ``sentencepiece`` package.
 
         A unigram model holds log-probabilities. A BPE model holds only the order of its merges, which goes from the
-        most frequent down, so its pieces get the probabilities that Zipf's law gives that order.
+        most frequent down, so its pieces get the probabilities that Zipf's law gives that order. A lattice charges
+        those only for pieces that the merges do not make, so its best path is the model's own.
         """
         from sentencepiece import SentencePieceProcessor
 
@@ -57,8 +60,10 @@ class Vocabulary:
         special = model.is_control, model.is_byte, model.is_unknown, model.is_unused
         matchable = [i for i in ids if not any(is_special(i) for is_special in special)]
 
-        own_scores = np.array([model.get_score(i) for i in matchable])
+        own_scores, merge_ranks = np.array([model.get_score(i) for i in matchable]), None
         if (own_scores == np.rint(own_scores)).all():
+            ranks = np.unique_inverse(-own_scores).inverse_indices.tolist()
+            merge_ranks = {surfaces[i].decode(): rank for i, rank in zip(matchable, ranks)}
             zipf = 1 / np.arange(1, len(matchable) + 1)
             own_scores = np.log(zipf / zipf.sum())
         scores = np.full(len(ids), own_scores.min() - _UNKNOWN_PENALTY)
@@ -70,4 +75,5 @@ class Vocabulary:
             np.array(sorted(byte_ids, key=surfaces.__getitem__), np.int32),
             model.unk_id(),
             leading_space=model.normalize("a").startswith(_SPACE_MARK),
+            merge_ranks=merge_ranks,
         )

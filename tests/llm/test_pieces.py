@@ -1,5 +1,7 @@
 import random
 import struct
+from dataclasses import replace
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starcast.llm import queries
-from starcast.llm.dataset import read_vocabulary
+from starcast.llm.dataset import PIECE_MODEL_FILE, read_vocabulary, tokenizer_path
 from starcast.llm.pieces import Vocabulary, count_pieces, decode, encode, segmentations
 from starcast.llm.pieces.codec import Codec
 from starcast.llm.pieces.vocabulary import SCORE_UNIT
@@ -35,6 +37,11 @@ def unigram_model(tmp_path_factory):
     return str(path)
 
 
+def own_ids(texts):
+    """What the BPE model's own library makes of some texts."""
+    return SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL_FILE)).encode(texts)
+
+
 def spelled_out(encoded):
     for path in encoded["n_best"]:
         ids = list(encoded["ids"])
@@ -52,19 +59,37 @@ def all_segmentations(data, ids_by_surface):
 
 
 @pytest.mark.parametrize("n", [1, 2, 12])
-def test_the_n_best_match_an_enumeration_of_all_segmentations(vocabulary, n):
+@pytest.mark.parametrize("with_merges", [True, False])
+def test_the_n_best_match_an_enumeration_of_all_segmentations(vocabulary, n, with_merges):
+    def placed(ids):
+        return set(zip(ids, accumulate(len(vocabulary.surfaces[i]) for i in ids)))
+
+    vocabulary = vocabulary if with_merges else replace(vocabulary, merge_ranks=None)
     texts = ["the cat sat", "banana", "an an an an", "7", "", "x   y", "größe, no"]
     ids_by_surface = {vocabulary.surfaces[i]: i for i in vocabulary.matchable}
-    for text, encoded in zip(texts, Codec(vocabulary).encode(pa.array(texts), n).to_pylist()):
+    for text, own, encoded in zip(texts, own_ids(texts), Codec(vocabulary).encode(pa.array(texts), n).to_pylist()):
+        free = placed(own) if with_merges else set()
         every = all_segmentations(f" {text}".encode() if text else b"", ids_by_surface)
-        scores = {ids: sum(vocabulary.scores[i] for i in ids) * SCORE_UNIT for ids in every}
+        scores = {ids: sum(vocabulary.scores[i] for i, _ in placed(ids) - free) * SCORE_UNIT for ids in every}
         found = list(spelled_out(encoded))
         assert [score for score, _ in found] == sorted(scores.values(), reverse=True)[:n]
         assert len(set(found)) == len(found) and all(scores[ids] == score for score, ids in found)
 
 
-def test_both_searches_settle_ties_alike(vocabulary, monkeypatch):
-    codec, found = Codec(vocabulary), []
+@pytest.mark.parametrize("short_string", [0, 64, 10_000])
+def test_a_bpe_model_gives_the_ids_of_its_own_library(vocabulary, short_string, monkeypatch):
+    monkeypatch.setattr("starcast.llm.pieces.merges._SHORT_STRING", short_string)
+    rng, alphabets = random.Random(2), ["ab ", "a", "  x", "the nd", "é文🙂𝔘 \n\t=-", ". ", "<s>/"]
+    texts = ["".join(rng.choices(rng.choice(alphabets), k=rng.choice([0, 1, 5, 30, 70, 300]))) for _ in range(400)]
+    codec = Codec(vocabulary)
+    for batch in (texts, [""]):
+        assert codec.encode(pa.array(batch), 2).field("ids").to_pylist() == own_ids(batch)
+        assert codec.count(pa.array(batch)).to_pylist() == list(map(len, own_ids(batch)))
+
+
+@pytest.mark.parametrize("with_merges", [True, False])
+def test_both_searches_settle_ties_alike(vocabulary, with_merges, monkeypatch):
+    codec, found = Codec(vocabulary if with_merges else replace(vocabulary, merge_ranks=None)), []
     texts = pa.array([character * n for character in "a=-. o" for n in range(1, 300, 7)])
     for short_unit in (0, 10_000):
         monkeypatch.setattr("starcast.llm.pieces.codec._SHORT_UNIT", short_unit)
@@ -107,11 +132,22 @@ def test_the_query_encodes_every_document_without_loss(spark, data_dir):
     assert encoded.agg(F.bool_and("lossless"), F.max(F.size("n_best"))).first() == (True, 4)
 
 
-def test_the_query_finds_the_best_score_of_a_plain_search_over_each_whole_text(spark, data_dir, vocabulary):
+def test_the_query_gives_every_document_the_ids_of_the_models_own_library(spark, data_dir, vocabulary):
+    found = {row.doc_id: row.ids for row in queries.document_pieces(spark, data_dir).select("doc_id", "ids").collect()}
+    texts = {doc_id: text or "" for doc_id, text in stored_rows(data_dir)}
+    for (doc_id, text), expected in zip(texts.items(), own_ids(list(texts.values()))):
+        assert b"".join(vocabulary.surfaces[i] for i in found[doc_id]) == (f" {text}" if text else "").encode()
+        # The library takes its own mark for a space, which loses it.
+        assert found[doc_id] == expected or "▁" in text
+
+
+def test_without_merges_each_whole_text_gets_the_best_score_of_a_plain_search(data_dir, vocabulary):
     scores = {vocabulary.surfaces[i].decode(): int(vocabulary.scores[i]) for i in vocabulary.matchable}
     longest, byte_score = max(map(len, scores)), int(vocabulary.scores[vocabulary.byte_ids[0]])
-    found = {row.doc_id: row.ids for row in queries.document_pieces(spark, data_dir).select("doc_id", "ids").collect()}
-    for doc_id, text in stored_rows(data_dir):
+    doc_ids, texts = zip(*stored_rows(data_dir))
+    encoded = Codec(replace(vocabulary, merge_ranks=None)).encode(pa.array(texts).fill_null(""), 1)
+    found = dict(zip(doc_ids, encoded.field("ids").to_pylist()))
+    for doc_id, text in zip(doc_ids, texts):
         text, best = f" {text}" if text else "", [0]
         for stop, last in enumerate(text, start=1):
             starts = range(max(0, stop - longest), stop)
