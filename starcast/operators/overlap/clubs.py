@@ -16,7 +16,7 @@ from starcast.workspace import store
 
 @dataclass(frozen=True)
 class Clubs:
-    """The arrays ``hub``, ``hub_x``, ``hub_y`` and ``hub_stars``, of at most ``n`` entries. It is used like ``Slots``."""
+    """The arrays ``hub``, ``hub_x``, ``hub_y`` and ``hub_stars``, of at most ``n`` entries, used like ``Slots``."""
 
     n: int
 
