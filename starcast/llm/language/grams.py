@@ -1,7 +1,13 @@
-"""The character n-grams of texts: up to ``MAX_ORDER`` letters of a word in lower case, its two ends included."""
+"""The character n-grams of texts: up to ``MAX_ORDER`` characters of a word in lower case, its two ends included.
+
+A word consists of letters and combining marks, which many scripts use for their vowels. An accent counts the same
+whether it is composed with its letter or follows it.
+"""
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +21,9 @@ MAX_ORDER = 4
 # ASCII letters in lower case and the bytes of all other characters. The rest of ASCII, here zero, separates words.
 _SPELLING = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else 0 for byte in bytes(range(256)).lower()], "u1")
 
+# Composing takes quadratic time in a run of marks, so a very long word is composed in stretches.
+_STRETCH = re.compile("[^ ]{1,256}")
+
 
 @dataclass(frozen=True)
 class Grams:
@@ -26,18 +35,18 @@ class Grams:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Grams:
-        """Every letter is an n-gram, so exactly the texts without a letter have none."""
+        """Every letter is an n-gram and every n-gram has one, so exactly the texts without a letter have none."""
         words = Texts.of(texts).runs(_SPELLING)
         spelled = " " + Texts.of(words.distinct, b" ").data.tobytes().decode(errors="replace")
-        points = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
-        letters = np.pad(_lower_case_letters(points), (0, MAX_ORDER))
+        points = np.frombuffer(_composed(spelled).encode("utf-32-le"), np.uint32)
+        characters, is_letter = _word_characters(np.pad(points, (0, MAX_ORDER)))
 
         hashes, counted = np.empty((len(points), MAX_ORDER), np.uint64), np.empty((len(points), MAX_ORDER), bool)
         window, has_letter, unbroken = np.ones(len(points), np.uint64), False, True
         for order in range(MAX_ORDER):
-            last = letters[order : order + len(points)]
+            last = characters[order : order + len(points)]
             hashes[:, order] = window = window * GOLDEN + last
-            has_letter = has_letter | (last != 0)
+            has_letter = has_letter | is_letter[order : order + len(points)]
             counted[:, order] = has_letter & unbroken
             unbroken = unbroken & ((last != 0) | (order == 0))
         places = np.flatnonzero(counted)
@@ -48,9 +57,18 @@ class Grams:
         return np.diff(np.append(0, np.cumsum(per_word.take(self.words.codes)))[self.words.offsets])
 
 
-def _lower_case_letters(points: np.ndarray) -> np.ndarray:
-    """Each code point in lower case if it is a letter, and zero otherwise."""
-    folded = np.bincount(points).astype(np.uint64)
-    for point in np.flatnonzero(folded).tolist():
-        folded[point] = ord(chr(point).lower()[0]) if chr(point).isalpha() else 0
-    return folded.take(points)
+def _composed(words: str) -> str:
+    """Words between spaces in Unicode's composed form, which neither adds a space nor takes one away."""
+    if unicodedata.is_normalized("NFC", words):
+        return words
+    return _STRETCH.sub(lambda stretch: unicodedata.normalize("NFC", stretch[0]), words)
+
+
+def _word_characters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code point in lower case if it is a letter or a mark and zero otherwise, and whether it is a letter."""
+    counts = np.bincount(points)
+    folded, is_letter = np.zeros(len(counts), np.uint64), np.zeros(len(counts), bool)
+    for point in np.flatnonzero(counts).tolist():
+        if (kind := unicodedata.category(chr(point))[0]) in "LM":
+            folded[point], is_letter[point] = ord(chr(point).lower()[0]), kind == "L"
+    return folded.take(points), is_letter.take(points)
