@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from starcast.models.embeddings import EmbeddingSettings
 from starcast.models.factors import load_factors
 from starcast.models.methods import Method
+from starcast.operators.overlap import NO_CAP
 from starcast.operators.vector_search import EXACT
 from starcast.plans.prediction import predict_files, recommend_files, score_files, validate_files
 from starcast.plans.training import train_from_files, training_history
@@ -39,13 +40,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a method on rating files and write a prediction for each requested pair."""
-    settings = _csv_options(options) | {"approximate": options.approximate}
+    settings = _csv_options(options) | _neighbor_options(options)
     predict_files(spark, options.training, options.requests, options.case, options.output, **settings)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the root mean squared error of all three methods against the validation files' stars."""
-    print(json.dumps(validate_files(spark, options.training, options.validation).first().asDict()))
+    errors = validate_files(spark, options.training, options.validation, **_neighbor_options(options))
+    print(json.dumps(errors.first().asDict()))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -96,6 +98,10 @@ def _csv_options(options: argparse.Namespace) -> dict:
     return {"quarantine_path": options.quarantine, "legacy_format": not options.plain_csv, "strict": options.strict}
 
 
+def _neighbor_options(options: argparse.Namespace) -> dict:
+    return {"approximate": options.approximate, "k": options.neighbors}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starcast", description="Predict the stars that users would give businesses.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -109,11 +115,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     predict = command("predict", _predict, training=_RATINGS, requests=_REQUESTS)
-    predict.add_argument("--approximate", action="store_true", help="in case 2, summarize more than 1,000 raters")
     predict.add_argument("case", type=int, choices=[m.value for m in Method], help="1 ALS, 2 user-based, 3 item-based")
     predict.add_argument("output", help=_OUTPUT)
 
-    command("validate", _validate, training=_RATINGS, validation=f"{_REQUESTS}, with their true stars")
+    validate = command("validate", _validate, training=_RATINGS, validation=f"{_REQUESTS}, with their true stars")
 
     train, defaults = command("train", _train, training=_RATINGS, output=_OUTPUT), EmbeddingSettings()
     train.add_argument("--dim", type=_positive(int), default=defaults.dim, help="numbers per vector")
@@ -137,6 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(["queries:", *(f"  {name}: {summary(found)}" for name, found in queries.items())])
 
+    for added in (predict, validate):
+        either = added.add_mutually_exclusive_group()
+        either.add_argument("--approximate", action="store_true", help="in case 2, summarize more than 1,000 raters")
+        either.add_argument("--neighbors", type=_positive(int), default=NO_CAP, help="use only so many, the strongest")
     for added in (predict, score):
         added.add_argument("--quarantine", help="where bad lines go (default: OUTPUT.rejected)")
         added.add_argument("--plain-csv", action="store_true", help="no spaces in the header, and LF line ends")

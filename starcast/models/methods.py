@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from starcast.models.als import predict_als
 from starcast.models.neighborhood import approximate_user_based, predict_item_based, predict_user_based
+from starcast.operators.overlap import NO_CAP
 
 
 class Method(IntEnum):
@@ -20,15 +21,22 @@ class Method(IntEnum):
         raise ValueError(f"unknown case {value!r}: use 1 (ALS), 2 (user-based) or 3 (item-based)")
 
 
-_PREDICTORS = {Method.ALS: predict_als, Method.USER_BASED: predict_user_based, Method.ITEM_BASED: predict_item_based}
-
-
-def predict(ratings: DataFrame, requests: DataFrame, method: Method | int, approximate: bool = False) -> DataFrame:
+def predict(
+    ratings: DataFrame, requests: DataFrame, method: Method | int, approximate: bool = False, k: int = NO_CAP
+) -> DataFrame:
     """One ``prediction`` per distinct requested pair, with any further columns that the method gives.
 
-    ``approximate`` lets the user-based method summarize the raters of very popular businesses. The other methods do
-    not go through those raters one by one, and stay exact.
+    Args:
+        approximate: lets the user-based method summarize the raters of very popular businesses. The other methods do
+            not go through those raters one by one, and stay exact.
+        k: makes the neighbourhood methods use only each pair's strongest neighbours. They are always found exactly.
     """
-    if approximate and Method(method) is Method.USER_BASED:
-        return approximate_user_based(ratings, requests).drop("n_raters")
-    return _PREDICTORS[Method(method)](ratings, requests)
+    match Method(method):
+        case Method.ALS:
+            return predict_als(ratings, requests)
+        case Method.USER_BASED if approximate and k == NO_CAP:
+            return approximate_user_based(ratings, requests).drop("n_raters")
+        case Method.USER_BASED:
+            return predict_user_based(ratings, requests, k=k)
+        case Method.ITEM_BASED:
+            return predict_item_based(ratings, requests, k=k)

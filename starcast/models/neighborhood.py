@@ -44,6 +44,8 @@ class NeighborhoodModel:
         estimate, the ``estimate`` after clamping or falling back to a mean, and the ``prediction``, to which the
         user-based method gives two decimals. With ``panels`` the uncapped results for very popular keys are estimates.
         """
+        if min(caps) < 0:
+            raise ValueError(f"a number of neighbours cannot be negative: {min(caps)}")
         evidence = self._overlaps.evidence(self._warm(located), caps, panels)
         requests = located.selectExpr("*", *oriented(self._side)).withColumn("k", F.explode(F.lit(list(caps))))
         estimated = (
@@ -86,10 +88,16 @@ class NeighborhoodModel:
         return located.where(WARM).selectExpr(*oriented(self._side))
 
 
-def predict_user_based(ratings: DataFrame, requests: DataFrame, weighting: Weighting = USER_COSINE) -> DataFrame:
-    """For each distinct requested pair, the user-based ``estimate`` and, with two decimals, the ``prediction``."""
+def predict_user_based(
+    ratings: DataFrame, requests: DataFrame, weighting: Weighting = USER_COSINE, k: int = NO_CAP
+) -> DataFrame:
+    """For each distinct requested pair, the user-based ``estimate`` and, with two decimals, the ``prediction``.
+
+    All neighbours count, or exactly the ``k`` strongest, with ties by id. For those, bounds rule out most raters of a
+    very popular business before they are weighed.
+    """
     matrix, located = RatingMatrix.with_requests(ratings, requests)
-    return NeighborhoodModel(matrix, weighting).predict(located).select(*PAIR, "estimate", "prediction")
+    return NeighborhoodModel(matrix, weighting).predict(located, [k]).select(*PAIR, "estimate", "prediction")
 
 
 def approximate_user_based(
@@ -113,17 +121,29 @@ def predict_item_based(
     return NeighborhoodModel(matrix, weighting).predict(located, [k]).select(*PAIR, "prediction")
 
 
-def predict_both(ratings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The unrounded ``user_based`` and ``item_based`` estimates side by side, with the ids' statistics."""
+def predict_both(ratings: DataFrame, requests: DataFrame, approximate: bool = False, k: int = NO_CAP) -> DataFrame:
+    """The unrounded ``user_based`` and ``item_based`` estimates side by side, with the ids' statistics.
+
+    Both come from all neighbours or from exactly the ``k`` strongest. From all, the first may be ``approximate``.
+    """
     matrix, located = RatingMatrix.with_requests(ratings, requests)
-    by_user, by_item = _predict_each(matrix, located, [USER_COSINE, ITEM_COSINE], OverlapSizes())
+    sizes, panels = (PANEL_SIZES, Panels()) if approximate and k == NO_CAP else (OverlapSizes(), None)
+    by_user, by_item = concurrently(
+        located.sparkSession,
+        lambda: NeighborhoodModel(matrix, USER_COSINE, sizes).predict(located, [k], panels),
+        lambda: NeighborhoodModel(matrix, ITEM_COSINE).predict(located, [k]),
+    )
     by_user = by_user.selectExpr(*PAIR, "user_mean", "business_mean", "user_n_distinct", "estimate AS user_based")
     return by_user.join(by_item.selectExpr(*PAIR, "estimate AS item_based"), PAIR)
 
 
 def candidate_counts(matrix: RatingMatrix, located: DataFrame, sizes: OverlapSizes = OverlapSizes()) -> DataFrame:
     """For each located request and method: how many neighbours are possible, and how many have any overlap."""
-    by_user, by_item = _predict_each(matrix, located, [any_overlap(side) for side in Side], sizes)
+
+    def count_overlapping(side: Side) -> DataFrame:
+        return NeighborhoodModel(matrix, any_overlap(side), sizes).predict(located)
+
+    by_user, by_item = concurrently(located.sparkSession, *(partial(count_overlapping, side) for side in Side))
     users = ["nvl(business_n_distinct, 0) AS n_user_candidates", "n_neighbors AS n_user_overlapping"]
     items = ["nvl(user_n_distinct, 0) AS n_item_candidates", "n_neighbors AS n_item_overlapping"]
     return by_user.selectExpr(*PAIR, *users).join(by_item.selectExpr(*PAIR, *items), PAIR)
@@ -157,12 +177,3 @@ def _best_unrated(rated: DataFrame, n: int) -> DataFrame:
         F.expr("bool_or(weight IS NULL) AS is_rated"),
     )
     return rank_best(scores.where("NOT is_rated").drop("is_rated"), ["user"], "score", "neighbor", n)
-
-
-def _predict_each(
-    matrix: RatingMatrix, located: DataFrame, weightings: Sequence[Weighting], sizes: OverlapSizes
-) -> list[DataFrame]:
-    def predict(weighting: Weighting) -> DataFrame:
-        return NeighborhoodModel(matrix, weighting, sizes).predict(located)
-
-    return concurrently(located.sparkSession, *(partial(predict, weighting) for weighting in weightings))

@@ -13,6 +13,7 @@ from starcast.models.factors import load_factors
 from starcast.models.methods import Method, predict
 from starcast.models.neighborhood import predict_both
 from starcast.operators.evaluation import join_truth, rmse
+from starcast.operators.overlap import NO_CAP
 from starcast.operators.statistics import by_source
 from starcast.operators.vector_search import EXACT
 from starcast.schema import PAIR
@@ -33,13 +34,14 @@ def predict_files(
     legacy_format: bool = True,
     strict: bool = False,
     approximate: bool = False,
+    k: int = NO_CAP,
 ) -> DataFrame:
     """Train the method numbered ``case``, write one prediction per distinct requested pair, and return them."""
     method = Method(case)
     quarantine_path = _checked_paths(spark, [train_path, request_path], output_path, quarantine_path)
     training, requests = _read_inputs(spark, train_path, request_path, strict)
     files.replace_table(by_source({"training": training.rejected, "requests": requests.rejected}), quarantine_path)
-    predictions = store(predict(training.rows, requests.rows, method, approximate), "predictions")
+    predictions = store(predict(training.rows, requests.rows, method, approximate, k), "predictions")
     write_predictions(predictions, output_path, legacy_format)
     return predictions
 
@@ -75,16 +77,19 @@ def recommend_files(
     return recommendations
 
 
-def validate_files(spark: SparkSession, train_path: str, validation_path: str) -> DataFrame:
+def validate_files(
+    spark: SparkSession, train_path: str, validation_path: str, *, approximate: bool = False, k: int = NO_CAP
+) -> DataFrame:
     """One row with each method's root mean squared error over the validation lines that have stars.
 
     The methods see only the validation pairs, never their stars. ALS is measured against stars of one decimal.
+    ``approximate`` and ``k`` are those of ``predict``, so their price in accuracy can be measured beforehand.
     """
     files.require_inputs(spark, train_path, validation_path)
     training, validation = (lines.rows for lines in _read_inputs(spark, train_path, validation_path, strict=False))
     pairs = validation.select(PAIR)
     by_neighbors, by_als = concurrently(
-        spark, lambda: predict_both(training, pairs), lambda: predict_als(training, pairs)
+        spark, lambda: predict_both(training, pairs, approximate, k), lambda: predict_als(training, pairs)
     )
     predictions = by_neighbors.join(by_als, PAIR)
     scored = join_truth(predictions, validation).withColumns(

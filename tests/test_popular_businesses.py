@@ -1,5 +1,6 @@
 """User-based work where many businesses are too popular to pair up their raters. All ratings here are made up."""
 
+import json
 import random
 
 import numpy as np
@@ -179,6 +180,38 @@ def test_the_command_line_gives_case_two_exactly_or_approximately(spark, tmp_pat
     assert mean_errors[0] < 0.005 < mean_errors[1] < 0.05
 
 
+@pytest.mark.parametrize("case, side, kind", [("2", "user", "directed"), ("3", "business", "centered")])
+def test_the_command_line_predicts_from_the_strongest_neighbors(spark, tmp_path, case, side, kind):
+    ratings, requests = popular_ratings(2_000, 5, [3]), requests_for(2_000, 5, every=400)
+    inputs = {"ratings": ratings, "requests": requests}
+    paths = [write_files(tmp_path / name, part=[",".join(map(str, row)) for row in inputs[name]]) for name in inputs]
+    main(["predict", *paths, case, str(tmp_path / "out"), "--neighbors", "2"])
+    slow, found = BruteForce(ratings, side, kind), read_predictions(spark, str(tmp_path / "out"))
+    expected = {pair: slow.estimate(*pair, k=2) for pair in requests}
+    assert by_key(found, PAIR, "prediction") == pytest.approx(expected, abs=0.00501 if side == "user" else 1e-9)
+    assert any(abs(slow.estimate(*pair) - expected[pair]) > 0.01 for pair in requests)
+
+
+def test_validation_measures_what_each_shortcut_costs(spark, tmp_path, capsys):
+    """The true stars are the exact estimates here, so all error beyond rounding is that of the shortcut."""
+    ratings = popular_ratings(2_000, 5, [3])
+    truth = [(*pair, float(stars)) for pair, stars in dense_estimates(ratings, requests_for(2_000, 5)).items()]
+    inputs, reports = {"ratings": ratings, "truth": truth}, []
+    paths = [write_files(tmp_path / name, part=[",".join(map(str, row)) for row in inputs[name]]) for name in inputs]
+    for options in ([], ["--approximate"], ["--neighbors", "1"]):
+        main(["validate", *paths, *options])
+        reports.append(json.loads(capsys.readouterr().out))
+    exact, approximate, nearest = reports
+    assert exact["user_based_rmse"] < 0.005 < approximate["user_based_rmse"] < 0.1 < nearest["user_based_rmse"]
+    assert approximate["item_based_rmse"] == pytest.approx(exact["item_based_rmse"])
+    assert nearest["item_based_rmse"] != pytest.approx(exact["item_based_rmse"])
+
+
+def test_a_negative_number_of_neighbors_is_refused(matrix, located):
+    with pytest.raises(ValueError, match="negative"):
+        NeighborhoodModel(matrix, USER_COSINE).predict(located, [-1])
+
+
 JOBS = {
     "exact": predict_user_based,
     "approximate": approximate_user_based,

@@ -4,12 +4,13 @@ import inspect
 
 import pytest
 
-from starcast.models.neighborhood import WARM, NeighborhoodModel
+from starcast.models.neighborhood import WARM, NeighborhoodModel, predict_user_based
 from starcast.operators.overlap import OverlapSizes, Panels
 from starcast.operators.similarity import most_similar
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE
+from starcast.queries import sql
 from starcast.queries.catalog import all_queries
-from starcast.queries.inputs import matrix_and_requests, rating_matrix
+from starcast.queries.inputs import matrix_and_requests, rating_matrix, ratings_and_holdout
 from starcast.schema import PAIR
 from tests.support import assert_matches_sql, run_sql
 
@@ -41,6 +42,11 @@ def test_top_user_neighbors_stay_the_same_with_dozens_of_hubs(spark, data_dir):
     assert_matches_sql(found.toArrow(), data_dir, STATEMENTS["top_user_neighbors"])
 
 
+def test_predictions_from_the_strongest_users_match_their_sql(spark, data_dir):
+    found = predict_user_based(*ratings_and_holdout(spark, data_dir), k=15).drop("prediction").toArrow()
+    assert_matches_sql(found, data_dir, f"SELECT user_id, business_id, estimate FROM {sql.USER_BASED.estimates(k=15)}")
+
+
 def test_similar_users_stay_the_same_with_dozens_of_hubs(spark, data_dir):
     found = most_similar(rating_matrix(spark, data_dir), USER_COSINE, sizes=OverlapSizes(hub=60))
     assert_matches_sql(found.toArrow(), data_dir, STATEMENTS["similar_users"])
