@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.session import free_shuffles_early
 from starcast.workspace import BROADCAST_ROWS, store_measured
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def prefer_setting(spark: SparkSession, key: str, value: str) -> None:
     """Apply a setting that the session leaves open. It is not taken back, which would race with concurrent jobs."""
@@ -19,7 +18,7 @@ def stage_measured(table: DataFrame, name: str, **aggregates: str) -> tuple[Data
 
     The shuffles behind it are freed at once. They can be as large as the corpus, and would otherwise pile up.
     """
-    prefer_setting(table.sparkSession, _FREE_SHUFFLES, "true")
+    free_shuffles_early(table.sparkSession)
     return store_measured(table, name, n="count(*)", **aggregates)
 
 

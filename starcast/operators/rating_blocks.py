@@ -29,7 +29,7 @@ from starcast.functions.stars import DEFAULT_STARS, clamp
 from starcast.operators.blocks import Blocks, assign_blocks, by_block
 from starcast.operators.ratings import both_sides, one_side, usable
 from starcast.schema import PAIR, SIDE_ID, Side
-from starcast.workspace import lookup_table, spread_over_buckets, store, store_bucketed, store_measured
+from starcast.workspace import lookup_table, scratch_scope, spread_over_buckets, store, store_bucketed, store_measured
 
 BLOCK_SIZE = 250_000
 FAN_OUT = 4_096
@@ -108,19 +108,21 @@ class RatingBlocks:
     """
 
     def __init__(self, ratings: DataFrame, block_size: int = BLOCK_SIZE, fan_out: int = FAN_OUT):
-        rows, total = _distinct_ratings(ratings)
-        self.n_ratings: int = total["n"]
-        self.fingerprint = f"{total['n']}:{total['hash']}"
-        self.typical_stars: float = total["typical_stars"]
-
-        blocks, self.users_whole = _place_by_user(rows, total["n_distinct"], total["n_users"], block_size)
-        self.n_blocks, self._n_buckets, self._fan_out = blocks.n_blocks, min(blocks.n_blocks, _MAX_BUCKETS), fan_out
-        placed = blocks.rows.select(*rows.columns, "block")
-        placed = spread_over_buckets(placed, "block", blocks.last_block + 1, self._n_buckets)
-        packed = placed.repartition(self._n_buckets, "block").groupBy("block").applyInArrow(_pack_block, _PACKED_SCHEMA)
-        packed = store_bucketed(packed, "rating-blocks", "block", self._n_buckets)
-
-        self._ratings = packed.select("block", "ratings")
+        with scratch_scope(ratings.sparkSession) as outside:
+            rows, total = _distinct_ratings(ratings)
+            self.n_ratings: int = total["n"]
+            self.fingerprint = f"{total['n']}:{total['hash']}"
+            self.typical_stars: float = total["typical_stars"]
+
+            blocks, self.users_whole = _place_by_user(rows, total["n_distinct"], total["n_users"], block_size)
+            self.n_blocks, self._n_buckets = blocks.n_blocks, min(blocks.n_blocks, _MAX_BUCKETS)
+            placed = blocks.rows.select(*rows.columns, "block")
+            placed = spread_over_buckets(placed, "block", blocks.last_block + 1, self._n_buckets)
+            grouped = placed.repartition(self._n_buckets, "block").groupBy("block")
+            packed = grouped.applyInArrow(_pack_block, _PACKED_SCHEMA)
+            packed = outside(store_bucketed, packed, "rating-blocks", "block", self._n_buckets)
+
+        self._ratings, self._fan_out = packed.select("block", "ratings"), fan_out
         places = F.sort_array(F.collect_list(F.expr("shiftleft(bigint(block), 32) + pos"))).alias("places")
         entries = packed.select("block", F.posexplode("ids")).select("block", "pos", "col.*")
         self.ids = store(entries.groupBy(SIDE_ID).agg(F.sum("n").alias("n"), places), "block-ids")
