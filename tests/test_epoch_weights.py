@@ -31,3 +31,12 @@ def test_one_epoch_stays_on_disk_and_the_errors_of_all_are_known(spark, tmp_path
         expected[(epoch,)] = len(misses), np.mean(misses)
     assert_close(errors_of(training, holdout), expected)
     assert_close(errors_of(with_all_weights, holdout), expected)
+
+
+def test_a_resumed_run_knows_the_errors_of_the_epochs_whose_weights_are_gone(spark, tmp_path, with_all_weights):
+    ratings = ratings_table(spark, TRAINING)
+    train_embeddings(ratings, str(tmp_path), SHORT, stop_after=2, keep_weights=False)
+    resumed = train_embeddings(ratings, str(tmp_path), SHORT, keep_weights=False)
+    assert len(list((tmp_path / "data").iterdir())) == 1
+    assert [commit.notes["run_no"] for commit in resumed.epochs] == [1, 1, 2]
+    assert_close(errors_of(resumed), errors_of(with_all_weights))
