@@ -63,6 +63,13 @@ def skewed_ratings(seed, stars=(1, 2, 2.5, 3, 4, 5, 0, -1)):
     return [(user, business, float(rng.choice(stars))) for user, business in pairs]
 
 
+def town_ratings():
+    """Eight towns, in each of which 150 users rate 8 of the 30 businesses."""
+    rng = random.Random(0)
+    pairs = [(f"u{t}-{u}", f"b{t}-{b}") for t in range(8) for u in range(150) for b in rng.sample(range(30), 8)]
+    return [(user, business, float(rng.randint(1, 5))) for user, business in pairs]
+
+
 def planted_ratings(seed=0):
     """Training and held-out ratings that are exactly the dot products of hidden rank-2 vectors."""
     rng = np.random.default_rng(seed)
