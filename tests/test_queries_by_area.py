@@ -9,6 +9,7 @@ from tests.test_queries import STATEMENTS
 
 NAMES = [
     "error_by_history_length",
+    "method_comparison",
 ]
 
 
