@@ -10,6 +10,7 @@ from tests.test_queries import STATEMENTS
 NAMES = [
     "error_by_history_length",
     "method_comparison",
+    "predict_user_based_centered",
 ]
 
 
