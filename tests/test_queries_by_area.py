@@ -11,6 +11,7 @@ NAMES = [
     "error_by_history_length",
     "method_comparison",
     "predict_user_based_centered",
+    "top_user_neighbors",
 ]
 
 
