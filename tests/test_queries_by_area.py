@@ -12,6 +12,7 @@ NAMES = [
     "method_comparison",
     "predict_user_based_centered",
     "top_user_neighbors",
+    "user_based_estimates",
 ]
 
 
