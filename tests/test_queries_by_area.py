@@ -13,6 +13,7 @@ NAMES = [
     "predict_user_based_centered",
     "top_user_neighbors",
     "user_based_estimates",
+    "blend_weights",
 ]
 
 
