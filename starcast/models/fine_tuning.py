@@ -14,7 +14,7 @@ def fine_tune(
     model: FactorModel, ratings: DataFrame, steps: int = 10, learning_rate: float = 0.001, block_size: int = BLOCK_SIZE
 ) -> FactorModel:
     """Train on the usable ratings whose ids both have a vector. Vectors without such a rating stay as they are."""
-    blocks = RatingBlocks(model.known_ratings(ratings), block_size)
+    blocks = RatingBlocks(model.known_ratings(ratings), block_size, by_area=True)
     step, loop = full_batch_step(model.dim, learning_rate, blocks.n_ratings), LoopState("fine-tuning")
     vectors = model.vectors.select(*SIDE_ID, "features")
     state = with_optimizer(blocks.state_of(vectors), model.dim, FULL_BATCH_FLOAT)

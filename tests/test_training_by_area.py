@@ -3,9 +3,20 @@
 import pytest
 
 from starcast.models.als import AlsSettings, AlsTrainer
+from starcast.models.fine_tuning import fine_tune
+from starcast.operators import rating_blocks
 from starcast.operators.rating_blocks import RatingBlocks
 from starcast.schema import SIDE_ID
-from tests.support import ODD_IDS, UNUSABLE, assert_close, by_key, ratings_table, skewed_ratings, town_ratings
+from tests.support import (
+    ODD_IDS,
+    UNUSABLE,
+    assert_close,
+    by_key,
+    factor_model,
+    ratings_table,
+    skewed_ratings,
+    town_ratings,
+)
 
 MIN_RATINGS = "starcast.operators.areas._MIN_RATINGS"
 
@@ -28,3 +39,19 @@ def test_a_fit_by_area_is_the_same_with_split_users_and_nothing_broadcast(spark,
     monkeypatch.setattr(MIN_RATINGS, 0)
     monkeypatch.setattr("starcast.workspace.BROADCAST_ROWS", -1)
     assert_close(fitted(), by_home, tolerance=1e-6)
+
+
+def assert_same_by_area(spark, monkeypatch, train):
+    """Training from a given model follows the areas once there are enough ratings, and gives the same vectors."""
+    users, businesses = ({f"{side}{i}": [1 + i / 50, 1.5 - i / 70] for i in range(30)} for side in "ub")
+    given = factor_model(spark, users, businesses), ratings_table(spark, skewed_ratings(seed=6))
+    by_home = by_key(train(*given).vectors, SIDE_ID, "features")
+    found, find_areas = [], rating_blocks.find_areas
+    monkeypatch.setattr(rating_blocks, "find_areas", lambda *links: found.append(links) or find_areas(*links))
+    monkeypatch.setattr(MIN_RATINGS, 0)
+    assert_close(by_key(train(*given).vectors, SIDE_ID, "features"), by_home)
+    assert found
+
+
+def test_fine_tuning_by_area_is_the_same(spark, monkeypatch):
+    assert_same_by_area(spark, monkeypatch, lambda model, ratings: fine_tune(model, ratings, steps=2))
