@@ -2,7 +2,7 @@
 
 import pytest
 
-from starcast.models.als import AlsSettings, AlsTrainer
+from starcast.models.als import AlsSettings, AlsTrainer, warm_start_als
 from starcast.models.fine_tuning import fine_tune
 from starcast.operators import rating_blocks
 from starcast.operators.rating_blocks import RatingBlocks
@@ -55,3 +55,8 @@ def assert_same_by_area(spark, monkeypatch, train):
 
 def test_fine_tuning_by_area_is_the_same(spark, monkeypatch):
     assert_same_by_area(spark, monkeypatch, lambda model, ratings: fine_tune(model, ratings, steps=2))
+
+
+def test_a_warm_start_by_area_is_the_same(spark, monkeypatch):
+    settings = AlsSettings(rank=2, iterations=2)
+    assert_same_by_area(spark, monkeypatch, lambda model, ratings: warm_start_als(ratings, model, settings))
