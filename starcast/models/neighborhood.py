@@ -8,7 +8,7 @@ Only positive weights count, and a pair that is in the training data is one of i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from starcast.operators.ranking import rank_best
 from starcast.operators.similarity import MIN_COMMON_TO_RANK, NEIGHBOR_COUNT
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE, Weighting, any_overlap
 from starcast.schema import PAIR, Side
-from starcast.workspace import concurrently, store, task_count
+from starcast.workspace import concurrently, store, store_alone, task_count
 
 WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 
@@ -126,15 +126,16 @@ def predict_both(ratings: DataFrame, requests: DataFrame, approximate: bool = Fa
 
     Both come from all neighbours or from exactly the ``k`` strongest. From all, the first may be ``approximate``.
     """
-    matrix, located = RatingMatrix.with_requests(ratings, requests)
     sizes, panels = (PANEL_SIZES, Panels()) if approximate and k == NO_CAP else (OverlapSizes(), None)
-    by_user, by_item = concurrently(
-        located.sparkSession,
-        lambda: NeighborhoodModel(matrix, USER_COSINE, sizes).predict(located, [k], panels),
-        lambda: NeighborhoodModel(matrix, ITEM_COSINE).predict(located, [k]),
-    )
-    by_user = by_user.selectExpr(*PAIR, "user_mean", "business_mean", "user_n_distinct", "estimate AS user_based")
-    return by_user.join(by_item.selectExpr(*PAIR, "estimate AS item_based"), PAIR)
+
+    def in_turn() -> DataFrame:
+        matrix, located = RatingMatrix.with_requests(ratings, requests)
+        by_user = partial(NeighborhoodModel, matrix, USER_COSINE, sizes)
+        located = _with_result(located, by_user, "estimate AS user_based", k, panels)
+        both = NeighborhoodModel(matrix, ITEM_COSINE).predict(located, [k]).withColumnRenamed("estimate", "item_based")
+        return both.select(*PAIR, "user_mean", "business_mean", "user_n_distinct", "user_based", "item_based")
+
+    return store_alone(ratings.sparkSession, in_turn, "both-estimates")
 
 
 def candidate_counts(matrix: RatingMatrix, located: DataFrame, sizes: OverlapSizes = OverlapSizes()) -> DataFrame:
@@ -170,6 +171,21 @@ def recommend_item_based(
     return matrix.decode(named, Side.BUSINESS, neighbor="business_id").select(*PAIR, "rank", "score")
 
 
+def _with_result(
+    located: DataFrame,
+    model: Callable[[], NeighborhoodModel],
+    result: str,
+    k: int = NO_CAP,
+    panels: Panels | None = None,
+) -> DataFrame:
+    """Add one ``result`` of a model's predictions. Its lists and tables leave the disk before another model starts."""
+
+    def predicted() -> DataFrame:
+        return model().predict(located, [k], panels).selectExpr(*located.columns, result)
+
+    return store_alone(located.sparkSession, predicted, "requests-with-results")
+
+
 def _best_unrated(rated: DataFrame, n: int) -> DataFrame:
     """Score the ``entries`` that each user's ratings bring along, and rank those the user has not rated."""
     scores = rated.select("user", "deviation", F.inline("entries")).groupBy("user", "neighbor").agg(
