@@ -72,10 +72,10 @@ class NeighborhoodModel:
 
     def top_neighbors(self, located: DataFrame, k: int = NEIGHBOR_COUNT) -> DataFrame:
         """The ``k`` neighbours that weigh most in each request's prediction, with their ``stars``."""
-        strongest = self._overlaps.strongest_neighbors(self._warm(located), k)
-        named = self.matrix.decode(strongest, self._side, neighbor="neighbor_id")
-        explained = located.selectExpr(*PAIR, *oriented(self._side)).join(named, ["id", "key"])
-        return explained.select(*PAIR, "neighbor_id", "rank", "weight", "stars")
+        side, strongest = self._side, self._overlaps.strongest_neighbors(self._warm(located), k)
+        ends = {"id": (side, side.id_column), "key": (side.other, side.other.id_column)}
+        named = self.matrix.decode_pairs(strongest, **ends, neighbor=(side, "neighbor_id"))
+        return named.select(*PAIR, "neighbor_id", "rank", "weight", "stars")
 
     def weights(self, located: DataFrame) -> DataFrame:
         """Every weight that the requests call for, whatever its sign."""

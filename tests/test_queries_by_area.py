@@ -16,6 +16,10 @@ NAMES = [
     "blend_weights",
 ]
 
+PAIR_TABLES = [
+    "top_user_neighbors",
+]
+
 
 @pytest.fixture(scope="module")
 def towns_dir(spark, tmp_path_factory):
@@ -36,3 +40,13 @@ def test_query_by_area_matches_its_sql(spark, queries, towns_dir, name, monkeypa
     monkeypatch.setattr("starcast.operators.overlap.overlaps._MATCHES_FOR_AREAS", 0)
     assert_matches_sql(queries[name](spark, towns_dir).toArrow(), towns_dir, STATEMENTS[name])
     assert found
+
+
+@pytest.mark.parametrize("name", PAIR_TABLES)
+def test_pairs_get_ids_that_are_too_many_to_broadcast_without_a_shuffle(spark, queries, towns_dir, name, monkeypatch):
+    monkeypatch.setattr(matrix, "_BROADCAST_BYTES", 0 if name == "item_similarity" else 20_000)
+    monkeypatch.setattr("starcast.operators.areas._MIN_RATINGS", 0)
+    pairs = queries[name](spark, towns_dir)
+    above_the_pairs = str(pairs._jdf.queryExecution().executedPlan()).partition("FileScan")[0]
+    assert "Exchange" not in above_the_pairs and "name_part" in above_the_pairs
+    assert_matches_sql(pairs.toArrow(), towns_dir, STATEMENTS[name])
