@@ -21,7 +21,7 @@ from starcast.operators.ranking import rank_best
 from starcast.operators.similarity import MIN_COMMON_TO_RANK, NEIGHBOR_COUNT
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE, Weighting, any_overlap
 from starcast.schema import PAIR, Side
-from starcast.workspace import concurrently, store, store_alone, task_count
+from starcast.workspace import store, store_alone, task_count
 
 WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 
@@ -140,14 +140,13 @@ def predict_both(ratings: DataFrame, requests: DataFrame, approximate: bool = Fa
 
 def candidate_counts(matrix: RatingMatrix, located: DataFrame, sizes: OverlapSizes = OverlapSizes()) -> DataFrame:
     """For each located request and method: how many neighbours are possible, and how many have any overlap."""
-
-    def count_overlapping(side: Side) -> DataFrame:
-        return NeighborhoodModel(matrix, any_overlap(side), sizes).predict(located)
-
-    by_user, by_item = concurrently(located.sparkSession, *(partial(count_overlapping, side) for side in Side))
-    users = ["nvl(business_n_distinct, 0) AS n_user_candidates", "n_neighbors AS n_user_overlapping"]
+    matrix = matrix.without_stars()
+    by_user = partial(NeighborhoodModel, matrix, any_overlap(Side.USER), sizes)
+    located = _with_result(located, by_user, "n_neighbors AS n_user_overlapping")
+    both = NeighborhoodModel(matrix, any_overlap(Side.BUSINESS), sizes).predict(located)
+    users = ["nvl(business_n_distinct, 0) AS n_user_candidates", "n_user_overlapping"]
     items = ["nvl(user_n_distinct, 0) AS n_item_candidates", "n_neighbors AS n_item_overlapping"]
-    return by_user.selectExpr(*PAIR, *users).join(by_item.selectExpr(*PAIR, *items), PAIR)
+    return both.selectExpr(*PAIR, *users, *items)
 
 
 def recommend_item_based(

@@ -14,6 +14,7 @@ NAMES = [
     "top_user_neighbors",
     "user_based_estimates",
     "blend_weights",
+    "candidate_counts",
 ]
 
 PAIR_TABLES = [
