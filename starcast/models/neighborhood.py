@@ -79,10 +79,9 @@ class NeighborhoodModel:
 
     def weights(self, located: DataFrame) -> DataFrame:
         """Every weight that the requests call for, whatever its sign."""
-        name = self._side.id_column
-        pairs = self._overlaps.weights(self._warm(located))
-        named = self.matrix.decode(pairs, self._side, id=name, neighbor="neighbor_id")
-        return named.select(name, "neighbor_id", "n_common", "weight")
+        side, pairs = self._side, self._overlaps.weights(self._warm(located))
+        named = self.matrix.decode_pairs(pairs, id=(side, side.id_column), neighbor=(side, "neighbor_id"))
+        return named.select(side.id_column, "neighbor_id", "n_common", "weight")
 
     def _warm(self, located: DataFrame) -> DataFrame:
         return located.where(WARM).selectExpr(*oriented(self._side))

@@ -19,6 +19,7 @@ NAMES = [
 
 PAIR_TABLES = [
     "top_user_neighbors",
+    "user_similarity",
 ]
 
 
