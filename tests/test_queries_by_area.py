@@ -20,6 +20,7 @@ NAMES = [
 PAIR_TABLES = [
     "top_user_neighbors",
     "user_similarity",
+    "user_corated_pearson",
 ]
 
 
