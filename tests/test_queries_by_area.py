@@ -21,6 +21,7 @@ PAIR_TABLES = [
     "top_user_neighbors",
     "user_similarity",
     "user_corated_pearson",
+    "corated_businesses",
 ]
 
 
