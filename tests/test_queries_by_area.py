@@ -22,6 +22,7 @@ PAIR_TABLES = [
     "user_similarity",
     "user_corated_pearson",
     "corated_businesses",
+    "similar_users",
 ]
 
 
