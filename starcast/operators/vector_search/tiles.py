@@ -50,7 +50,7 @@ class Catalog:
     Attributes:
         items: ``item``, ``vector`` and ``cell``.
         cell_sizes: the number of items in each cell.
-        excluded: distinct rows of ``query``, ``item`` and ``cell`` that are no candidates.
+        excluded: rows of ``query``, ``item`` and ``cell`` that are no candidates. They may repeat.
     """
 
     items: DataFrame
@@ -72,10 +72,10 @@ class Catalog:
         def score_tile(asking: pa.Table, items: pa.Table) -> pa.Table:
             return _best_in_tile(asking, items, dim, k)
 
-        excluded = self.excluded.join(queries, "query").where("array_contains(cells, cell)")
-        asking = to_tiles(visits, _EVERY_SHARD, _OWN_CHUNK).unionByName(
-            to_tiles(excluded.select(self.excluded.columns), _OWN_SHARD, _OWN_CHUNK), allowMissingColumns=True
-        )
+        # Most excluded pairs lie in cells that their query does not search, and often no other query does either.
+        excluded = self.excluded.where(grid["n_chunks"] > 0).join(queries, "query").where("array_contains(cells, cell)")
+        excluded = to_tiles(excluded.select(self.excluded.columns).distinct(), _OWN_SHARD, _OWN_CHUNK)
+        asking = to_tiles(visits, _EVERY_SHARD, _OWN_CHUNK).unionByName(excluded, allowMissingColumns=True)
         tiles = by_block(asking, n_tasks).cogroup(by_block(to_tiles(self.items, _OWN_SHARD, _EVERY_CHUNK), n_tasks))
         return tiles.applyInArrow(score_tile, "query string, item string, score double")
 
