@@ -40,3 +40,13 @@ def test_members_who_are_no_candidates_take_no_memory(n_lists, length):
         tracemalloc.stop()
     assert list(np.concatenate(found)) == [0] * 100
     assert peak < 8 * n_lists * length
+
+
+def test_a_block_returns_one_row_per_request_however_many_neighbours_it_has():
+    members = dict.fromkeys(["y", "total", "divisor", "stars"], np.full(1000, 3.0)) | {"neighbor": np.arange(1000)}
+    packed = {name: pack_narrow(members, layout, np.array([0])) for name, layout in LAYOUTS.items()}
+    lists = pa.table({"list_id": [0], "detailed": [True], **packed})
+    lookups = pa.table({"id": [7, 7], "key": [0, 0], "list_id": [0, 0], "x": [1.0, 0.0], "is_request": [False, True]})
+    (sums,) = BlockKernel(lookups, lists, LAYOUTS, USER_COSINE, Slots(0)).evidence()
+    rows = zip(*(sums[name] for name in ("id", "n_neighbors", "weight_sum", "deviation_sum")))
+    assert list(rows) == [(7, 1000, 1000, 2000)]
