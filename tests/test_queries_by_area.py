@@ -23,6 +23,7 @@ PAIR_TABLES = [
     "user_corated_pearson",
     "corated_businesses",
     "similar_users",
+    "item_similarity",
 ]
 
 
