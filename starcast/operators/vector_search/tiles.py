@@ -1,9 +1,12 @@
 """Score queries against the items of their cells.
 
-Each cell is cut into *shards* of its items and *chunks* of the queries that search it. A *tile* is one shard and one
-chunk, so it has a bounded size however large or popular its cell is.
+Cells that many queries search together share a *shelf*, to which each of those queries travels once. Each shelf is cut
+into *shards* of its items and *chunks* of the queries that search it. A *tile* is one shard and one chunk, so it has a
+bounded size however large or popular its cells are.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +29,9 @@ SCORES_PER_STEP = 1_000_000
 _OWN_SHARD, _EVERY_SHARD = "pmod(xxhash64(item), n_shards)", "explode(sequence(0, n_shards - 1))"
 _OWN_CHUNK, _EVERY_CHUNK = "pmod(xxhash64(query), n_chunks)", "explode(sequence(0, n_chunks - 1))"
 
+# Positions of queries and of items in a tile, and their scores.
+_Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SearchSizes:
@@ -39,8 +45,8 @@ class SearchSizes:
     """
 
     cell_ratio: float = 16.0
-    shard: int = 20_000
-    chunk: int = 10_000
+    shard: int = 100_000
+    chunk: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -61,35 +67,62 @@ class Catalog:
 
     def score(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` best items that reach its ``floor``, from every tile of its ``cells``."""
-        visits, dim = queries.select("query", "features", "floor", F.explode("cells").alias("cell")), self.dim
-        grid, n_tasks = self._grid(visits)
+        (grid, n_tasks), dim = self._grid(queries), self.dim
+        shelves = F.array_distinct(F.transform("cells", lambda cell: grid["shelf"][cell]))
+        on_shelf = F.filter("cells", lambda cell: grid["shelf"][cell] == F.col("cell"))
+        visits = queries.select("query", "features", "floor", "cells", F.explode(shelves).alias("cell"))
+        visits = visits.withColumn("cells", on_shelf)
+        of_cell = {name: values[F.col("cell")] for name, values in grid.items()}
+        is_searched = of_cell["n_chunks"] > 0
 
         def to_tiles(rows: DataFrame, shard: str, chunk: str) -> DataFrame:
-            visited = rows.withColumns(grid).where("n_chunks > 0")
+            visited = rows.where(is_searched).withColumns(of_cell)
             placed = visited.selectExpr("*", f"{shard} AS shard", f"{chunk} AS chunk")
-            return placed.selectExpr(*rows.drop("cell").columns, "int(first_tile + shard * n_chunks + chunk) AS block")
+            return placed.selectExpr(*rows.columns, "int(first_tile + shard * n_chunks + chunk) AS block")
 
         def score_tile(asking: pa.Table, items: pa.Table) -> pa.Table:
             return _best_in_tile(asking, items, dim, k)
 
         # Most excluded pairs lie in cells that their query does not search, and often no other query does either.
-        excluded = self.excluded.where(grid["n_chunks"] > 0).join(queries, "query").where("array_contains(cells, cell)")
+        excluded = self.excluded.where(is_searched).join(queries, "query").where("array_contains(cells, cell)")
         excluded = to_tiles(excluded.select(self.excluded.columns).distinct(), _OWN_SHARD, _OWN_CHUNK)
         asking = to_tiles(visits, _EVERY_SHARD, _OWN_CHUNK).unionByName(excluded, allowMissingColumns=True)
         tiles = by_block(asking, n_tasks).cogroup(by_block(to_tiles(self.items, _OWN_SHARD, _EVERY_CHUNK), n_tasks))
         return tiles.applyInArrow(score_tile, "query string, item string, score double")
 
-    def _grid(self, visits: DataFrame) -> tuple[dict[str, Column], int]:
-        """Columns for the ``n_shards``, ``n_chunks`` and ``first_tile`` of a ``cell``, and the number of tasks."""
-        n_queries = np.zeros(len(self.cell_sizes))
-        for cell, count in visits.groupBy("cell").count().collect():
-            n_queries[cell] = count
-        shards = np.ceil(self.cell_sizes / self.sizes.shard).clip(1).astype(int)
+    def _grid(self, queries: DataFrame) -> tuple[dict[str, Column], int]:
+        """Arrays of each cell's ``shelf``, ``n_shards``, ``n_chunks`` and ``first_tile``, and the number of tasks."""
+        # The spare last entry counts all queries.
+        visitors = np.zeros(len(self.cell_sizes) + 1)
+        for cell, count in queries.select(F.explode(F.array_append("cells", -1))).groupBy("col").count().collect():
+            visitors[cell] = count
+        visitors, n_all = visitors[:-1], visitors[-1]
+        shelves = _shelve(self.cell_sizes, visitors, n_all, self.sizes)
+        n_items, n_visits = (np.bincount(shelves, values) for values in (self.cell_sizes, visitors))
+        n_queries, shards = np.minimum(n_visits, n_all), np.ceil(n_items / self.sizes.shard).clip(1).astype(int)
         work = int(n_queries @ shards)
-        n_tasks = task_count(visits.sparkSession, work, self.sizes.chunk)
+        n_tasks = task_count(queries.sparkSession, work, self.sizes.chunk)
         chunks = np.ceil(n_queries / min(self.sizes.chunk, work // n_tasks + 1)).astype(int)
         grid = {"n_shards": shards, "n_chunks": chunks, "first_tile": np.cumsum(shards * chunks) - shards * chunks}
-        return {name: F.expr(f"array({', '.join(map(str, row))})[cell]") for name, row in grid.items()}, n_tasks
+        grid = {name: row[shelves] for name, row in grid.items()} | {"shelf": shelves}
+        return {name: F.expr(f"array({', '.join(map(str, row))})") for name, row in grid.items()}, n_tasks
+
+
+def _shelve(n_items: np.ndarray, n_visitors: np.ndarray, n_queries: float, sizes: SearchSizes) -> np.ndarray:
+    """Each cell's shelf, named after its first cell. A cell joins the shelf before it if that spares copies."""
+
+    def copies(visitors: float, items: float) -> float:
+        return visitors + items * math.ceil(visitors / sizes.chunk)
+
+    shelves, shelf, visitors, items = np.arange(len(n_items)), 0, 0, math.inf
+    for cell in np.argsort(-n_visitors, stable=True)[: np.count_nonzero(n_visitors)]:
+        alone = n_visitors[cell], n_items[cell]
+        joined = visitors + n_visitors[cell] * (1 - visitors / n_queries), items + n_items[cell]
+        if joined[1] <= sizes.shard and copies(*joined) <= copies(visitors, items) + copies(*alone):
+            shelves[cell], (visitors, items) = shelf, joined
+        else:
+            shelf, (visitors, items) = cell, alone
+    return shelves
 
 
 def _best_in_tile(asking: pa.Table, items: pa.Table, dim: int, k: int) -> pa.Table:
@@ -99,18 +132,41 @@ def _best_in_tile(asking: pa.Table, items: pa.Table, dim: int, k: int) -> pa.Tab
         return schema.empty_table()
     items = items.sort_by("item")
     queries, excluded = asking.filter(pc.field("item").is_null()), asking.filter(pc.field("item").is_valid())
-    excluded_rows = positions(excluded["query"], queries["query"]).astype(np.int64)
-    excluded_cells = np.sort(excluded_rows * len(items) + positions(excluded["item"], items["item"]))
+    found, n_new = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
+    for best in _best_per_cell(queries, items, excluded, dim, k):
+        found.append(best)
+        if (n_new := n_new + len(best[0])) > k * len(queries):
+            found, n_new = [_merged(found, k)], 0
+    rows, columns, scores = _merged(found, k)
+    return pa.table([queries["query"].take(rows), items["item"].take(columns), scores], schema=schema)
+
+
+def _best_per_cell(queries: pa.Table, items: pa.Table, excluded: pa.Table, dim: int, k: int) -> Iterator[_Found]:
+    """The ``k`` best items of each cell for the queries that search it, a few queries at a time."""
     query_vectors, item_vectors = to_matrix(queries["features"], dim), to_matrix(items["vector"], dim)
-    floors, step, found = np.asarray(queries["floor"]), max(1, SCORES_PER_STEP // len(items)), []
-    for start in range(0, len(queries), step):
-        scores, offset = query_vectors[start : start + step] @ item_vectors.T, start * len(items)
-        since, until = np.searchsorted(excluded_cells, [offset, offset + scores.size])
-        scores.flat[excluded_cells[since:until] - offset] = -np.inf
-        rows, columns = _top_positions(scores, k, floors[start : start + step])
-        found.append((rows + start, columns, scores[rows, columns]))
+    floors, cells, visits = np.asarray(queries["floor"]), np.asarray(items["cell"]), queries["cells"].combine_chunks()
+    visitors, visited = np.asarray(pc.list_parent_indices(visits)), np.asarray(pc.list_flatten(visits))
+    barred = np.array([positions(excluded["query"], queries["query"]), positions(excluded["item"], items["item"])], int)
+    for cell in np.intersect1d(cells, visited):
+        rows, columns = visitors[visited == cell], np.flatnonzero(cells == cell)
+        barred_rows, barred_columns = barred[:, cells[barred[1]] == cell]
+        holes = np.sort(np.searchsorted(rows, barred_rows) * len(columns) + np.searchsorted(columns, barred_columns))
+        vectors, step = item_vectors[columns].T, max(1, SCORES_PER_STEP // len(columns))
+        for start in range(0, len(rows), step):
+            some, offset = rows[start : start + step], start * len(columns)
+            scores = query_vectors[some] @ vectors
+            since, until = np.searchsorted(holes, [offset, offset + scores.size])
+            scores.flat[holes[since:until] - offset] = -np.inf
+            best = _top_positions(scores, k, floors[some])
+            yield some[best[0]], columns[best[1]], scores[best]
+
+
+def _merged(found: list[_Found], k: int) -> _Found:
+    """Each query's ``k`` best among all that was found. Ties go to the first item."""
     rows, columns, scores = map(np.concatenate, zip(*found))
-    return pa.table([queries["query"].take(rows), items["item"].take(columns), scores], schema=schema)
+    order = np.lexsort((columns, rows))
+    kept = order[best_of_runs(rows[order], scores[order], k)[0]]
+    return rows[kept], columns[kept], scores[kept]
 
 
 def _top_positions(scores: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """A vector search moves few copies of its queries and of their excluded pairs."""
 
-from starcast.operators.vector_search import SearchSizes, search
+from starcast.operators.vector_search import SearchSizes, search, tiles
 from tests.support import by_key, factor_model, ratings_table
 from tests.test_factor_models import BUSINESSES, RATED, USERS, best_first
 
@@ -21,3 +21,11 @@ def test_repeated_ratings_are_excluded_without_grouping_all_ratings(spark, monke
     monkeypatch.setattr(search, "store", lambda rows, name: stored.update({name: rows}) or store(rows, name))
     assert_best_three_are_found(spark, SearchSizes(cell_ratio=1, shard=70, chunk=60))
     assert "Aggregate" not in str(stored["excluded"]._jdf.queryExecution().executedPlan())
+
+
+def test_a_query_travels_once_to_cells_that_fit_one_tile(spark, monkeypatch):
+    sent, by_block = [], tiles.by_block
+    monkeypatch.setattr(tiles, "by_block", lambda rows, n_blocks: sent.append(rows) or by_block(rows, n_blocks))
+    assert_best_three_are_found(spark, SearchSizes(cell_ratio=1))
+    for asking in sent[::2]:
+        assert asking.where("item IS NULL").selectExpr("count(*) = count(DISTINCT query)").first()[0]
