@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from starcast.functions.stars import ZERO_ESTIMATE, clamp, clamp_and_round, clamp_or_mean, cold_start, round_stars
 from starcast.operators.matrix import RatingMatrix, oriented
 from starcast.operators.overlap import NO_CAP, Overlaps, OverlapSizes, Panels
-from starcast.operators.ranking import rank_best
 from starcast.operators.similarity import MIN_COMMON_TO_RANK, NEIGHBOR_COUNT
+from starcast.operators.votes import best_unrated
 from starcast.operators.weighting import ITEM_COSINE, USER_COSINE, Weighting, any_overlap
 from starcast.schema import PAIR, Side
-from starcast.workspace import store, store_alone, task_count
+from starcast.workspace import store, store_alone
 
 WARM = "user_code IS NOT NULL AND business_code IS NOT NULL"
 
@@ -157,16 +157,9 @@ def recommend_item_based(
     # Every business also lists itself, without a weight, which marks it as rated.
     entries = nearest.unionByName(means.withColumn("id", F.col("neighbor")), allowMissingColumns=True)
     lists = entries.groupBy("id").agg(F.collect_list(F.struct("neighbor", "mean", "weight")).alias("entries"))
-    rated = matrix.rows(Side.BUSINESS).join(store(lists, "neighbor-lists"), "id")
-    rated = rated.selectExpr("key AS user", "key_size AS n_rated", "stars - total / n AS deviation", "entries")
-
-    # The lists travel to their users unopened, unless a user has too many of them for one task.
-    max_rated, n_tasks = sizes.heavy // k, task_count(rated.sparkSession, k * matrix.shape.n_cells, sizes.heavy)
-    best = _best_unrated(rated.where(f"n_rated <= {max_rated}").repartition(n_tasks, "user"), n)
-    if matrix.shape.longest[Side.USER] > max_rated:
-        best = best.union(_best_unrated(rated.where(f"n_rated > {max_rated}"), n))
-    named = matrix.decode(best, Side.USER, user="user_id")
-    return matrix.decode(named, Side.BUSINESS, neighbor="business_id").select(*PAIR, "rank", "score")
+    best = best_unrated(matrix, store(lists.withColumnRenamed("id", "key"), "neighbor-lists"), k + 1, n, sizes)
+    named = matrix.decode_pairs(best, id=(Side.USER, "user_id"), neighbor=(Side.BUSINESS, "business_id"))
+    return named.select(*PAIR, "rank", "score")
 
 
 def _with_result(
@@ -182,12 +175,3 @@ def _with_result(
         return model().predict(located, [k], panels).selectExpr(*located.columns, result)
 
     return store_alone(located.sparkSession, predicted, "requests-with-results")
-
-
-def _best_unrated(rated: DataFrame, n: int) -> DataFrame:
-    """Score the ``entries`` that each user's ratings bring along, and rank those the user has not rated."""
-    scores = rated.select("user", "deviation", F.inline("entries")).groupBy("user", "neighbor").agg(
-        F.expr("max(mean) + sum(weight * deviation) / sum(weight) AS score"),
-        F.expr("bool_or(weight IS NULL) AS is_rated"),
-    )
-    return rank_best(scores.where("NOT is_rated").drop("is_rated"), ["user"], "score", "neighbor", n)

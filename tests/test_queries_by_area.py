@@ -24,6 +24,7 @@ PAIR_TABLES = [
     "corated_businesses",
     "similar_users",
     "item_similarity",
+    "item_based_recommendations",
 ]
 
 
