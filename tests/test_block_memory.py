@@ -29,7 +29,7 @@ def scattered_block(n_lists, length):
     return pa.table(lookups), pa.table({"list_id": 2 * keys, "detailed": keys == 0, **packed})
 
 
-@pytest.mark.parametrize("n_lists, length", [(10_000, 200)])
+@pytest.mark.parametrize("n_lists, length", [(10_000, 200), (50_000, 40)], ids=["raters", "histories"])
 def test_members_who_are_no_candidates_take_no_memory(n_lists, length):
     block = scattered_block(n_lists, length)
     tracemalloc.start()
